@@ -1,0 +1,59 @@
+"""Small control files, on whatever file system Spark writes its tables to."""
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder of a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        root = self._hadoop.Path(location)
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(root)
+        self.location: str = self._root.toString()
+
+    def _child(self, name: str):
+        return self._hadoop.Path(self._root, name)
+
+    def path(self, name: str) -> str:
+        """The full path of an entry."""
+        return f"{self.location}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._child(name))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a file appear with all its text at once. Raises FileExistsError if it is there."""
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        draft = self._child(draft_name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        try:
+            is_renamed = not self.has(name) and self._fs.rename(draft, self._child(name))
+        except Py4JJavaError:
+            if not self.has(name):
+                raise
+            is_renamed = False
+        if not is_renamed:
+            self.remove(draft_name)
+            raise FileExistsError(self.path(name))
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that this run has made."""
+        self._fs.delete(self._child(name), True)

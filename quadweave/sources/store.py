@@ -1,0 +1,210 @@
+"""A versioned quad store on plain Parquet.
+
+A version is a quads table plus the change rows published since that table was written. Publishing
+a change therefore costs what the change costs, however large the store is, and graphs that it
+does not name are not touched. `compact` folds the changes back into the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quadweave.config import GraphConfig, StoreConfig
+from quadweave.functions import terms
+from quadweave.graphs.stored import GraphFamily, StoredGraph
+from quadweave.plans.joins import join, mark_join, missing_from, semi_join
+from quadweave.sources.files import Folder
+from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, to_columns
+from quadweave.sources.snapshots import Snapshot, TableFiles, Tables
+from quadweave.sources.tables import SCHEMAS
+from quadweave.writes.changes import ChangeSet
+
+_QUADS = "quads"
+_CHANGES = "changes"
+_KEYED_QUAD = ["graph", *TRIPLE]
+
+
+@dataclass(frozen=True)
+class QuadStore:
+    """One version of a store. Methods that publish return the next version.
+
+    They take `reports` and `appends`: side tables, such as a quarantine, that are replaced or
+    extended in the same step. These are read back with `table`.
+    """
+
+    snapshot: Snapshot
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, seed: str | None = None) -> QuadStore:
+        """The latest version at `location`.
+
+        A store that has none yet starts from the quads table at `seed`. That table is not copied,
+        so it must stay in place until the store has been compacted.
+        """
+        snapshot = Snapshot.latest(spark, location)
+        if _QUADS in snapshot.tables:
+            return cls(snapshot)
+        if seed is None:
+            raise FileNotFoundError(f"there is no store at {location}")
+        return cls._starting_from(snapshot, [Folder(spark, seed).location])
+
+    @classmethod
+    def open_or_empty(cls, spark: SparkSession, location: str) -> QuadStore:
+        """The latest version at `location`, or a store without quads if there is none."""
+        snapshot = Snapshot.latest(spark, location)
+        return cls(snapshot) if _QUADS in snapshot.tables else cls._starting_from(snapshot, [])
+
+    @classmethod
+    def _starting_from(cls, snapshot: Snapshot, paths: list[str]) -> QuadStore:
+        files = TableFiles(StructType.fromDDL(SCHEMAS["quads"]).jsonValue(), paths)
+        return cls(replace(snapshot, tables={_QUADS: files}, notes={"repeats": bool(paths)}))
+
+    @classmethod
+    def create(cls, location: str, quads: DataFrame, reports: Tables | None = None) -> QuadStore:
+        """Publish distinct `quads` as the whole content of the store at `location`."""
+        blank = replace(Snapshot.latest(quads.sparkSession, location), tables={}, notes={})
+        return cls(blank)._rewrite(quads, reports)
+
+    @property
+    def has_repeats(self) -> bool:
+        """Whether a quad may have several rows, as it may in a seed table."""
+        return self.snapshot.notes["repeats"]
+
+    def table(self, name: str) -> DataFrame:
+        """A side table, or under the name `quads` the quads table without later changes."""
+        return self.snapshot.table(name)
+
+    def quads(self) -> DataFrame:
+        """All quads as (g, s, p, o)."""
+        return self._read(F.lit(True))
+
+    def quads_of(self, graph: str | None) -> DataFrame:
+        """The quads of one graph."""
+        return self._read(is_graph(graph))
+
+    def triples(self, graph: str | None) -> DataFrame:
+        """The triples of one graph as (s, p, o)."""
+        return self.quads_of(graph).drop("g")
+
+    def _read(self, is_wanted: Column) -> DataFrame:
+        written = from_columns(self.table(_QUADS).where(is_wanted))
+        if _CHANGES not in self.snapshot.tables:
+            return written
+        changes = self._latest_change_per_quad().where(is_wanted)
+        untouched = join(_keyed(written), _keyed(changes), _KEYED_QUAD, "left_anti").select(QUAD)
+        return untouched.union(changes.where(F.col("change") == "insert").select(QUAD))
+
+    def graph(self, config: GraphConfig) -> StoredGraph:
+        """One graph as a property graph."""
+        return StoredGraph(self.triples(config.graph), config, self.has_repeats)
+
+    def union_graph(self, config: GraphConfig = GraphConfig()) -> StoredGraph:
+        """The triples of all graphs together as one property graph."""
+        return StoredGraph(self.quads().drop("g"), config)
+
+    def graphs(self, config: StoreConfig = StoreConfig()) -> GraphFamily:
+        """Every graph as a property graph of its own."""
+        return GraphFamily(self.quads(), config, self.has_repeats)
+
+    def apply(
+        self,
+        changes: ChangeSet,
+        reports: Tables | None = None,
+        appends: Tables | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> QuadStore:
+        """Publish a change set whose rows name their graph."""
+        rows = changes.rows().select(*QUAD, "change", F.lit(self.version + 1).alias("version"))
+        appends = {_CHANGES: rows, **(appends or {})}
+        notes = {"last_edit": self.version + 1, **(notes or {})}
+        return QuadStore(self.snapshot.publish(reports, appends=appends, notes=notes))
+
+    def insert(
+        self,
+        quads: DataFrame,
+        reports: Tables | None = None,
+        appends: Tables | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> QuadStore:
+        """Publish the set union with distinct `quads`, as a table that holds every quad once.
+
+        A compact store only gains files with the quads that it lacks. Any other store is
+        compacted on the way.
+        """
+        notes = {"last_edit": self.version + 1, **(notes or {})}
+        if self.has_repeats or _CHANGES in self.snapshot.tables:
+            return self._rewrite(self.quads().unionByName(quads).distinct(), reports, appends, notes)
+        lacking = missing_from(_keyed(quads), _keyed(self.quads()), _KEYED_QUAD)
+        appends = {_QUADS: _as_table(lacking), **(appends or {})}
+        return QuadStore(self.snapshot.publish(reports, appends=appends, notes=notes))
+
+    def compact(self) -> QuadStore:
+        """Publish the same quads as one table without repeats, which is the fastest to read."""
+        return self._rewrite(self.quads().distinct() if self.has_repeats else self.quads())
+
+    def with_quads_of(self, version: int) -> QuadStore:
+        """This version with the quads of an earlier one. Publishing from it undoes the rest."""
+        earlier = self.snapshot.at(version)
+        content = {n: files for n, files in earlier.tables.items() if n in (_QUADS, _CHANGES)}
+        tables = {**self.snapshot.without(_CHANGES).tables, **content}
+        notes = {**self.snapshot.notes, "repeats": earlier.notes["repeats"]}
+        return QuadStore(replace(self.snapshot, tables=tables, notes=notes))
+
+    @property
+    def last_edit(self) -> int:
+        """The latest version that changed any quads, which compaction does not."""
+        return self.snapshot.notes.get("last_edit", 0)
+
+    @property
+    def version(self) -> int:
+        """The number of this version; 0 before the first publish."""
+        return self.snapshot.version
+
+    def changes_since(self, earlier: QuadStore) -> DataFrame:
+        """The net change (g, change, s, p, o) that `apply` has made to an earlier version."""
+        if self.snapshot.tables[_QUADS] != earlier.snapshot.tables[_QUADS]:
+            raise ValueError("the quads table was rewritten between these versions")
+        recent = _keyed(self._latest_change_per_quad().where(F.col("version") > earlier.version))
+        held = semi_join(_keyed(earlier.quads()), recent, _KEYED_QUAD)
+        marked = mark_join(recent, held, _KEYED_QUAD, "was_held")
+        net = marked.where((F.col("change") == "delete") == F.col("was_held"))
+        return net.select("g", "change", *TRIPLE)
+
+    def _latest_change_per_quad(self) -> DataFrame:
+        changes = self.table(_CHANGES)
+        if len(self.snapshot.tables[_CHANGES].paths) == 1:
+            return changes
+        return changes.groupBy(QUAD).agg(
+            F.max_by("change", "version").alias("change"), F.max("version").alias("version")
+        )
+
+    def _rewrite(
+        self,
+        quads: DataFrame,
+        reports: Tables | None = None,
+        appends: Tables | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> QuadStore:
+        tables = {_QUADS: _as_table(quads), **(reports or {})}
+        notes = {"repeats": False, **(notes or {})}
+        return QuadStore(self.snapshot.without(_CHANGES).publish(tables, appends=appends, notes=notes))
+
+
+def _as_table(quads: DataFrame) -> DataFrame:
+    """Rows for writing. Each file keeps a predicate's rows together, so scans skip the others."""
+    return to_columns(quads.sortWithinPartitions(F.xxhash64("g", "p")))
+
+
+def _keyed(quads: DataFrame) -> DataFrame:
+    return quads.withColumn("graph", terms.graph_term("g"))
+
+
+def read_store(spark: SparkSession, path: str) -> QuadStore:
+    """Open a store or a plain quads table, whichever lies at `path`, for reading."""
+    return QuadStore.open(spark, path, seed=path)
