@@ -8,29 +8,46 @@ from quadweave.operators.scans import tally
 from quadweave.plans.joins import join
 from quadweave.plans.scratch import LoopState, materialize, measure
 
+_MERGE_RADIUS = 3
 _VOTES_PER_PASS = 5
 
 
+def _numbered(vertices: DataFrame, neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(name, vertex) with numbers in the order of the names, and the neighbours by number.
+
+    Iterations shuffle, hash and compare numbers much faster than ids.
+    """
+    ordered = materialize(vertices).toDF("name").orderBy("name")
+    numbers = materialize(ordered.withColumn("vertex", F.monotonically_increasing_id()))
+    named = join(neighbours.toDF("name", "other_name"), numbers, "name")
+    both = join(named, numbers.toDF("other_name", "other"), "other_name")
+    return numbers, both.select("vertex", "other")
+
+
 def connected_components(vertices: DataFrame, neighbours: DataFrame) -> DataFrame:
     """(vertex, component, members), where a component is named by its smallest vertex.
 
-    Each vertex merges into whichever of itself and its neighbours comes first in a hashed order,
-    until no link is left (randomised contraction, Boegeholz et al. 2020). The graph shrinks by a
-    constant factor each time, so even a long chain takes a logarithmic number of iterations.
+    Each vertex merges into the vertex of smallest hash near it, until no link is left (randomised
+    contraction, Boegeholz et al. 2020). The graph shrinks by a constant factor each time, so even
+    a long chain takes a logarithmic number of iterations. The hash of a 64-bit number is
+    one-to-one, so it can serve as the number of the merged vertex.
     """
-    merges = []
+    numbers, neighbours = _numbered(vertices, neighbours)
     neighbours, seen = measure(neighbours)
+    merges = []
     while seen["rows"]:
-        choices = neighbours.selectExpr("vertex", "explode(array(vertex, other)) AS choice")
-        first = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "choice"), "choice"))["choice"]
-        merge = choices.groupBy("vertex").agg(first.alias("group"))
-        merges.append(merge)
-        moved = join(neighbours.where("vertex < other"), merge.toDF("vertex", "src"), "vertex")
-        moved = join(moved, merge.toDF("other", "dst"), "other")
+        nearby = neighbours.union(neighbours.selectExpr("vertex", "vertex AS other").distinct())
+        merge = nearby.groupBy("vertex").agg(F.min(F.xxhash64("other")))
+        for _ in range(_MERGE_RADIUS - 1):
+            offers = join(nearby, merge.toDF("other", "group"), "other")
+            merge = offers.groupBy("vertex").agg(F.min("group").alias("group"))
+        merges.append(materialize(merge))
+        moved = join(neighbours.where("vertex < other"), merges[-1].toDF("vertex", "src"), "vertex")
+        moved = join(moved, merges[-1].toDF("other", "dst"), "other")
         neighbours, seen = measure(undirected(moved.select("src", "dst")))
 
     groups = None
-    for merge in [*reversed(merges), vertices.withColumn("group", F.col("vertex"))]:
+    for merge in [*reversed(merges), numbers.toDF("vertex", "group")]:
         if groups is not None:
             merge = join(merge, groups.toDF("group", "final"), "group", "left")
             merge = merge.select("vertex", F.coalesce("final", "group").alias("group"))
@@ -49,17 +66,20 @@ def propagate_labels(vertices: DataFrame, neighbours: DataFrame, iterations: int
     neighbours, the smallest on a tie. Votes are counted per community first, so a hub's votes are
     added up across tasks.
     """
-    voters = materialize(neighbours.union(vertices.select("vertex", "vertex")))
+    numbers, neighbours = _numbered(vertices, neighbours)
+    communities = numbers.selectExpr("vertex", "vertex AS choice")
+    voters = materialize(neighbours.union(communities))
+    winner = F.min(F.struct(-F.col("count"), "choice"))["choice"].alias("choice")
     loop = LoopState(vertices.sparkSession)
-    communities = voters.where("vertex = other").toDF("vertex", "community")
-    winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
     for done in range(1, iterations + 1):
-        votes = join(voters, communities.toDF("other", "community"), "other")
-        communities = votes.groupBy("vertex", "community").count().groupBy("vertex").agg(winner)
+        votes = join(voters, communities.toDF("other", "choice"), "other")
+        communities = votes.groupBy("vertex", "choice").count().groupBy("vertex").agg(winner)
         if done % _VOTES_PER_PASS == 0 or done == iterations:
             communities, _ = loop.save(communities)
-    sizes = communities.groupBy("community").agg(F.count("*").alias("members"))
-    return join(communities, sizes, "community").select("vertex", "community", "members")
+    sizes = communities.groupBy("choice").agg(F.count("*").alias("members"))
+    named = sizes.join(numbers.toDF("community", "choice"), "choice")
+    found = join(communities.join(numbers, "vertex"), named, "choice")
+    return found.selectExpr("name AS vertex", "community", "members")
 
 
 def triangle_counts(vertices: DataFrame, neighbours: DataFrame) -> DataFrame:

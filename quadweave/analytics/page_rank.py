@@ -31,12 +31,12 @@ def page_rank(
     sources = numbered.selectExpr("vertex AS src", "id AS sender", "1 / degree AS share")
     targets = numbered.selectExpr("vertex AS dst", "id", "degree IS NULL AS is_dead_end")
     from_pool = targets.withColumns({"sender": F.lit(_POOL), "share": F.lit(even_share)})
-    receivers = F.when(F.col("is_dead_end"), F.array("id", F.lit(_POOL))).otherwise(F.array("id"))
     flows = materialize(
         join(join(links, sources, "src"), targets, "dst")
         .drop("src")
         .unionByName(from_pool)
-        .select("sender", F.explode(receivers).alias("id"), "share")
+        .selectExpr("sender", f"stack(2, id, share, {_POOL}L, if(is_dead_end, share, 0)) AS (id, share)")
+        .where(f"share > 0 OR sender = {_POOL}")
         .groupBy("sender", "id")
         .agg(F.sum("share").alias("share"))
     )

@@ -168,9 +168,12 @@ class StoredGraph(PropertyGraph):
         """The id of each vertex `property`, which needs no list entry unwrapped. May repeat."""
         return self._property_starts.select(*self.scope, terms.quoted().alias("property"))
 
+    def keyed_values(self, role: Role, owner: str) -> DataFrame:
+        """(owner, key, value) for the triples of a role, whether their owner is visible or not."""
+        return self._pick(self.with_role(role), **{owner: "s"}, key="p", value="o")
+
     def _owned(self, role: Role, owners: DataFrame, owner: str) -> DataFrame:
-        rows = self._pick(self.with_role(role), **{owner: "s"}, key="p", value="o")
-        return semi_join(rows, owners, [*self.scope, owner])
+        return semi_join(self.keyed_values(role, owner), owners, [*self.scope, owner])
 
     @cached_property
     def edge_properties(self) -> DataFrame:

@@ -11,21 +11,26 @@ from quadweave.graphs.base import PropertyGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TABLE_NAMES, TableGraph
 from quadweave.jobs.published import Published
-from quadweave.operators import conversions
-from quadweave.operators.scans import element_tables, tally
+from quadweave.operators import conversions, scans
 from quadweave.operators.wide import WideColumn, wide_vertices
 from quadweave.plans.scratch import materialize
 from quadweave.sources.adjacency import format_adjacency
 from quadweave.sources.nquads import format_statements
 from quadweave.sources.quads import into_graph
-from quadweave.sources.snapshots import Snapshot, publish_output
+from quadweave.sources.snapshots import Snapshot, fresh_output, publish_output
 from quadweave.sources.store import QuadStore
 from quadweave.vocabulary import Role
 
 
 def export_element_tables(graph: StoredGraph, location: str) -> Snapshot:
-    """Publish a stored graph, or a family of them, as its six `element_tables`."""
-    return publish_output(location, element_tables(graph))
+    """Publish a stored graph, or a family of them, as its six `element_tables`.
+
+    Annotations look their owners up in the written tables, so no element is computed twice.
+    """
+    tables = scans.unchecked_tables(graph)
+    owners = {name: rows for name, rows in tables.items() if name not in scans.ANNOTATION_TABLES}
+    staged = fresh_output(graph.triples.sparkSession, location).stage(owners)
+    return staged.publish(scans.checked_annotations(tables | staged.all_tables()))
 
 
 def _export_lines(lines: DataFrame, location: str) -> Snapshot:
@@ -66,7 +71,7 @@ def convert_to_simple(graph: StoredGraph, name: str | None, location: str) -> Pu
     store = QuadStore.create(location, into_graph(triples, name))
     written = store.graph(replace(graph.config, graph=name, multi_edge=False))
     properties = written.with_role(Role.EDGE_PROPERTY).withColumnRenamed("s", "edge")
-    counts = tally(["edge"], {"merged_edges": edge_ids, "properties": properties})
+    counts = scans.tally(["edge"], {"merged_edges": edge_ids, "properties": properties})
     return Published(store, counts.where("merged_edges > 0").withColumnRenamed("edge", "edge_id"))
 
 

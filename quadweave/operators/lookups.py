@@ -151,7 +151,8 @@ def meta_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The meta-properties of the requested vertex properties, with the property and its vertex."""
     naming = graph.naming
     asked = _of_elements(requests, "property", _wanted(naming, Role.META_PROPERTY, "prop_keys"))
-    found = _with_wanted_key(join(asked, graph.meta_properties, "property")).select(
+    annotations = graph.keyed_values(Role.META_PROPERTY, "property")
+    found = _with_wanted_key(join(asked, annotations, "property")).select(
         "request_id",
         "property",
         naming.decode(Role.META_PROPERTY, "key").alias("meta_key"),

@@ -19,10 +19,13 @@ from quadweave.writes.removals import property_pieces
 
 
 def declare_roles(roles: DataFrame) -> Outcome:
-    """Declare each `iri` to have its `graph_role`. Reports the rows skipped, with a `reason`."""
-    role = F.col("graph_role")
-    predicate = F.coalesce(*[F.when(role == known.value, known.declared_by) for known in Role])
-    role_term = F.coalesce(*[F.when(role == known.value, known.term) for known in Role])
+    """Declare each `iri` to have its `graph_role`. Reports the rows skipped, with a `reason`.
+
+    Variables describe a graph and are no part of a slice of it, so that role is skipped too.
+    """
+    role, allowed = F.col("graph_role"), [role for role in Role if role is not Role.VARIABLE]
+    predicate = F.coalesce(*[F.when(role == known.value, known.declared_by) for known in allowed])
+    role_term = F.coalesce(*[F.when(role == known.value, known.term) for known in allowed])
     reason = F.when(F.isnull("iri"), "missing_iri").when(role_term.isNull(), "unknown_role")
     declared = encoding.triples(roles.where(reason.isNull()), terms.iri("iri"), predicate, role_term)
     return Outcome(inserting(declared), roles.withColumn("reason", reason).dropna(subset="reason"))

@@ -9,10 +9,16 @@ from quadweave.functions import values
 from quadweave.graphs.base import PropertyGraph, incidences
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import join
-from quadweave.sources.quads import named_by_graph
+from quadweave.plans.joins import join, semi_join
+from quadweave.sources.quads import keyed_by_graph, named_by_graph
 from quadweave.vocabulary import Role
 
+# The element tables that hold annotations, with the table and the id column of their owners.
+ANNOTATION_TABLES = {
+    "edge_properties": ("edges", "edge_id"),
+    "meta_properties": ("vertex_properties", "property_id"),
+}
+
 
 def tally(keys: Sequence[str], counted: Mapping[str, DataFrame]) -> DataFrame:
     """For each key, the number of rows that each named frame has for it; 0 for none."""
@@ -63,6 +69,25 @@ def scan_edges(graph: PropertyGraph) -> DataFrame:
 
 def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:
     """The six tables of a graph. Resources stand beside ids, as different ones can share an id."""
+    tables = unchecked_tables(graph)
+    return tables | checked_annotations(tables)
+
+
+def checked_annotations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The two annotation tables of `unchecked_tables`, less the rows whose owner is invisible."""
+    checked = {}
+    for name, (owners, owner_id) in ANNOTATION_TABLES.items():
+        rows, known = tables[name], tables[owners]
+        if "g" in rows.columns:
+            kept = semi_join(keyed_by_graph(rows), keyed_by_graph(known), ["graph", owner_id])
+            checked[name] = named_by_graph(kept)
+        else:
+            checked[name] = semi_join(rows, known, owner_id)
+    return checked
+
+
+def unchecked_tables(graph: StoredGraph) -> dict[str, DataFrame]:
+    """The `element_tables`, but with annotations whose owners have yet to be looked up."""
     naming = graph.naming
 
     def table(rows: DataFrame, **columns: Column | str) -> DataFrame:
@@ -72,6 +97,9 @@ def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:
     def keyed(role: Role) -> dict[str, Column | str]:
         return {"prop_key": naming.decode(role, "key"), "value": "value"}
 
+    def annotations(role: Role, owner_id: str) -> DataFrame:
+        return table(graph.keyed_values(role, owner_id), **{owner_id: owner_id}, **keyed(role))
+
     owner = {"resource": "vertex", "vertex_id": naming.decode_vertex("vertex")}
     return {
         "vertices": table(graph.labels, **owner, label=naming.decode(Role.VERTEX, "label")),
@@ -91,10 +119,8 @@ def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:
             **keyed(Role.VERTEX_PROPERTY),
             is_list="is_list",
         ),
-        "edge_properties": table(graph.edge_properties, edge_id="edge", **keyed(Role.EDGE_PROPERTY)),
-        "meta_properties": table(
-            graph.meta_properties, property_id="property", **keyed(Role.META_PROPERTY)
-        ),
+        "edge_properties": annotations(Role.EDGE_PROPERTY, "edge_id"),
+        "meta_properties": annotations(Role.META_PROPERTY, "property_id"),
         "variables": table(graph.variables, **keyed(Role.VARIABLE)),
     }
 
@@ -128,25 +154,38 @@ def elements_by_content(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Two graphs with the same content give the same rows, whatever nodes they were written with.
     """
-
-    def with_annotations(owners: str, annotations: str, owner_id: str) -> DataFrame:
-        renamed = tables[annotations].withColumnsRenamed({"prop_key": "sub", "value": "sub_value"})
-        return join(tables[owners], renamed, owner_id)
-
-    edge, vertex_property = "src_id label dst_id", "vertex_id prop_key value"
-    edge_properties = with_annotations("edges", "edge_properties", "edge_id")
-    meta_properties = with_annotations("vertex_properties", "meta_properties", "property_id")
-    return _stacked(
-        ("vertex_id", "name", "value", "sub_key", "sub_value"),
+    columns = ("vertex_id", "name", "value")
+    owners = _stacked(
+        (*columns, "owner_id"),
+        {
+            "edge": (tables["edges"], "src_id label dst_id edge_id"),
+            "vertex_property": (tables["vertex_properties"], "vertex_id prop_key value property_id"),
+        },
+    )
+    annotations = _stacked(
+        ("owner_id", "sub_key", "sub_value"),
         {
-            "vertex": (tables["vertices"], "vertex_id label - - -"),
-            "edge": (tables["edges"], f"{edge} - -"),
-            "vertex_property": (tables["vertex_properties"], f"{vertex_property} - -"),
-            "edge_property": (edge_properties, f"{edge} sub sub_value"),
-            "meta_property": (meta_properties, f"{vertex_property} sub sub_value"),
-            "variable": (tables["variables"], "- prop_key value - -"),
+            "edge_property": (tables["edge_properties"], "edge_id prop_key value"),
+            "meta_property": (tables["meta_properties"], "property_id prop_key value"),
         },
     )
+    # Each owner goes through the join twice, for its own row and for its annotations, which is
+    # cheaper than computing the owners twice.
+    kinds = F.expr("explode(array(kind, if(kind = 'edge', 'edge_property', 'meta_property')))")
+    joined = join(owners.withColumn("kind", kinds), annotations, ["kind", "owner_id"], "left")
+    others = {
+        "vertex": (tables["vertices"], "vertex_id label -"),
+        "variable": (tables["variables"], "- prop_key value"),
+    }
+    return union_all(
+        _stacked(columns, others),
+        joined.where("kind IN ('edge', 'vertex_property') OR sub_value IS NOT NULL").drop("owner_id"),
+    )
+
+
+def graph_content(graph: StoredGraph) -> DataFrame:
+    """`elements_by_content` straight from the triples."""
+    return elements_by_content(unchecked_tables(graph))
 
 
 def element_counts(graph: PropertyGraph) -> DataFrame:

@@ -13,26 +13,27 @@ Keys = str | Sequence[str]
 PAIRS_PER_TASK = 2_000_000
 _MAX_FAN_OUT_TASKS = 200_000
 _CELLS_PER_TASK = 4
-_ALL_PARTITIONS = 10_000_000
 
 
 def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _unpartitioned(frame: DataFrame) -> DataFrame:
-    """Make Spark forget how `frame` is partitioned. No rows move: there are fewer partitions."""
-    return frame.coalesce(_ALL_PARTITIONS)
-
-
 def join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """A join whose hot keys adaptive execution can split over many tasks.
+    """A join whose hot keys adaptive execution can split. Keys need the same types on both sides.
 
-    Spark only splits a skewed partition if the join shares its shuffles with no other operator.
-    A join next to an aggregation on the same key does share them, and would send a whole hub to
-    one task. This keeps them apart. Spark still broadcasts a side that it measures to be small.
+    A hash of the keys is put in front of them, for two reasons. Spark only splits a skewed
+    partition if the join shares its shuffles with no other operator; next to an aggregation on the
+    same key it would share them, and send a whole hub to one task. And a sort-merge join compares
+    the first bytes of its first key fastest, which for IRIs are all alike. Spark still broadcasts
+    a side that it measures to be small.
     """
-    return _unpartitioned(_unpartitioned(left).join(_unpartitioned(right), _listed(on), how))
+    keys = _listed(on)
+    # Spark moves filtering joins next to each other, so each needs a hash of its own.
+    seed = right.semanticHash() if how in ("left_semi", "left_anti") else 0
+    fingerprint = f"xxhash64({seed}, {', '.join(f'`{key}`' for key in keys)}) AS _fingerprint"
+    left, right = left.selectExpr("*", fingerprint), right.selectExpr("*", fingerprint)
+    return left.join(right, ["_fingerprint", *keys], how).drop("_fingerprint")
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

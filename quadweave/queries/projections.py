@@ -67,9 +67,12 @@ def project_all_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every graph of the store in one set of tables, and count each graph's elements."""
     graphs = all_graphs(spark, folder)
     tables = export.export_element_tables(graphs, new_location(spark, "tables")).all_tables()
-    counted = {"triples": named_by_graph(graphs.triples.distinct()), **tables}
-    counted["vertices"] = tables["vertices"].select("g", "resource").distinct()
-    return scans.tally(["g"], counted)
+    counted = {
+        "triples": all_quads(spark, folder).distinct(),
+        "vertices": tables["vertices"].select("g", "resource").distinct(),
+    }
+    others = ("edges", "vertex_properties", "edge_properties", "meta_properties", "variables")
+    return scans.tally(["g"], counted | {name: tables[name] for name in others})
 
 
 def project_union_graph(spark: SparkSession, folder: str) -> DataFrame:

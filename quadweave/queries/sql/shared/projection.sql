@@ -1,3 +1,4 @@
+-- Graph and term are joined as one text, so that no plan joins on the graph alone.
 triples AS MATERIALIZED (
     SELECT
         *,
@@ -26,16 +27,16 @@ names AS MATERIALIZED (
 with_role AS MATERIALIZED (
     SELECT t.*, d.text[7:] AS role, n.name
     FROM triples t
-    JOIN triples d ON d.g = t.g AND d.s = t.predicate
-    JOIN names n ON n.g = t.g AND n.term = t.predicate
+    JOIN triples d ON d.g || d.s = t.g || t.predicate
+    JOIN names n ON n.g || n.term = t.g || t.predicate
     WHERE d.p = 'rdfs:subPropertyOf' AND d.o ^@ '<graph:'
 ),
 labelled AS MATERIALIZED (
     SELECT t.g, t.in_main, t.in_catalog, t.s, t.o AS class, v.vertex_id, c.name AS label
     FROM triples t
-    JOIN triples d ON d.g = t.g AND d.s = t.o
-    JOIN names v ON v.g = t.g AND v.term = t.s
-    JOIN names c ON c.g = t.g AND c.term = t.o
+    JOIN triples d ON d.g || d.s = t.g || t.o
+    JOIN names v ON v.g || v.term = t.g || t.s
+    JOIN names c ON c.g || c.term = t.g || t.o
     WHERE t.p = 'rdf:type' AND d.p = 'rdfs:subClassOf' AND d.o = '<graph:Vertex>'
 ),
 vertices AS MATERIALIZED (SELECT DISTINCT g, in_main, in_catalog, s, vertex_id FROM labelled),
@@ -45,11 +46,11 @@ edges AS MATERIALIZED (
         SELECT *, o AS dst FROM with_role WHERE role = 'edge' AND in_catalog
         UNION ALL
         SELECT t.*, x.o
-        FROM with_role t JOIN triples x ON x.g = t.g AND x.s = t.o
+        FROM with_role t JOIN triples x ON x.g || x.s = t.g || t.o
         WHERE t.role = 'edge' AND NOT t.in_catalog AND x.p = 'rdfs:seeAlso'
     ) e
-    JOIN vertices a ON a.g = e.g AND a.s = e.s
-    JOIN vertices b ON b.g = e.g AND b.s = e.dst
+    JOIN vertices a ON a.g || a.s = e.g || e.s
+    JOIN vertices b ON b.g || b.s = e.g || e.dst
 ),
 props AS MATERIALIZED (
     SELECT
@@ -58,15 +59,15 @@ props AS MATERIALIZED (
         coalesce(x.o, t.o) AS value,
         x.o IS NOT NULL AS is_list
     FROM with_role t
-    JOIN vertices v ON v.g = t.g AND v.s = t.s
-    LEFT JOIN (FROM triples WHERE p = 'rdf:value') x ON x.g = t.g AND x.s = t.o
+    JOIN vertices v ON v.g || v.s = t.g || t.s
+    LEFT JOIN (FROM triples WHERE p = 'rdf:value') x ON x.g || x.s = t.g || t.o
     WHERE t.role = 'vertexProperty'
 ),
 edge_props AS MATERIALIZED (
-    FROM with_role t SEMI JOIN edges e ON e.g = t.g AND e.id = t.s WHERE t.role = 'edgeProperty'
+    FROM with_role t SEMI JOIN edges e ON e.g || e.id = t.g || t.s WHERE t.role = 'edgeProperty'
 ),
 meta_props AS MATERIALIZED (
-    FROM with_role t SEMI JOIN props v ON v.g = t.g AND v.id = t.s WHERE t.role = 'metaProperty'
+    FROM with_role t SEMI JOIN props v ON v.g || v.id = t.g || t.s WHERE t.role = 'metaProperty'
 ),
 holders AS (SELECT g, s FROM triples WHERE p = 'rdf:type' AND o = '<graph:Variables>'),
 variables AS (FROM with_role SEMI JOIN holders USING (g, s) WHERE role = 'variable')

@@ -28,17 +28,20 @@ wanted_keys AS (
     UNION
     SELECT request_id, NULL FROM requests WHERE coalesce(len(prop_keys), 0) = 0
 ),
-incidences AS (
-    SELECT
-        r.request_id, e.side, e.id AS edge_id, e.name AS label, far.vertex_id AS other_id,
-        far.label AS other_label, e.in_main, e.in_catalog
-    FROM requests r
-    JOIN (
+edge_ends AS MATERIALIZED (
+    SELECT e.*, far.vertex_id AS other_id, far.label AS other_label
+    FROM (
         SELECT *, 'out' AS side, s AS near, dst AS other FROM edges
         UNION ALL
         SELECT *, 'in', dst, s FROM edges
-    ) e ON e.g = r.g AND e.near = r.vertex
-    JOIN wanted_labels w ON w.request_id = r.request_id
+    ) e
     JOIN labelled far ON far.g = e.g AND far.s = e.other
-    WHERE r.element_kind = 'vertex' AND r.direction IN (e.side, 'both') AND w.p IN (e.p, '*')
+),
+wanted_edges AS MATERIALIZED (
+    FROM requests JOIN wanted_labels USING (request_id) WHERE element_kind = 'vertex'
+),
+incidences AS (
+    SELECT request_id, side, e.id AS edge_id, name AS label, other_id, other_label, in_main, in_catalog
+    FROM wanted_edges r JOIN edge_ends e ON e.g = r.g AND e.near = r.vertex
+    WHERE direction IN (side, 'both') AND r.p IN (e.p, '*')
 )

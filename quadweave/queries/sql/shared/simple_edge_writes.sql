@@ -1,9 +1,11 @@
-added AS (
-    SELECT c.g, seq, a.s, '<' || element_label || '>' AS p, b.s AS o, pairs
-    FROM calls c
-    JOIN vertices a ON a.g = c.g AND a.s = '<' || c.vertex_id || '>'
-    JOIN vertices b ON b.g = c.g AND b.s = '<' || c.target_id || '>'
-    WHERE op = 'add_edge' AND a.in_catalog
+added AS MATERIALIZED (
+    SELECT
+        g, seq, pairs, '<' || vertex_id || '>' AS s, '<' || element_label || '>' AS p,
+        '<' || target_id || '>' AS o
+    FROM calls
+    WHERE op = 'add_edge' AND g = 'http://graphs.example/catalog'
+        AND s IN (SELECT s FROM vertices WHERE in_catalog)
+        AND o IN (SELECT s FROM vertices WHERE in_catalog)
 ),
 writes AS (
     SELECT

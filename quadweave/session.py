@@ -10,18 +10,39 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join keys are long IRIs with common prefixes, which are cheaper to hash than to sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression makes building plans much slower.
+    # Jobs run many similar stages. These three let them share generated code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing a large plan after every stage, and noting the Python call site of every
+    # expression, both take longer than running a small job.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "quadweave", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. `settings` and those of spark-submit beat the recommended ones."""
-    builder = SparkSession.builder.appName(name)
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    SparkContext._ensure_initialized(conf=conf)
-    submitted = SparkConf()
-    chosen = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not submitted.contains(key)}
-    return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
+def local_settings(cores: int | str, memory: str) -> dict[str, str]:
+    """Settings for running on one machine, where tasks are short and share a heap."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory} -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+            "-XX:ReservedCodeCacheSize=1g"
+        ),
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
+def build_session(
+    name: str = "quadweave", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session. `settings`, and then those of spark-submit, beat the recommended ones."""
+    settings = dict(settings or {})
+    # What spark-submit was told only shows in a SparkConf once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    submitted = dict(SparkConf().getAll())
+    chosen = {**RECOMMENDED_SETTINGS, **submitted, **settings}
+    return SparkSession.builder.config(map=chosen).appName(name).getOrCreate()

@@ -156,9 +156,9 @@ def format_adjacency(graph: StoredGraph, elements_per_line: int = ELEMENTS_PER_L
             values.value_text("value").alias("value"),
         ]
 
-    def with_pairs(owners: DataFrame, owner: str, properties: DataFrame, role: Role) -> DataFrame:
-        listed = properties.groupBy(owner).agg(F.collect_list(F.struct(*pair(role))).alias("pairs"))
-        return owners.join(listed, owner, "left")
+    def with_pairs(owners: DataFrame, owner: str, role: Role) -> DataFrame:
+        pairs = F.collect_list(F.struct(*pair(role))).alias("pairs")
+        return join(owners, graph.keyed_values(role, owner).groupBy(owner).agg(pairs), owner, "left")
 
     edge = F.struct(
         naming.decode(Role.EDGE, "label").alias("label"),
@@ -168,10 +168,8 @@ def format_adjacency(graph: StoredGraph, elements_per_line: int = ELEMENTS_PER_L
     vertex_property = F.struct(
         *pair(Role.VERTEX_PROPERTY), F.col("is_list").alias("list"), F.col("pairs").alias("meta")
     )
-    edges = with_pairs(graph.edges, "edge", graph.edge_properties, Role.EDGE_PROPERTY)
-    properties = with_pairs(
-        graph.vertex_properties, "property", graph.meta_properties, Role.META_PROPERTY
-    )
+    edges = with_pairs(graph.edges, "edge", Role.EDGE_PROPERTY)
+    properties = with_pairs(graph.vertex_properties, "property", Role.META_PROPERTY)
     elements = union_all(
         edges.select("src", F.xxhash64("edge", "dst"), edge).toDF("vertex", "salt", "edge"),
         properties.select("vertex", F.xxhash64("property", "value"), vertex_property).toDF(

@@ -98,16 +98,11 @@ class Snapshot:
         """This snapshot less some tables, as the starting point of the next version."""
         return replace(self, tables={n: files for n, files in self.tables.items() if n not in names})
 
-    def publish(
-        self,
-        tables: Tables | None = None,
-        *,
-        appends: Tables | None = None,
-        notes: Mapping[str, Any] | None = None,
-        file_format: str = "parquet",
+    def stage(
+        self, tables: Tables, appends: Tables | None = None, file_format: str = "parquet"
     ) -> Snapshot:
-        """Publish the next version: `tables` are replaced, `appends` grow and the others stay."""
-        tables, appends = tables or {}, appends or {}
+        """Write tables for the next version. Until it is published, only the result has them."""
+        appends = appends or {}
         run = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
         def write(item: tuple[str, DataFrame]) -> tuple[str, TableFiles]:
@@ -118,12 +113,17 @@ class Snapshot:
             return name, TableFiles(frame.schema.jsonValue(), [*earlier, path], file_format)
 
         written = concurrently(self.spark, write, {**tables, **appends}.items())
-        published = replace(
-            self,
-            version=self.version + 1,
-            tables={**self.tables, **dict(written)},
-            notes={**self.notes, **(notes or {})},
-        )
+        return replace(self, tables={**self.tables, **dict(written)})
+
+    def publish(
+        self,
+        tables: Tables | None = None,
+        appends: Tables | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Snapshot:
+        """Publish the next version: `tables` are replaced, `appends` grow and the others stay."""
+        staged = self.stage(tables or {}, appends)
+        published = replace(staged, version=self.version + 1, notes={**self.notes, **(notes or {})})
         published._commit()
         return published
 
@@ -143,7 +143,12 @@ def _folder_name(table: str) -> str:
     return "".join(c if c.isascii() and (c.isalnum() or c == "_") else f"-{ord(c):x}-" for c in table)
 
 
+def fresh_output(spark: SparkSession, location: str) -> Snapshot:
+    """The start of a version of `location` that keeps nothing of what earlier runs have left."""
+    return replace(Snapshot.latest(spark, location), tables={}, notes={})
+
+
 def publish_output(location: str, tables: Tables, file_format: str = "parquet") -> Snapshot:
-    """Make `tables` the whole content of `location`, in place of what an earlier run left."""
-    current = Snapshot.latest(next(iter(tables.values())).sparkSession, location)
-    return current.without(*current.tables).publish(tables, file_format=file_format)
+    """Make `tables` the whole content of `location`."""
+    output = fresh_output(next(iter(tables.values())).sparkSession, location)
+    return output.stage(tables, file_format=file_format).publish()

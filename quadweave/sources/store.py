@@ -21,7 +21,7 @@ from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.joins import join, mark_join, missing_from, semi_join
 from quadweave.sources.files import Folder
 from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, to_columns
-from quadweave.sources.snapshots import Snapshot, TableFiles, Tables
+from quadweave.sources.snapshots import Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
 from quadweave.writes.changes import ChangeSet
 
@@ -68,8 +68,7 @@ class QuadStore:
     @classmethod
     def create(cls, location: str, quads: DataFrame, reports: Tables | None = None) -> QuadStore:
         """Publish distinct `quads` as the whole content of the store at `location`."""
-        blank = replace(Snapshot.latest(quads.sparkSession, location), tables={}, notes={})
-        return cls(blank)._rewrite(quads, reports)
+        return cls(fresh_output(quads.sparkSession, location))._rewrite(quads, reports)
 
     @property
     def has_repeats(self) -> bool:

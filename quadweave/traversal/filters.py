@@ -94,6 +94,8 @@ class Filters(Moves):
     def _keep_among(self, others: Traversers, wanted: bool) -> Self:
         self._require("comparing with these traversers", others.kind)
         identity = self._identity(F.col("it"), self.kind)
+        both = self.rows.select(identity).union(others.rows.select(identity))
+        identity = identity.cast(both.schema[0].dataType)
         return self._keep_found(others.rows.select(identity), identity, wanted)
 
     def among(self, others: Traversers) -> Self:

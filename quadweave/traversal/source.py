@@ -112,7 +112,8 @@ class TraversalSource:
             if isinstance(self.graph, StoredGraph):
                 parsed = wanted.select(syntax.element_id_parts("item").alias("parts"))
                 wanted = parsed.select(syntax.canonical_id("parts"))
-            edges = join(edges, wanted.toDF("edge"), "edge")
+            as_id = F.col("edge").try_cast(edges.schema["edge"].dataType)
+            edges = join(edges, wanted.toDF("edge").withColumn("edge", as_id), "edge")
         return self._start(edges, edge_struct(), Kind.EDGE, repeats=bool(ids))
 
     def inject(self, *values: Any) -> Traversal:

@@ -119,10 +119,10 @@ def refused_calls(log: DataFrame) -> DataFrame:
     return refused.select("seq", "tx_id", "op", reason).distinct()
 
 
-def as_calls(op: str, rows: DataFrame) -> DataFrame:
+def as_calls(op: str, rows: DataFrame, graph: str | None, tx_id: int) -> DataFrame:
     """Turn a frame with a unique `seq` and some of the log's other columns into calls of `op`.
 
-    This is the way to write without a log. A malformed row fails the job.
+    A malformed row fails the job that reads the calls.
     """
     fields = StructType.fromDDL(SCHEMAS["mutations"])
     if op not in SIGNATURES:
@@ -131,7 +131,8 @@ def as_calls(op: str, rows: DataFrame) -> DataFrame:
         raise ValueError(f"calls have no columns {sorted(unknown)}")
     if missing := {"seq", *SIGNATURES[op].required} - set(rows.columns):
         raise ValueError(f"{op} needs the columns {sorted(missing)}")
-    given = {name: F.col(name) for name in rows.columns} | {"op": F.lit(op)}
+    given = {name: F.col(name) for name in rows.columns}
+    given |= {"op": F.lit(op), "g": F.lit(graph), "tx_id": F.lit(tx_id)}
     calls = rows.select(
         [given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
     )
