@@ -131,7 +131,8 @@ def roots(links: DataFrame) -> DataFrame:
     links = materialize(links.withColumn("hops", F.lit(1)))
     starts = links.select("src").distinct()
     tops = anti_join(links.selectExpr("dst AS src"), starts, "src").toDF("vertex")
-    return join(starts, distances(links, tops), "src", "left")
+    found = without_loops(distances(links, tops))
+    return union_all(found, anti_join(starts, found, "src"))
 
 
 def roll_up(nodes: DataFrame, parents: DataFrame, items: DataFrame) -> DataFrame:

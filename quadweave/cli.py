@@ -15,6 +15,7 @@ from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export, load, write_log
 from quadweave.operators.wide import WideColumn
+from quadweave.plans.scratch import scratch_scope
 from quadweave.queries.catalogue import QUERIES
 from quadweave.session import build_session
 from quadweave.sources.relational import RelationalMapping
@@ -304,7 +305,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
     options = _parser().parse_args(arguments)
-    published = options.command(_Run(spark or build_session(), options), options)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        published = options.command(_Run(spark, options), options)
     tables = {name: files.paths for name, files in published.tables.items()}
     summary = {"location": published.location, "version": published.version, "tables": tables}
     print(json.dumps(summary, indent=2))

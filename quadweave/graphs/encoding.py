@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadweave.config import GraphConfig
 from quadweave.functions import names, terms
 from quadweave.functions.columns import ColumnOrName, column
-from quadweave.graphs.tabular import TableGraph, properties_of_edges
+from quadweave.graphs.tabular import TableGraph, keys_of_edges, properties_of_edges
 from quadweave.plans.frames import union_all
 from quadweave.plans.scratch import materialize_all
 from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO, VARIABLES_CLASS, Role
@@ -46,6 +46,19 @@ def property_triples(properties: DataFrame) -> DataFrame:
     return triples(properties, "vertex", "key", "node").union(entries)
 
 
+def edge_pieces(edges: DataFrame, multi_edge: bool) -> DataFrame:
+    """`edge_triples` as (edge, piece, s, p, o), where the piece is out or in."""
+    pieces = ["'out', src, label, node", f"'in', node, '{SEE_ALSO}', dst"][: 1 + multi_edge]
+    return edges.selectExpr("edge", f"stack({len(pieces)}, {', '.join(pieces)}) AS (piece, s, p, o)")
+
+
+def property_pieces(properties: DataFrame) -> DataFrame:
+    """`property_triples` as (property, piece, s, p, o), where the piece is key or value."""
+    pieces = f"stack(2, 'key', vertex, key, node, 'value', node, '{RDF_VALUE}', value)"
+    rows = properties.selectExpr("property", "is_list", f"{pieces} AS (piece, s, p, o)")
+    return rows.where("piece = 'key' OR is_list").drop("is_list")
+
+
 def graph_triples(
     multi_edge: bool,
     labels: DataFrame,
@@ -53,8 +66,13 @@ def graph_triples(
     vertex_properties: DataFrame,
     edge_properties: DataFrame,
     meta_properties: DataFrame,
+    edge_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The triples of encoded elements, declaring exactly the labels and keys in use."""
+    """The triples of encoded elements, declaring exactly the labels and keys in use.
+
+    `edge_keys` may list the keys of the edge properties, if that is cheaper than reading them.
+    """
+    edge_keys = edge_properties if edge_keys is None else edge_keys
     return union_all(
         label_triples(labels),
         edge_triples(edges, multi_edge),
@@ -64,7 +82,7 @@ def graph_triples(
         declarations(labels, "label", Role.VERTEX),
         declarations(edges, "label", Role.EDGE),
         declarations(vertex_properties, "key", Role.VERTEX_PROPERTY),
-        declarations(edge_properties, "key", Role.EDGE_PROPERTY),
+        declarations(edge_keys, "key", Role.EDGE_PROPERTY),
         declarations(meta_properties, "key", Role.META_PROPERTY),
     )
 
@@ -86,9 +104,12 @@ def encode_graph(graph: TableGraph, config: GraphConfig) -> DataFrame:
         _encode_meta_properties(graph.meta_properties, config),
     )
     edge_properties = _encode_edge_properties(edges, config)
+    edge_keys = keys_of_edges(edges).withColumn("key", naming.encode(Role.EDGE_PROPERTY, "key"))
     if not config.multi_edge:
         edges = edges.select("src", "label", "node").distinct()
-    return graph_triples(config.multi_edge, labels, edges, properties, edge_properties, meta)
+    return graph_triples(
+        config.multi_edge, labels, edges, properties, edge_properties, meta, edge_keys
+    )
 
 
 def _encode_edges(edges: DataFrame, config: GraphConfig) -> DataFrame:
@@ -106,11 +127,11 @@ def _encode_edges(edges: DataFrame, config: GraphConfig) -> DataFrame:
 
 def _encode_edge_properties(edges: DataFrame, config: GraphConfig) -> DataFrame:
     owners = edges.withColumnRenamed("edge", "written_at")
-    properties = properties_of_edges(owners.withColumn("edge", terms.quoted("src", "label", "node")))
-    if not config.multi_edge:
-        last = F.max_by("value", "written_at").alias("value")
-        properties = properties.groupBy("edge", "key").agg(last)
-    return properties.withColumn("key", config.namespaces.encode(Role.EDGE_PROPERTY, "key"))
+    owners = owners.withColumn("edge", terms.quoted("src", "label", "node"))
+    properties = properties_of_edges(owners, config.namespaces)
+    if config.multi_edge:
+        return properties
+    return properties.groupBy("edge", "key").agg(F.max_by("value", "written_at").alias("value"))
 
 
 def _first_triple(config: GraphConfig) -> tuple[Column, Column, Column]:

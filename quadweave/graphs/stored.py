@@ -10,6 +10,8 @@
 Only declarations give roles, so other triples can lie beside the graph and stay invisible.
 """
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from quadweave.functions.columns import ColumnOrName, reusable
 from quadweave.graphs.base import PropertyGraph
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize
-from quadweave.sources.quads import keyed_by_graph
+from quadweave.sources.quads import keyed_by_graph, named_by_graph
 from quadweave.vocabulary import (
     PREDICATE_ROLES,
     RDF_TYPE,
@@ -60,6 +62,10 @@ class StoredGraph(PropertyGraph):
         self.naming = config.namespaces
         self.has_repeats = has_repeats
 
+    def over(self, triples: DataFrame) -> StoredGraph:
+        """A graph with the same layout over other, distinct triples."""
+        return StoredGraph(triples, self.config, has_repeats=False)
+
     def _pick(self, triples: DataFrame, **columns: str) -> DataFrame:
         """Rename the columns that tell the chosen triples apart, and take each triple once."""
         renamed = (f"{old} AS {new}" for new, old in columns.items())
@@ -231,6 +237,9 @@ class GraphFamily(StoredGraph):
         self.layouts = layouts
         self.naming = _NamingPerGraph(layouts)
 
+    def over(self, triples: DataFrame) -> GraphFamily:
+        return GraphFamily(named_by_graph(triples), self.layouts, has_repeats=False)
+
     def _edge_candidates(self) -> DataFrame:
         is_multi = self.layouts.per_graph(lambda config: F.lit(config.multi_edge))
         multi = self._with_targets(self.edge_starts.where(is_multi), multi_edge=True)

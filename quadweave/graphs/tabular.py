@@ -11,15 +11,17 @@ pair list in a column `properties`. A row counts if it has none of the problems
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+import functools
+from functools import cached_property
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from quadweave.functions import names, pairs, values
 from quadweave.functions.columns import ColumnOrName, column, holds
-from quadweave.graphs.base import PropertyGraph, within
+from quadweave.graphs.base import Naming, PropertyGraph, within
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import mark_join
 from quadweave.sources.tables import read_table
@@ -101,7 +103,7 @@ class TableGraph(PropertyGraph):
     @cached_property
     def counting_property_rows(self) -> DataFrame:
         """The property rows that count, as they are."""
-        is_well_formed = ~reduce(or_, _property_problems().values())
+        is_well_formed = ~functools.reduce(or_, _property_problems().values())
         return self.among_vertices(self.property_rows.where(is_well_formed), "vertex_id")
 
     @cached_property
@@ -208,7 +210,7 @@ def _rejected(
 ) -> DataFrame:
     key = dict(zip(TABLE_NAMES, ("vertex_id", "edge_id", "prop_id")))[table_name]
     found = F.array(*[F.when(applies, name) for name, applies in problems.items()])
-    return rows.where(reduce(or_, problems.values())).select(
+    return rows.where(functools.reduce(or_, problems.values())).select(
         F.lit(table_name).alias("table_name"),
         F.col(key).cast("string").alias("row_key"),
         F.array_compact(found).alias("problems"),
@@ -216,20 +218,35 @@ def _rejected(
     )
 
 
-def properties_of_edges(edges: DataFrame) -> DataFrame:
-    """Turn the `cells` of edges into one (key, value) row each, keeping their other columns."""
+def _cell_fields(edges: DataFrame) -> tuple[list[StructField], bool]:
+    """The typed fields of the `cells` of edges, and whether there is a pair list besides."""
     fields = edges.schema["cells"].dataType.fields if "cells" in edges.columns else []
+    typed = [field for field in fields if field.name != _EDGE_PAIR_LIST]
+    return typed, len(typed) < len(fields)
+
+
+def properties_of_edges(edges: DataFrame, naming: Naming = TableGraph.naming) -> DataFrame:
+    """Turn the `cells` of edges into one (key, value) row each, keeping their other columns."""
+    typed, has_pair_list = _cell_fields(edges)
+    cells, encode = F.col("cells"), functools.partial(naming.encode, Role.EDGE_PROPERTY)
+    entries = [
+        pairs.entry(encode(F.lit(field.name)), values.typed_term(cells[field.name], field.dataType))
+        for field in typed
+    ]
+    listed = edges.withColumn("entries", F.array(*entries).cast(pairs.ENTRIES))
+    if has_pair_list:
+        further = pairs.entries(cells[_EDGE_PAIR_LIST], encode)
+        listed = listed.withColumn("entries", F.concat("entries", further))
+        listed = listed.withColumn("entries", pairs.last_per_key("entries"))
+    rows = listed.select("*", F.inline_outer("entries"))
+    return rows.drop("cells", "entries").dropna(subset="value")
+
+
+def keys_of_edges(edges: DataFrame) -> DataFrame:
+    """Each `key` that some edge has a cell for, found without spelling out any value."""
+    typed, has_pair_list = _cell_fields(edges)
     cells = F.col("cells")
-    entries = F.array(
-        *[
-            pairs.entry(F.lit(field.name), values.typed_term(cells[field.name], field.dataType))
-            for field in fields
-            if field.name != _EDGE_PAIR_LIST
-        ]
-    ).cast(pairs.ENTRIES)
-    listed = edges.withColumn("entries", entries)
-    if any(field.name == _EDGE_PAIR_LIST for field in fields):
-        listed = listed.withColumn(
-            "entries", F.concat("entries", pairs.entries(cells[_EDGE_PAIR_LIST]))
-        ).withColumn("entries", pairs.last_per_key("entries"))
-    return listed.select("*", F.inline("entries")).drop("cells", "entries").dropna(subset="value")
+    keys = F.array(*[F.when(cells[field.name].isNotNull(), field.name) for field in typed])
+    if has_pair_list:
+        keys = F.concat(keys, F.coalesce(cells[_EDGE_PAIR_LIST]["prop_key"], F.array()))
+    return edges.select(F.explode(keys.cast("array<string>")).alias("key")).dropna().distinct()

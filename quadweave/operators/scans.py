@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.functions import values
+from quadweave.graphs import encoding
 from quadweave.graphs.base import PropertyGraph, incidences
+from quadweave.graphs.extracts import whole_copy
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, semi_join
@@ -154,38 +156,36 @@ def elements_by_content(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Two graphs with the same content give the same rows, whatever nodes they were written with.
     """
-    columns = ("vertex_id", "name", "value")
-    owners = _stacked(
-        (*columns, "owner_id"),
-        {
-            "edge": (tables["edges"], "src_id label dst_id edge_id"),
-            "vertex_property": (tables["vertex_properties"], "vertex_id prop_key value property_id"),
-        },
-    )
-    annotations = _stacked(
-        ("owner_id", "sub_key", "sub_value"),
+
+    def with_owners(name: str) -> DataFrame:
+        owners, owner_id = ANNOTATION_TABLES[name]
+        renamed = tables[name].withColumnsRenamed({"prop_key": "sub_key", "value": "sub_value"})
+        return join(tables[owners], renamed, owner_id)
+
+    edge, own = "src_id label dst_id", "vertex_id prop_key value"
+    return _stacked(
+        ("vertex_id", "name", "value", "sub_key", "sub_value"),
         {
-            "edge_property": (tables["edge_properties"], "edge_id prop_key value"),
-            "meta_property": (tables["meta_properties"], "property_id prop_key value"),
+            "vertex": (tables["vertices"], "vertex_id label - - -"),
+            "edge": (tables["edges"], f"{edge} - -"),
+            "vertex_property": (tables["vertex_properties"], f"{own} - -"),
+            "edge_property": (with_owners("edge_properties"), f"{edge} sub_key sub_value"),
+            "meta_property": (with_owners("meta_properties"), f"{own} sub_key sub_value"),
+            "variable": (tables["variables"], "- prop_key value - -"),
         },
     )
-    # Each owner goes through the join twice, for its own row and for its annotations, which is
-    # cheaper than computing the owners twice.
-    kinds = F.expr("explode(array(kind, if(kind = 'edge', 'edge_property', 'meta_property')))")
-    joined = join(owners.withColumn("kind", kinds), annotations, ["kind", "owner_id"], "left")
-    others = {
-        "vertex": (tables["vertices"], "vertex_id label -"),
-        "variable": (tables["variables"], "- prop_key value"),
-    }
-    return union_all(
-        _stacked(columns, others),
-        joined.where("kind IN ('edge', 'vertex_property') OR sub_value IS NOT NULL").drop("owner_id"),
-    )
 
 
 def graph_content(graph: StoredGraph) -> DataFrame:
     """`elements_by_content` straight from the triples."""
-    return elements_by_content(unchecked_tables(graph))
+    return elements_by_content(unchecked_tables(whole_copy(graph)))
+
+
+def element_triples(graph: StoredGraph) -> DataFrame:
+    """(element_id, piece, s, p, o): the triples that state each edge and vertex property."""
+    edges = encoding.edge_pieces(graph.edges, graph.config.multi_edge)
+    pieces = edges.union(encoding.property_pieces(graph.vertex_properties))
+    return pieces.withColumnRenamed("edge", "element_id").distinct()
 
 
 def element_counts(graph: PropertyGraph) -> DataFrame:

@@ -1,7 +1,8 @@
 """Combining DataFrames, and running independent actions side by side."""
 
+import contextvars
 import functools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Item = TypeVar("Item")
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
@@ -38,16 +39,24 @@ def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:
     return spread.withColumn(number, F.explode(F.sequence(number, last)))
 
 
+def _has_rows_in_memory(frame: DataFrame) -> bool:
+    return "LocalRelation" in frame._jdf.queryExecution().analyzed().collectLeaves().toString()
+
+
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run a Spark action per item at the same time, so that one's tail leaves no cores idle.
+    action: Callable[[Name, DataFrame], Result], frames: Mapping[Name, DataFrame]
+) -> dict[Name, Result]:
+    """Run an action on several frames at the same time, so that one's tail leaves no cores idle.
 
     The actions keep the caller's job group and tags, so cancelling the caller cancels them.
+    Frames built from in-memory rows run one by one: Spark evaluates lambda expressions on those
+    while it plans, and gets wrong results if two threads do so at once.
     """
-    items = list(items)
-    if len(items) < 2:
-        return [action(item) for item in items]
+    if len(frames) < 2 or any(map(_has_rows_in_memory, frames.values())):
+        return {name: action(name, frame) for name, frame in frames.items()}
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [run.result() for run in runs]
+        runs = {}
+        for name, frame in frames.items():
+            task = inheritable_thread_target(frame.sparkSession)(action)
+            runs[name] = pool.submit(contextvars.copy_context().run, task, name, frame)
+        return {name: run.result() for name, run in runs.items()}

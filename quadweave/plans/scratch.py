@@ -4,10 +4,13 @@ A written table cuts the lineage, outlives any executor and has a true size. Spa
 size before it broadcasts the table, and shuffles it otherwise.
 """
 
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +22,8 @@ from quadweave.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -41,6 +46,26 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are written inside this block when it ends.
+
+    Frames that read them must not be used afterwards. Outside such a block they stay, because a
+    lazy result may need them at any time.
+    """
+    shared, name = Folder(spark, shared_folder(spark)), f"scope-{uuid.uuid4().hex}"
+    token = _scope.set(shared.path(name))
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        shared.remove(name)
+
+
+def _new_step(spark: SparkSession) -> str:
+    return f"{_scope.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
+
+
 def _write(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -54,12 +79,13 @@ def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame,
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, and return it as a scan of the written table."""
-    return _write(frame, new_location(frame.sparkSession, "step"))
+    return _write(frame, _new_step(frame.sparkSession))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` several independent frames at the same time."""
-    return concurrently(frames[0].sparkSession, materialize, frames)
+    written = concurrently(lambda _, frame: materialize(frame), dict(enumerate(frames)))
+    return list(written.values())
 
 
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,7 +98,7 @@ class LoopState:
     """The state table of an iteration. Saving a new state removes the one saved before it."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, new_location(spark, "loop"))
+        self._folder = Folder(spark, _new_step(spark))
         self._saved = 0
 
     def save(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadweave.queries import algorithms, loading, projections, reading, streams, traversals, writing
+from quadweave.queries import (
+    algorithms,
+    equipment,
+    loading,
+    projections,
+    reading,
+    streams,
+    traversals,
+    writing,
+)
+
+_MODULES = (loading, projections, reading, writing, traversals, equipment, algorithms, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (loading, projections, reading, writing, traversals, algorithms, streams)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from quadweave.config import GraphConfig
 from quadweave.operators import lookups, maintenance, profiling, scans
-from quadweave.queries.deployment import CATALOG, MAIN, all_graphs, all_quads, stored_graph
+from quadweave.queries.deployment import (
+    CATALOG,
+    MAIN,
+    all_graphs,
+    all_quads,
+    as_term_texts,
+    stored_graph,
+)
 from quadweave.sources.quads import is_graph, named_by_graph
 from quadweave.sources.tables import read_table
 
@@ -36,6 +43,11 @@ def scan_edges_simple(spark: SparkSession, folder: str) -> DataFrame:
     return scans.scan_edges(stored_graph(spark, folder, CATALOG))
 
 
+def element_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """The triples behind each edge and vertex property of the main graph, for RDF tools to cite."""
+    return as_term_texts(scans.element_triples(stored_graph(spark, folder)))
+
+
 def decode_property_values(spark: SparkSession, folder: str) -> DataFrame:
     """All vertex properties of the main graph as typed values, flagging ill-typed literals."""
     return scans.typed_property_values(stored_graph(spark, folder))

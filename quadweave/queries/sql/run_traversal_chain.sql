@@ -1,24 +1,16 @@
--- with: quads, as_stored, projection
-hops AS MATERIALIZED (SELECT s, p, dst FROM edges WHERE in_main),
-cells AS MATERIALIZED (
-    SELECT s, p, if(value ^@ '<urn:uuid:', text[10:], text) AS text, CASE
+-- with: quads, as_stored, projection, equipment
+capable AS (
+    SELECT s FROM cells
+    WHERE key = 'cores' AND 2 <= CASE
         WHEN datatype = 'xsd:int' AND regexp_full_match(text, '[+-]?\d+') THEN try_cast(text AS INT)
         WHEN datatype = 'xsd:long' AND regexp_full_match(text, '[+-]?\d+')
             THEN try_cast(text AS BIGINT)
         WHEN datatype IN ('xsd:double', 'xsd:float', 'xsd:decimal')
             AND regexp_full_match(text, '[0-9eE.+-]+|-?INF') THEN try_cast(text AS DOUBLE)
-    END AS number
-    FROM props
-    WHERE in_main
+    END
 ),
-devices AS (
-    SELECT dst FROM hops
-    WHERE p = 'graph:edgeLabel:owns'
-        AND s IN (SELECT s FROM labelled WHERE in_main AND class = '<graph:vertexLabel:account>')
-        AND dst IN (SELECT s FROM cells WHERE p = 'graph:vertexProperty:cores' AND number >= 2)
-),
-regions AS (SELECT s, min(text) AS region FROM cells WHERE p = 'graph:vertexProperty:region' GROUP BY s)
+regions AS (SELECT s AS dst, min(text) AS region FROM cells WHERE key = 'region' GROUP BY s)
 SELECT region AS site_region, count(*) AS devices
-FROM hops LEFT JOIN regions ON regions.s = dst
-WHERE p = 'graph:edgeLabel:hosted_at' AND hops.s IN (FROM devices)
+FROM hops LEFT JOIN regions USING (dst)
+WHERE label = 'hosted_at' AND s IN (SELECT device FROM hosted) AND s IN (FROM capable)
 GROUP BY region

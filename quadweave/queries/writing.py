@@ -117,6 +117,12 @@ def purge_orphan_triples(spark: SparkSession, folder: str) -> DataFrame:
     return as_term_texts(edit.purge_orphans(working_store(spark, folder), MAIN).report)
 
 
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the store without repeats and grouped by predicate, and count each graph's rows."""
+    store = working_store(spark, folder)
+    return scans.tally(["g"], {"rows_before": store.quads(), "rows_after": store.compact().quads()})
+
+
 def expire_old_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the edges of the main graph that date from before July 2024, and count per label."""
     return edit.expire_edges(working_store(spark, folder), MAIN, "since", EDGE_EXPIRY).report

@@ -105,15 +105,13 @@ class Snapshot:
         appends = appends or {}
         run = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-        def write(item: tuple[str, DataFrame]) -> tuple[str, TableFiles]:
-            name, frame = item
+        def write(name: str, frame: DataFrame) -> TableFiles:
             path = f"{self.location}/{_folder_name(name)}/{run}"
             frame.write.format(file_format).save(path)
             earlier = self.tables[name].paths if name in appends and name in self.tables else []
-            return name, TableFiles(frame.schema.jsonValue(), [*earlier, path], file_format)
+            return TableFiles(frame.schema.jsonValue(), [*earlier, path], file_format)
 
-        written = concurrently(self.spark, write, {**tables, **appends}.items())
-        return replace(self, tables={**self.tables, **dict(written)})
+        return replace(self, tables={**self.tables, **concurrently(write, {**tables, **appends})})
 
     def publish(
         self,

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quadweave.plans.scratch import new_location
+from quadweave.plans.scratch import new_location, scratch_scope
 from quadweave.sources.snapshots import Snapshot
 from quadweave.sources.tables import SCHEMAS, read_as_table
 
@@ -54,7 +54,8 @@ def start_batches(
     def once(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(batch.sparkSession, location)
         if batch_id > snapshot.notes.get("batch", -1):
-            handle(batch, snapshot, {"batch": batch_id})
+            with scratch_scope(batch.sparkSession):
+                handle(batch, snapshot, {"batch": batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(once).trigger(**trigger)

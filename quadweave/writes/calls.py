@@ -155,10 +155,11 @@ def _by_role(naming: Naming, field: str, name: Column) -> Column:
 def _encoded_call(naming: Naming) -> Column:
     content = ("g", "seq", "tx_id", "issued_at", "vertex_id", "element_label", "target_id")
     node = names.fresh_node("call", *content, "prop_key", "value_type", "value_text")
+    minted = F.when(is_op("add_vertex"), node)
     label = F.coalesce("element_label", F.lit(DEFAULT_VERTEX_LABEL))
     attached = pairs.entries("attached", lambda key: _by_role(naming, "attached_role", key))
     return F.struct(
-        F.coalesce(naming.encode_vertex("vertex_id"), node).alias("vertex"),
+        F.coalesce(naming.encode_vertex("vertex_id"), minted).alias("vertex"),
         _by_role(naming, "label_role", label).alias("label"),
         naming.encode_vertex("target_id").alias("target"),
         F.col("element_id").alias("element"),

@@ -1,16 +1,15 @@
 """Removing vertices, edges and vertex properties. Declarations are never removed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms
-from quadweave.functions.columns import ColumnOrName, column
+from quadweave.graphs import encoding
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import semi_join
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
-from quadweave.vocabulary import RDF_VALUE, SEE_ALSO
 from quadweave.writes.changes import Outcome, deleting
 
 
@@ -19,19 +18,9 @@ def _removal(report: DataFrame) -> Outcome:
     return Outcome(deleting(report.select(TRIPLE)), report)
 
 
-def _piece(name: str, s: str, p: ColumnOrName, o: str) -> Column:
-    return F.struct(
-        F.lit(name).alias("piece"), F.col(s).alias("s"), column(p).alias("p"), F.col(o).alias("o")
-    )
-
-
-def _pieces(graph: StoredGraph, elements: DataFrame, element_id: str, *own: Column) -> DataFrame:
-    annotations = semi_join(graph.annotations, elements.select(F.col(element_id).alias("s")), "s")
-    return (
-        elements.select(element_id, F.inline(F.array(*own)))
-        .dropna(subset="piece")
-        .union(annotations.select("s", F.lit("annotation"), *TRIPLE))
-    )
+def _with_annotations(graph: StoredGraph, pieces: DataFrame) -> DataFrame:
+    annotations = semi_join(graph.annotations, pieces.select(pieces[0].alias("s")), "s")
+    return pieces.union(annotations.select("s", F.lit("annotation"), *TRIPLE))
 
 
 def annotations_on(graph: StoredGraph, triples: DataFrame) -> DataFrame:
@@ -44,7 +33,7 @@ def vertex_pieces(graph: StoredGraph, vertices: DataFrame) -> DataFrame:
 
     Incoming edges are not among them. They turn invisible, and return if the vertex does.
     """
-    own = semi_join(graph.triples, vertices.select(F.col("vertex").alias("s")), "s")
+    own = materialize(semi_join(graph.triples, vertices.selectExpr("vertex AS s"), "s"))
     return union_all(
         own.withColumn("cause", F.lit("own")),
         annotations_on(graph, own).withColumn("cause", F.lit("annotation")),
@@ -53,16 +42,12 @@ def vertex_pieces(graph: StoredGraph, vertices: DataFrame) -> DataFrame:
 
 def edge_pieces(graph: StoredGraph, edges: DataFrame) -> DataFrame:
     """(edge, piece, s, p, o) for the out and in triples of some edges and their annotations."""
-    own = [_piece("out", "src", "label", "node")]
-    if graph.config.multi_edge:
-        own.append(_piece("in", "node", F.lit(SEE_ALSO), "dst"))
-    return _pieces(graph, edges, "edge", *own)
+    return _with_annotations(graph, encoding.edge_pieces(edges, graph.config.multi_edge))
 
 
 def property_pieces(graph: StoredGraph, properties: DataFrame) -> DataFrame:
     """(property, piece, s, p, o) for the key and value triples of properties and their annotations."""
-    entry = F.when(F.col("is_list"), _piece("value", "node", F.lit(RDF_VALUE), "value"))
-    return _pieces(graph, properties, "property", _piece("key", "vertex", "key", "node"), entry)
+    return _with_annotations(graph, encoding.property_pieces(properties))
 
 
 def remove_vertices(graph: StoredGraph, calls: DataFrame) -> Outcome:

@@ -100,7 +100,8 @@ def write_variables(graphs: GraphFamily, calls: DataFrame) -> Outcome:
         F.col("seq").alias("order"),
         F.lit(False).alias("retracts"),
     )
-    changes = overwrite(graphs.triples, writes, ["graph"]) + inserting(
+    held = semi_join(graphs.triples, named.withColumnRenamed("holder", "s"), ["graph", "s"])
+    changes = overwrite(held, writes, ["graph"]) + inserting(
         encoding.holder_triples(named.where(F.col("holders") == 0)),
         encoding.declarations(writes.dropna(subset="o"), "p", Role.VARIABLE),
     )

@@ -32,10 +32,11 @@ TYPED = [
     ("decimal", "1.50"),
     ("uuid", UUID),
 ]
+STORED_KEYS = "name model region tag cores memory load active installed".split()
 ROLES = {
-    "edgeLabel": ("edge", ["owns", "hosted_at", "backs up"]),
-    "vertexProperty": ("vertexProperty", "name region tag cores memory load active installed".split()),
-    "edgeProperty": ("edgeProperty", ["since", "port"]),
+    "edgeLabel": ("edge", ["owns", "hosted_at", "backs up", "links_to", "within"]),
+    "vertexProperty": ("vertexProperty", STORED_KEYS),
+    "edgeProperty": ("edgeProperty", ["since", "port", "latency"]),
     "metaProperty": ("metaProperty", ["since", "source"]),
 }
 EDGE_LABELS = "follows follows stars stars maintains member_of depends_on tagged reports_to".split()
@@ -44,7 +45,7 @@ USUAL_TYPES = {
     **dict.fromkeys(["cores", "karma", "from", "to"], "int"),
     **dict.fromkeys(["memory", "downloads", "since"], "long"),
     **dict.fromkeys(["active", "suspended", "deprecated"], "boolean"),
-    "load": "double",
+    **dict.fromkeys(["load", "latency"], "double"),
     "installed": "date",
 }
 
