@@ -7,6 +7,7 @@ kind of element from it needs no shuffle and skips the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadweave.functions import terms
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import anti_join, semi_join
@@ -15,14 +16,13 @@ from quadweave.sources.quads import TRIPLE
 from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO
 
 
-def _written(triples: DataFrame, has_repeats: bool) -> DataFrame:
-    distinct = triples.distinct() if has_repeats else triples
-    return materialize(distinct.sortWithinPartitions(F.xxhash64("p")))
+def _written(triples: DataFrame) -> DataFrame:
+    return materialize(triples.sortWithinPartitions(F.xxhash64("p")))
 
 
 def whole_copy(graph: StoredGraph) -> StoredGraph:
     """The same graph, ready to be read in full. One from a compact store already is."""
-    return graph.over(_written(graph.triples, True)) if graph.has_repeats else graph
+    return graph.over(_written(graph.triples)) if graph.has_repeats else graph
 
 
 def _anchor(term: str) -> Column:
@@ -37,17 +37,16 @@ def copy_around(graph: StoredGraph, named: DataFrame) -> StoredGraph:
     second triples, and the types at the far ends of their edges. The copy grows with the writes
     and not with the store, which is only scanned.
     """
-    triples, p = graph.triples, F.col("p")
     anchors = named.select(_anchor("term"))
-    anchored = semi_join(triples.withColumn("anchor", _anchor("s")), anchors, "anchor")
-    own = _written(anchored.select(TRIPLE), graph.has_repeats)
-
-    def objects(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("o").startswith('"')).selectExpr("o AS s")
-
-    seconds = materialize(semi_join(triples.where(p.isin(SEE_ALSO, RDF_VALUE)), objects(own), "s"))
-    far_ends = objects(seconds if graph.config.multi_edge else own)
-    types = semi_join(triples.where(p == RDF_TYPE), far_ends, "s")
-    further = union_all(seconds, types, graph.declarations).withColumn("anchor", _anchor("s"))
-    rest = _written(anti_join(further, anchors, "anchor").select(TRIPLE), graph.has_repeats)
-    return graph.over(own.union(rest))
+    triples, p = graph.triples.withColumn("anchor", _anchor("s")), F.col("p")
+    others = anti_join(triples, anchors, "anchor").select(TRIPLE)
+    own = _written(semi_join(triples, anchors, "anchor").select(TRIPLE))
+
+    def reached_from(rows: DataFrame, *predicates: str) -> DataFrame:
+        objects = rows.where(~terms.is_literal("o")).selectExpr("o AS s")
+        return semi_join(others.where(p.isin(*predicates)), objects, "s")
+
+    declarations = graph.over(others).declarations
+    seconds = _written(reached_from(own, SEE_ALSO, RDF_VALUE).union(declarations))
+    types = reached_from(seconds if graph.config.multi_edge else own, RDF_TYPE)
+    return graph.over(union_all(own, seconds, materialize(types)))

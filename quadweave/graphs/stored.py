@@ -57,7 +57,8 @@ class StoredGraph(PropertyGraph):
     def __init__(
         self, triples: DataFrame, config: GraphConfig = GraphConfig(), has_repeats: bool = True
     ):
-        self.triples = triples
+        # Spark moves filters and broadcast joins below this, so only what is read gets shuffled.
+        self.triples = triples.distinct() if has_repeats else triples
         self.config = config
         self.naming = config.namespaces
         self.has_repeats = has_repeats
@@ -67,22 +68,20 @@ class StoredGraph(PropertyGraph):
         return StoredGraph(triples, self.config, has_repeats=False)
 
     def _pick(self, triples: DataFrame, **columns: str) -> DataFrame:
-        """Rename the columns that tell the chosen triples apart, and take each triple once."""
-        renamed = (f"{old} AS {new}" for new, old in columns.items())
-        picked = triples.selectExpr(*self.scope, *renamed)
-        return picked.distinct() if self.has_repeats else picked
+        return triples.selectExpr(*self.scope, *[f"{old} AS {new}" for new, old in columns.items()])
 
     def _with_predicate(self, predicate: str) -> DataFrame:
         return self.triples.where(F.col("p") == predicate)
 
     @cached_property
     def declarations(self) -> DataFrame:
-        """The distinct (s, p, o) triples that give a class or predicate a role."""
-        return self.triples.where(_is_declaration()).distinct()
+        """The triples that give a class or predicate a role."""
+        return self.triples.where(_is_declaration())
 
     @cached_property
     def _inlined_schema(self) -> dict[Role, list[str]] | None:
-        rows = self.declarations.take(MAX_INLINED_DECLARATIONS + 1)
+        # Behind a shuffle, `take` scans all files at once and not in ever larger attempts.
+        rows = self.declarations.distinct().take(MAX_INLINED_DECLARATIONS + 1)
         if len(rows) > MAX_INLINED_DECLARATIONS:
             return None
         return {role: sorted(row.s for row in rows if row.o == role.term) for role in Role}
@@ -122,7 +121,7 @@ class StoredGraph(PropertyGraph):
 
     @cached_property
     def annotations(self) -> DataFrame:
-        """The triples whose subject quotes a triple, declared or not. Repeated rows stay."""
+        """The triples whose subject quotes a triple, declared or not."""
         return self.triples.where(terms.is_quoted("s"))
 
     @cached_property
@@ -171,7 +170,7 @@ class StoredGraph(PropertyGraph):
 
     @cached_property
     def property_ids(self) -> DataFrame:
-        """The id of each vertex `property`, which needs no list entry unwrapped. May repeat."""
+        """The id of each vertex `property`, which needs no list entry unwrapped."""
         return self._property_starts.select(*self.scope, terms.quoted().alias("property"))
 
     def keyed_values(self, role: Role, owner: str) -> DataFrame:

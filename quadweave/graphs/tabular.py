@@ -73,7 +73,14 @@ class TableGraph(PropertyGraph):
 
     naming = _PlainNaming()
 
-    def __init__(self, vertex_rows: DataFrame, edge_rows: DataFrame, property_rows: DataFrame):
+    def __init__(
+        self,
+        vertex_rows: DataFrame,
+        edge_rows: DataFrame,
+        property_rows: DataFrame,
+        has_edge_copies: bool = True,
+    ):
+        self.has_edge_copies = has_edge_copies
         self.vertex_rows = vertex_rows
         self.edge_rows = edge_rows
         self.property_rows = property_rows
@@ -110,7 +117,8 @@ class TableGraph(PropertyGraph):
     def edges(self) -> DataFrame:
         """The edges, with their property columns in a struct `cells`."""
         cells = [name for name in self.edge_rows.columns if name not in _EDGE_COLUMNS]
-        return self.counting_edge_rows.distinct().select(
+        rows = self.counting_edge_rows
+        return (rows.distinct() if self.has_edge_copies else rows).select(
             F.col("edge_id").alias("edge"),
             "src",
             F.col("edge_label").alias("label"),

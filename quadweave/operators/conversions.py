@@ -30,8 +30,8 @@ def _with_new_ids(edges: DataFrame, node: Column) -> DataFrame:
 
 def _moved(graph: StoredGraph, role: Role, owners: DataFrame, owner: str) -> DataFrame:
     """(owner, key, value) for the annotations of `role` on the old ids of `owners`."""
-    annotations = graph.with_role(role).selectExpr(f"s AS old_{owner}", "p AS key", "o AS value")
-    return join(annotations, owners.select(f"old_{owner}", owner), f"old_{owner}")
+    old_id = f"old_{owner}"
+    return join(graph.keyed_values(role, old_id), owners.select(old_id, owner), old_id)
 
 
 def _variable_triples(graph: StoredGraph, variables: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def to_multi_edges(graph: StoredGraph) -> Conversion:
         encoding.triples(owned, F.coalesce("edge", "s"), "p", "o"),
         encoding.edge_triples(edges, multi_edge=True),
     )
-    return Conversion(triples.distinct(), edges.select("old_edge", "edge"))
+    return Conversion(triples, edges.select("old_edge", "edge"))
 
 
 def migrate_namespaces(graph: StoredGraph, target: Namespaces) -> DataFrame:

@@ -20,7 +20,7 @@ def predicate_census(graphs: GraphFamily) -> DataFrame:
     """Per `graph` and predicate that it uses or declares: its roles and its numbers of triples."""
     declared = graphs.declarations.where((F.col("p") == SUB_PROPERTY_OF) & terms.is_iri("s"))
     rows = union_all(
-        graphs.triples.distinct() if graphs.has_repeats else graphs.triples,
+        graphs.triples,
         declared.select("graph", terms.iri_of("s").alias("p"), F.col("o").alias("role")),
     )
     roles = [

@@ -27,6 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out the rows of a few files to all cores, ahead of work that is costly per row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
+
+
 def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row as often as its column `count` says, numbering the copies from 1.
 

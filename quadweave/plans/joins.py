@@ -19,6 +19,10 @@ def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _fingerprint(keys: Sequence[str], seed: int = 0) -> str:
+    return f"xxhash64({seed}, {', '.join(f'`{key}`' for key in keys)})"
+
+
 def join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """A join whose hot keys adaptive execution can split. Keys need the same types on both sides.
 
@@ -29,13 +33,25 @@ def join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> Dat
     a side that it measures to be small.
     """
     keys = _listed(on)
-    # Spark moves filtering joins next to each other, so each needs a hash of its own.
-    seed = right.semanticHash() if how in ("left_semi", "left_anti") else 0
-    fingerprint = f"xxhash64({seed}, {', '.join(f'`{key}`' for key in keys)}) AS _fingerprint"
-    left, right = left.selectExpr("*", fingerprint), right.selectExpr("*", fingerprint)
+    if how in ("left_semi", "left_anti"):
+        return _filtering_join(left, right, keys, how)
+    hashed = f"{_fingerprint(keys)} AS _fingerprint"
+    left, right = left.selectExpr("*", hashed), right.selectExpr("*", hashed)
     return left.join(right, ["_fingerprint", *keys], how).drop("_fingerprint")
 
 
+def _filtering_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Here the hash is part of the condition, so that Spark can move the join towards the scan.
+
+    That can put two such joins next to each other, which is why each has a seed of its own.
+    """
+    seed, sought = right.semanticHash(), [f"_sought_{index}" for index in range(len(keys))]
+    tests = [f"{_fingerprint(keys, seed)} = {_fingerprint(sought, seed)}"]
+    tests += [f"`{key}` = {name}" for key, name in zip(keys, sought)]
+    renamed = right.selectExpr(*[f"`{key}` AS {name}" for key, name in zip(keys, sought)])
+    return left.join(renamed, F.expr(" AND ".join(tests)), how)
+
+
 def semi_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """The rows of `left` whose key occurs in `right`."""
     return join(left, right.select(_listed(on)).distinct(), on, "left_semi")

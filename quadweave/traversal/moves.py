@@ -31,10 +31,10 @@ class Moves(Traversers):
         """Traversers that remember different things cannot merge, so many may stand on one hub."""
         return self.has_moved and bool(self._carried)
 
-    def _spread(self, table: DataFrame) -> DataFrame:
+    def _spread(self, table: DataFrame, may_fan_out: bool = False) -> DataFrame:
         """Join traversers with the rows of `table` that belong `at` their element."""
         rows = self._merged()._at()
-        if self._is_crowded:
+        if may_fan_out and self._is_crowded:
             return fan_out_join(*materialize_all(rows, table), "at")
         return join(rows, table, "at")
 
@@ -62,11 +62,11 @@ class Moves(Traversers):
         steps = self._steps(sides, labels).drop("crossed")
         if self._is_crowded:
             steps = steps.groupBy("at", "other").agg(F.sum("times").alias("times"))
-        rows = self._spread(steps).withColumn("bulk", F.expr("bulk * times"))
+        rows = self._spread(steps, may_fan_out=True).withColumn("bulk", F.expr("bulk * times"))
         return self._onto_vertices(rows, F.col("other"))
 
     def _onto_edges(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> Self:
-        rows = self._spread(self._steps(sides, labels).drop("other"))
+        rows = self._spread(self._steps(sides, labels).drop("other"), may_fan_out=True)
         rows = rows.withColumn("bulk", F.expr("bulk * times"))
         return self._moved(rows, F.col("crossed"), Kind.EDGE)
 

@@ -37,7 +37,7 @@ def mark_added(additions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _write_values(graph: StoredGraph, writes: DataFrame) -> ChangeSet:
-    marked = materialize(steps.mark_cleared(graph, steps.mark_clearing(graph, writes)))
+    marked = materialize(steps.mark_cleared(graph, materialize(steps.mark_clearing(graph, writes))))
     return steps.settle(graph, marked.selectExpr("*", "false AS removed", "false AS wiped"))
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quadweave import GraphConfig, QuadStore, StoredGraph
-from quadweave.graphs import stored
+from quadweave.graphs import extracts, stored
 from quadweave.jobs import edit, write_log
 from quadweave.operators import scans
+from quadweave.plans.scratch import materialize
 from quadweave.queries.deployment import LAYOUTS, MAIN, stored_graph, working_store
 from quadweave.sources.tables import PAIR_LIST, read_table
 from quadweave.traversal import TraversalSource
@@ -116,6 +117,18 @@ def test_graph_and_predicates_are_filtered_in_the_scan(spark, odd_dir, capsys):
     assert any("EqualTo(p,graph:edgeLabel:owns)" in line for line in pushed)
 
 
+def test_a_small_batch_is_applied_without_shuffling_the_store(spark, odd_dir, monkeypatch, capsys):
+    def explained(triples):
+        triples.explain()
+        return materialize(triples)
+
+    monkeypatch.setattr(extracts, "materialize", explained)
+    named = frame(spark, [("<graph:vertexId:a>",)], "term string")
+    extracts.copy_around(stored_graph(spark, odd_dir), named)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert plans and all(plan.index("Exchange hashpart") < plan.index("LeftSemi") for plan in plans)
+
+
 def test_purging_changes_nothing_that_readers_see(spark, odd_dir):
     store = working_store(spark, odd_dir)
     purged, deleted = edit.purge_orphans(store, MAIN)
