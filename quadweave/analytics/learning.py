@@ -60,7 +60,9 @@ def classify_vertices(
     `examples` has a `vertex` and a boolean `verdict`. The model is a logistic regression on the
     `vertex_features` that are most common among them. With nothing to tell apart, all score 0.5.
     """
-    features, examples = materialize_all(vertex_features(graph), within(examples, vertices, "vertex"))
+    features, examples = materialize_all(
+        vertex_features(graph), within(examples, vertices, "vertex")
+    )
     common = within(features, examples, "vertex").groupBy("feature").count()
     names = [row.feature for row in common.orderBy(F.desc("count"), "feature").take(max_features)]
     if not names or examples.select("verdict").distinct().count() < 2:

@@ -41,7 +41,8 @@ def with_degrees(neighbours: DataFrame) -> DataFrame:
 
 def outranks(vertex: str, degree: str, other: str, other_degree: str) -> Column:
     """Whether one vertex comes after another in the order by degree."""
-    return F.expr(f"{degree} > {other_degree} OR ({degree} = {other_degree} AND {vertex} > {other})")
+    wins_tie = f"{degree} = {other_degree} AND {vertex} > {other}"
+    return F.expr(f"{degree} > {other_degree} OR ({wins_tie})")
 
 
 def degrees(graph: PropertyGraph) -> DataFrame:

@@ -21,7 +21,8 @@ def page_rank(
     numbered vertices, and needs no separate pass for the total.
     """
     links = materialize(links)
-    with_degree = vertices.join(links.groupBy("src").count().toDF("vertex", "degree"), "vertex", "left")
+    degrees = links.groupBy("src").count().toDF("vertex", "degree")
+    with_degree = vertices.join(degrees, "vertex", "left")
     numbered, seen = measure(
         with_degree.withColumn("id", F.monotonically_increasing_id()),
         dead_ends=F.count_if(F.isnull("degree")),
@@ -31,11 +32,12 @@ def page_rank(
     sources = numbered.selectExpr("vertex AS src", "id AS sender", "1 / degree AS share")
     targets = numbered.selectExpr("vertex AS dst", "id", "degree IS NULL AS is_dead_end")
     from_pool = targets.withColumns({"sender": F.lit(_POOL), "share": F.lit(even_share)})
+    with_pool_copy = f"stack(2, id, share, {_POOL}L, if(is_dead_end, share, 0)) AS (id, share)"
     flows = materialize(
         join(join(links, sources, "src"), targets, "dst")
         .drop("src")
         .unionByName(from_pool)
-        .selectExpr("sender", f"stack(2, id, share, {_POOL}L, if(is_dead_end, share, 0)) AS (id, share)")
+        .selectExpr("sender", with_pool_copy)
         .where(f"share > 0 OR sender = {_POOL}")
         .groupBy("sender", "id")
         .agg(F.sum("share").alias("share"))

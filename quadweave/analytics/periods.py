@@ -37,5 +37,6 @@ def periods(graph: PropertyGraph, key: str, start_key: str, end_key: str) -> Dat
 def holders_per_moment(valid_periods: DataFrame, first: int, last: int) -> DataFrame:
     """(moment, value, holders): the distinct vertices that hold each value at each moment."""
     start, end = F.greatest("start", F.lit(first)), F.least("end", F.lit(last + 1))
-    moments = valid_periods.where(start < end).withColumn("moment", F.explode(F.sequence(start, end - 1)))
+    moment = F.explode(F.sequence(start, end - 1))
+    moments = valid_periods.where(start < end).withColumn("moment", moment)
     return moments.groupBy("moment", "value").agg(F.count_distinct("vertex").alias("holders"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quadweave.config import GraphConfig, StoreConfig
+from quadweave.functions import syntax
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export, load, write_log
@@ -51,6 +52,8 @@ _OPTIONS = {
     "input": _required("file or folder to read"),
     "output": _required("location to publish to"),
     "lines_table": {"help": "the input is a Parquet table of lines", "action": "store_true"},
+    "full_iris": {"help": "the text spells out rdf:, rdfs: and xsd: names", "action": "store_true"},
+    "union": {"help": "read the triples of all graphs as one graph", "action": "store_true"},
     "layouts": {"help": "JSON list of the graphs that have layouts of their own", "type": _json},
     "mapping": _required("JSON with the `vertices` and `edges` of the tables", type=_json),
     "labels": _required("vertex labels", nargs="+"),
@@ -85,7 +88,8 @@ class _Run:
 
     @property
     def graph(self) -> StoredGraph:
-        return self.store.graph(self.options.graph)
+        read = self.store.union_graph if self.options.union else self.store.graph
+        return read(self.options.graph)
 
     def table(self, name: str) -> DataFrame:
         return read_as_table(self.spark, self.options.input, name)
@@ -95,6 +99,12 @@ class _Run:
             return self.table("adjacency_lines")
         return read_lines(self.spark, self.options.input)
 
+    def statement_lines(self) -> DataFrame:
+        lines = self.lines()
+        if self.options.full_iris:
+            lines = lines.withColumn("line", syntax.abbreviated("line"))
+        return lines
+
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.options.input, name, self.options.files_per_batch)
 
@@ -136,19 +146,19 @@ def load_relational(run, given):
     return load.load_relational(tables, mapping, given.store, given.graph).snapshot
 
 
-@_command("input lines_table store")
+@_command("input lines_table full_iris store")
 def load_nquads(run, given):
     """Load N-Quads-star lines."""
-    return load.load_statements(run.lines(), given.store).snapshot
+    return load.load_statements(run.statement_lines(), given.store).snapshot
 
 
-@_command("input lines_table store seed")
+@_command("input lines_table full_iris store seed")
 def merge_nquads(run, given):
     """Add the N-Quads-star statements that the store lacks."""
-    return load.merge_statements(run.store, run.lines()).store.snapshot
+    return load.merge_statements(run.store, run.statement_lines()).store.snapshot
 
 
-@_command("store graph output")
+@_command("store graph union output")
 def project(run, given):
     """Publish one graph as six property-graph tables."""
     return export.export_element_tables(run.graph, given.output)
@@ -167,33 +177,33 @@ def expose_slice(run, given):
     return edit.expose_slice(run.store, given.graph, run.table("slice_roles"), given.output)[1]
 
 
-@_command("store output")
+@_command("store full_iris output")
 def export_nquads(run, given):
     """Write the whole store as N-Quads-star files."""
-    return export.export_statements(run.store.quads(), given.output)
+    return export.export_statements(run.store.quads(), given.output, given.full_iris)
 
 
-@_command("store graph output")
+@_command("store graph union output")
 def export_adjacency(run, given):
     """Write one graph as adjacency JSON lines."""
     return export.export_adjacency(run.graph, given.output)
 
 
-@_command("store graph labels columns output")
+@_command("store graph union labels columns output")
 def export_wide(run, given):
     """Write one typed table per vertex label."""
     columns = [WideColumn(**column) for column in given.columns]
     return export.export_wide_tables(run.graph, given.labels, columns, given.output)
 
 
-@_command("store graph name output")
+@_command("store graph union name output")
 def convert(run, given):
     """Rewrite a graph in the other edge mode, as a new store."""
     job = export.convert_to_simple if given.graph.multi_edge else export.convert_to_multi
     return job(run.graph, given.name, given.output).store.snapshot
 
 
-@_command("store graph other_graph output")
+@_command("store graph union other_graph output")
 def migrate(run, given):
     """Copy a graph under the other graph's name and namespaces, as a new store."""
     return export.migrate_graph(run.graph, given.other_graph, given.output).snapshot
@@ -259,7 +269,9 @@ def compact(run, given):
 @_command("input store seed graph interval files_per_batch")
 def stream_log(run, given):
     """Keep a graph current from a folder in which write log files land."""
-    query = mutations.apply_log_stream(run.feed("mutations"), run.store, given.graph, given.interval)
+    query = mutations.apply_log_stream(
+        run.feed("mutations"), run.store, given.graph, given.interval
+    )
     return run.finish(query, given.store)
 
 

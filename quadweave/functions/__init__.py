@@ -1 +1 @@
-"""Column expressions for RDF terms, names, typed values and statement syntax. All run in the JVM."""
+"""Column expressions for terms, names, typed values and statement syntax. All run in the JVM."""

@@ -36,7 +36,9 @@ def entry(key: Column, term: Column) -> Column:
     return F.struct(key.alias("key"), term.alias("value"))
 
 
-def entries(pair_list: ColumnOrName, encode_key: Callable[[Column], Column] | None = None) -> Column:
+def entries(
+    pair_list: ColumnOrName, encode_key: Callable[[Column], Column] | None = None
+) -> Column:
     """A pair list as entries, in the same order. Null becomes empty."""
 
     def convert(pair: Column) -> Column:

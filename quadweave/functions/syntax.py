@@ -4,19 +4,22 @@ Quoted triples do not nest, so the grammar is regular. Repetitions are possessiv
 linear time and constant stack however long a line is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms
 from quadweave.functions.columns import ColumnOrName, column, holds, reusable
-from quadweave.vocabulary import XSD_STRING
+from quadweave.vocabulary import STANDARD_PREFIXES, XSD_STRING
 
 _GAP = r"[ \t\r]++"
 _PAD = r"[ \t\r]*+"
 _BARE_IRI = r'[^ \t\r\n<>"\\]++'
 _LABEL = r"[A-Za-z0-9_-]++"
 _NOT_SURROGATE = r"(?![Dd][89A-Fa-f])\p{XDigit}{4}"
-_CODE_POINT = rf"\\u{_NOT_SURROGATE}|\\U00(?:00{_NOT_SURROGATE}|(?:0[1-9A-Fa-f]|10)\p{{XDigit}}{{4}})"
+_HIGHER_PLANE = r"(?:0[1-9A-Fa-f]|10)\p{XDigit}{4}"
+_CODE_POINT = rf"\\u{_NOT_SURROGATE}|\\U00(?:00{_NOT_SURROGATE}|{_HIGHER_PLANE})"
 _STRING = rf'"(?:[^"\\\n\r]++|\\[\\"nrt]|{_CODE_POINT})*+"'
 _RESOURCE = rf"<{_BARE_IRI}>|_:{_LABEL}"
 
@@ -32,6 +35,7 @@ _STATEMENT = (
     rf"(?:{_GAP}<({_BARE_IRI})>)?{_PAD}\.{_PAD}\z"
 )
 _BLANK_OR_COMMENT = rf"\A{_PAD}(?:#|\z)"
+_OUTSIDE_LITERALS = rf'(?=(?:[^"\\]++|{_STRING})*+\z)'
 
 
 def _resolve_code_points(text: Column) -> Column:
@@ -105,6 +109,22 @@ def canonical_id(parts: ColumnOrName) -> Column:
     return terms.quoted(part[0], part[1], part[2])
 
 
+def _swap_prefixes(line: ColumnOrName, prefixes: dict[str, str]) -> Column:
+    for old, new in prefixes.items():
+        line = F.regexp_replace(line, f"<{re.escape(old)}{_OUTSIDE_LITERALS}", f"<{new}")
+    return line
+
+
+def abbreviated(line: ColumnOrName) -> Column:
+    """A line with its RDF, RDFS and XML Schema IRIs in the short form that the store uses."""
+    return _swap_prefixes(line, {full: short for short, full in STANDARD_PREFIXES.items()})
+
+
+def spelled_out(line: ColumnOrName) -> Column:
+    """The inverse of `abbreviated`."""
+    return _swap_prefixes(line, STANDARD_PREFIXES)
+
+
 def statement_line() -> Column:
     """The line that states the quad in the columns g, s, p and o."""
     return F.concat_ws(" ", "s", terms.iri("p"), "o", terms.iri("g"), F.lit("."))

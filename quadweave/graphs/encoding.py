@@ -49,7 +49,9 @@ def property_triples(properties: DataFrame) -> DataFrame:
 def edge_pieces(edges: DataFrame, multi_edge: bool) -> DataFrame:
     """`edge_triples` as (edge, piece, s, p, o), where the piece is out or in."""
     pieces = ["'out', src, label, node", f"'in', node, '{SEE_ALSO}', dst"][: 1 + multi_edge]
-    return edges.selectExpr("edge", f"stack({len(pieces)}, {', '.join(pieces)}) AS (piece, s, p, o)")
+    return edges.selectExpr(
+        "edge", f"stack({len(pieces)}, {', '.join(pieces)}) AS (piece, s, p, o)"
+    )
 
 
 def property_pieces(properties: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ class TableGraph(PropertyGraph):
         )
 
     def rejected_rows(self) -> DataFrame:
-        """Each row that does not count: `table_name`, `row_key`, its `problems`, the `row` as JSON."""
+        """(table_name, row_key, problems, row as JSON) for each row that does not count."""
 
         def with_known(rows: DataFrame, name: str) -> DataFrame:
             vertices = self.vertices.withColumnRenamed("vertex", name)
@@ -195,13 +195,17 @@ class TableGraph(PropertyGraph):
         edges = with_known(with_known(self.edge_rows, "src"), "dst")
         properties = with_known(self.property_rows, "vertex_id")
         return union_all(
-            _rejected("graph_vertices", self.vertex_rows, self.vertex_rows.columns, vertex_problems),
+            _rejected(
+                "graph_vertices", self.vertex_rows, self.vertex_rows.columns, vertex_problems
+            ),
             _rejected("graph_edges", edges, self.edge_rows.columns, edge_problems),
-            _rejected("graph_properties", properties, self.property_rows.columns, property_problems),
+            _rejected(
+                "graph_properties", properties, self.property_rows.columns, property_problems
+            ),
         )
 
     def problems(self) -> DataFrame:
-        """(table_name, row_key, problem, n): what a load would leave out or merge, and how often."""
+        """(table_name, row_key, problem, n): the rows that a load would leave out or merge."""
         found = self.rejected_rows().select(
             "table_name", "row_key", F.explode("problems").alias("problem"), F.lit(1).alias("n")
         )

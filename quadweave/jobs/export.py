@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.config import GraphConfig
+from quadweave.functions import syntax
 from quadweave.graphs.base import PropertyGraph
 from quadweave.graphs.extracts import whole_copy
 from quadweave.graphs.stored import StoredGraph
@@ -38,9 +39,15 @@ def _export_lines(lines: DataFrame, location: str) -> Snapshot:
     return publish_output(location, {"lines": lines}, file_format="text")
 
 
-def export_statements(quads: DataFrame, location: str) -> Snapshot:
-    """Publish each distinct quad as a line of N-Quads-star, in the text files of table `lines`."""
-    return _export_lines(format_statements(quads).distinct(), location)
+def export_statements(quads: DataFrame, location: str, full_iris: bool = False) -> Snapshot:
+    """Publish each distinct quad as a line of N-Quads-star, in the text files of table `lines`.
+
+    With `full_iris`, the rdf:, rdfs: and xsd: names are spelled out.
+    """
+    lines = format_statements(quads)
+    if full_iris:
+        lines = lines.withColumn("line", syntax.spelled_out("line"))
+    return _export_lines(lines.distinct(), location)
 
 
 def export_adjacency(graph: StoredGraph, location: str) -> Snapshot:

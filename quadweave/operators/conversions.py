@@ -64,10 +64,14 @@ def to_multi_edges(graph: StoredGraph) -> Conversion:
 
     All annotations on an edge move to its new id, declared or not.
     """
-    edges = _with_new_ids(graph.edges, names.fresh_node(f"edge from {graph.config.graph}", "old_edge"))
+    edges = _with_new_ids(
+        graph.edges, names.fresh_node(f"edge from {graph.config.graph}", "old_edge")
+    )
     others = anti_join(graph.triples, encoding.triples(edges, "src", "label", "dst"), TRIPLE)
     is_annotation = terms.is_quoted("s")
-    owned = join(others.where(is_annotation), edges.selectExpr("old_edge AS s", "edge"), "s", "left")
+    owned = join(
+        others.where(is_annotation), edges.selectExpr("old_edge AS s", "edge"), "s", "left"
+    )
     triples = union_all(
         others.where(~is_annotation),
         encoding.triples(owned, F.coalesce("edge", "s"), "p", "o"),
@@ -108,7 +112,9 @@ def migrate_namespaces(graph: StoredGraph, target: Namespaces) -> DataFrame:
         edges,
         properties,
         renamed(_moved(graph, Role.EDGE_PROPERTY, edges, "edge"), "key", Role.EDGE_PROPERTY),
-        renamed(_moved(graph, Role.META_PROPERTY, properties, "property"), "key", Role.META_PROPERTY),
+        renamed(
+            _moved(graph, Role.META_PROPERTY, properties, "property"), "key", Role.META_PROPERTY
+        ),
     )
     variables = renamed(graph.variables, "key", Role.VARIABLE)
     declared = encoding.declarations(variables, "key", Role.VARIABLE)

@@ -49,7 +49,8 @@ def _of_elements(requests: DataFrame, name: str, *carried: Column | str) -> Data
         "request_id", *carried, syntax.element_id_parts("element_id").alias("parts")
     )
     # An id that cannot be null keeps the join from parsing every request again to filter nulls.
-    return parsed.withColumn(name, F.coalesce(syntax.canonical_id("parts"), F.lit(""))).drop("parts")
+    canonical = F.coalesce(syntax.canonical_id("parts"), F.lit(""))
+    return parsed.withColumn(name, canonical).drop("parts")
 
 
 def parse_element_ids(requests: DataFrame) -> DataFrame:

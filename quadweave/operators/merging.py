@@ -27,7 +27,9 @@ def declare_roles(roles: DataFrame) -> Outcome:
     predicate = F.coalesce(*[F.when(role == known.value, known.declared_by) for known in allowed])
     role_term = F.coalesce(*[F.when(role == known.value, known.term) for known in allowed])
     reason = F.when(F.isnull("iri"), "missing_iri").when(role_term.isNull(), "unknown_role")
-    declared = encoding.triples(roles.where(reason.isNull()), terms.iri("iri"), predicate, role_term)
+    declared = encoding.triples(
+        roles.where(reason.isNull()), terms.iri("iri"), predicate, role_term
+    )
     return Outcome(inserting(declared), roles.withColumn("reason", reason).dropna(subset="reason"))
 
 
@@ -59,7 +61,9 @@ def upsert_vertices(graph: StoredGraph, source: TableGraph) -> Outcome:
             "vertex", naming.encode_vertex("vertex"), naming.encode(Role.VERTEX, "label")
         ).toDF("vertex_id", "vertex", "label"),
         latest.select(
-            naming.encode_vertex("vertex_id"), naming.encode(Role.VERTEX_PROPERTY, "prop_key"), "value"
+            naming.encode_vertex("vertex_id"),
+            naming.encode(Role.VERTEX_PROPERTY, "prop_key"),
+            "value",
         ).toDF("vertex", "key", "value"),
     )
     changes, found = replace_values(graph, wanted)
@@ -82,6 +86,9 @@ def upsert_vertices(graph: StoredGraph, source: TableGraph) -> Outcome:
         .withColumn("values_added", F.col("values_written") - F.col("values_kept"))
     )
     effects = ["labels_added", "values_added", "values_removed"]
-    action = F.when(F.col("labels_before") == 0, "created").when(F.greatest(*effects) > 0, "updated")
-    report = counts.select("vertex_id", action.otherwise("unchanged").alias("action"), *effects)
-    return Outcome(changes, report)
+    action = (
+        F.when(F.col("labels_before") == 0, "created")
+        .when(F.greatest(*effects) > 0, "updated")
+        .otherwise("unchanged")
+    )
+    return Outcome(changes, counts.select("vertex_id", action.alias("action"), *effects))

@@ -36,7 +36,7 @@ def predicate_census(graphs: GraphFamily) -> DataFrame:
 
 
 def property_schema(graph: PropertyGraph) -> DataFrame:
-    """Per vertex label, key and datatype: how many vertices have it and how many values they have."""
+    """Per vertex label, key and datatype: how many vertices have it, with how many values."""
     labels = graph.labels.withColumn("label", graph.naming.decode(Role.VERTEX, "label")).distinct()
     per_vertex = graph.vertex_properties.groupBy(
         "vertex",

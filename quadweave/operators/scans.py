@@ -143,7 +143,10 @@ def elements_by_id(tables: Mapping[str, DataFrame]) -> DataFrame:
         {
             "vertex": (tables["vertices"], "vertex_id - label -"),
             "edge": (tables["edges"], "edge_id src_id label dst_id"),
-            "vertex_property": (tables["vertex_properties"], "property_id vertex_id prop_key value"),
+            "vertex_property": (
+                tables["vertex_properties"],
+                "property_id vertex_id prop_key value",
+            ),
             "edge_property": (tables["edge_properties"], "- edge_id prop_key value"),
             "meta_property": (tables["meta_properties"], "- property_id prop_key value"),
             "variable": (tables["variables"], "- - prop_key value"),

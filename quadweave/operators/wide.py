@@ -27,7 +27,11 @@ class WideColumn:
 
 
 def _pivot(
-    graph: PropertyGraph, properties: DataFrame, owner: str, role: Role, columns: Sequence[WideColumn]
+    graph: PropertyGraph,
+    properties: DataFrame,
+    owner: str,
+    role: Role,
+    columns: Sequence[WideColumn],
 ) -> DataFrame:
     def cell(spec: WideColumn) -> Column:
         value = values.read_as("value", spec.reading)
@@ -79,7 +83,9 @@ def value_lists(graph: PropertyGraph) -> DataFrame:
     labels = graph.labels.groupBy("vertex").agg(
         F.array_join(F.sort_array(F.collect_set(label)), ",").alias("labels")
     )
-    runs = F.sort_array(F.collect_list(F.struct("value", F.col("count").cast("int").alias("times"))))
+    runs = F.sort_array(
+        F.collect_list(F.struct("value", F.col("count").cast("int").alias("times")))
+    )
     texts = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["value"], run["times"])))
     lists = (
         graph.vertex_properties.groupBy("vertex", "key", "value")

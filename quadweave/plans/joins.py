@@ -88,7 +88,7 @@ def fan_out_join(
     cell. Both inputs are read more than once, so they should be written tables.
     """
     keys = _listed(on)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
     sizes = sides.groupBy(keys).agg(
         F.count_if("is_left").cast("double").alias("lefts"),
         F.count_if(~F.col("is_left")).cast("double").alias("rights"),

@@ -77,7 +77,7 @@ def project_all_graphs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_union_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The vertices that all graphs form together, with their labels, edges and properties counted."""
+    """The vertices that all graphs form together, with counts of their elements."""
     graph = StoredGraph(all_quads(spark, folder).drop("g"))
     return scans.vertex_summary(graph).withColumnRenamed("vertex", "resource")
 

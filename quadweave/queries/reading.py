@@ -65,10 +65,8 @@ def parse_element_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def vertices_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of the vertices that are requested from the main graph or the catalog."""
-    main, catalog = (
-        _answer(spark, folder, lookups.vertices_by_id, "vertex", config) for config in (MAIN, CATALOG)
-    )
-    return main.union(catalog)
+    main = _answer(spark, folder, lookups.vertices_by_id, "vertex")
+    return main.union(_answer(spark, folder, lookups.vertices_by_id, "vertex", CATALOG))
 
 
 def edges_by_id(spark: SparkSession, folder: str) -> DataFrame:

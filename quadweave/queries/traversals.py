@@ -1,4 +1,4 @@
-"""Queries that walk a graph: the stored equipment graph, or the table graph of people and packages."""
+"""Queries that walk the stored main graph, or the table graph of people and packages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,15 +167,15 @@ def contact_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Whom to write to about a package: its maintainers, or else their organisations."""
     packages = _traversal(spark, folder).labelled("package").as_("package_id")
     emails = packages.coalesce(
-        lambda package: package.in_("maintains").values("email").tag("branch", "maintainer"),
-        lambda package: package.in_("maintains").out("member_of").values("email").tag("branch", "org"),
-        lambda package: package.constant(None).tag("branch", "none"),
+        lambda each: each.in_("maintains").values("email").tag("branch", "maintainer"),
+        lambda each: each.in_("maintains").out("member_of").values("email").tag("branch", "org"),
+        lambda each: each.constant(None).tag("branch", "none"),
     )
     return emails.as_("email").select("package_id", "email", "branch").to_counts().drop("count")
 
 
 def union_optional_walk(spark: SparkSession, folder: str) -> DataFrame:
-    """Where people's interest ends up: the topics of what they star or maintain, else that itself."""
+    """Where people's interest ends up: at what they star or maintain, or at its topics."""
     people = _traversal(spark, folder).labelled("person").as_("person")
     packages = people.union(
         lambda person: person.out("stars").tag("via", "stars"),

@@ -64,7 +64,7 @@ def add_edges_simple(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_vertex_properties(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the log's single, set and list writes, and list the final values of the written keys."""
+    """Apply the log's single, set and list writes, and list the keys' final values."""
     return write_log.write_vertex_properties(*_store_and_log(spark, folder), MAIN).report
 
 

@@ -158,7 +158,9 @@ def format_adjacency(graph: StoredGraph, elements_per_line: int = ELEMENTS_PER_L
 
     def with_pairs(owners: DataFrame, owner: str, role: Role) -> DataFrame:
         pairs = F.collect_list(F.struct(*pair(role))).alias("pairs")
-        return join(owners, graph.keyed_values(role, owner).groupBy(owner).agg(pairs), owner, "left")
+        return join(
+            owners, graph.keyed_values(role, owner).groupBy(owner).agg(pairs), owner, "left"
+        )
 
     edge = F.struct(
         naming.decode(Role.EDGE, "label").alias("label"),
@@ -187,11 +189,12 @@ def format_adjacency(graph: StoredGraph, elements_per_line: int = ELEMENTS_PER_L
         F.collect_list("property").alias("properties"),
         F.collect_list("edge").alias("edges"),
     )
-    return parts.groupBy("vertex", "label", "part").agg(F.to_json(record).alias("line")).select("line")
+    lines = parts.groupBy("vertex", "label", "part").agg(F.to_json(record).alias("line"))
+    return lines.select("line")
 
 
 def _line_plan(graph: StoredGraph, elements_per_line: int) -> DataFrame:
-    """(vertex, label, parts): the label under which a vertex's elements go, and in how many lines."""
+    """(vertex, label, parts): the label for a vertex's elements, and their number of lines."""
     starts = graph.with_role(Role.EDGE).unionByName(graph.with_role(Role.VERTEX_PROPERTY))
     rows = union_all(starts.selectExpr("s AS vertex"), graph.labels)
     parts = F.ceil(F.count("*") / elements_per_line).alias("parts")
@@ -199,13 +202,10 @@ def _line_plan(graph: StoredGraph, elements_per_line: int) -> DataFrame:
 
 
 def count_adjacency(lines: DataFrame) -> DataFrame:
-    """For each `vertex_id` of written lines, how many labels and elements of each kind they hold."""
+    """For each `vertex_id` of written lines, its numbers of labels and of elements by kind."""
 
     def total(lists: str) -> Column:
-        sizes = F.aggregate(
-            lists, F.lit(0), lambda so_far, pairs: so_far + F.coalesce(F.array_size(pairs), F.lit(0))
-        )
-        return F.sum(sizes)
+        return F.sum(F.size(F.flatten(F.array_compact(lists))))
 
     vertices = lines.select(F.inline(F.array(F.from_json("line", VERTEX_SCHEMA))))
     return vertices.groupBy(F.col("id").alias("vertex_id")).agg(

@@ -24,7 +24,9 @@ def _object_term() -> Column:
 
 def from_columns(table: DataFrame) -> DataFrame:
     """The rows of a quads table as (g, s, p, o). Repeated rows stay."""
-    return table.select("g", terms.resource("s", "s_kind").alias("s"), "p", _object_term().alias("o"))
+    return table.select(
+        "g", terms.resource("s", "s_kind").alias("s"), "p", _object_term().alias("o")
+    )
 
 
 def to_columns(quads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ earlier version as it was, and nothing that was published is ever changed or del
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,9 @@ from quadweave.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
 
+# This many appended folders of one size are merged, so a stream leaves few folders to read.
+FOLDERS_PER_MERGE = 16
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published a version after this one read the location."""
@@ -28,12 +32,31 @@ class ConcurrentPublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of one table lie."""
+    """Where the rows of one table lie, and how many appends each of those folders holds."""
 
     schema: dict[str, Any]
-    paths: list[str]
+    folders: dict[str, int]
     format: str = "parquet"
 
+    @property
+    def paths(self) -> list[str]:
+        """The folders, oldest first."""
+        return list(self.folders)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows."""
+        reader = spark.read.schema(StructType.fromJson(self.schema)).format(self.format)
+        return reader.load(self.paths)
+
+    def due_for_merging(self) -> dict[str, int]:
+        """The folders that the next append should take in. A row is rewritten only a few times."""
+        due, size = {}, 1
+        while True:
+            alike = {path: held for path, held in self.folders.items() if held == size}
+            if len(alike) < FOLDERS_PER_MERGE - 1:
+                return due
+            due, size = due | alike, size * FOLDERS_PER_MERGE
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -86,9 +109,7 @@ class Snapshot:
             if like is None:
                 raise KeyError(f"version {self.version} of {self.location} has no table {name!r}")
             return like.limit(0)
-        files = self.tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(files.schema))
-        return reader.format(files.format).load(files.paths)
+        return self.tables[name].read(self.spark)
 
     def all_tables(self) -> dict[str, DataFrame]:
         """Every table by its name."""
@@ -96,7 +117,8 @@ class Snapshot:
 
     def without(self, *names: str) -> Snapshot:
         """This snapshot less some tables, as the starting point of the next version."""
-        return replace(self, tables={n: files for n, files in self.tables.items() if n not in names})
+        kept = {name: files for name, files in self.tables.items() if name not in names}
+        return replace(self, tables=kept)
 
     def stage(
         self, tables: Tables, appends: Tables | None = None, file_format: str = "parquet"
@@ -107,9 +129,15 @@ class Snapshot:
 
         def write(name: str, frame: DataFrame) -> TableFiles:
             path = f"{self.location}/{_folder_name(name)}/{run}"
+            folders = {path: int(name in appends)}
+            if name in appends and name in self.tables:
+                earlier = self.tables[name]
+                if merged := earlier.due_for_merging():
+                    frame = frame.unionByName(replace(earlier, folders=merged).read(self.spark))
+                kept = {old: held for old, held in earlier.folders.items() if old not in merged}
+                folders = {**kept, path: 1 + sum(merged.values())}
             frame.write.format(file_format).save(path)
-            earlier = self.tables[name].paths if name in appends and name in self.tables else []
-            return TableFiles(frame.schema.jsonValue(), [*earlier, path], file_format)
+            return TableFiles(frame.schema.jsonValue(), folders, file_format)
 
         return replace(self, tables={**self.tables, **concurrently(write, {**tables, **appends})})
 
@@ -138,7 +166,7 @@ class Snapshot:
 
 def _folder_name(table: str) -> str:
     """A table name, which may come from a label, as a folder name that is safe everywhere."""
-    return "".join(c if c.isascii() and (c.isalnum() or c == "_") else f"-{ord(c):x}-" for c in table)
+    return re.sub(r"[^A-Za-z0-9_]", lambda odd: f"-{ord(odd[0]):x}-", table)
 
 
 def fresh_output(spark: SparkSession, location: str) -> Snapshot:

@@ -62,7 +62,9 @@ class QuadStore:
 
     @classmethod
     def _starting_from(cls, snapshot: Snapshot, paths: list[str]) -> QuadStore:
-        files = TableFiles(StructType.fromDDL(SCHEMAS["quads"]).jsonValue(), paths)
+        files = TableFiles(
+            StructType.fromDDL(SCHEMAS["quads"]).jsonValue(), dict.fromkeys(paths, 0)
+        )
         return cls(replace(snapshot, tables={_QUADS: files}, notes={"repeats": bool(paths)}))
 
     @classmethod
@@ -122,7 +124,7 @@ class QuadStore:
         rows = changes.rows().select(*QUAD, "change", F.lit(self.version + 1).alias("version"))
         appends = {_CHANGES: rows, **(appends or {})}
         notes = {"last_edit": self.version + 1, **(notes or {})}
-        return QuadStore(self.snapshot.publish(reports, appends=appends, notes=notes))
+        return QuadStore(self.snapshot.publish(reports, appends, notes))
 
     def insert(
         self,
@@ -138,10 +140,11 @@ class QuadStore:
         """
         notes = {"last_edit": self.version + 1, **(notes or {})}
         if self.has_repeats or _CHANGES in self.snapshot.tables:
-            return self._rewrite(self.quads().unionByName(quads).distinct(), reports, appends, notes)
+            united = self.quads().unionByName(quads).distinct()
+            return self._rewrite(united, reports, appends, notes)
         lacking = missing_from(_keyed(quads), _keyed(self.quads()), _KEYED_QUAD)
         appends = {_QUADS: _as_table(lacking), **(appends or {})}
-        return QuadStore(self.snapshot.publish(reports, appends=appends, notes=notes))
+        return QuadStore(self.snapshot.publish(reports, appends, notes))
 
     def compact(self) -> QuadStore:
         """Publish the same quads as one table without repeats, which is the fastest to read."""
@@ -177,7 +180,7 @@ class QuadStore:
 
     def _latest_change_per_quad(self) -> DataFrame:
         changes = self.table(_CHANGES)
-        if len(self.snapshot.tables[_CHANGES].paths) == 1:
+        if sum(self.snapshot.tables[_CHANGES].folders.values()) == 1:
             return changes
         return changes.groupBy(QUAD).agg(
             F.max_by("change", "version").alias("change"), F.max("version").alias("version")
@@ -192,7 +195,7 @@ class QuadStore:
     ) -> QuadStore:
         tables = {_QUADS: _as_table(quads), **(reports or {})}
         notes = {"repeats": False, **(notes or {})}
-        return QuadStore(self.snapshot.without(_CHANGES).publish(tables, appends=appends, notes=notes))
+        return QuadStore(self.snapshot.without(_CHANGES).publish(tables, appends, notes))
 
 
 def _as_table(quads: DataFrame) -> DataFrame:

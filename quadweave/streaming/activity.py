@@ -23,7 +23,9 @@ def _counted(calls: DataFrame, ends: DataFrame, sign: int) -> DataFrame:
     """A row per call that has `sign` in the column of its outcome."""
     outcome = F.max("is_committed").alias("outcome")
     outcomes = semi_join(ends, calls, "tx_id").groupBy("tx_id").agg(outcome)
-    counts = [f"if(outcome <=> {state}, {sign}L, 0L) AS {name}" for name, state in _OUTCOMES.items()]
+    counts = [
+        f"if(outcome <=> {state}, {sign}L, 0L) AS {name}" for name, state in _OUTCOMES.items()
+    ]
     return join(calls, outcomes, "tx_id", "left").selectExpr(*_SLOT, *counts)
 
 

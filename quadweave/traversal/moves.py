@@ -199,7 +199,9 @@ class Moves(Traversers):
     def _marked(self, name: str, place: Column, kind: Kind) -> Self:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a plain name")
-        return self._with(self.rows.withColumn(f"as_{name}", place), marks={**self.marks, name: kind})
+        return self._with(
+            self.rows.withColumn(f"as_{name}", place), marks={**self.marks, name: kind}
+        )
 
     def as_(self, name: str) -> Self:
         """Remember the current place under a name."""

@@ -14,6 +14,13 @@ XSD_STRING = "xsd:string"
 UUID_PREFIX = "urn:uuid:"
 VARIABLES_CLASS = "graph:Variables"
 
+# What those short forms stand for in other RDF tools.
+STANDARD_PREFIXES = {
+    "rdf:": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    "rdfs:": "http://www.w3.org/2000/01/rdf-schema#",
+    "xsd:": "http://www.w3.org/2001/XMLSchema#",
+}
+
 DEFAULT_VERTEX_LABEL = "vertex"
 
 

@@ -28,7 +28,7 @@ def stored_labels(graph: StoredGraph, additions: DataFrame, vertices: DataFrame)
 
 
 def mark_added(additions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `is_added`: whether a call is the first to give its label in this `life` of the vertex."""
+    """Add `is_added`: whether a call is the first to give its label in the vertex's `life`."""
     keys = ["vertex", "label", "life"]
     claims = additions.select(*keys, "seq").unionByName(steps.in_first_life(labels))
     first = claims.groupBy(keys).agg(F.min("seq").alias("first_seq"))

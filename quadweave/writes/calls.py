@@ -1,4 +1,4 @@
-"""The write log: which calls are well formed, which are committed, and what their names stand for."""
+"""The write log: which calls are well formed and committed, and what their names stand for."""
 
 from dataclasses import dataclass
 
@@ -133,9 +133,8 @@ def as_calls(op: str, rows: DataFrame, graph: str | None, tx_id: int) -> DataFra
         raise ValueError(f"{op} needs the columns {sorted(missing)}")
     given = {name: F.col(name) for name in rows.columns}
     given |= {"op": F.lit(op), "g": F.lit(graph), "tx_id": F.lit(tx_id)}
-    calls = rows.select(
-        [given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
-    )
+    columns = [given.get(field.name, F.lit(None)).cast(field.dataType) for field in fields]
+    calls = rows.select(columns).toDF(*fields.names)
     message = F.format_string("call %s is malformed: %s", "seq", defect())
     return calls.where(F.assert_true(defect().isNull(), message).isNull())
 

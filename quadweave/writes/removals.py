@@ -46,7 +46,7 @@ def edge_pieces(graph: StoredGraph, edges: DataFrame) -> DataFrame:
 
 
 def property_pieces(graph: StoredGraph, properties: DataFrame) -> DataFrame:
-    """(property, piece, s, p, o) for the key and value triples of properties and their annotations."""
+    """(property, piece, s, p, o) for some properties' key and value triples and annotations."""
     return _with_annotations(graph, encoding.property_pieces(properties))
 
 

@@ -91,7 +91,7 @@ def initial_value_steps(calls: DataFrame) -> DataFrame:
 
 
 def declaration_times(graph: StoredGraph, uses: DataFrame) -> DataFrame:
-    """(role, name, declared_at), given the (role, name as term text, seq) of writes that declare."""
+    """(role, name, declared_at), given the (role, name as term text, seq) of some writes."""
     stored = graph.declarations.select("o", "s", F.lit(BEFORE)).toDF("role", "name", "seq")
     return stored.union(uses).groupBy("role", "name").agg(F.min("seq").alias("declared_at"))
 

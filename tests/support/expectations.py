@@ -263,7 +263,9 @@ def classify_bot_accounts(rows, folder):
     assert bag(row[:2] for row in rows) == bag((p, splits.get(p, "unlabelled")) for p in people)
     assert all(0 <= row.score <= 1 for row in rows)
     held_out = [row for row in rows if row.split == "test"]
-    bots, others = ([r.score for r in held_out if verdicts[r.vertex_id] is v] for v in (True, False))
+    bots, others = (
+        [r.score for r in held_out if verdicts[r.vertex_id] is v] for v in (True, False)
+    )
     if min(len(bots), len(others)) >= 15:
         assert brute_force.chance_of_outscoring(bots, others) >= 0.75
 
@@ -286,7 +288,9 @@ def predict_links(rows, folder):
 
 
 def vertex_embeddings(rows, folder):
-    near = {vertex: others for vertex, others in PlainTableGraph(folder).friends().items() if others}
+    near = {
+        vertex: others for vertex, others in PlainTableGraph(folder).friends().items() if others
+    }
     assert bag(row[:2] for row in rows) == bag((v, dim) for v in near for dim in range(16))
     vectors = {v: [r.coordinate for r in own] for v, own in _grouped(sorted(rows), 0).items()}
 

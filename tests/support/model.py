@@ -57,8 +57,10 @@ def decode(resource, namespace):
     if not namespace:
         return iri
     local = iri.rsplit(next((mark for mark in "#/" if mark in iri), ":"), 1)[-1]
+    if re.search("%(?![0-9a-fA-F]{2})", local):
+        return local
     try:
-        return local if re.search("%(?![0-9a-fA-F]{2})", local) else unquote_plus(local, errors="strict")
+        return unquote_plus(local, errors="strict")
     except UnicodeDecodeError:
         return local
 
@@ -298,7 +300,14 @@ class ModelGraph:
                 add("edge", edge, triple, "edge_property", "edgeProperty", names.edge_property)
             for value in self.values(*triple):
                 own = (self.vertex_id(s), decode(f"<{p}>", names.vertex_property), value)
-                add("vertex_property", own, triple, "meta_property", "metaProperty", names.meta_property)
+                add(
+                    "vertex_property",
+                    own,
+                    triple,
+                    "meta_property",
+                    "metaProperty",
+                    names.meta_property,
+                )
         for holder in self.holders():
             for _, key, value in self.about(holder, "variable"):
                 rows["variable", None, decode(f"<{key}>", names.variable), value, None, None] += 1

@@ -40,7 +40,9 @@ ROLES = {
     "metaProperty": ("metaProperty", ["since", "source"]),
 }
 EDGE_LABELS = "follows follows stars stars maintains member_of depends_on tagged reports_to".split()
-KEYS = "name description email country license city city karma downloads suspended deprecated".split()
+KEYS = (
+    "name description email country license city city karma downloads suspended deprecated"
+).split()
 USUAL_TYPES = {
     **dict.fromkeys(["cores", "karma", "from", "to"], "int"),
     **dict.fromkeys(["memory", "downloads", "since"], "long"),
@@ -76,7 +78,9 @@ class _Tables:
         return pair(key, text, value_type)
 
     def pairs(self, keys):
-        listed = [self.pair(self.pick(keys * 9 + ["~x", None])) for _ in range(self.pick([0, 1, 3]))]
+        listed = [
+            self.pair(self.pick(keys * 9 + ["~x", None])) for _ in range(self.pick([0, 1, 3]))
+        ]
         return self.maybe([self.maybe(item, 0.98) for item in listed])
 
     def node(self):
@@ -116,7 +120,9 @@ class _Tables:
             self.declare(graph, name, "Vertex")
         for kind, (role, keys) in ROLES.items():
             for key in keys:
-                self.declare(graph, encode(key, f"graph:{kind}:"), role, 1 if graph == MAIN else 0.8)
+                self.declare(
+                    graph, encode(key, f"graph:{kind}:"), role, 1 if graph == MAIN else 0.8
+                )
         self.declare(graph, "graph:metaProperty:source", "variable")
         for vertex in vertices * 2:
             self.add(graph, vertex, "rdf:type", (self.pick([*classes, "undeclared"]), "iri"), 0.7)
@@ -161,7 +167,12 @@ class _Tables:
 
     def slice_roles(self):
         rows = [("Publisher", "Vertex"), ("extends", "edge"), ("extends", "vertexProperty")]
-        rows += [("statedIn", "metaProperty"), ("title", "Edge"), ("title", "variable"), ("x", None)]
+        rows += [
+            ("statedIn", "metaProperty"),
+            ("title", "Edge"),
+            ("title", "variable"),
+            ("x", None),
+        ]
         listed = [{"iri": LIB + name, "graph_role": role} for name, role in rows]
         return self.with_copies([*listed, {"iri": None, "graph_role": "edge"}])
 
@@ -197,7 +208,11 @@ class _Tables:
             return self.maybe([item | rest for item, rest in zip(named, extra)])
 
         def edge():
-            return {"label": "a b", "to": self.pick([*IDS, 7, "nobody"]), "properties": pairs(["k"])}
+            return {
+                "label": "a b",
+                "to": self.pick([*IDS, 7, "nobody"]),
+                "properties": pairs(["k"]),
+            }
 
         def line():
             properties = pairs(
@@ -232,7 +247,7 @@ class _Tables:
             if op == "remove_vertex" and self.maybe(True, 0.8):
                 continue
             is_edge = "edge" in op
-            kind = "edgeProperty" if is_edge else "vertexProperty" if "vertex" in op else "metaProperty"
+            kind = next((name for name in ("edge", "vertex") if name in op), "meta") + "Property"
             fields = self.pair(self.named(kind)[0]) | {
                 "vertex_id": self.pick(IDS),
                 "target_id": self.pick(IDS),
@@ -245,7 +260,10 @@ class _Tables:
                 graph = CATALOG
                 ends = [f"http://library.example/{self.random.randrange(4)}" for _ in range(2)]
                 fields |= dict(zip(("vertex_id", "target_id"), ends))
-                fields |= {"element_label": LIB + "cites", "attached": self.pairs([LIB + "section"])}
+                fields |= {
+                    "element_label": LIB + "cites",
+                    "attached": self.pairs([LIB + "section"]),
+                }
             if "element_id" in REQUIRED.get(op, "") or self.maybe(True, 0.05):
                 fields["element_id"] = self.element_id("edgeLabel" if is_edge else "vertexProperty")
             fields = {name: self.maybe(value, 0.96) for name, value in fields.items()}
@@ -261,7 +279,9 @@ class _Tables:
         def request(number):
             kind = self.pick(["vertex", "vertex", "edge", "property", "value"])
             graph = self.pick([MAIN, CATALOG]) if kind == "vertex" else MAIN
-            wanted = self.pick([*IDS, None] if graph == MAIN else ["http://library.example/1", "b2"])
+            wanted = self.pick(
+                [*IDS, None] if graph == MAIN else ["http://library.example/1", "b2"]
+            )
             if kind in ("edge", "property"):
                 first_triple = self.element_id("edgeLabel" if kind == "edge" else "vertexProperty")
                 wanted = self.respelled(first_triple)
@@ -284,7 +304,8 @@ class _Tables:
         return self.pick([*IDS, *(f"n{number}" for number in range(28))])
 
     def graph_vertices(self):
-        labels = ["person", "package"] * 6 + ["topic", "topic", "archived", "Person", None, "", "~x"]
+        labels = ["person", "package"] * 6
+        labels += ["topic", "topic", "archived", "Person", None, "", "~x"]
         rows = [{"vertex_id": self.member(), "vertex_label": self.pick(labels)} for _ in range(80)]
         return self.with_copies([*rows, {"vertex_id": "person-0", "vertex_label": "person"}])
 
@@ -320,7 +341,11 @@ class _Tables:
         first = datetime.datetime(2026, 1, 1)
         verdicts = [True, False, None]
         return [
-            {"vertex_id": name, "is_bot": self.pick(verdicts), "reviewed_at": self.moment(first, 14)}
+            {
+                "vertex_id": name,
+                "is_bot": self.pick(verdicts),
+                "reviewed_at": self.moment(first, 14),
+            }
             for name in sorted({self.member() for _ in range(60)})
         ]
 

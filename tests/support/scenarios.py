@@ -107,11 +107,17 @@ class World:
             return vertex | {"element_label": choice(self.classes)}
         if op == "add_edge":
             ends = {"vertex_id": choice(self.ids), "target_id": choice(self.ids)}
-            return ends | {"element_label": choice(self.edge_labels), "attached": attached(self.notes)}
+            return ends | {
+                "element_label": choice(self.edge_labels),
+                "attached": attached(self.notes),
+            }
         if op == "set_vertex_property":
             write = {"vertex_id": choice(self.ids), "card": choice([None, "single", "set", "list"])}
             return write | self._pair(self.keys) | {"attached": attached(self.notes)}
-        return {"vertex_id": choice(self.ids), "attached": attached(["~x"])} | self._pair(self.notes)
+        return {
+            "vertex_id": choice(self.ids),
+            "attached": attached(["~x"]),
+        } | self._pair(self.notes)
 
     def learn(self, row, node):
         """Remember the id of the element that a call would create."""

@@ -32,7 +32,9 @@ def saves(monkeypatch):
 
 def test_distances_cross_a_long_two_way_chain_in_few_passes(spark, saves):
     generator, links = random.Random(0), chain(500)
-    weighted = [(*ends, generator.choice([0.0, 0.1, 0.7])) for ends in [*links, *map(reversed, links)]]
+    weighted = [
+        (*ends, generator.choice([0.0, 0.1, 0.7])) for ends in [*links, *map(reversed, links)]
+    ]
     weighted.append(("c00020", "c00000", 1000.0))
     edges = frame(spark, weighted, "src string, dst string, cost double")
     found = reachability.shortest_paths(edges, vertices_frame(spark, ["c00000"])).drop("dst")
@@ -42,7 +44,9 @@ def test_distances_cross_a_long_two_way_chain_in_few_passes(spark, saves):
     assert len(saves) < 30
 
 
-@pytest.mark.parametrize("links", [chain(100), random_links(60, 200), []], ids=["chain", "dense", "none"])
+@pytest.mark.parametrize(
+    "links", [chain(100), random_links(60, 200), []], ids=["chain", "dense", "none"]
+)
 def test_transitive_closure(spark, saves, links):
     assert bag(reachability.transitive_closure(links_frame(spark, links))) == bag(
         (src, dst, hops)

@@ -13,15 +13,18 @@ from tests.support.rows import in_background, selected
 # The arguments of each command, and a table that it must publish with some rows.
 COMMANDS = {
     "load-tables": ("--input {tables} --store {out}", "quads"),
-    "load-adjacency": ("--input {tables}/adjacency_lines.parquet --lines-table --store {out}", "quads"),
+    "load-adjacency": (
+        "--input {tables}/adjacency_lines.parquet --lines-table --store {out}",
+        "quads",
+    ),
     "load-relational": ("--input {tables} --mapping {mapping} --store {out}", "quads"),
-    "load-nquads": ("--input {folder}/lines.nq --store {out}", "quads"),
+    "load-nquads": ("--input {folder}/lines.nq --full-iris --store {out}", "quads"),
     "merge-nquads": ("--input {folder}/lines.nq {seeded}", "quads"),
     "project": ("{reading} {main}", "edges"),
     "project-all": ("{reading} --layouts [{catalog}]", "variables"),
     "expose-slice": ("--input {tables}/slice_roles.parquet {both} --graph {catalog}", "edges"),
-    "export-nquads": ("{reading}", "lines"),
-    "export-adjacency": ("{reading} {main}", "lines"),
+    "export-nquads": ("{reading} --full-iris", "lines"),
+    "export-adjacency": ("{reading} --union", "lines"),
     "export-wide": ("{reading} {main} --labels site account --columns {columns}", "site"),
     "convert": ("{reading} {main} --name simple", "quads"),
     "migrate": ("{reading} {main} --other-graph {folder}/graph.json", "quads"),
@@ -71,7 +74,9 @@ def published(request, spark, odd_dir, tmp_path_factory):
             both=f"--store {out}-store --seed {quads} --output {out}",
             main=f"--graph {compact_json({'graph': MAIN.graph})}",
             staging=compact_json({"graph": STAGING.graph}),
-            catalog=compact_json({"graph": CATALOG.graph, "multi_edge": False, "namespaces": "whole_iris"}),
+            catalog=compact_json(
+                {"graph": CATALOG.graph, "multi_edge": False, "namespaces": "whole_iris"}
+            ),
             mapping=compact_json({"vertices": {"embeddings": "vec_id"}}),
             columns=compact_json([{"name": "cores", "reading": "int"}]),
             chain=compact_json([["V"], ["out"], ["label"], ["group_count"]]),

@@ -81,7 +81,9 @@ def test_an_empty_namespace_means_whole_iris(spark):
 
 
 def test_fresh_nodes_are_distinct_repeatable_uuids(spark):
-    nodes = evaluate(spark, [1, 2, 1], "int", names.fresh_node("a", "x"), names.fresh_node("b", "x"))
+    nodes = evaluate(
+        spark, [1, 2, 1], "int", names.fresh_node("a", "x"), names.fresh_node("b", "x")
+    )
     assert nodes[0] == nodes[2] and len({*nodes[0], *nodes[1]}) == 4
     assert model.UUID.fullmatch(nodes[0][0].removeprefix("<urn:uuid:")[:-1])
 
@@ -153,7 +155,12 @@ STATEMENTS = {
         "q",
         '<<<a> <p> "1"^^<t>>>',
     ),
-    '<a> <p> "' + "long\\t" * 200_000 + '" .': (None, "<a>", "p", model.literal("long\t" * 200_000)),
+    '<a> <p> "' + "long\\t" * 200_000 + '" .': (
+        None,
+        "<a>",
+        "p",
+        model.literal("long\t" * 200_000),
+    ),
 }
 # Deliberately broken lines, made up for the test.
 BROKEN = [
@@ -182,6 +189,15 @@ def test_lines_are_parsed_skipped_or_set_aside(spark):
     assert [row.line for row in broken_lines(table).orderBy("line_id").collect()] == BROKEN
 
 
+def test_standard_iris_are_abbreviated_but_not_inside_literals(spark):
+    rdf, xsd = "http://www.w3.org/1999/02/22-rdf-syntax-ns#", "http://www.w3.org/2001/XMLSchema#"
+    text = model.literal(f'<xsd:a> <{xsd}b> " <rdf:c> <{rdf}d>')
+    short = f"<<<a> <rdf:value> {text}>> <rdf:type> {text}^^<xsd:token> ."
+    full = f"<<<a> <{rdf}value> {text}>> <{rdf}type> {text}^^<{xsd}token> ."
+    assert evaluate(spark, [full], "string", syntax.abbreviated("x")) == [short]
+    assert evaluate(spark, [short], "string", syntax.spelled_out("x")) == [full]
+
+
 def test_element_ids_get_one_spelling(spark):
     ids = [' << <a>\t<p> "\\u0078"^^<xsd:string> >> ', '<<<a> <p> "x">>', "<<<a> <p>>>", "", None]
     canonical = syntax.canonical_id(syntax.element_id_parts("x"))

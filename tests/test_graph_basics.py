@@ -42,7 +42,9 @@ def session(spark, tmp_path):
 
 def test_variables(session):
     session.write("set_variable", prop_key="test", value_type="boolean", value_text="true")
-    assert bag(scans.element_tables(session.graph)["variables"]) == bag([("test", '"true"^^<xsd:boolean>')])
+    assert bag(scans.element_tables(session.graph)["variables"]) == bag(
+        [("test", '"true"^^<xsd:boolean>')]
+    )
     session.write("remove_variable", prop_key="test")
     assert (session.graph.variables.count(), session.graph.variable_holders.count()) == (0, 1)
 
@@ -95,7 +97,9 @@ def test_malformed_direct_writes_are_refused(session):
     with pytest.raises(PySparkException, match="bad_label"):
         session.write("add_vertex", element_label="~hidden")
     with pytest.raises(PySparkException, match="id_not_allowed"):
-        session.write("add_edge", vertex_id="a", element_label="e", target_id="a", element_id="mine")
+        session.write(
+            "add_edge", vertex_id="a", element_label="e", target_id="a", element_id="mine"
+        )
     assert session.store.version == 0
 
 
@@ -113,7 +117,9 @@ def test_a_large_schema_is_joined_with_the_same_result(spark, odd_dir, monkeypat
 def test_graph_and_predicates_are_filtered_in_the_scan(spark, odd_dir, capsys):
     stored_graph(spark, odd_dir).edges_labelled("owns").explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
-    assert pushed and all(f"EqualTo(g,{MAIN.graph})" in line and "EqualTo(p," in line for line in pushed)
+    assert pushed and all(
+        f"EqualTo(g,{MAIN.graph})" in line and "EqualTo(p," in line for line in pushed
+    )
     assert any("EqualTo(p,graph:edgeLabel:owns)" in line for line in pushed)
 
 

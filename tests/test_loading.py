@@ -61,7 +61,9 @@ def test_loaded_tables_project_back(loaded):
         rows("vertex", ("a b", "vertex"), ("c", "x"))
         + rows("edge", edge, edge)
         + rows("edge_property", (*edge, "weight", '"0.5"^^<xsd:double>'))
-        + rows("edge_property", (*edge, "created_at", '"2024-01-01T12:00:00.000000Z"^^<xsd:dateTime>'))
+        + rows(
+            "edge_property", (*edge, "created_at", '"2024-01-01T12:00:00.000000Z"^^<xsd:dateTime>')
+        )
         + rows("edge_property", (*edge, "channel", '"say \\"hi\\""'))
         + rows("vertex_property", ("c", "k", '"v"'), entry, entry)
         + rows("meta_property", ("c", "k", '"v"', "m", '"last"'), (*entry, "m", '"1"^^<xsd:int>'))
@@ -80,7 +82,8 @@ def test_rows_that_do_not_count_are_quarantined(loaded):
 
 
 def test_exported_json_files_load_as_the_same_graph(spark, loaded, tmp_path):
-    [folder] = export.export_adjacency(loaded.graph(CONFIG), f"{tmp_path}/out").tables["lines"].paths
+    exported = export.export_adjacency(loaded.graph(CONFIG), f"{tmp_path}/out")
+    [folder] = exported.tables["lines"].paths
     again = load.load_adjacency(read_lines(spark, folder), f"{tmp_path}/store", CONFIG)
     assert content(again) == content(loaded) and again.table("quarantine").count() == 0
 
@@ -96,7 +99,7 @@ def test_a_hub_is_exported_in_short_lines(spark, data_dir):
 def test_rejected_json_lines_and_dropped_edges_are_quarantined(spark, tmp_path):
     # Deliberately broken lines, made up for the test.
     lines = {
-        '{"id": 1, "edges": [{"label": "e", "to": 2}, {"label": "e", "to": "1"}]}': "unknown_target",
+        '{"id": 1, "edges": [{"label": "e", "to": 2},{"label": "e","to": "1"}]}': "unknown_target",
         '{"id": 2': "malformed",
         '{"id": 2.5}': "wrong_type",
         '{"label": "x"}': "missing_id",
@@ -107,7 +110,9 @@ def test_rejected_json_lines_and_dropped_edges_are_quarantined(spark, tmp_path):
     }
     table = frame(spark, [(n, "f", line) for n, line in enumerate(lines)], "adjacency_lines")
     store = load.load_adjacency(table, str(tmp_path), CONFIG)
-    assert bag(store.table("quarantine").select("line_id", "reason")) == bag(enumerate(lines.values()))
+    assert bag(store.table("quarantine").select("line_id", "reason")) == bag(
+        enumerate(lines.values())
+    )
     assert content(store) == bag(rows("vertex", ("1", "vertex")) + rows("edge", ("1", "e", "1")))
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quadweave import QuadStore, Snapshot
+from quadweave.sources import snapshots
 from quadweave.sources.snapshots import ConcurrentPublishError, publish_output
 from quadweave.sources.store import read_store
 from quadweave.writes.changes import deleting, inserting
@@ -75,6 +76,15 @@ def test_a_job_that_read_an_outdated_version_cannot_publish(store):
         change(store, "g", inserts=[C])
 
 
+def test_many_small_changes_are_merged_into_few_folders(store, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_MERGE", 2)
+    folder_counts = []
+    for inserted, deleted in [(B, A), (C, B), (A, C), (B, A)]:
+        store = change(store, "g", [inserted], [deleted])
+        folder_counts.append(len(store.snapshot.tables["changes"].paths))
+    assert folder_counts == [1, 1, 2, 1] and bag(store.triples("g")) == bag([B])
+
+
 def test_a_missing_store_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         QuadStore.open(spark, f"{tmp_path}/typo")

@@ -59,7 +59,9 @@ def test_a_statement_is_stored_once_across_files(deliver, location):
     deliver(start, "dump_lines", (1, "a", late, '<s> <p> "x" .'), (2, "a", late, "<s> <p>"))
     final = deliver(start, "dump_lines", (3, "b", early, '<s> <p> "\\u0078"^^<xsd:string>.'))
     assert final.table("quads").count() == 1
-    assert bag(statements.deliveries(QuadStore(final))) == bag([(None, "<s>", "p", '"x"', early, 2)])
+    assert bag(statements.deliveries(QuadStore(final))) == bag(
+        [(None, "<s>", "p", '"x"', early, 2)]
+    )
     assert bag(final.table("broken_lines")) == bag([(2, "a", "<s> <p>")])
 
 
@@ -72,7 +74,9 @@ def test_an_edge_appears_once_its_last_part_arrives(deliver, location):
         rows = [("g", s, "iri", p, o, "iri", None, None) for s, p, o in parts]
         return bag(deliver(start, "quads", *rows).table("edges"))
 
-    assert not arrive("n:1 rdfs:seeAlso v:a", "v:a rdf:type c", "e:to rdfs:subPropertyOf graph:edge")
+    assert not arrive(
+        "n:1 rdfs:seeAlso v:a", "v:a rdf:type c", "e:to rdfs:subPropertyOf graph:edge"
+    )
     assert not arrive("v:a e:to n:1")
     complete = arrive("c rdfs:subClassOf graph:Vertex", "v:a e:to n:1")
     assert complete == bag([("<<<v:a> <e:to> <n:1>>>", "to", "a", "a")])
@@ -81,7 +85,9 @@ def test_an_edge_appears_once_its_last_part_arrives(deliver, location):
 
 def test_calls_move_to_the_outcome_of_their_transaction(deliver, location):
     def arrive(*rows):
-        published = deliver(lambda feed: activity.monitor_writes(feed, location), "mutations", *rows)
+        published = deliver(
+            lambda feed: activity.monitor_writes(feed, location), "mutations", *rows
+        )
         return bag(published.table("activity"))
 
     hour = datetime.datetime(2026, 3, 8, 2)

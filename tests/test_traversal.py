@@ -13,7 +13,13 @@ from tests.support.rows import bag, frame, in_background, selected
 from tests.support.scenarios import pair
 
 CONFIG = GraphConfig("g")
-VERTICES = [("ann", "person"), ("bob", "person"), ("bob", "admin"), ("cy d", "person"), ("lib", "tool")]
+VERTICES = [
+    ("ann", "person"),
+    ("bob", "person"),
+    ("bob", "admin"),
+    ("cy d", "person"),
+    ("lib", "tool"),
+]
 EDGES = [
     ("ann", "knows", "bob", 0.5),
     ("ann", "knows", "bob", 2.0),
@@ -72,22 +78,36 @@ CASES = {
     "count_of_nothing": (lambda g: g.V("lib").out().count(), [0]),
     "mean_of_walks": (lambda g: age(knows(g.V())).mean(), [16.0]),
     "extremes": (lambda g: age(g.V()).union(lambda t: t.min(), lambda t: t.max()), [9, 30]),
-    "group_count": (lambda g: knows(g.V()).group_count("city"), [("Oslo", 2), ("Lima", 1), (None, 1)]),
+    "group_count": (
+        lambda g: knows(g.V()).group_count("city"),
+        [("Oslo", 2), ("Lima", 1), (None, 1)],
+    ),
     "group": (lambda g: g.V("ann", "bob").group(uses, age, "sum"), [("lib", 39)]),
-    "order": (lambda g: g.V().order(age, descending=True).then(None), ("ann", "bob", "cy d", "lib")),
+    "order": (
+        lambda g: g.V().order(age, descending=True).then(None),
+        ("ann", "bob", "cy d", "lib"),
+    ),
     "limit_splits_equals": (lambda g: g.V().out().order().limit(2), ("ann", "bob")),
     "slice": (lambda g: g.V().out().order().range(2, 5), ("bob", "cy d", "lib")),
     "skip_and_tail": (lambda g: g.V().out().order().skip(1).tail(3), ("cy d", "lib", "lib")),
     "sample": (lambda g: g.V().out().sample(4).count(), [4]),
-    "local_limit": (lambda g: g.V().local(lambda t: t.out().order().limit(1)), ["bob", "cy d", "ann"]),
+    "local_limit": (
+        lambda g: g.V().local(lambda t: t.out().order().limit(1)),
+        ["bob", "cy d", "ann"],
+    ),
     "coalesce": (lambda g: g.V().coalesce(uses, knows), ["lib", "lib", "ann"]),
     "optional": (lambda g: knows(g.V()).optional(uses), ["lib", "lib", "lib", "cy d"]),
-    "choose": (lambda g: g.V().choose(lambda t: t.has_label("admin"), uses), ["ann", "lib", "cy d", "lib"]),
+    "choose": (
+        lambda g: g.V().choose(lambda t: t.has_label("admin"), uses),
+        ["ann", "lib", "cy d", "lib"],
+    ),
     "where_count": (lambda g: g.V().where(lambda t: t.out().count().is_(P.lt(2))), ["cy d", "lib"]),
     "and_not": (lambda g: g.V().and_(knows, lambda t: t.not_(uses)), ["cy d"]),
     "or": (lambda g: g.V().or_(uses, lambda t: t.has_label("tool")), ["ann", "bob", "lib"]),
     "shared_tool": (
-        lambda g: knows(g.V().as_("a")).where(lambda t: uses(t).in_("uses").same_as("a"), using=["a"]),
+        lambda g: knows(g.V().as_("a")).where(
+            lambda t: uses(t).in_("uses").same_as("a"), using=["a"]
+        ),
         ["bob", "bob"],
     ),
     "select": (
@@ -96,12 +116,21 @@ CASES = {
     ),
     "back": (lambda g: uses(g.V().as_("a")).select("a"), ["ann", "bob"]),
     "among": (lambda g: g.V().among(g.V("ann").out()).not_among(g.labelled("tool")), ["bob"]),
-    "math": (lambda g: g.V("ann").project(a=age, n=lambda t: t.out().count()).math("a / n"), [10.0]),
-    "fold": (lambda g: g.V("ann", "lib").local(lambda t: t.out().fold()), [["bob", "bob", "lib"], []]),
+    "math": (
+        lambda g: g.V("ann").project(a=age, n=lambda t: t.out().count()).math("a / n"),
+        [10.0],
+    ),
+    "fold": (
+        lambda g: g.V("ann", "lib").local(lambda t: t.out().fold()),
+        [["bob", "bob", "lib"], []],
+    ),
     "unfold": (lambda g: g.inject([1, 2], [2]).unfold(), [1, 2, 2]),
     "repeat_times": (lambda g: g.V("ann").repeat(knows, times=4), ["bob"] * 4),
     "repeat_until": (lambda g: g.V("bob").repeat(knows, until=uses), ["ann"]),
-    "repeat_once": (lambda g: g.V("ann").repeat(knows, emit=True, once=True), ["bob", "cy d", "ann"]),
+    "repeat_once": (
+        lambda g: g.V("ann").repeat(knows, emit=True, once=True),
+        ["bob", "cy d", "ann"],
+    ),
     "simple_path": (
         lambda g: g.V("cy d").with_path().both("knows").both("knows").simple_path().path().dedup(),
         [["cy d", "ann", "bob"], ["cy d", "bob", "ann"]],
@@ -111,7 +140,9 @@ CASES = {
         [["lib", "ann", "lib"], ["lib", "bob", "lib"]],
     ),
     "match": (
-        lambda g: g.match(("a", "knows", "b"), ("a", "uses", "t"), ("b", "uses", "t")).select("b", "t"),
+        lambda g: g.match(
+            ("a", "knows", "b"), ("a", "uses", "t"), ("b", "uses", "t")
+        ).select("b", "t"),
         [("bob", "lib")],
     ),
     "subgraph": (
@@ -162,7 +193,9 @@ def results(request, tables, store):
     yield from in_background({c: functools.partial(run, *c) for c in selected(request, "case")})
 
 
-@pytest.mark.parametrize("case", [(n, f) for n in CASES for f in ("tables", "triples")], ids="-".join)
+@pytest.mark.parametrize(
+    "case", [(n, f) for n in CASES for f in ("tables", "triples")], ids="-".join
+)
 def test_steps(results, case):
     actual, expected = results[case].result(), CASES[case[0]][1]
     if isinstance(expected, tuple):
@@ -203,7 +236,10 @@ WRITES = {
         {"city": 1, "from": -2},
     ),
     "set_edge_property": ([["E"], ["set_property", "weight", 1.5]], {"weight": 3}),
-    "drop_vertex": ([["V", "cy d"], ["drop"]], {"person": -1, "knows": -2, "age": -1, "weight": -1}),
+    "drop_vertex": (
+        [["V", "cy d"], ["drop"]],
+        {"person": -1, "knows": -2, "age": -1, "weight": -1},
+    ),
     "drop_meta_properties": ([["V"], ["properties"], ["properties"], ["drop"]], {"from": -2}),
 }
 
@@ -211,9 +247,13 @@ WRITES = {
 @pytest.fixture(scope="module")
 def counts_after(request, spark, store, tmp_path_factory):
     def run(chain, folder):
-        copy = QuadStore.open(spark, f"{folder}/store", seed=store.snapshot.tables["quads"].paths[0])
+        copy = QuadStore.open(
+            spark, f"{folder}/store", seed=store.snapshot.tables["quads"].paths[0]
+        )
         edit.run_chain(copy, CONFIG, chain, f"{folder}/result")
-        return scans.element_counts(QuadStore.open(spark, f"{folder}/store").graph(CONFIG)).collect()
+        return scans.element_counts(
+            QuadStore.open(spark, f"{folder}/store").graph(CONFIG)
+        ).collect()
 
     yield from in_background(
         {
@@ -231,5 +271,7 @@ def counts_before(store):
 @pytest.mark.parametrize("write", WRITES)
 def test_writes(counts_before, counts_after, write):
     after = {row.name: row.n for row in counts_after[write].result()}
-    changes = {name: after.get(name, 0) - counts_before.get(name, 0) for name in after | counts_before}
+    changes = {
+        name: after.get(name, 0) - counts_before.get(name, 0) for name in after | counts_before
+    }
     assert {name: change for name, change in changes.items() if change} == WRITES[write][1]
