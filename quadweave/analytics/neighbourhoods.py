@@ -71,7 +71,10 @@ def degrees(graph: PropertyGraph) -> DataFrame:
 
 
 def edge_statistics(graph: PropertyGraph, edges: DataFrame) -> DataFrame:
-    """Counts and `weight` statistics of edges, by source label, edge label and target label."""
+    """Counts and `weight` statistics of edges, by source label, edge label and target label.
+
+    `edges` may be mere candidates: a row with an end that is no vertex finds no label.
+    """
     per_target = (
         with_label(graph, edges, "src", "src_label")
         .groupBy("src_label", "label", "dst")
@@ -157,7 +160,8 @@ def two_hop_group_count(
     label_counts = graph.labels.groupBy("vertex").count()
 
     def hop(label: str) -> DataFrame:
-        return join(graph.edges_labelled(label), label_counts.toDF("dst", "labels"), "dst")
+        chosen = graph.edge_candidates.where(graph.is_named(Role.EDGE, F.col("label"), label))
+        return join(chosen, label_counts.toDF("dst", "labels"), "dst")
 
     onward = (
         join(hop(second_label), groups.toDF("dst", "end_group"), "dst", "left")

@@ -53,6 +53,11 @@ class PropertyGraph:
         """Each `vertex` once, however many labels it has."""
         return self.labels.select(*self.scope, "vertex").distinct()
 
+    @property
+    def edge_candidates(self) -> DataFrame:
+        """The edges, maybe with some whose ends are no vertices, for callers that join those."""
+        return self.edges
+
     def is_named(self, role: Role, stored: Column, *names: str) -> Column:
         """Whether a stored label or key is one of `names`. Without names, all are."""
         if not names:
@@ -68,13 +73,14 @@ class PropertyGraph:
         """The edges with one of `labels`."""
         return self.edges.where(self.is_named(Role.EDGE, F.col("label"), *labels))
 
-    def links(self, *labels: str) -> DataFrame:
-        """The distinct (src, dst) pairs of the edges with one of `labels`."""
-        return self.edges_labelled(*labels).select(*self.scope, "src", "dst").distinct()
-
-    def links_within(self, vertices: DataFrame, *labels: str) -> DataFrame:
-        """The (src, dst) of the edges with one of `labels` between some vertices. May repeat."""
-        return within(self.edges_labelled(*labels), vertices, "src", "dst").select("src", "dst")
+    def links(self, label: str, source: str | None = None, target: str | None = None) -> DataFrame:
+        """The distinct (src, dst) of the edges with a label, whose ends may need labels as well."""
+        chosen = self.edge_candidates.where(self.is_named(Role.EDGE, F.col("label"), label))
+        links = chosen.select(*self.scope, "src", "dst").distinct()
+        for end, end_label in (("src", source), ("dst", target)):
+            allowed = self.vertices if end_label is None else self.labelled(end_label)
+            links = semi_join(links, allowed.withColumnRenamed("vertex", end), [*self.scope, end])
+        return links
 
     def meta_properties_of(self, *keys: str) -> DataFrame:
         """The meta-properties of the vertex properties with one of `keys`."""

@@ -1,4 +1,4 @@
-"""Working copies of a stored graph, for jobs that would otherwise scan the store many times.
+"""Parts and working copies of a stored graph, which spare a job from reading it over and over.
 
 A copy holds each triple once, as term text and with each predicate's rows together, so reading one
 kind of element from it needs no shuffle and skips the others.
@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from quadweave.functions import terms
 from quadweave.graphs.stored import StoredGraph
-from quadweave.plans.frames import union_all
-from quadweave.plans.joins import anti_join, semi_join
-from quadweave.plans.scratch import materialize
+from quadweave.plans.joins import semi_join
+from quadweave.plans.scratch import GrowingTable, materialize
 from quadweave.sources.quads import TRIPLE
-from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO
+from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO, SUB_CLASS_OF, SUB_PROPERTY_OF, Role
 
 
-def _written(triples: DataFrame) -> DataFrame:
-    return materialize(triples.sortWithinPartitions(F.xxhash64("p")))
+def _by_predicate(triples: DataFrame) -> DataFrame:
+    return triples.sortWithinPartitions(F.xxhash64("p"))
 
 
 def whole_copy(graph: StoredGraph) -> StoredGraph:
     """The same graph, ready to be read in full. One from a compact store already is."""
-    return graph.over(_written(graph.triples)) if graph.has_repeats else graph
+    return graph.over(materialize(_by_predicate(graph.triples))) if graph.has_repeats else graph
 
 
 def _anchor(term: str) -> Column:
@@ -37,16 +36,43 @@ def copy_around(graph: StoredGraph, named: DataFrame) -> StoredGraph:
     second triples, and the types at the far ends of their edges. The copy grows with the writes
     and not with the store, which is only scanned.
     """
-    anchors = named.select(_anchor("term"))
     triples, p = graph.triples.withColumn("anchor", _anchor("s")), F.col("p")
-    others = anti_join(triples, anchors, "anchor").select(TRIPLE)
-    own = _written(semi_join(triples, anchors, "anchor").select(TRIPLE))
+    is_type, is_second = p == RDF_TYPE, p.isin(SEE_ALSO, RDF_VALUE)
+    is_schema = p.isin(SUB_CLASS_OF, SUB_PROPERTY_OF)
 
-    def reached_from(rows: DataFrame, *predicates: str) -> DataFrame:
-        objects = rows.where(~terms.is_literal("o")).selectExpr("o AS s")
-        return semi_join(others.where(p.isin(*predicates)), objects, "s")
+    def anchored(is_chosen: Column, anchors: DataFrame) -> DataFrame:
+        found = semi_join(triples.where(is_chosen), anchors.select(_anchor("term")), "anchor")
+        return _by_predicate(found.select(TRIPLE))
 
-    declarations = graph.over(others).declarations
-    seconds = _written(reached_from(own, SEE_ALSO, RDF_VALUE).union(declarations))
-    types = reached_from(seconds if graph.config.multi_edge else own, RDF_TYPE)
-    return graph.over(union_all(own, seconds, materialize(types)))
+    def and_objects_of(rows: DataFrame) -> DataFrame:
+        return named.union(rows.where(~terms.is_literal("o")).select("o"))
+
+    copy = GrowingTable()
+    own = copy.add(anchored(~(is_type | is_second | is_schema), named))
+    schema = graph.triples.where(is_schema)
+    seconds = copy.add(anchored(is_second, and_objects_of(own)).union(schema))
+    copy.add(anchored(is_type, and_objects_of(seconds if graph.config.multi_edge else own)))
+    return graph.over(copy.read())
+
+
+class NarrowedGraph(StoredGraph):
+    """A view with all vertices, but only the edges and vertex properties that are `wanted`.
+
+    `wanted` has the column `id`, or some of the columns s and p of an element's first triple. The
+    elements are picked before anything is joined to them, and in the scan if they are few.
+    """
+
+    def __init__(self, whole: StoredGraph, wanted: DataFrame):
+        super().__init__(whole.triples, whole.config, has_repeats=False)
+        self._whole = whole
+        self._wanted = wanted
+
+    def with_role(self, role: Role) -> DataFrame:
+        triples, wanted = self._whole.with_role(role), self._wanted
+        if role in (Role.EDGE, Role.VERTEX_PROPERTY):
+            return semi_join(
+                triples.withColumn("id", terms.quoted()), wanted, wanted.columns
+            ).drop("id")
+        if role in (Role.EDGE_PROPERTY, Role.META_PROPERTY) and "id" in wanted.columns:
+            return semi_join(triples, wanted.selectExpr("id AS s"), "s")
+        return triples

@@ -78,6 +78,11 @@ class StoredGraph(PropertyGraph):
         """The triples that give a class or predicate a role."""
         return self.triples.where(_is_declaration())
 
+    def predicates(self, role: Role) -> DataFrame:
+        """Each predicate `p` that is declared to have `role`."""
+        declared = self.declarations.where((F.col("o") == role.term) & terms.is_iri("s"))
+        return declared.select(*self.scope, terms.iri_of("s").alias("p"))
+
     @cached_property
     def _inlined_schema(self) -> dict[Role, list[str]] | None:
         # Behind a shuffle, `take` scans all files at once and not in ever larger attempts.
@@ -138,14 +143,17 @@ class StoredGraph(PropertyGraph):
             return join(starts, self.edge_targets, [*self.scope, "node"])
         return starts.withColumn("dst", F.col("node"))
 
-    def _edge_candidates(self) -> DataFrame:
+    def _starts_with_targets(self) -> DataFrame:
         return self._with_targets(self.edge_starts, self.config.multi_edge)
 
     @cached_property
-    def edges(self) -> DataFrame:
+    def edge_candidates(self) -> DataFrame:
         edge = terms.quoted("src", "label", "node").alias("edge")
-        complete = self.among_vertices(self._edge_candidates(), "src", "dst")
-        return complete.select(*self.scope, edge, "src", "label", "node", "dst")
+        return self._starts_with_targets().select(*self.scope, edge, "src", "label", "node", "dst")
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return self.among_vertices(self.edge_candidates, "src", "dst")
 
     def as_properties(self, triples: DataFrame) -> DataFrame:
         """Read any triples as vertex properties, unwrapping those that are list entries."""
@@ -239,7 +247,7 @@ class GraphFamily(StoredGraph):
     def over(self, triples: DataFrame) -> GraphFamily:
         return GraphFamily(named_by_graph(triples), self.layouts, has_repeats=False)
 
-    def _edge_candidates(self) -> DataFrame:
+    def _starts_with_targets(self) -> DataFrame:
         is_multi = self.layouts.per_graph(lambda config: F.lit(config.multi_edge))
         multi = self._with_targets(self.edge_starts.where(is_multi), multi_edge=True)
         simple = self._with_targets(self.edge_starts.where(~is_multi), multi_edge=False)

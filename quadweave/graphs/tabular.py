@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField
 
 from quadweave.functions import names, pairs, values
 from quadweave.functions.columns import ColumnOrName, column, holds
-from quadweave.graphs.base import Naming, PropertyGraph, within
+from quadweave.graphs.base import Naming, PropertyGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import mark_join
 from quadweave.sources.tables import read_table
@@ -102,10 +102,14 @@ class TableGraph(PropertyGraph):
     def labels(self) -> DataFrame:
         return self._label_rows.distinct()
 
+    @cached_property
+    def _legal_edge_rows(self) -> DataFrame:
+        return self.edge_rows.where(names.is_legal("edge_label"))
+
     @cached_property
     def counting_edge_rows(self) -> DataFrame:
         """The edge rows that count, as they are."""
-        return self.among_vertices(self.edge_rows.where(names.is_legal("edge_label")), "src", "dst")
+        return self.among_vertices(self._legal_edge_rows, "src", "dst")
 
     @cached_property
     def counting_property_rows(self) -> DataFrame:
@@ -117,8 +121,8 @@ class TableGraph(PropertyGraph):
     def edges(self) -> DataFrame:
         """The edges, with their property columns in a struct `cells`."""
         cells = [name for name in self.edge_rows.columns if name not in _EDGE_COLUMNS]
-        rows = self.counting_edge_rows
-        return (rows.distinct() if self.has_edge_copies else rows).select(
+        rows = self._legal_edge_rows.distinct() if self.has_edge_copies else self._legal_edge_rows
+        return self.among_vertices(rows, "src", "dst").select(
             F.col("edge_id").alias("edge"),
             "src",
             F.col("edge_label").alias("label"),
@@ -126,18 +130,18 @@ class TableGraph(PropertyGraph):
             *([F.struct(*cells).alias("cells")] if cells else []),
         )
 
-    def edges_with(self, *cells: str) -> DataFrame:
-        """The edges with some of their property columns as they are. The others are not read."""
+    def candidates_with(self, *cells: str) -> DataFrame:
+        """The `edge_candidates` with some property columns as they are. The others are not read."""
         columns = ("edge_id AS edge", "src", "edge_label AS label", "dst", *cells)
-        return self.counting_edge_rows.selectExpr(*columns).distinct()
+        return self._legal_edge_rows.selectExpr(*columns).distinct()
 
-    def edges_labelled(self, *labels: str) -> DataFrame:
-        return self.edges_with().where(self.is_named(Role.EDGE, F.col("label"), *labels))
+    @cached_property
+    def edge_candidates(self) -> DataFrame:
+        return self.candidates_with()
 
-    def links_within(self, vertices: DataFrame, *labels: str) -> DataFrame:
-        is_chosen = self.is_named(Role.EDGE, F.col("edge_label"), *labels)
-        chosen = self.edge_rows.where(is_chosen & names.is_legal("edge_label"))
-        return within(chosen, vertices, "src", "dst").select("src", "dst")
+    def edges_labelled(self, *labels: str) -> DataFrame:
+        chosen = self.edge_candidates.where(self.is_named(Role.EDGE, F.col("label"), *labels))
+        return self.among_vertices(chosen, "src", "dst")
 
     def meta_properties_of(self, *keys: str) -> DataFrame:
         is_chosen = self.is_named(Role.VERTEX_PROPERTY, F.col("property.key"), *keys)

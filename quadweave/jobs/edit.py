@@ -8,7 +8,6 @@ from quadweave.analytics.neighbourhoods import co_occurrences
 from quadweave.analytics.page_rank import page_rank
 from quadweave.config import GraphConfig
 from quadweave.functions import names, pairs, terms, values
-from quadweave.graphs.base import within
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs.export import export_element_tables
 from quadweave.jobs.published import Published, with_net_change
@@ -119,7 +118,7 @@ def store_page_rank(
     """
     graph = store.graph(config)
     vertices = graph.labelled(vertex_label)
-    links = within(graph.links(edge_label), vertices, "src", "dst")
+    links = graph.links(edge_label, source=vertex_label, target=vertex_label)
     ranks = materialize(
         page_rank(vertices, links, iterations).withColumns(
             {

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quadweave.functions import syntax, terms, values
 from quadweave.functions.columns import holds, reusable
 from quadweave.graphs.base import Naming, PropertyGraph, incidences
+from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.operators.scans import describe_edges, with_label
 from quadweave.plans.joins import join, semi_join
@@ -77,7 +78,10 @@ def vertices_by_id(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
 
 def edges_by_id(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The requested ends of each requested edge, once per pair of labels of its two ends."""
-    found = join(_of_elements(requests, "edge", _sides()), graph.edges, "edge")
+    asked = _of_elements(requests, "edge", _sides())
+    found = join(
+        asked, NarrowedGraph(graph, asked.selectExpr("edge AS id")).edge_candidates, "edge"
+    )
     return describe_edges(graph, found, "request_id", "side").selectExpr(
         "request_id",
         "edge_id",
@@ -92,7 +96,8 @@ def _requested_incidences(graph: PropertyGraph, requests: DataFrame) -> DataFram
     """The edges of the requested vertices, with the `times` that the label filter lists them."""
     asked = _of_vertices(graph, requests, _sides(), _wanted(graph.naming, Role.EDGE, "edge_labels"))
     listed = F.size("wanted") - F.size(F.array_remove("wanted", F.col("label")))
-    found = join(asked, incidences(graph.edges_labelled()), ["vertex", "side"])
+    asked = graph.among_vertices(asked, "vertex")
+    found = join(asked, incidences(graph.edge_candidates), ["vertex", "side"])
     passing = found.withColumn("times", F.when(F.isnull("wanted"), 1).otherwise(listed))
     return with_label(graph, passing.where(F.col("times") > 0), "other", "other_label")
 
@@ -125,10 +130,11 @@ def adjacent_vertices(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     return reached.agg(F.sum("times").alias("times"))
 
 
-def vertex_properties(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
+def vertex_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The properties of the requested vertices."""
     asked = _of_vertices(graph, requests, _wanted(graph.naming, Role.VERTEX_PROPERTY, "prop_keys"))
-    return _with_wanted_key(join(asked, graph.vertex_properties, "vertex")).select(
+    properties = NarrowedGraph(graph, asked.selectExpr("vertex AS s")).vertex_properties
+    return _with_wanted_key(join(asked, properties, "vertex")).select(
         "request_id",
         F.col("property").alias("property_id"),
         graph.naming.decode(Role.VERTEX_PROPERTY, "key").alias("prop_key"),
@@ -140,7 +146,8 @@ def vertex_properties(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
 def edge_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The properties of the requested edges."""
     asked = _of_elements(requests, "edge", _wanted(graph.naming, Role.EDGE_PROPERTY, "prop_keys"))
-    return _with_wanted_key(join(asked, graph.edge_properties, "edge")).select(
+    properties = NarrowedGraph(graph, asked.selectExpr("edge AS id")).edge_properties
+    return _with_wanted_key(join(asked, properties, "edge")).select(
         "request_id",
         F.col("edge").alias("edge_id"),
         graph.naming.decode(Role.EDGE_PROPERTY, "key").alias("prop_key"),
@@ -152,6 +159,7 @@ def meta_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The meta-properties of the requested vertex properties, with the property and its vertex."""
     naming = graph.naming
     asked = _of_elements(requests, "property", _wanted(naming, Role.META_PROPERTY, "prop_keys"))
+    graph = NarrowedGraph(graph, asked.selectExpr("property AS id"))
     annotations = graph.keyed_values(Role.META_PROPERTY, "property")
     found = _with_wanted_key(join(asked, annotations, "property")).select(
         "request_id",

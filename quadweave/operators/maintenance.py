@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms, values
+from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
-from quadweave.plans.joins import anti_join, join, mark_join, semi_join
+from quadweave.plans.joins import anti_join, join, mark_join
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
 from quadweave.vocabulary import RDF_VALUE, SEE_ALSO, Role
@@ -55,4 +56,4 @@ def edges_older_than(graph: StoredGraph, key: str, cutoff: int) -> DataFrame:
     stamps = graph.with_role(Role.EDGE_PROPERTY).where(
         graph.is_named(Role.EDGE_PROPERTY, F.col("p"), key) & (values.read_as("o", "long") < cutoff)
     )
-    return semi_join(graph.edges, stamps.select(F.col("s").alias("edge")), "edge")
+    return NarrowedGraph(graph, stamps.selectExpr("s AS id")).edges

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadweave.functions import terms, values
 from quadweave.functions.columns import holds
 from quadweave.graphs import encoding
+from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.operators.scans import tally
@@ -38,9 +39,11 @@ def merge_graph(target: StoredGraph, revisions: StoredGraph) -> ChangeSet:
 
     Values that both graphs hold stay, along with their annotations.
     """
-    revised = revisions.vertex_properties
-    rivals = semi_join(target.vertex_properties, revised, ["vertex", "key"])
-    stale = materialize(anti_join(rivals, revisions.property_ids, "property"))
+    revised = materialize(
+        revisions.vertex_properties.selectExpr("property", "vertex AS s", "key AS p")
+    )
+    rivals = NarrowedGraph(target, revised.select("s", "p")).vertex_properties
+    stale = materialize(anti_join(rivals, revised, "property"))
     return deleting(property_pieces(target, stale).select(TRIPLE)) + inserting(revisions.triples)
 
 
@@ -71,7 +74,8 @@ def upsert_vertices(graph: StoredGraph, source: TableGraph) -> Outcome:
         encoding.label_triples(labels), encoding.declarations(labels, "label", Role.VERTEX)
     )
 
-    visible = semi_join(found, graph.property_ids, "property")
+    keys = graph.predicates(Role.VERTEX_PROPERTY).toDF("key")
+    visible = graph.among_vertices(semi_join(found, keys, "key"), "vertex")
     counted = {
         "labels_before": graph.labels,
         "labels_added": anti_join(labels, graph.labels, ["vertex", "label"]),

@@ -66,7 +66,7 @@ def describe_edges(graph: PropertyGraph, edges: DataFrame, *carried: str) -> Dat
 
 def scan_edges(graph: PropertyGraph) -> DataFrame:
     """`describe_edges` for all edges."""
-    return describe_edges(graph, graph.edges_labelled())
+    return describe_edges(graph, graph.edge_candidates)
 
 
 def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:

@@ -94,6 +94,24 @@ def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, A
     return materialize(observed), observation.get
 
 
+class GrowingTable:
+    """An intermediate table that is written in parts, each of which may depend on those before."""
+
+    def __init__(self):
+        self._parts: dict[str, DataFrame] = {}
+
+    def add(self, part: DataFrame) -> DataFrame:
+        """`materialize` one more part."""
+        path = _new_step(part.sparkSession)
+        self._parts[path] = _write(part, path)
+        return self._parts[path]
+
+    def read(self) -> DataFrame:
+        """All parts, as a single scan."""
+        first = next(iter(self._parts.values()))
+        return first.sparkSession.read.schema(first.schema).parquet(*self._parts)
+
+
 class LoopState:
     """The state table of an iteration. Saving a new state removes the one saved before it."""
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quadweave.analytics import communities, learning, paths, reachability, similarity
 from quadweave.analytics.neighbourhoods import undirected
-from quadweave.graphs.base import within
 from quadweave.graphs.tabular import TableGraph
 from quadweave.queries.deployment import CATALOG, LIB, stored_graph
 from quadweave.queries.traversals import flagged
@@ -20,8 +19,7 @@ FIRST_TEST_EDGE = "TIMESTAMP_NTZ '2025-10-01'"
 def _social_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The people, and the pairs of them that a follows edge joins either way."""
     graph = TableGraph.read(spark, folder)
-    people = graph.labelled("person")
-    return people, undirected(graph.links_within(people, "follows"))
+    return graph.labelled("person"), undirected(graph.links("follows", "person", "person"))
 
 
 def simple_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +92,7 @@ def approx_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of packages that have at least two and at least a fifth of their fans in common."""
     graph = TableGraph.read(spark, folder)
-    stars = within(graph.links("stars"), graph.labelled("package"), "dst")
+    stars = graph.links("stars", target="package")
     pairs = similarity.similar_targets(stars, threshold=0.2, min_shared=2)
     return pairs.toDF("package_a", "package_b", "shared", "similarity")
 

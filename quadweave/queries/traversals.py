@@ -119,14 +119,13 @@ def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def edge_stats_by_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The graph summarised by source label, edge label and target label, with weight statistics."""
     graph = TableGraph.read(spark, folder)
-    return neighbourhoods.edge_statistics(graph, graph.edges_with("weight"))
+    return neighbourhoods.edge_statistics(graph, graph.candidates_with("weight"))
 
 
 def top_packages_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The three most starred packages of each topic."""
     graph = TableGraph.read(spark, folder)
-    tagged = within(graph.links("tagged"), graph.labelled("package"), "src")
-    candidates = within(tagged, graph.labelled("topic"), "dst")
+    candidates = graph.links("tagged", source="package", target="topic")
     stars = neighbourhoods.in_degrees(graph.links("stars"), "score")
     best = neighbourhoods.top_neighbours(candidates, stars, 3)
     return best.toDF("topic_id", "place", "package_id", "stargazers")
@@ -220,8 +219,8 @@ def match_colleague_pattern(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_packages(spark: SparkSession, folder: str) -> DataFrame:
     """Five packages for each person that those they follow have starred and they have not."""
     graph = TableGraph.read(spark, folder)
-    follows = within(graph.links("follows"), graph.labelled("person"), "src")
-    stars = within(graph.links("stars"), graph.labelled("package"), "dst")
+    follows = graph.links("follows", source="person")
+    stars = graph.links("stars", target="package")
     best = neighbourhoods.recommend(follows, stars, 5)
     return best.toDF("person_id", "place", "package_id", "score")
 

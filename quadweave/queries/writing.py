@@ -31,6 +31,8 @@ def _store_and_log(spark: SparkSession, folder: str) -> tuple[QuadStore, DataFra
 def content_after_log(store: QuadStore) -> DataFrame:
     """The content of the main graph, with the vertex ids that the log has minted shown as null."""
     content = scans.graph_content(store.graph(MAIN))
+    if write_log.APPLIED_CALLS not in store.snapshot.tables:
+        return content
     ledger = store.table(write_log.APPLIED_CALLS).dropna(subset="minted_vertex")
     minted = ledger.select(MAIN.namespaces.decode_vertex("minted_vertex").alias("vertex_id"))
     marked = mark_join(content, minted, "vertex_id", "is_minted")

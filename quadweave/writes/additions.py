@@ -16,15 +16,15 @@ from quadweave.writes.removals import property_pieces
 from quadweave.writes.single_values import attached_writes, overwrite
 
 
-def stored_labels(graph: StoredGraph, additions: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(vertex, label, seq): since when the stored types of `vertices` count as labels.
+def stored_labels(graph: StoredGraph, types: DataFrame, additions: DataFrame) -> DataFrame:
+    """(vertex, label, seq): since when some of a graph's `types` count as labels.
 
     A type of an undeclared class becomes a label when one of the `additions` declares the class.
     """
     role = F.lit(Role.VERTEX.term)
     times = steps.declaration_times(graph, additions.select(role, "label", "seq"))
     classes = times.where(F.col("role") == role).selectExpr("name AS label", "declared_at AS seq")
-    return join(semi_join(graph.types, vertices, "vertex"), classes, "label")
+    return join(types, classes, "label")
 
 
 def mark_added(additions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -36,20 +36,24 @@ def mark_added(additions: DataFrame, labels: DataFrame) -> DataFrame:
     return join(additions, first, keys).withColumn("is_added", is_first).drop("first_seq")
 
 
-def _write_values(graph: StoredGraph, writes: DataFrame) -> ChangeSet:
-    marked = materialize(steps.mark_cleared(graph, materialize(steps.mark_clearing(graph, writes))))
-    return steps.settle(graph, marked.selectExpr("*", "false AS removed", "false AS wiped"))
+def _write_values(graph: StoredGraph, writes: DataFrame) -> Outcome:
+    writes = materialize(steps.mark_clearing(graph, writes))
+    at_risk = semi_join(graph.triples, writes.where("clears"), ["s", "p"])
+    marked = materialize(steps.mark_cleared(graph, writes, at_risk))
+    changes = steps.settle(graph, marked.selectExpr("*", "false AS removed", "false AS wiped"))
+    return Outcome(changes, writes.select("seq", *TRIPLE))
 
 
 def add_vertices(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Run add_vertex calls. Reports them with `is_added`, which is false for duplicates."""
     calls = steps.in_first_life(calls)
-    report = materialize(mark_added(calls, stored_labels(graph, calls, calls)))
+    types = semi_join(graph.types, calls, "vertex")
+    report = materialize(mark_added(calls, stored_labels(graph, types, calls)))
     added = report.where("is_added")
     labels = inserting(
         encoding.label_triples(added), encoding.declarations(added, "label", Role.VERTEX)
     )
-    return Outcome(labels + _write_values(graph, steps.initial_value_steps(added)), report)
+    return Outcome(labels + _write_values(graph, steps.initial_value_steps(added)).changes, report)
 
 
 def add_edges(graph: StoredGraph, calls: DataFrame) -> Outcome:
@@ -86,9 +90,12 @@ def write_edges(graph: StoredGraph, edges: DataFrame, are_new: bool = False) ->
 
 
 def write_vertex_properties(graph: StoredGraph, calls: DataFrame) -> Outcome:
-    """Run set_vertex_property calls of any cardinality. Reports those whose vertex exists."""
+    """Run set_vertex_property calls of any cardinality.
+
+    Reports the `seq` and the written triple (s, p, o) of each call whose vertex exists.
+    """
     applied = graph.among_vertices(calls, "vertex")
-    return Outcome(_write_values(graph, steps.value_steps(steps.in_first_life(applied))), applied)
+    return _write_values(graph, steps.value_steps(steps.in_first_life(applied)))
 
 
 def replace_values(graph: StoredGraph, wanted: DataFrame) -> Outcome:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadweave.functions import terms
 from quadweave.graphs import encoding
+from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import semi_join
@@ -63,12 +64,11 @@ def drop_edges(graph: StoredGraph, edges: DataFrame) -> Outcome:
 
 def remove_edges(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Remove each edge whose id is an `element`. Reports the `edge_pieces`."""
-    ids = calls.select(F.col("element").alias("edge"))
-    return drop_edges(graph, materialize(semi_join(graph.edges, ids, "edge")))
+    named = NarrowedGraph(graph, calls.selectExpr("element AS id"))
+    return drop_edges(graph, materialize(named.edges))
 
 
 def remove_vertex_properties(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Remove each vertex property whose id is an `element`. Reports the `property_pieces`."""
-    ids = calls.select(F.col("element").alias("property"))
-    properties = materialize(semi_join(graph.vertex_properties, ids, "property"))
-    return _removal(property_pieces(graph, properties))
+    named = NarrowedGraph(graph, calls.selectExpr("element AS id"))
+    return _removal(property_pieces(graph, materialize(named.vertex_properties)))

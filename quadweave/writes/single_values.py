@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadweave.functions import names
 from quadweave.functions.columns import holds
 from quadweave.graphs import encoding
+from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize
@@ -55,9 +56,9 @@ def attached_writes(rows: DataFrame, owner: Column, retracts: Column, *carried:
     )
 
 
-def _write_annotations(
-    graph: StoredGraph, calls: DataFrame, owner_ids: DataFrame, role: Role
-) -> Outcome:
+def _write_annotations(graph: StoredGraph, calls: DataFrame, role: Role) -> Outcome:
+    named = NarrowedGraph(graph, calls.selectExpr("element AS id"))
+    owner_ids = named.edges.select("edge") if role is Role.EDGE_PROPERTY else named.property_ids
     applied = materialize(semi_join(calls, owner_ids.toDF("element"), "element"))
     writes = applied.selectExpr(
         "element AS s", "key AS p", "value AS o", "seq AS order", "op LIKE 'remove%' AS retracts"
@@ -68,12 +69,12 @@ def _write_annotations(
 
 def write_edge_properties(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Run set_edge_property and remove_edge_property calls. Reports those that named an edge."""
-    return _write_annotations(graph, calls, graph.edges.select("edge"), Role.EDGE_PROPERTY)
+    return _write_annotations(graph, calls, Role.EDGE_PROPERTY)
 
 
 def write_meta_properties(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Run set_meta_property and remove_meta_property calls. Reports those that named a property."""
-    return _write_annotations(graph, calls, graph.property_ids, Role.META_PROPERTY)
+    return _write_annotations(graph, calls, Role.META_PROPERTY)
 
 
 def write_variables(graphs: GraphFamily, calls: DataFrame) -> Outcome:

@@ -110,22 +110,19 @@ def mark_clearing(graph: StoredGraph, steps: DataFrame) -> DataFrame:
     return marked.withColumns({"is_declared": is_declared, "clears": clears}).drop("name")
 
 
-def mark_cleared(graph: StoredGraph, steps: DataFrame) -> DataFrame:
-    """Add the stored values of the cleared keys as steps, and mark all that a later write clears.
+def mark_cleared(graph: StoredGraph, steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add some `stored` triples as steps, and mark all steps that a later write has `cleared`.
 
     A list entry falls to any later clearing write, and a set value to a later single write of
     another value. Three writes per key decide both: the last set write, and the last single
     writes of the two most recent distinct values.
     """
-    clearing = steps.where("clears")
     spared = F.when(F.col("card") == "single", F.col("o")).alias("spared")
-    latest = clearing.groupBy(*SLOT, spared).agg(F.max("seq").alias("seq"))
+    latest = steps.where("clears").groupBy(*SLOT, spared).agg(F.max("seq").alias("seq"))
     deciding = top_per_group(latest, SLOT, [F.isnotnull("spared"), F.desc("seq")], 3)
     per_slot = deciding.groupBy(SLOT).agg(F.collect_list(F.struct("seq", "spared")).alias("writes"))
 
-    stored = semi_join(graph.triples, clearing, ["s", "p"]).withColumns(
-        {"seq": F.lit(BEFORE), "life": F.lit(BEFORE), "action": F.lit("stored")}
-    )
+    stored = stored.selectExpr("*", f"{BEFORE} AS seq", f"{BEFORE} AS life", "'stored' AS action")
     list_nodes = graph.list_values.withColumnRenamed("node", "o")
     candidates = mark_join(union_all(steps, stored), list_nodes, "o", "is_stored_entry")
     is_entry = F.col("is_stored_entry") | (~is_edge() & F.isnotnull("far"))

@@ -9,7 +9,7 @@ from quadweave import GraphConfig, QuadStore, StoredGraph
 from quadweave.graphs import extracts, stored
 from quadweave.jobs import edit, write_log
 from quadweave.operators import scans
-from quadweave.plans.scratch import materialize
+from quadweave.plans.scratch import GrowingTable
 from quadweave.queries.deployment import LAYOUTS, MAIN, stored_graph, working_store
 from quadweave.sources.tables import PAIR_LIST, read_table
 from quadweave.traversal import TraversalSource
@@ -123,16 +123,14 @@ def test_graph_and_predicates_are_filtered_in_the_scan(spark, odd_dir, capsys):
     assert any("EqualTo(p,graph:edgeLabel:owns)" in line for line in pushed)
 
 
-def test_a_small_batch_is_applied_without_shuffling_the_store(spark, odd_dir, monkeypatch, capsys):
-    def explained(triples):
-        triples.explain()
-        return materialize(triples)
-
-    monkeypatch.setattr(extracts, "materialize", explained)
+def test_a_small_batch_picks_its_triples_before_any_shuffle(spark, odd_dir, monkeypatch, capsys):
+    graph, add = stored_graph(spark, odd_dir), GrowingTable.add
+    monkeypatch.setattr(GrowingTable, "add", lambda table, part: part.explain() or add(table, part))
     named = frame(spark, [("<graph:vertexId:a>",)], "term string")
-    extracts.copy_around(stored_graph(spark, odd_dir), named)
+    extracts.copy_around(graph, named)
+    extracts.NarrowedGraph(graph, named.toDF("id")).edge_starts.explain()
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
-    assert plans and all(plan.index("Exchange hashpart") < plan.index("LeftSemi") for plan in plans)
+    assert [plan.index("Exchange hash") < plan.index("LeftSemi") for plan in plans] == [True] * 4
 
 
 def test_purging_changes_nothing_that_readers_see(spark, odd_dir):
