@@ -5,7 +5,7 @@ from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.session import build_session
 from quadweave.sources.snapshots import Snapshot
-from quadweave.sources.store import QuadStore
+from quadweave.store import QuadStore
 from quadweave.traversal import TraversalSource
 
 __all__ = [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.analytics.neighbourhoods import outranks, undirected, with_degrees
-from quadweave.operators.scans import tally
+from quadweave.plans.frames import tally
 from quadweave.plans.joins import join
 from quadweave.plans.scratch import LoopState, materialize, measure
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from quadweave.analytics.neighbourhoods import in_degrees, two_hops, without_loops
 from quadweave.functions import values
 from quadweave.graphs.base import PropertyGraph, incidences, within
-from quadweave.operators.scans import tally
-from quadweave.plans.frames import numbered_copies, union_all
+from quadweave.plans.frames import numbered_copies, tally, union_all
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.ordering import top_per_group, with_place
 from quadweave.plans.scratch import materialize, materialize_all

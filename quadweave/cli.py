@@ -21,8 +21,8 @@ from quadweave.queries.catalogue import QUERIES
 from quadweave.session import build_session
 from quadweave.sources.relational import RelationalMapping
 from quadweave.sources.snapshots import Snapshot, publish_output
-from quadweave.sources.store import QuadStore, read_store
 from quadweave.sources.tables import read_as_table, read_lines, read_table
+from quadweave.store import QuadStore, read_store
 from quadweave.streaming import activity, edges, mutations, statements
 from quadweave.streaming.feeds import FILES_PER_BATCH, read_feed
 
@@ -30,11 +30,17 @@ from quadweave.streaming.feeds import FILES_PER_BATCH, read_feed
 def _json(argument: str) -> Any:
     """JSON that is given in place, or the name of a local file that holds it."""
     is_inline = argument.lstrip().startswith(("{", "["))
-    return json.loads(argument if is_inline else Path(argument).read_text(encoding="utf-8"))
+    try:
+        return json.loads(argument if is_inline else Path(argument).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _graph_config(argument: str) -> GraphConfig:
-    return GraphConfig.from_dict(_json(argument))
+    try:
+        return GraphConfig.from_dict(_json(argument))
+    except TypeError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _required(summary: str, **settings: Any) -> dict[str, Any]:

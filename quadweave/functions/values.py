@@ -20,6 +20,7 @@ _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _FLOATING = rf"{_DECIMAL}(?:[eE]{_INTEGER})?|-?INF|NaN"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_SPAN = r"T(?=[0-9])(?:[0-9]++H)?(?:[0-9]++M)?(?:[0-9.]++S)?"
 _VALID_TEXT = {
     "byte": _INTEGER,
     "short": _INTEGER,
@@ -32,6 +33,7 @@ _VALID_TEXT = {
     "boolean": "true|false|1|0",
     "date": _DATE,
     "dateTime": _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?(?:Z|[+-][0-9]{2}:[0-9]{2})?",
+    "duration": rf"-?P(?=[0-9T])(?:[0-9]++D)?(?:{_TIME_SPAN})?",
     "base64Binary": r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?",
 }
 
@@ -99,6 +101,12 @@ def _in_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def _duration_text(span: Column) -> Column:
+    seconds = span.cast("interval second").cast("decimal(19,6)")
+    sign = F.when(seconds < 0, "-").otherwise("")
+    return F.concat(sign, F.lit("PT"), F.abs(seconds).cast("string"), F.lit("S"))
+
+
 def _base64_text(data: Column) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
 
@@ -129,6 +137,8 @@ def typed_text(value: ColumnOrName, data_type: T.DataType) -> tuple[str, Column]
             return "dateTime", _timestamp_text(value)
         case T.TimestampType():
             return "dateTime", _timestamp_text(_in_utc(value))
+        case T.DayTimeIntervalType():
+            return "duration", _duration_text(value)
         case T.BinaryType():
             return "base64Binary", _base64_text(value)
         case T.ArrayType(elementType=T.FloatType()):
@@ -168,6 +178,17 @@ def _read_timestamp(term: ColumnOrName) -> Column:
     return _in_utc(zoned.try_cast("timestamp_ltz"))
 
 
+def _read_duration(term: ColumnOrName) -> Column:
+    text = _valid_text(term, "duration")
+
+    def amount(unit: str) -> Column:
+        digits = F.concat(F.lit("0"), F.regexp_extract(text, rf"([0-9.]+){unit}", 1))
+        return digits.try_cast("decimal(19,6)")
+
+    seconds = amount("D") * 86400 + amount("H") * 3600 + amount("M") * 60 + amount("S")
+    return F.when(text.startswith("-"), -seconds).otherwise(seconds).try_cast("interval second")
+
+
 _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "term": column,
     "text": value_text,
@@ -187,6 +208,7 @@ _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "boolean": functools.partial(_cast, "boolean", "boolean"),
     "date": functools.partial(_cast, "date", "date"),
     "dateTime": _read_timestamp,
+    "duration": _read_duration,
     "base64Binary": lambda term: F.unbase64(_valid_text(term, "base64Binary")),
 }
 

@@ -96,6 +96,10 @@ class PropertyGraph:
         typed = values.read_as("value", reading).alias("value")
         return self.properties(key).select(*self.scope, "vertex", typed).dropna(subset="value")
 
+    def flagged(self, key: str) -> DataFrame:
+        """The `vertex` of each true boolean value of `key`."""
+        return self.values(key, "boolean").where("value").drop("value")
+
     def among_vertices(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows in which each of `columns` holds a vertex."""
         for name in columns:

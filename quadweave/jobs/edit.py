@@ -12,12 +12,12 @@ from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs.export import export_element_tables
 from quadweave.jobs.published import Published, with_net_change
 from quadweave.operators import maintenance, merging
-from quadweave.operators.scans import tally
+from quadweave.plans.frames import tally
 from quadweave.plans.joins import join, missing_from
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
 from quadweave.sources.snapshots import Snapshot, publish_output
-from quadweave.sources.store import QuadStore
+from quadweave.store import QuadStore
 from quadweave.traversal import TraversalSource
 from quadweave.traversal.chains import Chain, build_chain
 from quadweave.vocabulary import Role

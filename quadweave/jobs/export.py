@@ -15,12 +15,13 @@ from quadweave.graphs.tabular import TABLE_NAMES, TableGraph
 from quadweave.jobs.published import Published
 from quadweave.operators import conversions, scans
 from quadweave.operators.wide import WideColumn, wide_vertices
+from quadweave.plans.frames import tally
 from quadweave.plans.scratch import materialize
 from quadweave.sources.adjacency import format_adjacency
 from quadweave.sources.nquads import format_statements
 from quadweave.sources.quads import into_graph
 from quadweave.sources.snapshots import Snapshot, fresh_output, publish_output
-from quadweave.sources.store import QuadStore
+from quadweave.store import QuadStore
 from quadweave.vocabulary import Role
 
 
@@ -79,7 +80,7 @@ def convert_to_simple(graph: StoredGraph, name: str | None, location: str) -> Pu
     store = QuadStore.create(location, into_graph(triples, name))
     written = store.graph(replace(graph.config, graph=name, multi_edge=False))
     properties = written.with_role(Role.EDGE_PROPERTY).withColumnRenamed("s", "edge")
-    counts = scans.tally(["edge"], {"merged_edges": edge_ids, "properties": properties})
+    counts = tally(["edge"], {"merged_edges": edge_ids, "properties": properties})
     return Published(store, counts.where("merged_edges > 0").withColumnRenamed("edge", "edge_id"))
 
 

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quadweave.sources.store import QuadStore
+from quadweave.store import QuadStore
 
 
 class Published(NamedTuple):

@@ -9,7 +9,7 @@ from quadweave.graphs import encoding
 from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
-from quadweave.operators.scans import tally
+from quadweave.plans.frames import tally
 from quadweave.plans.joins import anti_join, semi_join
 from quadweave.plans.scratch import materialize, materialize_all
 from quadweave.sources.quads import TRIPLE

@@ -22,15 +22,6 @@ ANNOTATION_TABLES = {
 }
 
 
-def tally(keys: Sequence[str], counted: Mapping[str, DataFrame]) -> DataFrame:
-    """For each key, the number of rows that each named frame has for it; 0 for none."""
-    rows = union_all(
-        *[frame.select(*keys, F.lit(name).alias("counted")) for name, frame in counted.items()]
-    )
-    counts = [F.count_if(F.col("counted") == name).alias(name) for name in counted]
-    return rows.groupBy(*keys).agg(*counts)
-
-
 def with_label(graph: PropertyGraph, rows: DataFrame, vertex: str, label: str) -> DataFrame:
     """Repeat each row per label of its `vertex` column, with that label decoded in `label`."""
     decoded = graph.naming.decode(Role.VERTEX, "label")

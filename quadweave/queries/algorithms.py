@@ -7,7 +7,6 @@ from quadweave.analytics import communities, learning, paths, reachability, simi
 from quadweave.analytics.neighbourhoods import undirected
 from quadweave.graphs.tabular import TableGraph
 from quadweave.queries.deployment import CATALOG, LIB, stored_graph
-from quadweave.queries.traversals import flagged
 from quadweave.sources.tables import read_table
 
 PATH_TARGET = "person-0"
@@ -25,7 +24,7 @@ def _social_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 def simple_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The dependency paths of up to three hops that end at something deprecated."""
     graph = TableGraph.read(spark, folder)
-    found = paths.simple_paths(graph.edges_labelled("depends_on"), flagged(graph, "deprecated"), 3)
+    found = paths.simple_paths(graph.edges_labelled("depends_on"), graph.flagged("deprecated"), 3)
     return found.select(*paths.path_columns(["v0", "v1", "v2", "v3"]), "hops", "walks")
 
 

@@ -7,8 +7,8 @@ from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.scratch import new_location
 from quadweave.sources.quads import is_graph, read_quads
-from quadweave.sources.store import QuadStore
 from quadweave.sources.tables import table_path
+from quadweave.store import QuadStore
 
 GRAPHS = "http://graphs.example/"
 LIB = "http://vocab.example/lib#"

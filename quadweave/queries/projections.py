@@ -8,7 +8,7 @@ from quadweave.graphs.stored import StoredGraph
 from quadweave.jobs import edit, export
 from quadweave.operators import scans
 from quadweave.operators.wide import WideColumn
-from quadweave.plans.frames import union_all
+from quadweave.plans.frames import tally, union_all
 from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import (
     CATALOG,
@@ -73,7 +73,7 @@ def project_all_graphs(spark: SparkSession, folder: str) -> DataFrame:
         "vertices": tables["vertices"].select("g", "resource").distinct(),
     }
     others = ("edges", "vertex_properties", "edge_properties", "meta_properties", "variables")
-    return scans.tally(["g"], counted | {name: tables[name] for name in others})
+    return tally(["g"], counted | {name: tables[name] for name in others})
 
 
 def project_union_graph(spark: SparkSession, folder: str) -> DataFrame:

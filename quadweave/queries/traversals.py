@@ -9,7 +9,7 @@ from quadweave.graphs.subgraph import table_subgraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export
 from quadweave.operators import scans, wide
-from quadweave.plans.frames import union_all
+from quadweave.plans.frames import tally, union_all
 from quadweave.plans.joins import anti_join
 from quadweave.plans.ordering import with_place
 from quadweave.plans.scratch import new_location
@@ -42,11 +42,6 @@ def _traversal(spark: SparkSession, folder: str) -> TraversalSource:
     return TraversalSource(TableGraph.read(spark, folder))
 
 
-def flagged(graph: TableGraph, key: str) -> DataFrame:
-    """Each `vertex` with a true boolean value of `key`."""
-    return graph.values(key, "boolean").where("value").select("vertex")
-
-
 def two_hop_group_count(spark: SparkSession, folder: str) -> DataFrame:
     """Where each region's equipment is hosted: walks from accounts over devices to sites."""
     graph = stored_graph(spark, folder)
@@ -192,16 +187,16 @@ def union_optional_walk(spark: SparkSession, folder: str) -> DataFrame:
 def where_not_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The packages that others need but that are deprecated or that nobody looks after."""
     graph = TableGraph.read(spark, folder)
-    maintains = anti_join(graph.links("maintains"), flagged(graph, "suspended").toDF("src"), "src")
+    maintains = anti_join(graph.links("maintains"), graph.flagged("suspended").toDF("src"), "src")
     depends = neighbourhoods.without_loops(graph.links("depends_on"))
     facts = {
         "package": graph.labelled("package"),
         "archived": graph.labelled("archived"),
         "dependents": depends.selectExpr("dst AS vertex"),
         "maintainers": maintains.selectExpr("dst AS vertex"),
-        "deprecations": flagged(graph, "deprecated"),
+        "deprecations": graph.flagged("deprecated"),
     }
-    needed = scans.tally(["vertex"], facts).where("package > 0 AND archived = 0 AND dependents > 0")
+    needed = tally(["vertex"], facts).where("package > 0 AND archived = 0 AND dependents > 0")
     return needed.selectExpr(
         "vertex AS package_id",
         "dependents",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, write_log
 from quadweave.operators import scans
+from quadweave.plans.frames import tally
 from quadweave.plans.joins import mark_join
 from quadweave.queries.deployment import (
     CATALOG,
@@ -16,8 +17,8 @@ from quadweave.queries.deployment import (
     as_term_texts,
     working_store,
 )
-from quadweave.sources.store import QuadStore
 from quadweave.sources.tables import read_table
+from quadweave.store import QuadStore
 from quadweave.writes.calls import refused_calls
 
 # The start of July 2024 in epoch seconds.
@@ -122,7 +123,7 @@ def purge_orphan_triples(spark: SparkSession, folder: str) -> DataFrame:
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store without repeats and grouped by predicate, and count each graph's rows."""
     store = working_store(spark, folder)
-    return scans.tally(["g"], {"rows_before": store.quads(), "rows_after": store.compact().quads()})
+    return tally(["g"], {"rows_before": store.quads(), "rows_after": store.compact().quads()})
 
 
 def expire_old_edges(spark: SparkSession, folder: str) -> DataFrame:

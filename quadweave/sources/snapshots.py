@@ -17,8 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quadweave.files import Folder
 from quadweave.plans.frames import concurrently
-from quadweave.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
 

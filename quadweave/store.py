@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadweave.config import GraphConfig, StoreConfig
+from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.joins import join, mark_join, missing_from, semi_join
-from quadweave.sources.files import Folder
 from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, to_columns
 from quadweave.sources.snapshots import Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
@@ -62,9 +62,8 @@ class QuadStore:
 
     @classmethod
     def _starting_from(cls, snapshot: Snapshot, paths: list[str]) -> QuadStore:
-        files = TableFiles(
-            StructType.fromDDL(SCHEMAS["quads"]).jsonValue(), dict.fromkeys(paths, 0)
-        )
+        schema = StructType.fromDDL(SCHEMAS["quads"]).jsonValue()
+        files = TableFiles(schema, dict.fromkeys(paths, 0))
         return cls(replace(snapshot, tables={_QUADS: files}, notes={"repeats": bool(paths)}))
 
     @classmethod
@@ -72,6 +71,16 @@ class QuadStore:
         """Publish distinct `quads` as the whole content of the store at `location`."""
         return cls(fresh_output(quads.sparkSession, location))._rewrite(quads, reports)
 
+    @property
+    def version(self) -> int:
+        """The number of this version; 0 before the first publish."""
+        return self.snapshot.version
+
+    @property
+    def last_edit(self) -> int:
+        """The latest version that changed any quads, which compaction does not."""
+        return self.snapshot.notes.get("last_edit", 0)
+
     @property
     def has_repeats(self) -> bool:
         """Whether a quad may have several rows, as it may in a seed table."""
@@ -155,23 +164,15 @@ class QuadStore:
         earlier = self.snapshot.at(version)
         content = {n: files for n, files in earlier.tables.items() if n in (_QUADS, _CHANGES)}
         tables = {**self.snapshot.without(_CHANGES).tables, **content}
-        notes = {**self.snapshot.notes, "repeats": earlier.notes["repeats"]}
+        notes = {"repeats": earlier.notes["repeats"], "last_rewind": self.version + 1}
+        notes = {**self.snapshot.notes, **notes}
         return QuadStore(replace(self.snapshot, tables=tables, notes=notes))
 
-    @property
-    def last_edit(self) -> int:
-        """The latest version that changed any quads, which compaction does not."""
-        return self.snapshot.notes.get("last_edit", 0)
-
-    @property
-    def version(self) -> int:
-        """The number of this version; 0 before the first publish."""
-        return self.snapshot.version
-
     def changes_since(self, earlier: QuadStore) -> DataFrame:
         """The net change (g, change, s, p, o) that `apply` has made to an earlier version."""
-        if self.snapshot.tables[_QUADS] != earlier.snapshot.tables[_QUADS]:
-            raise ValueError("the quads table was rewritten between these versions")
+        was_rewound = self.snapshot.notes.get("last_rewind", 0) > earlier.version
+        if was_rewound or self.snapshot.tables[_QUADS] != earlier.snapshot.tables[_QUADS]:
+            raise ValueError("the store was rewritten or rewound between these versions")
         recent = _keyed(self._latest_change_per_quad().where(F.col("version") > earlier.version))
         held = semi_join(_keyed(earlier.quads()), recent, _KEYED_QUAD)
         marked = mark_join(recent, held, _KEYED_QUAD, "was_held")

@@ -8,7 +8,7 @@ from quadweave.plans.scratch import materialize
 from quadweave.sources.nquads import broken_lines, parse_statements
 from quadweave.sources.quads import QUAD
 from quadweave.sources.snapshots import Snapshot
-from quadweave.sources.store import QuadStore
+from quadweave.store import QuadStore
 from quadweave.streaming.feeds import Notes, start_batches
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quadweave.sources.quads import into_graph
-from quadweave.sources.store import QuadStore
 from quadweave.sources.tables import SCHEMAS
+from quadweave.store import QuadStore
 
 
 def arrow_table(rows, schema):

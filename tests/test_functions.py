@@ -8,7 +8,7 @@ import struct
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DayTimeIntervalType, DoubleType
+from pyspark.sql.types import DataType, DoubleType, NullType
 
 from quadweave.functions import names, syntax, terms, values
 from quadweave.sources.nquads import broken_lines, parse_statements
@@ -102,6 +102,7 @@ def test_fresh_nodes_are_distinct_repeatable_uuids(spark):
         ("decimal(12,10)", [decimal.Decimal("-1.25"), decimal.Decimal("1E-10")]),
         ("date", [datetime.date(2024, 2, 29)]),
         ("timestamp_ntz", [datetime.datetime(2025, 3, 9, 2, 30, 0, 120)]),
+        ("interval day to second", [datetime.timedelta(3, 5), -datetime.timedelta(microseconds=1)]),
         ("binary", [bytes(range(256)), b""]),
     ],
 )
@@ -112,6 +113,16 @@ def test_typed_values_survive_as_literals(spark, spark_type, samples):
     assert evaluate(spark, literals, "string", values.read_as("x", reading)) == [*samples, None]
 
 
+def test_other_spellings_of_moments_and_spans_are_read(spark):
+    texts = ["2024-01-01T12:00:00", "2024-01-01T13:30:00+01:30", "2024-13-01T12:00:00"]
+    moments = [model.literal(text, "xsd:dateTime") for text in texts]
+    noon = datetime.datetime(2024, 1, 1, 12)
+    assert evaluate(spark, moments, "string", values.read_as("x", "dateTime")) == [noon, noon, None]
+    spans = [model.literal(text, "xsd:duration") for text in ("P1DT2H3M", "P1M", "PT")]
+    span = datetime.timedelta(days=1, hours=2, minutes=3)
+    assert evaluate(spark, spans, "string", values.read_as("x", "duration")) == [span, None, None]
+
+
 def test_instants_and_collections_get_one_spelling(spark):
     instant = datetime.datetime(2024, 11, 3, 6, 30, tzinfo=datetime.UTC)
     for spark_type, value, expected in [
@@ -133,7 +144,7 @@ def test_doubles_get_the_fewest_digits(spark):
 
 def test_unknown_types_are_refused(spark):
     with pytest.raises(TypeError, match="cannot hold"):
-        values.typed_text("x", DayTimeIntervalType())
+        values.typed_text("x", NullType())
     with pytest.raises(ValueError, match="unknown type"):
         values.read_as("x", "colour")
 

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from quadweave import QuadStore, Snapshot
 from quadweave.sources import snapshots
 from quadweave.sources.snapshots import ConcurrentPublishError, publish_output
-from quadweave.sources.store import read_store
+from quadweave.store import read_store
 from quadweave.writes.changes import deleting, inserting
 from tests.support.rows import bag, frame, triples_frame
 
