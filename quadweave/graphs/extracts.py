@@ -19,9 +19,14 @@ def _by_predicate(triples: DataFrame) -> DataFrame:
     return triples.sortWithinPartitions(F.xxhash64("p"))
 
 
-def whole_copy(graph: StoredGraph) -> StoredGraph:
-    """The same graph, ready to be read in full. One from a compact store already is."""
-    return graph.over(materialize(_by_predicate(graph.triples))) if graph.has_repeats else graph
+def copy_all(graph: StoredGraph) -> StoredGraph:
+    """A working copy of the whole graph."""
+    return graph.over(materialize(_by_predicate(graph.triples)))
+
+
+def for_full_read(graph: StoredGraph) -> StoredGraph:
+    """`copy_all`, unless the graph is from a compact store and therefore as good as a copy."""
+    return copy_all(graph) if graph.has_repeats else graph
 
 
 def _anchor(term: str) -> Column:
@@ -70,9 +75,8 @@ class NarrowedGraph(StoredGraph):
     def with_role(self, role: Role) -> DataFrame:
         triples, wanted = self._whole.with_role(role), self._wanted
         if role in (Role.EDGE, Role.VERTEX_PROPERTY):
-            return semi_join(
-                triples.withColumn("id", terms.quoted()), wanted, wanted.columns
-            ).drop("id")
+            with_ids = triples.withColumn("id", terms.quoted())
+            return semi_join(with_ids, wanted, wanted.columns).drop("id")
         if role in (Role.EDGE_PROPERTY, Role.META_PROPERTY) and "id" in wanted.columns:
             return semi_join(triples, wanted.selectExpr("id AS s"), "s")
         return triples

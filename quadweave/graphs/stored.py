@@ -13,12 +13,13 @@ Only declarations give roles, so other triples can lie beside the graph and stay
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.config import GraphConfig, StoreConfig
-from quadweave.functions import terms
+from quadweave.functions import terms, values
 from quadweave.functions.columns import ColumnOrName, reusable
 from quadweave.graphs.base import PropertyGraph
 from quadweave.plans.joins import join, semi_join
@@ -207,6 +208,14 @@ class StoredGraph(PropertyGraph):
         """(holder, key, value) for every variable triple."""
         return self._owned(Role.VARIABLE, self.variable_holders, "holder")
 
+    def variable(self, key: str, reading: str = "text") -> Any:
+        """The value of one variable, or None. Raises ValueError if there is no single answer."""
+        chosen = self.variables.where(self.is_named(Role.VARIABLE, F.col("key"), key))
+        found = chosen.select(values.read_as("value", reading)).take(2)
+        if len(found) > 1 or len(self.variable_holders.take(2)) > 1:
+            raise ValueError(f"the graph has several variables resources or values of {key!r}")
+        return found[0][0] if found else None
+
 
 class _NamingPerGraph:
     """Encodes and decodes each row by the namespaces of its own graph."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadweave.config import GraphConfig
 from quadweave.functions import syntax
 from quadweave.graphs.base import PropertyGraph
-from quadweave.graphs.extracts import whole_copy
+from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TABLE_NAMES, TableGraph
 from quadweave.jobs.published import Published
@@ -30,7 +30,7 @@ def export_element_tables(graph: StoredGraph, location: str) -> Snapshot:
 
     Annotations look their owners up in the written tables, so no element is computed twice.
     """
-    tables = scans.unchecked_tables(whole_copy(graph))
+    tables = scans.unchecked_tables(for_full_read(graph))
     owners = {name: rows for name, rows in tables.items() if name not in scans.ANNOTATION_TABLES}
     staged = fresh_output(graph.triples.sparkSession, location).stage(owners)
     return staged.publish(scans.checked_annotations(tables | staged.all_tables()))
@@ -53,7 +53,7 @@ def export_statements(quads: DataFrame, location: str, full_iris: bool = False)
 
 def export_adjacency(graph: StoredGraph, location: str) -> Snapshot:
     """Publish a graph as adjacency JSON, in the text files of table `lines`."""
-    return _export_lines(format_adjacency(whole_copy(graph)), location)
+    return _export_lines(format_adjacency(for_full_read(graph)), location)
 
 
 def export_wide_tables(
@@ -76,7 +76,7 @@ def convert_to_simple(graph: StoredGraph, name: str | None, location: str) -> Pu
 
     Reports each new `edge_id` with its merged_edges and its number of properties.
     """
-    triples, edge_ids = conversions.to_simple_edges(whole_copy(graph))
+    triples, edge_ids = conversions.to_simple_edges(for_full_read(graph))
     store = QuadStore.create(location, into_graph(triples, name))
     written = store.graph(replace(graph.config, graph=name, multi_edge=False))
     properties = written.with_role(Role.EDGE_PROPERTY).withColumnRenamed("s", "edge")
@@ -103,5 +103,5 @@ def migrate_graph(graph: StoredGraph, target: GraphConfig, location: str) -> Qua
     """Publish a graph under the name and the namespaces of `target`, in a store of its own."""
     if target.multi_edge != graph.config.multi_edge:
         raise ValueError("migrating keeps the edge mode; convert the graph first")
-    triples = conversions.migrate_namespaces(whole_copy(graph), target.namespaces)
+    triples = conversions.migrate_namespaces(for_full_read(graph), target.namespaces)
     return QuadStore.create(location, into_graph(triples, target.graph))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadweave.functions import values
 from quadweave.graphs import encoding
 from quadweave.graphs.base import PropertyGraph, incidences
-from quadweave.graphs.extracts import whole_copy
+from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, semi_join
@@ -172,7 +172,7 @@ def elements_by_content(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def graph_content(graph: StoredGraph) -> DataFrame:
     """`elements_by_content` straight from the triples."""
-    return elements_by_content(unchecked_tables(whole_copy(graph)))
+    return elements_by_content(unchecked_tables(for_full_read(graph)))
 
 
 def element_triples(graph: StoredGraph) -> DataFrame:

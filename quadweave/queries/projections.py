@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadweave.config import GraphConfig, Namespaces
-from quadweave.graphs.extracts import whole_copy
+from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import StoredGraph
 from quadweave.jobs import edit, export
 from quadweave.operators import scans
@@ -66,7 +66,7 @@ def expose_rdf_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_all_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every graph of the store in one set of tables, and count each graph's elements."""
-    graphs = whole_copy(all_graphs(spark, folder))
+    graphs = for_full_read(all_graphs(spark, folder))
     tables = export.export_element_tables(graphs, new_location(spark, "tables")).all_tables()
     counted = {
         "triples": named_by_graph(graphs.triples),

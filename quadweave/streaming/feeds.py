@@ -30,7 +30,7 @@ def read_feed(
 
 
 def backfill_feed(spark: SparkSession, path: str, table: str, batches: int) -> DataFrame:
-    """A finished table as a stream of about `batches` batches, to catch a streaming job up.
+    """A finished table as a stream of `batches` batches or a few more, to catch a job up.
 
     A stream takes whole files, so a table with too few of them is first copied into smaller ones.
     """
@@ -39,7 +39,8 @@ def backfill_feed(spark: SparkSession, path: str, table: str, batches: int) -> D
         path = new_location(spark, "backfill")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
     files = len(read_as_table(spark, path, table).inputFiles())
-    return read_feed(spark, path, table, max(files // batches, 1))
+    most_per_batch = (files - 1) // max(batches - 1, 1)
+    return read_feed(spark, path, table, max(min(math.ceil(files / batches), most_per_batch), 1))
 
 
 def start_batches(

@@ -160,7 +160,8 @@ class ModelGraph:
         return (self.objects(o, "rdf:value") or [o]) if is_property else []
 
     def holders(self):
-        return [s for s, p, o in self.triples if (p, o) == ("rdf:type", "<graph:Variables>")]
+        types = ((s, objects.get("rdf:type", ())) for s, objects in self._objects.items())
+        return [s for s, classes in types if "<graph:Variables>" in classes]
 
     def vertex(self, vertex_id):
         if self.names.vertex_id and UUID.fullmatch(vertex_id):

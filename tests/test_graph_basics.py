@@ -11,9 +11,12 @@ from quadweave.jobs import edit, write_log
 from quadweave.operators import scans
 from quadweave.plans.scratch import GrowingTable
 from quadweave.queries.deployment import LAYOUTS, MAIN, stored_graph, working_store
+from quadweave.queries.writing import content_after_log
 from quadweave.sources.tables import PAIR_LIST, read_table
 from quadweave.traversal import TraversalSource
-from tests.support.rows import bag, frame
+from tests.support.model import ModelGraph, live, triples_of
+from tests.support.odd_tables import TENANT
+from tests.support.rows import bag, frame, records
 from tests.support.scenarios import pair
 
 
@@ -42,13 +45,18 @@ def session(spark, tmp_path):
 
 def test_variables(session):
     session.write("set_variable", prop_key="test", value_type="boolean", value_text="true")
-    assert bag(scans.element_tables(session.graph)["variables"]) == bag(
-        [("test", '"true"^^<xsd:boolean>')]
-    )
+    assert session.graph.variable("test", "boolean") is True
+    listed = scans.element_tables(session.graph)["variables"]
+    assert bag(listed) == bag([("test", '"true"^^<xsd:boolean>')])
     session.write("remove_variable", prop_key="test")
     assert (session.graph.variables.count(), session.graph.variable_holders.count()) == (0, 1)
 
 
+def test_a_variable_without_a_single_answer_is_an_error(spark, odd_dir):
+    with pytest.raises(ValueError, match="several"):
+        stored_graph(spark, odd_dir, GraphConfig(TENANT)).variable("source")
+
+
 def test_a_vertex_gets_an_id_and_a_label_and_can_be_removed(session):
     session.write("add_vertex")
     [vertex] = scans.scan_vertices(session.graph).collect()
@@ -133,6 +141,16 @@ def test_a_small_batch_picks_its_triples_before_any_shuffle(spark, odd_dir, monk
     assert [plan.index("Exchange hash") < plan.index("LeftSemi") for plan in plans] == [True] * 4
 
 
+def test_a_short_log_on_a_large_store_gives_the_same_as_the_model(spark, odd_dir):
+    log = [
+        row for row in records(odd_dir, "mutations") if row["seq"] < 150 or row["op"] == "commit"
+    ]
+    expected = ModelGraph(triples_of(records(odd_dir, "quads"), MAIN.graph))
+    expected.run(live(log, MAIN.graph))
+    store = write_log.apply_log(working_store(spark, odd_dir), frame(spark, log, "mutations"), MAIN)
+    assert bag(content_after_log(store)) == expected.content()
+
+
 def test_purging_changes_nothing_that_readers_see(spark, odd_dir):
     store = working_store(spark, odd_dir)
     purged, deleted = edit.purge_orphans(store, MAIN)

@@ -155,6 +155,15 @@ def test_relational_rows_become_typed_elements(spark, tmp_path):
     assert bag(store.table("quarantine").select("problems")) == bag([[["dangling_target"]]] * 2)
 
 
+def test_a_rerun_of_a_load_writes_the_same_nodes_however_it_is_partitioned(
+    spark, settings, odd_dir, tmp_path
+):
+    first = load.load_tables(TableGraph.read(spark, odd_dir), str(tmp_path), CONFIG)
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    second = load.load_tables(TableGraph.read(spark, odd_dir), str(tmp_path), CONFIG)
+    assert second.version == 2 and bag(second.quads()) == bag(first.quads())
+
+
 def test_a_second_upsert_finds_nothing_to_do(spark, odd_dir):
     source = TableGraph.read(spark, odd_dir)
     once, _ = edit.upsert_vertices(working_store(spark, odd_dir), MAIN, source)

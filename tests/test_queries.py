@@ -1,15 +1,18 @@
 """Every ready-made query against its SQL or a brute-force check, on given and on odd tables."""
 
 import functools
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from quadweave.queries.catalogue import QUERIES
 from quadweave.queries.sql import equivalent_sql, has_equivalent_sql
 from tests.support import expectations
-from tests.support.rows import bag, in_background, selected
+from tests.support.rows import arrow_table, bag, in_background, records, selected
 
 # Their accuracy can only be measured on tables with enough held-out rows.
 LEARNED = ("classify_bot_accounts", "predict_links", "vertex_embeddings", "approx_reach")
@@ -53,5 +56,29 @@ def test_query(results, folder_of, case):
         getattr(expectations, name)(rows, folder)
 
 
+def flip_later_verdicts(row):
+    is_held_out = row["is_bot"] is not None and row["reviewed_at"] >= datetime(2026, 1, 11)
+    return row | {"is_bot": not row["is_bot"]} if is_held_out else row
+
+
+def reverse_later_edges(row):
+    is_held_out = row["created_at"] is None or row["created_at"] >= datetime(2025, 10, 1)
+    return row | {"src": row["dst"], "dst": row["src"]} if is_held_out else row
+
+
+@pytest.mark.parametrize(
+    "name, table, change",
+    [
+        ("classify_bot_accounts", "account_reviews", flip_later_verdicts),
+        ("predict_links", "graph_edges", reverse_later_edges),
+    ],
+)
+def test_models_do_not_see_held_out_rows(spark, odd_dir, tmp_path, name, table, change):
+    changed = str(shutil.copytree(odd_dir, tmp_path / "changed"))
+    rows = arrow_table(map(change, records(odd_dir, table)), table)
+    pq.write_table(rows, f"{changed}/{table}.parquet")
+    assert bag(QUERIES[name](spark, changed)) == bag(QUERIES[name](spark, odd_dir))
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

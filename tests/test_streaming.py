@@ -2,16 +2,20 @@
 
 import datetime
 import itertools
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quadweave import GraphConfig, QuadStore, Snapshot
+from quadweave.queries.deployment import MAIN
+from quadweave.queries.streams import stream_mutation_log
 from quadweave.streaming import activity, edges, mutations, statements
 from quadweave.streaming.feeds import read_feed, start_batches
 from quadweave.writes.changes import inserting
-from tests.support.rows import arrow_table, bag, store_of, triples_frame
+from tests.support.model import ModelGraph, triples_of
+from tests.support.rows import arrow_table, bag, records, store_of, triples_frame
 from tests.support.scenarios import call
 
 CONFIG = GraphConfig("g")
@@ -97,6 +101,13 @@ def test_calls_move_to_the_outcome_of_their_transaction(deliver, location):
     assert arrive(second, call(201, "commit", "g")) == bag([(hour, "touch", 2, 0, 0)])
 
 
+def test_an_empty_log_leaves_the_graph_as_it_is(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/quads.parquet", tmp_path)
+    pq.write_table(arrow_table([], "mutations"), tmp_path / "mutations.parquet")
+    before = ModelGraph(triples_of(records(odd_dir, "quads"), MAIN.graph))
+    assert bag(stream_mutation_log(spark, str(tmp_path))) == before.content()
+
+
 def test_late_calls_take_their_place(spark, deliver, location):
     store_of(spark, location, [], "g")
 
