@@ -5,7 +5,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.analytics.neighbourhoods import in_degrees, two_hops, without_loops
+from quadweave.analytics.neighbourhoods import in_degrees, without_loops
+from quadweave.analytics.two_hops import HUB_DEGREE, TwoHopPairs
 from quadweave.functions import values
 from quadweave.graphs.base import PropertyGraph, incidences, within
 from quadweave.plans.frames import numbered_copies, tally, union_all
@@ -84,31 +85,38 @@ def classify_vertices(
     return model.transform(table).select("vertex", F.round("prediction", 6).alias("score"))
 
 
-def predict_links(vertices: DataFrame, links: DataFrame, count: int) -> DataFrame:
+def predict_links(
+    vertices: DataFrame, links: DataFrame, count: int, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """(src, place, dst, score): for each of `vertices` with a link, `count` others to link to.
 
     A pair is described by whether the reverse link exists and by how many two-link paths join it.
     The model is the share of such pairs that are linked already. It is combined with the target's
     popularity, and popular vertices fill up the lists, so each is as long as it can be.
     """
-    vertices, links = materialize_all(vertices, links)
-    population = max(vertices.count(), 1)
+    vertices, all_links = materialize_all(vertices, links)
+    links, population = without_loops(all_links), max(vertices.count(), 1)
     popularity = vertices.join(in_degrees(links, "sources"), "vertex", "left").fillna(0, "sources")
     ranked = with_place(popularity, [F.desc("sources"), "vertex"]).selectExpr(
-        "vertex AS dst", "place", f"sources / (sources + {population}) AS prior"
+        "vertex AS dst", "place AS rank", f"sources / (sources + {population}) AS prior"
     )
+    ranked = materialize(ranked)
 
-    seekers = within(links.groupBy("src").count(), vertices, "src")
+    seekers = within(all_links.groupBy("src").count(), vertices, "src")
     depths = seekers.withColumn("count", F.least(F.col("count") + count + 1, F.lit(population)))
+    hops = TwoHopPairs(links, join(links, ranked, "dst"), hub_degree)
     signals = {
         "linked": links,
         "reverse": links.selectExpr("dst AS src", "src AS dst"),
-        "paths": two_hops(links, links).where("via NOT IN (src, dst)"),
-        "popular": join(numbered_copies(depths, "count", "place"), ranked, "place"),
+        "paths": hops.listed,
+        "popular": join(numbered_copies(depths, "count", "rank"), ranked, "rank"),
+        "popular_behind_hub": hops.first_behind_hubs(["rank"], count + 1, spare=links),
     }
-    described = semi_join(without_loops(tally(["src", "dst"], signals)), seekers, "src")
+    described = hops.mark(semi_join(without_loops(tally(["src", "dst"], signals)), seekers, "src"))
     pairs = materialize(
-        join(described, ranked, "dst").withColumn("paths", F.ceil(F.log2(F.col("paths") + 1)))
+        join(described, ranked, "dst").withColumn(
+            "paths", F.expr("ceil(log2(1 + paths + via_hub))")
+        )
     )
 
     evidence = ["reverse", "paths"]

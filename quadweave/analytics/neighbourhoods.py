@@ -1,14 +1,12 @@
-"""Measures of what lies one or two edges from each vertex."""
+"""Measures of what lies one edge from each vertex."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.graphs.base import PropertyGraph, incidences, within
+from quadweave.graphs.base import PropertyGraph, incidences
 from quadweave.operators.scans import with_label
-from quadweave.plans.frames import union_all
-from quadweave.plans.joins import fan_out_join, join
+from quadweave.plans.joins import join
 from quadweave.plans.ordering import top_per_group
-from quadweave.plans.scratch import materialize, materialize_all
 from quadweave.vocabulary import Role
 
 
@@ -119,81 +117,3 @@ def sample_edges(edges: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """
     drawn = top_per_group(edges, ["src"], [F.xxhash64(F.lit(seed), "edge"), "edge"], count)
     return drawn.join(edges.groupBy("src").agg(F.count("*").alias("out_degree")), "src")
-
-
-def two_hops(first: DataFrame, second: DataFrame) -> DataFrame:
-    """(src, via, dst) for each link of `first` that one of `second` continues; both written."""
-    return fan_out_join(
-        first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via"
-    )
-
-
-def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """Per `src`: its two-edge walks, the other vertices they reach, and those that are new."""
-    links = materialize(link_counts(edges))
-    walks = two_hops(links, links.withColumnRenamed("parallel", "onward")).selectExpr(
-        "src", "dst", "parallel * onward AS walks", "false AS is_direct"
-    )
-    ends = (
-        walks.union(links.selectExpr("src", "dst", "0", "true"))
-        .groupBy("src", "dst")
-        .agg(F.sum("walks").alias("walks"), F.max("is_direct").alias("is_direct"))
-    )
-    is_reached = (F.col("walks") > 0) & (F.col("src") != F.col("dst"))
-    return ends.groupBy("src").agg(
-        F.sum("walks").alias("walks"),
-        F.count_if(is_reached).alias("reached"),
-        F.count_if(is_reached & ~F.col("is_direct")).alias("newly_reached"),
-    )
-
-
-def two_hop_group_count(
-    graph: PropertyGraph, start_label: str, first_label: str, second_label: str, key: str
-) -> DataFrame:
-    """(start_group, end_group, walks, starts) for the walks along two edge labels.
-
-    A vertex's group is its smallest literal of `key`. A walk counts once per pair of labels of its
-    second and third vertex. The second hop is summed per group before the hops are joined, so the
-    walks through a hub are multiplied instead of listed.
-    """
-    groups = graph.values(key, "literal").groupBy("vertex").agg(F.min("value"))
-    label_counts = graph.labels.groupBy("vertex").count()
-
-    def hop(label: str) -> DataFrame:
-        chosen = graph.edge_candidates.where(graph.is_named(Role.EDGE, F.col("label"), label))
-        return join(chosen, label_counts.toDF("dst", "labels"), "dst")
-
-    onward = (
-        join(hop(second_label), groups.toDF("dst", "end_group"), "dst", "left")
-        .groupBy(F.col("src").alias("via"), "end_group")
-        .agg(F.sum("labels").alias("onward"))
-    )
-    first = within(hop(first_label), graph.labelled(start_label), "src")
-    per_start = (
-        join(first.withColumnRenamed("dst", "via"), onward, "via")
-        .groupBy("src", "end_group")
-        .agg(F.sum(F.col("labels") * F.col("onward")).alias("walks"))
-    )
-    return (
-        join(per_start, groups.toDF("src", "start_group"), "src", "left")
-        .groupBy("start_group", "end_group")
-        .agg(F.sum("walks").alias("walks"), F.count("*").alias("starts"))
-    )
-
-
-def recommend(trusts: DataFrame, likes: DataFrame, count: int) -> DataFrame:
-    """(src, place, dst, score): what most of those that a vertex trusts like, and it does not."""
-    trusts, likes = materialize_all(without_loops(trusts), likes)
-    votes = union_all(two_hops(trusts, likes), likes)
-    scores = votes.groupBy("src", "dst").agg(
-        F.count("via").alias("score"), F.bool_or(F.isnull("via")).alias("is_liked")
-    )
-    best = top_per_group(scores.where("NOT is_liked"), ["src"], [F.desc("score"), "dst"], count)
-    return best.select("src", "place", "dst", "score")
-
-
-def co_occurrences(links: DataFrame) -> DataFrame:
-    """(src, dst, shared) with src < dst, for vertices that `shared` vertices both link to."""
-    links = materialize(links)
-    pairs = two_hops(links.selectExpr("dst AS src", "src AS dst"), links).where("src < dst")
-    return pairs.groupBy("src", "dst").agg(F.count("*").alias("shared"))

@@ -5,7 +5,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.analytics.neighbourhoods import in_degrees, two_hops, without_loops
+from quadweave.analytics.neighbourhoods import in_degrees, without_loops
+from quadweave.analytics.two_hops import two_hops
 from quadweave.functions.columns import holds
 from quadweave.graphs.base import within
 from quadweave.plans.frames import union_all

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from quadweave.analytics.neighbourhoods import co_occurrences
 from quadweave.analytics.page_rank import page_rank
+from quadweave.analytics.two_hops import co_occurrences
 from quadweave.config import GraphConfig
 from quadweave.functions import names, pairs, terms, values
 from quadweave.graphs.tabular import TableGraph

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadweave.analytics import neighbourhoods, paths, periods
+from quadweave.analytics import neighbourhoods, paths, periods, two_hops
 from quadweave.graphs.base import within
 from quadweave.graphs.subgraph import table_subgraph
 from quadweave.graphs.tabular import TableGraph
@@ -45,7 +45,7 @@ def _traversal(spark: SparkSession, folder: str) -> TraversalSource:
 def two_hop_group_count(spark: SparkSession, folder: str) -> DataFrame:
     """Where each region's equipment is hosted: walks from accounts over devices to sites."""
     graph = stored_graph(spark, folder)
-    counts = neighbourhoods.two_hop_group_count(graph, "account", "owns", "hosted_at", "region")
+    counts = two_hops.two_hop_group_count(graph, "account", "owns", "hosted_at", "region")
     return counts.toDF("account_region", "site_region", "walks", "accounts")
 
 
@@ -154,7 +154,7 @@ def sample_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many vertices each follower reaches in two hops, beside the raw number of walks."""
     follows = TableGraph.read(spark, folder).edges_labelled("follows")
-    return neighbourhoods.two_hop_reach(follows).withColumnRenamed("src", "vertex_id")
+    return two_hops.two_hop_reach(follows).withColumnRenamed("src", "vertex_id")
 
 
 def contact_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def recommend_packages(spark: SparkSession, folder: str) -> DataFrame:
     graph = TableGraph.read(spark, folder)
     follows = graph.links("follows", source="person")
     stars = graph.links("stars", target="package")
-    best = neighbourhoods.recommend(follows, stars, 5)
+    best = two_hops.recommend(follows, stars, 5)
     return best.toDF("person_id", "place", "package_id", "score")
 
 

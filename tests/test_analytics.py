@@ -2,10 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
-from quadweave.analytics import communities, learning, paths, reachability, similarity
+from quadweave.analytics import communities, learning, paths, reachability, similarity, two_hops
 from quadweave.analytics.neighbourhoods import undirected
 from quadweave.analytics.page_rank import page_rank
 from quadweave.plans.scratch import LoopState
@@ -91,7 +92,39 @@ def test_page_rank_when_all_or_no_vertices_are_dead_ends(spark, links):
     assert dict(ranks.collect()) == pytest.approx(brute_force.page_ranks("abc", links, 3))
 
 
-def test_suggestions_are_as_many_as_exist(spark):
+@pytest.mark.parametrize("hub_degree", [0, 8])
+def test_two_hop_results_are_exact_when_hubs_are_not_listed(spark, hub_degree):
+    links, likes = random_links(30, 200), random_links(30, 250, seed=1)
+    follows, liked = (
+        {a: {d for s, d in kind if s == a} for a, _ in kind} for kind in (links, likes)
+    )
+    reach, advice = [], []
+    for src, direct in follows.items():
+        ends = [end for via in direct for end in follows.get(via, ())]
+        reach.append((src, len(ends), len({*ends} - {src}), len({*ends} - {src} - direct)))
+        new = [liked.get(via, set()) - liked.get(src, set()) for via in direct - {src}]
+        votes = Counter(itertools.chain(*new))
+        best = sorted(votes, key=lambda item: (-votes[item], item))[:8]
+        advice += [(src, place, item, votes[item]) for place, item in enumerate(best, start=1)]
+
+    links, likes = links_frame(spark, links), links_frame(spark, likes)
+    assert bag(two_hops.two_hop_reach(links, hub_degree)) == bag(reach)
+    assert bag(two_hops.recommend(links, likes, 8, hub_degree)) == bag(advice)
+
+
+def test_ten_billion_walks_through_a_hub_are_counted_without_listing_them(spark):
+    spokes = spark.range(100_000).selectExpr("format_string('v%06d', id) AS src", "'hub' AS dst")
+    links = spokes.union(spokes.select("dst", "src"))
+    reach = two_hops.two_hop_reach(links).drop("src").distinct()
+    assert bag(reach) == bag([(100_000, 99_999, 99_999), (100_000, 0, 0)])
+    advice = two_hops.recommend(links, links, 2).groupBy("dst", "score").count()
+    assert bag(advice) == bag(
+        [("v000000", 1, 100_000), ("v000001", 1, 100_000), ("hub", 100_000, 1)]
+    )
+
+
+@pytest.mark.parametrize("hub_degree", [0, 1000])
+def test_suggestions_are_as_many_as_exist(spark, hub_degree):
     links = links_frame(spark, [("a", "a"), ("a", "b"), ("c", "a"), ("c", "outsider")])
-    found = learning.predict_links(vertices_frame(spark, "abcd"), links, 10)
+    found = learning.predict_links(vertices_frame(spark, "abcd"), links, 10, hub_degree)
     assert bag(found.select("src", "dst")) == bag(map(tuple, ["ac", "ad", "cb", "cd"]))
