@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from quadweave import TableGraph
 from quadweave.analytics import communities, learning, paths, reachability, similarity, two_hops
 from quadweave.analytics.neighbourhoods import undirected
 from quadweave.analytics.page_rank import page_rank
@@ -92,6 +93,35 @@ def test_page_rank_when_all_or_no_vertices_are_dead_ends(spark, links):
     assert dict(ranks.collect()) == pytest.approx(brute_force.page_ranks("abc", links, 3))
 
 
+def graph_of(spark, edges):
+    """A table graph of (src, edge_label, dst) rows, all of whose ends are vertices."""
+    vertices = edges.selectExpr("explode(array(src, dst)) AS vertex_id", "'v' AS vertex_label")
+    edges = edges.selectExpr("xxhash64(*) AS edge_id", "*")
+    return TableGraph(vertices, edges, frame(spark, [], "graph_properties"))
+
+
+@pytest.mark.parametrize("pattern", ["axb bxc cya ayc", "axa bya bxa", "axb axc bxd cxd dyd"])
+def test_patterns(spark, pattern):
+    edges = {(s, label, d) for label in "xy" for s, d in random_links(6, 25, seed=label)}
+    conditions = pattern.split()
+    variables = list(dict.fromkeys(name for s, _, t in conditions for name in (s, t)))
+    choices = itertools.product([f"v{n}" for n in range(6)], repeat=len(variables))
+    bindings = (dict(zip(variables, choice)) for choice in choices)
+    expected = [
+        [*b.values()] for b in bindings if all((b[s], p, b[t]) in edges for s, p, t in conditions)
+    ]
+    graph = graph_of(spark, frame(spark, edges, "src string, edge_label string, dst string"))
+    assert expected and bag(paths.match_pattern(graph, conditions)) == bag(expected)
+
+
+def test_a_pattern_closes_around_a_hub_without_expanding_it(spark):
+    spokes = spark.range(100_000).selectExpr("string(id) AS src", "'hub' AS dst")
+    links = spokes.union(spokes.select("dst", "src")).union(links_frame(spark, [("1", "2")]))
+    graph = graph_of(spark, links.selectExpr("*", "'x' AS edge_label"))
+    triangles = paths.match_pattern(graph, ["axb", "bxc", "cxa"])
+    assert bag(triangles) == bag([("1", "2", "hub"), ("2", "hub", "1"), ("hub", "1", "2")])
+
+
 @pytest.mark.parametrize("hub_degree", [0, 8])
 def test_two_hop_results_are_exact_when_hubs_are_not_listed(spark, hub_degree):
     links, likes = random_links(30, 200), random_links(30, 250, seed=1)
