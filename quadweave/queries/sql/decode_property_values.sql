@@ -2,14 +2,19 @@
 judged AS (
     SELECT *, CASE
         WHEN datatype = 'xsd:int' THEN
-            if(regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS INT) IS NOT NULL, 'int', 'invalid')
+            if(regexp_full_match(text, '[+-]?\d+')
+                AND try_cast(text AS INT) IS NOT NULL, 'int', 'invalid')
         WHEN datatype = 'xsd:long' THEN
-            if(regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL, 'long', 'invalid')
+            if(regexp_full_match(text, '[+-]?\d+')
+                AND try_cast(text AS BIGINT) IS NOT NULL, 'long', 'invalid')
         WHEN datatype IN ('xsd:double', 'xsd:float') THEN
-            if(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?INF|NaN'), datatype[5:], 'invalid')
-        WHEN datatype = 'xsd:boolean' THEN if(text IN ('true', 'false', '1', '0'), 'boolean', 'invalid')
+            if(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?INF|NaN'),
+                datatype[5:], 'invalid')
+        WHEN datatype = 'xsd:boolean'
+            THEN if(text IN ('true', 'false', '1', '0'), 'boolean', 'invalid')
         WHEN datatype = 'xsd:base64Binary' THEN
-            if(regexp_full_match(text, '[A-Za-z0-9+/]*={0,2}') AND length(text) % 4 = 0, 'binary', 'invalid')
+            if(regexp_full_match(text, '[A-Za-z0-9+/]*={0,2}')
+                AND length(text) % 4 = 0, 'binary', 'invalid')
         WHEN value ^@ '<urn:uuid:' THEN 'uuid'
         ELSE 'string'
     END AS value_kind

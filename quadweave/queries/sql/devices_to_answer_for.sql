@@ -1,7 +1,8 @@
 -- with: quads, as_stored, projection, equipment
 devices AS (
     SELECT s, s IN (
-        SELECT s FROM cells WHERE key = 'active' AND datatype = 'xsd:boolean' AND text IN ('true', '1')
+        SELECT s FROM cells WHERE key = 'active' AND datatype = 'xsd:boolean'
+            AND text IN ('true', '1')
     ) AS is_active
     FROM members
     WHERE label = 'device'

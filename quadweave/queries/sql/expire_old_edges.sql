@@ -11,7 +11,8 @@ judged AS (
 deleted AS (
     SELECT name, s, p, o FROM judged WHERE expires
     UNION SELECT name, o, 'rdfs:seeAlso', dst FROM judged WHERE expires
-    UNION SELECT e.name, a.s, a.p, a.o FROM judged e JOIN triples a ON a.g = e.g AND a.s = e.id WHERE expires
+    UNION SELECT e.name, a.s, a.p, a.o FROM judged e JOIN triples a ON a.g = e.g AND a.s = e.id
+    WHERE expires
 )
 SELECT
     name AS label, count(*) AS edges_before, count(*) FILTER (NOT expires) AS edges_after,

@@ -11,7 +11,8 @@ SELECT
     min(text) FILTER (key = 'name') AS name,
     min(text) FILTER (key = 'model') AS model,
     min(text) FILTER (key = 'region') AS region,
-    min(try_cast(text AS INT)) FILTER (key = 'cores' AND datatype = 'xsd:int' AND is_whole) AS cores,
+    min(try_cast(text AS INT)) FILTER (key = 'cores' AND datatype = 'xsd:int' AND is_whole)
+        AS cores,
     min(try_cast(text AS BIGINT)) FILTER (key = 'memory' AND datatype = 'xsd:long' AND is_whole)
         AS memory,
     min(try_cast(text AS DOUBLE)) FILTER (
@@ -27,5 +28,6 @@ SELECT
     string_agg(DISTINCT text, ',' ORDER BY text) FILTER (key = 'tag') AS tags
 FROM labelled LEFT JOIN cells USING (s)
 WHERE in_main
-    AND class IN ('<graph:vertexLabel:device>', '<graph:vertexLabel:site>', '<graph:vertexLabel:account>')
+    AND class IN ('<graph:vertexLabel:device>', '<graph:vertexLabel:site>',
+        '<graph:vertexLabel:account>')
 GROUP BY label, s, vertex_id

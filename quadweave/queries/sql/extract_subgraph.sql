@@ -1,5 +1,6 @@
 -- with: table_names, encoded, table_graph
-kept AS (FROM arcs WHERE edge_label IN ('depends_on', 'maintains', 'tagged') AND year(created_at) = 2025)
+kept AS (FROM arcs WHERE edge_label IN ('depends_on', 'maintains', 'tagged')
+    AND year(created_at) = 2025)
 SELECT
     vertex_id,
     count(*) AS labels,

@@ -3,7 +3,8 @@ spelled AS (
     SELECT DISTINCT
         term,
         CASE
-            WHEN term ^@ '<<' THEN 'triple' WHEN term ^@ '<' THEN 'iri' WHEN term ^@ '_' THEN 'bnode'
+            WHEN term ^@ '<<' THEN 'triple' WHEN term ^@ '<' THEN 'iri' WHEN term ^@ '_'
+                THEN 'bnode'
             ELSE 'literal'
         END AS kind,
         CASE kind
@@ -20,6 +21,7 @@ spelled AS (
 )
 SELECT DISTINCT
     g, a.text AS s, a.kind AS s_kind, p[2:-2] AS p, b.text AS o, b.kind AS o_kind,
-    CASE b.suffix[1] WHEN '' THEN 'xsd:string' WHEN '@' THEN 'rdf:langString' ELSE b.suffix[4:-2] END AS o_dt,
+    CASE b.suffix[1] WHEN '' THEN 'xsd:string' WHEN '@'
+        THEN 'rdf:langString' ELSE b.suffix[4:-2] END AS o_dt,
     if(b.suffix ^@ '@', b.suffix[2:], NULL) AS o_lang
 FROM statements t JOIN spelled a ON a.term = t.s JOIN spelled b ON b.term = t.o

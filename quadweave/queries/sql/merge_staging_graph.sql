@@ -7,6 +7,7 @@ dropped AS (
     UNION SELECT o, '<rdf:value>', value FROM stale WHERE is_list
     UNION SELECT s, predicate, o FROM triples WHERE in_main AND s IN (SELECT id FROM stale)
 )
-SELECT 'insert' AS change, * FROM (FROM staged EXCEPT SELECT s, predicate, o FROM triples WHERE in_main)
+SELECT 'insert' AS change, *
+FROM (FROM staged EXCEPT SELECT s, predicate, o FROM triples WHERE in_main)
 UNION ALL
 SELECT 'delete', * FROM (FROM dropped EXCEPT FROM staged)

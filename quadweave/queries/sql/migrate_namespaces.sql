@@ -1,6 +1,7 @@
 -- with: quads, as_stored, projection, main_names, encoded
 moved AS (
-    SELECT term, form, if(is_iri AND NOT term ^@ '<urn:uuid:', '<http://data.example/id/' || form || '>', term)
+    SELECT term, form, if(is_iri
+        AND NOT term ^@ '<urn:uuid:', '<http://data.example/id/' || form || '>', term)
         AS vertex
     FROM names JOIN encoded USING (name)
     WHERE g = 'http://graphs.example/main'
@@ -33,6 +34,8 @@ UNION SELECT vertex, new_p, o FROM owners
 UNION SELECT o, '<rdfs:seeAlso>', vertex FROM edges JOIN moved ON term = dst WHERE in_main
 UNION SELECT o, '<rdf:value>', value FROM props WHERE in_main AND is_list
 UNION SELECT '<<' || w.vertex || ' ' || w.new_p || ' ' || w.o || '>>', a.new_p, a.o
-FROM owners w JOIN elements a ON a.s = w.id AND a.role = if(w.role = 'edge', 'edgeProperty', 'metaProperty')
+FROM owners w JOIN elements a ON a.s = w.id
+    AND a.role = if(w.role = 'edge', 'edgeProperty', 'metaProperty')
 UNION SELECT s, new_p, o FROM elements WHERE role = 'variable'
-UNION SELECT s, '<rdf:type>', '<graph:Variables>' FROM holders WHERE g = 'http://graphs.example/main'
+UNION SELECT s, '<rdf:type>', '<graph:Variables>' FROM holders
+WHERE g = 'http://graphs.example/main'

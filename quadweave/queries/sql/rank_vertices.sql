@@ -2,8 +2,10 @@
 measured AS (
     SELECT
         vertex_id AS package_id,
-        (SELECT max(number) FROM facts f WHERE f.vertex_id = p.vertex_id AND prop_key = 'downloads') AS downloads,
-        (SELECT count(*) FROM links WHERE edge_label = 'maintains' AND dst = p.vertex_id) AS maintainers
+        (SELECT max(number) FROM facts f WHERE f.vertex_id = p.vertex_id AND prop_key = 'downloads')
+            AS downloads,
+        (SELECT count(*) FROM links WHERE edge_label = 'maintains' AND dst = p.vertex_id)
+            AS maintainers
     FROM packages p
 )
 SELECT

@@ -1 +1,2 @@
+-- Project the store as it is.
 source AS (FROM stored)

@@ -1,3 +1,4 @@
+-- The stored forms of `plain_names` and `plain_values`.
 encoded AS MATERIALIZED (
     SELECT DISTINCT
         name,

@@ -1,5 +1,7 @@
+-- The main graph by the plain names of its labels and keys.
 hops AS MATERIALIZED (
-    SELECT id, s, p[17:] AS label, dst, src_id, dst_id FROM edges WHERE in_main AND p ^@ 'graph:edgeLabel:'
+    SELECT id, s, p[17:] AS label, dst, src_id, dst_id FROM edges WHERE in_main
+        AND p ^@ 'graph:edgeLabel:'
 ),
 members AS MATERIALIZED (
     SELECT s, vertex_id, class[20:-2] AS label

@@ -1,9 +1,12 @@
+-- Each call of the log with the reason why it is not live, and what it gives to encode.
 judged_calls AS MATERIALIZED (
     SELECT
         *,
-        op IN ('set_edge_property', 'set_meta_property', 'remove_edge_property', 'remove_meta_property')
+        op IN ('set_edge_property', 'set_meta_property', 'remove_edge_property',
+            'remove_meta_property')
             AS annotates,
-        if(op IN ('add_vertex', 'add_edge', 'set_vertex_property'), coalesce(attached, []), []) AS pairs,
+        if(op IN ('add_vertex', 'add_edge', 'set_vertex_property'), coalesce(attached, []), [])
+            AS pairs,
         CASE
             WHEN NOT annotates AND op NOT IN (
                 'add_vertex', 'add_edge', 'set_vertex_property', 'remove_edge',
@@ -11,7 +14,8 @@ judged_calls AS MATERIALIZED (
             ) THEN 'unknown_op'
             WHEN op IN ('add_edge', 'set_vertex_property', 'remove_vertex') AND vertex_id IS NULL
                 OR op = 'add_edge' AND target_id IS NULL
-                OR (annotates OR op IN ('remove_edge', 'remove_vertex_property')) AND element_id IS NULL
+                OR (annotates OR op IN ('remove_edge', 'remove_vertex_property'))
+                    AND element_id IS NULL
                 THEN 'missing_id'
             WHEN op IN ('add_edge', 'set_vertex_property') AND element_id IS NOT NULL
                 THEN 'id_not_allowed'
@@ -23,7 +27,8 @@ judged_calls AS MATERIALIZED (
                 THEN 'bad_key'
             WHEN (annotates OR op IN ('set_vertex_property', 'set_variable')) AND value_text IS NULL
                 OR list_bool_or([x.value_text IS NULL FOR x IN pairs]) THEN 'null_value'
-            WHEN op = 'set_vertex_property' AND card NOT IN ('single', 'set', 'list') THEN 'bad_card'
+            WHEN op = 'set_vertex_property' AND card NOT IN ('single', 'set', 'list')
+                THEN 'bad_card'
             WHEN tx_id IN (SELECT tx_id FROM mutations WHERE op = 'commit') THEN NULL
             WHEN tx_id IN (SELECT tx_id FROM mutations WHERE op = 'rollback') THEN 'rolled_back'
             ELSE 'unfinished'

@@ -1,7 +1,9 @@
+-- The net change that `writes` to single-valued keys make.
 earlier AS (SELECT s, predicate AS p, o FROM triples WHERE g IN (SELECT g FROM writes)),
 later AS (
     SELECT s, p, o
-    FROM (SELECT *, NULL AS moment FROM earlier UNION ALL SELECT s, p, o, moment FROM writes WHERE is_set) t
+    FROM (SELECT *, NULL AS moment FROM earlier UNION ALL SELECT s, p, o, moment FROM writes
+        WHERE is_set) t
     WHERE NOT EXISTS (
         FROM writes w
         WHERE w.s = t.s AND w.p = t.p

@@ -1,3 +1,4 @@
+-- The elements of every graph of `source`, with their decoded names.
 -- Graph and term are joined as one text, so that no plan joins on the graph alone.
 triples AS MATERIALIZED (
     SELECT
@@ -54,7 +55,8 @@ edges AS MATERIALIZED (
 ),
 props AS MATERIALIZED (
     SELECT
-        t.* REPLACE (coalesce(x.text, t.text) AS text, coalesce(x.datatype, t.datatype) AS datatype),
+        t.* REPLACE (coalesce(x.text, t.text) AS text,
+            coalesce(x.datatype, t.datatype) AS datatype),
         v.vertex_id,
         coalesce(x.o, t.o) AS value,
         x.o IS NOT NULL AS is_list

@@ -1,3 +1,4 @@
+-- Each quad once, as term text, with the stored text and the datatype of its object.
 stored AS MATERIALIZED (
     SELECT DISTINCT
         coalesce(g, '') AS g,

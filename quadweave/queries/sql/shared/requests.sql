@@ -1,3 +1,4 @@
+-- The read requests in stored terms, their filters, and the edges that they ask for.
 parsed_ids AS (
     SELECT text_id AS request_id, terms, '<<' || array_to_string(terms, ' ') || '>>' AS id
     FROM tokenised
@@ -13,7 +14,8 @@ requests AS MATERIALIZED (
     FROM lookups l
     LEFT JOIN encoded e ON e.name = l.element_id
     LEFT JOIN parsed_ids i USING (request_id)
-    LEFT JOIN value_terms v ON v.type_name = coalesce(l.value_type, 'string') AND v.text = l.value_text
+    LEFT JOIN value_terms v ON v.type_name = coalesce(l.value_type, 'string')
+        AND v.text = l.value_text
 ),
 wanted_labels AS (
     SELECT request_id, if(on_catalog, name, 'graph:edgeLabel:' || form) AS p
@@ -41,7 +43,8 @@ wanted_edges AS MATERIALIZED (
     FROM requests JOIN wanted_labels USING (request_id) WHERE element_kind = 'vertex'
 ),
 incidences AS (
-    SELECT request_id, side, e.id AS edge_id, name AS label, other_id, other_label, in_main, in_catalog
+    SELECT request_id, side, e.id AS edge_id, name AS label, other_id, other_label, in_main,
+        in_catalog
     FROM wanted_edges r JOIN edge_ends e ON e.g = r.g AND e.near = r.vertex
     WHERE direction IN (side, 'both') AND r.p IN (e.p, '*')
 )

@@ -1,3 +1,4 @@
+-- The edges added to the catalog, and the writes of their properties.
 added AS MATERIALIZED (
     SELECT
         g, seq, pairs, '<' || vertex_id || '>' AS s, '<' || element_label || '>' AS p,
@@ -12,5 +13,6 @@ writes AS (
         g, '<<' || e.s || ' ' || e.p || ' ' || e.o || '>>' AS s, '<' || pair.prop_key || '>' AS p,
         t.term AS o, [seq, place] AS moment, true AS is_set, '<graph:edgeProperty>' AS role
     FROM (SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place FROM added) e
-    JOIN value_terms t ON t.type_name = coalesce(pair.value_type, 'string') AND t.text = pair.value_text
+    JOIN value_terms t ON t.type_name = coalesce(pair.value_type, 'string')
+        AND t.text = pair.value_text
 )

@@ -1,3 +1,4 @@
+-- The token sequences that are statements.
 statements AS MATERIALIZED (
     SELECT
         text_id AS line_id,

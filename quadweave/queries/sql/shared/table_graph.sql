@@ -1,3 +1,4 @@
+-- The rows of the graph tables that count.
 node_labels AS MATERIALIZED (
     SELECT DISTINCT vertex_id, coalesce(vertex_label, 'vertex') AS label
     FROM graph_vertices

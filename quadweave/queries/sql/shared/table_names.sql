@@ -1,3 +1,4 @@
+-- What the graph tables give to encode.
 plain_names AS (
     SELECT unnest([vertex_id, coalesce(vertex_label, 'vertex')]) AS name FROM graph_vertices
     UNION SELECT edge_label FROM graph_edges

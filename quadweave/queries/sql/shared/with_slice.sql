@@ -1,3 +1,4 @@
+-- Project the store after the slice has been declared in the catalog.
 source AS (
     FROM stored
     UNION

@@ -7,7 +7,8 @@ candidates AS (
         AND dst IN (SELECT vertex_id FROM node_labels WHERE label = 'topic')
 )
 SELECT
-    topic_id, (row_number() OVER (PARTITION BY topic_id ORDER BY stargazers DESC, package_id))::INT AS place,
+    topic_id, (row_number() OVER (PARTITION BY topic_id ORDER BY stargazers DESC, package_id))::INT
+        AS place,
     package_id, stargazers
 FROM candidates
 QUALIFY place <= 3

@@ -1,6 +1,7 @@
 -- with: table_names, encoded, table_graph
 follows AS (
-    FROM links WHERE edge_label = 'follows' AND src <> dst AND src IN (FROM people) AND dst IN (FROM people)
+    FROM links WHERE edge_label = 'follows' AND src <> dst AND src IN (FROM people)
+        AND dst IN (FROM people)
 ),
 near AS MATERIALIZED (SELECT src, dst FROM follows UNION SELECT dst, src FROM follows),
 counted AS (
@@ -15,4 +16,5 @@ counted AS (
         GROUP BY a.src
     ) closed USING (vertex_id)
 )
-SELECT *, if(neighbours < 2, 0, triangles / (neighbours * (neighbours - 1) / 2)) AS clustering FROM counted
+SELECT *, if(neighbours < 2, 0, triangles / (neighbours * (neighbours - 1) / 2)) AS clustering
+FROM counted

@@ -1,2 +1,3 @@
--- with: quads, as_stored, projection, judged_calls, encoded, calls, edge_property_writes, overwritten
+-- with: quads, as_stored, projection, judged_calls, encoded, calls, edge_property_writes,
+overwritten
 SELECT * FROM net_change

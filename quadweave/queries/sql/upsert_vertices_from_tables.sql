@@ -5,7 +5,8 @@ written AS (
     WHERE entry IS NULL
     GROUP BY ALL
 ),
-met AS (SELECT s, is_list OR value <> term AS goes FROM props JOIN written USING (s, p) WHERE in_main),
+met AS (SELECT s, is_list OR value <> term AS goes FROM props JOIN written USING (s, p)
+    WHERE in_main),
 counted AS (
     SELECT
         n.vertex_id,

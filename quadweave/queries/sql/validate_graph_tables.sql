@@ -19,7 +19,8 @@ found AS (
         if(coalesce(prop_key, '')[1] IN ('', '~'), 'bad_key', NULL),
         if(value_text IS NULL, 'null_value', NULL),
         if(
-            list_bool_or([coalesce(x.prop_key, '')[1] IN ('', '~') OR x.value_text IS NULL FOR x IN meta]),
+            list_bool_or([coalesce(x.prop_key, '')[1] IN ('', '~')
+                OR x.value_text IS NULL FOR x IN meta]),
             'bad_meta',
             NULL
         )
