@@ -35,13 +35,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Make a file appear with all its text at once. Raises FileExistsError if it is there."""
+    def create(self, name: str, content: str | bytes) -> None:
+        """Make a whole file appear at once. Raises FileExistsError if it is there."""
         draft_name = f"_draft-{uuid.uuid4().hex}"
         draft = self._child(draft_name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         try:

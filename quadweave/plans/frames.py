@@ -2,6 +2,7 @@
 
 import contextvars
 import functools
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +16,7 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
 _COPIES_PER_CHUNK = 100_000
+_BYTES_PER_SPLIT = 128 << 20
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -36,10 +38,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, workload: float) -> int:
+    """The number of tasks for so many tasks' worth of work, in whole waves over all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(workload / cores), 1) * cores
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal out the rows of a few files to all cores, ahead of work that is costly per row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
+    """Deal out the rows of a few small files to all cores, ahead of work that is costly per row.
+
+    Large files are left alone, since Spark splits them itself.
+    """
+    cores, files = frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles())
+    if files >= cores or (files and _planned_bytes(frame) > cores * _BYTES_PER_SPLIT):
+        return frame
+    return frame.repartition(cores)
+
+
+def _planned_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:

@@ -21,6 +21,7 @@ from quadweave.files import Folder
 from quadweave.plans.frames import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,7 +63,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         shared.remove(name)
 
 
-def _new_step(spark: SparkSession) -> str:
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in this block as soon as it is done.
+
+    Otherwise they stay until a garbage collection. A session that has its own setting keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def new_step(spark: SparkSession) -> str:
+    """A path for one intermediate result. It goes with the enclosing `scratch_scope`."""
     return f"{_scope.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
 
 
@@ -79,7 +97,7 @@ def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame,
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, and return it as a scan of the written table."""
-    return _write(frame, _new_step(frame.sparkSession))
+    return _write(frame, new_step(frame.sparkSession))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -102,7 +120,7 @@ class GrowingTable:
 
     def add(self, part: DataFrame) -> DataFrame:
         """`materialize` one more part."""
-        path = _new_step(part.sparkSession)
+        path = new_step(part.sparkSession)
         self._parts[path] = _write(part, path)
         return self._parts[path]
 
@@ -116,7 +134,7 @@ class LoopState:
     """The state table of an iteration. Saving a new state removes the one saved before it."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, _new_step(spark))
+        self._folder = Folder(spark, new_step(spark))
         self._saved = 0
 
     def save(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
