@@ -17,7 +17,6 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARSMAP, _DUMMY_PREFIX, _TRIMS_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 
 _UNIGRAM, _BPE = 1, 2
-_UNKNOWN_PENALTY = 10.0
 
 
 class Kind(enum.IntEnum):
@@ -113,6 +112,11 @@ class PieceModel:
             trims_spaces=bool(normaliser.get(_TRIMS_SPACES, True)),
         )
 
+    @property
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for unknown text."""
+        return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
+
     def encodes_words_apart(self) -> bool:
         """Whether a word is sure to get the same ids alone as after a space in a longer text."""
         texts = [piece.text for piece in self.pieces if piece.kind == Kind.NORMAL]
@@ -133,17 +137,13 @@ class PieceModel:
         """The library matches every entry against the text, which only normal pieces may do.
 
         A name with a space cannot match, as spaces have become markers. Byte pieces need their
-        names, so they score below any other way to spell them.
+        names, so `tokenizer` cuts those in two where a text spells them out.
         """
-        lowest = min(piece.score for piece in self.pieces) - _UNKNOWN_PENALTY
-
-        def entry(text: str, score: float, kind: Kind) -> tuple[str, float]:
-            if kind == Kind.BYTE:
-                return text, lowest * len(text)
-            return (text if kind == Kind.NORMAL else f" {text}"), score
-
-        unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
-        return models.Unigram([entry(*piece) for piece in self.pieces], unknown, self.byte_fallback)
+        entries = [
+            (text if kind in (Kind.NORMAL, Kind.BYTE) else f" {text}", score)
+            for text, score, kind in self.pieces
+        ]
+        return models.Unigram(entries, self.unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.Model:
         """Any two pieces that spell a third are a merge, ranked by the score of the third.
@@ -158,7 +158,7 @@ class PieceModel:
             {piece.text: number for number, piece in enumerate(self.pieces)},
             merges,
             cache_capacity=0,
-            unk_token=next(piece.text for piece in self.pieces if piece.kind == Kind.UNKNOWN),
+            unk_token=self.pieces[self.unknown_id].text,
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )
@@ -167,17 +167,25 @@ class PieceModel:
         """A tokenizer that gives the ids that SentencePiece gives."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         tokenizer.normalizer = self._normaliser()
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            steps.append(pre_tokenizers.Split(Regex("<0(?=x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        tokenizer.decoder = decoders.Metaspace(MARKER, "never")
         return tokenizer
 
+    def without_prefix(self, marked: str) -> str:
+        """Joined pieces without the leading markers that stand for no space of the text."""
+        if self.trims_spaces:
+            return marked.lstrip(MARKER)
+        return marked.removeprefix(MARKER) if self.dummy_prefix else marked
+
     def surfaces(self) -> list[bytes]:
-        """The UTF-8 that each id decodes to."""
-        decoder = decoders.Metaspace(MARKER, "never")
+        """The UTF-8 that each id stands for, with its markers still in place."""
 
         def surface(text: str, _: float, kind: Kind) -> bytes:
             if kind == Kind.BYTE:
                 return bytes([int(text.strip("<>"), 16)])
-            special = {Kind.UNKNOWN: self.unknown_surface, Kind.CONTROL: ""}
-            return (special[kind] if kind in special else decoder.decode([text])).encode()
+            return {Kind.UNKNOWN: self.unknown_surface, Kind.CONTROL: ""}.get(kind, text).encode()
 
         return [surface(*piece) for piece in self.pieces]

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from quadweave.llm.arrays import offsets_of, to_lists
 from quadweave.llm.documents import doc_id, texts_of
-from quadweave.llm.piece_model import MARKER, Kind, PieceModel
+from quadweave.llm.piece_model import MARKER, PieceModel
 from quadweave.llm.tasks import Batches, map_batches
 from quadweave.llm.texts import as_bytes, as_strings, text_slices
 
@@ -45,8 +45,7 @@ class PieceCodec:
         self._original = SentencePieceProcessor(model_proto=content)
         self._splits_words = model.encodes_words_apart()
         self._surfaces = pa.array(model.surfaces(), pa.binary())
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
-        self._strips_space = model.dummy_prefix or model.trims_spaces
+        self._model, self._unknown = model, model.unknown_id
         self._verified: dict[str, bytes] = {}
 
     def _segments(self, text: str) -> list[str]:
@@ -83,8 +82,8 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         joined = as_bytes(pc.binary_join(to_lists(self._surfaces.take(ids), offsets), b""))
-        strips = self._strips_space & (np.append(ids, 0)[offsets[:-1]] != self._unknown)
-        return [_text(raw.removeprefix(b" ") if strip else raw) for raw, strip in zip(joined, strips)]
+        marked = (self._model.without_prefix(_text(raw)) for raw in joined)
+        return [self._tokenizer.decoder.decode([text]) for text in marked]
 
 
 def _text(raw: bytes) -> str:

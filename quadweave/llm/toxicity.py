@@ -1,8 +1,9 @@
 """Toxicity scoring that sees through disguised spelling.
 
-A text is first restored by `deobfuscation`. It is then scored by a noisy-OR over the character
-n-grams that it holds: each n-gram has a small chance of making a text toxic, and most have none.
-So an insult is not diluted by the length of the text around it.
+A text is first restored by `deobfuscation`, and then scored by a noisy-OR over its cues: each has
+some chance of making a text toxic, and most have none. One kind of cue is that a character n-gram
+occurs at all, so a plain insult is not diluted by a long text around it. The other is that it keeps
+recurring, which tells abuse from the odd harmless use of the same word.
 """
 
 from dataclasses import dataclass
@@ -10,8 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import from_lists, owners_of, segment_sums, sets_by_owner
+from quadweave.llm.arrays import from_lists, owners_of, segment_sums, sets_by_owner, value_counts
 from quadweave.llm.deobfuscation import Restorer, learn_spelling
 from quadweave.llm.documents import texts_of
 from quadweave.llm.tasks import Batches, map_batches
@@ -21,17 +23,22 @@ from quadweave.plans.scratch import measure
 
 GRAM_SIZES = (4, 5, 6)
 HASH_BITS = 21
-
-_BUCKETS = (1 << HASH_BITS) + 1
-# Each n-gram is taken to occur in this many more clean texts, which keeps rare ones harmless.
-_CLEAN_PRIOR = 0.25
+# An n-gram recurs if a text has it twice or more, and at least once in so many characters.
+RECURRENCE_SPAN = 1000
+
+# Two for each hash bucket, the spare one included.
+_CUES = 2 * ((1 << HASH_BITS) + 1)
+# Among millions of cues, many lean towards toxic texts by chance, but hardly by this much.
+_MIN_LOG_LIKELIHOOD_RATIO = 12.0
+# Each cue is taken to occur in this many more clean texts, which keeps its chance below 1.
+_CLEAN_PRIOR = 0.1
 _EM_STEPS = 300
 _NEGLIGIBLE_CHANCE = 1e-7
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the hazard of each hash bucket, and the hazard that any text has.
+    """The character model, the hazard of each cue, and the hazard that any text has.
 
     A text is clean with the probability exp(-h), where h is the sum of its hazards.
     """
@@ -41,26 +48,41 @@ class ToxicityModel:
     base_hazard: float
 
 
-def _gram_sets(texts: list[str], is_wanted: np.ndarray | None = None) -> pa.ListArray:
-    """The distinct hash buckets of each text, among the wanted ones."""
-    letters, owners, buckets = Letters(texts), [], []
-    for grams in letters.grams(GRAM_SIZES, HASH_BITS):
-        at = np.flatnonzero(grams < 1 << HASH_BITS if is_wanted is None else is_wanted.take(grams))
-        owners.append(owners_of(np.searchsorted(at, letters.offsets)))
-        buckets.append(grams[at])
-    return sets_by_owner(np.concatenate(owners), np.concatenate(buckets), len(texts))
+def _cues(texts: list[str], is_wanted: np.ndarray) -> pa.ListArray:
+    """The wanted cues of each text: twice a bucket if it occurs, and one more if it recurs."""
+    letters, found = Letters(texts), []
+    has_wanted_cue = is_wanted.view(np.uint16)
+    for buckets in letters.grams(GRAM_SIZES, HASH_BITS):
+        at = np.flatnonzero((has_wanted_cue.take(buckets) > 0) & (buckets < 1 << HASH_BITS))
+        found.append(owners_of(np.searchsorted(at, letters.offsets)) << 32 | buckets[at])
+    pairs, counts = value_counts(np.concatenate(found))
+    owners, occurring = pairs >> 32, 2 * (pairs & 0xFFFFFFFF)
+    recurs = (counts > 1) & (counts * RECURRENCE_SPAN >= np.diff(letters.offsets)[owners])
+    owners, cues = np.append(owners, owners[recurs]), np.append(occurring, occurring[recurs] + 1)
+    return sets_by_owner(owners[is_wanted[cues]], cues[is_wanted[cues]], len(texts))
+
+
+def _suspects(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Whether each cue is in more toxic texts than clean ones, and not just by chance."""
+    is_suspect = toxic > clean
+    hits, misses = toxic[is_suspect], clean[is_suspect]
+    share = hits / (hits + misses)
+    surprise = hits * np.log(share / toxic_share)
+    surprise += misses * np.log(np.where(misses > 0, 1 - share, 1) / (1 - toxic_share))
+    is_suspect[is_suspect] = surprise > _MIN_LOG_LIKELIHOOD_RATIO
+    return is_suspect
 
 
 def _fit_noisy_or(
     toxic_sets: pa.ListArray, exposures: np.ndarray, n_texts: int
 ) -> tuple[np.ndarray, float]:
-    """The hazard of each bucket and the base hazard, by expectation maximisation.
+    """The hazard of each cue and the base hazard, by expectation maximisation.
 
-    The blame for each toxic text is shared among its n-grams, and an n-gram's chance is its blame
+    The blame for each toxic text is shared among its cues, and a cue's chance is its blame
     over the number of texts that hold it. Those that explain many texts take it from the rest.
     """
-    buckets, offsets = from_lists(toxic_sets)
-    suspects, causes = np.unique(buckets, return_inverse=True)
+    cues, offsets = from_lists(toxic_sets)
+    suspects, causes = np.unique(cues, return_inverse=True)
     owners, trials = owners_of(offsets), exposures[suspects] + _CLEAN_PRIOR
     chances, base_chance = np.full(len(suspects), 0.01), 0.01
     for _ in range(_EM_STEPS):
@@ -70,7 +92,7 @@ def _fit_noisy_or(
         base_chance = (base_chance * blame.sum() + 0.5) / (n_texts + 1.0)
         matters = chances[causes] > _NEGLIGIBLE_CHANCE
         owners, causes = owners[matters], causes[matters]
-    hazards = np.zeros(_BUCKETS, np.float32)
+    hazards = np.zeros(_CUES, np.float32)
     hazards[suspects] = -np.log1p(-chances)
     return hazards, -np.log1p(-base_chance)
 
@@ -85,7 +107,7 @@ def learn_toxicity(
 
     `labels` has `doc_id` and `label`, which is 1 for toxic. The sample holds at most
     `max_training_rows` whole texts and `max_training_bytes` of them; see `labelled_sample` for odd
-    labels. An n-gram can get a hazard if two or more toxic texts hold it, and fewer clean ones.
+    labels. Only the counts of cues, and the suspect cues of the toxic texts, are collected.
     """
     context, spelling = docs.sparkSession.sparkContext, learn_spelling(docs)
     shared_spelling = context.broadcast(spelling)
@@ -96,16 +118,19 @@ def learn_toxicity(
             restored = pa.array(restorer.restore(as_strings(batch["text"])))
             yield batch.drop_columns("text").append_column("text", restored)
 
+    def all_cues(texts: pa.Array) -> list[np.ndarray]:
+        return [_cues(as_strings(texts), np.ones(_CUES, bool)).values.to_numpy()]
+
     sample = labelled_sample(docs, labels, max_training_rows, max_training_bytes)
-    sample, seen = measure(map_batches(sample, restore, sample.schema))
-    clean, toxic = count_features(
-        sample, lambda texts: [_gram_sets(as_strings(texts)).values.to_numpy()], (2, _BUCKETS)
-    )
-    is_suspect = context.broadcast((toxic >= 2) & (toxic > clean))
+    restored = map_batches(sample, restore, sample.schema)
+    sample, seen = measure(restored, toxic=F.count_if(F.col("label") == 1))
+    clean, toxic = count_features(sample, all_cues, (2, _CUES))
+    toxic_share = (seen["toxic"] + 0.5) / (seen["rows"] + 1)
+    is_suspect = context.broadcast(_suspects(clean, toxic, toxic_share))
 
     def list_suspects(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            suspects = _gram_sets(as_strings(batch["text"]), is_suspect.value)
+            suspects = _cues(as_strings(batch["text"]), is_suspect.value)
             yield pa.record_batch({"draw": batch["draw"], "suspects": suspects})
 
     schema = "draw bigint, suspects array<int>"
@@ -127,8 +152,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         restorer, is_hazard = Restorer(model.spelling), model.hazards > 0
         for batch in text_slices(batches):
             restored = restorer.restore(as_strings(batch["text"]))
-            buckets, offsets = from_lists(_gram_sets(restored, is_hazard))
-            hazards = segment_sums(model.hazards[buckets], offsets) + model.base_hazard
+            cues, offsets = from_lists(_cues(restored, is_hazard))
+            hazards = segment_sums(model.hazards[cues], offsets) + model.base_hazard
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "restored": restored, "score": -np.expm1(-hazards)}
             )
