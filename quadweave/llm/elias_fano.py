@@ -49,7 +49,7 @@ def _select_in_words(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 class EliasFano(NamedTuple):
-    """A non-empty sequence of n numbers that never fall, up to u, in about 4 + log2(u / n) bits each.
+    """A sequence of n > 0 numbers that never fall, up to u, in about 4 + log2(u / n) bits each.
 
     The low bits of each number are packed. Its high bits name its bucket, and a bit vector has a 0
     for each bucket followed by a 1 for each number in it. Running counts of both bits, per word of
@@ -86,7 +86,7 @@ class EliasFano(NamedTuple):
         return buckets << self.width_and_buckets[0] | self.low.at(positions)
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first number at or above each target, and whether it is the target."""
+        """The position of the first number at or above each target, and whether they are equal."""
         width, n_buckets = self.width_and_buckets.tolist()
         buckets, lows = np.minimum(targets >> width, n_buckets), targets & ((1 << width) - 1)
         positions = self._select(buckets, 0) - buckets

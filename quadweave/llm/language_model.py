@@ -12,8 +12,8 @@ left after keeping all but `DISCOUNT` of each continuation, and backoff = spare
 
 So an n-gram that is seen once keeps nothing and is not stored. The probabilities and backoffs of
 the others are collapsed into one quantised gain each (Heafield et al. 2012). The log probability of
-a text is then the sum, over its tokens, of the unigram's probability and backoff, and of the gain of
-the longest stored n-gram that ends there.
+a text is then the sum, over its tokens, of the unigram's probability and backoff, and of the gain
+of the longest stored n-gram that ends there.
 """
 
 import math

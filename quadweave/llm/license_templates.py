@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text to look for. A match needs `min_score` of its words, and 1 asks for the very phrase."""
+    """A text to look for. A match needs `min_score` of its words; 1 asks for the very phrase."""
 
     name: str
     label: str

@@ -41,7 +41,7 @@ class Level(NamedTuple):
         return cls(EliasFano.build(pointers), EliasFano.build(ids), PackedInts.build(values))
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The node under each parent that has the id, or -1. Runs of one parent share its lookup."""
+        """The node under each parent that has the id, or -1. A run of parents is looked up once."""
         runs = run_offsets(parents)
         contexts, sizes = parents[runs[:-1]], np.diff(runs)
         begins, ends = self.pointers.at(contexts), self.pointers.at(contexts + 1)

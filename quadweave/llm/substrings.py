@@ -45,7 +45,8 @@ OCCURRENCES_PER_BLOCK = 1000
 
 _KEY_SCHEMA = "row_id bigint, row_hash bigint"
 _RESULT_SCHEMA = (
-    "text string, n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>"
+    "text string, n_words bigint, n_removed bigint, "
+    "repeats array<struct<start: bigint, end: bigint>>"
 )
 _CONTEXTS_PER_BATCH = 10_000
 
@@ -93,12 +94,14 @@ class _Search:
         for skipped in range(self.seed_words):
             grams = grams * 0x9E3779B97F4A7C15 + hashes[skipped : skipped + len(grams)]
         grams = mix(grams)
-        windows = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.min_words + 1, 0))
+        n_windows = np.maximum(np.diff(words.offsets) - self.min_words + 1, 0)
+        windows = ranges(words.offsets[:-1], n_windows)
         picks = _leftmost_minima(grams, self.min_words - self.seed_words + 1)[windows]
         runs = run_offsets(picks)
-        positions, ends = picks[runs[:-1]], windows[runs[1:] - 1] + self.min_words
+        positions, begins = picks[runs[:-1]], windows[runs[:-1]]
+        ends = windows[runs[1:] - 1] + self.min_words
         offsets = np.searchsorted(positions, words.offsets)
-        return _Anchors(grams[positions].view(np.int64), positions, windows[runs[:-1]], ends, offsets)
+        return _Anchors(grams[positions].view(np.int64), positions, begins, ends, offsets)
 
     def winnow(self, batches: Batches) -> Batches:
         """The hashes of each document's anchors."""
@@ -225,6 +228,7 @@ def _cut_repeats(batches: Batches) -> Batches:
             begins = [bounds[number], *cut_to[first:last]]
             stops = [*cut_from[first:last], bounds[number + 1] - 1]
             kept.append(b"".join(words.data[begin:stop] for begin, stop in zip(begins, stops)))
+        repeats = pc.make_struct(starts, ends, field_names=["start", "end"])
         is_null = batch["text"].is_null().to_numpy(zero_copy_only=False)
         yield pa.record_batch(
             {
@@ -232,7 +236,7 @@ def _cut_repeats(batches: Batches) -> Batches:
                 "text": pa.array(kept, pa.binary(), mask=is_null).view(pa.string()),
                 "n_words": np.diff(words.offsets),
                 "n_removed": segment_sums(ends - starts, offsets, np.int64),
-                "repeats": to_lists(pc.make_struct(starts, ends, field_names=["start", "end"]), offsets),
+                "repeats": to_lists(repeats, offsets),
             }
         )
 

@@ -100,7 +100,8 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
         return point @ point / 2 + cost * np.maximum(1 - margins, 0).sum()
 
     best = np.append(model.weights / ratios, model.intercept)
-    assert all(loss(best) < loss(best + step) + 1e-4 for step in generator.normal(0, 0.01, (500, 7)))
+    nearby = best + generator.normal(0, 0.01, (500, 7))
+    assert loss(best) < min(map(loss, nearby)) + 1e-4
     with pytest.warns(UserWarning, match="did not converge"):
         fit_hinge_loss(examples, signs.tolist(), ratios, cost, max_epochs=1)
 

@@ -32,11 +32,13 @@ def brute_force(rows, items):
 @pytest.fixture(scope="module")
 def corpus():
     generator = random.Random(2)
-    items = [(n, prose(generator, size, "south")) for n, size in enumerate([30, 13, 12, 5, 4, 2], 7)]
+    sizes = [30, 13, 12, 5, 4, 2]
+    items = [(n, prose(generator, size, "south")) for n, size in enumerate(sizes, 7)]
     items += [items[0], (100, items[0][1]), (None, "nameless item"), (1, None), (2, "?!")]
     items += [(3, "one"), (4, "École İ"), (5, "la " * 20)]
     rows = odd_rows(long_words=20_000) + [(1, "école i̇"), (2, "LA " * 40), (3, "Nameless-ITEM")]
-    rows += [(4, f"{items[1][1]} {prose(generator, 247)}"), (5, f"{prose(generator, 248)} {items[1][1]}")]
+    rows.append((4, f"{items[1][1]} {prose(generator, 247)}"))
+    rows.append((5, f"{prose(generator, 248)} {items[1][1]}"))
     for doc_id in range(10, 90):
         words = generator.choice(items[:6])[1].split()
         quoted = words[generator.choice([0, 0, 1, 9]) :][: generator.choice([12, 13, 14, 40])]
@@ -48,7 +50,8 @@ def corpus():
 @pytest.mark.parametrize("plan", [{}, {"shingle_words": 2, "shingles_per_pass": 40}])
 def test_the_result_is_that_of_brute_force(spark, corpus, plan):
     rows, items = corpus
-    found = find_contamination(docs_frame(spark, rows), docs_frame(spark, items, ITEM_SCHEMA), **plan)
+    benchmark = docs_frame(spark, items, ITEM_SCHEMA)
+    found = find_contamination(docs_frame(spark, rows), benchmark, **plan)
     assert bag(found) == bag(brute_force(rows, items))
 
 

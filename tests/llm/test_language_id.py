@@ -35,7 +35,8 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
     rows = odd_rows()
     found = identify_languages(docs_frame(spark, rows), profiles).collect()
     verdicts = [(row.doc_id, row.lang_pred == "und", row.score == 0) for row in found]
-    assert bag(verdicts) == bag((i, *[not any(map(str.isalpha, text or ""))] * 2) for i, text in rows)
+    lacking = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows]
+    assert bag(verdicts) == bag((doc_id, lacks, lacks) for doc_id, lacks in lacking)
 
 
 def test_only_wanted_languages_are_kept_with_all_columns(spark, profiles):
@@ -47,7 +48,8 @@ def test_only_wanted_languages_are_kept_with_all_columns(spark, profiles):
 
 def test_a_tie_goes_to_the_first_name(spark):
     docs = docs_frame(spark, [(1, "same", "b"), (2, "same", "a")], SCHEMA)
-    assert bag(identify_languages(docs, learn_languages(docs))) == bag([(1, "a", 0.5), (2, "a", 0.5)])
+    found = identify_languages(docs, learn_languages(docs))
+    assert bag(found) == bag([(1, "a", 0.5), (2, "a", 0.5)])
 
 
 def test_empty_tables_and_a_bounded_model(spark, profiles):

@@ -39,7 +39,8 @@ def test_packed_ints_make_a_round_trip(values):
 
 def test_a_trie_is_compact_and_read_in_place(tmp_path):
     generator = np.random.default_rng(4)
-    pairs = np.unique(generator.integers(0, 300, 40_000) << ID_BITS | generator.integers(0, 500, 40_000))
+    drawn = generator.integers(0, 300, 40_000) << ID_BITS | generator.integers(0, 500, 40_000)
+    pairs = np.unique(drawn)
     firsts, values = np.unique(pairs >> ID_BITS), generator.integers(1, 256, len(pairs))
     levels = [Level.build(np.array([0]), firsts, -firsts), Level.build(firsts, pairs, values)]
     location = f"file:{tmp_path}/a folder/trie"

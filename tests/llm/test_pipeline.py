@@ -46,7 +46,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_a_cut_corrects_the_length(spark):
     passage = prose(random.Random(1), 40)
-    rows = [(1, f"é {passage}", None, None, 999), (2, passage, None, None, 5), (3, "a", None, None, 7)]
+    rows = [(n, text, None, None, 999) for n, text in enumerate([f"é {passage}", passage, "a"], 1)]
     cut = corpus_pipeline.deduplicate_passages(spark, docs_frame(spark, rows, SCHEMA), "unused")
     assert bag(cut) == bag([(1, "é ", None, None, 2), rows[2]])
 
@@ -67,7 +67,8 @@ def test_a_stage_handles_odd_rows_and_an_empty_table(spark, tmp_path, name, stag
     docs, folder = docs_frame(spark, rows, SCHEMA), write_tables(tmp_path, [])
     result = stage(spark, docs, folder)
     found = bag(result)
-    assert bag(row[:1] for row in found.elements()) == bag(r[:1] for r in rows) - bag(zip(DROPPED[name]))
+    ids = bag(row[:1] for row in found.elements())
+    assert ids == bag(row[:1] for row in rows) - bag(zip(DROPPED[name]))
     if stage is not corpus_pipeline.STAGES[-1][1]:
         assert result.dtypes == docs.dtypes[:5] and found <= bag(rows)
     assert stage(spark, docs.limit(0), folder).collect() == []

@@ -55,7 +55,8 @@ def test_every_class_is_recalled_without_seeing_held_out_labels(
     if table != "documents":
         (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
 
-    found = dict(query(spark, str(tmp_path)).where("held_out").select("doc_id", prediction).collect())
+    held_out = query(spark, str(tmp_path)).where("held_out")
+    found = dict(held_out.select("doc_id", prediction).collect())
     for value in values:
         verdicts = [found[doc_id] == value for doc_id in truth if truth[doc_id] == value]
         assert sum(verdicts) >= least * len(verdicts)
@@ -81,5 +82,5 @@ def test_every_class_is_recalled_without_seeing_held_out_labels(
 def test_a_query_gives_a_sound_row_per_document(spark, data_dir, query, always, sometimes):
     folder = f"{data_dir}/sf0.01"
     rows = query(spark, folder).selectExpr("doc_id", always, sometimes).collect()
-    assert sorted(row[0] for row in rows) == sorted(r["doc_id"] for r in records(folder, "documents"))
+    assert bag(row[0] for row in rows) == bag(r["doc_id"] for r in records(folder, "documents"))
     assert all(row[1] for row in rows) and any(row[2] for row in rows)

@@ -35,7 +35,8 @@ def test_planted_passages_and_odd_rows(spark, plan):
     for doc_id in range(60):
         start, gap = generator.randrange(260), generator.choice([" ", "\n", " \t"])
         quoted = gap.join(passage[start : start + generator.choice([34, 35, 36, 50])])
-        rows.append((doc_id, f"{prose(generator, doc_id % 3 * 20)} {quoted} {prose(generator, doc_id % 2)}"))
+        before, after = prose(generator, doc_id % 3 * 20), prose(generator, doc_id % 2)
+        rows.append((doc_id, f"{before} {quoted} {after}"))
     inner = prose(generator, 35)
     rows += [(100, f"{inner} or {inner}"), (101, inner.upper()), (102, "a " * 35), (103, "b " * 36)]
     rows += [(104, "c d e " * 400)]
@@ -46,7 +47,8 @@ def test_planted_passages_and_odd_rows(spark, plan):
 def test_two_words_give_many_partial_matches(spark, seed_words, per_block):
     generator = random.Random(seed_words)
     rows = [(n, " ".join(generator.choices("ab", k=n))) for n in range(90)]
-    found = outcome(spark, rows, min_words=13, seed_words=seed_words, occurrences_per_block=per_block)
+    plan = {"seed_words": seed_words, "occurrences_per_block": per_block}
+    found = outcome(spark, rows, min_words=13, **plan)
     assert found == bag(brute_force(rows, 13))
 
 

@@ -24,7 +24,8 @@ def brute_force(rows, k):
             whole = [math.floor(4 * x) for x in given]
             vectors[vec_id] = min(vectors.get(vec_id, whole), whole)
     for query_id, query in vectors.items():
-        exact = {i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items() if i != query_id}
+        exact = {i: sum(a * b for a, b in zip(query, vector)) for i, vector in vectors.items()}
+        del exact[query_id]
         ranked = sorted((-min(max(score, -(2**63)), 2**63 - 1), i) for i, score in exact.items())
         yield from ((query_id, n, i, -score) for n, (score, i) in enumerate(ranked[:k], 1))
 
