@@ -64,6 +64,10 @@ class PropertyGraph:
             return F.lit(True)
         return stored.isin([self.naming.encode(role, F.lit(name)) for name in names])
 
+    def labels_of(self, *vertices: Column) -> DataFrame:
+        """The `labels` of a few vertices that are given as constants."""
+        return self.labels.where(F.col("vertex").isin(*vertices))
+
     def labelled(self, *labels: str) -> DataFrame:
         """Each `vertex` that has one of `labels`, once."""
         chosen = self.labels.where(self.is_named(Role.VERTEX, F.col("label"), *labels))

@@ -4,10 +4,13 @@ A copy holds each triple once, as term text and with each predicate's rows toget
 kind of element from it needs no shuffle and skips the others.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms
+from quadweave.functions.columns import ColumnOrName
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.joins import semi_join
 from quadweave.plans.scratch import GrowingTable, materialize
@@ -29,7 +32,14 @@ def for_full_read(graph: StoredGraph) -> StoredGraph:
     return copy_all(graph) if graph.has_repeats else graph
 
 
-def _anchor(term: str) -> Column:
+def copy_of_names(graph: StoredGraph, names: Mapping[Role, Sequence[str]]) -> StoredGraph:
+    """A working copy, made in one scan, of all vertices and of the named labels and keys."""
+    structure = [RDF_TYPE, RDF_VALUE, SEE_ALSO, SUB_CLASS_OF, SUB_PROPERTY_OF]
+    named = [graph.naming.encode(role, F.lit(name)) for role in names for name in names[role]]
+    return copy_all(graph.over(graph.triples.where(F.col("p").isin(*structure, *named))))
+
+
+def anchor(term: ColumnOrName) -> Column:
     """Text that a resource shares with the ids of all triples that have it as their subject."""
     return F.ltrim(F.substring_index(term, " ", 1), F.lit("<")).alias("anchor")
 
@@ -41,12 +51,12 @@ def copy_around(graph: StoredGraph, named: DataFrame) -> StoredGraph:
     second triples, and the types at the far ends of their edges. The copy grows with the writes
     and not with the store, which is only scanned.
     """
-    triples, p = graph.triples.withColumn("anchor", _anchor("s")), F.col("p")
+    triples, p = graph.triples.withColumn("anchor", anchor("s")), F.col("p")
     is_type, is_second = p == RDF_TYPE, p.isin(SEE_ALSO, RDF_VALUE)
     is_schema = p.isin(SUB_CLASS_OF, SUB_PROPERTY_OF)
 
     def anchored(is_chosen: Column, anchors: DataFrame) -> DataFrame:
-        found = semi_join(triples.where(is_chosen), anchors.select(_anchor("term")), "anchor")
+        found = semi_join(triples.where(is_chosen), anchors.select(anchor("term")), "anchor")
         return _by_predicate(found.select(TRIPLE))
 
     def and_objects_of(rows: DataFrame) -> DataFrame:

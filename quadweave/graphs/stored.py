@@ -12,6 +12,7 @@ Only declarations give roles, so other triples can lie beside the graph and stay
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -52,17 +53,23 @@ class StoredGraph(PropertyGraph):
 
     Vertices are term texts, and the id of an edge or vertex property is its first triple, quoted.
     Both have a further column `node`, the object of that triple. Pass `has_repeats=False` for
-    triples that are known to be distinct, which saves a shuffle per element kind.
+    triples that are known to be distinct, which saves a shuffle per element kind. `seek` may
+    give, for a few constant subjects, a part of the triples that holds theirs and is cheap to read.
     """
 
     def __init__(
-        self, triples: DataFrame, config: GraphConfig = GraphConfig(), has_repeats: bool = True
+        self,
+        triples: DataFrame,
+        config: GraphConfig = GraphConfig(),
+        has_repeats: bool = True,
+        seek: Callable[[Sequence[Column]], DataFrame] | None = None,
     ):
         # Spark moves filters and broadcast joins below this, so only what is read gets shuffled.
         self.triples = triples.distinct() if has_repeats else triples
         self.config = config
         self.naming = config.namespaces
         self.has_repeats = has_repeats
+        self._seek = seek
 
     def over(self, triples: DataFrame) -> StoredGraph:
         """A graph with the same layout over other, distinct triples."""
@@ -98,8 +105,11 @@ class StoredGraph(PropertyGraph):
 
     def with_role(self, role: Role) -> DataFrame:
         """The triples whose predicate has `role`; for VERTEX, the types of a declared class."""
+        return self._having_role(self.triples, role)
+
+    def _having_role(self, triples: DataFrame, role: Role) -> DataFrame:
         is_class = role is Role.VERTEX
-        triples = self._with_predicate(RDF_TYPE) if is_class else self.triples
+        triples = triples.where(F.col("p") == RDF_TYPE) if is_class else triples
         if self._inlined_schema is None:
             declared = self._written_schema.where(F.col("o") == role.term)
             named = triples.withColumn("name", F.col("o") if is_class else terms.iri("p"))
@@ -134,6 +144,12 @@ class StoredGraph(PropertyGraph):
     def labels(self) -> DataFrame:
         return self._pick(self.with_role(Role.VERTEX), vertex="s", label="o")
 
+    def labels_of(self, *vertices: Column) -> DataFrame:
+        if self._seek is None:
+            return super().labels_of(*vertices)
+        own = self._seek(vertices).where(F.col("s").isin(*vertices)).distinct()
+        return self._pick(self._having_role(own, Role.VERTEX), vertex="s", label="o")
+
     @cached_property
     def edge_starts(self) -> DataFrame:
         """(src, label, node) for every triple with an edge predicate, complete edge or not."""

@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when one key, such as a hub vertex, holds much of the data."""
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ Keys = str | Sequence[str]
 PAIRS_PER_TASK = 2_000_000
 _MAX_FAN_OUT_TASKS = 200_000
 _CELLS_PER_TASK = 4
+_RANGE_BITS = 16
+_MAX_RANGES = 32
 
 
 def _listed(on: Keys) -> list[str]:
@@ -77,6 +81,20 @@ def missing_from(batch: DataFrame, large: DataFrame, on: Keys) -> DataFrame:
     return anti_join(batch, semi_join(large, batch, on), on)
 
 
+def near(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:
+    """The part of a growing table whose `number` lies in a range that a batch touches.
+
+    The ranges reach the scan. If numbers rise with time, it skips all but the latest files and
+    those that a late row belongs to. A batch that touches many ranges is taken as one.
+    """
+    bounds = F.min(number), F.max(number)
+    ranges = batch.groupBy(F.shiftright(number, _RANGE_BITS)).agg(*bounds).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = batch.agg(*bounds).collect()
+    tests = (F.col(number).between(*row[-2:]) for row in ranges)
+    return history.where(functools.reduce(operator.or_, tests, F.lit(False)))
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: Keys, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:

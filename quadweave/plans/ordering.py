@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadweave.functions.columns import ColumnOrName
-from quadweave.plans.scratch import materialize
+from quadweave.plans.scratch import materialize, measure
 
 # A window partition may span this many bits of an integer order column.
 SLICE_BITS = 20
@@ -51,6 +51,12 @@ def order_bits(count: int, least: int | None, greatest: int | None) -> int:
     return (greatest - least).bit_length() if count > 2**SLICE_BITS else 0
 
 
+def measure_order(frame: DataFrame, order: str) -> tuple[DataFrame, int]:
+    """`materialize` a frame, and find the `order_bits` of one of its columns on the way."""
+    written, seen = measure(frame, least=F.min(order), greatest=F.max(order))
+    return written, order_bits(seen["rows"], seen["least"], seen["greatest"])
+
+
 def greatest_before(
     frame: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column], bits: int
 ) -> DataFrame:

@@ -5,6 +5,8 @@ work on (g, s, p, o), with s and o as term text. Graph and predicate stay bare I
 filters on them reach the Parquet scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def is_graph(graph: str | None) -> Column:
     return F.isnull("g") if graph is None else F.col("g") == graph
 
 
+def may_be_about(subjects: Sequence[Column]) -> Column:
+    """A filter on a quads table that reaches the scan and keeps the rows of some constant terms."""
+    return F.col("s").isin([terms.resource_text(subject) for subject in subjects])
+
+
 def into_graph(triples: DataFrame, graph: str | None) -> DataFrame:
     """Triples as quads of one graph."""
     return triples.select(F.lit(graph).cast("string").alias("g"), *TRIPLE)

@@ -33,6 +33,7 @@ SCHEMAS = {
     ),
     "account_reviews": "vertex_id string, is_bot boolean, reviewed_at timestamp_ntz",
 }
+SCHEMAS |= {"quads_later": SCHEMAS["quads"], "catalog_mutations": SCHEMAS["mutations"]}
 
 
 def table_path(folder: str, name: str) -> str:

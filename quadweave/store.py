@@ -7,7 +7,7 @@ does not name are not touched. `compact` folds the changes back into the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -19,8 +19,9 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
+from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, mark_join, missing_from, semi_join
-from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, to_columns
+from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, may_be_about, to_columns
 from quadweave.sources.snapshots import Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
 from quadweave.writes.changes import ChangeSet
@@ -28,6 +29,7 @@ from quadweave.writes.changes import ChangeSet
 _QUADS = "quads"
 _CHANGES = "changes"
 _KEYED_QUAD = ["graph", *TRIPLE]
+_CLUSTERING = ["g", "p", "s", "o"]
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,18 @@ class QuadStore:
         """Publish distinct `quads` as the whole content of the store at `location`."""
         return cls(fresh_output(quads.sparkSession, location))._rewrite(quads, reports)
 
+    def adopt(self, dump: str) -> QuadStore:
+        """Publish the quads table at `dump` as the next version. Like a seed, it is not copied."""
+        path = Folder(self.snapshot.spark, dump).location
+        adopted = self._starting_from(self.snapshot, [path]).snapshot
+        tables = {**self.snapshot.without(_CHANGES).tables, **adopted.tables}
+        notes = {**adopted.notes, **dict.fromkeys(("last_edit", "last_adoption"), self.version + 1)}
+        return QuadStore(replace(self.snapshot, tables=tables).publish(notes=notes))
+
+    def at(self, version: int) -> QuadStore:
+        """Another published version of this store."""
+        return QuadStore(self.snapshot.at(version))
+
     @property
     def version(self) -> int:
         """The number of this version; 0 before the first publish."""
@@ -102,8 +116,9 @@ class QuadStore:
         """The triples of one graph as (s, p, o)."""
         return self.quads_of(graph).drop("g")
 
-    def _read(self, is_wanted: Column) -> DataFrame:
-        written = from_columns(self.table(_QUADS).where(is_wanted))
+    def _read(self, is_wanted: Column, subjects: Sequence[Column] | None = None) -> DataFrame:
+        table = self.table(_QUADS).where(is_wanted)
+        written = from_columns(table if subjects is None else table.where(may_be_about(subjects)))
         if _CHANGES not in self.snapshot.tables:
             return written
         changes = self._latest_change_per_quad().where(is_wanted)
@@ -112,7 +127,11 @@ class QuadStore:
 
     def graph(self, config: GraphConfig) -> StoredGraph:
         """One graph as a property graph."""
-        return StoredGraph(self.triples(config.graph), config, self.has_repeats)
+
+        def seek(subjects: Sequence[Column]) -> DataFrame:
+            return self._read(is_graph(config.graph), subjects).drop("g")
+
+        return StoredGraph(self.triples(config.graph), config, self.has_repeats, seek)
 
     def union_graph(self, config: GraphConfig = GraphConfig()) -> StoredGraph:
         """The triples of all graphs together as one property graph."""
@@ -156,29 +175,37 @@ class QuadStore:
         return QuadStore(self.snapshot.publish(reports, appends, notes))
 
     def compact(self) -> QuadStore:
-        """Publish the same quads as one table without repeats, which is the fastest to read."""
-        return self._rewrite(self.quads().distinct() if self.has_repeats else self.quads())
-
-    def with_quads_of(self, version: int) -> QuadStore:
-        """This version with the quads of an earlier one. Publishing from it undoes the rest."""
-        earlier = self.snapshot.at(version)
-        content = {n: files for n, files in earlier.tables.items() if n in (_QUADS, _CHANGES)}
-        tables = {**self.snapshot.without(_CHANGES).tables, **content}
-        notes = {"repeats": earlier.notes["repeats"], "last_rewind": self.version + 1}
-        notes = {**self.snapshot.notes, **notes}
-        return QuadStore(replace(self.snapshot, tables=tables, notes=notes))
-
-    def changes_since(self, earlier: QuadStore) -> DataFrame:
-        """The net change (g, change, s, p, o) that `apply` has made to an earlier version."""
-        was_rewound = self.snapshot.notes.get("last_rewind", 0) > earlier.version
-        if was_rewound or self.snapshot.tables[_QUADS] != earlier.snapshot.tables[_QUADS]:
-            raise ValueError("the store was rewritten or rewound between these versions")
-        recent = _keyed(self._latest_change_per_quad().where(F.col("version") > earlier.version))
-        held = semi_join(_keyed(earlier.quads()), recent, _KEYED_QUAD)
+        """Publish the same quads as one table without repeats, which is the fastest to read.
+
+        It is cut into ranges of graph, predicate, subject and object. A read skips the files of
+        other graphs, predicates and subjects, and even a hub is shared by many files.
+        """
+        ranged = self.quads().repartitionByRange(*_CLUSTERING)
+        return self._rewrite(ranged.distinct() if self.has_repeats else ranged, order=_CLUSTERING)
+
+    def changes_since(self, other: QuadStore) -> DataFrame:
+        """The net change (g, change, s, p, o) from any other version, earlier or later, to this.
+
+        If only `apply` has led here from there, just the changed quads are looked up. Otherwise
+        both versions are compared in one aggregation.
+        """
+        if not self._extends(other):
+            return _difference(other.quads(), self.quads())
+        recent = _keyed(self._latest_change_per_quad().where(F.col("version") > other.version))
+        held = semi_join(_keyed(other.quads()), recent, _KEYED_QUAD)
         marked = mark_join(recent, held, _KEYED_QUAD, "was_held")
         net = marked.where((F.col("change") == "delete") == F.col("was_held"))
         return net.select("g", "change", *TRIPLE)
 
+    def _extends(self, other: QuadStore) -> bool:
+        mine, theirs = self.snapshot, other.snapshot
+        return (
+            mine.location == theirs.location
+            and _CHANGES in mine.tables
+            and mine.tables[_QUADS] == theirs.tables[_QUADS]
+            and mine.notes.get("last_adoption", 0) <= other.version <= self.version
+        )
+
     def _latest_change_per_quad(self) -> DataFrame:
         changes = self.table(_CHANGES)
         if sum(self.snapshot.tables[_CHANGES].folders.values()) == 1:
@@ -193,15 +220,22 @@ class QuadStore:
         reports: Tables | None = None,
         appends: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
+        order: Sequence[str] = (),
     ) -> QuadStore:
-        tables = {_QUADS: _as_table(quads), **(reports or {})}
+        tables = {_QUADS: _as_table(quads, order), **(reports or {})}
         notes = {"repeats": False, **(notes or {})}
         return QuadStore(self.snapshot.without(_CHANGES).publish(tables, appends, notes))
 
 
-def _as_table(quads: DataFrame) -> DataFrame:
+def _as_table(quads: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Rows for writing. Each file keeps a predicate's rows together, so scans skip the others."""
-    return to_columns(quads.sortWithinPartitions(F.xxhash64("g", "p")))
+    return to_columns(quads.sortWithinPartitions(*order or [F.xxhash64("g", "p")]))
+
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    sides = union_all(before.withColumn("side", F.lit(1)), after.withColumn("side", F.lit(2)))
+    unshared = sides.groupBy(QUAD).agg(F.bit_or("side").alias("sides")).where("sides < 3")
+    return unshared.selectExpr("g", "if(sides = 1, 'delete', 'insert') AS change", *TRIPLE)
 
 
 def _keyed(quads: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ SUB_PROPERTY_OF = "rdfs:subPropertyOf"
 XSD_PREFIX = "xsd:"
 XSD_STRING = "xsd:string"
 UUID_PREFIX = "urn:uuid:"
+ROLE_PREFIX = "graph:"
 VARIABLES_CLASS = "graph:Variables"
 
 # What those short forms stand for in other RDF tools.
@@ -37,7 +38,7 @@ class Role(Enum):
     @property
     def term(self) -> str:
         """The object of a declaration of this role, as term text."""
-        return f"<graph:{self.value}>"
+        return f"<{ROLE_PREFIX}{self.value}>"
 
     @property
     def declared_by(self) -> str:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from quadweave.functions import terms
 from quadweave.graphs import encoding
 from quadweave.graphs.stored import StoredGraph
+from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, mark_join, semi_join
-from quadweave.plans.scratch import materialize
+from quadweave.plans.ordering import measure_order
+from quadweave.plans.scratch import materialize, materialize_all
 from quadweave.sources.quads import TRIPLE
 from quadweave.vocabulary import Role
 from quadweave.writes import steps
@@ -16,31 +18,27 @@ from quadweave.writes.removals import property_pieces
 from quadweave.writes.single_values import attached_writes, overwrite
 
 
-def stored_labels(graph: StoredGraph, types: DataFrame, additions: DataFrame) -> DataFrame:
-    """(vertex, label, seq): since when some of a graph's `types` count as labels.
+def mark_added(additions: DataFrame, types: DataFrame) -> DataFrame:
+    """Add `is_added`: whether a call is the first to give its label in the vertex's `life`.
 
-    A type of an undeclared class becomes a label when one of the `additions` declares the class.
+    One of the stored `types` comes first, whether or not its class is declared.
     """
-    role = F.lit(Role.VERTEX.term)
-    times = steps.declaration_times(graph, additions.select(role, "label", "seq"))
-    classes = times.where(F.col("role") == role).selectExpr("name AS label", "declared_at AS seq")
-    return join(types, classes, "label")
-
-
-def mark_added(additions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `is_added`: whether a call is the first to give its label in the vertex's `life`."""
     keys = ["vertex", "label", "life"]
-    claims = additions.select(*keys, "seq").unionByName(steps.in_first_life(labels))
+    stored = steps.in_first_life(types).withColumn("seq", F.col("life"))
+    claims = additions.select(*keys, "seq").unionByName(stored)
     first = claims.groupBy(keys).agg(F.min("seq").alias("first_seq"))
     is_first = F.col("seq") == F.col("first_seq")
     return join(additions, first, keys).withColumn("is_added", is_first).drop("first_seq")
 
 
 def _write_values(graph: StoredGraph, writes: DataFrame) -> Outcome:
-    writes = materialize(steps.mark_clearing(graph, writes))
-    at_risk = semi_join(graph.triples, writes.where("clears"), ["s", "p"])
-    marked = materialize(steps.mark_cleared(graph, writes, at_risk))
-    changes = steps.settle(graph, marked.selectExpr("*", "false AS removed", "false AS wiped"))
+    writes, bits = measure_order(steps.mark_clearing(graph, writes), "seq")
+    at_risk = materialize(semi_join(graph.triples, writes.where("clears"), ["s", "p"]))
+    emptyings, marked = materialize_all(
+        steps.emptyings(graph, writes, at_risk, bits), steps.mark_cleared(writes, at_risk)
+    )
+    fates = steps.mark_removed(union_all(marked, emptyings), emptyings)
+    changes = steps.settle(graph, fates.withColumn("wiped", F.lit(False)))
     return Outcome(changes, writes.select("seq", *TRIPLE))
 
 
@@ -48,7 +46,7 @@ def add_vertices(graph: StoredGraph, calls: DataFrame) -> Outcome:
     """Run add_vertex calls. Reports them with `is_added`, which is false for duplicates."""
     calls = steps.in_first_life(calls)
     types = semi_join(graph.types, calls, "vertex")
-    report = materialize(mark_added(calls, stored_labels(graph, types, calls)))
+    report = materialize(mark_added(calls, types))
     added = report.where("is_added")
     labels = inserting(
         encoding.label_triples(added), encoding.declarations(added, "label", Role.VERTEX)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadweave.functions import names, pairs, values
+from quadweave.functions import names, pairs, terms, values
 from quadweave.functions.columns import holds, reusable
 from quadweave.graphs.base import Naming
 from quadweave.plans.joins import join, semi_join
@@ -65,6 +65,11 @@ def _needs(field: str) -> Column:
     return is_op(*[op for op, signature in SIGNATURES.items() if field in signature.required])
 
 
+def names_element() -> Column:
+    """Whether a call names an edge or vertex property by its id."""
+    return _needs("element_id")
+
+
 @reusable
 def defect() -> Column:
     """The first reason why a call is malformed, or null if it is well formed."""
@@ -87,6 +92,13 @@ def defect() -> Column:
     )
 
 
+@reusable
+def call_digest() -> Column:
+    """A hash of all that a row of the log says."""
+    fields = StructType.fromDDL(SCHEMAS["mutations"]).names
+    return F.xxhash64(F.to_json(F.struct(*fields))).alias("digest")
+
+
 def call_rows(log: DataFrame) -> DataFrame:
     """The rows of a log that do not end a transaction. Redelivered rows stay."""
     return log.where(~is_op(COMMIT, ROLLBACK))
@@ -174,7 +186,23 @@ def encode_calls(calls: DataFrame, naming: Naming, *carried: str) -> DataFrame:
     """Well-formed calls in stored terms, which is the form that the bulk writes take.
 
     The columns are seq, op, vertex, label, target, element, key, value, card and attached, and a
-    fresh `node` for calls that need one. Each op reads only its own columns.
+    fresh `node` for calls that need one. Each op reads only its own columns. The call's graph as a
+    term, `log`, and its `digest` identify it.
     """
-    encoded = calls.select(*carried, "seq", "op", _encoded_call(naming).alias("call"))
-    return encoded.select(*carried, "seq", "op", "call.*")
+    identity = terms.graph_term("g").alias("log"), call_digest()
+    encoded = calls.select(*carried, *identity, "seq", "op", _encoded_call(naming).alias("call"))
+    return encoded.select("*", "call.*").drop("call")
+
+
+def declared_names(calls: DataFrame) -> DataFrame:
+    """Encoded calls once per class or predicate in them: its `role`, and its `name` as a term."""
+
+    def use(field: str, name: Column) -> Column:
+        roles = {op: getattr(signature, field) for op, signature in SIGNATURES.items()}
+        cases = " ".join(f"WHEN '{op}' THEN '{role.term}'" for op, role in roles.items() if role)
+        return F.struct(F.expr(f"CASE op {cases} END AS role"), name.alias("name"))
+
+    label = F.when(is_op("add_vertex"), F.col("label")).otherwise(terms.iri("label"))
+    own = F.array(use("label_role", label), use("key_role", terms.iri("key")))
+    attached = F.transform("attached.key", lambda key: use("attached_role", terms.iri(key)))
+    return calls.select("*", F.inline(F.concat(own, attached))).dropna(subset="role")

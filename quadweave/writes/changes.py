@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.plans.frames import union_all
-from quadweave.sources.quads import into_graph
+from quadweave.plans.joins import anti_join
+from quadweave.plans.scratch import materialize
+from quadweave.sources.quads import TRIPLE, into_graph
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,24 @@ class ChangeSet:
         """These changes of triples as changes of one graph of a store."""
         return self.transform(lambda triples: into_graph(triples, graph))
 
+    def then(self, later: ChangeSet) -> ChangeSet:
+        """These changes of triples followed by `later` ones."""
+        lasting = self.inserts
+        if lasting and later.deletes:
+            lasting = (anti_join(union_all(*lasting), union_all(*later.deletes), TRIPLE),)
+        return ChangeSet(lasting + later.inserts, self.deletes + later.deletes)
+
+    def written(self) -> ChangeSet:
+        """The same changes, computed once, for those who read them several times."""
+        rows = materialize(self.rows())
+        inserts, deletes = rows.where("change = 'insert'"), rows.where("change = 'delete'")
+        return inserting(inserts.drop("change")) + deleting(deletes.drop("change"))
+
+    def applied_to(self, triples: DataFrame) -> DataFrame:
+        """What these changes of triples, which should be `written`, make of some triples."""
+        changed = union_all(*self.inserts, *self.deletes)
+        return union_all(anti_join(triples, changed, TRIPLE), *self.inserts)
+
     def rows(self) -> DataFrame:
         """Each changed triple once, with a column `change` that is insert or delete."""
         sides = [

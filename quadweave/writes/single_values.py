@@ -77,6 +77,18 @@ def write_meta_properties(graph: StoredGraph, calls: DataFrame) -> Outcome:
     return _write_annotations(graph, calls, Role.META_PROPERTY)
 
 
+def variable_writes(calls: DataFrame, *carried: str) -> DataFrame:
+    """Calls on variables, each with its `holder`, as writes for `overwrite`."""
+    return calls.select(
+        *carried,
+        F.col("holder").alias("s"),
+        F.col("key").alias("p"),
+        F.when(is_op("set_variable"), F.col("value")).alias("o"),
+        F.col("seq").alias("order"),
+        F.lit(False).alias("retracts"),
+    )
+
+
 def write_variables(graphs: GraphFamily, calls: DataFrame) -> Outcome:
     """Run set_variable and remove_variable calls, each in the `graph` that it names.
 
@@ -93,14 +105,7 @@ def write_variables(graphs: GraphFamily, calls: DataFrame) -> Outcome:
         .fillna(0, "holders")
         .withColumn("holder", F.coalesce("holder", names.fresh_node("variables", "graph")))
     )
-    writes = join(calls, named.where(F.col("holders") <= 1), "graph").select(
-        "graph",
-        F.col("holder").alias("s"),
-        F.col("key").alias("p"),
-        F.when(is_op("set_variable"), F.col("value")).alias("o"),
-        F.col("seq").alias("order"),
-        F.lit(False).alias("retracts"),
-    )
+    writes = variable_writes(join(calls, named.where(F.col("holders") <= 1), "graph"), "graph")
     held = semi_join(graphs.triples, named.withColumnRenamed("holder", "s"), ["graph", "s"])
     changes = overwrite(held, writes, ["graph"]) + inserting(
         encoding.holder_triples(named.where(F.col("holders") == 0)),

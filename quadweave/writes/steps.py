@@ -8,6 +8,7 @@ A *step* is something that happens at `seq` to the first triple (s, p, o) of an
     card      the cardinality of a vertex property write
     attached  the annotations that the step sets or retracts
     life      when the subject was last removed as a vertex, or BEFORE
+    position  the place of the step among those of its call
 
 A step leaves its mark exactly if no later step deletes its triple. That is a question of maxima
 per key, which Spark aggregates on the map side, so a burst of writes to one key stays spread out.
@@ -22,7 +23,7 @@ from quadweave.graphs.encoding import triples
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, mark_join, semi_join
-from quadweave.plans.ordering import top_per_group
+from quadweave.plans.ordering import greatest_before, top_per_group
 from quadweave.sources.quads import TRIPLE
 from quadweave.vocabulary import RDF_VALUE, SEE_ALSO, SUB_PROPERTY_OF, Role
 from quadweave.writes.calls import BEFORE
@@ -45,10 +46,19 @@ def is_edge() -> Column:
     return F.col("role") == Role.EDGE.term
 
 
-def _creations(calls: DataFrame, role: Role, *columns: str) -> DataFrame:
-    return calls.selectExpr(
-        "seq", "life", "'create' AS action", f"'{role.term}' AS role", "vertex AS s", *columns
-    )
+@reusable
+def moment() -> Column:
+    """What orders all steps."""
+    return F.struct("seq", F.coalesce("position", F.lit(0)).alias("position"))
+
+
+def _creations(calls: DataFrame, role: Role, *columns: str, position: str = "0") -> DataFrame:
+    what = "'create' AS action", f"'{role.term}' AS role", "vertex AS s"
+    return calls.selectExpr("seq", f"{position} AS position", "life", *what, *columns)
+
+
+def _as_steps(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("*", f"{BEFORE} AS seq", f"{BEFORE} AS life", "'stored' AS action")
 
 
 def in_first_life(calls: DataFrame) -> DataFrame:
@@ -72,12 +82,16 @@ def value_steps(calls: DataFrame) -> DataFrame:
         "if(card = 'list', value, null) AS far",
         "card",
         "attached",
-        "false AS repeats_key",
+        "int(null) AS next_position",
     )
 
 
 def initial_value_steps(calls: DataFrame) -> DataFrame:
-    """The steps that write the attached values of add_vertex calls."""
+    """The steps that write the attached values of add_vertex calls.
+
+    `next_position` is where the same call writes the key again.
+    """
+    later_keys = "slice(attached.key, position + 2, size(attached))"
     return _creations(
         calls.select("*", F.posexplode("attached").alias("position", "entry")),
         Role.VERTEX_PROPERTY,
@@ -86,7 +100,8 @@ def initial_value_steps(calls: DataFrame) -> DataFrame:
         "string(null) AS far",
         "'set' AS card",
         f"cast(array() AS {pairs.ENTRIES}) AS attached",
-        "array_position(attached.key, entry.key) <= position AS repeats_key",
+        f"position + int(nullif(array_position({later_keys}, entry.key), 0)) AS next_position",
+        position="position",
     )
 
 
@@ -99,21 +114,65 @@ def declaration_times(graph: StoredGraph, uses: DataFrame) -> DataFrame:
 def mark_clearing(graph: StoredGraph, steps: DataFrame) -> DataFrame:
     """Add `is_declared`, whether the predicate had its role by then, and `clears`.
 
-    A set or single write clears other values of its key. The write that first declares a key
+    A set or single write clears other values of its key. The call that first declares a key
     finds no values, since triples of an undeclared predicate are not properties.
     """
     named = steps.withColumn("name", terms.iri("p"))
     times = declaration_times(graph, named.where(does("create")).select("role", "name", "seq"))
     is_declared = holds(F.col("declared_at") < F.col("seq"))
-    clears = holds(F.col("card").isin("single", "set") & (is_declared | F.col("repeats_key")))
+    clears = holds(F.col("card").isin("single", "set") & is_declared)
     marked = join(named, times, ["role", "name"], "left")
     return marked.withColumns({"is_declared": is_declared, "clears": clears}).drop("name")
 
 
-def mark_cleared(graph: StoredGraph, steps: DataFrame, stored: DataFrame) -> DataFrame:
+def emptyings(graph: StoredGraph, steps: DataFrame, stored: DataFrame, bits: int) -> DataFrame:
+    """A remove step for each stored list node, at the first step that deletes an entry on it.
+
+    The node loses its values then, so other triples that point to it are plain values from there
+    on, and nothing has told them from plain values before. With these steps added, all can be
+    treated as such. `stored` has the triples that `steps` can reach.
+    """
+    events = steps.where(does("create") | (does("remove") & F.col("is_declared")))
+    list_nodes = graph.list_values.withColumnRenamed("node", "o")
+    rows = mark_join(union_all(events, _as_steps(stored)), list_nodes, "o", "is_on_node")
+    rows = rows.where("is_on_node OR clears").withColumn("backwards", -F.col("seq"))
+
+    def event(happens: Column, position: Column, empties: Column) -> Column:
+        """The sooner an event, the greater it is."""
+        parts = F.col("backwards"), (-position).alias("position"), empties.alias("empties")
+        return F.when(happens & position.isNotNull(), F.struct(*parts))
+
+    clearing = {"next_clearing": event(F.col("clears"), F.col("position"), F.lit(True))}
+    removal = {"next_removal": event(does("remove"), F.lit(0), ~is_edge())}
+    rows = greatest_before(rows, SLOT, "backwards", clearing, bits).where("is_on_node")
+    rows = greatest_before(rows, [*SLOT, "o"], "backwards", removal, bits)
+    rewriting = event(F.col("clears"), F.col("next_position"), F.lit(True))
+    end = F.greatest(*clearing, *removal, rewriting)
+    ends = rows.where(~does("remove") & end["empties"])
+    first = ends.groupBy("o").agg(F.max(F.struct(end.alias("end"), *SLOT)).alias("first"))
+    return first.selectExpr(
+        *[f"first.{name}" for name in SLOT],
+        "o",
+        "-first.end.backwards AS seq",
+        "-first.end.position AS position",
+        "'remove' AS action",
+        f"'{Role.VERTEX_PROPERTY.term}' AS role",
+        "true AS empties",
+    )
+
+
+def mark_removed(steps: DataFrame, removals: DataFrame) -> DataFrame:
+    """Mark the steps whose triple one of the `removals` has `removed` afterwards."""
+    keys = [*SLOT, "o"]
+    latest = removals.groupBy(keys).agg(F.max(moment()).alias("removed_at"))
+    marked = join(steps, latest, keys, "left")
+    return marked.withColumn("removed", holds(moment() < F.col("removed_at"))).drop("removed_at")
+
+
+def mark_cleared(steps: DataFrame, stored: DataFrame) -> DataFrame:
     """Add some `stored` triples as steps, and mark all steps that a later write has `cleared`.
 
-    A list entry falls to any later clearing write, and a set value to a later single write of
+    A new list entry falls to any later clearing write, and a set value to a later single write of
     another value. Three writes per key decide both: the last set write, and the last single
     writes of the two most recent distinct values.
     """
@@ -121,16 +180,12 @@ def mark_cleared(graph: StoredGraph, steps: DataFrame, stored: DataFrame) -> Dat
     latest = steps.where("clears").groupBy(*SLOT, spared).agg(F.max("seq").alias("seq"))
     deciding = top_per_group(latest, SLOT, [F.isnotnull("spared"), F.desc("seq")], 3)
     per_slot = deciding.groupBy(SLOT).agg(F.collect_list(F.struct("seq", "spared")).alias("writes"))
-
-    stored = stored.selectExpr("*", f"{BEFORE} AS seq", f"{BEFORE} AS life", "'stored' AS action")
-    list_nodes = graph.list_values.withColumnRenamed("node", "o")
-    candidates = mark_join(union_all(steps, stored), list_nodes, "o", "is_stored_entry")
-    is_entry = F.col("is_stored_entry") | (~is_edge() & F.isnotnull("far"))
+    is_entry = ~is_edge() & F.isnotnull("far")
 
     def clears(write: Column) -> Column:
         return (write["seq"] > F.col("seq")) & (is_entry | (write["spared"] != F.col("o")))
 
-    marked = join(candidates, per_slot, SLOT, "left")
+    marked = join(union_all(steps, _as_steps(stored)), per_slot, SLOT, "left")
     return marked.withColumn("cleared", holds(F.exists("writes", clears))).drop("writes")
 
 
@@ -152,13 +207,13 @@ def settle(graph: StoredGraph, steps: DataFrame) -> ChangeSet:
     def declarations(rows: DataFrame, role: Column) -> DataFrame:
         return triples(rows, terms.iri("p"), F.lit(SUB_PROPERTY_OF), role)
 
-    cleared_nodes = steps.where("cleared AND is_stored_entry").select(F.col("o").alias("s"))
-    cleared_entries = semi_join(graph.triples.where(F.col("p") == RDF_VALUE), cleared_nodes, "s")
+    emptied_nodes = steps.where(does("remove") & ~is_edge()).select(F.col("o").alias("s"))
+    lost_values = semi_join(graph.triples.where(F.col("p") == RDF_VALUE), emptied_nodes, "s")
     annotations = attached_writes(steps, terms.quoted(), does("retract"), "role", "is_gone")
     annotation_role = F.when(is_edge(), Role.EDGE_PROPERTY.term).otherwise(Role.META_PROPERTY.term)
     return (
         deleting(gone, annotations_on(graph, gone))
-        + deleting(cleared_entries, second_triples(steps.where(does("remove"))))
+        + deleting(lost_values, second_triples(steps.where(does("remove"))))
         + inserting(created.where("NOT is_gone").select(TRIPLE))
         + inserting(second_triples(created.where(~is_unlinked)))
         + inserting(declarations(created, F.col("role")))

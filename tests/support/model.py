@@ -176,6 +176,7 @@ class ModelGraph:
     def run(self, calls, nodes=None):
         """Apply calls in order, with given or random fresh nodes. Gives each call's result."""
         fresh = nodes or defaultdict(lambda: f"<urn:uuid:{uuid.uuid4()}>")
+        self.minted.update(fresh[call["seq"]] for call in calls)
         return [getattr(self, call["op"])(call, fresh[call["seq"]]) for call in calls]
 
     def _annotate(self, triple, pairs, role, namespace):
@@ -188,9 +189,13 @@ class ModelGraph:
             self._delete(o, "rdf:value", entry)
         self._delete_annotated(s, p, o)
 
-    def _write_value(self, s, pair, card, node):
+    def _is_declared(self, pair):
+        return self.has_role(encode(pair["prop_key"], self.names.vertex_property), "vertexProperty")
+
+    def _write_value(self, s, pair, card, node, was_declared):
+        """The call that declares a key deletes nothing under it."""
         p, value = encode(pair["prop_key"], self.names.vertex_property), value_of(pair)
-        if card != "list" and self.has_role(p, "vertexProperty"):
+        if card != "list" and was_declared:
             for old in self.objects(s, p):
                 if self.objects(old, "rdf:value") or (card == "single" and old != value):
                     self._drop_value(s, p, old)
@@ -203,13 +208,12 @@ class ModelGraph:
     def add_vertex(self, call, node):
         s = node if call["vertex_id"] is None else self.vertex(call["vertex_id"])
         label = f"<{encode(call['element_label'] or 'vertex', self.names.vertex_label)}>"
-        if label in self.labels(s):
+        if label in self.objects(s, "rdf:type"):
             return s, "duplicate"
-        self.minted.add(node)
         self._insert(s, "rdf:type", label)
         self._insert(label, "rdfs:subClassOf", "<graph:Vertex>")
-        for pair in call["attached"] or []:
-            self._write_value(s, pair, "set", None)
+        for pair, was_declared in [(p, self._is_declared(p)) for p in call["attached"] or []]:
+            self._write_value(s, pair, "set", None, was_declared)
         return s, "added"
 
     def add_edge(self, call, node):
@@ -227,7 +231,7 @@ class ModelGraph:
     def set_vertex_property(self, call, node):
         s = self.vertex(call["vertex_id"])
         if self.labels(s):
-            triple = self._write_value(s, call, call["card"], node)
+            triple = self._write_value(s, call, call["card"], node, self._is_declared(call))
             self._annotate(triple, call["attached"], "metaProperty", self.names.meta_property)
             return triple
         return None
@@ -269,8 +273,8 @@ class ModelGraph:
         for triple in self.about(s) if self.labels(s) else ():
             self._delete_annotated(*triple)
 
-    def remove_variable(self, call, _):
-        holders = self.holders() or ["<variables>"]
+    def remove_variable(self, call, node):
+        holders = self.holders() or [node]
         if len(holders) > 1:
             return None
         self._insert(holders[0], "rdf:type", "<graph:Variables>")

@@ -25,11 +25,18 @@ def pair(key, text, value_type=None):
 
 
 class World:
-    """Three vertex ids with labels and keys of their own, any of which may be undeclared."""
+    """Three vertex ids with labels and keys of their own, any of which may be undeclared.
 
-    def __init__(self, number, config, generator):
+    In an `entangled` world, elements share nodes, calls write nodes as values, and one node is
+    also a vertex.
+    """
+
+    def __init__(self, number, config, generator, entangled=False):
         self.random, self.config, self.names = generator, config, config.namespaces
         self.ids = [f"v {number}/{index}" for index in range(3)]
+        self.shared = [self._uuid() for _ in range(2 * entangled)]
+        if entangled:
+            self.ids[2] = ("" if self.names.vertex_id else "urn:uuid:") + self.shared[0]
         self.classes = [f"c{number}{letter}" for letter in "ab"]
         self.edge_labels = [f"e{number}", f"both{number}"]
         self.keys = [f"k{number}", f"both{number}"]
@@ -38,11 +45,14 @@ class World:
         self.edge_ids, self.property_ids = ["not an id"], ["<<<a> <b> <c>>>"]
         self.triples = {*self._declarations(), *self._types(), *self._edges(), *self._properties()}
 
+    def _uuid(self):
+        return str(uuid.UUID(int=self.random.getrandbits(128)))
+
     def _node(self):
-        return f"<urn:uuid:{uuid.UUID(int=self.random.getrandbits(128))}>"
+        return f"<urn:uuid:{self.random.choice([self._uuid(), *self.shared])}>"
 
     def _pair(self, keys):
-        value_type, text = self.random.choice(VALUES)
+        value_type, text = self.random.choice([*VALUES, *(("uuid", n) for n in self.shared)])
         return pair(self.random.choice(keys), text, value_type)
 
     def _some(self, triples, share):
@@ -132,10 +142,15 @@ class World:
             self.property_ids.append(quoted(vertex(row["vertex_id"]), p, o))
 
 
-def scenario(seed, config, ops, find_nodes, worlds=150, calls_per_world=50, gap=1):
-    """(triples, calls, nodes). `find_nodes` says which fresh node each call's `seq` will get."""
+def scenario(seed, config, ops, find_nodes, worlds=150, calls_per_world=50, gap=1, entangled=False):
+    """(triples, calls, nodes). `find_nodes` says which fresh node each call's `seq` will get.
+
+    If it is `entangled`, so is every second world, and two vertices are variables resources.
+    """
     generator = random.Random(seed)
-    places = [World(number, config, generator) for number in range(worlds)]
+    places = [World(n, config, generator, entangled and n % 2 == 1) for n in range(worlds)]
+    for holder in places[0].vertices[: 2 * entangled]:
+        places[0].triples.add((holder, "rdf:type", "<graph:Variables>"))
     owners = generator.choices(places, k=worlds * calls_per_world)
     chosen = generator.choices(ops, k=len(owners))
     calls = [

@@ -1,14 +1,17 @@
 """Publishing versions of tables and of the quad store."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from quadweave import QuadStore, Snapshot
+from quadweave import GraphConfig, QuadStore, Snapshot, TraversalSource
 from quadweave.sources import snapshots
 from quadweave.sources.snapshots import ConcurrentPublishError, publish_output
 from quadweave.store import read_store
 from quadweave.writes.changes import deleting, inserting
-from tests.support.rows import bag, frame, triples_frame
+from tests.support.rows import bag, frame, store_of, triples_frame
 
 A, B, C = (("<s>", "p", value) for value in ('"a"', '"b"@en', "<<_:c <p> <d>>>"))
 
@@ -56,6 +59,34 @@ def test_the_latest_change_wins_and_compaction_keeps_the_content(spark, store):
     assert (reopened.version, reopened.last_edit, reopened.has_repeats) == (3, 2, False)
 
 
+def test_any_two_versions_can_be_compared(store, seed):
+    first = change(store, "g", inserts=[B], deletes=[A])
+    last = change(first.compact().adopt(seed), None, inserts=[C])
+    forwards = [("g", "insert", *A), ("g", "delete", *B), (None, "insert", *C)]
+    assert bag(last.changes_since(first)) == bag(forwards)
+    swapped = {"insert": "delete", "delete": "insert"}
+    backwards = [(g, swapped[kind], *triple) for g, kind, *triple in forwards]
+    assert bag(last.at(1).changes_since(last)) == bag(backwards)
+    assert last.at(2).changes_since(first).isEmpty() and last.changes_since(last).isEmpty()
+
+
+def test_compaction_gives_graphs_files_of_their_own_and_splits_a_hub(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = "concat('g', id % 2) AS g", "'<hub>' AS s", "'p' AS p", "concat('<', id, '>') AS o"
+    compact = QuadStore.create(str(tmp_path), spark.range(4000).selectExpr(*columns)).compact()
+    files = Path(compact.snapshot.tables["quads"].paths[0].removeprefix("file:")).glob("*.parquet")
+    graphs = [set(pq.read_table(file)["g"].to_pylist()) for file in files]
+    assert len(graphs) == 8 and sum(len(held) > 1 for held in graphs) <= 1
+
+
+def test_the_ids_of_a_few_vertices_reach_the_scan(spark, tmp_path):
+    declaration = ("<c>", "rdfs:subClassOf", "<graph:Vertex>")
+    store = store_of(spark, tmp_path, [("<graph:vertexId:a>", "rdf:type", "<c>"), declaration])
+    found = TraversalSource(store.graph(GraphConfig())).V("a").to_frame()
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    assert "EqualTo(s,graph:vertexId:a)" in plan and found.collect() == [("a",)]
+
+
 def test_inserting_stores_each_quad_once(spark, store):
     quads = frame(spark, [("g", *A), (None, *B)], "g string, s string, p string, o string")
     assert store.insert(quads).insert(quads).table("quads").count() == 3
