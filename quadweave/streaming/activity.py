@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import join, missing_from, semi_join
+from quadweave.plans.joins import join, missing_from, near, semi_join
 from quadweave.plans.scratch import materialize_all
 from quadweave.sources.snapshots import Snapshot
 from quadweave.streaming.feeds import Notes, start_batches
@@ -32,12 +32,11 @@ def _counted(calls: DataFrame, ends: DataFrame, sign: int) -> DataFrame:
 def _update(batch: DataFrame, snapshot: Snapshot, notes: Notes) -> None:
     arrived = call_rows(batch).selectExpr("seq", "tx_id", f"{_HOUR_START} AS hour_start", "op")
     old_calls = snapshot.table("calls", like=arrived)
-    new_calls, new_ends = materialize_all(
-        missing_from(arrived, old_calls, "seq").distinct(), transaction_ends(batch)
-    )
-    old_ends = snapshot.table("transaction_ends", like=new_ends)
+    unseen = missing_from(arrived, near(old_calls, arrived, "seq"), "seq")
+    new_calls, new_ends = materialize_all(unseen.distinct(), transaction_ends(batch))
+    old_ends = near(snapshot.table("transaction_ends", like=new_ends), batch, "tx_id")
 
-    recounted = semi_join(old_calls, new_ends, "tx_id")
+    recounted = semi_join(near(old_calls, new_ends, "tx_id"), new_ends, "tx_id")
     added = _counted(new_calls.unionByName(recounted), old_ends.union(new_ends), 1)
     rows = union_all(snapshot.table("activity", added), added, _counted(recounted, old_ends, -1))
     snapshot.publish(
@@ -51,6 +50,6 @@ def monitor_writes(log: DataFrame, location: str, interval: str | None = None) -
     """Keep the table `activity` current: (hour_start, op, committed, rolled_back, unfinished).
 
     A batch counts its new calls, and moves earlier calls whose transaction it ends to their new
-    column. Other calls are not counted again.
+    column. It reads the history only in the ranges of `seq` and `tx_id` that it touches.
     """
     return start_batches(log, location, _update, interval)

@@ -2,23 +2,27 @@
 
 import datetime
 import itertools
+import random
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quadweave import GraphConfig, QuadStore, Snapshot
+from quadweave import GraphConfig, Namespaces, QuadStore, Snapshot
+from quadweave.plans.scratch import materialize
 from quadweave.queries.deployment import MAIN
 from quadweave.queries.streams import stream_mutation_log
 from quadweave.streaming import activity, edges, mutations, statements
 from quadweave.streaming.feeds import read_feed, start_batches
+from quadweave.writes.calls import encode_calls
 from quadweave.writes.changes import inserting
-from tests.support.model import ModelGraph, triples_of
-from tests.support.rows import arrow_table, bag, records, store_of, triples_frame
-from tests.support.scenarios import call
+from tests.support.model import REQUIRED, ModelGraph, triples_of
+from tests.support.rows import arrow_table, bag, frame, records, store_of, triples_frame
+from tests.support.scenarios import call, scenario
 
 CONFIG = GraphConfig("g")
+NATIVE = GraphConfig("g", multi_edge=False, namespaces=Namespaces.whole_iris())
 
 
 @pytest.fixture
@@ -132,6 +136,37 @@ def test_late_calls_take_their_place(spark, deliver, location):
     store = QuadStore.open(spark, location)
     assert bag(store.table("applied_calls").select("seq")) == bag([(1,), (10,), (20,), (30,)])
     assert bag(store.table("malformed_calls").select("seq", "reason")) == bag([(2, "bad_card")])
-    store.apply(inserting(triples_frame(spark, [("<s>", "p", "<o>")])).in_graph("other"))
+    edit = inserting(triples_frame(spark, [("<s>", "p", "<o>")]))
+    store.apply(edit.in_graph("other"))
+    assert arrive(write(25, 1, "single")) == ["25", "30"]
+    store = QuadStore.open(spark, location)
+    assert store.triples("other").count() == 1
+    store.apply(edit.in_graph("g"))
     with pytest.raises(StreamingQueryException, match="belongs before the edit"):
         arrive(write(15, 1, "set"))
+
+
+@pytest.mark.parametrize("config, batches", [(CONFIG, 5), (NATIVE, 3)], ids=["multi", "simple"])
+def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, config, batches):
+    def find_nodes(calls):
+        encoded = encode_calls(materialize(frame(spark, calls, "mutations")), config.namespaces)
+        return dict(encoded.select("seq", "node").collect())
+
+    def start(feed):
+        return mutations.apply_log_stream(feed, QuadStore.open(spark, location), config)
+
+    triples, calls, nodes = scenario(0, config, list(REQUIRED), find_nodes, 600, 25, entangled=True)
+    store_of(spark, location, triples, "g")
+    generator, due = random.Random(0), {}
+    for index, made in enumerate(calls):
+        delay = generator.choice([1, 2]) if generator.random() < 0.02 else 0
+        due[made["seq"]] = index * batches // len(calls) + delay
+    for batch in range(batches):
+        arriving = [made for made in calls if due[made["seq"]] == batch]
+        store = QuadStore(deliver(start, "mutations", call(0, "commit", "g"), *arriving))
+        known = [made for made in calls if due[made["seq"]] <= batch]
+        expected = ModelGraph(triples, config)
+        expected.run(known, nodes)
+        assert sorted(bag(store.triples("g")).keys() ^ expected.triples) == []
+        redone = store.snapshot.notes["redone_calls"]
+        assert bool(redone) == bool(batch) and redone <= 0.3 * (len(known) - len(arriving))
