@@ -170,7 +170,8 @@ def _cast(type_name: str, spark_type: str, term: ColumnOrName) -> Column:
 
 
 def _first_of(type_names: str, spark_type: str, term: ColumnOrName) -> Column:
-    return F.coalesce(*[read_as(term, name).cast(spark_type) for name in type_names.split()])
+    options = [read_as(term, name).try_cast(spark_type) for name in type_names.split()]
+    return F.when(column(term).endswith(">"), F.coalesce(*options))
 
 
 def _read_timestamp(term: ColumnOrName) -> Column:
@@ -189,6 +190,7 @@ def _read_duration(term: ColumnOrName) -> Column:
     return F.when(text.startswith("-"), -seconds).otherwise(seconds).try_cast("interval second")
 
 
+_INTEGRAL_TYPES = "int long integer short byte"
 _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "term": column,
     "text": value_text,
@@ -201,10 +203,12 @@ _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "long": functools.partial(_cast, "long", "bigint"),
     "integer": functools.partial(_cast, "integer", "decimal(38,0)"),
     "decimal": functools.partial(_cast, "decimal", "decimal(38,18)"),
-    "float": functools.partial(_cast, "float", "double"),
+    "float": lambda term: _cast("float", "float", term).cast("double"),
     "double": functools.partial(_cast, "double", "double"),
     "whole": functools.partial(_first_of, "int long", "bigint"),
-    "number": functools.partial(_first_of, "int long double float decimal", "double"),
+    "integral": functools.partial(_first_of, _INTEGRAL_TYPES, "bigint"),
+    "primitive": functools.partial(_first_of, "int long double float", "double"),
+    "number": functools.partial(_first_of, f"double {_INTEGRAL_TYPES} float decimal", "double"),
     "boolean": functools.partial(_cast, "boolean", "boolean"),
     "date": functools.partial(_cast, "date", "date"),
     "dateTime": _read_timestamp,
@@ -218,8 +222,9 @@ def read_as(term: ColumnOrName, reading: str) -> Column:
     """A term as a typed column; null if it has another datatype or its text is not valid.
 
     `reading` is the local name of an XML Schema datatype, or one of these: `uuid`, `whole` (an
-    int or long), `number` (any number, as a double), `literal` (the text of any literal), `text`
-    (the text of any term) and `term` (the term text unchanged).
+    int or long), `integral` (any integer that fits a long), `primitive` (an int, long, float or
+    double, as a double), `number` (any number, as a double), `literal` (the text of any literal),
+    `text` (the text of any term) and `term` (the term text unchanged). A float keeps 32 bits.
     """
     if reading not in _READERS:
         raise ValueError(f"unknown type {reading!r}; expected one of {', '.join(_READERS)}")

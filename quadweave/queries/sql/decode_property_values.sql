@@ -26,7 +26,8 @@ SELECT
     value AS term,
     value_kind,
     CASE WHEN value_kind IN ('int', 'long') THEN text::BIGINT END AS long_value,
-    CASE WHEN value_kind IN ('double', 'float') THEN text::DOUBLE END AS double_value,
+    CASE value_kind WHEN 'double' THEN text::DOUBLE WHEN 'float' THEN text::FLOAT::DOUBLE END
+        AS double_value,
     CASE WHEN value_kind = 'boolean' THEN text IN ('true', '1') END AS boolean_value,
     CASE value_kind
         WHEN 'binary' THEN hex(from_base64(text))

@@ -6,11 +6,14 @@ import itertools
 from collections.abc import Sequence
 from typing import Self
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import anti_join, join
-from quadweave.plans.scratch import materialize, measure
+from quadweave.plans.scratch import GrowingTable, LoopState, materialize
+from quadweave.traversal import typed
 from quadweave.traversal.filters import Filters
 from quadweave.traversal.traversers import Step
 
@@ -18,11 +21,20 @@ from quadweave.traversal.traversers import Step
 class Branches(Filters):
     """Steps whose arguments are functions from a traversal to a traversal."""
 
+    def _as_typed(self) -> Self:
+        it, data_type = self._typed_column()
+        if typed.is_typed(data_type) or data_type == NullType():
+            return self
+        as_terms = self.rows.withColumn("it", typed.term_of(it, data_type))
+        return self._with(as_terms.withColumn("it", typed.read("it")))
+
     def _united(self, branches: Sequence[Self]) -> Self:
         """The traversers of all branches. They keep the names that every branch remembers."""
         kinds = {branch.kind for branch in branches}
         if len(kinds) != 1:
             raise TypeError(f"branches end on different kinds: {sorted(k.name for k in kinds)}")
+        if any(typed.is_typed(branch._typed_column()[1]) for branch in branches):
+            branches = [branch._as_typed() for branch in branches]
         marks = dict(set.intersection(*[set(branch.marks.items()) for branch in branches]))
         wanted = ["it", "bulk", "origin", "path", *(f"as_{name}" for name in sorted(marks))]
         kept = [name for name in wanted if all(name in each.rows.columns for each in branches)]
@@ -92,33 +104,30 @@ class Branches(Filters):
 
         A traverser leaves after `times` iterations or when `until` yields something; with `emit`
         a copy leaves after every iteration. With `once` a place is visited only once per set of
-        remembered places, which ends the search on graphs with cycles. A search that is still
-        going at `max_depth` is an error.
+        remembered places, which ends the search on graphs with cycles. With neither `times` nor
+        `once` nothing is sure to end it, so then it is an error to be going still at `max_depth`.
         """
         if times == 0:
             return self
-        results, visited, current = [], [], self
+        levels, loop, current = GrowingTable(), LoopState(self.rows.sparkSession), self
+        keeps_levels = emit or once or until
         for depth in itertools.count(1):
             moved = step(current)
+            visited = levels.read() if once and depth > 1 else None
             moved = moved._unvisited(visited) if once else moved._merged()
-            rows, seen = measure(moved.rows)
+            rows = levels.add(moved.rows) if keeps_levels else loop.save(moved.rows)[0]
             current = moved._with(rows, has_forked=False)
-            visited.append(current)
-            if depth == times or not seen["rows"]:
-                return self._united([*results, current])
-            if depth >= max_depth:
+            current = current.not_(until) if until else current
+            if depth == times or rows.isEmpty():
+                break
+            if depth >= max_depth and times is None and not once:
                 raise RuntimeError(f"repeat has not ended after {depth} iterations; try once=True")
-            if emit:
-                results.append(current)
-            elif until:
-                results.append(current.where(until))
-            if until:
-                current = current.not_(until)
-
-    def _unvisited(self, visited: Sequence[Self]) -> Self:
+        if not emit and not until:
+            return self._united([current])
+        met = moved._with(levels.read(), has_forked=False, has_moved=True)
+        return self._united([met] if emit else [met.where(until), current])
+
+    def _unvisited(self, visited: DataFrame | None) -> Self:
         visit = self._places(sorted(self.marks), with_current=True)
         first = self._first_per(visit)
-        if not visited:
-            return first
-        earlier = union_all(*[level.rows.select(visit.alias("at")) for level in visited])
-        return first._keep_found(earlier, visit, wanted=False)
+        return first if visited is None else first._keep_found(visited.select(visit), visit, False)

@@ -6,7 +6,9 @@ mapping holds keyword arguments. Two mappings stand for values that JSON lacks:
     {"steps": [["out", "owns"], ["count"]]}     a sub-traversal, or a whole one if it has a start
     {"test": ["between", 4, 16]}                a predicate
 
-Names that are Python keywords may be written plainly: `in`, `as`, `is`, `not`, `and`, `or`.
+Names that are Python keywords may be written plainly: `in`, `as`, `is`, `not`, `and`, `or`. A
+chain that asks for paths has them tracked from its start. A `set_property` right after `add_vertex`
+or `add_edge` is for the new element.
 """
 
 import keyword
@@ -19,6 +21,8 @@ from quadweave.writes.changes import ChangeSet
 
 Chain = Sequence[Sequence[Any]]
 
+_PATH_STEPS = {"path", "simple_path", "cyclic_path"}
+
 
 def _is_special(value: Any) -> bool:
     return isinstance(value, dict) and list(value) in (["steps"], ["test"])
@@ -28,12 +32,44 @@ def _is_method(owner: type, name: str) -> bool:
     return not name.startswith("_") and callable(getattr(owner, name, None))
 
 
+def _split(given: Sequence[Any]) -> tuple[Sequence[Any], dict[str, Any]]:
+    """The positional and the keyword arguments of a step."""
+    has_keywords = bool(given) and isinstance(given[-1], dict) and not _is_special(given[-1])
+    return (given[:-1], given[-1]) if has_keywords else (given, {})
+
+
+def _step_names(value: Any) -> set[str]:
+    """The names of all steps in an argument, however deep."""
+    if not isinstance(value, dict):
+        return set()
+    steps = value["steps"] if list(value) == ["steps"] else [[None, *value.values()]]
+    inner = (_step_names(argument) for _, *given in steps for argument in given)
+    return {name for name, *_ in steps}.union(*inner)
+
+
+def _completed(chain: Chain) -> Chain:
+    """A whole chain with paths tracked if needed, and with properties folded into their writes."""
+    names, steps = _step_names({"steps": chain}), []
+    if names & _PATH_STEPS and "with_path" not in names:
+        chain = [*chain[:1], ["with_path"], *chain[1:]]
+    for step in chain:
+        if step[0] != "set_property" or not steps or steps[-1][0] not in ("add_vertex", "add_edge"):
+            steps.append(step)
+            continue
+        if len(step) != 3:
+            raise ValueError("a property of a new element takes just a key and a value")
+        positional, named = _split(steps.pop())
+        properties = {**named.get("properties", {}), step[1]: step[2]}
+        steps.append([*positional, {**named, "properties": properties}])
+    return steps
+
+
 def build_chain(source: TraversalSource, chain: Chain) -> Traversal | ChangeSet:
     """The traversal that a chain describes, or its changes if it ends with a write."""
 
     def argument(value: Any) -> Any:
         if not _is_special(value):
-            return value
+            return {k: argument(v) for k, v in value.items()} if isinstance(value, dict) else value
         if "test" in value:
             name, *operands = value["test"]
             if name not in predicates.BY_NAME:
@@ -41,12 +77,11 @@ def build_chain(source: TraversalSource, chain: Chain) -> Traversal | ChangeSet:
             return call(predicates.BY_NAME[name], operands)
         steps = value["steps"]
         if steps and _is_method(TraversalSource, steps[0][0]):
-            return follow(source, steps)
+            return follow(source, _completed(steps))
         return lambda start: follow(start, steps)
 
     def call(function: Callable[..., Any], given: Sequence[Any]) -> Any:
-        has_keywords = bool(given) and isinstance(given[-1], dict) and not _is_special(given[-1])
-        positional, named = (given[:-1], given[-1]) if has_keywords else (given, {})
+        positional, named = _split(given)
         return function(*map(argument, positional), **{k: argument(v) for k, v in named.items()})
 
     def follow(current: Any, steps: Chain) -> Any:
@@ -58,7 +93,7 @@ def build_chain(source: TraversalSource, chain: Chain) -> Traversal | ChangeSet:
             current = call(getattr(current, method), given)
         return current
 
-    result = follow(source, chain)
+    result = follow(source, _completed(chain))
     if not isinstance(result, (Traversal, ChangeSet)):
         raise ValueError("a chain must end with a traversal step or a write")
     return result

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Mapping
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.functions import names, pairs, values
+from quadweave.functions import names, pairs
 from quadweave.graphs import encoding
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import numbered_copies
 from quadweave.plans.scratch import materialize
+from quadweave.traversal import typed
 from quadweave.traversal.traversers import PROPERTY_KIND_OF, PROPERTY_KINDS, Kind, Traversers
 from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
 from quadweave.writes import additions, removals, single_values
@@ -22,7 +23,11 @@ from quadweave.writes.changes import ChangeSet, Outcome, deleting
 
 
 class Edits(Traversers):
-    """Each traverser makes one write call, and the calls are run as one bulk write."""
+    """Each traverser makes one write call, and the calls are run as one bulk write.
+
+    A value to write is a constant, or a sub-traversal that sees all remembered places. One that
+    finds nothing writes nothing.
+    """
 
     @property
     def _stored(self) -> StoredGraph:
@@ -35,6 +40,22 @@ class Edits(Traversers):
             raise ValueError(f"{name!r} is not a legal label or key")
         return self.graph.naming.encode(role, F.lit(name))
 
+    def _with_entries(self, role: Role, properties: Mapping[str, Any]) -> tuple[Self, Column]:
+        """These traversers with the values to write, and the (key, value) entries of those."""
+        if any(value is None for value in properties.values()):
+            raise ValueError("a property needs a value")
+        given = {f"written_{index}": value for index, value in enumerate(properties.values())}
+        steps = {name: value for name, value in given.items() if callable(value)}
+        found = self._with_values(list(self.marks), **steps)
+        constants = {name: F.lit(value) for name, value in given.items() if not callable(value)}
+        found = found._with(found.rows.withColumns(constants))
+        entries = [
+            pairs.entry(self._encoded(role, key), typed.term_of(*found._typed_column(name)))
+            for key, name in zip(properties, given)
+        ]
+        listed = F.array(*entries).cast(pairs.ENTRIES)
+        return found, F.filter(listed, lambda entry: entry["value"].isNotNull())
+
     def _write(
         self, write: Callable[[StoredGraph, DataFrame], Outcome], rows: DataFrame, **fields: Column
     ) -> ChangeSet:
@@ -42,29 +63,39 @@ class Edits(Traversers):
         graph = self._stored
         chosen = rows.select("bulk", *[value.alias(name) for name, value in fields.items()])
         each = numbered_copies(chosen, "bulk", "seq")
-        calls = materialize(each.withColumn("seq", F.monotonically_increasing_id())).withColumns(
-            {
-                "node": names.fresh_node(uuid.uuid4().hex, "seq"),
-                "attached": F.array().cast(pairs.ENTRIES),
-            }
-        )
+        calls = materialize(each.withColumn("seq", F.monotonically_increasing_id()))
+        calls = calls.withColumn("node", names.fresh_node(uuid.uuid4().hex, "seq"))
         return write(graph, calls).changes.in_graph(graph.config.graph)
 
-    def add_vertex(self, label: str = DEFAULT_VERTEX_LABEL) -> ChangeSet:
-        """Give each vertex a further label, or make a vertex with each value as its id."""
+    def add_vertex(
+        self, label: str = DEFAULT_VERTEX_LABEL, properties: Mapping[str, Any] | None = None
+    ) -> ChangeSet:
+        """Give each vertex a further label, or make a vertex with each value as its id.
+
+        Those that did not have the label yet also get `properties`.
+        """
         self._require("add_vertex", Kind.VERTEX, Kind.VALUE)
-        is_vertex = self.kind is Kind.VERTEX
+        found, attached = self._with_entries(Role.VERTEX_PROPERTY, properties or {})
+        if self.kind is Kind.VERTEX:
+            vertex = F.col("it.id")
+        else:
+            vertex = self.graph.naming.encode_vertex(typed.plain(*self._typed_column()))
         return self._write(
             additions.add_vertices,
-            self.rows.where(F.isnotnull("it")),
-            vertex=F.col("it.id") if is_vertex else self.graph.naming.encode_vertex("it"),
+            found.rows.where(F.isnotnull("it")),
+            vertex=vertex,
             label=self._encoded(Role.VERTEX, label),
+            attached=attached,
         )
 
     def add_edge(
-        self, label: str, source: str | None = None, target: str | None = None
+        self,
+        label: str,
+        source: str | None = None,
+        target: str | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> ChangeSet:
-        """Add an edge between remembered vertices. An end that is not named is the current one."""
+        """Add an edge with `properties`. An end that is not a remembered vertex is the current."""
 
         def end(name: str | None) -> Column:
             it, kind = (self._mark(name), self.marks[name]) if name else (F.col("it"), self.kind)
@@ -72,26 +103,25 @@ class Edits(Traversers):
                 raise TypeError("both ends of an edge must be vertices")
             return it["id"]
 
+        found, attached = self._with_entries(Role.EDGE_PROPERTY, properties or {})
         return self._write(
             additions.add_edges,
-            self.rows,
+            found.rows,
             vertex=end(source),
             label=self._encoded(Role.EDGE, label),
             target=end(target),
+            attached=attached,
         )
 
     def set_property(self, key: str, value: Any, cardinality: str = "set") -> ChangeSet:
-        """Write a constant, or the result of a sub-traversal, to each element.
+        """Write a value to each element.
 
         `cardinality` is for vertices. Properties of other elements always have a single value.
         """
         self._require("set_property", *PROPERTY_KIND_OF)
-        if value is None or cardinality not in CARDINALITIES:
-            raise ValueError(f"a property needs a value and one of {', '.join(CARDINALITIES)}")
-        if callable(value):
-            rows = self._with_values(written=value).rows.where(F.isnotnull("written"))
-        else:
-            rows = self.rows.withColumn("written", F.lit(value))
+        if cardinality not in CARDINALITIES:
+            raise ValueError(f"the cardinality must be one of {', '.join(CARDINALITIES)}")
+        found, entries = self._with_entries(PROPERTY_KIND_OF[self.kind].value, {key: value})
         write = {
             Kind.VERTEX: additions.write_vertex_properties,
             Kind.EDGE: single_values.write_edge_properties,
@@ -99,13 +129,14 @@ class Edits(Traversers):
         }[self.kind]
         return self._write(
             write,
-            rows,
+            found.rows.select("it", "bulk", F.inline(entries)),
             op=F.lit("set"),
             vertex=F.col("it.id"),
             element=F.col("it.id"),
-            key=self._encoded(PROPERTY_KIND_OF[self.kind].value, key),
-            value=values.typed_term("written", rows.schema["written"].dataType),
+            key=F.col("key"),
+            value=F.col("value"),
             card=F.lit(cardinality),
+            attached=F.array().cast(pairs.ENTRIES),
         )
 
     def drop(self) -> ChangeSet:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import anti_join, semi_join
 from quadweave.plans.ordering import top_per_group
+from quadweave.traversal import typed
 from quadweave.traversal.moves import Moves
 from quadweave.traversal.predicates import as_predicate
 from quadweave.traversal.traversers import (
@@ -75,7 +76,10 @@ class Filters(Moves):
     def is_(self, condition: Any) -> Self:
         """Keep values that satisfy a condition."""
         self._require("is_", Kind.VALUE)
-        return self._keep(as_predicate(condition).test(F.col("it")))
+        predicate, (it, data_type) = as_predicate(condition), self._typed_column()
+        if typed.is_typed(data_type):
+            return self._keep(predicate.on_term(typed.term_of(it, data_type)))
+        return self._keep(predicate.test(it))
 
     def _is_at(self, name: str) -> Column:
         remembered = self._identity(self._mark(name), self.marks[name])
@@ -93,6 +97,10 @@ class Filters(Moves):
 
     def _keep_among(self, others: Traversers, wanted: bool) -> Self:
         self._require("comparing with these traversers", others.kind)
+        own, theirs = self._typed_column(), others._typed_column()
+        if typed.is_typed(own[1]) or typed.is_typed(theirs[1]):
+            found = others.rows.select(typed.comparable(*theirs))
+            return self._keep_found(found, typed.comparable(*own), wanted)
         identity = self._identity(F.col("it"), self.kind)
         both = self.rows.select(identity).union(others.rows.select(identity))
         identity = identity.cast(both.schema[0].dataType)

@@ -14,7 +14,15 @@ from quadweave.functions import values
 from quadweave.graphs.base import incidences
 from quadweave.plans.joins import fan_out_join, join, semi_join
 from quadweave.plans.scratch import materialize_all
-from quadweave.traversal.traversers import PROPERTY_KIND_OF, PROPERTY_KINDS, By, Kind, Traversers
+from quadweave.traversal import typed
+from quadweave.traversal.traversers import (
+    PROPERTY_KIND_OF,
+    PROPERTY_KINDS,
+    By,
+    Kind,
+    Traversers,
+    single,
+)
 from quadweave.vocabulary import Role
 
 
@@ -121,10 +129,10 @@ class Moves(Traversers):
         rows = self._spread(self._owned(*keys).selectExpr("at", found))
         return self._moved(rows, F.col("found"), PROPERTY_KIND_OF[self.kind])
 
-    def values(self, *keys: str, reading: str = "text") -> Self:
-        """To the property values that can be read as `reading`."""
-        typed = self._owned(*keys).select("at", values.read_as("value", reading).alias("found"))
-        rows = self._spread(typed.where(F.isnotnull("found")))
+    def values(self, *keys: str, reading: str | None = None) -> Self:
+        """To the property values: each with its own datatype, or those that fit a `reading`."""
+        found = self._owned(*keys).select("at", typed.read("value", reading).alias("found"))
+        rows = self._spread(found.where(F.isnotnull("found")) if reading else found)
         return self._moved(rows, F.col("found"), Kind.VALUE)
 
     def element(self) -> Self:
@@ -165,11 +173,21 @@ class Moves(Traversers):
         self._require("key", *PROPERTY_KINDS)
         return self._mapped(self.graph.naming.decode(self.kind.value, "it.key"))
 
-    def value(self, reading: str = "text") -> Self:
-        """To the value of each property that can be read as `reading`."""
-        self._require("value", *PROPERTY_KINDS)
-        typed = values.read_as("it.value", reading)
-        return self._moved(self.rows.where(typed.isNotNull()), typed, Kind.VALUE)
+    def value(self, reading: str | None = None) -> Self:
+        """To the value of each property: with its own datatype, or if it fits a `reading`."""
+        found = typed.read("it.value", reading)
+        rows = self.rows.where(found.isNotNull()) if reading else self.rows
+        return self._moved(rows, found, Kind.VALUE)
+
+    def value_rows(self, *keys: str) -> Self:
+        """To a record (id, key, value) per property. Unlike `value_map`, this suits a hub."""
+        rows = self._spread(self._owned(*keys).select("at", "key", "value"))
+        record = F.struct(
+            self._shown(F.col("it"), self.kind).alias("id"),
+            self.graph.naming.decode(PROPERTY_KIND_OF[self.kind].value, "key").alias("key"),
+            typed.read("value").alias("value"),
+        )
+        return self._moved(rows, record, Kind.VALUE)
 
     def _with_property_map(self, keys: tuple[str, ...]) -> DataFrame:
         owned = semi_join(self._owned(*keys), self._at(), "at")
@@ -211,6 +229,11 @@ class Moves(Traversers):
         """Remember a fixed value under a name, for instance to tell branches apart later."""
         return self._marked(name, F.lit(value), Kind.VALUE)
 
+    def tally(self, name: str) -> Self:
+        """Merge equal traversers into one, which remembers under a name how many they were."""
+        counted = self._merged()._marked(name, F.col("bulk"), Kind.VALUE)
+        return counted._with(counted.rows.withColumn("bulk", single()))
+
     def select(self, *names: str) -> Self:
         """Back to one remembered place, or to a record of several."""
         if len(names) == 1:
@@ -228,7 +251,10 @@ class Moves(Traversers):
         return forked._moved(source.rows, record, Kind.VALUE)
 
     def math(self, expression: str) -> Self:
-        """To the result of a SQL expression over `it`, its fields and the remembered places."""
+        """To the result of a SQL expression over `it`, its fields and the remembered places.
+
+        Values that were read without a reading count as numbers, and as null if they are none.
+        """
         self._require("math", Kind.VALUE)
         data_type = self.rows.schema["it"].dataType
         fields = data_type.names if isinstance(data_type, StructType) else []
@@ -238,7 +264,12 @@ class Moves(Traversers):
             *[F.col("it")[name].alias(name) for name in fields],
             *self._shown_marks(name for name in self.marks if name not in fields),
         )
-        rows = visible.select("_row.*", F.expr(expression).alias("found"))
+        numbers = {
+            field.name: typed.number_of(visible[field.name], field.dataType)
+            for field in visible.schema
+            if typed.is_typed(field.dataType)
+        }
+        rows = visible.withColumns(numbers).select("_row.*", F.expr(expression).alias("found"))
         return self._moved(rows, F.col("found"), Kind.VALUE)
 
     def unfold(self) -> Self:
@@ -248,7 +279,7 @@ class Moves(Traversers):
 
     def with_path(self) -> Self:
         """Track paths from here on. Traversers with different paths no longer merge."""
-        return self._with(self.rows.withColumn("path", F.array(self._path_entry(self.kind))))
+        return self._with(self.rows.withColumn("path", F.array(self._path_entry())))
 
     def _path(self) -> Column:
         if "path" not in self._carried:

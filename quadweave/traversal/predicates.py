@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quadweave.functions import values
+from quadweave.functions.columns import ColumnOrName
 
 # Checked in this order, because a bool is an int and a datetime is a date.
 _READINGS = {
@@ -39,14 +40,14 @@ class Predicate:
     test: Callable[[Column], Column]
     reading: str
 
-    def on_term(self, term: str) -> Column:
+    def on_term(self, term: ColumnOrName) -> Column:
         """Whether the value in a column of term text passes."""
         typed = values.read_as(term, self.reading)
         if self.reading in ("number", "double", "float"):
             typed = F.nanvl(typed, F.lit(None))
         if self.reading == "number":
             # Longs are compared as they are, since a double would lose their last digits.
-            whole = values.read_as(term, "whole")
+            whole = values.read_as(term, "integral")
             return F.when(whole.isNotNull(), self.test(whole)).otherwise(self.test(typed))
         return self.test(typed)
 

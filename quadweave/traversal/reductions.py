@@ -6,29 +6,35 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from quadweave.plans.frames import numbered_copies
 from quadweave.plans.ordering import top_per_group, with_place
+from quadweave.traversal import typed
 from quadweave.traversal.traversers import By, Kind, Traversers, single
 
 # A slice that ends within this many rows is found by keeping the best rows of each task.
 _MAX_TOP_ROWS = 10_000
 
-# Aggregates of a column in which each row stands for `bulk` values.
-_AGGREGATES = {
-    "count": "sum(if({0} IS NULL, 0, bulk))",
-    "count_distinct": "count(DISTINCT {0})",
-    "sum": "sum({0} * bulk)",
-    "mean": "sum(double({0}) * bulk) / sum(if({0} IS NULL, null, bulk))",
-    "min": "min({0})",
-    "max": "max({0})",
-}
 
+def _aggregate(name: str, value: Column, data_type: DataType) -> Column:
+    """An aggregate of a column in which each row stands for `bulk` values.
 
-def _aggregate(name: str, value: str) -> Column:
-    if name not in _AGGREGATES:
-        raise ValueError(f"unknown aggregate {name!r}; expected one of {', '.join(_AGGREGATES)}")
-    return F.expr(_AGGREGATES[name].format(value))
+    Among typed values, sum and mean take the numbers, and min and max prefer them.
+    """
+    number, bulk = typed.number_of(value, data_type), F.col("bulk")
+    is_number = number.isNotNull()
+    aggregates = {
+        "count": lambda: F.sum(F.when(value.isNull(), 0).otherwise(bulk)),
+        "count_distinct": lambda: F.count_distinct(value),
+        "sum": lambda: F.sum(number * bulk),
+        "mean": lambda: F.sum(number.cast("double") * bulk) / F.sum(F.when(is_number, bulk)),
+        "min": lambda: F.min(value),
+        "max": lambda: F.coalesce(F.max(F.when(is_number, value)), F.max(value)),
+    }
+    if name not in aggregates:
+        raise ValueError(f"unknown aggregate {name!r}; expected one of {', '.join(aggregates)}")
+    return aggregates[name]()
 
 
 class Reductions(Traversers):
@@ -49,14 +55,14 @@ class Reductions(Traversers):
 
     def _reduced_values(self, name: str) -> Self:
         self._require(name, Kind.VALUE)
-        return self._reduced(_aggregate(name, "it"))
+        return self._reduced(_aggregate(name, *self._typed_column()))
 
     def count(self) -> Self:
         """To the number of traversers."""
         return self._reduced(F.sum("bulk"), if_empty=F.lit(0))
 
     def sum(self) -> Self:
-        """To the sum of the values."""
+        """To the sum of the numbers, which is a double unless they were read as integers."""
         return self._reduced_values("sum")
 
     def min(self) -> Self:
@@ -81,12 +87,12 @@ class Reductions(Traversers):
     def group(self, by: By = None, value: By = None, aggregate: str = "count") -> Self:
         """To a (key, value) record per group.
 
-        `by` and `value` are each a property key, a sub-traversal or None for the place itself.
-        `aggregate` is count, count_distinct, sum, mean, min or max.
+        `by` and `value` are each a property key, a pair of a key and a reading, a sub-traversal or
+        None for the place itself. `aggregate` is count, count_distinct, sum, mean, min or max.
         """
         source = self._with_values(key=by, value=value)
         groups = source.rows.groupBy(*self._scope, "key")
-        totals = groups.agg(_aggregate(aggregate, "value").alias("value"))
+        totals = groups.agg(_aggregate(aggregate, *source._typed_column("value")).alias("value"))
         return source._as_results(totals, F.struct("key", "value"))
 
     def group_count(self, by: By = None) -> Self:

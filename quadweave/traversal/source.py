@@ -16,6 +16,7 @@ from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.subgraph import Subgraph
 from quadweave.plans.frames import numbered_copies
 from quadweave.plans.joins import join
+from quadweave.traversal import typed
 from quadweave.traversal.branches import Branches
 from quadweave.traversal.edits import Edits
 from quadweave.traversal.moves import edge_struct
@@ -23,12 +24,15 @@ from quadweave.traversal.reductions import Reductions
 from quadweave.traversal.traversers import PROPERTY_KINDS, Kind, single
 from quadweave.vocabulary import Role
 
+# Up to this many ids become a filter of the scan. More are only joined.
+_MAX_SOUGHT_IDS = 100
+
 
 class Traversal(Branches, Reductions, Edits):
     """A chain of steps. Each returns a new traversal, so a chain can be continued many ways."""
 
-    def _columns(self) -> list[Column]:
-        naming, role = self.graph.naming, self.kind.value
+    def _columns(self) -> dict[str, Column]:
+        naming, role, (it, data_type) = self.graph.naming, self.kind.value, self._typed_column()
         if self.kind is Kind.VERTEX:
             label = {"label": naming.decode(role, "it.label")} if self.per_label else {}
             columns = {"vertex_id": naming.decode_vertex("it.id"), **label}
@@ -41,21 +45,35 @@ class Traversal(Branches, Reductions, Edits):
             }
         elif self.kind in PROPERTY_KINDS:
             columns = {"prop_key": naming.decode(role, "it.key"), "value": F.col("it.value")}
-        elif isinstance(data_type := self.rows.schema["it"].dataType, StructType):
-            columns = {name: F.col("it")[name] for name in data_type.names}
+        elif isinstance(data_type, StructType) and not typed.is_typed(data_type):
+            columns = {name: it[name] for name in data_type.names}
         else:
-            columns = {"value": F.col("it")}
-        return [value.alias(name) for name, value in columns.items()]
+            columns = {"value": it}
+        return columns
+
+    def _results(self) -> tuple[DataFrame, list[Column]]:
+        """The rows, and the columns of the result among them."""
+        columns = self._columns()
+        slots = {f"result_{index}": name for index, name in enumerate(columns)}
+        rows = self.rows.withColumns({slot: columns[name] for slot, name in slots.items()})
+        named = [F.col(slot).alias(name) for slot, name in slots.items()]
+        return typed.with_natural_types(rows, list(slots)), named
 
     def to_frame(self) -> DataFrame:
-        """One row per traverser, sorted if the traversal is. Records are spread over columns."""
-        rows = numbered_copies(self.rows, "bulk", "copy") if self.has_moved else self.rows
+        """One row per traverser, sorted if the traversal is. Records are spread over columns.
+
+        Values that were read without a reading get the type that all of their column have, and
+        else are text. For a schema that does not depend on the data, give a reading.
+        """
+        rows, columns = self._results()
+        rows = numbered_copies(rows, "bulk", "copy") if self.has_moved else rows
         rows = rows.orderBy(self._order()) if self.descending else rows
-        return rows.select(self._columns())
+        return rows.select(columns)
 
     def to_counts(self, name: str = "count") -> DataFrame:
         """One row per distinct result, with its number of traversers in a column `name`."""
-        return self.rows.groupBy(self._columns()).agg(F.sum("bulk").alias(name))
+        rows, columns = self._results()
+        return rows.groupBy(columns).agg(F.sum("bulk").alias(name))
 
     def subgraph(self) -> PropertyGraph:
         """The graph of the current edges and their ends, with all labels and properties."""
@@ -93,8 +111,12 @@ class TraversalSource:
         vertices = self.graph.labels if self.per_label else self.graph.vertices
         if not ids:
             return self._on_vertices(vertices)
+        encode = self.graph.naming.encode_vertex
         listed = self._listed([each if isinstance(each, DataFrame) else str(each) for each in ids])
-        wanted = listed.select(self.graph.naming.encode_vertex("item").alias("vertex"))
+        wanted = listed.select(encode("item").alias("vertex"))
+        if len(ids) <= _MAX_SOUGHT_IDS and not isinstance(ids[0], DataFrame):
+            sought = self.graph.labels_of(*[encode(F.lit(str(each))) for each in ids])
+            vertices = sought.select(vertices.columns).distinct()
         return self._on_vertices(join(vertices, wanted, "vertex"), repeats=True)
 
     def labelled(self, *labels: str) -> Traversal:

@@ -2,7 +2,7 @@
 
 Each row stands for some equal traversers:
 
-    it       where they are: a struct for an element, else a plain value
+    it       where they are: a struct for an element, else a plain or `typed` value
     bulk     how many they are, so that walks which meet are continued once
     as_*     places remembered by `as_`
     by_*     sort keys
@@ -19,15 +19,17 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from quadweave.functions import values
 from quadweave.graphs.base import PropertyGraph
 from quadweave.plans.joins import join
 from quadweave.plans.scratch import materialize
+from quadweave.traversal import typed
 from quadweave.vocabulary import Role
 
 Step = Callable[[Any], Any]
-By = str | Step | None
+# A property key, a pair of a key and a reading, a sub-traversal, or None for the place itself.
+By = str | Sequence[str] | Step | None
 
 
 class Kind(Enum):
@@ -90,6 +92,9 @@ class Traversers:
     def _sort_keys(self) -> list[str]:
         return [f"by_{index}" for index in range(len(self.descending))]
 
+    def _typed_column(self, name: str = "it") -> tuple[Column, DataType]:
+        return F.col(name), self.rows.schema[name].dataType
+
     def _with(self, rows: DataFrame, **changes: Any) -> Self:
         return replace(self, rows=rows, **changes)
 
@@ -100,24 +105,27 @@ class Traversers:
         return it if kind is Kind.VALUE else F.struct(it["key"], it["value"])
 
     def _shown(self, it: Column, kind: Kind) -> Column:
-        """A place as a plain value: an element's id, or a property's text."""
+        """A place as a value: an element's id, or a property's typed value."""
         if kind is Kind.VERTEX:
             return self.graph.naming.decode_vertex(it["id"])
         if kind is Kind.EDGE:
             return it["id"]
-        return it if kind is Kind.VALUE else values.value_text(it["value"])
+        return it if kind is Kind.VALUE else typed.read(it["value"])
 
-    def _path_entry(self, kind: Kind) -> Column:
-        identity = F.concat(F.lit(kind.name), self._identity(F.col("it"), kind).cast("string"))
-        shown = self._shown(F.col("it"), kind).cast("string")
+    def _path_entry(self) -> Column:
+        it, kind = F.col("it"), self.kind
+        identity = F.concat(F.lit(kind.name), self._identity(it, kind).cast("string"))
+        shown = self._shown(it, kind)
+        shown = typed.plain(shown, self.rows.select(shown).schema[0].dataType).cast("string")
         return F.struct(identity.alias("identity"), shown.alias("shown"))
 
     def _moved(self, rows: DataFrame, it: Column, kind: Kind) -> Self:
         """The traversers of `rows`, which may have further columns, standing on `it`."""
         rows = rows.select(it.alias("it"), "bulk", *self._carried)
-        if "path" in self._carried:
-            rows = rows.withColumn("path", F.array_append("path", self._path_entry(kind)))
-        return self._with(rows, kind=kind, has_moved=True)
+        moved = self._with(rows, kind=kind, has_moved=True)
+        if "path" not in self._carried:
+            return moved
+        return moved._with(rows.withColumn("path", F.array_append("path", moved._path_entry())))
 
     def _merged(self) -> Self:
         """Equal rows as one."""
@@ -140,7 +148,12 @@ class Traversers:
         down, up = (F.desc_nulls_last, F.asc_nulls_last)
         if reverse:
             down, up = (F.asc_nulls_first, F.desc_nulls_first)
-        return [down(name) if descending else up(name) for name, descending in keys.items()]
+        order = []
+        for name, descending in keys.items():
+            if descending and typed.is_typed(self.rows.schema[name].dataType):
+                order.append(up(typed.is_other(F.col(name))))
+            order.append(down(name) if descending else up(name))
+        return order
 
     def _at(self, key: Column | None = None) -> DataFrame:
         """The rows with a join key `at`, by default the id of their element."""
@@ -177,7 +190,7 @@ class Traversers:
             has_forked=False,
         )
 
-    def _with_values(self, **selectors: By) -> Self:
+    def _with_values(self, using: Sequence[str] = (), /, **selectors: By) -> Self:
         """Add a column per selector: the place itself, a property key or a sub-traversal.
 
         Of several results the smallest is taken, and none gives null.
@@ -189,10 +202,11 @@ class Traversers:
                 rows = rows.withColumn(name, self._shown(F.col("it"), self.kind))
                 continue
             if callable(by):
-                result, key = by(source._starts()), source._origin()
+                result, key = by(source._starts(using)), source._origin(using)
                 found = result.rows.select("origin", result._shown(F.col("it"), result.kind))
             else:
-                found = self._owned(by).select("at", values.value_text("value"))
+                prop_key, reading = (by, None) if isinstance(by, str) else by
+                found = self._owned(prop_key).select("at", typed.read("value", reading))
                 key = F.col("it.id")
             smallest = found.toDF("at", name).groupBy("at").agg(F.min(name).alias(name))
             rows = join(rows.withColumn("at", key), smallest, "at", "left").drop("at")

@@ -87,6 +87,43 @@ CASES = {
         lambda g: g.V().order(age, descending=True).then(None),
         ("ann", "bob", "cy d", "lib"),
     ),
+    "typed_extremes": (
+        lambda g: g.V().values("age").union(lambda t: t.min(), lambda t: t.max()),
+        [9, 30],
+    ),
+    "typed_sum": (lambda g: knows(g.V()).values("age").sum(), [48.0]),
+    "typed_order": (lambda g: g.V().order("age"), ("bob", "ann", "cy d", "lib")),
+    "typed_order_down": (lambda g: g.V().order("age", True).limit(3), ("ann", "bob", "cy d")),
+    "typed_tail": (lambda g: g.V().has("age").order("age", True).tail(1), ("cy d",)),
+    "order_by_text": (lambda g: g.V().order(("age", "text")), ("ann", "bob", "cy d", "lib")),
+    "typed_group": (
+        lambda g: g.V().group(lambda t: t.constant("all"), "age", "max"),
+        [("all", 30)],
+    ),
+    "typed_mean": (
+        lambda g: g.E().group(lambda t: t.label(), "weight", "mean"),
+        [("knows", 3.5 / 3), ("uses", None)],
+    ),
+    "typed_fields": (
+        lambda g: g.V("ann").project(a="age", c="city", s="score"),
+        [(30, "Lima", None)],
+    ),
+    "mixed_types_are_text": (lambda g: g.V().values("age"), ["30", "9", "old"]),
+    "typed_math": (lambda g: g.V().values("age").math("it / 3"), [10.0, 3.0, None]),
+    "typed_tests": (lambda g: g.V().values("age").is_(P.gt(1)).among(g.inject(9.0)), [9]),
+    "typed_fallback": (
+        lambda g: g.V("ann", "lib").coalesce(lambda t: t.values("age"), lambda t: t.constant(0)),
+        [30, 0],
+    ),
+    "typed_fold": (lambda g: g.V("lib").local(lambda t: t.in_().values("age").fold()), [[9, 30]]),
+    "value_rows": (
+        lambda g: g.V("ann", "bob").value_rows("age"),
+        [("ann", "age", 30), ("bob", "age", 9)],
+    ),
+    "tally": (
+        lambda g: g.V("ann").out().tally("n").as_("v").select("v", "n"),
+        [("bob", 2), ("lib", 1)],
+    ),
     "limit_splits_equals": (lambda g: g.V().out().order().limit(2), ("ann", "bob")),
     "slice": (lambda g: g.V().out().order().range(2, 5), ("bob", "cy d", "lib")),
     "skip_and_tail": (lambda g: g.V().out().order().skip(1).tail(3), ("cy d", "lib", "lib")),
@@ -131,6 +168,19 @@ CASES = {
         lambda g: g.V("ann").repeat(knows, emit=True, once=True),
         ["bob", "cy d", "ann"],
     ),
+    "repeat_times_is_unbounded": (lambda g: g.V("bob").repeat(knows, 2, max_depth=1), ["ann"]),
+    "repeat_once_is_unbounded": (
+        lambda g: g.V("ann").repeat(knows, emit=True, once=True, max_depth=1).count(),
+        [3],
+    ),
+    "repeat_until_or_times": (
+        lambda g: g.V("ann", "bob").repeat(knows, times=1, until=uses),
+        ["bob", "bob", "cy d"],
+    ),
+    "path_in_a_chain": (
+        lambda g: build_chain(g, [["V", "cy d"], ["out"], ["values", "age"], ["path"]]),
+        [["cy d", "ann", "30"]],
+    ),
     "simple_path": (
         lambda g: g.V("cy d").with_path().both("knows").both("knows").simple_path().path().dedup(),
         [["cy d", "ann", "bob"], ["cy d", "bob", "ann"]],
@@ -231,6 +281,24 @@ WRITES = {
         [["V", "ann"], ["as", "a"], ["out", "knows"], ["add_edge", "known by", {"target": "a"}]],
         {"known by": 2},
     ),
+    "add_vertex_with_properties": (
+        [
+            ["V"],
+            ["values", "city"],
+            ["add_vertex", "town"],
+            ["set_property", "title", {"steps": []}],
+            ["set_property", "open", True],
+        ],
+        {"town": 2, "title": 2, "open": 2},
+    ),
+    "add_weighted_edge": (
+        [
+            ["V", "ann", "lib"],
+            ["add_edge", "is", {"properties": {"weight": 1.0}}],
+            ["set_property", "years", {"steps": [["values", "age"]]}],
+        ],
+        {"is": 2, "weight": 2, "years": 1},
+    ),
     "set_value": (
         [["V"], ["set_property", "city", {"steps": [["out"], ["count"]]}, "single"]],
         {"city": 1, "from": -2},
