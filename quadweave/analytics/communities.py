@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadweave.analytics.neighbourhoods import outranks, undirected, with_degrees
 from quadweave.plans.frames import tally
 from quadweave.plans.joins import join
-from quadweave.plans.scratch import LoopState, materialize, measure
+from quadweave.plans.scratch import LoopState, materialize
 
 _MERGE_RADIUS = 3
 _VOTES_PER_PASS = 5
@@ -33,8 +33,8 @@ def connected_components(vertices: DataFrame, neighbours: DataFrame) -> DataFram
     one-to-one, so it can serve as the number of the merged vertex.
     """
     numbers, neighbours = _numbered(vertices, neighbours)
-    neighbours, seen = measure(neighbours)
-    merges = []
+    loop, merges = LoopState(vertices.sparkSession), []
+    neighbours, seen = loop.save(neighbours)
     while seen["rows"]:
         nearby = neighbours.union(neighbours.selectExpr("vertex", "vertex AS other").distinct())
         merge = nearby.groupBy("vertex").agg(F.min(F.xxhash64("other")))
@@ -44,7 +44,7 @@ def connected_components(vertices: DataFrame, neighbours: DataFrame) -> DataFram
         merges.append(materialize(merge))
         moved = join(neighbours.where("vertex < other"), merges[-1].toDF("vertex", "src"), "vertex")
         moved = join(moved, merges[-1].toDF("other", "dst"), "other")
-        neighbours, seen = measure(undirected(moved.select("src", "dst")))
+        neighbours, seen = loop.save(undirected(moved.select("src", "dst")))
 
     groups = None
     for merge in [*reversed(merges), numbers.toDF("vertex", "group")]:
@@ -82,21 +82,25 @@ def propagate_labels(vertices: DataFrame, neighbours: DataFrame, iterations: int
     return found.selectExpr("name AS vertex", "community", "members")
 
 
-def triangle_counts(vertices: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """(vertex, neighbours, triangles, clustering) for every vertex.
+def triangles(neighbours: DataFrame) -> DataFrame:
+    """(vertex, other, third) once for each triangle. `neighbours` should be a written table.
 
     Each vertex lists only its neighbours of higher degree. With m links no such list is longer
     than the square root of 2m, and a hub's is the shortest. A triangle is found once, as an entry
     that the lists of its two lower vertices share.
     """
-    neighbours = materialize(neighbours)
     ranked = with_degrees(neighbours).where(outranks("other", "other_degree", "vertex", "degree"))
     lists = materialize(ranked.groupBy("vertex").agg(F.collect_list("other").alias("higher")))
     upwards = lists.withColumn("other", F.explode("higher"))
-    triangles = join(upwards, lists.toDF("other", "other_higher"), "other").select(
+    return join(upwards, lists.toDF("other", "other_higher"), "other").select(
         "vertex", "other", F.explode(F.array_intersect("higher", "other_higher")).alias("third")
     )
-    corners = triangles.select(F.explode(F.array(*triangles.columns)).alias("vertex"))
+
+
+def triangle_counts(vertices: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """(vertex, neighbours, triangles, clustering) for every vertex."""
+    neighbours = materialize(neighbours)
+    corners = triangles(neighbours).selectExpr("explode(array(*)) AS vertex")
     counted = {"itself": vertices, "neighbours": neighbours, "triangles": corners}
     pairs = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
     clustering = F.when(pairs > 0, F.col("triangles") / pairs).otherwise(0.0)

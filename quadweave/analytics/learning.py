@@ -1,9 +1,13 @@
 """Learning from a graph: classifying vertices, predicting links and embedding vertices."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+import json
+import warnings
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadweave.analytics.neighbourhoods import in_degrees, without_loops
 from quadweave.analytics.two_hops import HUB_DEGREE, TwoHopPairs
@@ -12,7 +16,10 @@ from quadweave.graphs.base import PropertyGraph, incidences, within
 from quadweave.plans.frames import numbered_copies, tally, union_all
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.ordering import top_per_group, with_place
-from quadweave.plans.scratch import materialize, materialize_all
+from quadweave.plans.scratch import materialize, materialize_all, measure
+
+FEATURE_BUCKETS = 1 << 20
+_MAX_ITERATIONS = 200
 
 
 def vertex_features(graph: PropertyGraph) -> DataFrame:
@@ -52,37 +59,72 @@ def vertex_features(graph: PropertyGraph) -> DataFrame:
     )
 
 
-def classify_vertices(
-    graph: PropertyGraph, vertices: DataFrame, examples: DataFrame, max_features: int = 200
-) -> DataFrame:
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Sorted (index, amount) entries as an ML vector, built in the JVM by way of its JSON form."""
+    parts = {"type": F.lit(0), "size": F.lit(size)}
+    parts |= {"indices": entries["index"], "values": entries["amount"]}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def classify_vertices(graph: PropertyGraph, vertices: DataFrame, examples: DataFrame) -> DataFrame:
     """(vertex, score): for each of `vertices`, the probability of being like the true `examples`.
 
-    `examples` has a `vertex` and a boolean `verdict`. The model is a logistic regression on the
-    `vertex_features` that are most common among them. With nothing to tell apart, all score 0.5.
+    `examples` has a `vertex` and a boolean `verdict`. The model is a logistic regression on all
+    their `vertex_features`, hashed into `FEATURE_BUCKETS`. With nothing to tell apart, all score
+    0.5. A fit that does not converge gives a warning.
     """
-    features, examples = materialize_all(
-        vertex_features(graph), within(examples, vertices, "vertex")
-    )
-    common = within(features, examples, "vertex").groupBy("feature").count()
-    names = [row.feature for row in common.orderBy(F.desc("count"), "feature").take(max_features)]
-    if not names or examples.select("verdict").distinct().count() < 2:
+    bucket = F.pmod(F.xxhash64("feature"), F.lit(FEATURE_BUCKETS)).alias("bucket")
+    hashed = vertex_features(graph).groupBy("vertex", bucket).agg(F.sum("amount").alias("amount"))
+    features, examples = materialize_all(hashed, within(examples, vertices, "vertex"))
+    used = within(features, examples, "vertex").select("bucket").distinct()
+    index = F.row_number().over(Window.orderBy("bucket")) - 1
+    used, seen = measure(used.withColumn("index", index))
+    if not seen["rows"] or examples.select("verdict").distinct().count() < 2:
         return vertices.select("vertex", F.lit(0.5).alias("score"))
 
-    vocabulary = F.lit(names)
-    amounts = (
-        features.where(F.array_contains(vocabulary, F.col("feature")))
-        .groupBy("vertex")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "amount"))).alias("amounts"))
-    )
-    dense = F.transform(vocabulary, lambda name: F.coalesce(F.col("amounts")[name], F.lit(0.0)))
+    entries = F.sort_array(F.collect_list(F.struct("index", "amount"))).alias("entries")
+    described = join(features, used, "bucket").groupBy("vertex").agg(entries)
     table = materialize(
-        vertices.join(amounts, "vertex", "left")
+        vertices.join(described, "vertex", "left")
         .join(examples, "vertex", "left")
-        .select("vertex", dense.alias("features"), F.col("verdict").cast("double").alias("label"))
-    ).withColumn("features", array_to_vector("features"))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.1, maxIter=8, tol=1e-2)
-    model = regression.fit(table.dropna(subset="label"))
-    return model.transform(table).select("vertex", F.round("prediction", 6).alias("score"))
+        .withColumn("entries", F.coalesce("entries", F.array()))
+    )
+    vector = _sparse_vector(seen["rows"], F.col("entries")).alias("features")
+    training = table.select(vector, F.expr("double(verdict) AS label")).dropna(subset="label")
+    model = LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-5).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"the fit did not converge in {_MAX_ITERATIONS} iterations", stacklevel=2)
+
+    weights = F.from_json(F.lit(json.dumps(list(model.coefficients.toArray()))), "array<double>")
+    margin = F.aggregate(
+        "entries", F.lit(model.intercept), lambda total, e: total + e.amount * weights[e["index"]]
+    )
+    return table.select("vertex", F.round(1 / (1 + F.exp(-margin)), 6).alias("score"))
+
+
+def _link_shares(pairs: DataFrame, behind_hubs: DataFrame) -> DataFrame:
+    """(reverse, level, share): how many of the pairs with that evidence are linked.
+
+    Pairs that only hubs join are not in `pairs`. They are all those `behind_hubs`, less the ones
+    that are. More evidence never has a smaller share, and none has the share 0.
+    """
+    listed = without_loops(pairs)
+    counted = union_all(
+        listed.selectExpr("reverse", "paths + via_hub AS paths", "1 AS pairs", "linked"),
+        pairs.selectExpr("0 AS reverse", "via_hub AS paths", "-1 AS pairs"),
+        behind_hubs.selectExpr("0 AS reverse", "via_hub AS paths", "targets AS pairs"),
+    )
+    share = F.expr("if(reverse + level > 0, nvl(sum(linked), 0) / (sum(pairs) + 1), 0d) AS share")
+    shares = counted.groupBy("reverse", _level(F.col("paths")).alias("level")).agg(share)
+    up_to_here = Window.orderBy("level")
+    one_way = F.max(F.when(F.col("reverse") == 0, F.col("share"))).over(up_to_here)
+    best = F.when(F.col("reverse") == 0, one_way).otherwise(F.max("share").over(up_to_here))
+    return shares.withColumn("share", best)
+
+
+def _level(paths: Column) -> Column:
+    return F.ceil(F.log2(1 + paths))
 
 
 def predict_links(
@@ -109,20 +151,17 @@ def predict_links(
         "linked": links,
         "reverse": links.selectExpr("dst AS src", "src AS dst"),
         "paths": hops.listed,
+        "itself": seekers.selectExpr("src", "src AS dst"),
         "popular": join(numbered_copies(depths, "count", "rank"), ranked, "rank"),
         "popular_behind_hub": hops.first_behind_hubs(["rank"], count + 1, spare=links),
     }
-    described = hops.mark(semi_join(without_loops(tally(["src", "dst"], signals)), seekers, "src"))
-    pairs = materialize(
-        join(described, ranked, "dst").withColumn(
-            "paths", F.expr("ceil(log2(1 + paths + via_hub))")
-        )
-    )
+    described = hops.mark(semi_join(tally(["src", "dst"], signals), seekers, "src"))
+    pairs = materialize(join(described, ranked, "dst"))
 
-    evidence = ["reverse", "paths"]
-    # Pairs without evidence are only listed if linked or popular, so their share would mislead.
-    share = F.expr("if(reverse + paths > 0, sum(linked) / (count(*) + 1), 0d) AS share")
-    scored = join(pairs.where("linked = 0"), pairs.groupBy(evidence).agg(share), evidence)
+    shares = _link_shares(pairs, semi_join(hops.behind_hubs(), seekers, "src"))
+    open_pairs = without_loops(pairs).where("linked = 0")
+    scored = open_pairs.withColumn("level", _level(F.col("paths") + F.col("via_hub")))
+    scored = join(scored, shares, ["reverse", "level"])
     scored = scored.selectExpr("src", "dst", "1 - (1 - share) * (1 - prior) AS score")
     best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], count)
     return best.select("src", "place", "dst", "score")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.analytics.neighbourhoods import link_counts, without_loops
-from quadweave.functions.columns import ColumnOrName
 from quadweave.graphs.base import PropertyGraph, within
 from quadweave.plans.frames import numbered_copies, tally, union_all
 from quadweave.plans.joins import anti_join, fan_out_join, join, mark_join, semi_join
@@ -27,43 +26,79 @@ def two_hops(first: DataFrame, second: DataFrame) -> DataFrame:
 class TwoHopPairs:
     """The pairs that a link of `first` and then one of `second` join, both written tables.
 
-    A hub that many link to and that links to many would give the product of both. So the widest
-    hub of each `src` is left out of the listing. What lies behind it is counted, or looked up for
-    the pairs that matter, which keeps results exact at a cost that is linear in the hub.
+    A hub that many link to and that links to many would give the product of both. So `listed` only
+    has the pairs through other vertices. Starts that link to the same hubs form a *circle*, and
+    what lies behind its hubs is worked out once per circle. Its widest hub is not even listed for
+    that, but counted or looked up. Results are exact, whatever `hub_degree` is.
     """
 
     def __init__(self, first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE):
         self._second = second.withColumnRenamed("src", "via")
         wide = self._second.groupBy("via").count().where(F.col("count") > hub_degree)
-        self._hubs = None
+        self._starts = None
         if not wide.isEmpty():
-            widest = F.max(F.struct(F.col("count").alias("behind_hub"), "via")).alias("widest")
-            choices = join(first.withColumnRenamed("dst", "via"), wide, "via").groupBy("src")
-            self._hubs = materialize(choices.agg(widest).select("src", "widest.*"))
-            to_hubs = self._hubs.withColumnRenamed("via", "dst")
-            first = materialize(anti_join(first, to_hubs, ["src", "dst"]))
+            wide = materialize(wide)
+            self._gather_circles(join(first.selectExpr("src", "dst AS via"), wide, "via"))
+            first = materialize(anti_join(first, wide.withColumnRenamed("via", "dst"), "dst"))
         self.listed = two_hops(first.select("src", "dst"), second.select("src", "dst"))
 
+    def _gather_circles(self, to_hubs: DataFrame) -> None:
+        """Find each start's circle and widest hub, and what the circle's other hubs link to."""
+        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "via")) for seed in (1, 2)]
+        widest = F.max(F.struct(F.col("count").alias("degree"), "via")).alias("widest")
+        starts = to_hubs.groupBy("src").agg(F.concat_ws(" ", *digests).alias("circle"), widest)
+        self._starts = materialize(starts.select("src", "circle", "widest.*"))
+        members = join(to_hubs.selectExpr("src", "via AS hub"), self._starts, "src")
+        others = members.where("hub <> via").selectExpr("circle", "via AS widest", "hub AS via")
+        reached = fan_out_join(materialize(others.distinct()), self._second, "via").drop("via")
+        counted = reached.groupBy(reached.columns).count().withColumnRenamed("widest", "via")
+        marked = mark_join(counted, self._second, ["via", "dst"], "is_behind_widest")
+        via_hub = F.expr("count + int(is_behind_widest)")
+        self._beside = materialize(marked.withColumn("via_hub", via_hub).drop("via", "count"))
+
     def mark(self, pairs: DataFrame) -> DataFrame:
-        """Add `via_hub`, 1 if the hub of `src` links to `dst`, and its degree `behind_hub`."""
-        if self._hubs is None:
-            return pairs.selectExpr("*", "0 AS via_hub", "0L AS behind_hub")
-        with_hub = join(pairs, self._hubs, "src", "left").fillna(0, "behind_hub")
-        marked = mark_join(with_hub, self._second, ["via", "dst"], "via_hub")
-        return marked.withColumn("via_hub", F.col("via_hub").cast("int")).drop("via")
-
-    def first_behind_hubs(
-        self, order: Sequence[ColumnOrName], count: int, spare: DataFrame
-    ) -> DataFrame:
-        """(src, dst) for a hub's first `count` links, and one more per `spare` row of `src`."""
-        if self._hubs is None:
+        """Add `via_hub`: the number of hubs of `src` that link to `dst`."""
+        if self._starts is None:
+            return pairs.selectExpr("*", "0L AS via_hub")
+        placed = join(pairs, self._starts, "src", "left")
+        beside = self._beside.select("circle", "dst", "via_hub")
+        placed = join(placed, beside, ["circle", "dst"], "left")
+        marked = mark_join(placed, self._second, ["via", "dst"], "is_behind_widest")
+        return marked.selectExpr(*pairs.columns, "nvl(via_hub, int(is_behind_widest)) AS via_hub")
+
+    def behind_hubs(self) -> DataFrame:
+        """(src, via_hub, targets), whose sums say how many targets have each `via_hub` above 0."""
+        if self._starts is None:
+            return self.listed.limit(0).selectExpr("src", "0L AS via_hub", "0L AS targets")
+        moves = "stack(2, via_hub, 1, 1L, -int(is_behind_widest)) AS (via_hub, targets)"
+        per_circle = self._beside.selectExpr("circle", moves).groupBy("circle", "via_hub")
+        beside = join(self._starts, per_circle.agg(F.sum("targets").alias("targets")), "circle")
+        widest = self._starts.selectExpr("src", "1L AS via_hub", "degree AS targets")
+        return widest.union(beside.select(widest.columns))
+
+    def first_behind_hubs(self, order: Sequence[str], count: int, spare: DataFrame) -> DataFrame:
+        """(src, dst): the first `count` targets by `order`, and one more per `spare` row of `src`.
+
+        They are taken from the widest hub, and for each `via_hub` from the other hubs.
+        """
+        if self._starts is None:
             return self.listed.limit(0)
-        placed = with_place(semi_join(self._second, self._hubs, "via"), ["via", *order])
-        starts = placed.groupBy("via").agg(F.min("place").alias("start"))
+        queue = F.concat_ws(" ", "circle", "via_hub")
+        own_queue = F.concat(F.lit("behind "), "via")
+        queued = union_all(
+            semi_join(self._second, self._starts, "via").withColumn("queue", own_queue),
+            self._beside.withColumn("queue", queue),
+        )
+        placed = with_place(queued, ["queue", *order])
+        queues = placed.groupBy("queue").agg(F.min("place"), F.count("*"))
+        levels = self._beside.select("circle", "via_hub").distinct()
+        readers = self._starts.select("src", own_queue.alias("queue")).union(
+            join(self._starts, levels, "circle").select("src", queue)
+        )
         depths = (
-            join(self._hubs, starts, "via")
+            join(readers, queues.toDF("queue", "start", "size"), "queue")
             .join(spare.groupBy("src").count(), "src", "left")
-            .withColumn("depth", F.expr(f"least(behind_hub, {count} + coalesce(count, 0))"))
+            .withColumn("depth", F.expr(f"least(size, {count} + coalesce(count, 0))"))
         )
         wanted = numbered_copies(depths, "depth", "step").selectExpr(
             "src", "start + step - 1 AS place"
@@ -88,11 +123,11 @@ def two_hop_reach(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     )
 
     def count_unless(is_excluded: str) -> str:
-        """All that is behind the hub, less what is excluded there, plus what is only listed."""
-        change = f"if({is_excluded}, -via_hub, int(is_listed AND via_hub = 0))"
-        return f"max(behind_hub) + sum({change})"
+        """All that is behind hubs, less what is excluded there, plus what is only listed."""
+        change = f"if({is_excluded}, -int(via_hub > 0), int(is_listed AND via_hub = 0))"
+        return f"coalesce(sum(targets), 0) + sum({change})"
 
-    by_start = pairs.mark(described).groupBy("src")
+    by_start = union_all(pairs.mark(described), pairs.behind_hubs()).groupBy("src")
     return by_start.agg(
         F.sum("walks").alias("walks"),
         F.expr(count_unless("src = dst")).alias("reached"),
@@ -105,7 +140,7 @@ def recommend(
 ) -> DataFrame:
     """(src, place, dst, score): what most of those that a vertex trusts like, and it does not.
 
-    Ties go to the smaller `dst`, so of all that only a hub likes, just the first few can be chosen.
+    Ties go to the smaller `dst`, so of all that only hubs like, just the first few can be chosen.
     """
     trusts, likes = materialize_all(without_loops(trusts), likes)
     pairs = TwoHopPairs(trusts, likes, hub_degree)

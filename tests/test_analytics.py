@@ -153,6 +153,35 @@ def test_ten_billion_walks_through_a_hub_are_counted_without_listing_them(spark)
     )
 
 
+def test_three_shared_hubs_are_not_listed_either(spark):
+    hubs = "explode(array('hub1', 'hub2', 'hub3')) AS dst"
+    spokes = spark.range(60_000).selectExpr("format_string('v%06d', id) AS src", hubs)
+    links = spokes.union(spokes.select("dst", "src"))
+    reach = two_hops.two_hop_reach(links).drop("src").distinct()
+    assert bag(reach) == bag([(180_000, 59_999, 59_999), (180_000, 2, 2)])
+    advice = two_hops.recommend(links, links, 1).groupBy("dst", "score").count()
+    assert bag(advice) == bag([("v000000", 3, 60_000), ("hub1", 60_000, 3)])
+
+
+def test_link_scores_do_not_depend_on_what_counts_as_a_hub(spark):
+    links = links_frame(spark, random_links(60, 330))
+    vertices = vertices_frame(spark, [f"v{n}" for n in range(55)])
+    listed, *counted = (bag(learning.predict_links(vertices, links, 3, n)) for n in (1000, 6, 0))
+    assert counted == [listed, listed]
+
+
+def test_a_signal_in_the_rarest_of_many_features_is_learned(spark):
+    names = [f"v{n}" for n in range(30)]
+    edges = [(name, f"common{n}", "sink") for name in names for n in range(210)]
+    edges += [(name, "telling", "sink") for name in names[::3]]
+    graph = graph_of(spark, frame(spark, edges, "src string, edge_label string, dst string"))
+    examples = [(name, name in names[::3]) for name in names[:24]]
+    examples = frame(spark, examples, "vertex string, verdict boolean")
+    scored = learning.classify_vertices(graph, vertices_frame(spark, names), examples)
+    scores = dict(scored.collect())
+    assert [name for name in names if scores[name] > 0.5] == names[::3]
+
+
 @pytest.mark.parametrize("hub_degree", [0, 1000])
 def test_suggestions_are_as_many_as_exist(spark, hub_degree):
     links = links_frame(spark, [("a", "a"), ("a", "b"), ("c", "a"), ("c", "outsider")])
