@@ -15,6 +15,7 @@ from quadweave.functions import syntax
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export, load, write_log
+from quadweave.operators.promotion import Promotion
 from quadweave.operators.wide import WideColumn
 from quadweave.plans.scratch import scratch_scope
 from quadweave.queries.catalogue import QUERIES
@@ -71,6 +72,7 @@ _OPTIONS = {
     "vertex_label": _required("label of the vertices"),
     "edge_label": _required("label of the edges to follow"),
     "new_label": _required("label of the edges to add"),
+    "versions": _required("the old and the new version", type=int, nargs=2),
     "chain": _required("JSON list of traversal steps", type=_json),
     "per_label": {"help": "meet a vertex once under each of its labels", "action": "store_true"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
@@ -260,6 +262,32 @@ def link_co_occurring(run, given):
     return edit.link_co_occurring(run.store, given.graph, *names).store.snapshot
 
 
+@_command("store seed graph vertex_label key edge_label new_label")
+def promote(run, given):
+    """Turn the values of a key into vertices, with counted edges from their owners' neighbours."""
+    plan = Promotion(given.vertex_label, given.key, given.edge_label, given.new_label)
+    return edit.promote_values(run.store, given.graph, plan).store.snapshot
+
+
+@_command("store seed graph")
+def infer(run, given):
+    """Insert the triples that follow from the class and property hierarchies."""
+    return edit.infer_triples(run.store, given.graph).store.snapshot
+
+
+@_command("input store")
+def adopt(run, given):
+    """Publish a full dump, as a quads table, as the next version of the store."""
+    return QuadStore.open_or_empty(run.spark, given.store).adopt(given.input).snapshot
+
+
+@_command("store versions output")
+def diff(run, given):
+    """Publish the net change of every graph between two versions of the store."""
+    changes = export.diff_versions(run.store, *given.versions)
+    return publish_output(given.output, {"changes": changes})
+
+
 @_command("store seed graph chain per_label output")
 def traverse(run, given):
     """Run a chain of traversal steps and publish its result."""

@@ -8,12 +8,13 @@ from quadweave.analytics.page_rank import page_rank
 from quadweave.analytics.two_hops import co_occurrences
 from quadweave.config import GraphConfig
 from quadweave.functions import names, pairs, terms, values
+from quadweave.graphs import encoding
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs.export import export_element_tables
 from quadweave.jobs.published import Published, with_net_change
-from quadweave.operators import maintenance, merging
+from quadweave.operators import inference, maintenance, merging, promotion
 from quadweave.plans.frames import tally
-from quadweave.plans.joins import join, missing_from
+from quadweave.plans.joins import join, mark_join, missing_from
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
 from quadweave.sources.snapshots import Snapshot, publish_output
@@ -22,7 +23,7 @@ from quadweave.traversal import TraversalSource
 from quadweave.traversal.chains import Chain, build_chain
 from quadweave.vocabulary import Role
 from quadweave.writes.additions import replace_values, write_edges
-from quadweave.writes.changes import ChangeSet, Outcome
+from quadweave.writes.changes import ChangeSet, Outcome, inserting
 from quadweave.writes.removals import drop_edges
 
 
@@ -104,6 +105,24 @@ def link_co_occurring(
     return _publish(store, config, Outcome(write_edges(graph, edges), report))
 
 
+def promote_values(store: QuadStore, config: GraphConfig, plan: promotion.Promotion) -> Published:
+    """Publish a promotion, and report its vertices and edges as the new version holds them."""
+    after, written = _publish(store, config, promotion.promote_values(store.graph(config), plan))
+    return Published(after, promotion.read_promoted(after.graph(config), plan, written))
+
+
+def infer_triples(store: QuadStore, config: GraphConfig) -> Published:
+    """Insert what a graph's hierarchies imply, so that readers who infer nothing see it.
+
+    Reports each new triple, which is `visible` if it now labels a vertex or starts an edge.
+    """
+    inferred = inference.inferred_triples(store.graph(config).triples)
+    after = store.apply(inserting(inferred).in_graph(config.graph))
+    graph = after.graph(config)
+    seen = encoding.label_triples(graph.labels).union(graph.edges.select("src", "label", "node"))
+    return Published(after, mark_join(inferred, seen, TRIPLE, "visible"))
+
+
 def store_page_rank(
     store: QuadStore,
     config: GraphConfig,

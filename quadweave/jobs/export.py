@@ -105,3 +105,8 @@ def migrate_graph(graph: StoredGraph, target: GraphConfig, location: str) -> Qua
         raise ValueError("migrating keeps the edge mode; convert the graph first")
     triples = conversions.migrate_namespaces(for_full_read(graph), target.namespaces)
     return QuadStore.create(location, into_graph(triples, target.graph))
+
+
+def diff_versions(store: QuadStore, old_version: int, new_version: int) -> DataFrame:
+    """The net change (g, change, s, p, o) of every graph between any two published versions."""
+    return store.at(new_version).changes_since(store.at(old_version))

@@ -6,7 +6,7 @@ from quadweave.config import GraphConfig, Namespaces, StoreConfig
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.scratch import new_location
-from quadweave.sources.quads import is_graph, read_quads
+from quadweave.sources.quads import read_quads
 from quadweave.sources.tables import table_path
 from quadweave.store import QuadStore
 
@@ -30,7 +30,7 @@ def all_quads(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_graph(spark: SparkSession, folder: str, config: GraphConfig = MAIN) -> StoredGraph:
     """One graph of the folder's quads table."""
-    return StoredGraph(all_quads(spark, folder).where(is_graph(config.graph)).drop("g"), config)
+    return working_store(spark, folder).graph(config)
 
 
 def all_graphs(spark: SparkSession, folder: str) -> GraphFamily:

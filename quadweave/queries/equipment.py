@@ -3,26 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadweave.functions import values
+from quadweave.graphs.extracts import copy_of_names
 from quadweave.jobs.published import with_net_change
+from quadweave.plans.joins import join
+from quadweave.plans.ordering import with_place
 from quadweave.queries.deployment import MAIN, as_term_texts, stored_graph, working_store
+from quadweave.sources.quads import is_graph
+from quadweave.sources.tables import read_table
 from quadweave.traversal import Traversal, TraversalSource
 from quadweave.traversal import predicates as P
+from quadweave.traversal.chains import build_chain
+from quadweave.vocabulary import Role
 
 SLOWEST_LINKS = 100
+STRONGEST_DEVICES = 3
+
+# Link each account to the sites that host its equipment, by the number of walks that lead there.
+PRESENCE_CHAIN = [
+    ["labelled", "account"],
+    ["as", "account"],
+    ["out", "owns"],
+    ["out", "hosted_at"],
+    ["tally", "walks"],
+    ["add_edge", "relies_on", {"source": "account"}],
+    ["set_property", "weight", {"steps": [["select", "walks"]]}],
+]
 
 
 def _source(spark: SparkSession, folder: str) -> TraversalSource:
     return TraversalSource(stored_graph(spark, folder))
 
 
+def _focused(
+    spark: SparkSession, folder: str, labels: list[str], keys: list[str]
+) -> TraversalSource:
+    """A source for a traversal with many branches, which would each scan the store."""
+    read = {Role.EDGE: labels, Role.VERTEX_PROPERTY: keys, Role.EDGE_PROPERTY: keys}
+    return TraversalSource(copy_of_names(stored_graph(spark, folder), read))
+
+
+def _model(device: Traversal) -> Traversal:
+    return device.values("model", reading="text")
+
+
 def _latency(link: Traversal) -> Traversal:
     return link.values("latency", reading="double").is_(P.inside(float("-inf"), float("inf")))
 
 
 def link_latency_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """The mean latency of the links that leave each device model, to spot slow hardware."""
-    links = _source(spark, folder).E().has_label("links_to")
-    means = links.group(lambda link: link.out_v().values("model"), _latency, "mean")
+    links = _focused(spark, folder, ["links_to"], ["model", "latency"]).E().has_label("links_to")
+    means = links.group(lambda link: _model(link.out_v()), _latency, "mean")
     return means.to_frame().toDF("model", "mean_latency")
 
 
@@ -67,12 +99,12 @@ def devices_to_answer_for(spark: SparkSession, folder: str) -> DataFrame:
 def account_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Each account with the number of things it owns and the sorted list of their models."""
     inventory = (
-        _source(spark, folder)
+        _focused(spark, folder, ["owns"], ["model"])
         .labelled("account")
         .project(
             account_id=None,
             owned=lambda account: account.out("owns").dedup().count(),
-            models=lambda account: account.out("owns").values("model").dedup().fold(),
+            models=lambda account: _model(account.out("owns")).dedup().fold(),
         )
     )
     return inventory.to_frame().withColumn("models", F.array_join("models", ","))
@@ -88,6 +120,73 @@ def link_accounts_to_sites(spark: SparkSession, folder: str) -> DataFrame:
     return stored.to_frame().selectExpr("src_id AS account_id", "dst_id AS site_id")
 
 
+def weigh_account_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Store how heavily each account relies on each site as weighted edges, and read them back."""
+    store = working_store(spark, folder)
+    store = store.apply(build_chain(TraversalSource(store.graph(MAIN)), PRESENCE_CHAIN))
+    read = {Role.EDGE: ["relies_on"], Role.EDGE_PROPERTY: ["weight"]}
+    accounts = TraversalSource(copy_of_names(store.graph(MAIN), read)).V().as_("account_id")
+    edges = accounts.out_e("relies_on").as_("edge").in_v().as_("site_id").select("edge")
+    weights = edges.values("weight", reading="long").as_("weight")
+    return weights.select("account_id", "site_id", "weight").to_frame()
+
+
+def site_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """The cores and the load that each site hosts, with the sites in order of their cores."""
+    graph = _focused(spark, folder, ["hosted_at"], ["cores", "load"]).graph
+
+    def number(key: str):
+        is_wanted = graph.is_named(Role.VERTEX_PROPERTY, F.col("key"), key)
+        return F.when(is_wanted, values.finite(values.read_as("value", "primitive"))).alias(key)
+
+    numbers = graph.properties("cores", "load").select("vertex", number("cores"), number("load"))
+    per_device = numbers.groupBy(F.col("vertex").alias("src")).agg(
+        F.sum("cores").alias("cores"), F.max("cores").alias("most"), F.sum("load").alias("load")
+    )
+    hosted = join(graph.links("hosted_at"), per_device, "src", "left")
+    per_site = hosted.groupBy(F.col("dst").alias("site")).agg(
+        F.expr("count(*) AS devices"),
+        F.expr("sum(cores) AS cores_total"),
+        F.expr("max(most) AS cores_max"),
+        F.expr("min(if(most IS NULL, null, struct(-most, src))).src AS biggest_device"),
+        F.expr("try_divide(sum(load), sum(cores)) AS load_per_core"),
+    )
+    sites = graph.labelled("site").toDF("site").join(per_site, "site", "left").fillna(0, "devices")
+    placed = with_place(sites, [F.desc_nulls_last("cores_total"), "site"])
+    return placed.select("site", "place", *per_site.columns[1:])
+
+
+def strongest_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The cores of each site's three strongest devices, and their share of all its cores."""
+
+    def hosted(site: Traversal) -> Traversal:
+        return site.in_("hosted_at").dedup().has("cores")
+
+    def strongest(site: Traversal) -> Traversal:
+        return hosted(site).order("cores", descending=True).limit(STRONGEST_DEVICES)
+
+    sites = _focused(spark, folder, ["hosted_at"], ["cores"]).labelled("site")
+    cores = sites.project(
+        site_id=None,
+        top=lambda site: strongest(site).values("cores").sum(),
+        total=lambda site: hosted(site).values("cores").sum(),
+    )
+    return cores.math("struct(site_id, top AS cores, try_divide(top, total) AS share)").to_frame()
+
+
+def peers_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The inactive or unowned devices that requested vertices have links to, with their number."""
+    requests = read_table(spark, folder, "lookups").where(is_graph(MAIN.graph))
+    asked = requests.where("element_kind = 'vertex'").select("element_id")
+    g = _focused(spark, folder, ["links_to", "owns"], ["active"])
+    peers = g.V(asked).dedup().both_e("links_to").other_v().among(g.labelled("device"))
+    at_risk = peers.or_(
+        lambda peer: peer.has("active", False),
+        lambda peer: peer.not_(lambda device: device.in_e("owns")),
+    )
+    return at_risk.to_counts("links")
+
+
 def drop_inactive_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the devices that are inactive and have no owner, and list the net change."""
     store = working_store(spark, folder)

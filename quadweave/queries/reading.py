@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadweave.config import GraphConfig
-from quadweave.operators import lookups, maintenance, profiling, scans
+from quadweave.graphs.extracts import copy_of_names
+from quadweave.operators import lookups, maintenance, profiling, scans, surroundings
 from quadweave.queries.deployment import (
     CATALOG,
     MAIN,
@@ -15,6 +16,7 @@ from quadweave.queries.deployment import (
 )
 from quadweave.sources.quads import is_graph, named_by_graph
 from quadweave.sources.tables import read_table
+from quadweave.vocabulary import Role
 
 
 def _requests(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
@@ -109,6 +111,32 @@ def vertices_by_value(spark: SparkSession, folder: str) -> DataFrame:
     return _answer(spark, folder, lookups.vertices_by_value, "value")
 
 
+def outage_impact_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """From each requested vertex, every path over a link to a peer and on to that peer's owner."""
+    hops = surroundings.Hop("links_to", ("out", "in")), surroundings.Hop("owns", ("in",))
+    graph = copy_of_names(stored_graph(spark, folder), {Role.EDGE: [hop.label for hop in hops]})
+    requests = _requests(spark, folder, "vertex").where(is_graph(MAIN.graph))
+    return surroundings.walks_from(graph, requests, hops).selectExpr(
+        "request_id",
+        "side_1 AS side",
+        "vertex_0 AS origin",
+        "edge_1 AS link_id",
+        "vertex_1 AS peer",
+        "label_1 AS peer_label",
+        "edge_2 AS owns_id",
+        "vertex_2 AS owner",
+        "label_2 AS owner_label",
+    )
+
+
+def ego_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """The local network of each requested vertex: all edges among it and its neighbours."""
+    requests = _requests(spark, folder, "vertex").where(is_graph(MAIN.graph))
+    found = surroundings.ego_networks(stored_graph(spark, folder), requests)
+    label = MAIN.namespaces.decode(Role.EDGE, "label")
+    return found.withColumn("label", label).withColumnRenamed("edge", "edge_id")
+
+
 def audit_hidden_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edge triples of the main graph that readers cannot see, and why."""
     return maintenance.hidden_edges(stored_graph(spark, folder))

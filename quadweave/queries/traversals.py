@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadweave.analytics import neighbourhoods, paths, periods, two_hops
 from quadweave.graphs.base import within
+from quadweave.graphs.extracts import copy_of_names
 from quadweave.graphs.subgraph import table_subgraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export
@@ -14,8 +15,9 @@ from quadweave.plans.joins import anti_join
 from quadweave.plans.ordering import with_place
 from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import MAIN, stored_graph, working_store
-from quadweave.traversal import TraversalSource
+from quadweave.traversal import Traversal, TraversalSource
 from quadweave.traversal import predicates as P
+from quadweave.vocabulary import Role
 
 PAGE_SIZE = 100
 
@@ -26,7 +28,7 @@ HOSTED_DEVICES_CHAIN = [
     ["has", "cores", {"test": ["gte", 2]}],
     ["dedup"],
     ["out", "hosted_at"],
-    ["group_count", "region"],
+    ["group_count", ["region", "text"]],
 ]
 
 COLLEAGUE_PATTERN = (
@@ -44,7 +46,8 @@ def _traversal(spark: SparkSession, folder: str) -> TraversalSource:
 
 def two_hop_group_count(spark: SparkSession, folder: str) -> DataFrame:
     """Where each region's equipment is hosted: walks from accounts over devices to sites."""
-    graph = stored_graph(spark, folder)
+    read = {Role.EDGE: ["owns", "hosted_at"], Role.VERTEX_PROPERTY: ["region"]}
+    graph = copy_of_names(stored_graph(spark, folder), read)
     counts = two_hops.two_hop_group_count(graph, "account", "owns", "hosted_at", "region")
     return counts.toDF("account_region", "site_region", "walks", "accounts")
 
@@ -159,10 +162,14 @@ def distinct_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Whom to write to about a package: its maintainers, or else their organisations."""
+
+    def addresses(contacts: Traversal, branch: str) -> Traversal:
+        return contacts.values("email", reading="text").tag("branch", branch)
+
     packages = _traversal(spark, folder).labelled("package").as_("package_id")
     emails = packages.coalesce(
-        lambda each: each.in_("maintains").values("email").tag("branch", "maintainer"),
-        lambda each: each.in_("maintains").out("member_of").values("email").tag("branch", "org"),
+        lambda each: addresses(each.in_("maintains"), "maintainer"),
+        lambda each: addresses(each.in_("maintains").out("member_of"), "org"),
         lambda each: each.constant(None).tag("branch", "none"),
     )
     return emails.as_("email").select("package_id", "email", "branch").to_counts().drop("count")

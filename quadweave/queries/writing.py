@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadweave.graphs.tabular import TableGraph
-from quadweave.jobs import edit, write_log
+from quadweave.jobs import edit, export, write_log
+from quadweave.jobs.published import with_net_change
 from quadweave.operators import scans
+from quadweave.operators.promotion import Promotion
 from quadweave.plans.frames import tally
 from quadweave.plans.joins import mark_join
+from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import (
     CATALOG,
     LAYOUTS,
@@ -17,7 +20,7 @@ from quadweave.queries.deployment import (
     as_term_texts,
     working_store,
 )
-from quadweave.sources.tables import read_table
+from quadweave.sources.tables import read_table, table_path
 from quadweave.store import QuadStore
 from quadweave.writes.calls import refused_calls
 
@@ -34,8 +37,8 @@ def content_after_log(store: QuadStore) -> DataFrame:
     content = scans.graph_content(store.graph(MAIN))
     if write_log.APPLIED_CALLS not in store.snapshot.tables:
         return content
-    ledger = store.table(write_log.APPLIED_CALLS).dropna(subset="minted_vertex")
-    minted = ledger.select(MAIN.namespaces.decode_vertex("minted_vertex").alias("vertex_id"))
+    ledger = store.table(write_log.APPLIED_CALLS).where("mints_vertex")
+    minted = ledger.select(MAIN.namespaces.decode_vertex("node").alias("vertex_id"))
     marked = mark_join(content, minted, "vertex_id", "is_minted")
     shown = F.when(~F.col("is_minted"), F.col("vertex_id"))
     return marked.withColumn("vertex_id", shown).select(content.columns)
@@ -51,6 +54,20 @@ def apply_mutation_log(spark: SparkSession, folder: str) -> DataFrame:
     return content_after_log(write_log.apply_log(*_store_and_log(spark, folder), MAIN))
 
 
+def apply_mutation_log_simple(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the catalog's own log, and list the net change with minted IRIs shown alike."""
+    store, log = working_store(spark, folder), read_table(spark, folder, "catalog_mutations")
+    store, net_change = with_net_change(store, write_log.apply_log(store, log, CATALOG))
+    return as_term_texts(write_log.hide_minted(store, net_change, "<urn:uuid:fresh>"))
+
+
+def diff_store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish two full dumps as versions of one store, and list what changed between them."""
+    store = QuadStore.open_or_empty(spark, new_location(spark, "store"))
+    store = store.adopt(table_path(folder, "quads")).adopt(table_path(folder, "quads_later"))
+    return as_term_texts(export.diff_versions(store, 1, 2))
+
+
 def add_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Add the log's vertices to the main graph, minting missing ids and refusing duplicates."""
     return write_log.add_vertices(*_store_and_log(spark, folder), MAIN).report
@@ -139,6 +156,18 @@ def materialize_coauthor_edges(spark: SparkSession, folder: str) -> DataFrame:
     return published.report.withColumnRenamed("shared", "works")
 
 
+def promote_models_to_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Make each device model a vertex, and link sites to the models they host by weighted edges."""
+    plan = Promotion("device", "model", "hosted_at", "deploys", count_key="devices")
+    published = edit.promote_values(working_store(spark, folder), MAIN, plan)
+    return published.report.toDF("model", "site", "name", "devices", "weight")
+
+
+def materialize_inferred_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what the catalog's hierarchies imply, and list it with whether readers now see it."""
+    return as_term_texts(edit.infer_triples(working_store(spark, folder), CATALOG).report)
+
+
 def citation_page_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the catalog's works by their citations, and store each rank as a vertex property."""
     store = working_store(spark, folder)

@@ -6,6 +6,7 @@ import decimal
 import json
 import math
 import random
+import re
 import struct
 from collections import Counter, defaultdict
 
@@ -42,6 +43,53 @@ def apply_mutation_log(rows, folder):
 stream_mutation_log = apply_mutation_log
 
 
+def apply_mutation_log_simple(rows, folder):
+    graph = _stored(folder, CATALOG)
+    before = graph.triples
+    graph.run(model.live(records(folder, "catalog_mutations"), CATALOG.graph))
+
+    def shown(found):
+        return "<urn:uuid:fresh>" if found[0] in graph.minted else found[0]
+
+    changed = {"insert": graph.triples - before, "delete": before - graph.triples}
+    assert bag(rows) == bag(
+        (change, *[re.sub("<urn:uuid:[^<>]*>", shown, term) for term in (s, f"<{p}>", o)])
+        for change, triples in changed.items()
+        for s, p, o in triples
+    )
+
+
+def diff_store_versions(rows, folder):
+    def quads(table):
+        graphs = _grouped(records(folder, table), "g")
+        return {(g, s, f"<{p}>", o) for g in graphs for s, p, o in model.triples_of(graphs[g], g)}
+
+    old, new = quads("quads"), quads("quads_later")
+    assert bag(rows) == bag((q[0], "insert" if q in new else "delete", *q[1:]) for q in old ^ new)
+
+
+def materialize_inferred_triples(rows, folder):
+    before = known = _stored(folder, CATALOG).triples
+    while True:
+        graph = ModelGraph(known, CATALOG)
+
+        def above(term, link):
+            return [o for o in graph.objects(term, link) if re.match("<(?!<|graph:)", o)]
+
+        types = [triple for triple in known if triple[1] == "rdf:type"]
+        implied = {(s, p, wider) for s, p, o in types for wider in above(o, "rdfs:subClassOf")}
+        for s, p, o in known:
+            implied |= {(s, wider[1:-1], o) for wider in above(f"<{p}>", "rdfs:subPropertyOf")}
+        if implied <= known:
+            break
+        known = known | implied
+
+    def is_visible(s, p, o):
+        return bool(graph.targets(s, p, o)) or (p == "rdf:type" and o in graph.labels(s))
+
+    assert bag(rows) == bag((s, f"<{p}>", o, is_visible(s, p, o)) for s, p, o in known - before)
+
+
 def add_vertices(rows, folder):
     graph, results = _after_calls(folder, "add_vertex")
     assert bag(rows) == bag(

@@ -51,6 +51,17 @@ USUAL_TYPES = {
     "installed": "date",
 }
 
+# With a cycle, and with predicates that feed the types and the hierarchies themselves.
+HIERARCHIES = [
+    "Publisher rdfs:subClassOf Agent",
+    "Agent rdfs:subClassOf Publisher",
+    "Agent rdfs:subClassOf Concept",
+    "extends rdfs:subPropertyOf cites",
+    "broader rdfs:subPropertyOf rdfs:subClassOf",
+    "subject rdfs:subPropertyOf rdf:type",
+    "rdf:type rdfs:subPropertyOf related",
+]
+
 
 class _Tables:
     def __init__(self, seed):
@@ -163,7 +174,31 @@ class _Tables:
     def quads(self):
         columns = "g s s_kind p o o_kind o_dt o_lang".split()
         rows = [dict(zip(columns, (g, *s, p, *o, None, None))) for g, s, p, o in self.triples]
-        return self.with_copies(rows)
+        links = [[n if ":" in n else LIB + n for n in link.split()] for link in HIERARCHIES]
+        ranks = [dict(zip(columns, (CATALOG, s, "iri", p, o, "iri"))) for s, p, o in links]
+        return self.with_copies(rows) + ranks
+
+    def quads_later(self):
+        changes = [{"g": None}, {"g": "http://new"}, {"o_dt": None}, {"o": "X"}, *[{}] * 20]
+        return [row | self.pick(changes) for row in self.quads() if self.maybe(True)]
+
+    def catalog_mutations(self):
+        things = [f"http://library.example/{number}" for number in range(5)]
+        labels = [LIB + name for name in ("Work", "Publisher", "cites", "extends", "title")]
+        rows = []
+        for seq in range(400):
+            op, ends = self.pick(list(REQUIRED)), self.random.choices(things, k=2)
+            fields = self.pair(self.pick(labels[3:])) | {
+                "vertex_id": self.maybe(ends[0]),
+                "target_id": ends[1],
+                "element_label": self.pick(labels[:2] if op == "add_vertex" else labels[2:4]),
+                "card": self.pick(["single", "set", "list"]),
+                "attached": self.pairs([LIB + "section", LIB + "title"]),
+            }
+            if "element_id" in REQUIRED[op]:
+                fields["element_id"] = quoted(f"<{ends[0]}>", self.pick(labels[2:]), f"<{ends[1]}>")
+            rows.append(call(seq, op, CATALOG, self.random.randrange(10), **fields))
+        return self.with_copies(rows + [call(500 + tx, "commit", CATALOG, tx) for tx in range(9)])
 
     def slice_roles(self):
         rows = [("Publisher", "Vertex"), ("extends", "edge"), ("extends", "vertexProperty")]
@@ -354,7 +389,8 @@ def write_odd_tables(folder, seed=1):
     """Write every table of the project as a Parquet file in `folder`."""
     tables = _Tables(seed)
     names = "quads slice_roles dump_lines adjacency_lines mutations lookups graph_vertices"
-    for name in [*names.split(), "graph_edges", "graph_properties", "account_reviews"]:
+    names += " graph_edges graph_properties account_reviews quads_later catalog_mutations"
+    for name in names.split():
         pq.write_table(pa.Table.from_pylist(getattr(tables, name)()), f"{folder}/{name}.parquet")
     vectors = [[1.5, -0.0] * 20, [], None, [None, 1.0], [float("nan")], [float("inf"), 1e-45]]
     embeddings = {

@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from quadweave import Snapshot, cli
+from quadweave import QuadStore, Snapshot, cli
 from quadweave.queries.deployment import CATALOG, LIB, MAIN, STAGING
 from tests.support.rows import in_background, selected
 
@@ -38,6 +38,13 @@ COMMANDS = {
         "changes",
     ),
     "link-co-occurring": ("{seeded} {main} --edge-label owns --new-label with --key n", "changes"),
+    "promote": (
+        "{seeded} {main} --vertex-label device --key model --edge-label hosted_at --new-label has",
+        "changes",
+    ),
+    "infer": ("{seeded} --graph {catalog}", "changes"),
+    "adopt": ("--input {tables}/quads_later.parquet --store {out}", "quads"),
+    "diff": ("--store {folder}/two-dumps --versions 2 1 --output {out}", "changes"),
     "traverse": ("{both} {main} --chain {chain} --per-label", "result"),
     "compact": ("{seeded}", "quads"),
     "stream-log": ("--input {folder}/mutations {seeded} {main}", "changes"),
@@ -61,6 +68,8 @@ def published(request, spark, odd_dir, tmp_path_factory):
         (folder / table).mkdir()
         shutil.copy(f"{odd_dir}/{table}.parquet", folder / table)
     quads = f"{odd_dir}/quads.parquet"
+    two_dumps = QuadStore.open_or_empty(spark, f"{folder}/two-dumps")
+    two_dumps.adopt(quads).adopt(f"{odd_dir}/quads_later.parquet")
 
     def run(command):
         out = f"{folder}/{command}"

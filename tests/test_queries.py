@@ -16,15 +16,23 @@ from tests.support.rows import arrow_table, bag, in_background, records, selecte
 
 # Their accuracy can only be measured on tables with enough held-out rows.
 LEARNED = ("classify_bot_accounts", "predict_links", "vertex_embeddings", "approx_reach")
+# One query for each table and each way of reading it, on the given tables with nulls and repeats.
+ON_GIVEN_ODD_TABLES = """
+    apply_mutation_log_simple diff_store_versions promote_models_to_vertices site_capacity
+    materialize_inferred_triples outage_impact_paths ego_networks load_relational_graph
+    load_nquads_dump load_adjacency_json validate_mutations validate_graph_tables
+""".split()
 CASES = [
     *((name, "sf0.01" if name in LEARNED else "sf0.001") for name in QUERIES),
     *((name, "odd") for name in QUERIES if name != "load_relational_graph"),
+    *((name, "given_odd") for name in ON_GIVEN_ODD_TABLES),
 ]
 
 
 @pytest.fixture(scope="module")
 def folder_of(data_dir, odd_dir):
-    return lambda tables: odd_dir if tables == "odd" else f"{data_dir}/{tables}"
+    folders = {"odd": odd_dir, "given_odd": f"{data_dir}/odd"}
+    return lambda tables: folders.get(tables, f"{data_dir}/{tables}")
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +55,8 @@ def run_sql(sql, folder):
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query(results, folder_of, case):
     name, folder = case[0], folder_of(case[1])
+    if case[1] == "given_odd" and not Path(folder).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
     columns, rows = results[case].result()
     if has_equivalent_sql(name):
         expected_columns, expected_rows = run_sql(equivalent_sql(name), folder)
