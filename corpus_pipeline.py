@@ -1,11 +1,15 @@
 """From raw documents to token ids for training, in five stages.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but
 the last return the columns of `documents`, and leave out any others. An empty table passes through
 as an empty table, and texts of any length are processed whole. Nulls in `doc_id`, `lang`, `source`
 and `n_chars` decide nothing and stay null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from quadweave.llm.simhash import drop_near_duplicates
 from quadweave.llm.substrings import remove_repeats
 from quadweave.llm.tokenization import encode_texts
 from quadweave.plans.scratch import LoopState, scratch_scope
+from quadweave.session import build_session
+from quadweave.sources.snapshots import publish_output
 from quadweave.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -81,3 +87,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs, _ = results.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, publish its result as the table `tokens`, and print where that lies."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="location to publish to")
+    given, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_scope(spark):
+        published = publish_output(given.output, {"tokens": run(spark, given.tables)})
+    print(*published.tables["tokens"].paths)
+
+
+if __name__ == "__main__":
+    main()
