@@ -1,4 +1,4 @@
-"""Finding the word shingles of a reference set in a corpus, with built-in functions only."""
+"""Finding a given set of word shingles in a corpus, with built-in functions only."""
 
 import math
 import string

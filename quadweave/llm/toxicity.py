@@ -28,8 +28,6 @@ RECURRENCE_SPAN = 1000
 
 # Two for each hash bucket, the spare one included.
 _CUES = 2 * ((1 << HASH_BITS) + 1)
-# Among millions of cues, many lean towards toxic texts by chance, but hardly by this much.
-_MIN_LOG_LIKELIHOOD_RATIO = 12.0
 # Each cue is taken to occur in this many more clean texts, which keeps its chance below 1.
 _CLEAN_PRIOR = 0.1
 _EM_STEPS = 300
@@ -63,13 +61,16 @@ def _cues(texts: list[str], is_wanted: np.ndarray) -> pa.ListArray:
 
 
 def _suspects(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Whether each cue is in more toxic texts than clean ones, and not just by chance."""
+    """Whether each cue is in more toxic texts than clean ones, and not just by chance.
+
+    Among n cues that texts share, chance gives likelihood ratios of up to about n.
+    """
     is_suspect = toxic > clean
     hits, misses = toxic[is_suspect], clean[is_suspect]
     share = hits / (hits + misses)
     surprise = hits * np.log(share / toxic_share)
     surprise += misses * np.log(np.where(misses > 0, 1 - share, 1) / (1 - toxic_share))
-    is_suspect[is_suspect] = surprise > _MIN_LOG_LIKELIHOOD_RATIO
+    is_suspect[is_suspect] = surprise > np.log1p(np.count_nonzero(clean + toxic > 1))
     return is_suspect
 
 
