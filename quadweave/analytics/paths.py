@@ -117,7 +117,7 @@ def _bind(bindings: DataFrame, variable: str, ways: Sequence[DataFrame]) -> Data
     """
     bound = [next(name for name in way.columns if name != variable) for way in ways]
     if len(ways) == 1:
-        return join(bindings, ways[0], bound[0])
+        return fan_out_join(materialize(bindings), ways[0], bound[0])
 
     sized, options, offers = bindings, [], []
     for index, (way, name) in enumerate(zip(ways, bound)):
@@ -126,7 +126,7 @@ def _bind(bindings: DataFrame, variable: str, ways: Sequence[DataFrame]) -> Data
         options.append(F.struct(F.col(f"_count_{index}").alias("_count"), way_number, start))
         offers.append(way.select(way_number, start, variable))
     narrowest = sized.withColumn("_best", F.least(*options)).select(*bindings.columns, "_best.*")
-    extended = join(narrowest, union_all(*offers), ["_way", "_start"])
+    extended = fan_out_join(materialize(narrowest), union_all(*offers), ["_way", "_start"])
     extended = extended.select(*bindings.columns, variable)
     for way in ways:
         extended = join(extended, way, way.columns, "left_semi")

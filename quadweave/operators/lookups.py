@@ -16,7 +16,7 @@ from quadweave.graphs.base import Naming, PropertyGraph, incidences
 from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.operators.scans import describe_edges, with_label
-from quadweave.plans.joins import join, semi_join
+from quadweave.plans.joins import join, request_join, semi_join
 from quadweave.vocabulary import Role
 
 Lookup = Callable[[StoredGraph, DataFrame], DataFrame]
@@ -97,7 +97,7 @@ def _requested_incidences(graph: PropertyGraph, requests: DataFrame) -> DataFram
     asked = _of_vertices(graph, requests, _sides(), _wanted(graph.naming, Role.EDGE, "edge_labels"))
     listed = F.size("wanted") - F.size(F.array_remove("wanted", F.col("label")))
     asked = graph.among_vertices(asked, "vertex")
-    found = join(asked, incidences(graph.edge_candidates), ["vertex", "side"])
+    found = request_join(asked, incidences(graph.edge_candidates), ["vertex", "side"])
     passing = found.withColumn("times", F.when(F.isnull("wanted"), 1).otherwise(listed))
     return with_label(graph, passing.where(F.col("times") > 0), "other", "other_label")
 
@@ -134,7 +134,7 @@ def vertex_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The properties of the requested vertices."""
     asked = _of_vertices(graph, requests, _wanted(graph.naming, Role.VERTEX_PROPERTY, "prop_keys"))
     properties = NarrowedGraph(graph, asked.selectExpr("vertex AS s")).vertex_properties
-    return _with_wanted_key(join(asked, properties, "vertex")).select(
+    return _with_wanted_key(request_join(asked, properties, "vertex")).select(
         "request_id",
         F.col("property").alias("property_id"),
         graph.naming.decode(Role.VERTEX_PROPERTY, "key").alias("prop_key"),
@@ -194,7 +194,8 @@ def vertices_by_value(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     offered = semi_join(graph.vertex_properties, sought, "value").select(
         "vertex", "value", F.explode(F.array(terms.iri("key"), any_key)).alias("slot")
     )
-    matches = join(asked, offered, ["value", "slot"]).groupBy("request_id", "vertex").count()
+    found = request_join(asked, offered, ["value", "slot"])
+    matches = found.groupBy("request_id", "vertex").count()
     return matches.select(
         "request_id",
         F.col("vertex").alias("resource"),

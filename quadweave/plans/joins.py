@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.plans.frames import shuffle_partitions
+from quadweave.plans.scratch import materialize_all
 
 Keys = str | Sequence[str]
 
 PAIRS_PER_TASK = 2_000_000
 _MAX_FAN_OUT_TASKS = 200_000
 _CELLS_PER_TASK = 4
+_MAX_REQUESTS_PER_KEY = 64
 _RANGE_BITS = 16
 _MAX_RANGES = 32
 
@@ -139,3 +141,15 @@ def fan_out_join(
     salted_left = salted(left, pick(left, "_height"), every("_width"))
     salted_right = salted(right, every("_height"), pick(right, "_width"))
     return salted_left.join(salted_right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def request_join(requests: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """An inner join of requests, which seldom share a key, with a large table.
+
+    While no key is asked for often, the output of a task is in proportion to its input, which
+    adaptive execution balances. Otherwise the requested part of the table gets a `fan_out_join`.
+    """
+    popular = requests.groupBy(_listed(on)).count().where(F.col("count") > _MAX_REQUESTS_PER_KEY)
+    if popular.isEmpty():
+        return join(requests, table, on)
+    return fan_out_join(*materialize_all(requests, semi_join(table, requests, on)), on)

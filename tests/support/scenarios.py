@@ -33,7 +33,7 @@ class World:
 
     def __init__(self, number, config, generator, entangled=False):
         self.random, self.config, self.names = generator, config, config.namespaces
-        self.ids = [f"v {number}/{index}" for index in range(3)]
+        self.ids = [f"v{number}/{index} x" for index in range(3)]
         self.shared = [self._uuid() for _ in range(2 * entangled)]
         if entangled:
             self.ids[2] = ("" if self.names.vertex_id else "urn:uuid:") + self.shared[0]
@@ -124,6 +124,8 @@ class World:
         if op == "set_vertex_property":
             write = {"vertex_id": choice(self.ids), "card": choice([None, "single", "set", "list"])}
             return write | self._pair(self.keys) | {"attached": attached(self.notes)}
+        if "variable" in op:
+            return self._pair(["x", "y"])
         return {
             "vertex_id": choice(self.ids),
             "attached": attached(["~x"]),

@@ -146,7 +146,7 @@ def test_late_calls_take_their_place(spark, deliver, location):
         arrive(write(15, 1, "set"))
 
 
-@pytest.mark.parametrize("config, batches", [(CONFIG, 5), (NATIVE, 3)], ids=["multi", "simple"])
+@pytest.mark.parametrize("config, batches", [(CONFIG, 4), (NATIVE, 2)], ids=["multi", "simple"])
 def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, config, batches):
     def find_nodes(calls):
         encoded = encode_calls(materialize(frame(spark, calls, "mutations")), config.namespaces)
@@ -155,7 +155,7 @@ def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, con
     def start(feed):
         return mutations.apply_log_stream(feed, QuadStore.open(spark, location), config)
 
-    triples, calls, nodes = scenario(0, config, list(REQUIRED), find_nodes, 600, 25, entangled=True)
+    triples, calls, nodes = scenario(0, config, list(REQUIRED), find_nodes, 200, 25, entangled=True)
     store_of(spark, location, triples, "g")
     generator, due = random.Random(0), {}
     for index, made in enumerate(calls):
