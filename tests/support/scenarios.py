@@ -33,6 +33,7 @@ class World:
 
     def __init__(self, number, config, generator, entangled=False):
         self.random, self.config, self.names = generator, config, config.namespaces
+        self.number = number
         self.ids = [f"v{number}/{index} x" for index in range(3)]
         self.shared = [self._uuid() for _ in range(2 * entangled)]
         if entangled:
@@ -147,7 +148,8 @@ class World:
 def scenario(seed, config, ops, find_nodes, worlds=150, calls_per_world=50, gap=1, entangled=False):
     """(triples, calls, nodes). `find_nodes` says which fresh node each call's `seq` will get.
 
-    If it is `entangled`, so is every second world, and two vertices are variables resources.
+    A call's `tx_id` is the number of its world. If the scenario is `entangled`, so is every second
+    world, and two vertices of world 0 are variables resources.
     """
     generator = random.Random(seed)
     places = [World(n, config, generator, entangled and n % 2 == 1) for n in range(worlds)]
@@ -156,7 +158,7 @@ def scenario(seed, config, ops, find_nodes, worlds=150, calls_per_world=50, gap=
     owners = generator.choices(places, k=worlds * calls_per_world)
     chosen = generator.choices(ops, k=len(owners))
     calls = [
-        call(index * gap, op, config.graph, **world.fields(op))
+        call(index * gap, op, config.graph, world.number, **world.fields(op))
         for index, (world, op) in enumerate(zip(owners, chosen), start=1)
     ]
     nodes = find_nodes(calls)

@@ -146,7 +146,7 @@ def test_late_calls_take_their_place(spark, deliver, location):
         arrive(write(15, 1, "set"))
 
 
-@pytest.mark.parametrize("config, batches", [(CONFIG, 4), (NATIVE, 2)], ids=["multi", "simple"])
+@pytest.mark.parametrize("config, batches", [(CONFIG, 3), (NATIVE, 2)], ids=["multi", "simple"])
 def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, config, batches):
     def find_nodes(calls):
         encoded = encode_calls(materialize(frame(spark, calls, "mutations")), config.namespaces)
@@ -157,16 +157,23 @@ def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, con
 
     triples, calls, nodes = scenario(0, config, list(REQUIRED), find_nodes, 200, 25, entangled=True)
     store_of(spark, location, triples, "g")
+    commits = [call(-1 - world, "commit", "g", world) for world in range(200)]
     generator, due = random.Random(0), {}
     for index, made in enumerate(calls):
         delay = generator.choice([1, 2]) if generator.random() < 0.02 else 0
         due[made["seq"]] = index * batches // len(calls) + delay
     for batch in range(batches):
         arriving = [made for made in calls if due[made["seq"]] == batch]
-        store = QuadStore(deliver(start, "mutations", call(0, "commit", "g"), *arriving))
+        store = QuadStore(deliver(start, "mutations", *commits, *arriving))
         known = [made for made in calls if due[made["seq"]] <= batch]
         expected = ModelGraph(triples, config)
         expected.run(known, nodes)
         assert sorted(bag(store.triples("g")).keys() ^ expected.triples) == []
+
+        # Worlds have nothing in common but the variables, whose resource may be in world 0.
+        applied = [made for made in known if due[made["seq"]] < batch]
+        last = max((made["seq"] for made in applied), default=0)
+        touched = {0, *(made["tx_id"] for made in arriving if made["seq"] < last)}
+        related = [made for made in applied if made["tx_id"] in touched or "variable" in made["op"]]
         redone = store.snapshot.notes["redone_calls"]
-        assert bool(redone) == bool(batch) and redone <= 0.3 * (len(known) - len(arriving))
+        assert bool(batch) <= redone <= len(related) <= len(applied) / 2
