@@ -96,8 +96,8 @@ def _requested_incidences(graph: PropertyGraph, requests: DataFrame) -> DataFram
     """The edges of the requested vertices, with the `times` that the label filter lists them."""
     asked = _of_vertices(graph, requests, _sides(), _wanted(graph.naming, Role.EDGE, "edge_labels"))
     listed = F.size("wanted") - F.size(F.array_remove("wanted", F.col("label")))
-    asked = graph.among_vertices(asked, "vertex")
     found = request_join(asked, incidences(graph.edge_candidates), ["vertex", "side"])
+    found = graph.among_vertices(found, "vertex")
     passing = found.withColumn("times", F.when(F.isnull("wanted"), 1).otherwise(listed))
     return with_label(graph, passing.where(F.col("times") > 0), "other", "other_label")
 

@@ -16,7 +16,7 @@ Keys = str | Sequence[str]
 PAIRS_PER_TASK = 2_000_000
 _MAX_FAN_OUT_TASKS = 200_000
 _CELLS_PER_TASK = 4
-_MAX_REQUESTS_PER_KEY = 64
+_MAX_REQUESTS_PER_KEY = 256
 _RANGE_BITS = 16
 _MAX_RANGES = 32
 

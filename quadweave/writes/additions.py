@@ -9,7 +9,7 @@ from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, mark_join, semi_join
 from quadweave.plans.ordering import measure_order
-from quadweave.plans.scratch import materialize, materialize_all
+from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
 from quadweave.vocabulary import Role
 from quadweave.writes import steps
@@ -34,10 +34,9 @@ def mark_added(additions: DataFrame, types: DataFrame) -> DataFrame:
 def _write_values(graph: StoredGraph, writes: DataFrame) -> Outcome:
     writes, bits = measure_order(steps.mark_clearing(graph, writes), "seq")
     at_risk = materialize(semi_join(graph.triples, writes.where("clears"), ["s", "p"]))
-    emptyings, marked = materialize_all(
-        steps.emptyings(graph, writes, at_risk, bits), steps.mark_cleared(writes, at_risk)
-    )
-    fates = steps.mark_removed(union_all(marked, emptyings), emptyings)
+    emptyings = steps.emptyings(graph, writes, at_risk, bits)
+    marked = union_all(steps.mark_cleared(writes, at_risk), emptyings)
+    fates = materialize(steps.mark_removed(marked, emptyings))
     changes = steps.settle(graph, fates.withColumn("wiped", F.lit(False)))
     return Outcome(changes, writes.select("seq", *TRIPLE))
 
