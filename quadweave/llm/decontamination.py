@@ -2,15 +2,22 @@
 
 A benchmark item is cut into windows, and a window is a set of shingles. A document that contains a
 window holds every one of them. So with the shingles ordered by their rarity in the corpus, the
-prefix that it must share is the first one alone. Only those prefixes are joined to documents, and
-what passes the length and position bounds is compared word for word.
+prefix that it must share is the first one alone. One scan counts the shingles. A second joins only
+the prefixes to documents, and what passes the length and position bounds is compared word for word.
+A common phrase inside a rare window therefore never becomes a candidate.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadweave.llm.documents import ROW_KEY, keyed_rows
-from quadweave.llm.shingles import SHINGLES_PER_PASS, find_shingles, plain_words, with_shingles
+from quadweave.llm.shingles import (
+    SHINGLES_PER_PASS,
+    count_shingles,
+    find_shingles,
+    plain_words,
+    with_shingles,
+)
 from quadweave.plans.joins import join
 from quadweave.plans.scratch import materialize
 
@@ -38,13 +45,13 @@ def _window_shingles(item_windows: DataFrame, shingle_words: int) -> DataFrame:
     return with_shingles(sized, "offset").drop("words")
 
 
-def _prefixes(shingles: DataFrame, places: DataFrame) -> DataFrame:
+def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The rarest shingle of each window. A window with one that never occurs is ruled out."""
-    counted = join(shingles, places.groupBy("shingle").count(), "shingle", "left")
+    counted = join(shingles, counts, "shingle", "left")
     by_rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
-    rarest = counted.groupBy("window", "length").agg(F.min(by_rarity).alias("rarest"))
+    rarest = counted.groupBy("window", "length", "size").agg(F.min(by_rarity).alias("rarest"))
     occurring = rarest.where("rarest.count > 0")
-    return occurring.select("window", "length", "rarest.shingle", "rarest.offset")
+    return occurring.select("window", "length", "size", "rarest.shingle", "rarest.offset")
 
 
 def _occurrences(places: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -62,7 +69,8 @@ def _hit_spans(occurrences: DataFrame) -> DataFrame:
     """(`ROW_KEY`, spans, n_hit), where occurrences that touch have become one span."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = occurrences.withColumn("opens", F.col("start") > reached)
+    distinct = occurrences.select(*ROW_KEY, "start", "end").distinct()
+    opened = distinct.withColumn("opens", F.col("start") > reached)
     numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy(*ROW_KEY, "span").agg(
         F.min("start").alias("start"), F.max("end").alias("end")
@@ -83,9 +91,10 @@ def _contamination(
 ) -> DataFrame:
     item_windows = materialize(_item_windows(benchmark, window_words))
     shingles = _window_shingles(item_windows, shingle_words)
+    prefixes = materialize(_prefixes(shingles, count_shingles(docs, shingles, shingles_per_pass)))
     margin = max(window_words - shingle_words, 0)
-    documents, places = find_shingles(docs, shingles, margin, shingles_per_pass)
-    occurrences = materialize(_occurrences(places, _prefixes(shingles, places)))
+    documents, places = find_shingles(docs, prefixes, margin, shingles_per_pass)
+    occurrences = materialize(_occurrences(places, prefixes))
 
     sources = join(occurrences.select(*ROW_KEY, "window").distinct(), item_windows, "window")
     items = sources.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

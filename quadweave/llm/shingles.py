@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,38 @@ def with_shingles(frame: DataFrame, position: str) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64(F.slice("words", F.col(position) + 1, "size")))
 
 
+def _passes(docs: DataFrame, wanted: DataFrame, shingles_per_pass: int) -> Iterator[DataFrame]:
+    """The occurrences in `docs` of one block of the `wanted` (size, shingle) after the other.
+
+    The corpus is never shuffled. The wanted hashes are counted and broadcast, about
+    `shingles_per_pass` at a time. The first pass also has a row of size 0 for every document.
+    """
+    hashes, seen = measure(
+        wanted.select("size", "shingle").distinct(), sizes=F.sort_array(F.collect_set("size"))
+    )
+    split = texts_of(docs, *row_key(), plain_words(F.col("text")).alias("words")).drop("text")
+    passes = max(math.ceil(seen["rows"] / shingles_per_pass), 1)
+    for number in range(passes):
+        sizes = [*seen["sizes"], 0] if number == 0 else [*seen["sizes"]]
+        shingles = with_shingles(split.withColumn("size", F.explode(F.lit(sizes))), "position")
+        block = hashes.where(F.pmod("shingle", F.lit(passes)) == number)
+        block = F.broadcast(block.select("shingle", F.lit(True).alias("is_wanted")))
+        yield shingles.join(block, "shingle", "left").where("is_wanted OR size = 0")
+
+
+def count_shingles(
+    docs: DataFrame, wanted: DataFrame, shingles_per_pass: int = SHINGLES_PER_PASS
+) -> DataFrame:
+    """(shingle, count) for those of the `wanted` (size, shingle) that occur in `docs`.
+
+    Tasks count before they shuffle, so a shingle that is everywhere costs one row per task.
+    """
+    counts = GrowingTable()
+    for found in _passes(docs, wanted, shingles_per_pass):
+        counts.add(found.where("is_wanted").groupBy("shingle").count())
+    return counts.read()
+
+
 class Sightings(NamedTuple):
     """What a search for shingles found.
 
@@ -50,27 +83,14 @@ class Sightings(NamedTuple):
 def find_shingles(
     docs: DataFrame, wanted: DataFrame, margin: int, shingles_per_pass: int = SHINGLES_PER_PASS
 ) -> Sightings:
-    """Join all shingles of `docs` to the `wanted` (size, shingle), keeping `margin` words around.
-
-    The corpus is never shuffled. The wanted hashes are counted and broadcast, about
-    `shingles_per_pass` at a time, and a larger set takes several passes over the corpus.
-    """
-    hashes, seen = measure(
-        wanted.select("size", "shingle").distinct(), sizes=F.sort_array(F.collect_set("size"))
-    )
-    split = texts_of(docs, *row_key(), plain_words(F.col("text")).alias("words")).drop("text")
+    """Locate the `wanted` (size, shingle) in `docs`, keeping `margin` words around each."""
     is_document = F.col("size") == 0
     context_start = F.greatest(F.col("position") - margin, F.lit(0))
     context_size = F.col("position") + F.col("size") + margin - context_start
     context = F.array_join(F.slice("words", context_start + 1, context_size), " ")
 
-    found, passes = GrowingTable(), max(math.ceil(seen["rows"] / shingles_per_pass), 1)
-    for number in range(passes):
-        sizes = [*seen["sizes"], 0] if number == 0 else [*seen["sizes"]]
-        shingles = with_shingles(split.withColumn("size", F.explode(F.lit(sizes))), "position")
-        block = hashes.where(F.pmod("shingle", F.lit(passes)) == number)
-        block = F.broadcast(block.select("shingle", F.lit(True).alias("is_wanted")))
-        kept = shingles.join(block, "shingle", "left").where(F.col("is_wanted") | is_document)
+    found = GrowingTable()
+    for kept in _passes(docs, wanted, shingles_per_pass):
         found.add(
             kept.select(
                 is_document.alias("is_document"),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quadweave.llm import shingles
+from quadweave.llm import decontamination, shingles
 from quadweave.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import docs_frame, odd_rows, plain_words, prose, spans_of
 from tests.support.rows import bag
@@ -87,6 +87,24 @@ def test_the_corpus_is_searched_in_generated_code_without_a_shuffle(
     monkeypatch.setattr(shingles, "GrowingTable", Watched)
     docs = spark.read.parquet(str(tmp_path / "docs"))
     find_contamination(docs, docs_frame(spark, [(1, "a b")], ITEM_SCHEMA))
-    (plan,) = plans
-    assert "- Exchange" not in plan and plan.count("regexp_extract_all") == 1
-    assert all("*(" in line for line in plan.splitlines() if "Generate" in line)
+    counting, locating = plans
+    assert counting.count("- Exchange") == 1
+    for plan in (counting.split("partial_count")[1], locating):
+        assert "- Exchange" not in plan and plan.count("regexp_extract_all") == 1
+        assert all("*(" in line for line in plan.splitlines() if "Generate" in line)
+
+
+def test_a_common_phrase_in_a_rare_window_gives_no_candidates(spark, monkeypatch):
+    generator, searches = random.Random(3), []
+    phrase = prose(generator, 8)
+    item = f"{phrase} {prose(generator, 5, 'south')}"
+    rows = [(0, item), *((n, f"{phrase} {prose(generator, 20)}") for n in range(1, 200))]
+
+    def watched(*arguments):
+        searches.append(shingles.find_shingles(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(decontamination, "find_shingles", watched)
+    found = find_contamination(docs_frame(spark, rows), docs_frame(spark, [(1, item)], ITEM_SCHEMA))
+    assert bag(found) == bag(brute_force(rows, [(1, item)]))
+    assert [search.places.count() for search in searches] == [1]
