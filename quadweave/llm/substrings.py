@@ -36,7 +36,8 @@ from quadweave.llm.arrays import (
 from quadweave.llm.documents import ROW_KEY, row_key, text, texts_of
 from quadweave.llm.tasks import Batches, map_batches, map_small_groups
 from quadweave.llm.texts import Words, as_bytes, text_slices
-from quadweave.plans.frames import spread
+from quadweave.plans.frames import spread, union_all
+from quadweave.plans.joins import join
 from quadweave.plans.scratch import materialize, releasing_shuffles
 
 MIN_WORDS = 35
@@ -184,7 +185,10 @@ class _Search:
 
 
 def _shared_anchors(docs: DataFrame, search: _Search, occurrences_per_block: int) -> DataFrame:
-    """Per document, the (ordinal, block) of the anchors that occur elsewhere. Block 0 is whole."""
+    """Per document, the (ordinal, block) of the anchors that occur elsewhere. Block 0 is whole.
+
+    `is_repeated` says that several rows have this id and text.
+    """
     schema = f"{_KEY_SCHEMA}, seeds array<bigint>"
     winnowed = materialize(map_batches(texts_of(docs, *row_key()), search.winnow, schema))
     anchors = winnowed.select(*ROW_KEY, F.posexplode("seeds").alias("ordinal", "seed"))
@@ -193,7 +197,23 @@ def _shared_anchors(docs: DataFrame, search: _Search, occurrences_per_block: int
     salt = F.pmod(F.xxhash64(*ROW_KEY, "ordinal"), "blocks") + 1
     block = F.when(F.col("blocks") > 1, salt).otherwise(0).alias("block")
     seeded = anchors.join(materialize(shared), "seed").groupBy(*ROW_KEY)
-    return materialize(seeded.agg(F.collect_set(F.struct("ordinal", block)).alias("shared")))
+    listed = F.collect_set(F.struct("ordinal", block)).alias("shared")
+    is_repeated = (F.count_if(F.col("ordinal") == 0) > 1).alias("is_repeated")
+    return materialize(seeded.agg(listed, is_repeated))
+
+
+def _seeded_rows(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows to extend, with their shared anchors.
+
+    No salt can tell the copies of a repeated row apart, so they would all fill one block. Two of
+    them make the same matches as any number does.
+    """
+    single = rows.join(shared.where("NOT is_repeated"), ROW_KEY)
+    repeated = shared.where("is_repeated")
+    if repeated.isEmpty():
+        return single
+    once = materialize(join(rows, repeated, ROW_KEY).drop("others").dropDuplicates(ROW_KEY))
+    return union_all(single, once, once)
 
 
 def _matches(seeded: DataFrame, search: _Search) -> DataFrame:
@@ -265,7 +285,7 @@ def remove_repeats(
     others = F.struct("*").dropFields("text").alias("others")
     rows = docs.drop("n_words", "n_removed", "repeats").select(*row_key(), others, text())
     rows = spread(rows)
-    matched = rows.join(_matches(rows.join(shared, ROW_KEY), search), ROW_KEY, "left")
+    matched = rows.join(_matches(_seeded_rows(rows, shared), search), ROW_KEY, "left")
     schema = StructType([rows.schema["others"], *StructType.fromDDL(_RESULT_SCHEMA)])
     cut = map_batches(matched, _cut_repeats, schema)
     return cut.select("others.*", *schema.names[1:])

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from quadweave.llm import substrings
 from quadweave.llm.substrings import remove_repeats
 from tests.llm.corpora import docs_frame, odd_rows, prose, spaced_words, spans_of
 from tests.support.rows import bag
@@ -76,5 +77,20 @@ def test_texts_are_shuffled_once(spark, settings, tmp_path):
     assert final_plan.count("ReusedExchange") == 1
 
 
+def test_the_copies_of_a_repeated_row_do_not_fill_one_block(spark, monkeypatch):
+    generator, largest, extend = random.Random(4), [], substrings.map_small_groups
+    copied = prose(generator, 60)
+    rows = [(None, copied)] * 500 + [(1, f"{prose(generator, 9)} {copied}"), (2, "short")] * 2
+    rows.append((3, f"{copied} {prose(generator, 9)}"))
+
+    def watched(contexts, key, *arguments):
+        largest.append(max(row["count"] for row in contexts.groupBy(key).count().collect()))
+        return extend(contexts, key, *arguments)
+
+    monkeypatch.setattr(substrings, "map_small_groups", watched)
+    assert outcome(spark, rows, occurrences_per_block=50) == bag(brute_force(rows, 35))
+    assert largest[0] <= 5
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert outcome(spark, []) == bag([])
