@@ -1,26 +1,34 @@
 """Exact top-k search by inner product, with the threshold algorithm (Fagin et al. 2001).
 
-The candidates are dealt to shards and the queries to blocks, and each task searches one shard for
-one block. It sorts the shard once per dimension. A query reads all lists from their best end and
-scores each new vector in full. The values it has reached bound the score of any unseen vector, and
-it stops as soon as that bound cannot beat its k-th result.
+The queries are broadcast in blocks of a bounded size, and the candidates are scanned where they lie
+for each block. A task takes its candidates a shard at a time and sorts that once per dimension. A
+query reads all lists from their best end and scores each new vector in full. The values it has
+reached bound the score of any unseen vector, and it stops as soon as that bound cannot beat its
+k-th result. Results carry over to the task's next shard, where they end the search sooner.
 """
 
+import functools
 import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadweave.llm.arrays import from_lists, owners_of, ranges
-from quadweave.llm.tasks import Batches, map_groups
-from quadweave.plans.frames import tasks_for
-from quadweave.plans.scratch import measure
+from quadweave.llm.tasks import Batches, map_batches
+from quadweave.plans.frames import spread
+from quadweave.plans.ordering import with_place
+from quadweave.plans.scratch import GrowingTable, materialize, measure, releasing_shuffles
 
 VALUES_PER_SHARD = 1 << 20
-QUERIES_PER_BLOCK = 4096
+VALUES_PER_BLOCK = 1 << 21
 
+# The ids and the scores that a query has found so far, best first.
+Results = tuple[np.ndarray, np.ndarray]
+
+_NOTHING: Results = np.zeros(0, np.int64), np.zeros(0, np.int64)
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLES = 2.0**53
 
@@ -46,12 +54,12 @@ class SortedLists:
         self._lists = np.concatenate([ascending[:, ::-1], ascending])
         self.scored = 0
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best vectors other than `own_id`, smaller ids first."""
+    def search(self, query: np.ndarray, k: int, own_id: int, so_far: Results = _NOTHING) -> Results:
+        """The `k` best of `so_far` and of the vectors other than `own_id`, smaller ids first."""
         dimensions = np.flatnonzero(query)
         lists = np.where(query[dimensions] > 0, dimensions, dimensions + len(query))
         is_unseen = self._ids != own_id
-        ids, scores = self._ids[:0], self._ids[:0]
+        ids, scores = so_far
         depth = 0
         while depth < len(self._ids) and is_unseen.any():
             deeper = min(max(2 * depth, k), len(self._ids))
@@ -93,10 +101,46 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.frompyfunc(int, 1, 1)(matrix)
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
+def _shards(batches: Batches, values_per_shard: int) -> Batches:
+    """Join batches until they hold `values_per_shard` ids and components."""
+    waiting, values = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        values += len(batch) + len(batch["vector"].flatten())
+        if values >= values_per_shard:
+            yield pa.concat_batches(waiting)
+            waiting, values = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _search(block: Broadcast, k: int, values_per_shard: int, batches: Batches) -> Batches:
+    """The `k` best (query_id, vec_id, score) among a task's candidates, for a block of queries."""
+    asking, queries = block.value["vec_id"].to_numpy(), block.value["vector"].combine_chunks()
+    if not len(asking):
+        return
+    found = [_NOTHING] * len(asking)
+    for rows in _shards(batches, values_per_shard):
+        vectors = _matrix(pa.concat_arrays([queries.cast(rows["vector"].type), rows["vector"]]))
+        shard = SortedLists(rows["vec_id"].to_numpy(), vectors[len(asking) :])
+        found = [
+            shard.search(query, k, own_id, so_far)
+            for query, own_id, so_far in zip(vectors, asking, found)
+        ]
+    best, scores = np.concatenate(found, axis=1)
+    asking = np.repeat(asking, [len(ids) for ids, _ in found])
+    yield pa.record_batch({"query_id": asking, "vec_id": best, "score": scores})
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     given = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>"))
-    single = given.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return measure(single, values=F.coalesce(F.sum(F.size("vector") + 1), F.lit(0)))
+    return given.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def top_k(
@@ -104,7 +148,7 @@ def top_k(
     candidates: DataFrame,
     k: int,
     values_per_shard: int = VALUES_PER_SHARD,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    values_per_block: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) for the `k` best candidates of each query, or all if fewer.
 
@@ -112,35 +156,19 @@ def top_k(
     smaller id, and a query never finds its own id. Rows with a null id or vector take no part, and
     rows that share an id count once, with their smallest vector. A shorter vector is padded with
     zeros. A score beyond the range of a long becomes the nearest long.
-    """
 
-    def search(batches: Batches) -> Batches:
-        rows = pa.concat_batches(list(batches))
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-        is_query = rows["is_query"].to_numpy(zero_copy_only=False)
-        shard, asking = SortedLists(ids[~is_query], vectors[~is_query]), ids[is_query]
-        found = [shard.search(query, k, own) for own, query in zip(asking, vectors[is_query])]
-        if found:
-            best, scores = np.concatenate(found, axis=1)
-            asking = np.repeat(asking, [len(ids) for ids, _ in found])
-            yield pa.record_batch({"query_id": asking, "vec_id": best, "score": scores})
-
-    (queries, asked), (candidates, stored) = _usable(queries), _usable(candidates)
-    shards = tasks_for(queries.sparkSession, stored["values"] / values_per_shard)
-    blocks = max(math.ceil(asked["rows"] / queries_per_block), 1)
-
-    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
-        own, other = (blocks, shards) if is_query else (shards, blocks)
-        one = F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
-        block, shard = (one, every) if is_query else (every, one)
-        marked = rows.withColumn("is_query", F.lit(is_query))
-        return marked.select("*", block.alias("block"), shard.alias("shard"))
-
-    grid = placed(queries, True).union(placed(candidates, False))
-    grid = grid.repartition(blocks * shards, "block", "shard")
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    found = map_groups(grid, ["block", "shard"], search, schema)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    A block of queries exceeds `values_per_block` ids, components and results by less than one
+    query. Neither that bound nor `values_per_shard` changes the result.
+    """
+    spark, candidates = queries.sparkSession, spread(materialize(_usable(candidates)))
+    sized = _usable(queries).withColumn("values", F.size("vector") + 1 + k)
+    queries, seen = measure(with_place(sized, ["vec_id"], "values"), values=F.max("place"))
+    results, schema = GrowingTable(), "query_id bigint, vec_id bigint, score bigint"
+    for done in range(0, seen["values"] or 1, values_per_block):
+        due = queries.where(F.col("place").between(done + 1, done + values_per_block))
+        block = spark.sparkContext.broadcast(due.select("vec_id", "vector").toArrow())
+        search = functools.partial(_search, block, k, values_per_shard)
+        with releasing_shuffles(spark):
+            results.add(_ranked(map_batches(candidates, search, schema), k))
+        block.destroy()
+    return results.read()

@@ -30,8 +30,9 @@ def brute_force(rows, k):
         yield from ((query_id, n, i, -score) for n, (score, i) in enumerate(ranked[:k], 1))
 
 
-@pytest.mark.parametrize("plan", [{}, {"values_per_shard": 100, "queries_per_block": 150}])
-def test_the_result_is_that_of_brute_force(spark, plan):
+@pytest.mark.parametrize("plan", [{}, {"values_per_shard": 100, "values_per_block": 1500}])
+def test_the_result_is_that_of_brute_force(spark, settings, plan):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     generator = random.Random(7)
     rows = [(n, [generator.uniform(-1, 1) for _ in range(4)]) for n in range(300)]
     rows += [(n, [0.9, 0.9, -0.9, 0.0]) for n in range(300, 340)]
@@ -57,3 +58,15 @@ def test_the_search_stops_early_and_stays_exact():
         expected = [i for i in np.lexsort((ids, -scores))[:11] if i != own][:10]
         assert shard.search(vectors[own], 10, own)[0].tolist() == expected
     assert shard.scored < 20 * len(ids) / 5
+
+
+def test_earlier_results_end_the_search_of_a_shard_sooner():
+    generator = np.random.default_rng(1)
+    vectors, ids = np.floor(generator.normal(size=(22_000, 3)) * 20), np.arange(22_000)
+    first = SortedLists(ids[:20_000], vectors[:20_000])
+    alone, helped = (SortedLists(ids[20_000:], vectors[20_000:]) for _ in range(2))
+    for own, query in enumerate(vectors[:20]):
+        expected = [i for i in np.lexsort((ids, -(vectors @ query)))[:11] if i != own][:10]
+        assert helped.search(query, 10, own, first.search(query, 10, own))[0].tolist() == expected
+        alone.search(query, 10, own)
+    assert helped.scored < alone.scored / 2
