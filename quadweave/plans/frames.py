@@ -59,6 +59,12 @@ def _planned_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Whether Spark finds a frame small enough to join it without shuffling the other side."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return _planned_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
 def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row as often as its column `count` says, numbering the copies from 1.
 

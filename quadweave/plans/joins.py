@@ -19,6 +19,8 @@ _CELLS_PER_TASK = 4
 _MAX_REQUESTS_PER_KEY = 256
 _RANGE_BITS = 16
 _MAX_RANGES = 32
+# A bound of a text is cut to this, so that it is short and the same in any encoding.
+_PLAIN_START = "^[ -~]{0,128}"
 
 
 def _listed(on: Keys) -> list[str]:
@@ -97,6 +99,31 @@ def near(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:
     return history.where(functools.reduce(operator.or_, tests, F.lit(False)))
 
 
+def touched_ranges(batch: DataFrame, *texts: str, per: Keys = ()) -> Column:
+    """A filter that reaches the scan and keeps every row that agrees with a row of `batch`.
+
+    For each value of the columns `per`, it is the range that the batch spans in each of the columns
+    `texts`. A batch with many such values is taken as one. Null agrees with null.
+    """
+
+    def span(name: str) -> Column:
+        ends = [F.regexp_extract(end(name), _PLAIN_START, 0) for end in (F.min, F.max)]
+        return F.struct(*ends, F.bool_or(F.isnull(name)))
+
+    def covers(name: str, found: tuple[str | None, str | None, bool | None]) -> Column:
+        text, (least, greatest, has_null) = F.col(name), found
+        inside = (text >= least) & (text < F.lit(greatest)) | text.startswith(F.lit(greatest))
+        return inside | text.isNull() if has_null else inside
+
+    groups = _listed(per)
+    names = [*groups, *texts]
+    boxes = batch.groupBy(groups).agg(*map(span, names)).drop(*groups).take(_MAX_RANGES + 1)
+    if len(boxes) > _MAX_RANGES:
+        boxes = batch.agg(*map(span, names)).collect()
+    tests = (functools.reduce(operator.and_, map(covers, names, box)) for box in boxes)
+    return functools.reduce(operator.or_, tests, F.lit(False))
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: Keys, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:

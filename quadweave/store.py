@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,8 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
-from quadweave.plans.frames import union_all
-from quadweave.plans.joins import join, mark_join, missing_from, semi_join
+from quadweave.plans.frames import is_broadcastable, union_all
+from quadweave.plans.joins import join, mark_join, missing_from, semi_join, touched_ranges
 from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, may_be_about, to_columns
 from quadweave.sources.snapshots import Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
@@ -122,8 +123,17 @@ class QuadStore:
         if _CHANGES not in self.snapshot.tables:
             return written
         changes = self._latest_change_per_quad().where(is_wanted)
-        untouched = join(_keyed(written), _keyed(changes), _KEYED_QUAD, "left_anti").select(QUAD)
-        return untouched.union(changes.where(F.col("change") == "insert").select(QUAD))
+        if subjects is not None:
+            return _merged(written, changes.where(F.col("s").isin(*subjects)))
+        if is_broadcastable(self.table(_CHANGES)):
+            return _merged(written, changes)
+        apart = written.where(~self._may_have_changed.eqNullSafe(True))
+        return apart.union(_merged(written.where(self._may_have_changed), changes))
+
+    @cached_property
+    def _may_have_changed(self) -> Column:
+        """The only quads that need a shuffle to meet change rows that are too many to broadcast."""
+        return touched_ranges(self.table(_CHANGES), "g", "s", per="p")
 
     def graph(self, config: GraphConfig) -> StoredGraph:
         """One graph as a property graph."""
@@ -163,15 +173,17 @@ class QuadStore:
     ) -> QuadStore:
         """Publish the set union with distinct `quads`, as a table that holds every quad once.
 
-        A compact store only gains files with the quads that it lacks. Any other store is
-        compacted on the way.
+        A compact store only gains files with the quads that it lacks, and is read only in the
+        ranges of predicates, graphs and subjects that `quads` touch. Any other store is compacted
+        on the way.
         """
         notes = {"last_edit": self.version + 1, **(notes or {})}
         if self.has_repeats or _CHANGES in self.snapshot.tables:
             united = self.quads().unionByName(quads).distinct()
             return self._rewrite(united, reports, appends, notes)
-        lacking = missing_from(_keyed(quads), _keyed(self.quads()), _KEYED_QUAD)
-        appends = {_QUADS: _as_table(lacking), **(appends or {})}
+        nearby = self._read(touched_ranges(to_columns(quads), "g", "s", per="p"))
+        lacking = missing_from(_keyed(quads), _keyed(nearby), _KEYED_QUAD)
+        appends = {_QUADS: _as_table(lacking, _CLUSTERING), **(appends or {})}
         return QuadStore(self.snapshot.publish(reports, appends, notes))
 
     def compact(self) -> QuadStore:
@@ -232,6 +244,12 @@ def _as_table(quads: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return to_columns(quads.sortWithinPartitions(*order or [F.xxhash64("g", "p")]))
 
 
+def _merged(written: DataFrame, changes: DataFrame) -> DataFrame:
+    """What one change per quad makes of the `written` quads."""
+    untouched = join(_keyed(written), _keyed(changes), _KEYED_QUAD, "left_anti").select(QUAD)
+    return untouched.union(changes.where(F.col("change") == "insert").select(QUAD))
+
+
 def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = union_all(before.withColumn("side", F.lit(1)), after.withColumn("side", F.lit(2)))
     unshared = sides.groupBy(QUAD).agg(F.bit_or("side").alias("sides")).where("sides < 3")

@@ -59,6 +59,13 @@ def test_the_latest_change_wins_and_compaction_keeps_the_content(spark, store):
     assert (reopened.version, reopened.last_edit, reopened.has_repeats) == (3, 2, False)
 
 
+def test_changes_too_large_to_broadcast_give_the_same_quads(store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changed = change(store, "g", inserts=[B], deletes=[A])
+    assert bag(changed.quads()) == bag([("g", *B), (None, *A)])
+    assert bag(change(changed, None, deletes=[A]).quads()) == bag([("g", *B)])
+
+
 def test_any_two_versions_can_be_compared(store, seed):
     first = change(store, "g", inserts=[B], deletes=[A])
     last = change(first.compact().adopt(seed), None, inserts=[C])
