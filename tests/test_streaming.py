@@ -91,6 +91,20 @@ def test_an_edge_appears_once_its_last_part_arrives(deliver, location):
     assert arrive("n:1 rdfs:seeAlso v:a", "v:a rdf:type c") == complete
 
 
+def test_a_waiting_edge_is_only_taken_up_by_what_it_lacks(deliver, location):
+    def arrive(*triples):
+        rows = [("g", s, "iri", p, o, "iri", None, None) for s, p, o in map(str.split, triples)]
+        state = deliver(lambda feed: edges.project_edges(feed, location, NATIVE), "quads", *rows)
+        waits = state.table("waiting_edges").where("label = 'to'").collect()
+        return sorted(row.awaited for row in waits), bag(state.table("edges").drop("edge_id"))
+
+    assert arrive("a to b", "a rdf:type c", "b rdf:type d") == (["to"], bag([]))
+    declarations = "to rdfs:subPropertyOf graph:edge", "c rdfs:subClassOf graph:Vertex"
+    assert arrive(*declarations) == (["<b>", "to"], bag([]))
+    twice_a_vertex = "d rdfs:subClassOf graph:Vertex", "b rdf:type c"
+    assert arrive(*declarations, *twice_a_vertex) == (["<b>", "to"], bag([("to", "a", "b")]))
+
+
 def test_calls_move_to_the_outcome_of_their_transaction(deliver, location):
     def arrive(*rows):
         published = deliver(
