@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadweave.plans.frames import shuffle_partitions
 from quadweave.plans.joins import join
 from quadweave.plans.scratch import LoopState, materialize, measure
 
@@ -18,7 +19,8 @@ def page_rank(
     `links` must lie between `vertices`. The rank of vertices without links is shared by all. That
     total is kept as the rank of one extra vertex, the pool: it links to everyone, and receives a
     copy of whatever flows to such a vertex. An iteration is then one join and one sum over
-    numbered vertices, and needs no separate pass for the total.
+    numbered vertices, and needs no separate pass for the total. The pool sends under one alias per
+    task, so that its links are spread evenly.
     """
     links = materialize(links)
     degrees = links.groupBy("src").count().toDF("vertex", "degree")
@@ -29,26 +31,30 @@ def page_rank(
     )
     even_share = 1 / max(seen["rows"], 1)
 
+    aliases = shuffle_partitions(links.sparkSession)
     sources = numbered.selectExpr("vertex AS src", "id AS sender", "1 / degree AS share")
     targets = numbered.selectExpr("vertex AS dst", "id", "degree IS NULL AS is_dead_end")
-    from_pool = targets.withColumns({"sender": F.lit(_POOL), "share": F.lit(even_share)})
+    alias = _POOL - F.pmod(F.xxhash64("id"), F.lit(aliases))
+    from_pool = targets.withColumns({"sender": alias, "share": F.lit(even_share)})
     with_pool_copy = f"stack(2, id, share, {_POOL}L, if(is_dead_end, share, 0)) AS (id, share)"
     flows = materialize(
         join(join(links, sources, "src"), targets, "dst")
         .drop("src")
         .unionByName(from_pool)
         .selectExpr("sender", with_pool_copy)
-        .where(f"share > 0 OR sender = {_POOL}")
+        .where(f"share > 0 OR sender <= {_POOL}")
         .groupBy("sender", "id")
         .agg(F.sum("share").alias("share"))
     )
 
     start = F.when(F.col("id") == _POOL, seen["dead_ends"] * even_share).otherwise(even_share)
-    ranks = flows.where(F.col("sender") == _POOL).select("id", start.alias("rank"))
+    ranks = flows.where(F.col("sender") <= _POOL).select("id").distinct().withColumn("rank", start)
     rank = ((1 - damping) * start + damping * F.sum(F.col("share") * F.col("sent"))).alias("rank")
+    senders = f"explode(sequence(id, if(id = {_POOL}, {_POOL - aliases + 1}, id))) AS sender"
     loop = LoopState(links.sparkSession)
     for done in range(1, iterations + 1):
-        ranks = join(flows, ranks.toDF("sender", "sent"), "sender").groupBy("id").agg(rank)
+        sent = ranks.selectExpr(senders, "rank AS sent")
+        ranks = join(flows, sent, "sender").groupBy("id").agg(rank)
         if done % _ITERATIONS_PER_PASS == 0 or done == iterations:
             ranks, _ = loop.save(ranks)
     return numbered.join(ranks, "id").select("vertex", "rank")

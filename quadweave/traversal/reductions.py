@@ -81,8 +81,10 @@ class Reductions(Traversers):
         """To a sorted array of the ids or values found for each element of a sub-traversal."""
         if self.origins is None:
             raise ValueError("fold would put a whole result in one row; use it in a sub-traversal")
-        copies = F.array_repeat(self._shown(F.col("it"), self.kind), F.col("bulk").cast("int"))
-        return self._reduced(F.sort_array(F.flatten(F.collect_list(copies))), if_empty=F.array())
+        counted = F.struct(self._shown(F.col("it"), self.kind).alias("item"), "bulk")
+        runs = F.sort_array(F.collect_list(counted))
+        copies = F.transform(runs, lambda run: F.array_repeat(run["item"], run["bulk"].cast("int")))
+        return self._reduced(F.flatten(copies), if_empty=F.array())
 
     def group(self, by: By = None, value: By = None, aggregate: str = "count") -> Self:
         """To a (key, value) record per group.
