@@ -13,10 +13,21 @@ from quadweave.queries import (
     reading,
     streams,
     traversals,
+    upkeep,
     writing,
 )
 
-_MODULES = (loading, projections, reading, writing, traversals, equipment, algorithms, streams)
+_MODULES = (
+    loading,
+    projections,
+    reading,
+    writing,
+    traversals,
+    equipment,
+    upkeep,
+    algorithms,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

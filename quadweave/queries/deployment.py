@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadweave.config import GraphConfig, Namespaces, StoreConfig
 from quadweave.functions import terms
+from quadweave.graphs.extracts import copy_of_names
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.scratch import new_location
 from quadweave.sources.quads import read_quads
 from quadweave.sources.tables import table_path
 from quadweave.store import QuadStore
+from quadweave.traversal import TraversalSource
+from quadweave.vocabulary import Role
 
 GRAPHS = "http://graphs.example/"
 LIB = "http://vocab.example/lib#"
@@ -33,6 +36,14 @@ def stored_graph(spark: SparkSession, folder: str, config: GraphConfig = MAIN) -
     return working_store(spark, folder).graph(config)
 
 
+def focused_source(
+    spark: SparkSession, folder: str, labels: list[str], keys: list[str]
+) -> TraversalSource:
+    """Some edge labels and keys of the main graph, so that many branches need only one scan."""
+    read = {Role.EDGE: labels, Role.VERTEX_PROPERTY: keys, Role.EDGE_PROPERTY: keys}
+    return TraversalSource(copy_of_names(stored_graph(spark, folder), read))
+
+
 def all_graphs(spark: SparkSession, folder: str) -> GraphFamily:
     """All graphs of the folder's quads table."""
     return GraphFamily(all_quads(spark, folder), LAYOUTS)

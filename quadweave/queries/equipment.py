@@ -8,7 +8,13 @@ from quadweave.graphs.extracts import copy_of_names
 from quadweave.jobs.published import with_net_change
 from quadweave.plans.joins import join
 from quadweave.plans.ordering import with_place
-from quadweave.queries.deployment import MAIN, as_term_texts, stored_graph, working_store
+from quadweave.queries.deployment import (
+    MAIN,
+    as_term_texts,
+    focused_source,
+    stored_graph,
+    working_store,
+)
 from quadweave.sources.quads import is_graph
 from quadweave.sources.tables import read_table
 from quadweave.traversal import Traversal, TraversalSource
@@ -35,14 +41,6 @@ def _source(spark: SparkSession, folder: str) -> TraversalSource:
     return TraversalSource(stored_graph(spark, folder))
 
 
-def _focused(
-    spark: SparkSession, folder: str, labels: list[str], keys: list[str]
-) -> TraversalSource:
-    """A source for a traversal with many branches, which would each scan the store."""
-    read = {Role.EDGE: labels, Role.VERTEX_PROPERTY: keys, Role.EDGE_PROPERTY: keys}
-    return TraversalSource(copy_of_names(stored_graph(spark, folder), read))
-
-
 def _model(device: Traversal) -> Traversal:
     return device.values("model", reading="text")
 
@@ -53,7 +51,8 @@ def _latency(link: Traversal) -> Traversal:
 
 def link_latency_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """The mean latency of the links that leave each device model, to spot slow hardware."""
-    links = _focused(spark, folder, ["links_to"], ["model", "latency"]).E().has_label("links_to")
+    g = focused_source(spark, folder, ["links_to"], ["model", "latency"])
+    links = g.E().has_label("links_to")
     means = links.group(lambda link: _model(link.out_v()), _latency, "mean")
     return means.to_frame().toDF("model", "mean_latency")
 
@@ -99,7 +98,7 @@ def devices_to_answer_for(spark: SparkSession, folder: str) -> DataFrame:
 def account_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Each account with the number of things it owns and the sorted list of their models."""
     inventory = (
-        _focused(spark, folder, ["owns"], ["model"])
+        focused_source(spark, folder, ["owns"], ["model"])
         .labelled("account")
         .project(
             account_id=None,
@@ -133,7 +132,7 @@ def weigh_account_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """The cores and the load that each site hosts, with the sites in order of their cores."""
-    graph = _focused(spark, folder, ["hosted_at"], ["cores", "load"]).graph
+    graph = focused_source(spark, folder, ["hosted_at"], ["cores", "load"]).graph
 
     def number(key: str):
         is_wanted = graph.is_named(Role.VERTEX_PROPERTY, F.col("key"), key)
@@ -165,7 +164,7 @@ def strongest_devices(spark: SparkSession, folder: str) -> DataFrame:
     def strongest(site: Traversal) -> Traversal:
         return hosted(site).order("cores", descending=True).limit(STRONGEST_DEVICES)
 
-    sites = _focused(spark, folder, ["hosted_at"], ["cores"]).labelled("site")
+    sites = focused_source(spark, folder, ["hosted_at"], ["cores"]).labelled("site")
     cores = sites.project(
         site_id=None,
         top=lambda site: strongest(site).values("cores").sum(),
@@ -178,7 +177,7 @@ def peers_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The inactive or unowned devices that requested vertices have links to, with their number."""
     requests = read_table(spark, folder, "lookups").where(is_graph(MAIN.graph))
     asked = requests.where("element_kind = 'vertex'").select("element_id")
-    g = _focused(spark, folder, ["links_to", "owns"], ["active"])
+    g = focused_source(spark, folder, ["links_to", "owns"], ["active"])
     peers = g.V(asked).dedup().both_e("links_to").other_v().among(g.labelled("device"))
     at_risk = peers.or_(
         lambda peer: peer.has("active", False),

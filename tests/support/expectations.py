@@ -352,3 +352,16 @@ def vertex_embeddings(rows, folder):
         drawn = [generator.sample(vertices, 2) for _ in range(1000)]
         apart = [dot(a, b) for a, b in drawn if b not in near[a]]
         assert brute_force.chance_of_outscoring([dot(*ends) for ends in linked], apart) >= 0.85
+
+
+def audit_sample(rows, folder):
+    graph, hosted = _stored(folder), defaultdict(set)
+    for device, label, node in graph.triples:
+        if label == "graph:edgeLabel:hosted_at":
+            for site in graph.targets(device, label, node):
+                if "<graph:vertexLabel:site>" in graph.labels(site):
+                    hosted[site].add(device)
+    name = graph.vertex_id
+    assert bag(rows) <= bag((name(site), name(one)) for site in hosted for one in hosted[site])
+    draws = Counter(name(site) for site in hosted for _ in range(min(len(hosted[site]), 2)))
+    assert Counter(row.site_id for row in rows) == draws

@@ -113,6 +113,10 @@ def cores(text, value_type="int"):
     return pair("cores", text, value_type)
 
 
+def latency_of(link):
+    return [pair("latency", LATENCIES[link], "double")] if link in LATENCIES else []
+
+
 VERTICES = [
     ("d1", "device", [cores("+08"), pair("load", "0.5", "double"), pair("model", "X 1")]),
     ("d2", "device", [cores("64", "long"), pair("load", "NaN", "double"), pair("model", "X 1")]),
@@ -120,10 +124,11 @@ VERTICES = [
     ("d4", "device", [cores("4"), cores("64"), pair("load", "0.1", "float")]),
     ("d5", "device", [cores("10"), pair("model", "Y")]),
     ("d6", "device", [pair("model", "Z")]),
-    ("north", "site", []),
+    ("north", "site", [pair("name", "b"), pair("name", "a"), pair("region", "r")]),
     ("south", "site", []),
     ("acme", "account", []),
     ("acme", "vendor", []),
+    ("land", "country", []),
 ]
 EDGES = [
     "d1 links_to d2",
@@ -131,7 +136,10 @@ EDGES = [
     "acme owns d2",
     "d2 links_to d2",
     *(f"d{number} hosted_at north" for number in (1, 2, 2, 3, 4, 5)),
+    "north within land",
+    "north within north",
 ]
+LATENCIES = {"d1 links_to d2": "50.5", "d3 links_to d1": "50", "d2 links_to d2": "1e3"}
 EXPECTED = {
     "site_capacity": [
         (vertex("north"), 1, 5, 150.0, 64.0, vertex("d2"), (0.5 + 0.10000000149011612) / 150),
@@ -140,6 +148,21 @@ EXPECTED = {
     "strongest_devices": [("north", 82.0, 82 / 150), ("south", None, None)],
     "weigh_account_sites": [("acme", "north", 2)],
     "peers_at_risk": [("d3", 1)],
+    "outermost_sites": [("north", "land")],
+    "slow_link_ends": [("d1", 1), ("d2", 3)],
+    "relay_devices": [("d1", 2), ("d2", 2)],
+    "site_directory": [("north", "site", "a,b", "r"), ("south", "site", None, None)],
+    "hosting_bottlenecks": [("acme", 2), ("d2", 2), ("north", 2)],
+    "device_rotation": [
+        ("north", "standby", "d5"),
+        ("north", "standby", "d1"),
+        ("north", "replace", "d3"),
+    ],
+    "tier_large_devices": [("d2",), ("d4",)],
+    "label_unhosted_devices": [("d6",)],
+    "account_inventory": [("acme", 1, "X 1")],
+    "hosting_paths": [("acme", "d2", "north", 2)],
+    "link_latency_by_model": [("X 1", 525.25), (None, 50.0)],
     "outage_impact_paths": [
         (n, "out", vertex("d1"), edge(0), vertex("d2"), "device", edge(2), vertex("acme"), label)
         for n in (1, 2)
@@ -147,6 +170,7 @@ EXPECTED = {
     ],
     "ego_networks": [
         (vertex("south"), None, None, None, None),
+        (vertex("d1"), edge(11), "within", vertex("north"), vertex("north")),
         *(
             (vertex("d1"), edge(number), label, vertex(src), vertex(dst))
             for number, (src, label, dst) in enumerate(map(str.split, EDGES[:8]))
@@ -169,6 +193,7 @@ def equipment(spark, tmp_path_factory):
         for seq, (name, label, attached) in enumerate(VERTICES)
     ] + [
         call(seq, "add_edge", vertex_id=src, element_label=label, target_id=dst)
+        | {"attached": latency_of(f"{src} {label} {dst}")}
         for seq, (src, label, dst) in enumerate(map(str.split, EDGES), 100)
     ]
     graph, folder = ModelGraph(), tmp_path_factory.mktemp("equipment")
