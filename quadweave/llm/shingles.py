@@ -13,17 +13,18 @@ from quadweave.plans.scratch import GrowingTable, measure
 
 SHINGLES_PER_PASS = 4_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(symbol for symbol in map(chr, range(128)) if not symbol.isalnum())
 
 
 def plain_words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    # `lower` is much faster than `translate`, but would also change other letters.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # One translation and a split at a plain space take a fraction of the time of a pattern.
+    spaced = F.translate(
+        F.coalesce(text.cast("string"), F.lit("")),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
     )
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def with_shingles(frame: DataFrame, position: str) -> DataFrame:

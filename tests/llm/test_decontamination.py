@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadweave.llm import decontamination, shingles
 from quadweave.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import docs_frame, odd_rows, plain_words, prose, spans_of
-from tests.support.rows import bag
+from tests.support.rows import bag, evaluate
 
 ITEM_SCHEMA = "item_id bigint, text string"
 
@@ -65,6 +66,13 @@ def test_clean_rows_are_kept_with_all_their_columns(spark, corpus):
     assert {4, 5} & {doc_id for doc_id, _ in clean} == {5}
 
 
+def test_words_end_at_the_same_characters_as_by_the_pattern(spark):
+    texts = [f"{chr(code)}A{chr(code)}{chr(code)}z" for code in [*range(400), 0x2028, 0x1F642]]
+    texts += [text for _, text in odd_rows(long_words=100)]
+    found = evaluate(spark, texts, "string", shingles.plain_words(F.col("x")))
+    assert found == [plain_words(text) for text in texts]
+
+
 def test_empty_tables(spark):
     docs, items = docs_frame(spark, [(1, "a b")]), docs_frame(spark, [(1, "a b")], ITEM_SCHEMA)
     assert bag(find_contamination(docs, items.limit(0))) == bag([(1, 2, 0, [], [], False)])
@@ -90,7 +98,7 @@ def test_the_corpus_is_searched_in_generated_code_without_a_shuffle(
     counting, locating = plans
     assert counting.count("- Exchange") == 1
     for plan in (counting.split("partial_count")[1], locating):
-        assert "- Exchange" not in plan and plan.count("regexp_extract_all") == 1
+        assert "- Exchange" not in plan and plan.count("translate(") == 1
         assert all("*(" in line for line in plan.splitlines() if "Generate" in line)
 
 
