@@ -111,12 +111,21 @@ def _base64_text(data: Column) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
 
 
+def _float_bits(number: Column) -> Column:
+    """The IEEE 754 bits of a 32-bit float other than NaN, as an unsigned number."""
+    size = F.least(F.abs(number).cast("double"), F.lit(2.0**128))
+    exponent = F.greatest(F.floor(F.log2(size)), F.lit(-126))
+    # The leading bit carries into the exponent, which also mends a logarithm that fell just short.
+    significand = (size * F.pow(F.lit(2.0), 23 - exponent)).cast("bigint")
+    is_negative = (number < 0) | (F.pow(number, F.lit(-1.0)) < 0)
+    return F.shiftleft(exponent + 126, 23) + significand + F.when(is_negative, 1 << 31).otherwise(0)
+
+
 def pack_floats(vector: ColumnOrName) -> Column:
     """The big-endian bytes of an array of 32-bit floats; null if an element is null or NaN."""
 
     def hex_bits(number: Column) -> Column:
-        bits = F.java_method(F.lit("java.lang.Float"), F.lit("floatToIntBits"), number)
-        return F.lpad(F.hex(bits.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")
+        return F.lpad(F.hex(_float_bits(number)), 8, "0")
 
     is_whole = F.forall(vector, lambda number: number.isNotNull() & ~F.isnan(number))
     return F.when(is_whole, F.unhex(F.array_join(F.transform(vector, hex_bits), "")))

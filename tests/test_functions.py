@@ -213,3 +213,13 @@ def test_element_ids_get_one_spelling(spark):
     ids = [' << <a>\t<p> "\\u0078"^^<xsd:string> >> ', '<<<a> <p> "x">>', "<<<a> <p>>>", "", None]
     canonical = syntax.canonical_id(syntax.element_id_parts("x"))
     assert evaluate(spark, ids, "string", canonical) == [ids[1], ids[1], None, None, None]
+
+
+def test_packed_floats_keep_every_bit(spark):
+    generator = random.Random(0)
+    fractions = [0, 1, (1 << 23) - 1, *(generator.getrandbits(23) for _ in range(20))]
+    sizes = [exponent << 23 | fraction for exponent in range(255) for fraction in fractions]
+    packed = [struct.pack(">2I", size, size | 1 << 31) for size in [*sizes, 255 << 23]]
+    vectors = [*(struct.unpack(">2f", both) for both in packed), [], [math.nan], [1.0, None], None]
+    results = evaluate(spark, vectors, "array<float>", values.pack_floats("x"))
+    assert results == [*packed, b"", None, None, None]
