@@ -157,8 +157,17 @@ def drop_near_duplicates(
     """Exactly one row of `docs` from each component, with all its columns.
 
     It is the one with the smallest id. A null id comes last, and a hash of the text breaks a tie.
+    Of rows with the same id and text, any one stays. Only those pass through an aggregation, where
+    each task forwards one, so a row may be repeated any number of times.
     """
     grouped = group_fingerprints(_fingerprints(docs, shingle_words), max_distance)
-    first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)).alias("first")
-    kept = materialize(grouped.groupBy("component").agg(first).select("first.*").select(ROW_KEY))
-    return keyed_rows(docs).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select("row.*")
+    rows = grouped.groupBy("component", F.isnull("doc_id").alias("lacks_id"), *ROW_KEY).count()
+    first = F.min(F.struct("lacks_id", *ROW_KEY, "count")).alias("first")
+    firsts, is_repeated = rows.groupBy("component").agg(first), F.col("count") > 1
+    kept, seen = measure(firsts.select("first.*"), repeated=F.count_if(is_repeated))
+
+    survivors = join(keyed_rows(docs), kept.where(~is_repeated), ROW_KEY, "left_semi")
+    if seen["repeated"]:
+        copies = join(keyed_rows(docs), kept.where(is_repeated), ROW_KEY, "left_semi")
+        survivors = survivors.union(copies.dropDuplicates(ROW_KEY))
+    return survivors.select("row.*")

@@ -97,5 +97,20 @@ def test_components_of_long_chains_in_many_blocks(spark):
     assert len(rows) == len(set(itertools.chain(*links)))
 
 
+def test_one_of_many_repeated_rows_stays_in_a_shuffled_join(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    generator = random.Random(2)
+    often, nameless, once = ((doc_id, prose(generator, 30)) for doc_id in (1, None, 2))
+    docs = docs_frame(spark, [*[often, nameless] * 2000, once, *[(3, once[1])] * 2])
+    assert bag(drop_near_duplicates(docs).select("doc_id", "text")) == bag([often, nameless, once])
+
+
+def test_texts_are_not_aggregated_unless_a_row_is_repeated(spark):
+    kept = drop_near_duplicates(docs_frame(spark, [(2, "a copy"), (1, "A copy")]))
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert bag(kept.select("doc_id", "text")) == bag([(1, "A copy")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(docs_frame(spark, [])).collect() == []
+    assert drop_near_duplicates(docs_frame(spark, [])).collect() == []
