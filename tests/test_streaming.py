@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import os
 import random
 import shutil
 
@@ -13,6 +14,7 @@ from quadweave import GraphConfig, Namespaces, QuadStore, Snapshot
 from quadweave.plans.scratch import materialize
 from quadweave.queries.deployment import MAIN
 from quadweave.queries.streams import stream_mutation_log
+from quadweave.sources.tables import SCHEMAS
 from quadweave.streaming import activity, edges, mutations, statements
 from quadweave.streaming.feeds import read_feed, start_batches
 from quadweave.writes.calls import encode_calls
@@ -191,3 +193,30 @@ def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, con
         related = [made for made in applied if made["tx_id"] in touched or "variable" in made["op"]]
         redone = store.snapshot.notes["redone_calls"]
         assert bool(batch) <= redone <= len(related) <= len(applied) / 2
+
+
+def test_what_a_late_call_redoes_does_not_grow_over_ten_batches(spark, tmp_path, location):
+    def write(seq, name, text, card):
+        fields = {"vertex_id": name, "prop_key": "k", "value_text": text, "card": card}
+        return call(seq, "set_vertex_property", "g", **fields)
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for batch in range(10):
+        rows = [write(100 * batch - 80, f"{batch - 1}-0", "late", "single")] if batch else []
+        for number in range(5):
+            seq, name = 100 * batch + number, f"{batch}-{number}"
+            rows.append(call(seq, "add_vertex", "g", vertex_id=name))
+            rows.append(write(seq + 50, name, "x", "set"))
+        rows.append(call(100 * batch + 99, "commit", "g"))
+        pq.write_table(arrow_table(rows, "mutations"), feed / f"{batch}.parquet")
+        os.utime(feed / f"{batch}.parquet", (batch + 1, batch + 1))
+
+    log = spark.readStream.schema(SCHEMAS["mutations"]).option("maxFilesPerTrigger", 1)
+    store = store_of(spark, location, [], "g")
+    mutations.apply_log_stream(log.parquet(str(feed)), store, CONFIG).awaitTermination()
+
+    store = QuadStore.open(spark, location)
+    versions = map(store.snapshot.at, range(store.version - 9, store.version + 1))
+    assert [version.notes["redone_calls"] for version in versions] == [0, *[2] * 9]
+    assert bag(store.graph(CONFIG).values("k").select("value")) == {("x",): 50, ("late",): 9}
