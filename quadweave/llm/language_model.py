@@ -1,9 +1,7 @@
 """A trigram language model that is estimated from a whole corpus and kept in Elias-Fano tries.
 
-Tokens are the words of a text, split at ASCII white space with A to Z in lower case, and then an
-end token. A word is known by its 64-bit hash. The unigram level has the exact count of every word,
-with additive smoothing. The higher levels count over 2 ** 20 hash classes of words, which needs no
-vocabulary in the tasks and bounds the children of even the most frequent context.
+Every word has an id of its own from `vocabulary`. The unigram level has the exact count of every
+word, with additive smoothing. The higher levels have the exact counts of pairs and triples of ids.
 
 They are smoothed by interpolated absolute discounting. With `spare` the count that a context has
 left after keeping all but `DISCOUNT` of each continuation, and backoff = spare / count:
@@ -16,10 +14,10 @@ a text is then the sum, over its tokens, of the unigram's probability and backof
 of the longest stored n-gram that ends there.
 """
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,64 +26,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.files import Folder
-from quadweave.llm.arrays import run_offsets, segment_sums, to_lists, value_counts
-from quadweave.llm.documents import texts_of
-from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, Level, write_trie
+from quadweave.llm.arrays import owners_of, pack, run_offsets, segment_sums, unpack
+from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, Level, path_order, write_trie
 from quadweave.llm.tasks import Batches, map_batches, map_groups
-from quadweave.llm.texts import Words, as_bytes, text_slices
+from quadweave.llm.vocabulary import (
+    END,
+    FREQUENT_WORDS,
+    TOKENS_PER_TALLY,
+    Vocabulary,
+    WordTable,
+    gathered,
+    learn_vocabulary,
+    number_texts,
+    token_ids,
+)
 from quadweave.plans.frames import tasks_for, union_all
-from quadweave.plans.scratch import measure, new_step, releasing_shuffles
+from quadweave.plans.scratch import LoopState, measure, new_step, releasing_shuffles, scratch_scope
 
 SMOOTHING = 0.1
 DISCOUNT = 1
 STEPS_PER_DECADE = 128
 NGRAMS_PER_SHARD = 500_000
 
-_END = 0
-_TOKENS_PER_TALLY = 1 << 21
 _SHARDING_PRIME = 1_000_000_007
+_PACKED = "part bigint, size bigint, packed binary"
+_NGRAM_COLUMNS = 5
+# The part that holds the repeats of words, and no n-grams.
+_REPEATS = -1
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of some texts, and their offsets. The low bits of a token are its class."""
-    words = Words([text.lower() for text in as_bytes(texts)])
-    hashes = words.hashes().view(np.int64)
-    hashes |= (hashes & ID_MASK) == _END
-    return np.insert(hashes, words.offsets[1:], _END), words.offsets + np.arange(len(texts) + 1)
+def shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each path, by its first two ids."""
+    return pairs % _SHARDING_PRIME % shards
 
 
-def trigram_paths(tokens: np.ndarray, step: int) -> np.ndarray:
-    """The classes of each token and the next two (`step` 1), or the two before it (`step` -1).
+def trigram_paths(ids: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """(pairs, thirds) of each token and the next two (`step` 1), or the two before it (`step` -1).
 
     An end token also serves as the start of the following text, and the last as that of the first.
     """
-    classes = tokens & ID_MASK
-    return (classes << ID_BITS | np.roll(classes, -step)) << ID_BITS | np.roll(classes, -2 * step)
+    return ids << ID_BITS | np.roll(ids, -step), np.roll(ids, -2 * step)
 
 
-def shard_of(pair, shards: int):
-    """The shard of a path by its first two ids, for numpy arrays and Spark columns alike."""
-    return pair % _SHARDING_PRIME % shards
+def by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs in `homes`, with its positions in order."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    for begin, end in itertools.pairwise(run_offsets(homes[order])):
+        yield int(homes[order[begin]]), order[begin:end]
 
 
-class ClassTable(NamedTuple):
-    """By class: its most frequent word, that word's count, and the log backoff of the class."""
-
-    leaders: np.ndarray
-    leader_counts: np.ndarray
-    log_backoffs: np.ndarray
+def word_backoffs(counts: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """The backoff of each word as a context, which is 1 for an unknown one."""
+    return np.where(counts > 0, DISCOUNT * (counts - repeats) / np.maximum(counts, 1), 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A `vocabulary` of (word, count), a broadcast `ClassTable`, and a folder of trie shards.
+    """A `vocabulary` whose words have a column `repeats`, and a folder of trie shards.
 
-    The tries hold n-grams from their last token backwards. `unigram_mass` is the smoothed number
-    of tokens, which includes one unknown word.
+    The repeats of a word are its count less the number of different words that follow it. Those of
+    the frequent words are also broadcast. The tries hold n-grams from their last token backwards.
+    `unigram_mass` is the smoothed number of tokens, which includes one unknown word.
     """
 
-    vocabulary: DataFrame
-    classes: Broadcast
+    vocabulary: Vocabulary
+    repeats: Broadcast
     train_tokens: int
     unigram_mass: float
     folder: str
@@ -98,178 +103,176 @@ def shard_location(folder: str, shard: int) -> str:
     return f"{folder}/trie-{shard}.arrow"
 
 
-def _tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Count the values of a stream of arrays, a bounded number at a time."""
-    waiting = []
-    for values in arrays:
-        waiting.append(values)
-        if sum(map(len, waiting)) >= _TOKENS_PER_TALLY:
-            yield value_counts(np.concatenate(waiting))
-            waiting = []
-    if waiting:
-        yield value_counts(np.concatenate(waiting))
+def _packed_rows(homes, columns) -> pa.RecordBatch:
+    """A row of `_PACKED` for each (part, positions)."""
+    rows = [
+        {"part": part, "size": len(at), "packed": pack(*(column[at] for column in columns))}
+        for part, at in homes
+    ]
+    schema = pa.schema({"part": pa.int64(), "size": pa.int64(), "packed": pa.binary()})
+    return pa.RecordBatch.from_pylist(rows, schema)
+
 
+def _unpacked(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield from map(unpack, batch["packed"].drop_null().to_pylist())
 
-def _count_words(batches: Batches) -> Batches:
-    for words, counts in _tallies(tokens_of(batch["text"])[0] for batch in text_slices(batches)):
-        yield pa.record_batch({"word": words, "count": counts})
 
+def _merged(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct paths in order, with their total counts."""
+    order = path_order(pairs, thirds)
+    pairs, thirds = pairs[order], thirds[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(thirds, prepend=-1))
+    return np.array([pairs[starts], thirds[starts], np.add.reduceat(counts[order], starts)])
 
-def _count_trigrams(corpus: DataFrame, parts: int) -> DataFrame:
-    """Partial counts as (part, paths, counts), dealt by the first two tokens of each trigram."""
+
+def _count_trigrams(texts: DataFrame, parts: int, frequent: int) -> DataFrame:
+    """Packed partial counts, dealt by the first two tokens of each trigram.
+
+    All that start with the same rare word go to one part, which thus sees all that follows it.
+    """
 
     def count(batches: Batches) -> Batches:
-        found = (trigram_paths(tokens_of(batch["text"])[0], 1) for batch in text_slices(batches))
-        for paths, counts in _tallies(found):
-            homes = shard_of(paths >> ID_BITS, parts).astype(np.min_scalar_type(parts))
-            order = np.argsort(homes, kind="stable")
-            runs = run_offsets(homes[order])
-            yield pa.record_batch(
-                {
-                    "part": homes[order[runs[:-1]]].astype(np.int64),
-                    "paths": to_lists(paths[order], runs),
-                    "counts": to_lists(counts.astype(np.int32)[order], runs),
-                }
-            )
-
-    return map_batches(corpus, count, "part bigint, paths array<bigint>, counts array<int>")
-
-
-def _added_up(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted paths of a part with their total counts, in memory for the distinct ones only."""
+        for ids in gathered(token_ids(batch)[0] for batch in batches):
+            counted = _merged(*trigram_paths(ids, 1), np.ones_like(ids))
+            firsts = counted[0] >> ID_BITS
+            homes = shard_of(np.where(firsts < frequent, counted[0], firsts), parts)
+            yield _packed_rows(by_home(homes), counted)
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        paths, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(paths, kind="stable")
-        runs = run_offsets(paths := paths[order])
-        return paths[runs[:-1]], segment_sums(counts[order], runs, np.int64)
+    return map_batches(texts.select("ids", "rare"), count, _PACKED)
 
-    parts = []
-    for batch in batches:
-        parts.append(tuple(batch[name].flatten().to_numpy() for name in ("paths", "counts")))
-        if sum(len(paths) for paths, _ in parts[1:]) >= _TOKENS_PER_TALLY:
-            parts = [merged(parts)]
-    return merged(parts)
+
+def _added_up(batches: Batches) -> np.ndarray:
+    """The sorted paths of a part with their total counts, in memory for the distinct ones only."""
+    parts, waiting = [], 0
+    for counted in _unpacked(batches):
+        parts.append(counted)
+        waiting += counted.shape[1]
+        if waiting >= TOKENS_PER_TALLY:
+            parts, waiting = [_merged(*np.hstack(parts))], 0
+    return _merged(*np.hstack(parts))
 
 
-def _discount(batches: Batches) -> Batches:
-    """The n-grams of a part that keep some of their count, turned to run backwards.
+def _ngrams(batches: Batches, parts: int) -> Batches:
+    """The n-grams of a part, turned to run backwards and dealt anew, and the repeats of its words.
 
-    `pair` has the last two classes, and `first` the one before or -1. `kept` is the count that is
-    kept, for a trigram divided by the spare count of its context. `backoff` is the n-gram's own.
+    An n-gram has its last two ids as a pair, the id before them or -1, its count, the number of
+    different words that follow its first two, and the repeats of its first word within this part.
     """
-    paths, counts = _added_up(batches)
-    runs = run_offsets(paths >> ID_BITS)
-    contexts, context_counts = paths[runs[:-1]] >> ID_BITS, segment_sums(counts, runs, np.int64)
-    within_text = (paths >> ID_BITS & ID_MASK) != _END
-    trigrams = np.flatnonzero((counts > DISCOUNT) & within_text)
-    paths, kept = paths[trigrams], counts[trigrams] - DISCOUNT
-    parents = np.searchsorted(runs, trigrams, side="right") - 1
-    spare = context_counts - np.bincount(parents, kept, len(contexts))
-
-    def rows(pairs, firsts, kept, backoffs) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "pair": (pairs & ID_MASK) << ID_BITS | pairs >> ID_BITS & ID_MASK,
-                "first": np.full(len(pairs), firsts, np.int32),
-                "kept": kept.astype(np.float64),
-                "backoff": np.full(len(pairs), backoffs, np.float32),
-            }
-        )
-
-    yield rows(paths, paths >> 2 * ID_BITS, kept / spare[parents], 1)
+    pairs, thirds, counts = _added_up(batches)
+    runs = run_offsets(pairs)
+    contexts, context_counts = pairs[runs[:-1]], segment_sums(counts, runs, np.int64)
+    firsts, seconds, followers = contexts >> ID_BITS, contexts & ID_MASK, np.diff(runs)
+    words = run_offsets(firsts)
+    repeats = segment_sums(context_counts - 1, words, np.int64)
+    yield _packed_rows([(_REPEATS, np.flatnonzero(repeats))], (firsts[words[:-1]], repeats))
+
+    def rows(stored: np.ndarray, *columns) -> pa.RecordBatch:
+        stored = stored[np.argsort(columns[0][stored])]
+        homes = by_home(shard_of(columns[0][stored], parts))
+        return _packed_rows([(n, stored[at]) for n, at in homes], np.broadcast_arrays(*columns))
+
+    parents, middles = owners_of(runs), pairs & ID_MASK
+    trigrams = np.flatnonzero((counts > DISCOUNT) & (middles != END))
+    turned = thirds << ID_BITS | middles
+    yield rows(trigrams, turned, firsts[parents], counts, followers[parents], 0)
     bigrams = np.flatnonzero(context_counts > DISCOUNT)
-    counts = context_counts[bigrams]
-    yield rows(contexts[bigrams], -1, counts - DISCOUNT, spare[bigrams] / counts)
+    repeats = np.repeat(repeats, np.diff(words))
+    yield rows(bigrams, seconds << ID_BITS | firsts, -1, context_counts, followers, repeats)
 
 
-def _class_arrays(frame: DataFrame) -> Iterator[np.ndarray]:
-    """Collect a frame with at most one row per class `id` as an array per other column."""
-    table = frame.toArrow()
-    ids = table["id"].to_numpy()
-    for column in table.drop_columns("id").columns:
-        values = np.zeros(1 << ID_BITS, column.type.to_pandas_dtype())
-        values[ids] = column.to_numpy()
-        yield values
+def _word_repeats(ngrams: DataFrame) -> DataFrame:
+    """(id, repeats) for the words that have any."""
 
+    def read(batches: Batches) -> Batches:
+        for ids, repeats in _unpacked(batches):
+            yield pa.record_batch({"id": ids.astype(np.int32), "repeats": repeats})
 
-def _build_trie(rows: pa.Table, unigrams: np.ndarray, spare: np.ndarray, backoffs: np.ndarray):
+    partial = map_batches(ngrams.where(F.col("part") == _REPEATS), read, "id int, repeats bigint")
+    return partial.groupBy("id").agg(F.sum("repeats").alias("repeats"))
+
+
+def _build_trie(ngrams: np.ndarray, table: WordTable, frequent_repeats: np.ndarray, mass: float):
     """The levels of one shard. Its first level only leads to the bigrams."""
-    pairs, firsts, kept = (rows[name].to_numpy() for name in ("pair", "first", "kept"))
-    order = np.argsort(pairs * (ID_MASK + 2) + firsts)
-    pairs, firsts, kept = pairs[order], firsts[order], kept[order]
-    is_bigram, lasts, middles = firsts < 0, pairs >> ID_BITS, pairs & ID_MASK
-    bigram = np.flatnonzero(is_bigram)[np.cumsum(is_bigram) - 1]
-
-    excess = kept[bigram] / spare[middles] + np.where(is_bigram, 0, kept / backoffs[middles])
-    own_backoffs = rows["backoff"].to_numpy()[order][bigram]
-    gains = np.log10((1 + excess / unigrams[lasts]) * own_backoffs)
-    gains = np.rint(gains * STEPS_PER_DECADE).astype(np.int64)
-
-    words, bigrams = lasts[run_offsets(lasts)[:-1]], pairs[is_bigram]
+    ngrams = ngrams.take(path_order(*ngrams[:2]), axis=1)
+    is_bigram = ngrams[1] < 0
+    pairs, _, counts, followers, repeats = ngrams.compress(is_bigram, axis=1)
+    _, firsts, trigram_counts, context_followers, _ = ngrams.compress(~is_bigram, axis=1)
+    lasts, middles = pairs >> ID_BITS, pairs & ID_MASK
+    parents = (np.cumsum(is_bigram) - 1)[~is_bigram]
+
+    is_frequent, totals = middles < len(frequent_repeats), table.counts_of(middles)
+    repeats = np.where(is_frequent, frequent_repeats.take(middles, mode="clip"), repeats)
+    backed_off = word_backoffs(totals, repeats) * (table.counts_of(lasts) + SMOOTHING) / mass
+    own_backoffs = np.where(lasts == END, 1, DISCOUNT * followers / counts)
+    chances, scales = (counts - DISCOUNT) / totals + backed_off, own_backoffs / backed_off
+    excess = (trigram_counts - DISCOUNT) / (DISCOUNT * context_followers)
+
+    def steps(gains: np.ndarray) -> np.ndarray:
+        return np.rint(np.log10(gains) * STEPS_PER_DECADE).astype(np.int64)
+
+    words, gains = lasts[run_offsets(lasts)[:-1]], (chances[parents] + excess) * scales[parents]
     return [
         Level.build(np.zeros(1, np.int64), words, np.zeros_like(words)),
-        Level.build(words, bigrams, gains[is_bigram]),
-        Level.build(bigrams, (pairs << ID_BITS | firsts)[~is_bigram], gains[~is_bigram]),
+        Level.build(words, pairs, steps(chances * scales)),
+        Level.build(np.arange(len(pairs)), parents << ID_BITS | firsts, steps(gains)),
     ]
 
 
-def _write_tries(ngrams: DataFrame, estimates: Broadcast, folder: str, shards: int) -> int:
-    """Build and write every shard in a task of its own, and return their total size."""
+def _write_tries(ngrams: DataFrame, build, folder: str, parts: int, shards: int) -> int:
+    """Build and write the shards of each part, and return their total size."""
 
     def write(batches: Batches) -> Batches:
-        rows = pa.Table.from_batches(batches)
-        levels = _build_trie(rows.drop_null(), *estimates.value)
-        size = write_trie(levels, shard_location(folder, rows["shard"][0].as_py()))
-        yield pa.record_batch({"size": [size]})
+        batches = list(batches)
+        rows = np.hstack([np.zeros((_NGRAM_COLUMNS, 0), np.int64), *_unpacked(batches)])
+        homes = shard_of(rows[0], shards)
+        for shard in range(batches[0]["part"][0].as_py(), shards, parts):
+            levels = build(rows.compress(homes == shard, axis=1))
+            yield pa.record_batch({"size": [write_trie(levels, shard_location(folder, shard))]})
 
     # A row without an n-gram makes sure that an empty shard gets its file as well.
-    every_shard = ngrams.sparkSession.range(shards, numPartitions=1).toDF("shard")
-    dealt = union_all(ngrams.withColumn("shard", shard_of(F.col("pair"), shards)), every_shard)
-    _, seen = measure(map_groups(dealt, ["shard"], write, "size bigint"), size=F.sum("size"))
+    every_part = ngrams.sparkSession.range(parts, numPartitions=1).toDF("part")
+    dealt = union_all(ngrams.where(F.col("part") != _REPEATS), every_part)
+    _, seen = measure(map_groups(dealt, ["part"], write, "size bigint"), size=F.sum("size"))
     return seen["size"]
 
 
-def _estimate(corpus: DataFrame, ngrams_per_shard: int) -> LanguageModel:
-    spark = corpus.sparkSession
-    words = map_batches(corpus, _count_words, "word bigint, count bigint").groupBy("word")
-    vocabulary, seen = measure(words.agg(F.sum("count").alias("count")), tokens=F.sum("count"))
-    tokens = seen["tokens"] or 0
-    unigram_mass = tokens + SMOOTHING * (seen["rows"] + 1)
-
-    counts = _count_trigrams(corpus, tasks_for(spark, 2 * tokens / _TOKENS_PER_TALLY))
-    schema = "pair bigint, first int, kept double, backoff float"
-    ngrams, stored = measure(map_groups(counts, ["part"], _discount, schema))
+def _estimate(docs: DataFrame, vocabulary: Vocabulary, ngrams_per_shard: int) -> LanguageModel:
+    spark, table, tokens = docs.sparkSession, vocabulary.table, vocabulary.tokens
+    mass = tokens + SMOOTHING * (vocabulary.size + 1)
+    parts = tasks_for(spark, 2 * tokens / TOKENS_PER_TALLY)
+    # The tries and the repeats outlive the table of n-grams that they are made from.
+    folder, lasting = Folder(spark, new_step(spark)).location, LoopState(spark)
+    with scratch_scope(spark):
+        counts = _count_trigrams(number_texts(docs, vocabulary), parts, vocabulary.frequent)
+        turned = map_groups(counts, ["part"], lambda batches: _ngrams(batches, parts), _PACKED)
+        stored = F.sum(F.when(F.col("part") != _REPEATS, F.col("size")))
+        ngrams, seen = measure(turned, stored=stored)
 
-    def by_class(frame: DataFrame, column: str):
-        return frame.groupBy(F.col(column).bitwiseAND(ID_MASK).cast("int").alias("id"))
+        repeats, _ = lasting.save(_word_repeats(ngrams))
+        leading = repeats.where(F.col("id") < vocabulary.frequent).toArrow()
+        by_id = np.zeros(vocabulary.frequent, np.int64)
+        by_id[leading["id"].to_numpy()] = leading["repeats"].to_numpy()
+        shared = spark.sparkContext.broadcast(by_id)
 
-    totals, members, leaders, leader_counts = _class_arrays(
-        by_class(vocabulary, "word").agg(
-            F.sum("count"), F.count("*").cast("int"), F.max_by("word", "count"), F.max("count")
-        )
-    )
-    (kept,) = _class_arrays(by_class(ngrams.where("first < 0"), "pair").agg(F.sum("kept")))
-    spare = np.maximum(totals - kept, 1).astype(np.float32)
-    backoffs = (spare / np.maximum(totals, 1)).astype(np.float32)
-    unigrams = ((totals + SMOOTHING * members) / unigram_mass).astype(np.float32)
+        def build(rows: np.ndarray) -> list[Level]:
+            return _build_trie(rows, table.value, shared.value, mass)
 
-    folder = Folder(spark, new_step(spark)).location
-    shards = max(math.ceil(stored["rows"] / ngrams_per_shard), 1)
-    estimates = spark.sparkContext.broadcast((unigrams, spare, backoffs))
-    trie_bytes = _write_tries(ngrams, estimates, folder, shards)
-    classes = spark.sparkContext.broadcast(ClassTable(leaders, leader_counts, np.log10(backoffs)))
-    return LanguageModel(vocabulary, classes, tokens, unigram_mass, folder, shards, trie_bytes)
+        shards = parts * math.ceil((seen["stored"] or 1) / ngrams_per_shard / parts)
+        trie_bytes = _write_tries(ngrams, build, folder, parts, shards)
+    words = vocabulary.words.join(repeats, "id", "left").fillna(0, ["repeats"])
+    vocabulary = replace(vocabulary, words=words)
+    return LanguageModel(vocabulary, shared, tokens, mass, folder, shards, trie_bytes)
 
 
 def train_language_model(
-    docs: DataFrame, ngrams_per_shard: int = NGRAMS_PER_SHARD
+    docs: DataFrame, ngrams_per_shard: int = NGRAMS_PER_SHARD, frequent_words: int = FREQUENT_WORDS
 ) -> LanguageModel:
     """Estimate the model from every text of `docs`, and write it to the shared folder.
 
     A null text is a lone end token, and a repeated row counts each time. Tasks count before they
-    shuffle. Only tables with a row per hash class are collected or broadcast. `ngrams_per_shard`
-    sets the size of the trie files and changes no score.
+    shuffle. At most `frequent_words` words are collected and broadcast, and `ngrams_per_shard`
+    sets the size of the trie files. Neither changes a score.
     """
     with releasing_shuffles(docs.sparkSession):
-        return _estimate(texts_of(docs).select("text"), ngrams_per_shard)
+        return _estimate(docs, learn_vocabulary(docs, frequent_words), ngrams_per_shard)

@@ -1,13 +1,11 @@
 """Scoring texts with a `LanguageModel` of any size.
 
-The most frequent word of each class is found in the broadcast class table, and the few other tokens
-are joined to the vocabulary. Trie shards are grouped into volumes of a bounded size, and no task
-maps more than one at a time. With a single volume, texts are scored where they are read. With more,
-each text's n-grams are sent to their volumes.
+Texts are first turned into the ids of their words. Trie shards are grouped into volumes of a
+bounded size, and no task maps more than one at a time. With a single volume, texts are scored where
+they get their ids. With more, each text's n-grams are sent to their volumes.
 """
 
 import functools
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -16,29 +14,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import from_lists, owners_of, run_offsets, segment_sums, to_lists
-from quadweave.llm.documents import ROW_KEY, row_key, texts_of
+from quadweave.llm.arrays import (
+    from_lists,
+    offsets_of,
+    owners_of,
+    pack,
+    segment_sums,
+    to_lists,
+    unpack,
+)
+from quadweave.llm.documents import ROW_KEY
 from quadweave.llm.language_model import (
     SMOOTHING,
     STEPS_PER_DECADE,
     LanguageModel,
+    by_home,
     shard_location,
     shard_of,
-    tokens_of,
     trigram_paths,
+    word_backoffs,
 )
-from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, longest_matches, open_trie
+from quadweave.llm.ngram_trie import longest_matches, open_trie
 from quadweave.llm.tasks import Batches, map_batches
-from quadweave.llm.texts import text_slices
+from quadweave.llm.vocabulary import number_texts, rare_values, token_ids
 from quadweave.plans.frames import shuffle_partitions
 from quadweave.plans.joins import join
-from quadweave.plans.scratch import materialize
+from quadweave.plans.scratch import materialize, releasing_shuffles
 
 VOLUME_BYTES = 256 << 20
 
-# Large slices give each shard many n-grams at a time, and repeated ones are looked up once.
-_SLICE_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class _Tries:
@@ -52,88 +56,84 @@ class _Tries:
         """A function from paths and their offsets to the total gain of each segment."""
         mapped = functools.lru_cache(self.per_volume)(open_trie)
 
-        def total_gains(paths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            order = np.argsort(paths)
-            homes = shard_of(paths[order] >> ID_BITS, self.shards)
-            by_home = np.argsort(homes.astype(np.min_scalar_type(self.shards)), kind="stable")
-            order, homes, gains = order[by_home], homes[by_home], np.zeros_like(paths)
-            for begin, end in itertools.pairwise(run_offsets(homes)):
-                levels = mapped(shard_location(self.folder, homes[begin]))
-                gains[order[begin:end]] = longest_matches(levels, paths[order[begin:end]])
+        def total_gains(pairs: np.ndarray, thirds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            order, gains = np.argsort(pairs), np.zeros_like(pairs)
+            for shard, found in by_home(shard_of(pairs[order], self.shards)):
+                levels, at = mapped(shard_location(self.folder, shard)), order[found]
+                gains[at] = longest_matches(levels, pairs[at], thirds[at])
             return segment_sums(gains, offsets, np.int64)
 
         return total_gains
 
     def ask(self, batches: Batches) -> Batches:
-        """A row of paths for each text and volume."""
-        for batch in text_slices(batches):
-            tokens, offsets = tokens_of(batch["text"])
-            paths = trigram_paths(tokens, -1)
-            volumes = shard_of(paths >> ID_BITS, self.shards) // self.per_volume
-            requests = owners_of(offsets) << 32 | volumes
-            order = np.argsort(requests)
-            runs = run_offsets(requests[order])
-            firsts = order[runs[:-1]]
-            asking = batch.select(ROW_KEY).take(requests[firsts] >> 32)
-            asking = asking.append_column("volume", pa.array(volumes[firsts]))
-            yield asking.append_column("paths", to_lists(paths[order], runs))
+        """A row for each batch and volume: the packed paths, and the texts that they belong to."""
+        for batch in batches:
+            ids, offsets = from_lists(batch["ids"])
+            pairs, thirds = trigram_paths(ids.astype(np.int64), -1)
+            owners, keys = owners_of(offsets), [batch[name].to_numpy() for name in ROW_KEY]
+            for volume, at in by_home(shard_of(pairs, self.shards) // self.per_volume):
+                asking = np.flatnonzero(np.bincount(owners[at]))
+                texts = pack(asking, *(key[asking] for key in keys))
+                paths = pack(owners[at], pairs[at], thirds[at])
+                yield pa.record_batch({"volume": [volume], "texts": [texts], "paths": [paths]})
 
     def answer(self, batches: Batches) -> Batches:
-        """The total gain of each row of paths."""
+        """The total gain of each text in each row of paths."""
         total_gains = self.reader()
-        for batch in batches:
-            gains = pa.array(total_gains(*from_lists(batch["paths"])))
-            yield batch.drop_columns("paths").append_column("gain", gains)
+        for batch in filter(len, batches):
+            texts, paths = ([*map(unpack, batch[name].to_pylist())] for name in ("texts", "paths"))
+            sizes = [np.bincount(asked[0])[asking[0]] for asking, asked in zip(texts, paths)]
+            gains = total_gains(*np.hstack(paths)[1:], offsets_of(np.concatenate(sizes)))
+            volumes = np.repeat(batch["volume"].to_numpy(), list(map(len, sizes)))
+            keys = dict(zip(ROW_KEY, np.hstack(texts)[1:]))
+            yield pa.record_batch({**keys, "volume": volumes, "gain": gains})
 
 
-def _gains_by_volume(corpus: DataFrame, tries: _Tries) -> DataFrame:
+def _gains_by_volume(texts: DataFrame, tries: _Tries) -> DataFrame:
     """(`ROW_KEY`, gain). The requests for a volume are salted, so that many tasks share them."""
-    schema = "row_id bigint, row_hash bigint, volume bigint"
-    requests = map_batches(corpus, tries.ask, f"{schema}, paths array<bigint>")
-    salts = math.ceil(shuffle_partitions(corpus.sparkSession) * tries.per_volume / tries.shards)
-    salted = requests.withColumn("salt", F.pmod(F.xxhash64(*ROW_KEY), F.lit(salts)))
+    asking = texts.select(*ROW_KEY, "ids")
+    requests = map_batches(asking, tries.ask, "volume bigint, texts binary, paths binary")
+    salts = math.ceil(shuffle_partitions(texts.sparkSession) * tries.per_volume / tries.shards)
+    salted = requests.withColumn("salt", F.pmod(F.xxhash64("texts"), F.lit(salts)))
     dealt = salted.hint("rebalance", "volume", "salt").sortWithinPartitions("volume").drop("salt")
+    schema = "row_id bigint, row_hash bigint, volume bigint, gain bigint"
     # Repeated rows ask alike and get the same answers.
-    answers = map_batches(dealt, tries.answer, f"{schema}, gain bigint").distinct()
+    answers = map_batches(dealt, tries.answer, schema).distinct()
     return answers.groupBy(*ROW_KEY).agg(F.sum("gain").alias("gain"))
 
 
-def _read_texts(corpus: DataFrame, model: LanguageModel, tries: _Tries | None) -> DataFrame:
-    """What a task can say about each text, with the `rare` tokens that lead no class.
-
-    Until the vocabulary says more, those count as unknown. The gain is 0 without `tries`.
-    """
-    classes = model.classes
+def _read_texts(docs: DataFrame, model: LanguageModel, tries: _Tries | None) -> DataFrame:
+    """What the words of each text say, and its `gain` or, without `tries`, its `ids`."""
+    table, frequent_repeats = model.vocabulary.table, model.repeats
 
     def read(batches: Batches) -> Batches:
-        leaders, leader_counts, log_backoffs = classes.value
         total_gains = tries and tries.reader()
-        for batch in text_slices(batches, _SLICE_BYTES):
-            tokens, offsets = tokens_of(batch["text"])
-            ids = tokens & ID_MASK
-            counts = leader_counts.take(ids)
-            rare = np.flatnonzero((leaders.take(ids) != tokens) & (counts > 0))
-            counts[rare] = 0
-            gains = np.zeros(len(batch), np.int64)
+        for batch in batches:
+            ids, offsets = token_ids(batch)
+            counts = table.value.counts_of(ids)
+            repeats = frequent_repeats.value.take(ids, mode="clip")
+            repeats.put(*rare_values(batch, offsets, "repeats"))
             if total_gains:
-                gains = total_gains(trigram_paths(tokens, -1), offsets)
+                context = {"gain": total_gains(*trigram_paths(ids, -1), offsets)}
+            else:
+                context = {"ids": to_lists(ids.astype(np.int32), offsets)}
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in ("doc_id", *ROW_KEY)},
                     "n_tokens": np.diff(offsets),
                     "n_known": segment_sums(counts > 0, offsets, np.int64),
                     "evidence": segment_sums(np.log10(1 + counts / SMOOTHING), offsets),
-                    "log_backoff": segment_sums(log_backoffs.take(ids), offsets),
-                    "gain": gains,
-                    "rare": to_lists(tokens[rare], np.searchsorted(rare, offsets)),
+                    "log_backoff": segment_sums(np.log10(word_backoffs(counts, repeats)), offsets),
+                    **context,
                 }
             )
 
     schema = (
         "doc_id bigint, row_id bigint, row_hash bigint, n_tokens bigint, n_known bigint, "
-        "evidence double, log_backoff double, gain bigint, rare array<bigint>"
+        f"evidence double, log_backoff double, {'gain bigint' if tries else 'ids array<int>'}"
     )
-    return materialize(map_batches(corpus, read, schema))
+    with releasing_shuffles(docs.sparkSession):
+        return materialize(map_batches(number_texts(docs, model.vocabulary), read, schema))
 
 
 def score_texts(
@@ -146,26 +146,18 @@ def score_texts(
     text 0. `volume_bytes` bounds the tries that one task maps, and changes no score.
     """
     per_volume = max(volume_bytes * model.shards // model.trie_bytes, 1)
-    tries, corpus = _Tries(model.folder, model.shards, per_volume), texts_of(docs, *row_key())
+    tries = _Tries(model.folder, model.shards, per_volume)
     is_one_volume = per_volume >= model.shards
-    texts = _read_texts(corpus, model, tries if is_one_volume else None)
-
-    rare = texts.dropDuplicates(ROW_KEY).select(*ROW_KEY, F.explode("rare").alias("word"))
-    known = rare.join(model.vocabulary, "word").groupBy(*ROW_KEY)
-    known = known.agg(
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_evidence"),
-    )
+    texts = _read_texts(docs, model, tries if is_one_volume else None)
     if not is_one_volume:
-        texts = join(texts.drop("gain"), _gains_by_volume(corpus, tries), ROW_KEY)
-    texts = join(texts, known, ROW_KEY, "left").fillna(0, ["n_rare", "rare_evidence"])
+        texts = join(texts.drop("ids"), _gains_by_volume(texts, tries), ROW_KEY)
 
     if_unknown = F.col("n_tokens") * math.log10(SMOOTHING / model.unigram_mass)
-    unigram_score = if_unknown + F.col("evidence") + F.col("rare_evidence")
+    unigram_score = if_unknown + F.col("evidence")
     return texts.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.col("n_rare")).alias("n_known"),
+        "n_known",
         unigram_score.alias("unigram_score"),
         (unigram_score + F.col("log_backoff") + F.col("gain") / STEPS_PER_DECADE).alias("score"),
     )

@@ -1,6 +1,7 @@
 """An Elias-Fano n-gram trie (Pibiri and Venturini 2017) in a file that is memory-mapped.
 
-An n-gram is a path of ids, packed into one long with the first id in the highest bits.
+An n-gram is a path of ids. Its first two are packed into one long, the pair, with the first id in
+the high bits. In the file, ids take only as many bits as their values need.
 """
 
 import typing
@@ -13,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from quadweave.llm.arrays import run_offsets, to_lists
+from quadweave.llm.arrays import owners_of, run_offsets, to_lists
 from quadweave.llm.elias_fano import EliasFano, PackedInts
 
-ID_BITS = 20
+ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 
 
@@ -55,12 +56,19 @@ class Level(NamedTuple):
         return nodes
 
 
-def longest_matches(levels: Sequence[Level], paths: np.ndarray) -> np.ndarray:
+def path_order(pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    """The order that sorts paths by their pair and then by their third id, which may be -1."""
+    order = np.argsort(pairs)
+    ranks = owners_of(run_offsets(pairs[order]))
+    return order[np.argsort(ranks * (ID_MASK + 2) + thirds[order])]
+
+
+def longest_matches(levels: Sequence[Level], pairs: np.ndarray, *further: np.ndarray) -> np.ndarray:
     """The value of the deepest node on each full-length path, or 0. Sorted paths are fastest."""
-    values = np.zeros(len(paths), np.int64)
-    walking, parents = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-    for below, level in zip(reversed(range(len(levels))), levels):
-        prefixes = paths[walking] >> (ID_BITS * below)
+    values = np.zeros(len(pairs), np.int64)
+    walking, parents = np.arange(len(pairs)), np.zeros(len(pairs), np.int64)
+    for ids, level in zip([pairs >> ID_BITS, pairs & ID_MASK, *further], levels, strict=True):
+        prefixes = parents << ID_BITS | ids[walking]
         runs = run_offsets(prefixes)
         nodes = level.children(parents[runs[:-1]], prefixes[runs[:-1]] & ID_MASK)
         is_found, sizes = nodes >= 0, np.diff(runs)

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quadweave.llm.elias_fano import EliasFano, PackedInts
-from quadweave.llm.language_model import STEPS_PER_DECADE, tokens_of, train_language_model
+from quadweave.llm.language_model import STEPS_PER_DECADE, train_language_model
 from quadweave.llm.likelihood import score_texts
-from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, Level, longest_matches, open_trie, write_trie
+from quadweave.llm.ngram_trie import ID_BITS, Level, longest_matches, open_trie, write_trie
+from quadweave.llm.vocabulary import tokens_of
 from tests.llm.corpora import ascii_lower, docs_frame, odd_rows, prose, spaced_words
 
 END = ""
@@ -59,39 +60,39 @@ def tokens(text):
     return [*spaced_words(ascii_lower(text)), END]
 
 
-def classes_of(words):
-    return dict(zip([*words, END], (tokens_of(pa.array([" ".join(words)]))[0] & ID_MASK).tolist()))
+def words_with_like_hashes():
+    """Groups of words whose hashes agree in their low 20 bits, and so compete for a slot."""
+    words, members = [f"w{number}" for number in range(6000)], defaultdict(list)
+    for word, token in zip(words, tokens_of(pa.array([" ".join(words)]))[0].tolist()):
+        members[token % (1 << 20)].append(word)
+    return [group for group in members.values() if len(group) > 1]
 
 
 class PlainModel:
-    """Interpolated absolute discounting over word classes, straight from its definition."""
+    """Interpolated absolute discounting over words, straight from its definition."""
 
-    def __init__(self, texts, class_of):
-        self.class_of = class_of
+    def __init__(self, texts):
         self.counts = Counter(token for text in texts for token in tokens(text))
         self.mass = self.counts.total() + 0.1 * (len(self.counts) + 1)
-        self.class_chances, self.followers = Counter(), defaultdict(Counter)
-        for word, count in self.counts.items():
-            self.class_chances[class_of[word]] += (count + 0.1) / self.mass
+        self.followers = defaultdict(Counter)
         for text in texts:
             for word, contexts in self.events(text):
                 for context in contexts:
-                    self.followers[context][class_of[word]] += 1
+                    self.followers[context][word] += 1
         self.totals = {context: seen.total() for context, seen in self.followers.items()}
 
     def events(self, text):
-        history = (self.class_of[END],)
+        history = (END,)
         for word in tokens(text):
             yield word, [history[-size:] for size in range(1, len(history) + 1)]
-            history = (history[-1], self.class_of[word])
+            history = (history[-1], word)
 
     def chance(self, word, contexts):
-        unigram, own = (self.counts[word] + 0.1) / self.mass, self.class_of[word]
-        chance = alone = self.class_chances[own] or unigram
+        chance = (self.counts[word] + 0.1) / self.mass
         for context in filter(self.totals.get, contexts):
             seen = self.followers[context]
-            chance = (max(seen[own] - 1, 0) + len(seen) * chance) / self.totals[context]
-        return chance * unigram / alone
+            chance = (max(seen[word] - 1, 0) + len(seen) * chance) / self.totals[context]
+        return chance
 
     def row(self, text):
         words = tokens(text)
@@ -102,11 +103,9 @@ class PlainModel:
 
 @pytest.fixture(scope="module")
 def corpus():
-    """Training rows, all rows and their plain model. Some words share a class on purpose."""
-    generator, members = random.Random(4), defaultdict(list)
-    for word, own in classes_of([f"w{number}" for number in range(6000)]).items():
-        members[own].append(word)
-    shared = [word for words in members.values() if len(words) > 1 for word in words]
+    """Training rows, all rows and their plain model. Some words share a slot on purpose."""
+    generator = random.Random(4)
+    shared = [word for words in words_with_like_hashes() for word in words]
     phrases = [prose(generator, generator.choice([1, 2, 5])) for _ in range(40)]
 
     def text(parts):
@@ -114,8 +113,7 @@ def corpus():
 
     training = odd_rows(long_words=20_000) + [(n, text(phrases + shared[:-1])) for n in range(200)]
     rows = training + [(n, f"{text(phrases + shared)} NEW{n}") for n in range(200, 240)]
-    class_of = classes_of(sorted({word for _, text in rows for word in tokens(text)[:-1]}))
-    return training, rows, PlainModel([text for _, text in training], class_of)
+    return training, rows, PlainModel([text for _, text in training])
 
 
 def in_order(rows):
@@ -125,7 +123,7 @@ def in_order(rows):
 def test_scores_follow_the_definition_however_the_model_is_sharded(spark, corpus):
     training, rows, plain = corpus
     docs, learned = docs_frame(spark, rows), docs_frame(spark, training)
-    whole, sharded = train_language_model(learned), train_language_model(learned, 400)
+    whole, sharded = train_language_model(learned), train_language_model(learned, 400, 50)
     assert whole.train_tokens == plain.counts.total() and sharded.shards > 4
     found = in_order(score_texts(docs, whole).collect())
     routed = in_order(score_texts(docs, sharded, volume_bytes=sharded.trie_bytes // 2).collect())
@@ -139,6 +137,29 @@ def test_scores_follow_the_definition_however_the_model_is_sharded(spark, corpus
     assert sum(row[4] for row in held_out) > 0.7 * sum(row[3] for row in held_out)
 
 
+def test_words_with_like_hashes_do_not_share_their_contexts(spark):
+    one, other = words_with_like_hashes()[0][:2]
+    training = [f"a b {one} c"] * 20 + [f"d e {other} f"] * 20
+    texts, plain = [f"a b {one} c", f"a b {other} c"], PlainModel(training)
+    model = train_language_model(docs_frame(spark, list(enumerate(training))))
+    scored = score_texts(docs_frame(spark, list(enumerate(texts))), model)
+    scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx([plain.row(text)[3] for text in texts], abs=0.02)
+    assert scores[0] > scores[1] + 3
+
+
+def test_a_trie_tells_apart_trigrams_of_large_ids():
+    ids = np.array([5, 5 + 2**20, 5 + 2**30])
+    pairs = ids << ID_BITS | ids
+    levels = [
+        Level.build(np.array([0]), ids, np.zeros(3, np.int64)),
+        Level.build(ids, pairs, np.array([1, 2, 3])),
+        Level.build(np.arange(3), np.arange(3) << ID_BITS | ids, np.array([4, 5, 6])),
+    ]
+    assert longest_matches(levels, pairs, ids).tolist() == [4, 5, 6]
+    assert longest_matches(levels, pairs, np.roll(ids, 1)).tolist() == [1, 2, 3]
+
+
 def test_the_definition_gives_a_distribution(corpus):
     _, rows, plain = corpus
     for _, contexts in list(plain.events(rows[-1][1]))[:6]:
