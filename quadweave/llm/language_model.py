@@ -8,10 +8,10 @@ left after keeping all but `DISCOUNT` of each continuation, and backoff = spare
 
     p(w | context) = backoff * ((count(context w) - DISCOUNT) / spare + p(w | shorter context))
 
-So an n-gram that is seen once keeps nothing and is not stored. The probabilities and backoffs of
-the others are collapsed into one quantised gain each (Heafield et al. 2012). The log probability of
-a text is then the sum, over its tokens, of the unigram's probability and backoff, and of the gain
-of the longest stored n-gram that ends there.
+The discount is below 1, so every n-gram is stored, even one that is seen once. Probabilities and
+backoffs are collapsed into one quantised gain per n-gram (Heafield et al. 2012). The log
+probability of a text is then the sum, over its tokens, of the unigram's probability and backoff,
+and of the gain of the longest stored n-gram that ends there.
 """
 
 import itertools
@@ -44,7 +44,7 @@ from quadweave.plans.frames import tasks_for, union_all
 from quadweave.plans.scratch import LoopState, measure, new_step, releasing_shuffles, scratch_scope
 
 SMOOTHING = 0.1
-DISCOUNT = 1
+DISCOUNT = 0.75
 STEPS_PER_DECADE = 128
 NGRAMS_PER_SHARD = 500_000
 
@@ -173,10 +173,10 @@ def _ngrams(batches: Batches, parts: int) -> Batches:
         return _packed_rows([(n, stored[at]) for n, at in homes], np.broadcast_arrays(*columns))
 
     parents, middles = owners_of(runs), pairs & ID_MASK
-    trigrams = np.flatnonzero((counts > DISCOUNT) & (middles != END))
+    trigrams = np.flatnonzero(middles != END)
     turned = thirds << ID_BITS | middles
     yield rows(trigrams, turned, firsts[parents], counts, followers[parents], 0)
-    bigrams = np.flatnonzero(context_counts > DISCOUNT)
+    bigrams = np.arange(len(contexts))
     repeats = np.repeat(repeats, np.diff(words))
     yield rows(bigrams, seconds << ID_BITS | firsts, -1, context_counts, followers, repeats)
 

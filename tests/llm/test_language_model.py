@@ -91,7 +91,7 @@ class PlainModel:
         chance = (self.counts[word] + 0.1) / self.mass
         for context in filter(self.totals.get, contexts):
             seen = self.followers[context]
-            chance = (max(seen[word] - 1, 0) + len(seen) * chance) / self.totals[context]
+            chance = (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * chance) / self.totals[context]
         return chance
 
     def row(self, text):
@@ -148,6 +148,14 @@ def test_words_with_like_hashes_do_not_share_their_contexts(spark):
     assert scores[0] > scores[1] + 3
 
 
+def test_wording_that_was_seen_once_gains_from_its_context(spark):
+    model = train_language_model(docs_frame(spark, [(0, "a b c"), (1, "d b e")]))
+    texts = ["a b c", "a b e", "c b a"]
+    scored = sorted(score_texts(docs_frame(spark, list(enumerate(texts))), model).collect())
+    seen_trigrams, seen_bigrams, unseen = (row.score - row.unigram_score for row in scored)
+    assert seen_trigrams > seen_bigrams + 0.1 and seen_bigrams > 0 > unseen
+
+
 def test_a_trie_tells_apart_trigrams_of_large_ids():
     ids = np.array([5, 5 + 2**20, 5 + 2**30])
     pairs = ids << ID_BITS | ids
