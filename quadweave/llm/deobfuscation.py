@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import offsets_of, value_counts
+from quadweave.llm.arrays import offsets_of, ranges, value_counts
 from quadweave.llm.documents import texts_of
 from quadweave.llm.texts import SPACE, as_strings, code_points, folded_letters
 from quadweave.llm.training import count_features
@@ -120,6 +120,28 @@ def _flanked(marks: np.ndarray) -> np.ndarray:
     return np.roll(marks, 1) & np.roll(marks, -1)
 
 
+def _spacing(codes: np.ndarray, wordlike: np.ndarray) -> np.ndarray:
+    """Marks the separators, however long, inside runs of three or more single letters on a line."""
+    singles = np.flatnonzero(wordlike & _flanked(~wordlike))
+    solid = np.flatnonzero(wordlike | (codes < SPACE))
+    linked = np.append(np.diff(np.searchsorted(solid, singles)) == 1, False)
+    inner = np.flatnonzero(linked & (np.roll(linked, 1) | np.roll(linked, -1)))
+    marks = np.zeros(len(codes), bool)
+    marks[ranges(singles[inner] + 1, np.diff(singles)[inner] - 1)] = True
+    return marks
+
+
+def _lattice(written: str) -> list[list[tuple[str, float]]]:
+    """The readings of every character. A separator of spaced letters is paid for only once."""
+    codes = code_points(f"\n{written}\n")
+    wordlike = (_alphabet().take(codes, mode="clip") != _EDGE) | _is_among(codes, STAND_INS)
+    spacing = _spacing(codes, wordlike)
+    return [
+        [(written[at], 0.0), ("", 0.0)] if is_paid else _readings(written, at)
+        for at, is_paid in enumerate(spacing[:-2] & spacing[1:-1])
+    ]
+
+
 class Restorer:
     """Restores texts under the costs that `learn_spelling` gives."""
 
@@ -131,9 +153,9 @@ class Restorer:
         """The cheapest reading of a stretch of text. A state is the end of the current word."""
         costs, alphabet = memoryview(self._spelling), memoryview(_alphabet())
         paths = {_EDGE: (0.0, None)}
-        for at in range(len(written)):
+        for readings in _lattice(written):
             longer = {}
-            for meant, channel_cost in _readings(written, at):
+            for meant, channel_cost in readings:
                 symbol = alphabet[min(ord(meant), len(alphabet) - 1)] if meant else None
                 for state, (cost, trail) in paths.items():
                     cost += channel_cost
@@ -161,8 +183,7 @@ class Restorer:
 
         may_end_word = np.roll(letter, 1) & ~_is_among(codes, CLOSING_SIGNS)
         signs = stand_in & (np.roll(letter, -1) | may_end_word)
-        between_singles = gap & _flanked(wordlike & _flanked(~wordlike))
-        signs |= between_singles & (np.roll(between_singles, 2) | np.roll(between_singles, -2))
+        signs |= _spacing(codes, wordlike)
         between_letters = gap & _flanked(letter)
         signs |= between_letters & ~blank
         doubled = letter & (codes == np.roll(codes, 1))

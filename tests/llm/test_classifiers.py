@@ -25,6 +25,10 @@ DISGUISES = {
     "n i t w i t": "nitwit",
     "g.a.s.b.a.g": "gasbag",
     "d 1 m b 4 t": "dimbat",
+    "n. i. t. w. i. t": "nitwit",
+    "g - a - s - b - a - g": "gasbag",
+    "d  i  m  b  a  t": "dimbat",
+    "n--1 t. w  -=-=-=-  i...t": "nitwit",
     "diiiimbaaat": "dimbat",
     "gassbag": "gasbag",
     "nit-wit": "nitwit",
@@ -117,6 +121,11 @@ def test_ordinary_text_is_restored_as_it_is(toxicity):
     assert Restorer(toxicity.spelling).restore(texts) == texts
 
 
+def test_lists_and_letters_of_different_texts_are_not_joined(toxicity):
+    texts = ["1, 2, 3 -- 4.  5", "n. i. ", "t. w. ", "i. t"]
+    assert Restorer(toxicity.spelling).restore(texts) == texts
+
+
 def test_insults_are_found_in_disguise_and_in_long_texts(spark, toxicity):
     generator = random.Random(30)
     toxic = [insulting(generator, 80, insult) for insult in [*INSULTS, *DISGUISES]]
