@@ -3,7 +3,7 @@
 Every word k-gram of a document is joined to its positions in the templates. Such a pair votes for
 a diagonal: the place where the template would start if it were quoted there. A quotation puts all
 its votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one.
-Neighbouring diagonals are merged into bands, and the span of each band is verified.
+Diagonals that one match could span are merged into bands, and the spans in each band are verified.
 """
 
 from collections.abc import Sequence
@@ -34,68 +34,101 @@ def _template_grams(
     return with_shingles(sized, "offset").select(*_TEMPLATE, "offset", "shingle", gram)
 
 
-def _bands(places: DataFrame, grams: DataFrame, max_drift: int) -> DataFrame:
-    """The votes (position, offset) of each run of neighbouring diagonals, in order."""
+def _runs(positions: Column) -> Column:
+    """(position, offset, words) of each unbroken quotation among the votes for a diagonal."""
+
+    def edges(step: int) -> Column:
+        return F.sort_array(F.array_except(positions, F.transform(positions, lambda at: at + step)))
+
+    def run(first: Column, last: Column) -> Column:
+        offset, words = first - F.col("diagonal"), last - first + F.col("size")
+        return F.struct(first.alias("position"), offset.alias("offset"), words.alias("words"))
+
+    return F.zip_with(edges(1), edges(-1), run)
+
+
+def _bands(places: DataFrame, grams: DataFrame) -> DataFrame:
+    """The `_runs` of each group of neighbouring diagonals, in order, if they have enough votes."""
     votes = join(places, grams, "shingle").where("context = gram")
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
     diagonals = votes.groupBy(*ROW_KEY, *_TEMPLATE, diagonal).agg(
-        F.collect_set(F.struct("position", "offset")).alias("votes")
+        F.collect_set("position").alias("votes")
     )
     in_order = Window.partitionBy(*ROW_KEY, *_TEMPLATE).orderBy("diagonal")
-    drift = F.least(F.lit(max_drift), F.col("length") * (1 - F.col("min_score")))
-    opens = F.col("diagonal") - F.lag("diagonal").over(in_order) > drift
-    opened = diagonals.withColumn("opens", opens)
+    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    # The best match across a drift is the whole template with as many words inserted.
+    opens = F.col("length") / (F.col("length") + drift) < F.col("min_score")
+    opened = diagonals.withColumns({"opens": opens, "runs": _runs(F.col("votes"))})
     numbered = opened.withColumn("band", F.count_if("opens").over(in_order))
-    return numbered.groupBy(*ROW_KEY, *_TEMPLATE, "band").agg(
-        F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes")
+    bands = numbered.groupBy(*ROW_KEY, *_TEMPLATE, "band").agg(
+        F.sum(F.size("votes")).alias("n_votes"),
+        F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
     )
+    return bands.where("n_votes * size / length >= min_score")
 
 
-def _alignment(votes: Column, size: Column) -> Column:
-    """(matched, end, template_end) after following the votes that advance in both texts."""
+def _best_span(first: Column) -> Column:
+    """(score, start, end) of the best chain of runs from `first` that advances in both texts."""
+    start, length = first["position"], F.col("length")
 
-    def state(matched: Column, end: Column, template_end: Column) -> Column:
+    def chain(run: Column, matched: Column) -> Column:
+        end, template_end = run["position"] + run["words"], run["offset"] + run["words"]
         parts = matched.alias("matched"), end.alias("end"), template_end.alias("template_end")
         return F.struct(*parts)
 
-    def advance(so_far: Column, vote: Column) -> Column:
-        end, template_end = vote["position"] + size, vote["offset"] + size
-        gain = F.least(size, end - so_far["end"], template_end - so_far["template_end"])
-        further = state(so_far["matched"] + gain, end, template_end)
-        return F.when(gain > 0, further).otherwise(so_far)
+    def advance(chains: Column, run: Column) -> Column:
+        def matched(so_far: Column) -> Column:
+            behind = so_far["end"] - run["position"], so_far["template_end"] - run["offset"]
+            gain = run["words"] - F.greatest(*behind, F.lit(0))
+            return F.when(gain > 0, so_far["matched"] + gain)
+
+        return F.array_append(chains, chain(run, F.array_max(F.transform(chains, matched))))
+
+    def is_in_reach(run: Column) -> Column:
+        distance = run["position"] - start
+        return (distance > 0) & (distance * F.col("min_score") < length)
 
-    return F.aggregate(votes, state(F.lit(0), F.lit(0), F.lit(0)), advance)
+    def span(found: Column) -> Column:
+        score = found["matched"] / F.greatest(length, found["end"] - start)
+        return F.struct(score.alias("score"), start.alias("start"), found["end"].alias("end"))
+
+    alone = F.array(chain(first, first["words"]))
+    chains = F.aggregate(F.filter("runs", is_in_reach), alone, advance)
+    return F.array_max(F.transform(chains, span))
 
 
 def _verified_spans(bands: DataFrame) -> DataFrame:
-    """The bands whose words, in order, make up enough of both the template and their span."""
-    has_enough_votes = F.size("votes") * F.col("size") / F.col("length") >= F.col("min_score")
-    aligned = bands.where(has_enough_votes).select(
-        *ROW_KEY,
-        *_TEMPLATE,
-        F.col("votes")[0]["position"].alias("start"),
-        F.inline(F.array(_alignment(F.col("votes"), F.col("size")))),
-    )
-    score = F.col("matched") / F.greatest("length", F.col("end") - F.col("start"))
-    return aligned.withColumn("score", score).where("score >= min_score")
+    """The spans whose words, in order, make up enough of both the template and the span.
+
+    A band may hold stray votes and several quotations. Of spans that overlap in it, the best stays.
+    """
+
+    def keep_apart(kept: Column, span: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["start"] < span["end"]) & (span["start"] < other["end"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, span))
+
+    spans = F.transform("runs", _best_span)
+    verified = F.filter(spans, lambda span: span["score"] >= F.col("min_score"))
+    none = F.array().cast("array<struct<score: double, start: int, end: int>>")
+    apart = F.aggregate(F.sort_array(verified, asc=False), none, keep_apart)
+    return bands.select(*ROW_KEY, *_TEMPLATE, F.inline(apart))
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    gram_words: int = 3,
-    max_drift: int = 8,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3
 ) -> DataFrame:
     """(doc_id, n_words, matches), with a (start, end, template, label, score) for every match.
 
     Matches are in the order of the text. They count words from 0, end excluded, and may overlap.
-    Case in A to Z and ASCII punctuation do not matter. A match survives up to `max_drift` words
-    inserted or dropped at one place, as long as its score reaches the template's `min_score`.
+    Case in A to Z and ASCII punctuation do not matter. A match survives any number of words
+    inserted or dropped, as long as its score reaches the template's `min_score`.
     A text without words has no matches, and neither has a template without words.
     """
     grams = materialize(_template_grams(docs.sparkSession, templates, gram_words))
     documents, places = find_shingles(docs, grams, margin=0)
-    spans = _verified_spans(_bands(places, grams, max_drift))
+    spans = _verified_spans(_bands(places, grams))
     match = F.struct("start", "end", "template", "label", "score")
     matches = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
     found = join(documents, matches, ROW_KEY, "left")

@@ -57,6 +57,27 @@ def test_edited_notices_match_and_scattered_wording_does_not(spark):
     }
 
 
+def test_only_the_score_limits_an_edit_and_stray_wording_does_no_harm(spark):
+    notice = next(notice for notice in NOTICES if notice.label == "mit")
+    words = plain_words(notice.text)
+    size = len(words)
+    # These damaged copies of the notice are made up for the test.
+    cases = [
+        (words[:29] + words[38:], [(0, size - 9, (size - 9) / size)]),
+        (words[:24] + words[44:], [(0, size - 20, (size - 20) / size)]),
+        (words[:24] + words[45:], []),
+        (words[:33] + ["filler"] * 28 + words[33:], [(0, size + 28, size / (size + 28))]),
+        (words[:33] + ["filler"] * 29 + words[33:], []),
+        (words[15:20] + words, [(5, 5 + size, 1.0)]),
+        (words + ["filler"] * 10 + words[-5:], [(0, size, 1.0)]),
+        (words[:50] + words[25:28] + words, [(0, 50, 50 / size), (53, 53 + size, 1.0)]),
+    ]
+    docs = docs_frame(spark, [(n, " ".join(text)) for n, (text, _) in enumerate(cases)])
+    scanned = sorted(scan_licenses(docs, [notice]).collect())
+    found = [[(m.start, m.end, m.score) for m in row.matches] for row in scanned]
+    assert found == [matches for _, matches in cases]
+
+
 def test_every_notice_finds_itself(spark):
     docs = docs_frame(spark, [(n, notice.text) for n, notice in enumerate(NOTICES)])
     for row in scan_licenses(docs).collect():
