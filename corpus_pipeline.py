@@ -29,8 +29,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one language of the corpus.
 
-    Languages are learned from the rows that have a `lang`. Texts that are null or have no letter
-    go, and so does everything if no row has a `lang`. Repeated rows are kept or dropped alike.
+    Languages are learned from the rows that have a `lang`. Texts that are null, have no letter or
+    fit none of the languages go, and so does everything if no row has a `lang`. Repeated rows are
+    kept or dropped alike.
     """
     return keep_languages(docs.select(COLUMNS), learn_languages(docs))
 

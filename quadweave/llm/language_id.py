@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadweave.llm.arrays import segment_sums
+from quadweave.llm.arrays import offsets_of, ranges, segment_sums
 from quadweave.llm.documents import doc_id, text
 from quadweave.llm.tasks import Batches, map_batches
 from quadweave.llm.texts import Letters, as_strings, text_slices
@@ -18,16 +18,23 @@ from quadweave.plans.frames import spread
 UNDETERMINED = "und"
 GRAM_SIZES = (1, 2, 3, 4)
 MAX_MODEL_CELLS = 1 << 25
+PASSAGE_LETTERS = 200
+FORGIVEN_LETTERS = 10
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The log prior of each language, and its log probability of each hash bucket."""
+    """The log prior of each language, and its log probability of each hash bucket.
+
+    `least_fits` is the mean log probability of a language's training n-grams, less their standard
+    deviation.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     hash_bits: int
+    least_fits: np.ndarray
 
     def posteriors(self, texts: list[str]) -> np.ndarray:
         """Texts by languages: the product of their sparse n-gram counts with the matrix.
@@ -44,6 +51,31 @@ class LanguageProfiles:
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def fits(self, texts: list[str]) -> np.ndarray:
+        """Whether the n-grams of each text reach `least_fits` on average.
+
+        A posterior only compares the learned languages, and is near 1 for long junk as well. Each
+        passage is held against the language that suits it best, so a text may mix them. Short texts
+        survive a name or a code, because `FORGIVEN_LETTERS` may be entirely unknown.
+        """
+        letters, spare = Letters(texts), 1 << self.hash_bits
+        counts = -(-np.diff(letters.offsets) // PASSAGE_LETTERS)
+        starts = np.repeat(letters.offsets[:-1], counts) + PASSAGE_LETTERS * ranges(0, counts)
+        passages = np.append(starts, letters.offsets[-1])
+        surplus = np.zeros((len(self.languages), len(starts)))
+        for buckets in letters.grams(GRAM_SIZES, self.hash_bits):
+            surplus -= np.outer(self.least_fits, segment_sums(buckets != spare, passages))
+            for language, weights in enumerate(self.log_probabilities):
+                surplus[language] += segment_sums(weights.take(buckets), passages)
+        unknown_cost = np.max(self.least_fits - self.log_probabilities.min(axis=1), initial=0)
+        forgiven = FORGIVEN_LETTERS * len(GRAM_SIZES) * unknown_cost
+        return segment_sums(surplus.max(axis=0), offsets_of(counts)) >= -forgiven
+
+
+def _least_fit(log_probabilities: np.ndarray, counts: np.ndarray) -> float:
+    mean = np.average(log_probabilities, weights=counts)
+    return mean - np.sqrt(np.average((log_probabilities - mean) ** 2, weights=counts))
+
 
 def learn_languages(
     docs: DataFrame, hash_bits: int = 17, smoothing: float = 0.1
@@ -70,11 +102,17 @@ def learn_languages(
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[:, :-1] = np.log(grams / grams.sum(axis=1, keepdims=True))
     log_priors = np.log(documents / documents.sum())
-    return LanguageProfiles(languages, log_priors, log_probabilities, hash_bits)
+    least_fits = np.array(list(map(_least_fit, log_probabilities[:, :-1], counts[:, :-1])))
+    return LanguageProfiles(languages, log_priors, log_probabilities, hash_bits, least_fits)
 
 
-def _with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """(others, text, lang_pred, score), where the struct `others` has the remaining columns."""
+def _with_language(
+    docs: DataFrame, profiles: LanguageProfiles, must_fit: bool = False
+) -> DataFrame:
+    """(others, text, lang_pred, score), where the struct `others` has the remaining columns.
+
+    With `must_fit`, a text that fits no learned language is undetermined.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def predict(batches: Batches) -> Batches:
@@ -83,7 +121,10 @@ def _with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
         for batch in text_slices(batches):
             chances = np.zeros((len(batch), len(names)))
             if model.languages:
-                chances[:, 1:] = model.posteriors(as_strings(batch["text"]))
+                texts = as_strings(batch["text"])
+                chances[:, 1:] = model.posteriors(texts)
+                if must_fit:
+                    chances *= model.fits(texts)[:, None]
             chances *= batch["has_letter"].to_numpy(zero_copy_only=False)[:, None]
             named = batch.select(["others", "text"])
             named = named.append_column("lang_pred", names.take(chances.argmax(axis=1)))
@@ -113,9 +154,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows of `docs` whose text is in one of `languages`, by default any that was learned.
 
-    Undetermined texts go, and those whose language is less likely than `min_score`.
+    Undetermined texts go, and those whose language is less likely than `min_score`. So do texts
+    that are far less likely than the training texts, such as junk and unlearned languages.
     """
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
     is_wanted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
-    kept = _with_language(docs, profiles).where(is_wanted).select("others.*", "text")
+    named = _with_language(docs, profiles, must_fit=True)
+    kept = named.where(is_wanted).select("others.*", "text")
     return kept.to(docs.withColumn("text", text()).schema)

@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy and odd rows."""
 
 import random
+import string
 
 import pytest
 
@@ -46,6 +47,19 @@ def test_only_wanted_languages_are_kept_with_all_columns(spark, profiles):
     assert bag(kept) == bag(docs.where("lang IN ('east', 'south')"))
 
 
+def test_junk_and_unlearned_languages_go_and_clean_texts_stay(spark):
+    generator = random.Random(5)
+    training = [row for row in labelled_rows(1, 300) if row[2] != "south"]
+    clean = [text for _, text, lang in labelled_rows(4, 200) if lang != "south"]
+    clean += [f"{prose(generator, 300)} {prose(generator, 300, 'east')}", "skul Zaqiwa holek"]
+    # The letter junk is made up for the test.
+    junk = ["".join(generator.choices(f"{string.ascii_lowercase}    ", k=n)) for n in (60, 3000)]
+    foreign = [prose(generator, n, "south") for n in (10, 500)]
+    docs = docs_frame(spark, list(enumerate(clean + junk + foreign)))
+    kept = keep_languages(docs, learn_languages(docs_frame(spark, training, SCHEMA)))
+    assert bag(kept.select("doc_id", "text")) == bag(enumerate(clean))
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     docs = docs_frame(spark, [(1, "same", "b"), (2, "same", "a")], SCHEMA)
     found = identify_languages(docs, learn_languages(docs))
