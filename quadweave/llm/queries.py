@@ -14,8 +14,9 @@ from quadweave.llm.quality import learn_quality, score_quality
 from quadweave.llm.simhash import find_near_duplicates
 from quadweave.llm.substrings import remove_repeats
 from quadweave.llm.tokenization import encode_texts
-from quadweave.llm.top_k import quantised, top_k
+from quadweave.llm.top_k import top_k
 from quadweave.llm.toxicity import learn_toxicity, score_toxicity
+from quadweave.llm.vectors import quantised
 from quadweave.sources.tables import read_table
 
 

@@ -8,41 +8,29 @@ k-th result. Results carry over to the task's next shard, where they end the sea
 """
 
 import functools
-import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import from_lists, owners_of, ranges
 from quadweave.llm.tasks import Batches, map_batches
+from quadweave.llm.vectors import (
+    VALUES_PER_BLOCK,
+    VALUES_PER_SHARD,
+    as_longs,
+    as_matrix,
+    broadcast_blocks,
+    shards,
+)
 from quadweave.plans.frames import spread
-from quadweave.plans.ordering import with_place
-from quadweave.plans.scratch import GrowingTable, materialize, measure, releasing_shuffles
-
-VALUES_PER_SHARD = 1 << 20
-VALUES_PER_BLOCK = 1 << 21
+from quadweave.plans.scratch import GrowingTable, materialize, releasing_shuffles
 
 # The ids and the scores that a query has found so far, best first.
 Results = tuple[np.ndarray, np.ndarray]
 
 _NOTHING: Results = np.zeros(0, np.int64), np.zeros(0, np.int64)
-_LONG = np.iinfo(np.int64)
-_EXACT_IN_DOUBLES = 2.0**53
-
-
-def quantised(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of each component as a double; null if one is null or not finite."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        nearest = F.rint(scaled)
-        return F.when(nearest > scaled, nearest - 1).otherwise(nearest)
-
-    components = F.transform(vector, whole)
-    return F.when(F.forall(components, lambda x: F.abs(x) < math.inf), components)
 
 
 class SortedLists:
@@ -70,7 +58,7 @@ class SortedLists:
             self.scored += len(fresh)
 
             ids = np.concatenate([ids, self._ids[fresh]])
-            scores = np.concatenate([scores, _as_longs(self._vectors.take(fresh, axis=0) @ query)])
+            scores = np.concatenate([scores, as_longs(self._vectors.take(fresh, axis=0) @ query)])
             if len(scores) > k:
                 contends = scores >= np.partition(scores, -k)[-k]
                 ids, scores = ids[contends], scores[contends]
@@ -78,50 +66,21 @@ class SortedLists:
             ids, scores = ids[best], scores[best]
 
             frontier = self._vectors[self._lists[lists, depth - 1], dimensions]
-            threshold = _as_longs(frontier[None] @ query[dimensions])[0]
+            threshold = as_longs(frontier[None] @ query[dimensions])[0]
             # An unseen vector that only equals the k-th score could still have a smaller id.
             if len(scores) == k and threshold < scores[-1]:
                 break
         return ids, scores
 
 
-def _as_longs(scores: np.ndarray) -> np.ndarray:
-    bounded = np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
-    return bounded.astype(np.int64)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors padded with zeros: as doubles if their products are exact so, else as Python ints."""
-    values, offsets = from_lists(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[owners_of(offsets), ranges(0, lengths)] = values
-    if np.abs(values).max(initial=0) < math.sqrt(_EXACT_IN_DOUBLES / max(lengths.max(), 1)):
-        return matrix
-    return np.frompyfunc(int, 1, 1)(matrix)
-
-
-def _shards(batches: Batches, values_per_shard: int) -> Batches:
-    """Join batches until they hold `values_per_shard` ids and components."""
-    waiting, values = [], 0
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        values += len(batch) + len(batch["vector"].flatten())
-        if values >= values_per_shard:
-            yield pa.concat_batches(waiting)
-            waiting, values = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _search(block: Broadcast, k: int, values_per_shard: int, batches: Batches) -> Batches:
     """The `k` best (query_id, vec_id, score) among a task's candidates, for a block of queries."""
     asking, queries = block.value["vec_id"].to_numpy(), block.value["vector"].combine_chunks()
     if not len(asking):
         return
     found = [_NOTHING] * len(asking)
-    for rows in _shards(batches, values_per_shard):
-        vectors = _matrix(pa.concat_arrays([queries.cast(rows["vector"].type), rows["vector"]]))
+    for rows in shards(batches, values_per_shard):
+        vectors = as_matrix(pa.concat_arrays([queries.cast(rows["vector"].type), rows["vector"]]))
         shard = SortedLists(rows["vec_id"].to_numpy(), vectors[len(asking) :])
         found = [
             shard.search(query, k, own_id, so_far)
@@ -161,14 +120,9 @@ def top_k(
     query. Neither that bound nor `values_per_shard` changes the result.
     """
     spark, candidates = queries.sparkSession, spread(materialize(_usable(candidates)))
-    sized = _usable(queries).withColumn("values", F.size("vector") + 1 + k)
-    queries, seen = measure(with_place(sized, ["vec_id"], "values"), values=F.max("place"))
     results, schema = GrowingTable(), "query_id bigint, vec_id bigint, score bigint"
-    for done in range(0, seen["values"] or 1, values_per_block):
-        due = queries.where(F.col("place").between(done + 1, done + values_per_block))
-        block = spark.sparkContext.broadcast(due.select("vec_id", "vector").toArrow())
+    for block in broadcast_blocks(_usable(queries), k, values_per_block):
         search = functools.partial(_search, block, k, values_per_shard)
         with releasing_shuffles(spark):
             results.add(_ranked(map_batches(candidates, search, schema), k))
-        block.destroy()
     return results.read()

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quadweave.llm.top_k import SortedLists, quantised, top_k
+from quadweave.llm.top_k import SortedLists, top_k
+from quadweave.llm.vectors import quantised
 from tests.llm.corpora import docs_frame
 from tests.support.rows import bag
 
