@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from quadweave.llm.decontamination import find_contamination
 from quadweave.llm.documents import in_fold
+from quadweave.llm.hard_negatives import mine_hard_negatives
 from quadweave.llm.language_id import identify_languages, learn_languages
 from quadweave.llm.language_model import train_language_model
 from quadweave.llm.license_templates import KEY_PHRASES
 from quadweave.llm.licenses import scan_licenses
 from quadweave.llm.likelihood import score_texts
+from quadweave.llm.mixing import mix_sources
+from quadweave.llm.periodic_runs import collapse_runs
 from quadweave.llm.quality import learn_quality, score_quality
 from quadweave.llm.simhash import find_near_duplicates
 from quadweave.llm.substrings import remove_repeats
@@ -17,8 +20,13 @@ from quadweave.llm.tokenization import encode_texts
 from quadweave.llm.top_k import top_k
 from quadweave.llm.toxicity import learn_toxicity, score_toxicity
 from quadweave.llm.vectors import quantised
+from quadweave.plans.ordering import with_place
 from quadweave.sources.tables import read_table
 
+# Weights at the start, the middle and the end of training, which the sources get in turn. The first
+# fades, the second peaks and the third sets in late; over the whole run they weigh 5, 2 and 1.
+CURRICULUM = [[7.0, 5.0, 3.0], [1.0, 3.0, 1.0], [0.0, 0.5, 3.0]]
+
 
 def _is_held_out() -> Column:
     """The third of the documents whose labels no classifier sees."""
@@ -35,6 +43,12 @@ def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", _is_held_out(), "score", predicted)
 
 
+def _words_digest() -> Column:
+    """The SHA-256 of the words of `text`, joined by single spaces."""
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
+    return F.sha2(F.trim(spaced), 256)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the default SentencePiece model, and decode it as a check."""
     encoded = encode_texts(read_table(spark, folder, "documents"))
@@ -119,9 +133,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated passage, and a digest of the others."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest)
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +141,44 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = identify_languages(docs, learn_languages(docs.where(~_is_held_out())))
     return found.select("doc_id", _is_held_out(), "lang_pred", "score")
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth of (vec_id, embedding, label), its positives and their hard negatives."""
+    vector = quantised(F.col("embedding"), 256).alias("vector")
+    vectors = embeddings.select("vec_id", "label", vector)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a curriculum of one and a half epochs takes, and from where on."""
+    docs = read_table(spark, folder, "documents")
+    sources = with_place(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    turn = ((F.col("place") - 1) % len(CURRICULUM)).cast("int")
+    schedules = sources.withColumn("schedule", F.get(F.lit(CURRICULUM), turn))
+    return mix_sources(docs, schedules, corpus_epochs=1.5, max_epochs=2).documents.drop("source")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repetitive, and digests of the rest."""
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        is_better = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(is_better, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    top = F.aggregate("runs", F.get("runs", 0), more_repetitive)
+    return (
+        collapse_runs(docs)
+        .withColumn("top", top)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "top.*",
+            F.expr("1000 * top.length DIV top.period AS exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            _words_digest().alias("collapsed_sha256"),
+        )
+    )
