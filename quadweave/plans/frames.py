@@ -45,12 +45,12 @@ def tasks_for(spark: SparkSession, workload: float) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal out the rows of a few small files to all cores, ahead of work that is costly per row.
+    """Deal out the rows of a small input to all cores, ahead of work that is costly per row.
 
-    Large files are left alone, since Spark splits them itself.
+    A large input, or one whose size Spark does not know, keeps its partitions.
     """
     cores, files = frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles())
-    if files >= cores or (files and _planned_bytes(frame) > cores * _BYTES_PER_SPLIT):
+    if files >= cores or _planned_bytes(frame) > cores * _BYTES_PER_SPLIT:
         return frame
     return frame.repartition(cores)
 
