@@ -70,25 +70,3 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow column of lists. A null list is empty."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().to_numpy(), offsets_of(lengths)
-
-
-def pack(keys: np.ndarray, *others: np.ndarray) -> bytes:
-    """Compress columns of longs, best if `keys` are sorted. Bytes of like weight go together."""
-    columns = np.array([np.diff(keys, prepend=0), *others], "<i8")
-    planes = columns.view(np.uint8).reshape(len(columns), len(keys), 8).transpose(0, 2, 1)
-    used = np.bitwise_or.reduce(columns, axis=1).astype("<i8")
-    content = planes[used.view(np.uint8).reshape(-1, 8) > 0].tobytes()
-    header = np.array([*columns.shape, *used], "<i8").tobytes()
-    return header + pa.compress(content, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The columns that `pack` was given, as the rows of a matrix."""
-    count, length = np.frombuffer(packed, "<i8", 2).tolist()
-    used = np.argwhere(np.frombuffer(packed, np.uint8, 8 * count, 16).reshape(-1, 8))
-    content = pa.decompress(packed[16 + 8 * count :], len(used) * length, "zstd", asbytes=True)
-    planes = np.frombuffer(content, np.uint8).reshape(len(used), length)
-    columns = np.zeros((count, length), "<i8")
-    columns.view(np.uint8).reshape(count, length, 8)[used[:, 0], :, used[:, 1]] = planes
-    columns[0] = np.cumsum(columns[0])
-    return columns

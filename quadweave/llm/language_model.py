@@ -1,7 +1,7 @@
 """A trigram language model that is estimated from a whole corpus and kept in Elias-Fano tries.
 
-Every word has an id of its own from `vocabulary`. The unigram level has the exact count of every
-word, with additive smoothing. The higher levels have the exact counts of pairs and triples of ids.
+The unigram level has the exact count of every word, with additive smoothing. The higher levels have
+the exact counts of pairs and triples of words.
 
 They are smoothed by interpolated absolute discounting. With `spare` the count that a context has
 left after keeping all but `DISCOUNT` of each continuation, and backoff = spare / count:
@@ -12,12 +12,15 @@ The discount is below 1, so every n-gram is stored, even one that is seen once.
 backoffs are collapsed into one quantised gain per n-gram (Heafield et al. 2012). The log
 probability of a text is then the sum, over its tokens, of the unigram's probability and backoff,
 and of the gain of the longest stored n-gram that ends there.
+
+N-grams are shuffled twice: by their first words to be counted, and by their last to be stored. All
+that start, or end, with the same rare word meet in one place, so its counts are at hand there.
 """
 
-import itertools
+import functools
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,184 +29,203 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.files import Folder
-from quadweave.llm.arrays import owners_of, pack, run_offsets, segment_sums, unpack
+from quadweave.llm.arrays import owners_of, run_offsets, segment_sums
+from quadweave.llm.documents import texts_of
+from quadweave.llm.elias_fano import PackedInts
 from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, Level, path_order, write_trie
+from quadweave.llm.parcels import (
+    FAN_OUT,
+    PARCELS,
+    RECORDS_PER_TALLY,
+    WIDE,
+    Route,
+    as_parcels,
+    gathered,
+    opened,
+)
 from quadweave.llm.tasks import Batches, map_batches, map_groups
 from quadweave.llm.vocabulary import (
     END,
     FREQUENT_WORDS,
-    TOKENS_PER_TALLY,
+    Numbering,
     Vocabulary,
-    WordTable,
-    gathered,
     learn_vocabulary,
-    number_texts,
-    token_ids,
+    token_tallies,
 )
 from quadweave.plans.frames import tasks_for, union_all
-from quadweave.plans.scratch import LoopState, measure, new_step, releasing_shuffles, scratch_scope
+from quadweave.plans.scratch import measure, new_step, releasing_shuffles, scratch_scope
 
 SMOOTHING = 0.1
 DISCOUNT = 0.75
 STEPS_PER_DECADE = 128
-NGRAMS_PER_SHARD = 500_000
+TOKENS_PER_SHARD = 1_000_000
 
-_SHARDING_PRIME = 1_000_000_007
-_PACKED = "part bigint, size bigint, packed binary"
-_NGRAM_COLUMNS = 5
-# The part that holds the repeats of words, and no n-grams.
-_REPEATS = -1
+# Shards are built in so many goes, and the n-grams of each are removed before the next.
+_WAVES = 3
+# The wave that holds no n-grams, but partial counts of what follows the frequent words.
+_FOLLOWERS = _WAVES
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each path, by its first two ids."""
-    return pairs % _SHARDING_PRIME % shards
+def shard_of(paths: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each path of codes: by its first if that is rare, and else by its first two."""
+    first, second = paths[0].view(np.uint64), paths[1].view(np.uint64)
+    hashed = (first * _MULTIPLIER + second * (paths[0] < WIDE)) * _MULTIPLIER
+    return ((hashed >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
-def trigram_paths(ids: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """(pairs, thirds) of each token and the next two (`step` 1), or the two before it (`step` -1).
+def shard_location(folder: str, shard: int) -> str:
+    """Where a model keeps one of its tries."""
+    return f"{folder}/trie-{shard}.arrow"
 
-    An end token also serves as the start of the following text, and the last as that of the first.
-    """
-    return ids << ID_BITS | np.roll(ids, -step), np.roll(ids, -2 * step)
 
+def word_backoffs(counts: np.ndarray, followers: np.ndarray) -> np.ndarray:
+    """The backoff of each word as a context, which is 1 for an unknown one."""
+    return np.where(counts > 0, DISCOUNT * followers / np.maximum(counts, 1), 1)
 
-def by_home(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each number that occurs in `homes`, with its positions in order."""
-    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
-    for begin, end in itertools.pairwise(run_offsets(homes[order])):
-        yield int(homes[order[begin]]), order[begin:end]
 
+class RareWords(NamedTuple):
+    """The rare words of a shard, each with its count and the number of words that follow it."""
 
-def word_backoffs(counts: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """The backoff of each word as a context, which is 1 for an unknown one."""
-    return np.where(counts > 0, DISCOUNT * (counts - repeats) / np.maximum(counts, 1), 1)
+    numbering: Numbering
+    counts: PackedInts
+    followers: PackedInts
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A `vocabulary` whose words have a column `repeats`, and a folder of trie shards.
+class Shard(NamedTuple):
+    """A trie of n-grams from their last token backwards. Its first level only leads on."""
 
-    The repeats of a word are its count less the number of different words that follow it. Those of
-    the frequent words are also broadcast. The tries hold n-grams from their last token backwards.
-    `unigram_mass` is the smoothed number of tokens, which includes one unknown word.
-    """
+    rare: RareWords
+    words: Level
+    bigrams: Level
+    trigrams: Level
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """A vocabulary, and by code how many different words follow each of its frequent ones."""
 
     vocabulary: Vocabulary
-    repeats: Broadcast
-    train_tokens: int
-    unigram_mass: float
-    folder: str
-    shards: int
-    trie_bytes: int
+    followers: Broadcast
 
+    @property
+    def mass(self) -> float:
+        """The smoothed number of tokens, which includes one unknown word."""
+        return self.vocabulary.tokens + SMOOTHING * (self.vocabulary.size + 1)
 
-def shard_location(folder: str, shard: int) -> str:
-    """Where a model keeps one of its tries."""
-    return f"{folder}/trie-{shard}.arrow"
+    def of(self, ids: np.ndarray, rare: RareWords) -> tuple[np.ndarray, np.ndarray]:
+        """The count and the followers of each word of a shard; 0 for an unknown one."""
+        at = np.flatnonzero(ids >= FREQUENT_WORDS)
+        counts = self.vocabulary.table.value.counts.take(ids, mode="clip")
+        followers = self.followers.value.take(ids, mode="clip")
+        counts[at] = rare.counts.at(ids[at] - FREQUENT_WORDS)
+        followers[at] = rare.followers.at(ids[at] - FREQUENT_WORDS)
+        return counts, followers
 
 
-def _packed_rows(homes, columns) -> pa.RecordBatch:
-    """A row of `_PACKED` for each (part, positions)."""
-    rows = [
-        {"part": part, "size": len(at), "packed": pack(*(column[at] for column in columns))}
-        for part, at in homes
-    ]
-    schema = pa.schema({"part": pa.int64(), "size": pa.int64(), "packed": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent words, and a folder of `shards` files that hold everything else."""
 
+    unigrams: Unigrams
+    folder: str
+    shards: int
+    trie_bytes: int
 
-def _unpacked(batches: Batches) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield from map(unpack, batch["packed"].drop_null().to_pylist())
+    @property
+    def train_tokens(self) -> int:
+        """The number of tokens that the model has seen."""
+        return self.unigrams.vocabulary.tokens
 
 
-def _merged(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The distinct paths in order, with their total counts."""
+def _merged(paths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """(first, second, third, count) records of the distinct paths, in order."""
+    numbering, (firsts, seconds, thirds) = Numbering.of(paths)
+    pairs = firsts << ID_BITS | seconds
     order = path_order(pairs, thirds)
     pairs, thirds = pairs[order], thirds[order]
     starts = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(thirds, prepend=-1))
-    return np.array([pairs[starts], thirds[starts], np.add.reduceat(counts[order], starts)])
+    pairs = pairs[starts]
+    paths = map(numbering.codes_of, (pairs >> ID_BITS, pairs & ID_MASK, thirds[starts]))
+    return np.array([*paths, np.add.reduceat(counts[order], starts)])
 
 
-def _count_trigrams(texts: DataFrame, parts: int, frequent: int) -> DataFrame:
-    """Packed partial counts, dealt by the first two tokens of each trigram.
-
-    All that start with the same rare word go to one part, which thus sees all that follows it.
-    """
+def _count_trigrams(table: Broadcast, route: Route, batches: Batches) -> Batches:
+    """Each token with the next two. An end token also serves as the start of another text."""
+    for tokens in token_tallies(batches):
+        codes = table.value.codes_of(tokens)
+        paths = np.array([np.roll(codes, -ahead) for ahead in range(3)])
+        paths[2, paths[1] == END] = END
+        yield route.send(_merged(paths, np.broadcast_to(1, len(codes))))
 
-    def count(batches: Batches) -> Batches:
-        for ids in gathered(token_ids(batch)[0] for batch in batches):
-            counted = _merged(*trigram_paths(ids, 1), np.ones_like(ids))
-            firsts = counted[0] >> ID_BITS
-            homes = shard_of(np.where(firsts < frequent, counted[0], firsts), parts)
-            yield _packed_rows(by_home(homes), counted)
 
-    return map_batches(texts.select("ids", "rare"), count, _PACKED)
+def _ngrams(route: Route, batches: Batches) -> Batches:
+    """Add up the trigrams of a part, and send on what they imply, with the paths turned round.
 
-
-def _added_up(batches: Batches) -> np.ndarray:
-    """The sorted paths of a part with their total counts, in memory for the distinct ones only."""
-    parts, waiting = [], 0
-    for counted in _unpacked(batches):
-        parts.append(counted)
-        waiting += counted.shape[1]
-        if waiting >= TOKENS_PER_TALLY:
-            parts, waiting = [_merged(*np.hstack(parts))], 0
-    return _merged(*np.hstack(parts))
-
-
-def _ngrams(batches: Batches, parts: int) -> Batches:
-    """The n-grams of a part, turned to run backwards and dealt anew, and the repeats of its words.
-
-    An n-gram has its last two ids as a pair, the id before them or -1, its count, the number of
-    different words that follow its first two, and the repeats of its first word within this part.
+    A record is (last, middle, first, order, count, followers). The followers are the different
+    words after its first two, or after its only one. The record of a rare word goes to its own
+    shard, and to each that has it as a context.
     """
-    pairs, thirds, counts = _added_up(batches)
-    runs = run_offsets(pairs)
-    contexts, context_counts = pairs[runs[:-1]], segment_sums(counts, runs, np.int64)
-    firsts, seconds, followers = contexts >> ID_BITS, contexts & ID_MASK, np.diff(runs)
-    words = run_offsets(firsts)
-    repeats = segment_sums(context_counts - 1, words, np.int64)
-    yield _packed_rows([(_REPEATS, np.flatnonzero(repeats))], (firsts[words[:-1]], repeats))
-
-    def rows(stored: np.ndarray, *columns) -> pa.RecordBatch:
-        stored = stored[np.argsort(columns[0][stored])]
-        homes = by_home(shard_of(columns[0][stored], parts))
-        return _packed_rows([(n, stored[at]) for n, at in homes], np.broadcast_arrays(*columns))
-
-    parents, middles = owners_of(runs), pairs & ID_MASK
-    trigrams = np.flatnonzero(middles != END)
-    turned = thirds << ID_BITS | middles
-    yield rows(trigrams, turned, firsts[parents], counts, followers[parents], 0)
-    bigrams = np.arange(len(contexts))
-    repeats = np.repeat(repeats, np.diff(words))
-    yield rows(bigrams, seconds << ID_BITS | firsts, -1, context_counts, followers, repeats)
-
-
-def _word_repeats(ngrams: DataFrame) -> DataFrame:
-    """(id, repeats) for the words that have any."""
-
+    counted = np.zeros((4, 0), np.int64)
+    for records in gathered(opened(batches)):
+        counted = np.hstack([counted, records])
+        counted = _merged(counted[:3], counted[3])
+    firsts, seconds, thirds, counts = counted
+    starts = np.flatnonzero(np.diff(counted[:2], prepend=-1).any(axis=0))
+    pairs, followers = counted[:2, starts], np.diff(starts, append=len(counts))
+    pair_counts, by_word = np.add.reduceat(counts, starts), run_offsets(pairs[0])
+    words = pairs[0, by_word[:-1]]
+    of_words = np.array([segment_sums(pair_counts, by_word, np.int64), np.diff(by_word)])
+
+    def sent(is_wanted: np.ndarray | slice, *fields) -> pa.RecordBatch:
+        return route.send(np.array([field[is_wanted] for field in np.broadcast_arrays(*fields)]))
+
+    yield sent(seconds != END, thirds, seconds, firsts, 3, counts, np.repeat(followers, followers))
+    yield sent(slice(None), *pairs[::-1], END, 2, pair_counts, followers)
+    yield sent(pairs[0] >= WIDE, *pairs[::-1], END, 1, *of_words[:, owners_of(by_word)])
+    yield sent(words >= WIDE, words, END, END, 0, *of_words)
+    frequent = np.array([words, of_words[1]])[:, words < WIDE]
+    yield as_parcels(frequent, np.full(frequent.shape[1], route.parts))
+
+
+def _frequent_followers(parcels: DataFrame, frequent: int) -> np.ndarray:
     def read(batches: Batches) -> Batches:
-        for ids, repeats in _unpacked(batches):
-            yield pa.record_batch({"id": ids.astype(np.int32), "repeats": repeats})
-
-    partial = map_batches(ngrams.where(F.col("part") == _REPEATS), read, "id int, repeats bigint")
-    return partial.groupBy("id").agg(F.sum("repeats").alias("repeats"))
-
-
-def _build_trie(ngrams: np.ndarray, table: WordTable, frequent_repeats: np.ndarray, mass: float):
-    """The levels of one shard. Its first level only leads to the bigrams."""
-    ngrams = ngrams.take(path_order(*ngrams[:2]), axis=1)
-    is_bigram = ngrams[1] < 0
-    pairs, _, counts, followers, repeats = ngrams.compress(is_bigram, axis=1)
-    _, firsts, trigram_counts, context_followers, _ = ngrams.compress(~is_bigram, axis=1)
-    lasts, middles = pairs >> ID_BITS, pairs & ID_MASK
-    parents = (np.cumsum(is_bigram) - 1)[~is_bigram]
-
-    is_frequent, totals = middles < len(frequent_repeats), table.counts_of(middles)
-    repeats = np.where(is_frequent, frequent_repeats.take(middles, mode="clip"), repeats)
-    backed_off = word_backoffs(totals, repeats) * (table.counts_of(lasts) + SMOOTHING) / mass
+        totals = np.zeros(frequent, np.int64)
+        for codes, followers in opened(batches):
+            totals[codes] += followers
+        yield pa.record_batch({"code": np.flatnonzero(totals), "followers": totals[totals > 0]})
+
+    partial = map_batches(parcels, read, "code bigint, followers bigint")
+    summed = partial.groupBy("code").agg(F.sum("followers").alias("followers")).toArrow()
+    by_code = np.zeros(frequent, np.int64)
+    by_code[summed["code"].to_numpy()] = summed["followers"].to_numpy()
+    return by_code
+
+
+def _rare_words(records: np.ndarray, numbering: Numbering) -> RareWords:
+    """From the records of order 0, which are about their last word, and 1, about their middle."""
+    lasts, middles, _, orders, *figures = records
+    by_rank = np.zeros((2, len(numbering.rare) + 1), np.int64)
+    by_rank[:, np.where(orders == 0, lasts, middles) - FREQUENT_WORDS] = figures
+    return RareWords(numbering, *map(PackedInts.build, by_rank))
+
+
+def _build_shard(records: np.ndarray, unigrams: Unigrams) -> Shard:
+    numbering, records[:3] = Numbering.of(records[:3])
+    rare = _rare_words(records.compress(records[3] < 2, axis=1), numbering)
+
+    def in_order(order: int) -> list[np.ndarray]:
+        at = np.flatnonzero(records[3] == order)
+        pairs = records[0, at] << ID_BITS | records[1, at]
+        by_path = path_order(pairs, records[2, at]) if order == 3 else np.argsort(pairs)
+        return [pairs[by_path], *(records[field].take(at[by_path]) for field in (2, 4, 5))]
+
+    pairs, _, counts, followers = in_order(2)
+    trigram_pairs, firsts, trigram_counts, context_followers = in_order(3)
+    lasts, parents = pairs >> ID_BITS, np.searchsorted(pairs, trigram_pairs)
+    totals, word_followers = unigrams.of(pairs & ID_MASK, rare)
+    alone = (unigrams.of(lasts, rare)[0] + SMOOTHING) / unigrams.mass
+    backed_off = word_backoffs(totals, word_followers) * alone
     own_backoffs = np.where(lasts == END, 1, DISCOUNT * followers / counts)
     chances, scales = (counts - DISCOUNT) / totals + backed_off, own_backoffs / backed_off
     excess = (trigram_counts - DISCOUNT) / (DISCOUNT * context_followers)
@@ -212,67 +234,63 @@ def _build_trie(ngrams: np.ndarray, table: WordTable, frequent_repeats: np.ndarr
         return np.rint(np.log10(gains) * STEPS_PER_DECADE).astype(np.int64)
 
     words, gains = lasts[run_offsets(lasts)[:-1]], (chances[parents] + excess) * scales[parents]
-    return [
+    return Shard(
+        rare,
         Level.build(np.zeros(1, np.int64), words, np.zeros_like(words)),
         Level.build(words, pairs, steps(chances * scales)),
         Level.build(np.arange(len(pairs)), parents << ID_BITS | firsts, steps(gains)),
-    ]
+    )
 
 
-def _write_tries(ngrams: DataFrame, build, folder: str, parts: int, shards: int) -> int:
-    """Build and write the shards of each part, and return their total size."""
+def _write_wave(ngrams: DataFrame, wave: int, route: Route, unigrams: Unigrams, folder: str) -> int:
+    """Build and write the shards of one wave, and return their total size."""
 
     def write(batches: Batches) -> Batches:
         batches = list(batches)
-        rows = np.hstack([np.zeros((_NGRAM_COLUMNS, 0), np.int64), *_unpacked(batches)])
-        homes = shard_of(rows[0], shards)
-        for shard in range(batches[0]["part"][0].as_py(), shards, parts):
-            levels = build(rows.compress(homes == shard, axis=1))
-            yield pa.record_batch({"size": [write_trie(levels, shard_location(folder, shard))]})
+        shard = _build_shard(np.hstack([np.zeros((6, 0), np.int64), *opened(batches)]), unigrams)
+        location = shard_location(folder, batches[0]["part"][0].as_py())
+        yield pa.record_batch({"size": [write_trie([shard], location)]})
 
     # A row without an n-gram makes sure that an empty shard gets its file as well.
-    every_part = ngrams.sparkSession.range(parts, numPartitions=1).toDF("part")
-    dealt = union_all(ngrams.where(F.col("part") != _REPEATS), every_part)
-    _, seen = measure(map_groups(dealt, ["part"], write, "size bigint"), size=F.sum("size"))
-    return seen["size"]
-
-
-def _estimate(docs: DataFrame, vocabulary: Vocabulary, ngrams_per_shard: int) -> LanguageModel:
-    spark, table, tokens = docs.sparkSession, vocabulary.table, vocabulary.tokens
-    mass = tokens + SMOOTHING * (vocabulary.size + 1)
-    parts = tasks_for(spark, 2 * tokens / TOKENS_PER_TALLY)
-    # The tries and the repeats outlive the table of n-grams that they are made from.
-    folder, lasting = Folder(spark, new_step(spark)).location, LoopState(spark)
-    with scratch_scope(spark):
-        counts = _count_trigrams(number_texts(docs, vocabulary), parts, vocabulary.frequent)
-        turned = map_groups(counts, ["part"], lambda batches: _ngrams(batches, parts), _PACKED)
-        stored = F.sum(F.when(F.col("part") != _REPEATS, F.col("size")))
-        ngrams, seen = measure(turned, stored=stored)
-
-        repeats, _ = lasting.save(_word_repeats(ngrams))
-        leading = repeats.where(F.col("id") < vocabulary.frequent).toArrow()
-        by_id = np.zeros(vocabulary.frequent, np.int64)
-        by_id[leading["id"].to_numpy()] = leading["repeats"].to_numpy()
-        shared = spark.sparkContext.broadcast(by_id)
-
-        def build(rows: np.ndarray) -> list[Level]:
-            return _build_trie(rows, table.value, shared.value, mass)
-
-        shards = parts * math.ceil((seen["stored"] or 1) / ngrams_per_shard / parts)
-        trie_bytes = _write_tries(ngrams, build, folder, parts, shards)
-    words = vocabulary.words.join(repeats, "id", "left").fillna(0, ["repeats"])
-    vocabulary = replace(vocabulary, words=words)
-    return LanguageModel(vocabulary, shared, tokens, mass, folder, shards, trie_bytes)
+    shards = ngrams.sparkSession.range(route.parts, numPartitions=1).toDF("part")
+    due = shards.where(f"(part DIV {route.strides[0]}) % {_WAVES} = {wave}")
+    sizes = map_groups(union_all(route.relayed(ngrams), due), ["part"], write, "size bigint")
+    return measure(sizes, size=F.sum("size"))[1]["size"]
 
 
 def train_language_model(
-    docs: DataFrame, ngrams_per_shard: int = NGRAMS_PER_SHARD, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+    frequent_words: int = FREQUENT_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Estimate the model from every text of `docs`, and write it to the shared folder.
 
     A null text is a lone end token, and a repeated row counts each time. Tasks count before they
-    shuffle. At most `frequent_words` words are collected and broadcast, and `ngrams_per_shard`
-    sets the size of the trie files. Neither changes a score.
+    shuffle. At most `frequent_words` words are collected and broadcast, `tokens_per_shard` sets the
+    size of the trie files, and `fan_out` is as for `parcels`. None of them changes a score.
     """
-    with releasing_shuffles(docs.sparkSession):
-        return _estimate(docs, learn_vocabulary(docs, frequent_words), ngrams_per_shard)
+    spark = docs.sparkSession
+    folder = Folder(spark, new_step(spark)).location
+    with releasing_shuffles(spark), scratch_scope(spark):
+        vocabulary = learn_vocabulary(docs, frequent_words)
+        shards = tasks_for(spark, vocabulary.tokens / tokens_per_shard / _WAVES) * _WAVES
+        route = Route(shards, functools.partial(shard_of, shards=shards), fan_out)
+        count = functools.partial(_count_trigrams, vocabulary.table, route)
+        counts = route.relayed(map_batches(texts_of(docs).select("text"), count, PARCELS))
+        ngrams = map_groups(counts, ["part"], functools.partial(_ngrams, route), PARCELS)
+        waves = Folder(spark, new_step(spark))
+        turn = F.when(F.col("part") == shards, _FOLLOWERS).otherwise(F.col("part") % _WAVES)
+        writer = ngrams.withColumn("wave", turn).write.partitionBy("wave")
+        writer.parquet(waves.location, compression="uncompressed")
+
+        def read(wave: int) -> DataFrame:
+            parcels = spark.read.schema(f"{PARCELS}, wave int").parquet(waves.location)
+            return parcels.where(F.col("wave") == wave).drop("wave")
+
+        followers = _frequent_followers(read(_FOLLOWERS), len(vocabulary.table.value.counts))
+        unigrams, trie_bytes = Unigrams(vocabulary, spark.sparkContext.broadcast(followers)), 0
+        for wave in range(_WAVES):
+            trie_bytes += _write_wave(read(wave), wave, route, unigrams, folder)
+            waves.remove(f"wave={wave}")
+    return LanguageModel(unigrams, folder, shards, trie_bytes)

@@ -1,163 +1,127 @@
 """Scoring texts with a `LanguageModel` of any size.
 
-Texts are first turned into the ids of their words. Trie shards are grouped into volumes of a
-bounded size, and no task maps more than one at a time. With a single volume, texts are scored where
-they get their ids. With more, each text's n-grams are sent to their volumes.
+Trie shards are grouped into volumes of a bounded size. Every token is sent to its volume with the
+two before it, and no task maps more than one volume at a time. Only sums per text come back.
 """
 
 import functools
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import (
-    from_lists,
-    offsets_of,
-    owners_of,
-    pack,
-    segment_sums,
-    to_lists,
-    unpack,
-)
-from quadweave.llm.documents import ROW_KEY
+from quadweave.llm.arrays import run_offsets
+from quadweave.llm.documents import doc_id, row_key, texts_of
 from quadweave.llm.language_model import (
     SMOOTHING,
     STEPS_PER_DECADE,
     LanguageModel,
-    by_home,
+    Shard,
+    Unigrams,
     shard_location,
     shard_of,
-    trigram_paths,
     word_backoffs,
 )
-from quadweave.llm.ngram_trie import longest_matches, open_trie
+from quadweave.llm.ngram_trie import ID_BITS, longest_matches, open_trie
+from quadweave.llm.parcels import (
+    FAN_OUT,
+    PARCELS,
+    WIDE,
+    Route,
+    by_home,
+    gathered,
+    opened_by_part,
+    shared_out,
+)
 from quadweave.llm.tasks import Batches, map_batches
-from quadweave.llm.vocabulary import number_texts, rare_values, token_ids
-from quadweave.plans.frames import shuffle_partitions
+from quadweave.llm.texts import text_slices
+from quadweave.llm.vocabulary import END, WordTable, tokens_of
 from quadweave.plans.joins import join
-from quadweave.plans.scratch import materialize, releasing_shuffles
-
-VOLUME_BYTES = 256 << 20
-
-
-@dataclass(frozen=True)
-class _Tries:
-    """Where a model's shards are, and how many of them make a volume."""
-
-    folder: str
-    shards: int
-    per_volume: int
-
-    def reader(self):
-        """A function from paths and their offsets to the total gain of each segment."""
-        mapped = functools.lru_cache(self.per_volume)(open_trie)
-
-        def total_gains(pairs: np.ndarray, thirds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            order, gains = np.argsort(pairs), np.zeros_like(pairs)
-            for shard, found in by_home(shard_of(pairs[order], self.shards)):
-                levels, at = mapped(shard_location(self.folder, shard)), order[found]
-                gains[at] = longest_matches(levels, pairs[at], thirds[at])
-            return segment_sums(gains, offsets, np.int64)
-
-        return total_gains
-
-    def ask(self, batches: Batches) -> Batches:
-        """A row for each batch and volume: the packed paths, and the texts that they belong to."""
-        for batch in batches:
-            ids, offsets = from_lists(batch["ids"])
-            pairs, thirds = trigram_paths(ids.astype(np.int64), -1)
-            owners, keys = owners_of(offsets), [batch[name].to_numpy() for name in ROW_KEY]
-            for volume, at in by_home(shard_of(pairs, self.shards) // self.per_volume):
-                asking = np.flatnonzero(np.bincount(owners[at]))
-                texts = pack(asking, *(key[asking] for key in keys))
-                paths = pack(owners[at], pairs[at], thirds[at])
-                yield pa.record_batch({"volume": [volume], "texts": [texts], "paths": [paths]})
-
-    def answer(self, batches: Batches) -> Batches:
-        """The total gain of each text in each row of paths."""
-        total_gains = self.reader()
-        for batch in filter(len, batches):
-            texts, paths = ([*map(unpack, batch[name].to_pylist())] for name in ("texts", "paths"))
-            sizes = [np.bincount(asked[0])[asking[0]] for asking, asked in zip(texts, paths)]
-            gains = total_gains(*np.hstack(paths)[1:], offsets_of(np.concatenate(sizes)))
-            volumes = np.repeat(batch["volume"].to_numpy(), list(map(len, sizes)))
-            keys = dict(zip(ROW_KEY, np.hstack(texts)[1:]))
-            yield pa.record_batch({**keys, "volume": volumes, "gain": gains})
-
-
-def _gains_by_volume(texts: DataFrame, tries: _Tries) -> DataFrame:
-    """(`ROW_KEY`, gain). The requests for a volume are salted, so that many tasks share them."""
-    asking = texts.select(*ROW_KEY, "ids")
-    requests = map_batches(asking, tries.ask, "volume bigint, texts binary, paths binary")
-    salts = math.ceil(shuffle_partitions(texts.sparkSession) * tries.per_volume / tries.shards)
-    salted = requests.withColumn("salt", F.pmod(F.xxhash64("texts"), F.lit(salts)))
-    dealt = salted.hint("rebalance", "volume", "salt").sortWithinPartitions("volume").drop("salt")
-    schema = "row_id bigint, row_hash bigint, volume bigint, gain bigint"
-    # Repeated rows ask alike and get the same answers.
-    answers = map_batches(dealt, tries.answer, schema).distinct()
-    return answers.groupBy(*ROW_KEY).agg(F.sum("gain").alias("gain"))
-
-
-def _read_texts(docs: DataFrame, model: LanguageModel, tries: _Tries | None) -> DataFrame:
-    """What the words of each text say, and its `gain` or, without `tries`, its `ids`."""
-    table, frequent_repeats = model.vocabulary.table, model.repeats
-
-    def read(batches: Batches) -> Batches:
-        total_gains = tries and tries.reader()
-        for batch in batches:
-            ids, offsets = token_ids(batch)
-            counts = table.value.counts_of(ids)
-            repeats = frequent_repeats.value.take(ids, mode="clip")
-            repeats.put(*rare_values(batch, offsets, "repeats"))
-            if total_gains:
-                context = {"gain": total_gains(*trigram_paths(ids, -1), offsets)}
-            else:
-                context = {"ids": to_lists(ids.astype(np.int32), offsets)}
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in ("doc_id", *ROW_KEY)},
-                    "n_tokens": np.diff(offsets),
-                    "n_known": segment_sums(counts > 0, offsets, np.int64),
-                    "evidence": segment_sums(np.log10(1 + counts / SMOOTHING), offsets),
-                    "log_backoff": segment_sums(np.log10(word_backoffs(counts, repeats)), offsets),
-                    **context,
-                }
-            )
-
-    schema = (
-        "doc_id bigint, row_id bigint, row_hash bigint, n_tokens bigint, n_known bigint, "
-        f"evidence double, log_backoff double, {'gain bigint' if tries else 'ids array<int>'}"
-    )
-    with releasing_shuffles(docs.sparkSession):
-        return materialize(map_batches(number_texts(docs, model.vocabulary), read, schema))
+
+VOLUME_BYTES = 64 << 20
+
+_TOKENS_PER_LOOKUP = 1 << 20
+_SUMS = {
+    "copies": "bigint",
+    "n_tokens": "bigint",
+    "n_known": "bigint",
+    "evidence": "double",
+    "context": "double",
+}
+
+
+def _requests(batch: pa.RecordBatch, table: WordTable) -> np.ndarray:
+    """(last, middle, first, text) for each token. An end token also starts the following text."""
+    tokens, offsets = tokens_of(batch["text"])
+    codes = table.codes_of(tokens)
+    texts = np.repeat(batch["key"].to_numpy(), np.diff(offsets))
+    return np.array([codes, np.roll(codes, 1), np.roll(codes, 2), texts])
+
+
+def _look_up(paths: np.ndarray, shard: Shard, unigrams: Unigrams) -> tuple[np.ndarray, ...]:
+    """The count and the followers of each path's own word, and the gain of its longest n-gram."""
+    lasts, middles, firsts = shard.rare.numbering.ids_of(paths)
+    pairs = lasts << ID_BITS | middles
+    order, gains = np.argsort(pairs), np.zeros_like(pairs)
+    levels = shard.words, shard.bigrams, shard.trigrams
+    gains[order] = longest_matches(levels, pairs[order], firsts[order])
+    return *unigrams.of(lasts, shard.rare), gains
+
+
+def _answer(model: LanguageModel, per_volume: int, batches: Batches) -> Batches:
+    @functools.lru_cache(per_volume)
+    def mapped(shard: int) -> Shard:
+        return open_trie(shard_location(model.folder, shard), Shard)[0]
+
+    for requests in opened_by_part(batches, _TOKENS_PER_LOOKUP):
+        counts, followers, gains = np.zeros((3, requests.shape[1]), np.int64)
+        for shard, at in by_home(shard_of(requests, model.shards)):
+            found = _look_up(requests[:3].take(at, axis=1), mapped(shard), model.unigrams)
+            counts[at], followers[at], gains[at] = found
+        per_token = {
+            "copies": requests[0] == END,
+            "n_tokens": np.ones(len(counts), bool),
+            "n_known": counts > 0,
+            "evidence": np.log10(1 + counts / SMOOTHING),
+            "context": np.log10(word_backoffs(counts, followers)) + gains / STEPS_PER_DECADE,
+        }
+        starts = run_offsets(requests[3])[:-1]
+        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        yield pa.record_batch({"key": requests[3, starts], **sums})
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, volume_bytes: int = VOLUME_BYTES
+    docs: DataFrame, model: LanguageModel, volume_bytes: int = VOLUME_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """(doc_id, n_tokens, n_known, unigram_score, score), as log10 probabilities of whole texts.
 
     `unigram_score` comes from the lowest level alone, and `n_known` counts the tokens that the
     model has seen. A null or empty text is a lone end token. A model that saw no text scores every
-    text 0. `volume_bytes` bounds the tries that one task maps, and changes no score.
+    text 0. `volume_bytes` bounds the tries that one task maps; it and `fan_out` change no score.
     """
     per_volume = max(volume_bytes * model.shards // model.trie_bytes, 1)
-    tries = _Tries(model.folder, model.shards, per_volume)
-    is_one_volume = per_volume >= model.shards
-    texts = _read_texts(docs, model, tries if is_one_volume else None)
-    if not is_one_volume:
-        texts = join(texts.drop("ids"), _gains_by_volume(texts, tries), ROW_KEY)
-
-    if_unknown = F.col("n_tokens") * math.log10(SMOOTHING / model.unigram_mass)
-    unigram_score = if_unknown + F.col("evidence")
-    return texts.select(
+    volumes, table = math.ceil(model.shards / per_volume), model.unigrams.vocabulary.table
+    route = Route(volumes, lambda paths: shard_of(paths, model.shards) // per_volume, fan_out)
+
+    def ask(batches: Batches) -> Batches:
+        return map(route.send, gathered(_requests(b, table.value) for b in text_slices(batches)))
+
+    key = F.shiftrightunsigned(F.xxhash64(*row_key()), 2).bitwiseOR(WIDE).alias("key")
+    requests = route.relayed(map_batches(texts_of(docs, key).drop("doc_id"), ask, PARCELS))
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"key": "bigint", **_SUMS}.items())
+    answer = functools.partial(_answer, model, per_volume)
+    answers = map_batches(shared_out(requests, volumes), answer, schema)
+    sums = answers.groupBy("key").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+    # Repeated rows share a key, and each of them has added one end token to its sums.
+    if_unknown = F.col("n_tokens") * math.log10(SMOOTHING / model.unigrams.mass)
+    unigram_score = (if_unknown + F.col("evidence")) / F.col("copies")
+    return join(docs.select(doc_id(), key), sums, "key").select(
         "doc_id",
-        "n_tokens",
-        "n_known",
+        F.expr("n_tokens DIV copies AS n_tokens"),
+        F.expr("n_known DIV copies AS n_known"),
         unigram_score.alias("unigram_score"),
-        (unigram_score + F.col("log_backoff") + F.col("gain") / STEPS_PER_DECADE).alias("score"),
+        (unigram_score + F.col("context") / F.col("copies")).alias("score"),
     )

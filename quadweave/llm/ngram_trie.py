@@ -94,14 +94,14 @@ def _located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def write_trie(levels: Sequence[Level], uri: str) -> int:
-    """Write an Arrow file with a row per level, which appears at once. Returns its size."""
+def write_trie(parts: Sequence[tuple], uri: str) -> int:
+    """Write levels, or like tuples of arrays, as an Arrow file that appears at once; its size."""
     system, path = _located(uri)
     rows = [
         pa.record_batch(
-            {str(n): to_lists(a, np.array([0, len(a)])) for n, a in enumerate(_arrays(level))}
+            {str(n): to_lists(a, np.array([0, len(a)])) for n, a in enumerate(_arrays(part))}
         )
-        for level in levels
+        for part in parts
     ]
     draft = f"{path}.{uuid.uuid4().hex}"
     system.create_dir(path.rpartition("/")[0])
@@ -112,11 +112,11 @@ def write_trie(levels: Sequence[Level], uri: str) -> int:
     return system.get_file_info(path).size
 
 
-def open_trie(uri: str) -> list[Level]:
+def open_trie(uri: str, kind: type = Level) -> list:
     """Map a trie from a mounted folder without copying it, or fetch it from any other store."""
     system, path = _located(uri)
     is_mounted = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(path) if is_mounted else system.open_input_file(path) as source:
         reader = pa.ipc.open_file(source.read_buffer())
     rows = map(reader.get_batch, range(reader.num_record_batches))
-    return [_assembled(Level, (column.values.to_numpy() for column in row.columns)) for row in rows]
+    return [_assembled(kind, (column.values.to_numpy() for column in row.columns)) for row in rows]

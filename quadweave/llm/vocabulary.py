@@ -1,11 +1,11 @@
-"""An id of its own for every word of a corpus, and texts as arrays of those ids.
+"""A code of its own for every word of a corpus, which any task can work out without a join.
 
 Tokens are the words of a text, split at ASCII white space with A to Z in lower case, and then an
-end token. A word is known by its 64-bit hash. The end token has id 0, and the words follow by
-falling count. Tasks find frequent words in a broadcast table, and all others are joined.
+end token, whose code is 0. A bounded number of frequent words follow by falling count, and tasks
+find them in a broadcast table. The code of any other word is 62 bits of its hash, above `WIDE`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,155 +15,127 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import from_lists, offsets_of, to_lists, value_counts
-from quadweave.llm.documents import ROW_KEY, row_key, texts_of
-from quadweave.llm.ngram_trie import ID_MASK
+from quadweave.llm.arrays import offsets_of, value_counts
+from quadweave.llm.documents import texts_of
+from quadweave.llm.parcels import WIDE, gathered
 from quadweave.llm.tasks import Batches, map_batches
 from quadweave.llm.texts import Words, as_bytes, text_slices
-from quadweave.plans.joins import join
-from quadweave.plans.scratch import measure
+from quadweave.plans.scratch import measure, scratch_scope
 
 END = 0
-UNKNOWN = ID_MASK
 FREQUENT_WORDS = 1 << 20
-TOKENS_PER_TALLY = 1 << 21
 
-_SLOTS_PER_WORD = 4
-# Spark's increasing ids count the rows of a partition in so many bits.
-_SERIAL_BITS = 33
+_SLOT_BITS = 21
+_SLOT_SHIFT = WIDE.bit_length() - 1 - _SLOT_BITS
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of some texts, and their offsets."""
+    """The wide hash of each token of some texts, and their offsets. That of the end is `WIDE`."""
     words = Words([text.lower() for text in as_bytes(texts)])
-    hashes = words.hashes().view(np.int64)
-    hashes |= hashes == END
-    return np.insert(hashes, words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1)
-
-
-def gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """A stream of arrays, joined into ones of about `TOKENS_PER_TALLY` values."""
-    waiting = []
-    for values in arrays:
-        waiting.append(values)
-        if sum(map(len, waiting)) >= TOKENS_PER_TALLY:
-            yield np.concatenate(waiting)
-            waiting = []
-    if waiting:
-        yield np.concatenate(waiting)
+    hashes = (words.hashes() >> 2).view(np.int64).clip(1, WIDE - 2) | WIDE
+    return np.insert(hashes, words.offsets[1:], WIDE), words.offsets + np.arange(len(texts) + 1)
 
 
 class WordTable(NamedTuple):
-    """The frequent `words` by id, hash `slots` that lead to them, and where each count begins."""
+    """The sorted `hashes` of the frequent words with their `codes`, and their `counts` by code.
+
+    `slots` says where the hashes with the same leading bits begin.
+    """
 
-    words: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
     slots: np.ndarray
-    first_ids: np.ndarray
     counts: np.ndarray
 
-    def ids_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The id of each token that holds its slot, and `UNKNOWN` for the others."""
-        ids = self.slots.take(tokens & (len(self.slots) - 1))
-        return np.where(self.words.take(ids) == tokens, ids, UNKNOWN)
+    @classmethod
+    def build(cls, hashes: np.ndarray, counts: np.ndarray) -> "WordTable":
+        """The table of some words, which are given in the order of their codes."""
+        closed = np.append(hashes, np.iinfo(np.int64).max)
+        codes = np.argsort(closed).astype(np.int32)
+        sizes = np.bincount((hashes - WIDE) >> _SLOT_SHIFT, minlength=1 << _SLOT_BITS)
+        return cls(closed[codes], codes, offsets_of(sizes).astype(np.int32), counts)
 
-    def counts_of(self, ids: np.ndarray) -> np.ndarray:
-        """The count of any word, frequent or not, and 0 for `UNKNOWN`."""
-        return self.counts.take(np.searchsorted(self.first_ids, ids, side="right") - 1)
+    def codes_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The code of each token."""
+        at = self.slots.take((tokens - WIDE) >> _SLOT_SHIFT)
+        behind = np.flatnonzero(self.hashes.take(at) < tokens)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes.take(at[behind]) < tokens[behind]]
+        return np.where(self.hashes.take(at) == tokens, self.codes.take(at), tokens)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`size` rows of (word, id), and a `WordTable` with the words of the ids below `frequent`."""
+    """A broadcast `WordTable`, and the number of different tokens and of all tokens."""
 
-    words: DataFrame
     table: Broadcast
     size: int
-    frequent: int
     tokens: int
 
 
+class Numbering(NamedTuple):
+    """Small ids for the words that one task works on, in the order of their codes."""
+
+    rare: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray) -> tuple["Numbering", np.ndarray]:
+        """The numbering of some codes, and their ids."""
+        ids, is_rare = codes.copy(), codes >= WIDE
+        rare, ranks = np.unique(codes[is_rare], return_inverse=True)
+        ids[is_rare] = FREQUENT_WORDS + ranks
+        return cls(rare), ids
+
+    def ids_of(self, codes: np.ndarray) -> np.ndarray:
+        """The id of each code. All that are not numbered get the one after the last."""
+        ids, is_rare = codes.copy(), codes >= WIDE
+        ranks = np.searchsorted(self.rare, codes[is_rare])
+        if len(self.rare):
+            ranks[self.rare.take(ranks, mode="clip") != codes[is_rare]] = len(self.rare)
+        ids[is_rare] = FREQUENT_WORDS + ranks
+        return ids
+
+    def codes_of(self, ids: np.ndarray) -> np.ndarray:
+        """The inverse of `ids_of`."""
+        codes, is_rare = ids.copy(), ids >= FREQUENT_WORDS
+        codes[is_rare] = self.rare[ids[is_rare] - FREQUENT_WORDS]
+        return codes
+
+
+def token_tallies(batches: Batches) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, a few million at a time."""
+    return gathered(tokens_of(batch["text"])[0] for batch in text_slices(batches))
+
+
 def _count_words(batches: Batches) -> Batches:
-    for tokens in gathered(tokens_of(batch["text"])[0] for batch in text_slices(batches)):
+    for tokens in token_tallies(batches):
         words, counts = value_counts(tokens)
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _word_table(numbered: DataFrame, size: int, frequent: int) -> WordTable:
-    leading = numbered.where(F.col("id") < frequent).select("id", "word").toArrow()
-    words = np.full(frequent, END, np.int64)
-    words[leading["id"].to_numpy()] = leading["word"].to_numpy()
-    slots = np.zeros(_SLOTS_PER_WORD << (frequent - 1).bit_length(), np.int32)
-    taken, holders = np.unique(words & (len(slots) - 1), return_index=True)
-    slots[taken] = holders
+def _leading(words: DataFrame, most: int) -> pa.Table:
+    """The words above the least count that leaves no more than `most`, by falling count."""
     # A corpus of n tokens has fewer than sqrt(2 * n) different counts.
-    steps = numbered.groupBy("count").agg(F.min("id").alias("id")).toArrow().sort_by("id")
-    first_ids, counts = (steps[name].to_numpy() for name in ("id", "count"))
-    return WordTable(words, slots, np.append(first_ids, size), np.append(counts, 0))
+    steps = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    steps = steps.sort_by([("count", "descending")])
+    too_low = steps["count"].to_numpy()[np.cumsum(steps["words"].to_numpy()) > most]
+    leading = words.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+    return leading.sort_by([("count", "descending"), ("word", "ascending")])
 
 
 def learn_vocabulary(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Vocabulary:
-    """Count and number all words. More of them than a 32-bit id can tell apart are refused."""
+    """Count all words, and put up to `frequent_words` of them, the end included, in the table."""
     partial = map_batches(texts_of(docs).select("text"), _count_words, "word bigint, count bigint")
-    counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    ranked = counted.orderBy(F.when(F.col("word") != END, -F.col("count")), "word")
-    serials = ranked.withColumn("serial", F.monotonically_increasing_id())
-    ranked, seen = measure(serials, tokens=F.sum("count"))
-    size = seen["rows"]
-    if size > UNKNOWN:
-        raise ValueError(f"{size} different words are more than the {UNKNOWN} ids")
-
-    partition = F.shiftright("serial", _SERIAL_BITS)
-    sizes = dict(ranked.groupBy(partition).count().collect())
-    starts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
-    start = F.get(F.lit(starts.tolist()), partition.cast("int"))
-    numbered = ranked.withColumn("id", (start + F.col("serial") % (1 << _SERIAL_BITS)).cast("int"))
-    frequent = max(min(frequent_words, size), 1)
-    table = docs.sparkSession.sparkContext.broadcast(_word_table(numbered, size, frequent))
-    return Vocabulary(numbered.select("word", "id"), table, size, frequent, seen["tokens"] or 0)
-
-
-def number_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, `ROW_KEY`, ids, rare) for every row, to be read with `token_ids`.
-
-    `ids` has what the broadcast table knows. `rare` has the position of each other known token,
-    with the columns of its word.
-    """
-    table, corpus = vocabulary.table, texts_of(docs, *row_key())
-
-    def look_up(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            tokens, offsets = tokens_of(batch["text"])
-            ids = to_lists(table.value.ids_of(tokens), offsets)
-            yield batch.drop_columns("text").append_column("ids", ids)
-
-    def ask(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            tokens, offsets = tokens_of(batch["text"])
-            rare = np.flatnonzero(table.value.ids_of(tokens) == UNKNOWN)
-            owners = np.searchsorted(offsets, rare, side="right") - 1
-            asking = batch.select(ROW_KEY).take(owners)
-            asking = asking.append_column("position", pa.array(rare - offsets[owners], pa.int32()))
-            yield asking.append_column("word", pa.array(tokens[rare]))
-
-    key = "row_id bigint, row_hash bigint"
-    texts = map_batches(corpus, look_up, f"doc_id bigint, {key}, ids array<int>")
-    requests = map_batches(corpus, ask, f"{key}, position int, word bigint")
-    # Repeated rows ask alike and get the same answers.
-    answers = F.collect_set(F.struct("position", *vocabulary.words.drop("word").columns))
-    rare = requests.join(vocabulary.words, "word").groupBy(*ROW_KEY).agg(answers.alias("rare"))
-    return join(texts, rare, ROW_KEY, "left")
-
-
-def rare_values(batch: pa.RecordBatch, offsets: np.ndarray, name: str) -> tuple[np.ndarray, ...]:
-    """Where the joined tokens of a batch stand, and one column of their words."""
-    starts = np.repeat(offsets[:-1], batch["rare"].value_lengths().fill_null(0).to_numpy())
-    rare = batch["rare"].flatten()
-    return starts + rare.field("position").to_numpy(), rare.field(name).to_numpy()
-
-
-def token_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The id of every token in a batch of `number_texts`, and the offsets of the texts."""
-    ids, offsets = from_lists(batch["ids"])
-    ids = ids.astype(np.int64)
-    ids.put(*rare_values(batch, offsets, "id"))
-    return ids, offsets
+    is_end = F.col("word") == WIDE
+    with scratch_scope(docs.sparkSession):
+        counted, seen = measure(
+            partial.groupBy("word").agg(F.sum("count").alias("count")),
+            tokens=F.sum("count"),
+            ends=F.sum(F.when(is_end, F.col("count"))),
+        )
+        leading = _leading(counted.where(~is_end), min(frequent_words, FREQUENT_WORDS) - 1)
+    hashes = np.append(WIDE, leading["word"].to_numpy())
+    table = WordTable.build(hashes, np.append(seen["ends"] or 0, leading["count"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    return Vocabulary(shared, seen["rows"], seen["tokens"] or 0)

@@ -14,7 +14,8 @@ from quadweave.llm.elias_fano import EliasFano, PackedInts
 from quadweave.llm.language_model import STEPS_PER_DECADE, train_language_model
 from quadweave.llm.likelihood import score_texts
 from quadweave.llm.ngram_trie import ID_BITS, Level, longest_matches, open_trie, write_trie
-from quadweave.llm.vocabulary import tokens_of
+from quadweave.llm.parcels import WIDE, Route, pack, unpack
+from quadweave.llm.vocabulary import WordTable, tokens_of
 from tests.llm.corpora import ascii_lower, docs_frame, odd_rows, prose, spaced_words
 
 END = ""
@@ -38,6 +39,24 @@ def test_packed_ints_make_a_round_trip(values):
     assert packed.at(np.arange(len(values))).tolist() == values
 
 
+@given(st.lists(st.tuples(*[st.one_of(numbers, st.sampled_from([WIDE, 2**63 - 1]))] * 3)))
+def test_records_make_a_round_trip_through_a_parcel(records):
+    records = np.array(records, np.int64).reshape(-1, 3).T
+    assert np.array_equal(unpack(pack(records)), records)
+
+
+def test_parcels_stay_full_however_many_parts_there_are():
+    records = np.random.default_rng(2).integers(0, 1 << 20, (3, 500_000))
+    sent = [Route(parts, lambda r: r[0] % parts).send(records) for parts in (120, 100_000, 10**6)]
+    assert max(map(len, sent)) <= 512 and max(each.nbytes for each in sent) < 1.1 * sent[0].nbytes
+
+
+def test_no_frequent_word_loses_its_place_in_the_table():
+    hashes = tokens_of(pa.array([" ".join(map(str, range(300_000)))]))[0]
+    table = WordTable.build(hashes[:200_000], np.ones(200_000))
+    assert table.codes_of(hashes).tolist() == [*range(200_000), *hashes[200_000:]]
+
+
 def test_a_trie_is_compact_and_read_in_place(tmp_path):
     generator = np.random.default_rng(4)
     drawn = generator.integers(0, 300, 40_000) << ID_BITS | generator.integers(0, 500, 40_000)
@@ -61,10 +80,10 @@ def tokens(text):
 
 
 def words_with_like_hashes():
-    """Groups of words whose hashes agree in their low 20 bits, and so compete for a slot."""
-    words, members = [f"w{number}" for number in range(6000)], defaultdict(list)
+    """Groups of words whose hashes agree in their leading bits, and so compete for a slot."""
+    words, members = [f"w{number}" for number in range(9000)], defaultdict(list)
     for word, token in zip(words, tokens_of(pa.array([" ".join(words)]))[0].tolist()):
-        members[token % (1 << 20)].append(word)
+        members[token >> 41].append(word)
     return [group for group in members.values() if len(group) > 1]
 
 
@@ -123,10 +142,10 @@ def in_order(rows):
 def test_scores_follow_the_definition_however_the_model_is_sharded(spark, corpus):
     training, rows, plain = corpus
     docs, learned = docs_frame(spark, rows), docs_frame(spark, training)
-    whole, sharded = train_language_model(learned), train_language_model(learned, 400, 50)
+    whole, sharded = train_language_model(learned), train_language_model(learned, 1000, 50, 5)
     assert whole.train_tokens == plain.counts.total() and sharded.shards > 4
     found = in_order(score_texts(docs, whole).collect())
-    routed = in_order(score_texts(docs, sharded, volume_bytes=sharded.trie_bytes // 2).collect())
+    routed = in_order(score_texts(docs, sharded, sharded.trie_bytes // 5, fan_out=2).collect())
     expected = in_order((doc_id, *plain.row(text)) for doc_id, text in rows)
     for row, same, wanted in zip(found, routed, expected, strict=True):
         assert row[:3] == same[:3] == wanted[:3]
