@@ -255,7 +255,7 @@ def _write_wave(ngrams: DataFrame, wave: int, route: Route, unigrams: Unigrams,
     shards = ngrams.sparkSession.range(route.parts, numPartitions=1).toDF("part")
     due = shards.where(f"(part DIV {route.strides[0]}) % {_WAVES} = {wave}")
     sizes = map_groups(union_all(route.relayed(ngrams), due), ["part"], write, "size bigint")
-    return measure(sizes, size=F.sum("size"))[1]["size"]
+    return measure(sizes, size=F.sum("size"))[1]["size"] or 0
 
 
 def train_language_model(

@@ -1,7 +1,8 @@
 """Scoring texts with a `LanguageModel` of any size.
 
 Trie shards are grouped into volumes of a bounded size. Every token is sent to its volume with the
-two before it, and no task maps more than one volume at a time. Only sums per text come back.
+two before it, and no task maps more than one volume at a time. Sums per text and volume come back.
+With many volumes those are nearly as many as the tokens, so they travel as parcels too.
 """
 
 import functools
@@ -38,18 +39,15 @@ from quadweave.llm.parcels import (
 from quadweave.llm.tasks import Batches, map_batches
 from quadweave.llm.texts import text_slices
 from quadweave.llm.vocabulary import END, WordTable, tokens_of
+from quadweave.plans.frames import shuffle_partitions
 from quadweave.plans.joins import join
 
 VOLUME_BYTES = 64 << 20
 
 _TOKENS_PER_LOOKUP = 1 << 20
-_SUMS = {
-    "copies": "bigint",
-    "n_tokens": "bigint",
-    "n_known": "bigint",
-    "evidence": "double",
-    "context": "double",
-}
+# Logarithms are added up as whole multiples of this, so the order of adding changes no score.
+_UNIT = 2.0**-32
+_SUMS = ["copies", "n_tokens", "n_known", "evidence", "backoff", "gains", "losses"]
 
 
 def _requests(batch: pa.RecordBatch, table: WordTable) -> np.ndarray:
@@ -70,26 +68,36 @@ def _look_up(paths: np.ndarray, shard: Shard, unigrams: Unigrams) -> tuple[np.nd
     return *unigrams.of(lasts, shard.rare), gains
 
 
-def _answer(model: LanguageModel, per_volume: int, batches: Batches) -> Batches:
+def _per_text(records: np.ndarray) -> np.ndarray:
+    """Add up each run of records (text, `_SUMS`) that are about one text."""
+    starts = run_offsets(records[0])[:-1]
+    return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
+
+
+def _answer(model: LanguageModel, per_volume: int, way_back: Route, batches: Batches) -> Batches:
     @functools.lru_cache(per_volume)
     def mapped(shard: int) -> Shard:
         return open_trie(shard_location(model.folder, shard), Shard)[0]
 
-    for requests in opened_by_part(batches, _TOKENS_PER_LOOKUP):
+    def in_units(factors: np.ndarray) -> np.ndarray:
+        return np.rint(np.log10(factors) / _UNIT).astype(np.int64)
+
+    def answered(requests: np.ndarray) -> np.ndarray:
         counts, followers, gains = np.zeros((3, requests.shape[1]), np.int64)
         for shard, at in by_home(shard_of(requests, model.shards)):
             found = _look_up(requests[:3].take(at, axis=1), mapped(shard), model.unigrams)
             counts[at], followers[at], gains[at] = found
-        per_token = {
-            "copies": requests[0] == END,
-            "n_tokens": np.ones(len(counts), bool),
-            "n_known": counts > 0,
-            "evidence": np.log10(1 + counts / SMOOTHING),
-            "context": np.log10(word_backoffs(counts, followers)) + gains / STEPS_PER_DECADE,
-        }
-        starts = run_offsets(requests[3])[:-1]
-        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-        yield pa.record_batch({"key": requests[3, starts], **sums})
+        tallies = requests[0] == END, np.ones_like(counts), counts > 0
+        logs = in_units(1 + counts / SMOOTHING), -in_units(word_backoffs(counts, followers))
+        return _per_text(np.array([requests[3], *tallies, *logs, gains.clip(0), (-gains).clip(0)]))
+
+    return map(way_back.send, gathered(map(answered, opened_by_part(batches, _TOKENS_PER_LOOKUP))))
+
+
+def _add_up(batches: Batches) -> Batches:
+    for records in opened_by_part(batches, _TOKENS_PER_LOOKUP):
+        sums = _per_text(records.take(np.argsort(records[0]), axis=1))
+        yield pa.record_batch(list(sums), ["key", *_SUMS])
 
 
 def score_texts(
@@ -110,18 +118,23 @@ def score_texts(
 
     key = F.shiftrightunsigned(F.xxhash64(*row_key()), 2).bitwiseOR(WIDE).alias("key")
     requests = route.relayed(map_batches(texts_of(docs, key).drop("doc_id"), ask, PARCELS))
-    schema = ", ".join(f"{name} {kind}" for name, kind in {"key": "bigint", **_SUMS}.items())
-    answer = functools.partial(_answer, model, per_volume)
-    answers = map_batches(shared_out(requests, volumes), answer, schema)
-    sums = answers.groupBy("key").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    homes = max(volumes, shuffle_partitions(docs.sparkSession))
+    way_back = Route(homes, lambda records: records[0] % homes, fan_out)
+    answer = functools.partial(_answer, model, per_volume, way_back)
+    answers = way_back.relayed(map_batches(shared_out(requests, volumes), answer, PARCELS))
+    schema = ", ".join(f"{name} bigint" for name in ["key", *_SUMS])
+    sums = map_batches(shared_out(answers, homes), _add_up, schema)
+    totals = [F.sum(F.col(name).cast("decimal(28, 0)")).alias(name) for name in _SUMS]
+    sums = sums.groupBy("key").agg(*totals)
 
     # Repeated rows share a key, and each of them has added one end token to its sums.
     if_unknown = F.col("n_tokens") * math.log10(SMOOTHING / model.unigrams.mass)
-    unigram_score = (if_unknown + F.col("evidence")) / F.col("copies")
+    unigram_score = (if_unknown + F.col("evidence") * _UNIT) / F.col("copies")
+    context = F.expr("double(gains - losses)") / STEPS_PER_DECADE - F.col("backoff") * _UNIT
     return join(docs.select(doc_id(), key), sums, "key").select(
         "doc_id",
         F.expr("n_tokens DIV copies AS n_tokens"),
         F.expr("n_known DIV copies AS n_known"),
         unigram_score.alias("unigram_score"),
-        (unigram_score + F.col("context") / F.col("copies")).alias("score"),
+        (unigram_score + context / F.col("copies")).alias("score"),
     )
