@@ -1,9 +1,9 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
 Every written character has a few readings: itself, a letter that it stands in for, or nothing.
-Each has a cost in the channel, and together they form a lattice. The Viterbi algorithm finds the
-path with the least cost in the channel plus that under a character language model. Costs are
-negative natural logarithms of probabilities.
+Each has a cost in the channel, and together they form a lattice over the whole text. The Viterbi
+algorithm finds the path with the least cost in the channel plus that under a character language
+model. Costs are negative natural logarithms of probabilities.
 """
 
 import functools
@@ -15,10 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.llm.arrays import offsets_of, ranges, value_counts
+from quadweave.llm.arrays import offsets_of, ranges
 from quadweave.llm.documents import texts_of
 from quadweave.llm.texts import SPACE, as_strings, code_points, folded_letters
 from quadweave.llm.training import count_features
+from quadweave.llm.viterbi import (
+    EDGE,
+    NOTHING,
+    ORDER,
+    STEPS_PER_NAT,
+    SYMBOLS,
+    Decoder,
+    Lattice,
+    grams,
+)
 
 # Digits and signs that are commonly written in place of letters, with the letters they can mean.
 STAND_INS = {
@@ -43,171 +53,156 @@ STAND_INS = {
 CLOSING_SIGNS = "!|*"
 
 STAND_IN_COST = 2.0
+# A digit or sign inside a word that means itself, or a closing sign that means a letter.
+ODD_SIGN_COST = 6.0
 SPACING_COST = 0.7
-SPLIT_WORD_COST = 6.0
+SPLIT_WORD_COST = 9.0
 DOUBLING_COST = 5.0
 STRETCHING_COST = 0.3
 
-ORDER = 4
-# The model's alphabet: the edge of a word, a to z, and five symbols shared by all other letters.
-_SYMBOL_BITS = 5
-_SYMBOLS = 1 << _SYMBOL_BITS
-_EDGE = 0
-_CONTEXT_MASK = _SYMBOLS ** (ORDER - 1) - 1
-_REMEMBERED_STRETCHES = 50_000
-_LONGEST_REMEMBERED = 40
-
 
 @functools.cache
 def _alphabet() -> np.ndarray:
+    """By code point: the edge of a word, a to z, or one of five symbols for all other letters."""
     letters, plain = folded_letters(), len(string.ascii_lowercase)
-    others = plain + 1 + letters % (_SYMBOLS - plain - 1)
+    others = plain + 1 + letters % (SYMBOLS - plain - 1)
     symbols = np.where(letters <= ord("z"), letters - (ord("a") - 1), others)
-    return np.where(letters == SPACE, _EDGE, symbols).astype(np.int32)
+    return np.where(letters == SPACE, EDGE, symbols).astype(np.uint8)
 
 
-def _grams(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol together with those before it in its word, as one number."""
-    grams = symbols
-    for _ in range(ORDER - 1):
-        grams = np.roll(grams * (symbols != _EDGE), 1) << _SYMBOL_BITS | symbols
-    return grams
+@functools.cache
+def _meanings() -> np.ndarray:
+    """By ASCII code: the letters that a character can stand in for, padded with zeros."""
+    table = np.zeros((129, max(map(len, STAND_INS.values()))), np.uint8)
+    for sign, letters in STAND_INS.items():
+        table[ord(sign), : len(letters)] = list(letters.encode())
+    return table
 
 
 def _grams_of_texts(texts: pa.Array) -> list[np.ndarray]:
     codes = code_points(" ".join([*as_strings(texts), ""]))
-    return [_grams(_alphabet().take(codes, mode="clip"))]
+    return [grams(_alphabet().take(codes, mode="clip").astype(np.int32))]
 
 
 def learn_spelling(docs: DataFrame) -> np.ndarray:
     """The cost of every character n-gram, counted over all texts, with Witten-Bell smoothing."""
     corpus = texts_of(docs, F.lit(0).alias("label"))
-    counts = count_features(corpus, _grams_of_texts, (1, _SYMBOLS**ORDER))[0]
+    counts = count_features(corpus, _grams_of_texts, (1, SYMBOLS**ORDER))[0]
     # An edge that follows an edge is no event: words may be any number of characters apart.
-    counts[_EDGE] = 0
-    chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
+    counts[EDGE] = 0
+    chances = np.full(SYMBOLS, 1 / SYMBOLS)
     for size in range(1, ORDER + 1):
-        seen = counts.reshape(-1, *[_SYMBOLS] * size).sum(axis=0)
+        seen = counts.reshape(-1, *[SYMBOLS] * size).sum(axis=0)
         kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
         chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
     costs = -np.log(chances.ravel()).astype(np.float32)
-    costs[_EDGE] = 0
+    costs[EDGE] = 0
     return costs
 
 
-def _readings(written: str, at: int) -> list[tuple[str, float]]:
-    """The arcs of the lattice for one character: what it may mean, and at what cost."""
-    character = written[at]
-    readings = [(character, 0.0)]
-    readings += [(letter, STAND_IN_COST) for letter in STAND_INS.get(character, "")]
-    before, after = written[max(at - 2, 0) : at].rjust(2), written[at + 1 : at + 3].ljust(2)
-    if character == before[1]:
-        is_stretched = character in (before[0], after[0])
-        readings.append(("", STRETCHING_COST if is_stretched else DOUBLING_COST))
-    elif not character.isalnum():
-        splits_word = character == " " and (before.isalpha() or after.isalpha())
-        readings.append(("", SPLIT_WORD_COST if splits_word else SPACING_COST))
-    return readings
-
+def _in_steps(cost) -> np.ndarray:
+    return np.rint(np.multiply(cost, STEPS_PER_NAT)).astype(np.int16)
 
-def _is_among(codes: np.ndarray, characters) -> np.ndarray:
-    table = np.zeros(129, bool)
-    table[[ord(character) for character in characters]] = True
-    return table.take(codes, mode="clip")
 
+def _spacing(wordlike: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Marks the separators, whatever they are, inside runs of three or more single letters."""
+    edges = np.flatnonzero(wordlike[1:] != wordlike[:-1]) + 1
+    starts, is_single = edges[0::2], np.diff(edges)[0::2] == 1
+    pairs = np.flatnonzero(is_single[:-1] & is_single[1:])
+    pairs = pairs[np.equal(*np.searchsorted(borders, [starts[pairs], starts[pairs + 1]]))]
+    inner = pairs[(np.roll(pairs, 1) == pairs - 1) | (np.roll(pairs, -1) == pairs + 1)]
+    marks = np.zeros(len(wordlike), bool)
+    marks[ranges(starts[inner] + 1, starts[inner + 1] - starts[inner] - 1)] = True
+    return marks
 
-def _flanked(marks: np.ndarray) -> np.ndarray:
-    return np.roll(marks, 1) & np.roll(marks, -1)
 
+class Channel:
+    """The readings of some texts, which are joined with a border character around each.
 
-def _spacing(codes: np.ndarray, wordlike: np.ndarray) -> np.ndarray:
-    """Marks the separators, however long, inside runs of three or more single letters on a line."""
-    singles = np.flatnonzero(wordlike & _flanked(~wordlike))
-    solid = np.flatnonzero(wordlike | (codes < SPACE))
-    linked = np.append(np.diff(np.searchsorted(solid, singles)) == 1, False)
-    inner = np.flatnonzero(linked & (np.roll(linked, 1) | np.roll(linked, -1)))
-    marks = np.zeros(len(codes), bool)
-    marks[ranges(singles[inner] + 1, np.diff(singles)[inner] - 1)] = True
-    return marks
+    A position of the `lattice` is one character, the whole separator between two spaced letters, or
+    all that follows the second of a run of equal characters.
+    """
 
-
-def _lattice(written: str) -> list[list[tuple[str, float]]]:
-    """The readings of every character. A separator of spaced letters is paid for only once."""
-    codes = code_points(f"\n{written}\n")
-    wordlike = (_alphabet().take(codes, mode="clip") != _EDGE) | _is_among(codes, STAND_INS)
-    spacing = _spacing(codes, wordlike)
-    return [
-        [(written[at], 0.0), ("", 0.0)] if is_paid else _readings(written, at)
-        for at, is_paid in enumerate(spacing[:-2] & spacing[1:-1])
-    ]
+    def __init__(self, texts: list[str]):
+        self._codes = codes = code_points("\n".join(["", *texts, ""]))
+        self._borders = offsets_of([len(text) + 1 for text in texts])
+        symbols = _alphabet().take(codes, mode="clip")
+        n_meanings = np.count_nonzero(_meanings(), axis=1).astype(np.uint8).take(codes, mode="clip")
+        letter, sign = symbols != EDGE, n_meanings > 0
+        wordlike, blank = letter | sign, codes <= SPACE
+        spacing = _spacing(wordlike, self._borders)
+
+        folded = np.where(letter, folded_letters().take(codes, mode="clip"), codes)
+        doubled = folded == np.roll(folded, 1)
+        doubled[self._borders], doubled[self._borders[:-1] + 1] = False, False
+        tripled = doubled & np.roll(doubled, 1)
+        self._starts = np.flatnonzero(
+            ~(tripled & np.roll(tripled, 1)) & ~(spacing & np.roll(spacing, 1))
+        )
+
+        skip_costs = np.zeros(len(codes), np.int16)
+        for applies, cost in (
+            (blank & np.roll(wordlike, 1) & np.roll(wordlike, -1), SPLIT_WORD_COST),
+            (spacing | ~(blank | letter | (codes >= ord("0")) & (codes <= ord("9"))), SPACING_COST),
+            (doubled & wordlike, DOUBLING_COST),
+            ((tripled | np.roll(tripled, -1)) & wordlike, STRETCHING_COST),
+        ):
+            np.putmask(skip_costs, applies, _in_steps(cost))
+        skip_costs[self._borders] = 0
+        per_position = (each.take(self._starts) for each in (symbols, n_meanings, skip_costs))
+        self.lattice = self._with_arcs(*per_position, (wordlike | spacing).take(self._starts))
+
+    def _with_arcs(
+        self, symbols: np.ndarray, n_meanings: np.ndarray, skips: np.ndarray, in_word: np.ndarray
+    ) -> Lattice:
+        """Each position as it is written, then as the letters it may mean, and then as nothing.
+
+        Digits and signs only stand for letters in a word that has a letter. Numbers stay numbers.
+        """
+        signs, gaps = np.flatnonzero(n_meanings), np.flatnonzero(~in_word)
+        letters_so_far = np.cumsum(symbols != EDGE, dtype=np.int32)
+        word_ends = np.searchsorted(gaps, signs)
+        at_end, at_start = letters_so_far[gaps[word_ends]], letters_so_far[gaps[word_ends - 1]]
+        signs, at_end = signs[at_end > at_start], at_end[at_end > at_start]
+        written, counts = self._codes[self._starts[signs]], n_meanings[signs]
+        ends_word = at_end == letters_so_far[signs]
+        is_closing = np.isin(written, code_points(CLOSING_SIGNS)) & ends_word
+
+        n_arcs = (skips > 0) + np.uint8(1)
+        n_arcs[signs] += counts
+        offsets, skipping = offsets_of(n_arcs), np.flatnonzero(skips)
+        arc_symbols = np.full(offsets[-1], NOTHING, np.uint8)
+        arc_symbols[offsets[:-1]], costs = symbols, np.zeros(offsets[-1], np.int16)
+        costs[offsets[skipping + 1] - 1] = skips[skipping]
+        costs[offsets[signs]] = _in_steps(ODD_SIGN_COST) * ~is_closing
+        meant, as_letters = _meanings()[written], ranges(offsets[signs] + 1, counts)
+        arc_symbols[as_letters] = _alphabet().take(meant[meant > 0])
+        letter_costs = np.where(is_closing, *_in_steps([ODD_SIGN_COST, STAND_IN_COST]))
+        costs[as_letters] = np.repeat(letter_costs, counts)
+        return Lattice(offsets, arc_symbols, costs)
+
+    def read(self, arcs: np.ndarray) -> list[str]:
+        """The texts that an arc per position gives."""
+        changed = np.flatnonzero(arcs != self.lattice.offsets[:-1])
+        symbols, at = self.lattice.symbols[arcs[changed]], self._starts[changed]
+        codes, is_letter = self._codes.copy(), symbols != NOTHING
+        codes[at[is_letter]] = symbols[is_letter] + (ord("a") - 1)
+        dropped = ranges(at + is_letter, self._starts[changed + 1] - at - is_letter)
+        joined = np.delete(codes, dropped).tobytes().decode("utf-32-le")
+        borders = (self._borders - np.searchsorted(dropped, self._borders)).tolist()
+        return [joined[begin + 1 : end] for begin, end in itertools.pairwise(borders)]
 
 
 class Restorer:
     """Restores texts under the costs that `learn_spelling` gives."""
 
     def __init__(self, spelling: np.ndarray):
-        self._spelling = spelling
-        self._decode_short = functools.lru_cache(_REMEMBERED_STRETCHES)(self.decode)
-
-    def decode(self, written: str) -> str:
-        """The cheapest reading of a stretch of text. A state is the end of the current word."""
-        costs, alphabet = memoryview(self._spelling), memoryview(_alphabet())
-        paths = {_EDGE: (0.0, None)}
-        for readings in _lattice(written):
-            longer = {}
-            for meant, channel_cost in readings:
-                symbol = alphabet[min(ord(meant), len(alphabet) - 1)] if meant else None
-                for state, (cost, trail) in paths.items():
-                    cost += channel_cost
-                    if meant:
-                        gram = state << _SYMBOL_BITS | symbol
-                        cost += costs[gram]
-                        state = _EDGE if symbol == _EDGE else gram & _CONTEXT_MASK
-                    if state not in longer or cost < longer[state][0]:
-                        longer[state] = cost, (meant, trail)
-            paths = longer
-        best = min(paths, key=lambda state: paths[state][0] + costs[state << _SYMBOL_BITS | _EDGE])
-        backwards, trail = [], paths[best][1]
-        while trail:
-            meant, trail = trail
-            backwards.append(meant)
-        return "".join(reversed(backwards))
-
-    def _disguised_stretches(self, text: str) -> list[tuple[int, int]]:
-        """Where words show a sign of disguise. `text` must begin and end with a line break."""
-        codes = code_points(text).astype(np.intp)
-        symbols = _alphabet().take(codes, mode="clip")
-        letter, stand_in = symbols != _EDGE, _is_among(codes, STAND_INS)
-        blank, wordlike = codes <= SPACE, letter | stand_in
-        gap = ~wordlike & (codes >= SPACE)
-
-        may_end_word = np.roll(letter, 1) & ~_is_among(codes, CLOSING_SIGNS)
-        signs = stand_in & (np.roll(letter, -1) | may_end_word)
-        signs |= _spacing(codes, wordlike)
-        between_letters = gap & _flanked(letter)
-        signs |= between_letters & ~blank
-        doubled = letter & (codes == np.roll(codes, 1))
-        signs |= doubled & np.roll(doubled, 1)
-        # Spaces and double letters are everywhere. They count where the model does not expect them.
-        surprise = self._spelling.take(_grams(symbols))
-        signs |= doubled & (surprise > DOUBLING_COST)
-        signs |= between_letters & (surprise > SPLIT_WORD_COST)
-
-        breaks = np.flatnonzero(blank & ~signs)
-        following, _ = value_counts(np.searchsorted(breaks, np.flatnonzero(signs)))
-        return list(zip((breaks[following - 1] + 1).tolist(), breaks[following].tolist()))
+        self._decoder = Decoder(_in_steps(spelling))
 
     def restore(self, texts: list[str]) -> list[str]:
-        """The likeliest original of each text. Words with no sign of disguise have one reading."""
-        joined = "\n".join(["", *texts, ""])
-        stretches = self._disguised_stretches(joined)[::-1]
-        restored = []
-        for done, text_end in itertools.pairwise(offsets_of([len(t) + 1 for t in texts]).tolist()):
-            parts, done = [], done + 1
-            while stretches and stretches[-1][0] < text_end:
-                begin, end = stretches.pop()
-                decode = self._decode_short if end - begin <= _LONGEST_REMEMBERED else self.decode
-                parts += joined[done:begin], decode(joined[begin:end])
-                done = end
-            restored.append("".join([*parts, joined[done:text_end]]))
-        return restored
+        """The likeliest original of each whole text, in time that is linear in its length.
+
+        That holds for runs of digits, signs or spaced letters of any length as well.
+        """
+        channel = Channel(texts)
+        return channel.read(self._decoder.cheapest_arcs(channel.lattice))

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import functools
 import random
 import re
 
@@ -66,6 +67,21 @@ def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+def letters_of(text):
+    return " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+
+
+def gram_buckets(text, sizes, hash_bits):
+    """The hash bucket of every character n-gram of a text's letters."""
+
+    def add(hashed, character):
+        return (hashed + ord(character)) * 0x9E3779B1 % 2**32
+
+    letters = letters_of(text)
+    grams = (letters[at : at + size] for size in sizes for at in range(len(letters) - size + 1))
+    return [functools.reduce(add, gram, 0) >> (32 - hash_bits) for gram in grams]
+
+
 def spans_of(positions):
     """A set of positions as its maximal runs (start, end)."""
     starts = sorted(at for at in positions if at - 1 not in positions)

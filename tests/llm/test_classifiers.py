@@ -4,15 +4,24 @@ The insults, the disguised spellings and the junk texts are made up for these te
 """
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quadweave.llm.deobfuscation import Restorer
-from quadweave.llm.quality import fit_hinge_loss, learn_quality, log_count_ratios, score_quality
-from quadweave.llm.toxicity import learn_toxicity, score_toxicity
+from quadweave.llm.quality import (
+    fit_hinge_loss,
+    indicators,
+    learn_quality,
+    log_count_ratios,
+    score_quality,
+)
+from quadweave.llm.toxicity import HASH_BITS, learn_toxicity, score_toxicity
 from quadweave.llm.training import labelled_sample
-from tests.llm.corpora import docs_frame, odd_rows, prose
+from tests.llm.corpora import docs_frame, gram_buckets, letters_of, odd_rows, prose
 from tests.support.rows import bag
 
 LABEL_SCHEMA = "doc_id bigint, label int"
@@ -33,6 +42,10 @@ DISGUISES = {
     "gassbag": "gasbag",
     "nit-wit": "nitwit",
     "n*tw*t": "nitwit",
+    "diIiImbaAaAt": "dimbat",
+    "g\ta\ts\tb\ta\tg": "gasbag",
+    "n\ni\nt\nw\ni\nt": "nitwit",
+    "d11111111mbat": "dimbat",
 }
 
 
@@ -87,6 +100,41 @@ def test_held_out_junk_is_told_from_prose(spark, quality):
     assert np.mean((scores >= 0.5) == np.arange(100) % 2) >= 0.97
 
 
+def plain_features(text):
+    def kind(character):
+        return re.sub("[1-9]", "0", re.sub("[B-Z]", "A", re.sub("[b-z]", "a", character)))
+
+    words = text.split()
+    shapes = [(kind(w[0]), kind(w[-1]), w == before) for before, w in zip([None, *words], words)]
+    return {
+        tuple(tokens[at : at + size])
+        for tokens, longest in ((words, 2), (shapes, 4))
+        for size in range(1, longest + 1)
+        for at in range(len(tokens) - size + 1)
+    }
+
+
+def test_quality_margins_equal_those_of_a_plain_machine_on_unhashed_features(spark):
+    generator = random.Random(61)
+    texts = [(prose if n % 2 else junk)(generator, 4) for n in range(24)]
+    vocabulary = list(set().union(*map(plain_features, texts)))
+    assert len(set(indicators(pa.array(texts)).values.to_pylist())) == len(vocabulary)
+
+    present = np.array([[gram in plain_features(text) for gram in vocabulary] for text in texts])
+    is_seen, signs = present[:16].any(axis=0), np.resize([-1, 1], 16)
+    good, bad = (present[:16][signs == sign][:, is_seen].sum(axis=0) + 1.0 for sign in (1, -1))
+    scaled = present[:, is_seen] * np.log(good / good.sum() * bad.sum() / bad)
+    kernel = scaled @ scaled[:16].T + 1
+    curvature, duals = kernel[:16] * np.outer(signs, signs), np.zeros(16)
+    for _ in range(5000):
+        duals = np.clip(duals - (curvature @ duals - 1) / np.trace(curvature), 0, 0.01)
+
+    docs = docs_frame(spark, list(enumerate(texts)))
+    model = learn_quality(docs, docs_frame(spark, [(n, n % 2) for n in range(16)], LABEL_SCHEMA))
+    margins = [row.margin for row in sorted(score_quality(docs, model).collect())]
+    assert margins == pytest.approx(kernel @ (duals * signs), abs=0.02)
+
+
 def test_log_count_ratios_by_hand():
     ratios = log_count_ratios(np.array([[3.0, 0.0, 0.0], [1.0, 2.0, 0.0]]))
     assert ratios == pytest.approx([np.log(0.4 / 0.8), np.log(0.6 / 0.2), 0.0])
@@ -126,6 +174,26 @@ def test_lists_and_letters_of_different_texts_are_not_joined(toxicity):
     assert Restorer(toxicity.spelling).restore(texts) == texts
 
 
+def test_very_long_runs_of_digits_and_signs_hide_nothing(toxicity):
+    digits = "".join(random.Random(0).choices("0123456789", k=200_000))
+    texts = [f"{run} n1tw1t" for run in (digits, f"x{digits}", f"a{'*' * 200_000}b")]
+    restored = Restorer(toxicity.spelling).restore([*texts, f"dim{'-' * 200_000}bat"])
+    assert [text.split()[-1] for text in restored] == ["nitwit"] * 3 + ["dimbat"]
+    assert restored[0].startswith(digits)
+
+
+def test_toxicity_is_the_noisy_or_of_the_restored_text(spark, toxicity):
+    generator = random.Random(31)
+    texts = [insulting(generator, 5 + 40 * n, *list(DISGUISES)[n : n + n % 3]) for n in range(15)]
+    for row in score_toxicity(docs_frame(spark, list(enumerate(texts))), toxicity).collect():
+        counts = Counter(gram_buckets(row.restored, (4, 5, 6), HASH_BITS))
+        often = max(2, len(letters_of(row.restored)) / 1000)
+        cues = [2 * bucket for bucket in counts]
+        cues += [2 * bucket + 1 for bucket, count in counts.items() if count >= often]
+        hazards = [toxicity.base_hazard, *toxicity.hazards[cues].tolist()]
+        assert row.score == pytest.approx(1 - np.prod(np.exp(np.negative(hazards))))
+
+
 def test_insults_are_found_in_disguise_and_in_long_texts(spark, toxicity):
     generator = random.Random(30)
     toxic = [insulting(generator, 80, insult) for insult in [*INSULTS, *DISGUISES]]
