@@ -1,75 +1,77 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
 
+The counts of all languages lie in a table in the shared folder. Their log probabilities are
+broadcast for a bounded block of languages at a time, and each text carries its best language so far
+from block to block. So any number of languages can be told apart at the same hash width.
+"""
+
+import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quadweave.llm.arrays import offsets_of, ranges, segment_sums
+from quadweave.llm.arrays import from_lists, offsets_of, ranges, segment_sums, to_lists
 from quadweave.llm.documents import doc_id, text
 from quadweave.llm.tasks import Batches, map_batches
 from quadweave.llm.texts import Letters, as_strings, text_slices
-from quadweave.llm.training import count_features
+from quadweave.llm.training import as_matrix, feature_counts
 from quadweave.plans.frames import spread
+from quadweave.plans.scratch import LoopState, materialize
 
 UNDETERMINED = "und"
 GRAM_SIZES = (1, 2, 3, 4)
-MAX_MODEL_CELLS = 1 << 25
+CELLS_PER_BLOCK = 1 << 23
 PASSAGE_LETTERS = 200
 FORGIVEN_LETTERS = 10
 
+# A character takes part in this many n-grams. Log probabilities are divided by it, or even a single
+# word would seem to be certain. That changes the scores and never the order of the languages.
+_TEMPERATURE = sum(GRAM_SIZES)
+
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """The log prior of each language, and its log probability of each hash bucket.
+class _Block:
+    """Some languages, each with the log of its weight and its log probability of each bucket.
 
     `least_fits` is the mean log probability of a language's training n-grams, less their standard
     deviation.
     """
 
     languages: list[str]
-    log_priors: np.ndarray
+    log_weights: np.ndarray
     log_probabilities: np.ndarray
-    hash_bits: int
     least_fits: np.ndarray
+    hash_bits: int
 
-    def posteriors(self, texts: list[str]) -> np.ndarray:
-        """Texts by languages: the product of their sparse n-gram counts with the matrix.
+    @property
+    def unknown_cost(self) -> float:
+        """How far an unknown n-gram can fall short of `least_fits`."""
+        return float(np.max(self.least_fits - self.log_probabilities.min(axis=1), initial=0))
 
-        A character takes part in several n-grams. The evidence is divided by their number, or
-        even a single word would seem to be certain.
-        """
-        letters = Letters(texts)
-        evidence = np.zeros((len(texts), len(self.languages)))
-        for buckets in letters.grams(GRAM_SIZES, self.hash_bits):
-            for language, weights in enumerate(self.log_probabilities):
-                evidence[:, language] += segment_sums(weights.take(buckets), letters.offsets)
-        joint = self.log_priors + evidence / sum(GRAM_SIZES)
-        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    def fits(self, texts: list[str]) -> np.ndarray:
-        """Whether the n-grams of each text reach `least_fits` on average.
+    def assess(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Languages by texts, as the product of the matrix with their sparse n-gram counts.
 
-        A posterior only compares the learned languages, and is near 1 for long junk as well. Each
-        passage is held against the language that suits it best, so a text may mix them. Short texts
-        survive a name or a code, because `FORGIVEN_LETTERS` may be entirely unknown.
+        Then, for the passages of all texts and with their offsets, by how much each exceeds the
+        `least_fits` of the language that suits it best.
         """
         letters, spare = Letters(texts), 1 << self.hash_bits
         counts = -(-np.diff(letters.offsets) // PASSAGE_LETTERS)
         starts = np.repeat(letters.offsets[:-1], counts) + PASSAGE_LETTERS * ranges(0, counts)
-        passages = np.append(starts, letters.offsets[-1])
-        surplus = np.zeros((len(self.languages), len(starts)))
+        passages, offsets = np.append(starts, letters.offsets[-1]), offsets_of(counts)
+        evidence, n_grams = np.zeros((len(self.languages), len(starts))), np.zeros(len(starts))
         for buckets in letters.grams(GRAM_SIZES, self.hash_bits):
-            surplus -= np.outer(self.least_fits, segment_sums(buckets != spare, passages))
+            n_grams += segment_sums(buckets != spare, passages, np.int32)
             for language, weights in enumerate(self.log_probabilities):
-                surplus[language] += segment_sums(weights.take(buckets), passages)
-        unknown_cost = np.max(self.least_fits - self.log_probabilities.min(axis=1), initial=0)
-        forgiven = FORGIVEN_LETTERS * len(GRAM_SIZES) * unknown_cost
-        return segment_sums(surplus.max(axis=0), offsets_of(counts)) >= -forgiven
+                evidence[language] += segment_sums(weights.take(buckets), passages)
+        joint = self.log_weights[:, None] + np.add.reduceat(evidence, offsets[:-1], axis=1)
+        surplus = (evidence - np.outer(self.least_fits, n_grams)).max(axis=0)
+        return joint / _TEMPERATURE, surplus, offsets
 
 
 def _least_fit(log_probabilities: np.ndarray, counts: np.ndarray) -> float:
@@ -77,63 +79,108 @@ def _least_fit(log_probabilities: np.ndarray, counts: np.ndarray) -> float:
     return mean - np.sqrt(np.average((log_probabilities - mean) ** 2, weights=counts))
 
 
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """Blocks of languages in the order of their names, each with a written table of counts."""
+
+    counts: list[tuple[list[str], DataFrame]]
+    hash_bits: int
+    smoothing: float
+
+    @property
+    def languages(self) -> list[str]:
+        """All languages that were learned."""
+        return [name for names, _ in self.counts for name in names]
+
+    def blocks(self) -> Iterator[_Block]:
+        """The model of one block after the other."""
+        for languages, cells in self.counts:
+            counts = as_matrix(cells, (len(languages), (1 << self.hash_bits) + 1))
+            # The n-grams that overhang a text land in the spare bucket, so it counts the documents.
+            documents, grams = counts[:, -1], counts[:, :-1] + self.smoothing
+            logs = np.zeros(counts.shape, np.float32)
+            logs[:, :-1] = np.log(grams / grams.sum(axis=1, keepdims=True))
+            least_fits = np.array(list(map(_least_fit, logs[:, :-1], counts[:, :-1])))
+            yield _Block(languages, np.log(documents), logs, least_fits, self.hash_bits)
+
+
 def learn_languages(
-    docs: DataFrame, hash_bits: int = 17, smoothing: float = 0.1
+    docs: DataFrame,
+    hash_bits: int = 17,
+    smoothing: float = 0.1,
+    cells_per_block: int = CELLS_PER_BLOCK,
 ) -> LanguageProfiles:
     """Count the n-grams of every `text` whose `lang` is not null.
 
-    The model has a cell per language and bucket, whatever the size of the corpus. More than
-    `MAX_MODEL_CELLS` are refused, which leaves room for 256 languages at the default `hash_bits`.
+    The model has a cell per language and bucket, whatever the size of the corpus. `cells_per_block`
+    bounds what a task counts or is sent at a time, by default 64 languages, and changes no result.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
-    most = MAX_MODEL_CELLS >> hash_bits
-    languages = sorted(row[0] for row in labelled.select("lang").distinct().take(most + 1))
-    if len(languages) > most:
-        raise ValueError(f"more than {most} languages need fewer hash_bits than {hash_bits}")
-
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    counts = count_features(
-        spread(labelled).withColumn("label", number),
-        lambda texts: Letters(as_strings(texts)).grams(GRAM_SIZES, hash_bits),
-        (len(languages), (1 << hash_bits) + 1),
-    )
-    # The n-grams that overhang a text all land in the spare bucket, so it counts the documents.
-    documents, grams = counts[:, -1], counts[:, :-1] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, :-1] = np.log(grams / grams.sum(axis=1, keepdims=True))
-    log_priors = np.log(documents / documents.sum())
-    least_fits = np.array(list(map(_least_fit, log_probabilities[:, :-1], counts[:, :-1])))
-    return LanguageProfiles(languages, log_priors, log_probabilities, hash_bits, least_fits)
-
 
-def _with_language(
-    docs: DataFrame, profiles: LanguageProfiles, must_fit: bool = False
-) -> DataFrame:
-    """(others, text, lang_pred, score), where the struct `others` has the remaining columns.
+    def buckets(texts: pa.Array) -> Iterator[np.ndarray]:
+        return Letters(as_strings(texts)).grams(GRAM_SIZES, hash_bits)
 
-    With `must_fit`, a text that fits no learned language is undetermined.
+    labelled = docs.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
+    most, counts = max(cells_per_block >> hash_bits, 1), []
+    while found := labelled.select("lang").distinct().orderBy("lang").take(most + 1):
+        languages = [row["lang"] for row in found[:most]]
+        number = F.array_position(F.lit(languages), F.col("lang")) - 1
+        own = spread(labelled.where(F.col("lang") <= languages[-1])).withColumn("label", number)
+        counts.append((languages, materialize(feature_counts(own, buckets, (1 << hash_bits) + 1))))
+        if len(found) <= most:
+            break
+        labelled = labelled.where(F.col("lang") > languages[-1])
+    return LanguageProfiles(counts, hash_bits, smoothing)
+
+
+def _compare(shared: Broadcast, batches: Batches) -> Batches:
+    """Hold each text against one more block. Of equally likely languages the earlier one stays."""
+    block = shared.value
+    names = pa.array(block.languages)
+    for batch in text_slices(batches):
+        joint, surplus, offsets = block.assess(as_strings(batch["text"]))
+        so_far, earlier = batch["best"].to_numpy(), from_lists(batch["surplus"])[0]
+        best, winners = joint.max(axis=0), names.take(joint.argmax(axis=0))
+        standing = {
+            "lang_pred": pc.if_else(best > so_far, winners, batch["lang_pred"]),
+            "best": np.maximum(best, so_far),
+            "total": np.logaddexp(np.logaddexp.reduce(joint), batch["total"].to_numpy()),
+            "surplus": to_lists(np.maximum(surplus, earlier) if len(earlier) else surplus, offsets),
+        }
+        yield pa.record_batch({"others": batch["others"], "text": batch["text"], **standing})
+
+
+def _with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """(others, text, lang_pred, score, fits), where the struct `others` has the remaining columns.
+
+    A score only compares the learned languages, and is near 1 for long junk as well. A text `fits`
+    if its n-grams are about as likely as those of the training texts. Each passage is held against
+    the language that suits it best, so a text may mix them. Short texts survive a name or a code,
+    because `FORGIVEN_LETTERS` may be entirely unknown.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def predict(batches: Batches) -> Batches:
-        model = shared.value
-        names = pa.array([UNDETERMINED, *model.languages])
-        for batch in text_slices(batches):
-            chances = np.zeros((len(batch), len(names)))
-            if model.languages:
-                texts = as_strings(batch["text"])
-                chances[:, 1:] = model.posteriors(texts)
-                if must_fit:
-                    chances *= model.fits(texts)[:, None]
-            chances *= batch["has_letter"].to_numpy(zero_copy_only=False)[:, None]
-            named = batch.select(["others", "text"])
-            named = named.append_column("lang_pred", names.take(chances.argmax(axis=1)))
-            yield named.append_column("score", pa.array(chances.max(axis=1)))
-
-    rows = spread(docs).select(F.struct("*").dropFields("text").alias("others"), text())
-    schema = StructType([*rows.schema]).add("lang_pred", "string").add("score", "double")
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return map_batches(rows.withColumn("has_letter", has_letter), predict, schema)
+    spark, nothing = docs.sparkSession, F.lit(float("-inf"))
+    rows = spread(docs).select(
+        F.struct("*").dropFields("text").alias("others"),
+        text(),
+        F.lit(UNDETERMINED).alias("lang_pred"),
+        nothing.alias("best"),
+        nothing.alias("total"),
+        F.array().cast("array<double>").alias("surplus"),
+    )
+    between_blocks, unknown_cost = LoopState(spark), 0.0
+    for number, block in enumerate(profiles.blocks()):
+        rows = between_blocks.save(rows)[0] if number else rows
+        compare = functools.partial(_compare, spark.sparkContext.broadcast(block))
+        rows = map_batches(rows, compare, rows.schema.toNullable())
+        unknown_cost = max(unknown_cost, block.unknown_cost)
+    is_determined = F.col("text").rlike(r"\p{L}") & (F.col("best") > nothing)
+    surplus = F.aggregate("surplus", F.lit(0.0), lambda total, passage: total + passage)
+    return rows.select(
+        "others",
+        "text",
+        F.when(is_determined, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(is_determined, F.expr("exp(best - total)")).otherwise(0.0).alias("score"),
+        (surplus >= -FORGIVEN_LETTERS * len(GRAM_SIZES) * unknown_cost).alias("fits"),
+    )
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -157,8 +204,8 @@ def keep_languages(
     Undetermined texts go, and those whose language is less likely than `min_score`. So do texts
     that are far less likely than the training texts, such as junk and unlearned languages.
     """
-    wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
-    is_wanted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
-    named = _with_language(docs, profiles, must_fit=True)
-    kept = named.where(is_wanted).select("others.*", "text")
-    return kept.to(docs.withColumn("text", text()).schema)
+    language = F.col("lang_pred")
+    is_sure = (language != UNDETERMINED) & (F.col("score") >= min_score) & F.col("fits")
+    kept = _with_language(docs, profiles).where(is_sure)
+    kept = kept if languages is None else kept.where(language.isin(languages))
+    return kept.select("others.*", "text").to(docs.withColumn("text", text()).schema.toNullable())

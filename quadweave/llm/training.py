@@ -15,22 +15,20 @@ from quadweave.llm.texts import text_slices
 from quadweave.plans.joins import semi_join
 from quadweave.plans.scratch import materialize
 
+Features = Callable[[pa.Array], Iterable[np.ndarray]]
+
 _LARGEST_TEXT_SHARE = 0.25
 
 
-def count_features(
-    labelled: DataFrame,
-    features: Callable[[pa.Array], Iterable[np.ndarray]],
-    shape: tuple[int, int],
-) -> np.ndarray:
-    """Count the features of all rows of (label, text) into a matrix of labels by features.
+def feature_counts(labelled: DataFrame, features: Features, n_features: int) -> DataFrame:
+    """(cell, times) for the rows of (label, text), a cell being label * `n_features` + feature.
 
     `features` gives arrays of feature numbers for a batch of texts. Each task counts its own rows
-    and Spark adds the counts up, so no more than one number per cell reaches the caller.
+    and Spark adds the counts up.
     """
 
     def count(batches: Batches) -> Batches:
-        totals = defaultdict(lambda: np.zeros(shape[1], np.int64))
+        totals = defaultdict(lambda: np.zeros(n_features, np.int64))
         for batch in text_slices(batches):
             labels = batch["label"].to_numpy()
             for label in set(labels.tolist()):
@@ -38,15 +36,24 @@ def count_features(
                     np.add.at(totals[label], found, 1)
         for label, counts in totals.items():
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": label * shape[1] + seen, "times": counts[seen]})
+            yield pa.record_batch({"cell": label * n_features + seen, "times": counts[seen]})
 
     counted = map_batches(labelled.select("label", "text"), count, "cell bigint, times bigint")
-    cells = counted.groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
-    matrix = np.zeros(shape)
+    return counted.groupBy("cell").agg(F.sum("times").alias("times"))
+
+
+def as_matrix(counts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Collect `feature_counts` as a matrix of labels by features."""
+    cells, matrix = counts.toArrow(), np.zeros(shape)
     matrix.put(cells["cell"].to_numpy(), cells["times"].to_numpy())
     return matrix
 
 
+def count_features(labelled: DataFrame, features: Features, shape: tuple[int, int]) -> np.ndarray:
+    """The `feature_counts` as a matrix. No more than one number per cell reaches the caller."""
+    return as_matrix(feature_counts(labelled, features, shape[1]), shape)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Language identification: held-out accuracy and odd rows."""
+"""Language identification: plain naive Bayes, held-out accuracy and odd rows."""
 
 import random
 import string
 
+import numpy as np
 import pytest
 
 from quadweave.llm.language_id import identify_languages, keep_languages, learn_languages
-from tests.llm.corpora import SYLLABLES, docs_frame, odd_rows, prose
+from tests.llm.corpora import SYLLABLES, docs_frame, gram_buckets, odd_rows, prose
 from tests.support.rows import bag
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -66,10 +67,43 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert bag(found) == bag([(1, "a", 0.5), (2, "a", 0.5)])
 
 
-def test_empty_tables_and_a_bounded_model(spark, profiles):
+def test_empty_tables(spark, profiles):
     docs = docs_frame(spark, [(n, "text", f"lang{n}") for n in range(3)], SCHEMA)
     found = identify_languages(docs, learn_languages(docs.limit(0)))
     assert bag(found) == bag((n, "und", 0.0) for n in range(3))
     assert identify_languages(docs.limit(0), profiles).collect() == []
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        learn_languages(docs, hash_bits=24)
+
+
+@pytest.mark.parametrize("languages_per_block", [1, 2, 64])
+def test_scores_are_those_of_plain_naive_bayes_in_blocks_of_any_size(spark, languages_per_block):
+    def counted(text):
+        return np.bincount(gram_buckets(text, (1, 2, 3, 4), 10), minlength=1024)
+
+    training, names = labelled_rows(6, 60), sorted(SYLLABLES)
+    texts = ["a", "o", "r", "lo ul", "ек ek", *(text[:12] for _, text, _ in labelled_rows(7, 30))]
+    joint = []
+    for name in names:
+        own = [counted(text) for _, text, lang in training if lang == name]
+        counts = np.sum(own, axis=0) + 0.1
+        logs = np.log(counts / counts.sum())
+        joint.append([np.log(len(own) / len(training)) + counted(text) @ logs for text in texts])
+    odds = np.exp((joint - np.max(joint, axis=0)) / 10)
+
+    learned = learn_languages(docs_frame(spark, training, SCHEMA), 10, 0.1, languages_per_block << 10)
+    found = sorted(identify_languages(docs_frame(spark, list(enumerate(texts))), learned).collect())
+    assert [row.lang_pred for row in found] == [names[best] for best in odds.argmax(axis=0)]
+    assert [row.score for row in found] == pytest.approx(1 / odds.sum(axis=0), rel=1e-4)
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    generator = random.Random(10)
+    # Each made-up language has five letters of its own.
+    alphabets = [[" ", *(chr(0x4E00 + 5 * n + at) for at in range(5))] for n in range(300)]
+
+    def written(length):
+        texts = ("".join(generator.choices(alphabet, k=length)) for alphabet in alphabets)
+        return docs_frame(spark, [(n, text, f"lang{n}") for n, text in enumerate(texts)], SCHEMA)
+
+    learned, docs = learn_languages(written(3000)), written(200)
+    assert bag(identify_languages(docs, learned).drop("score")) == bag(docs.select("doc_id", "lang"))
+    assert keep_languages(docs, learned).count() == 300
