@@ -18,7 +18,6 @@ that start, or end, with the same rare word meet in one place, so its counts are
 """
 
 import functools
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,7 +35,6 @@ from quadweave.llm.ngram_trie import ID_BITS, ID_MASK, Level, path_order, write_
 from quadweave.llm.parcels import (
     FAN_OUT,
     PARCELS,
-    RECORDS_PER_TALLY,
     WIDE,
     Route,
     as_parcels,
