@@ -8,16 +8,17 @@ Diagonals that one match could span are merged into bands, and the spans in each
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadweave.llm.documents import ROW_KEY
 from quadweave.llm.license_templates import TEMPLATES, Template
 from quadweave.llm.shingles import find_shingles, plain_words, with_shingles
-from quadweave.plans.joins import join
+from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize
 
 _TEMPLATE = ["template", "label", "length", "size", "min_score"]
+_QUOTATION = [*ROW_KEY, *_TEMPLATE]
 
 
 def _template_grams(
@@ -48,23 +49,40 @@ def _runs(positions: Column) -> Column:
 
 
 def _bands(places: DataFrame, grams: DataFrame) -> DataFrame:
-    """The `_runs` of each group of neighbouring diagonals, in order, if they have enough votes."""
+    """A row for each `run`, with the `band` of neighbouring diagonals that it lies in.
+
+    A template is left out if all its k-grams that occur in a text could not make up a match.
+    """
     votes = join(places, grams, "shingle").where("context = gram")
+    votes = materialize(votes.select(*_QUOTATION, "position", "offset"))
+    quoted = votes.groupBy(_QUOTATION).agg(F.count_distinct("offset").alias("n_grams"))
+    votes = semi_join(votes, quoted.where("n_grams * size / length >= min_score"), _QUOTATION)
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
-    diagonals = votes.groupBy(*ROW_KEY, *_TEMPLATE, diagonal).agg(
-        F.collect_set("position").alias("votes")
-    )
-    in_order = Window.partitionBy(*ROW_KEY, *_TEMPLATE).orderBy("diagonal")
+    diagonals = votes.groupBy(*_QUOTATION, diagonal).agg(F.collect_set("position").alias("votes"))
+    in_order = Window.partitionBy(_QUOTATION).orderBy("diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     # The best match across a drift is the whole template with as many words inserted.
     opens = F.col("length") / (F.col("length") + drift) < F.col("min_score")
-    opened = diagonals.withColumns({"opens": opens, "runs": _runs(F.col("votes"))})
-    numbered = opened.withColumn("band", F.count_if("opens").over(in_order))
-    bands = numbered.groupBy(*ROW_KEY, *_TEMPLATE, "band").agg(
-        F.sum(F.size("votes")).alias("n_votes"),
-        F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
-    )
-    return bands.where("n_votes * size / length >= min_score")
+    band = F.count_if("opens").over(in_order)
+    numbered = diagonals.withColumn("opens", opens).withColumn("band", band)
+    return numbered.select(*_QUOTATION, "band", F.explode(_runs(F.col("votes"))).alias("run"))
+
+
+def _along_band() -> WindowSpec:
+    """The rows of a band in the order of the text, on a scale where no match is longer than 1."""
+    place = F.col("run.position") * F.col("min_score") / (F.col("length") + 1)
+    return Window.partitionBy(*_QUOTATION, "band").orderBy(place)
+
+
+def _could_match(runs: Column) -> Column:
+    """Whether some runs quote enough different words of the template, in whatever order."""
+
+    def words(run: Column) -> Column:
+        return F.sequence(run["offset"], run["offset"] + run["words"] - 1)
+
+    parts = F.array_distinct(F.transform(runs, lambda run: run.dropFields("position")))
+    quoted = F.size(F.array_distinct(F.flatten(F.transform(parts, words))))
+    return quoted / F.col("length") >= F.col("min_score")
 
 
 def _best_span(first: Column) -> Column:
@@ -97,23 +115,47 @@ def _best_span(first: Column) -> Column:
     return F.array_max(F.transform(chains, span))
 
 
-def _verified_spans(bands: DataFrame) -> DataFrame:
-    """The spans whose words, in order, make up enough of both the template and the span.
+def _verified_spans(runs: DataFrame) -> DataFrame:
+    """Each `span` whose words, in order, make up enough of both the template and the span.
+
+    A span starts with a run, and looks no further ahead than a match can be long.
+    """
+    ahead = F.sort_array(F.collect_list("run").over(_along_band().rangeBetween(0, 1)))
+    span = F.when(_could_match(F.col("runs")), _best_span(F.col("run")))
+    verified = F.filter(F.array(span), lambda found: found["score"] >= F.col("min_score"))
+    return runs.withColumn("runs", ahead).withColumn("span", F.explode(verified)).drop("runs")
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (other["start"] < one["end"]) & (one["start"] < other["end"])
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """From the best span of a band down, those that overlap none that has been taken.
 
-    A band may hold stray votes and several quotations. Of spans that overlap in it, the best stays.
+    A span that beats all it overlaps is sure to be taken. What it rules out goes first, which
+    breaks a long series of quotations up into small clusters that are settled one by one.
     """
+    span, around = F.col("span"), _along_band().rangeBetween(-1, 1)
 
-    def keep_apart(kept: Column, span: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (other["start"] < span["end"]) & (span["start"] < other["end"])
+    def is_beaten(rivals: Column) -> Column:
+        return F.exists(rivals, lambda rival: _overlap(span, rival) & (rival > span))
 
-        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, span))
+    def take(taken: Column, offered: Column) -> Column:
+        is_blocked = F.exists(taken, lambda other: _overlap(offered, other))
+        return F.when(is_blocked, taken).otherwise(F.array_append(taken, offered))
 
-    spans = F.transform("runs", _best_span)
-    verified = F.filter(spans, lambda span: span["score"] >= F.col("min_score"))
-    none = F.array().cast("array<struct<score: double, start: int, end: int>>")
-    apart = F.aggregate(F.sort_array(verified, asc=False), none, keep_apart)
-    return bands.select(*ROW_KEY, *_TEMPLATE, F.inline(apart))
+    spans = spans.withColumn("rivals", F.collect_list(span).over(around))
+    spans = spans.withColumn("sure", F.when(~is_beaten(F.col("rivals")), span))
+    spans = spans.withColumn("rivals", F.collect_list("sure").over(around))
+    before = _along_band().rowsBetween(Window.unboundedPreceding, -1)
+    opens = span["start"] >= F.max(span["end"]).over(before)
+    spans = spans.where(~is_beaten(F.col("rivals"))).withColumn("opens", opens)
+    spans = spans.withColumn("cluster", F.count_if("opens").over(_along_band()))
+    best_first = F.sort_array(F.collect_list(span), asc=False).alias("spans")
+    clusters = spans.groupBy(*_QUOTATION, "band", "cluster").agg(best_first)
+    taken = F.aggregate("spans", F.slice("spans", 1, 0), take)
+    return clusters.select(*_QUOTATION, F.inline(taken))
 
 
 def scan_licenses(
@@ -124,11 +166,12 @@ def scan_licenses(
     Matches are in the order of the text. They count words from 0, end excluded, and may overlap.
     Case in A to Z and ASCII punctuation do not matter. A match survives any number of words
     inserted or dropped, as long as its score reaches the template's `min_score`.
-    A text without words has no matches, and neither has a template without words.
+    A text without words has no matches, and neither has a template without words. A phrase or a
+    notice that a very long text repeats is reported each time, at a cost in proportion to the text.
     """
     grams = materialize(_template_grams(docs.sparkSession, templates, gram_words))
     documents, places = find_shingles(docs, grams, margin=0)
-    spans = _verified_spans(_bands(places, grams))
+    spans = _apart(_verified_spans(_bands(places, grams)))
     match = F.struct("start", "end", "template", "label", "score")
     matches = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
     found = join(documents, matches, ROW_KEY, "left")

@@ -1,7 +1,9 @@
-"""Licence scans: key phrases against brute force, and notices that have been edited."""
+"""Licence scans: key phrases and voting against brute force, and edited notices."""
 
 import random
 
+import pytest
+
 from quadweave.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from quadweave.llm.licenses import scan_licenses
 from tests.llm.corpora import docs_frame, odd_rows, plain_words, prose
@@ -28,6 +30,53 @@ def test_key_phrases_are_found_at_exactly_their_places(spark):
     assert bag(found) == bag((i, len(plain_words(text)), phrase_matches(text)) for i, text in rows)
 
 
+def best_alignment(words, wanted):
+    """The best score of any series of shared word triples that advances in both texts."""
+    triples = [
+        (at, offset)
+        for at in range(len(words) - 2)
+        for offset in range(len(wanted) - 2)
+        if words[at : at + 3] == wanted[offset : offset + 3]
+    ]
+    pairs, best = sorted({(at + n, offset + n) for at, offset in triples for n in range(3)}), 0
+    for first in pairs:
+        matched = {first: 1}
+        for at, offset in pairs:
+            before = [count for (a, o), count in matched.items() if a < at and o < offset]
+            if before:
+                matched[at, offset] = 1 + max(before)
+                best = max(best, matched[at, offset] / max(len(wanted), at + 1 - first[0]))
+    return best
+
+
+def test_voting_finds_the_best_alignment_of_randomly_edited_copies(spark):
+    generator, wanted = random.Random(9), [f"w{n}" for n in range(24)]
+    texts = []
+    for _ in range(150):
+        words = list(wanted)
+        for _ in range(generator.randrange(8)):
+            at, source = generator.randrange(len(words)), generator.randrange(20)
+            inserted = generator.choice([[], ["x"], ["x"] * 4, wanted[source : source + 4]])
+            words[at : at + generator.randrange(3)] = inserted
+        texts.append(words)
+    docs = docs_frame(spark, list(enumerate(map(" ".join, texts))))
+    scanned = sorted(scan_licenses(docs, [Template("t", "t", " ".join(wanted), 0.7)]).collect())
+    found = [max((match.score for match in row.matches), default=0) for row in scanned]
+    scores = [best_alignment(words, wanted) for words in texts]
+    assert found == pytest.approx([score * (score >= 0.7) for score in scores])
+    assert 20 < found.count(0) < 130
+
+
+def test_very_long_texts_that_repeat_a_phrase_or_a_notice(spark):
+    notice = next(notice for notice in NOTICES if notice.label == "mit")
+    size = len(plain_words(notice.text))
+    texts = ["of the software " * 100_000, f"{'of the software ' * 30_000}x {notice.text}"]
+    docs = docs_frame(spark, list(enumerate([*texts, f"{notice.text} " * 2000])))
+    scanned = sorted(scan_licenses(docs, [notice]).collect())
+    starts = [[match.start for match in row.matches] for row in scanned]
+    assert starts == [[], [90_001], list(range(0, 2000 * size, size))]
+
+
 def test_edited_notices_match_and_scattered_wording_does_not(spark):
     generator = random.Random(8)
     words = plain_words(next(notice.text for notice in NOTICES if notice.label == "mit"))
