@@ -43,7 +43,7 @@ from quadweave.plans.scratch import GrowingTable, LoopState, materialize, releas
 
 _FOUND = "anchor bigint, anchor_id bigint, window bigint, vec_id bigint, score bigint"
 _ANCHORS_PER_WALK = 1024
-# Distances are rounded. Annuli are widened by this share of the vectors' lengths, which is far more.
+# Distances are rounded. Annuli are widened by this share of the vectors' lengths to allow for it.
 _SLACK = 1e-5
 
 

@@ -62,7 +62,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     knots, steps = F.col("knots"), F.size("knots") - 1
     return (
         chosen.withColumn("knots", F.when(steps > 0, knots).otherwise(F.concat(knots, knots)))
-        .withColumn("areas", F.aggregate(F.sequence(F.lit(1), steps), F.array(F.lit(0.0)), add_area))
+        .withColumn("areas", F.aggregate(F.sequence(F.lit(1), steps), F.lit([0.0]), add_area))
         .withColumn("weight", F.col("areas")[steps] / steps)
     )
 
@@ -83,7 +83,7 @@ def _words_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> f
 
 
 def _draws(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """The copies that reach each target, with their `words` and the source's words `before` them."""
+    """The copies that reach each target, with their `words` and the words `before` them."""
     wanted = sources.where("quota > 0")
     epochs = wanted.select("origin", F.expr("(quota - 1) DIV source_size AS last_epoch"))
     copies = join(sized.where("size > 0"), epochs, "origin").select(

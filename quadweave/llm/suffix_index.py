@@ -29,7 +29,7 @@ class WaveletTree:
         return among_zeros + to_ones * (all_zeros + ones - among_zeros)
 
     def count_below(self, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """How many numbers lie below each limit, in the positions from bounds[0] up to bounds[1]."""
+        """How many numbers lie below each limit, at positions from bounds[0] up to bounds[1]."""
         sizes, counts = bounds[1] - bounds[0], np.zeros(len(limits), np.int32)
         for bit, ones_before in self._levels:
             ones, to_ones = ones_before.take(bounds), limits >> bit & 1

@@ -36,7 +36,7 @@ def brute_force(anchors, candidates, positives=5, negatives=5, share=Fraction(4,
             if vec_id != anchor_id
         )
         for top, positive_id in [(-s, n) for s, n, is_alike in ranked if is_alike][:positives]:
-            hard = [(-s, n) for s, n, is_alike in ranked if not is_alike and share * top <= -s <= top]
+            hard = [(-s, n) for s, n, alike in ranked if not alike and share * top <= -s <= top]
             for rank, (found, negative_id) in enumerate(hard[:negatives], 1):
                 yield anchor_id, positive_id, rank, negative_id, top, found
 

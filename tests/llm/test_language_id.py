@@ -89,7 +89,8 @@ def test_scores_are_those_of_plain_naive_bayes_in_blocks_of_any_size(spark, lang
         joint.append([np.log(len(own) / len(training)) + counted(text) @ logs for text in texts])
     odds = np.exp((joint - np.max(joint, axis=0)) / 10)
 
-    learned = learn_languages(docs_frame(spark, training, SCHEMA), 10, 0.1, languages_per_block << 10)
+    labelled = docs_frame(spark, training, SCHEMA)
+    learned = learn_languages(labelled, hash_bits=10, cells_per_block=languages_per_block << 10)
     found = sorted(identify_languages(docs_frame(spark, list(enumerate(texts))), learned).collect())
     assert [row.lang_pred for row in found] == [names[best] for best in odds.argmax(axis=0)]
     assert [row.score for row in found] == pytest.approx(1 / odds.sum(axis=0), rel=1e-4)
@@ -105,5 +106,6 @@ def test_hundreds_of_languages_are_told_apart(spark):
         return docs_frame(spark, [(n, text, f"lang{n}") for n, text in enumerate(texts)], SCHEMA)
 
     learned, docs = learn_languages(written(3000)), written(200)
-    assert bag(identify_languages(docs, learned).drop("score")) == bag(docs.select("doc_id", "lang"))
+    found = identify_languages(docs, learned)
+    assert bag(found.drop("score")) == bag(docs.select("doc_id", "lang"))
     assert keep_languages(docs, learned).count() == 300

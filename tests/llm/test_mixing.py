@@ -64,7 +64,7 @@ def test_each_source_gives_its_target_and_spreads_it_evenly(rows, mix):
     for source, target in targets.items():
         own, epochs = [row for row in documents if row.source == source], target / sizes[source]
         assert sum(row.taken for row in own) == math.floor(target)
-        assert all(int(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size for row in own)
+        assert all(int(epochs) * r.size <= r.taken <= math.ceil(epochs) * r.size for r in own)
 
 
 def test_copies_are_due_when_the_integral_of_their_schedule_reaches_them(mix):
