@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column
@@ -72,12 +72,14 @@ class GraphConfig:
     """One graph of a store. `graph` is its IRI, or None for the default graph.
 
     In multi-edge mode an edge is `a P X` with `X rdfs:seeAlso b`, which allows parallel edges.
-    In simple mode it is the plain triple `a P b`. The mode must match the data.
+    In simple mode it is the plain triple `a P b`. The mode must match the data. `value_types` gives
+    the keys whose values are lists, maps or records their Spark types, such as `array<float>`.
     """
 
     graph: str | None = None
     multi_edge: bool = True
     namespaces: Namespaces = Namespaces()
+    value_types: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> GraphConfig:

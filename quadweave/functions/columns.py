@@ -20,6 +20,11 @@ def holds(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def let(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a costly value, which is computed once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     """Remember an expression that is built from column names alone.
 

@@ -77,6 +77,12 @@ def quoted(s: ColumnOrName = "s", p: ColumnOrName = "p", o: ColumnOrName = "o")
     return F.concat(F.lit("<<"), s, F.lit(" <"), p, F.lit("> "), o, F.lit(">>"))
 
 
+@reusable
+def head(term: ColumnOrName) -> Column:
+    """A term up to its first space: all of a usual resource, and the start of a quoted triple."""
+    return F.substring_index(term, " ", 1)
+
+
 @reusable
 def graph_term(g: ColumnOrName) -> Column:
     """A graph name that can be joined on: its term text, or empty for the default graph."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadweave.functions import names, terms
+from quadweave.functions import containers, names, terms
 from quadweave.functions.columns import ColumnOrName, column, reusable
 from quadweave.vocabulary import UUID_PREFIX, XSD_PREFIX
 
@@ -111,30 +111,15 @@ def _base64_text(data: Column) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
 
 
-def _float_bits(number: Column) -> Column:
-    """The IEEE 754 bits of a 32-bit float other than NaN, as an unsigned number."""
-    size = F.least(F.abs(number).cast("double"), F.lit(2.0**128))
-    exponent = F.greatest(F.floor(F.log2(size)), F.lit(-126))
-    # The leading bit carries into the exponent, which also mends a logarithm that fell just short.
-    significand = (size * F.pow(F.lit(2.0), 23 - exponent)).cast("bigint")
-    is_negative = (number < 0) | (F.pow(number, F.lit(-1.0)) < 0)
-    return F.shiftleft(exponent + 126, 23) + significand + F.when(is_negative, 1 << 31).otherwise(0)
-
-
-def pack_floats(vector: ColumnOrName) -> Column:
-    """The big-endian bytes of an array of 32-bit floats; null if an element is null or NaN."""
-
-    def hex_bits(number: Column) -> Column:
-        return F.lpad(F.hex(_float_bits(number)), 8, "0")
-
-    is_whole = F.forall(vector, lambda number: number.isNotNull() & ~F.isnan(number))
-    return F.when(is_whole, F.unhex(F.array_join(F.transform(vector, hex_bits), "")))
+def _is_vector(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.ArrayType) and data_type.elementType == T.FloatType()
 
 
 def typed_text(value: ColumnOrName, data_type: T.DataType) -> tuple[str, Column]:
     """The type name and the lossless text of a Spark column of `data_type`.
 
-    Float vectors are packed as bytes; other arrays, maps and structs become JSON strings.
+    Float vectors are packed as bytes, and have no text if they hold a null or NaN. Other arrays,
+    maps and structs become JSON strings.
     """
     value = column(value)
     match data_type:
@@ -151,16 +136,27 @@ def typed_text(value: ColumnOrName, data_type: T.DataType) -> tuple[str, Column]
         case T.BinaryType():
             return "base64Binary", _base64_text(value)
         case T.ArrayType(elementType=T.FloatType()):
-            return "base64Binary", _base64_text(pack_floats(value))
+            return "base64Binary", _base64_text(containers.pack_floats(value))
         case T.ArrayType() | T.MapType() | T.StructType():
-            return "string", F.to_json(value)
+            return "string", containers.to_json(value, data_type)
     if type(data_type) not in _CAST_TYPES:
         raise TypeError(f"a property cannot hold values of type {data_type.simpleString()}")
     return _CAST_TYPES[type(data_type)], value.cast("string")
 
 
+def typed_pair(value: ColumnOrName, data_type: T.DataType) -> tuple[Column, Column]:
+    """`typed_text` for any value: a float vector that cannot be packed becomes JSON as well."""
+    type_name, text = typed_text(value, data_type)
+    if not _is_vector(data_type):
+        return F.lit(type_name), text
+    text = F.coalesce(text, containers.to_json(column(value), data_type))
+    return F.when(containers.is_packable(value), type_name).otherwise("string"), text
+
+
 def typed_term(value: ColumnOrName, data_type: T.DataType) -> Column:
     """The literal that holds a Spark column of `data_type`; null for null."""
+    if _is_vector(data_type):
+        return value_term(*typed_pair(value, data_type))
     type_name, text = typed_text(value, data_type)
     if type_name == "string":
         return F.concat(F.lit('"'), terms.escape(text), F.lit('"'))
@@ -199,6 +195,13 @@ def _read_duration(term: ColumnOrName) -> Column:
     return F.when(text.startswith("-"), -seconds).otherwise(seconds).try_cast("interval second")
 
 
+def _read_container(data_type: T.DataType, term: ColumnOrName) -> Column:
+    parsed = containers.from_json(read_as(term, "string"), data_type)
+    if not _is_vector(data_type):
+        return parsed
+    return F.coalesce(containers.unpack_floats(read_as(term, "base64Binary")), parsed)
+
+
 _INTEGRAL_TYPES = "int long integer short byte"
 _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "term": column,
@@ -216,6 +219,7 @@ _READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "double": functools.partial(_cast, "double", "double"),
     "whole": functools.partial(_first_of, "int long", "bigint"),
     "integral": functools.partial(_first_of, _INTEGRAL_TYPES, "bigint"),
+    "exact": functools.partial(_first_of, _INTEGRAL_TYPES, "decimal(38,0)"),
     "primitive": functools.partial(_first_of, "int long double float", "double"),
     "number": functools.partial(_first_of, f"double {_INTEGRAL_TYPES} float decimal", "double"),
     "boolean": functools.partial(_cast, "boolean", "boolean"),
@@ -231,10 +235,14 @@ def read_as(term: ColumnOrName, reading: str) -> Column:
     """A term as a typed column; null if it has another datatype or its text is not valid.
 
     `reading` is the local name of an XML Schema datatype, or one of these: `uuid`, `whole` (an
-    int or long), `integral` (any integer that fits a long), `primitive` (an int, long, float or
-    double, as a double), `number` (any number, as a double), `literal` (the text of any literal),
-    `text` (the text of any term) and `term` (the term text unchanged). A float keeps 32 bits.
+    int or long), `integral` (any integer that fits a long), `exact` (any integer, as a decimal),
+    `primitive` (an int, long, float or double, as a double), `number` (any number, as a double),
+    `literal` (the text of any literal), `text` (the text of any term) and `term` (the term text
+    unchanged). A float keeps 32 bits. A list, map or record is read by its Spark type, such as
+    `array<float>` or `map<string, struct<low: int, high: int>>`.
     """
+    if reading.startswith(("array<", "map<", "struct<")):
+        return _read_container(T.DataType.fromDDL(reading), term)
     if reading not in _READERS:
         raise ValueError(f"unknown type {reading!r}; expected one of {', '.join(_READERS)}")
     return _READERS[reading](term)

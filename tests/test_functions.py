@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NullType
 
-from quadweave.functions import names, syntax, terms, values
+from quadweave.functions import containers, names, syntax, terms, values
 from quadweave.sources.nquads import broken_lines, parse_statements
 from tests.support import model
 from tests.support.expectations import double_text
@@ -221,5 +221,5 @@ def test_packed_floats_keep_every_bit(spark):
     sizes = [exponent << 23 | fraction for exponent in range(255) for fraction in fractions]
     packed = [struct.pack(">2I", size, size | 1 << 31) for size in [*sizes, 255 << 23]]
     vectors = [*(struct.unpack(">2f", both) for both in packed), [], [math.nan], [1.0, None], None]
-    results = evaluate(spark, vectors, "array<float>", values.pack_floats("x"))
+    results = evaluate(spark, vectors, "array<float>", containers.pack_floats("x"))
     assert results == [*packed, b"", None, None, None]

@@ -155,6 +155,21 @@ def test_relational_rows_become_typed_elements(spark, tmp_path):
     assert bag(store.table("quarantine").select("problems")) == bag([[["dangling_target"]]] * 2)
 
 
+def test_rows_that_barely_differ_become_different_edges(spark, tmp_path):
+    noon = datetime.datetime(2024, 1, 1, 12)
+    calls = [(noon, 0.0), (noon.replace(microsecond=1), 0.0), (noon, -0.0), (noon, None)]
+    tables = {
+        "user": frame(spark, [(1,)], "id int"),
+        "call": frame(spark, [(1, *row) for row in calls], "a int, at timestamp_ntz, x double"),
+    }
+    edge = {"table": "call", "label": "called", "source": ["user", "a"], "target": ["user", "a"]}
+    mapping = RelationalMapping.from_dict({"vertices": {"user": "id"}, "edges": [edge]})
+    graph = load.load_relational(tables, mapping, str(tmp_path), CONFIG).graph(CONFIG)
+    assert graph.edges.count() == graph.edges.select("edge").distinct().count() == 4
+    texts = [row.value.split('"')[1][-8:] for row in graph.edge_properties.collect()]
+    assert sorted(texts) == ["-0.0", *[".000000Z"] * 3, ".000001Z", "0.0", "0.0"]
+
+
 def test_a_rerun_of_a_load_writes_the_same_nodes_however_it_is_partitioned(
     spark, settings, odd_dir, tmp_path
 ):
