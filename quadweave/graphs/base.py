@@ -1,6 +1,6 @@
 """What every property graph offers, wherever its data lies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -47,6 +47,8 @@ class PropertyGraph:
 
     # Columns that all frames carry and all joins include, when the frames hold several graphs.
     scope: tuple[str, ...] = ()
+    # How the values of some keys are read unless the caller says otherwise.
+    value_types: Mapping[str, str] = {}
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -64,9 +66,19 @@ class PropertyGraph:
             return F.lit(True)
         return stored.isin([self.naming.encode(role, F.lit(name)) for name in names])
 
-    def labels_of(self, *vertices: Column) -> DataFrame:
-        """The `labels` of a few vertices that are given as constants."""
-        return self.labels.where(F.col("vertex").isin(*vertices))
+    def around(self, elements: DataFrame) -> "PropertyGraph":
+        """A view that is cheaper to read, if this graph has one for so few elements; else itself.
+
+        `elements` has a single column of ids. In the view they have all their labels, properties
+        and outgoing edges. Anything else may be missing.
+        """
+        return self
+
+    def annotation_candidates(self, role: Role) -> DataFrame:
+        """(owner, key, value) of the edge or meta-properties, and maybe of some hidden ones."""
+        if role is Role.EDGE_PROPERTY:
+            return self.edge_properties.selectExpr("edge AS owner", "key", "value")
+        return self.meta_properties.selectExpr("property AS owner", "key", "value")
 
     def labelled(self, *labels: str) -> DataFrame:
         """Each `vertex` that has one of `labels`, once."""
@@ -95,9 +107,9 @@ class PropertyGraph:
         is_chosen = self.is_named(Role.VERTEX_PROPERTY, F.col("key"), *keys)
         return self.vertex_properties.where(is_chosen)
 
-    def values(self, key: str, reading: str = "text") -> DataFrame:
-        """(vertex, value) for each property of `key` that can be read as `reading`."""
-        typed = values.read_as("value", reading).alias("value")
+    def values(self, key: str, reading: str | None = None) -> DataFrame:
+        """(vertex, value) for each property of `key` that fits `reading`, by default text."""
+        typed = values.read_as("value", reading or self.value_types.get(key, "text")).alias("value")
         return self.properties(key).select(*self.scope, "vertex", typed).dropna(subset="value")
 
     def flagged(self, key: str) -> DataFrame:

@@ -14,8 +14,17 @@ from quadweave.functions.columns import ColumnOrName
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.joins import semi_join
 from quadweave.plans.scratch import GrowingTable, materialize
-from quadweave.sources.quads import TRIPLE
-from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO, SUB_CLASS_OF, SUB_PROPERTY_OF, Role
+from quadweave.plans.seeking import few_keys
+from quadweave.sources.quads import TRIPLE, Sought
+from quadweave.vocabulary import (
+    RDF_TYPE,
+    RDF_VALUE,
+    SEE_ALSO,
+    STORAGE_PREDICATES,
+    SUB_CLASS_OF,
+    SUB_PROPERTY_OF,
+    Role,
+)
 
 
 def _by_predicate(triples: DataFrame) -> DataFrame:
@@ -34,9 +43,8 @@ def for_full_read(graph: StoredGraph) -> StoredGraph:
 
 def copy_of_names(graph: StoredGraph, names: Mapping[Role, Sequence[str]]) -> StoredGraph:
     """A working copy, made in one scan, of all vertices and of the named labels and keys."""
-    structure = [RDF_TYPE, RDF_VALUE, SEE_ALSO, SUB_CLASS_OF, SUB_PROPERTY_OF]
     named = [graph.naming.encode(role, F.lit(name)) for role in names for name in names[role]]
-    return copy_all(graph.over(graph.triples.where(F.col("p").isin(*structure, *named))))
+    return copy_all(graph.over(graph.triples.where(F.col("p").isin(*STORAGE_PREDICATES, *named))))
 
 
 def anchor(term: ColumnOrName) -> Column:
@@ -44,19 +52,32 @@ def anchor(term: ColumnOrName) -> Column:
     return F.ltrim(F.substring_index(term, " ", 1), F.lit("<")).alias("anchor")
 
 
+def _holding(graph: StoredGraph, named: DataFrame) -> DataFrame:
+    """A part of the triples with those of each `term`, of the subject of an id, and annotations."""
+    if graph.seek is None:
+        return graph.triples
+    head = terms.head("term")
+    subject = F.when(terms.is_quoted("term"), F.substr(head, F.lit(3))).otherwise(head)
+    # Annotations are sought by ranges, which make a far longer filter than as many ids.
+    with_annotations = F.explode(F.array(subject, F.concat(F.lit("<<"), subject)))
+    heads = few_keys(named.select(with_annotations), share=0.25)
+    return graph.triples if heads is None else graph.seek(Sought(heads))
+
+
 def copy_around(graph: StoredGraph, named: DataFrame) -> StoredGraph:
     """All that writes to some vertices or element ids, given as `term`, can see or change.
 
     That is the declarations, the triples of the vertices concerned with their annotations and
     second triples, and the types at the far ends of their edges. The copy grows with the writes
-    and not with the store, which is only scanned.
+    and not with the store, which is only scanned, or for a few terms not even that.
     """
-    triples, p = graph.triples.withColumn("anchor", anchor("s")), F.col("p")
+    p = F.col("p")
     is_type, is_second = p == RDF_TYPE, p.isin(SEE_ALSO, RDF_VALUE)
     is_schema = p.isin(SUB_CLASS_OF, SUB_PROPERTY_OF)
 
     def anchored(is_chosen: Column, anchors: DataFrame) -> DataFrame:
-        found = semi_join(triples.where(is_chosen), anchors.select(anchor("term")), "anchor")
+        triples = _holding(graph, anchors).where(is_chosen).withColumn("anchor", anchor("s"))
+        found = semi_join(triples, anchors.select(anchor("term")), "anchor")
         return _by_predicate(found.select(TRIPLE))
 
     def and_objects_of(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ from quadweave.functions.columns import ColumnOrName, reusable
 from quadweave.graphs.base import PropertyGraph
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize
-from quadweave.sources.quads import keyed_by_graph, named_by_graph
+from quadweave.plans.seeking import few_keys
+from quadweave.sources.quads import Sought, keyed_by_graph, named_by_graph
 from quadweave.vocabulary import (
     PREDICATE_ROLES,
     RDF_TYPE,
@@ -45,7 +46,15 @@ MAX_INLINED_DECLARATIONS = 500
 def _is_declaration() -> Column:
     p, o = F.col("p"), F.col("o")
     declares_predicate = (p == SUB_PROPERTY_OF) & o.isin([role.term for role in PREDICATE_ROLES])
-    return ((p == SUB_CLASS_OF) & (o == Role.VERTEX.term)) | declares_predicate
+    declares_class = (p == SUB_CLASS_OF) & (o == Role.VERTEX.term)
+    # Only the test of the predicate alone can reach the scan.
+    return p.isin(SUB_CLASS_OF, SUB_PROPERTY_OF) & (declares_class | declares_predicate)
+
+
+def with_names(triples: DataFrame) -> DataFrame:
+    """Each triple with the class or predicate `name` whose declaration gives it a role."""
+    name = F.when(F.col("p") == RDF_TYPE, F.col("o")).otherwise(terms.iri("p"))
+    return triples.withColumn("name", name)
 
 
 class StoredGraph(PropertyGraph):
@@ -54,22 +63,34 @@ class StoredGraph(PropertyGraph):
     Vertices are term texts, and the id of an edge or vertex property is its first triple, quoted.
     Both have a further column `node`, the object of that triple. Pass `has_repeats=False` for
     triples that are known to be distinct, which saves a shuffle per element kind. `seek` may
-    give, for a few constant subjects, a part of the triples that holds theirs and is cheap to read.
+    give the distinct triples that are `Sought`, without reading all others.
     """
 
     def __init__(
         self,
-        triples: DataFrame,
+        triples: DataFrame | Callable[[], DataFrame],
         config: GraphConfig = GraphConfig(),
         has_repeats: bool = True,
-        seek: Callable[[Sequence[Column]], DataFrame] | None = None,
+        seek: Callable[[Sought], DataFrame] | None = None,
     ):
-        # Spark moves filters and broadcast joins below this, so only what is read gets shuffled.
-        self.triples = triples.distinct() if has_repeats else triples
+        self._triples = triples
         self.config = config
         self.naming = config.namespaces
         self.has_repeats = has_repeats
-        self._seek = seek
+        self.value_types = config.value_types
+        self.seek = seek
+
+    @cached_property
+    def triples(self) -> DataFrame:
+        """Each triple once. Spark moves filters below that, so only what is read gets shuffled."""
+        triples = self._triples() if callable(self._triples) else self._triples
+        return triples.distinct() if self.has_repeats else triples
+
+    def using(self, names: DataFrame) -> DataFrame:
+        """The triples whose class or predicate is in a one-column frame of term texts."""
+        few = self.seek and few_keys(names)
+        triples = self.triples if few is None else self.seek(Sought(names=few))
+        return semi_join(with_names(triples), names.toDF("name"), "name").drop("name")
 
     def over(self, triples: DataFrame) -> StoredGraph:
         """A graph with the same layout over other, distinct triples."""
@@ -105,9 +126,10 @@ class StoredGraph(PropertyGraph):
 
     def with_role(self, role: Role) -> DataFrame:
         """The triples whose predicate has `role`; for VERTEX, the types of a declared class."""
-        return self._having_role(self.triples, role)
+        return self.having_role(self.triples, role)
 
-    def _having_role(self, triples: DataFrame, role: Role) -> DataFrame:
+    def having_role(self, triples: DataFrame, role: Role) -> DataFrame:
+        """Like `with_role`, for any triples."""
         is_class = role is Role.VERTEX
         triples = triples.where(F.col("p") == RDF_TYPE) if is_class else triples
         if self._inlined_schema is None:
@@ -144,11 +166,9 @@ class StoredGraph(PropertyGraph):
     def labels(self) -> DataFrame:
         return self._pick(self.with_role(Role.VERTEX), vertex="s", label="o")
 
-    def labels_of(self, *vertices: Column) -> DataFrame:
-        if self._seek is None:
-            return super().labels_of(*vertices)
-        own = self._seek(vertices).where(F.col("s").isin(*vertices)).distinct()
-        return self._pick(self._having_role(own, Role.VERTEX), vertex="s", label="o")
+    def around(self, elements: DataFrame) -> StoredGraph:
+        heads = self.seek and few_keys(elements.select(terms.head(elements[0])))
+        return self if heads is None else _Surroundings(self, heads)
 
     @cached_property
     def edge_starts(self) -> DataFrame:
@@ -202,6 +222,9 @@ class StoredGraph(PropertyGraph):
         """(owner, key, value) for the triples of a role, whether their owner is visible or not."""
         return self._pick(self.with_role(role), **{owner: "s"}, key="p", value="o")
 
+    def annotation_candidates(self, role: Role) -> DataFrame:
+        return self.keyed_values(role, "owner")
+
     def _owned(self, role: Role, owners: DataFrame, owner: str) -> DataFrame:
         return semi_join(self.keyed_values(role, owner), owners, [*self.scope, owner])
 
@@ -216,8 +239,10 @@ class StoredGraph(PropertyGraph):
     @cached_property
     def variable_holders(self) -> DataFrame:
         """Each `holder` of type graph:Variables. A graph should have at most one."""
-        is_holder = F.col("o") == f"<{VARIABLES_CLASS}>"
-        return self._pick(self._with_predicate(RDF_TYPE).where(is_holder), holder="s")
+        name = f"<{VARIABLES_CLASS}>"
+        triples = self.seek(Sought(names=[name])) if self.seek else self.triples
+        is_holder = (F.col("p") == RDF_TYPE) & (F.col("o") == name)
+        return self._pick(triples.where(is_holder), holder="s")
 
     @cached_property
     def variables(self) -> DataFrame:
@@ -233,6 +258,34 @@ class StoredGraph(PropertyGraph):
         return found[0][0] if found else None
 
 
+class _Surroundings(StoredGraph):
+    """The triples of a few subjects. The nodes and vertices they lead to are sought in turn."""
+
+    def __init__(self, whole: StoredGraph, heads: Sequence[str]):
+        super().__init__(whole.seek(Sought(heads)), whole.config, has_repeats=False)
+        self._whole = whole
+
+    def with_role(self, role: Role) -> DataFrame:
+        return self._whole.having_role(self.triples, role)
+
+    def _beyond(self, role: Role) -> StoredGraph:
+        return self._whole.around(self.with_role(role).where(~terms.is_literal("o")).select("o"))
+
+    @cached_property
+    def edge_targets(self) -> DataFrame:
+        return self._beyond(Role.EDGE)._with_predicate(SEE_ALSO).selectExpr("s AS node", "o AS dst")
+
+    @cached_property
+    def list_values(self) -> DataFrame:
+        entries = self._beyond(Role.VERTEX_PROPERTY)._with_predicate(RDF_VALUE)
+        return entries.selectExpr("s AS node", "o AS entry")
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        candidates = materialize(self.among_vertices(self.edge_candidates, "src"))
+        return self._whole.around(candidates.select("dst")).among_vertices(candidates, "dst")
+
+
 class _NamingPerGraph:
     """Encodes and decodes each row by the namespaces of its own graph."""
 

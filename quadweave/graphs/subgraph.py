@@ -19,7 +19,7 @@ class Subgraph(PropertyGraph):
 
     def __init__(self, parent: PropertyGraph, chosen: DataFrame):
         self._parent = parent
-        self.naming = parent.naming
+        self.naming, self.value_types = parent.naming, parent.value_types
         self.edges = materialize(semi_join(parent.edges, chosen, "edge"))
 
     @cached_property

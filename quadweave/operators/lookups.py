@@ -3,6 +3,7 @@
 A request has a `request_id` and, as far as the lookup needs them, an `element_id`, a `direction`
 (out, in or both), the filters `edge_labels` and `prop_keys`, and `value_type` and `value_text`. A
 null or empty filter lets everything pass. Ids that are malformed or unknown give no row.
+The labels and properties of up to about a thousand vertices are sought in a clustered store.
 """
 
 from collections.abc import Callable
@@ -69,7 +70,9 @@ def parse_element_ids(requests: DataFrame) -> DataFrame:
 
 def vertices_by_id(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     """(request_id, vertex_id, label) for each label of each requested vertex."""
-    return join(_of_vertices(graph, requests), graph.labels, [*graph.scope, "vertex"]).select(
+    asked = _of_vertices(graph, requests)
+    labels = graph.around(asked.select("vertex")).labels
+    return join(asked, labels, [*graph.scope, "vertex"]).select(
         "request_id",
         graph.naming.decode_vertex("vertex").alias("vertex_id"),
         graph.naming.decode(Role.VERTEX, "label").alias("label"),
@@ -133,8 +136,10 @@ def adjacent_vertices(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
 def vertex_properties(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     """The properties of the requested vertices."""
     asked = _of_vertices(graph, requests, _wanted(graph.naming, Role.VERTEX_PROPERTY, "prop_keys"))
-    properties = NarrowedGraph(graph, asked.selectExpr("vertex AS s")).vertex_properties
-    return _with_wanted_key(request_join(asked, properties, "vertex")).select(
+    nearby = graph.around(asked.select("vertex"))
+    if nearby is graph:
+        nearby = NarrowedGraph(graph, asked.selectExpr("vertex AS s"))
+    return _with_wanted_key(request_join(asked, nearby.vertex_properties, "vertex")).select(
         "request_id",
         F.col("property").alias("property_id"),
         graph.naming.decode(Role.VERTEX_PROPERTY, "key").alias("prop_key"),

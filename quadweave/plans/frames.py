@@ -24,6 +24,13 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that only one frame has, with a `change` that is delete or insert."""
+    sides = union_all(before.withColumn("side", F.lit(1)), after.withColumn("side", F.lit(2)))
+    unshared = sides.groupBy(before.columns).agg(F.bit_or("side").alias("sides")).where("sides < 3")
+    return unshared.selectExpr(*before.columns, "if(sides = 1, 'delete', 'insert') AS change")
+
+
 def tally(keys: Sequence[str], counted: Mapping[str, DataFrame]) -> DataFrame:
     """For each key, the number of rows that each named frame has for it; 0 for none."""
     rows = union_all(

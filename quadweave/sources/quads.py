@@ -5,14 +5,19 @@ work on (g, s, p, o), with s and o as term text. Graph and predicate stay bare I
 filters on them reach the Parquet scan.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms
 from quadweave.functions.columns import reusable
+from quadweave.plans.seeking import has_first_word, is_sought
 from quadweave.sources.tables import read_as_table
+from quadweave.vocabulary import RDF_TYPE
 
 TRIPLE = ["s", "p", "o"]
 QUAD = ["g", *TRIPLE]
@@ -55,9 +60,40 @@ def is_graph(graph: str | None) -> Column:
     return F.isnull("g") if graph is None else F.col("g") == graph
 
 
-def may_be_about(subjects: Sequence[Column]) -> Column:
-    """A filter on a quads table that reaches the scan and keeps the rows of some constant terms."""
-    return F.col("s").isin([terms.resource_text(subject) for subject in subjects])
+def _is_whole_iri(head: str) -> bool:
+    return head.startswith("<") and not head.startswith("<<") and head.endswith(">")
+
+
+def _bare(head: str) -> str:
+    return head[1:-1] if _is_whole_iri(head) else re.sub(r"\A(<(?!<)|_:)", "", head)
+
+
+class Sought(NamedTuple):
+    """The triples whose subject has one of a few `terms.head`s, or else that use some `names`.
+
+    A name is the term text of a class or predicate. Both kinds of filter reach the scan.
+    """
+
+    heads: Sequence[str] = ()
+    names: Sequence[str] = ()
+
+    def _named(self, classes: Iterable[str]) -> Column:
+        predicates = [_bare(name) for name in self.names]
+        return is_sought("p", predicates) | ((F.col("p") == RDF_TYPE) & is_sought("o", classes))
+
+    def among_triples(self) -> Column:
+        """The filter for triples in term text."""
+        iris, others = filter(_is_whole_iri, self.heads), filterfalse(_is_whole_iri, self.heads)
+        return self._named(self.names) if self.names else is_sought("s", iris, others)
+
+    def in_table(self, table: DataFrame) -> DataFrame:
+        """These quads of a quads table, in which an IRI and a blank node can have the same text."""
+        if self.names:
+            found = from_columns(table.where(self._named(map(_bare, self.names))))
+            return found.where(self.among_triples())
+        iris, others = filter(_is_whole_iri, self.heads), filterfalse(_is_whole_iri, self.heads)
+        found = from_columns(table.where(is_sought("s", map(_bare, iris), map(_bare, others))))
+        return found.where(has_first_word("s", self.heads))
 
 
 def into_graph(triples: DataFrame, graph: str | None) -> DataFrame:

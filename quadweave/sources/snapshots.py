@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quadweave.files import Folder
@@ -24,12 +24,44 @@ Tables = Mapping[str, DataFrame]
 
 # This many appended folders of one size are merged, so a stream leaves few folders to read.
 FOLDERS_PER_MERGE = 16
+ROWS_PER_PAGE = 1000
 
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published a version after this one read the location."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is written so that a read of a few values of its `key` skips most of it.
+
+    Files are sorted by the columns `within` and then by the key. They have small pages, and a Bloom
+    filter on the key. With `split_by`, the whole table is cut into ranges of that order, and those
+    further columns share a hot key among files. Each value of `folders_by` gets a folder.
+    """
+
+    key: str
+    within: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
+    folders_by: tuple[str, ...] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A Parquet writer for `rows`."""
+        order = [*self.folders_by, *self.within, self.key]
+        rows = rows.repartitionByRange(*order, *self.split_by) if self.split_by else rows
+        options = {
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            "parquet.columnindex.truncate.length": 256,
+            f"parquet.bloom.filter.enabled#{self.key}": True,
+            f"parquet.bloom.filter.fpp#{self.key}": 0.001,
+            f"parquet.bloom.filter.candidates.number#{self.key}": 8,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": 2 << 20,
+        }
+        writer = rows.sortWithinPartitions(order).write
+        return writer.partitionBy(*self.folders_by).options(**options)
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where the rows of one table lie, and how many appends each of those folders holds."""
@@ -46,7 +78,8 @@ class TableFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
         reader = spark.read.schema(StructType.fromJson(self.schema)).format(self.format)
-        return reader.load(self.paths)
+        # Each of the folders may be partitioned, which Spark otherwise takes for a conflict.
+        return reader.load(self.paths, ignoreInvalidPartitionPaths=True)
 
     def due_for_merging(self) -> dict[str, int]:
         """The folders that the next append should take in. A row is rewritten only a few times."""
@@ -85,6 +118,7 @@ class Snapshot:
     version: int = 0
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
@@ -120,6 +154,10 @@ class Snapshot:
         kept = {name: files for name, files in self.tables.items() if name not in names}
         return replace(self, tables=kept)
 
+    def laying_out(self, layouts: Mapping[str, Layout]) -> Snapshot:
+        """This snapshot, about to write some tables in the given layouts."""
+        return replace(self, layouts={**self.layouts, **layouts})
+
     def stage(
         self, tables: Tables, appends: Tables | None = None, file_format: str = "parquet"
     ) -> Snapshot:
@@ -136,7 +174,8 @@ class Snapshot:
                     frame = frame.unionByName(replace(earlier, folders=merged).read(self.spark))
                 kept = {old: held for old, held in earlier.folders.items() if old not in merged}
                 folders = {**kept, path: 1 + sum(merged.values())}
-            frame.write.format(file_format).save(path)
+            writer = self.layouts[name].writer(frame) if name in self.layouts else frame.write
+            writer.format(file_format).save(path)
             return TableFiles(frame.schema.jsonValue(), folders, file_format)
 
         return replace(self, tables={**self.tables, **concurrently(write, {**tables, **appends})})

@@ -3,13 +3,17 @@
 A version is a quads table plus the change rows published since that table was written. Publishing
 a change therefore costs what the change costs, however large the store is, and graphs that it
 does not name are not touched. `compact` folds the changes back into the table.
+
+A table that the store writes is clustered. Graphs are dealt out to a few folders, the *shelves*,
+and each is cut into ranges of graph, predicate and subject. A read of one graph opens one shelf,
+and a read of some predicates or a few subjects skips the files and pages of all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,17 +24,21 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
-from quadweave.plans.frames import is_broadcastable, union_all
+from quadweave.plans.frames import difference, is_broadcastable
 from quadweave.plans.joins import join, mark_join, missing_from, semi_join, touched_ranges
-from quadweave.sources.quads import QUAD, TRIPLE, from_columns, is_graph, may_be_about, to_columns
-from quadweave.sources.snapshots import Snapshot, TableFiles, Tables, fresh_output
+from quadweave.sources.quads import QUAD, TRIPLE, Sought, from_columns, is_graph, to_columns
+from quadweave.sources.snapshots import Layout, Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
-from quadweave.writes.changes import ChangeSet
+from quadweave.writes.changes import ChangeSet, HasChanges
 
 _QUADS = "quads"
 _CHANGES = "changes"
 _KEYED_QUAD = ["graph", *TRIPLE]
-_CLUSTERING = ["g", "p", "s", "o"]
+_SHELVES = 32
+_LAYOUTS = {
+    _QUADS: Layout("s", within=("g", "p"), split_by=("o",), folders_by=("shelf",)),
+    _CHANGES: Layout("s", within=("g", "p")),
+}
 
 
 @dataclass(frozen=True)
@@ -101,47 +109,58 @@ class QuadStore:
         """Whether a quad may have several rows, as it may in a seed table."""
         return self.snapshot.notes["repeats"]
 
+    @property
+    def is_clustered(self) -> bool:
+        """Whether the store has written its quads table itself, which it has not for a seed."""
+        return "shelf" in StructType.fromJson(self.snapshot.tables[_QUADS].schema).names
+
     def table(self, name: str) -> DataFrame:
         """A side table, or under the name `quads` the quads table without later changes."""
-        return self.snapshot.table(name)
+        rows = self.snapshot.table(name)
+        return rows.drop("shelf") if name == _QUADS else rows
 
     def quads(self) -> DataFrame:
         """All quads as (g, s, p, o)."""
-        return self._read(F.lit(True))
+        return self._read(self.table(_QUADS), F.lit(True))
 
     def quads_of(self, graph: str | None) -> DataFrame:
         """The quads of one graph."""
-        return self._read(is_graph(graph))
+        return self._read(self._shelf(graph), is_graph(graph))
 
     def triples(self, graph: str | None) -> DataFrame:
         """The triples of one graph as (s, p, o)."""
         return self.quads_of(graph).drop("g")
 
-    def _read(self, is_wanted: Column, subjects: Sequence[Column] | None = None) -> DataFrame:
-        table = self.table(_QUADS).where(is_wanted)
-        written = from_columns(table if subjects is None else table.where(may_be_about(subjects)))
+    def _shelf(self, graph: str | None) -> DataFrame:
+        table, is_on_shelf = self.snapshot.table(_QUADS), F.col("shelf") == _shelf_of(F.lit(graph))
+        return table.where(is_on_shelf) if self.is_clustered else table
+
+    def _seek(self, graph: str | None, sought: Sought) -> DataFrame:
+        written = sought.in_table(self._shelf(graph).where(is_graph(graph)))
+        if _CHANGES in self.snapshot.tables:
+            changes = self._latest_change_per_quad().where(is_graph(graph))
+            written = _merged(written, changes.where(sought.among_triples()))
+        return written.drop("g")
+
+    def _read(self, table: DataFrame, is_wanted: Column) -> DataFrame:
+        written = from_columns(table.where(is_wanted))
         if _CHANGES not in self.snapshot.tables:
             return written
         changes = self._latest_change_per_quad().where(is_wanted)
-        if subjects is not None:
-            return _merged(written, changes.where(F.col("s").isin(*subjects)))
         if is_broadcastable(self.table(_CHANGES)):
             return _merged(written, changes)
         apart = written.where(~self._may_have_changed.eqNullSafe(True))
         return apart.union(_merged(written.where(self._may_have_changed), changes))
 
-    @cached_property
+    @functools.cached_property
     def _may_have_changed(self) -> Column:
         """The only quads that need a shuffle to meet change rows that are too many to broadcast."""
         return touched_ranges(self.table(_CHANGES), "g", "s", per="p")
 
     def graph(self, config: GraphConfig) -> StoredGraph:
         """One graph as a property graph."""
-
-        def seek(subjects: Sequence[Column]) -> DataFrame:
-            return self._read(is_graph(config.graph), subjects).drop("g")
-
-        return StoredGraph(self.triples(config.graph), config, self.has_repeats, seek)
+        seek = functools.partial(self._seek, config.graph) if self.is_clustered else None
+        return StoredGraph(lambda: self.triples(config.graph), config, self.has_repeats, seek)
 
     def union_graph(self, config: GraphConfig = GraphConfig()) -> StoredGraph:
         """The triples of all graphs together as one property graph."""
@@ -153,16 +172,17 @@ class QuadStore:
 
     def apply(
         self,
-        changes: ChangeSet,
+        changes: ChangeSet | HasChanges,
         reports: Tables | None = None,
         appends: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> QuadStore:
-        """Publish a change set whose rows name their graph."""
+        """Publish a change set whose rows name their graph, or all that a traversal has written."""
+        changes = changes if isinstance(changes, ChangeSet) else changes.changes
         rows = changes.rows().select(*QUAD, "change", F.lit(self.version + 1).alias("version"))
         appends = {_CHANGES: rows, **(appends or {})}
         notes = {"last_edit": self.version + 1, **(notes or {})}
-        return QuadStore(self.snapshot.publish(reports, appends, notes))
+        return _published(self.snapshot, reports, appends, notes)
 
     def insert(
         self,
@@ -170,30 +190,29 @@ class QuadStore:
         reports: Tables | None = None,
         appends: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
+        are_new: bool = False,
     ) -> QuadStore:
         """Publish the set union with distinct `quads`, as a table that holds every quad once.
 
-        A compact store only gains files with the quads that it lacks, and is read only in the
-        ranges of predicates, graphs and subjects that `quads` touch. Any other store is compacted
-        on the way.
+        A compact store only gains files with the quads that it lacks. It is read only in the ranges
+        of predicates, graphs and subjects that `quads` touch, and not at all if the caller knows
+        that they `are_new`. Any other store is compacted on the way.
         """
         notes = {"last_edit": self.version + 1, **(notes or {})}
-        if self.has_repeats or _CHANGES in self.snapshot.tables:
+        is_empty = not self.snapshot.tables[_QUADS].folders
+        if _CHANGES in self.snapshot.tables or not (is_empty or self.is_clustered):
             united = self.quads().unionByName(quads).distinct()
             return self._rewrite(united, reports, appends, notes)
-        nearby = self._read(touched_ranges(to_columns(quads), "g", "s", per="p"))
-        lacking = missing_from(_keyed(quads), _keyed(nearby), _KEYED_QUAD)
-        appends = {_QUADS: _as_table(lacking, _CLUSTERING), **(appends or {})}
-        return QuadStore(self.snapshot.publish(reports, appends, notes))
+        if not (is_empty or are_new):
+            is_near = touched_ranges(to_columns(quads), "g", "s", per="p")
+            nearby = self._read(self.table(_QUADS), is_near)
+            quads = missing_from(_keyed(quads), _keyed(nearby), _KEYED_QUAD)
+        appends = {_QUADS: _as_table(quads), **(appends or {})}
+        return _published(self.snapshot, reports, appends, notes)
 
     def compact(self) -> QuadStore:
-        """Publish the same quads as one table without repeats, which is the fastest to read.
-
-        It is cut into ranges of graph, predicate, subject and object. A read skips the files of
-        other graphs, predicates and subjects, and even a hub is shared by many files.
-        """
-        ranged = self.quads().repartitionByRange(*_CLUSTERING)
-        return self._rewrite(ranged.distinct() if self.has_repeats else ranged, order=_CLUSTERING)
+        """Publish the same quads as one clustered table without repeats, the fastest to read."""
+        return self._rewrite(self.quads().distinct() if self.has_repeats else self.quads())
 
     def changes_since(self, other: QuadStore) -> DataFrame:
         """The net change (g, change, s, p, o) from any other version, earlier or later, to this.
@@ -202,7 +221,7 @@ class QuadStore:
         both versions are compared in one aggregation.
         """
         if not self._extends(other):
-            return _difference(other.quads(), self.quads())
+            return difference(other.quads(), self.quads()).select("g", "change", *TRIPLE)
         recent = _keyed(self._latest_change_per_quad().where(F.col("version") > other.version))
         held = semi_join(_keyed(other.quads()), recent, _KEYED_QUAD)
         marked = mark_join(recent, held, _KEYED_QUAD, "was_held")
@@ -232,16 +251,24 @@ class QuadStore:
         reports: Tables | None = None,
         appends: Tables | None = None,
         notes: Mapping[str, Any] | None = None,
-        order: Sequence[str] = (),
     ) -> QuadStore:
-        tables = {_QUADS: _as_table(quads, order), **(reports or {})}
+        tables = {_QUADS: _as_table(quads), **(reports or {})}
         notes = {"repeats": False, **(notes or {})}
-        return QuadStore(self.snapshot.without(_CHANGES).publish(tables, appends, notes))
+        return _published(self.snapshot.without(_CHANGES), tables, appends, notes)
+
+
+def _published(
+    snapshot: Snapshot, tables: Tables | None, appends: Tables | None, notes: Mapping[str, Any]
+) -> QuadStore:
+    return QuadStore(snapshot.laying_out(_LAYOUTS).publish(tables, appends, notes))
+
 
+def _shelf_of(graph: Column) -> Column:
+    return F.pmod(F.hash(graph.cast("string")), F.lit(_SHELVES))
 
-def _as_table(quads: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Rows for writing. Each file keeps a predicate's rows together, so scans skip the others."""
-    return to_columns(quads.sortWithinPartitions(*order or [F.xxhash64("g", "p")]))
+
+def _as_table(quads: DataFrame) -> DataFrame:
+    return to_columns(quads).withColumn("shelf", _shelf_of(F.col("g")))
 
 
 def _merged(written: DataFrame, changes: DataFrame) -> DataFrame:
@@ -250,12 +277,6 @@ def _merged(written: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.union(changes.where(F.col("change") == "insert").select(QUAD))
 
 
-def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = union_all(before.withColumn("side", F.lit(1)), after.withColumn("side", F.lit(2)))
-    unshared = sides.groupBy(QUAD).agg(F.bit_or("side").alias("sides")).where("sides < 3")
-    return unshared.selectExpr("g", "if(sides = 1, 'delete', 'insert') AS change", *TRIPLE)
-
-
 def _keyed(quads: DataFrame) -> DataFrame:
     return quads.withColumn("graph", terms.graph_term("g"))
 

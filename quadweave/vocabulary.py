@@ -24,6 +24,9 @@ STANDARD_PREFIXES = {
 
 DEFAULT_VERTEX_LABEL = "vertex"
 
+# The predicates that hold the elements of a graph together.
+STORAGE_PREDICATES = (RDF_TYPE, RDF_VALUE, SEE_ALSO, SUB_CLASS_OF, SUB_PROPERTY_OF)
+
 
 class Role(Enum):
     """What a declaration makes of a class or predicate."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ class ChangeSet:
     inserts: tuple[DataFrame, ...] = ()
     deletes: tuple[DataFrame, ...] = ()
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> ChangeSet:
+        """The inverse of `rows`."""
+        inserts, deletes = rows.where("change = 'insert'"), rows.where("change = 'delete'")
+        return cls((inserts.drop("change"),), (deletes.drop("change"),))
+
     def __add__(self, other: ChangeSet) -> ChangeSet:
         return ChangeSet(self.inserts + other.inserts, self.deletes + other.deletes)
 
@@ -45,9 +51,7 @@ class ChangeSet:
 
     def written(self) -> ChangeSet:
         """The same changes, computed once, for those who read them several times."""
-        rows = materialize(self.rows())
-        inserts, deletes = rows.where("change = 'insert'"), rows.where("change = 'delete'")
-        return inserting(inserts.drop("change")) + deleting(deletes.drop("change"))
+        return ChangeSet.of(materialize(self.rows()))
 
     def applied_to(self, triples: DataFrame) -> DataFrame:
         """What these changes of triples, which should be `written`, make of some triples."""
@@ -76,6 +80,13 @@ def deleting(*triples: DataFrame) -> ChangeSet:
     return ChangeSet(deletes=triples)
 
 
+class HasChanges(Protocol):
+    """Anything that has gathered changes to publish, such as a traversal that has written."""
+
+    @property
+    def changes(self) -> ChangeSet: ...
+
+
 class Outcome(NamedTuple):
     """The changes of a bulk write, and its account of what became of the input."""
 

@@ -81,9 +81,9 @@ def test_compaction_gives_graphs_files_of_their_own_and_splits_a_hub(spark, tmp_
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     columns = "concat('g', id % 2) AS g", "'<hub>' AS s", "'p' AS p", "concat('<', id, '>') AS o"
     compact = QuadStore.create(str(tmp_path), spark.range(4000).selectExpr(*columns)).compact()
-    files = Path(compact.snapshot.tables["quads"].paths[0].removeprefix("file:")).glob("*.parquet")
-    graphs = [set(pq.read_table(file)["g"].to_pylist()) for file in files]
-    assert len(graphs) == 8 and sum(len(held) > 1 for held in graphs) <= 1
+    files = Path(compact.snapshot.tables["quads"].paths[0].removeprefix("file:")).rglob("*.parquet")
+    graphs = [pq.read_table(file)["g"].to_pylist() for file in files]
+    assert len(graphs) >= 8 and all(len(set(held)) == 1 and len(held) < 800 for held in graphs)
 
 
 def test_the_ids_of_a_few_vertices_reach_the_scan(spark, tmp_path):
