@@ -1,4 +1,4 @@
-"""Listing short paths, cycles and patterns."""
+"""Listing short paths and cycles."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.analytics.neighbourhoods import link_counts, outranks, with_degrees, without_loops
-from quadweave.graphs.base import PropertyGraph, incidences, within
+from quadweave.graphs.base import incidences, within
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import fan_out_join, join
+from quadweave.plans.joins import fan_out_join
 from quadweave.plans.scratch import materialize, materialize_all
-from quadweave.vocabulary import Role
 
 
 def simple_paths(edges: DataFrame, ends: DataFrame, max_hops: int) -> DataFrame:
@@ -72,62 +71,3 @@ def short_cycles(links: DataFrame, max_hops: int) -> DataFrame:
 def path_columns(names: Sequence[str]) -> list[Column]:
     """The vertices of `path` as separate columns, with null for those that it lacks."""
     return [F.get("path", index).alias(name) for index, name in enumerate(names)]
-
-
-def match_pattern(graph: PropertyGraph, pattern: Sequence[Sequence[str]]) -> DataFrame:
-    """The distinct bindings of (source variable, edge label, target variable) conditions.
-
-    The result has a column of vertices per variable. Variables are bound in the order in which
-    they are named, so each must share a condition with an earlier one.
-    """
-    labels = {label for _, label, _ in pattern}
-    chosen = graph.edge_candidates.where(graph.is_named(Role.EDGE, F.col("label"), *labels))
-    distinct = chosen.select("src", "label", "dst").distinct()
-    edges = materialize(graph.among_vertices(distinct, "src", "dst"))
-
-    def condition(source: str, label: str, target: str) -> DataFrame:
-        links = edges.where(graph.is_named(Role.EDGE, F.col("label"), label))
-        if source == target:
-            return links.where("src = dst").select("src").toDF(source)
-        return links.select("src", "dst").toDF(source, target)
-
-    conditions = [condition(*edge) for edge in pattern]
-    variables = list(dict.fromkeys(name for each in conditions for name in each.columns))
-    bindings = conditions.pop(0)
-    for variable in variables[len(bindings.columns) :]:
-        ways = [
-            each
-            for each in conditions
-            if len(each.columns) == 2 and {*each.columns} - {*bindings.columns} == {variable}
-        ]
-        if not ways:
-            raise ValueError(f"the variable {variable!r} shares no edge with an earlier one")
-        bindings = _bind(bindings, variable, ways)
-        conditions = [each for each in conditions if each not in ways]
-    for each in conditions:
-        bindings = join(bindings, each, each.columns, "left_semi")
-    return bindings.select(variables)
-
-
-def _bind(bindings: DataFrame, variable: str, ways: Sequence[DataFrame]) -> DataFrame:
-    """Extend bindings by a variable that each of `ways` links to a bound one.
-
-    Every binding takes its candidates from the way that offers it the fewest, and checks them
-    against the others (generic join, Ngo et al. 2013). A hub is then looked up, not expanded.
-    """
-    bound = [next(name for name in way.columns if name != variable) for way in ways]
-    if len(ways) == 1:
-        return fan_out_join(materialize(bindings), ways[0], bound[0])
-
-    sized, options, offers = bindings, [], []
-    for index, (way, name) in enumerate(zip(ways, bound)):
-        way_number, start = F.lit(index).alias("_way"), F.col(name).alias("_start")
-        sized = join(sized, way.groupBy(name).count().toDF(name, f"_count_{index}"), name)
-        options.append(F.struct(F.col(f"_count_{index}").alias("_count"), way_number, start))
-        offers.append(way.select(way_number, start, variable))
-    narrowest = sized.withColumn("_best", F.least(*options)).select(*bindings.columns, "_best.*")
-    extended = fan_out_join(materialize(narrowest), union_all(*offers), ["_way", "_start"])
-    extended = extended.select(*bindings.columns, variable)
-    for way in ways:
-        extended = join(extended, way, way.columns, "left_semi")
-    return extended

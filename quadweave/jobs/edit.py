@@ -17,13 +17,14 @@ from quadweave.plans.frames import tally
 from quadweave.plans.joins import join, mark_join, missing_from
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
-from quadweave.sources.snapshots import Snapshot, publish_output
+from quadweave.sources.snapshots import Snapshot, fresh_output, publish_output
 from quadweave.store import QuadStore
 from quadweave.traversal import TraversalSource
 from quadweave.traversal.chains import Chain, build_chain
+from quadweave.traversal.edits import WRITE_STEPS
 from quadweave.vocabulary import Role
 from quadweave.writes.additions import replace_values, write_edges
-from quadweave.writes.changes import ChangeSet, Outcome, inserting
+from quadweave.writes.changes import Outcome, inserting
 from quadweave.writes.removals import drop_edges
 
 
@@ -156,11 +157,14 @@ def run_chain(
 ) -> Snapshot:
     """Run a chain of traversal steps, and publish its result as the table `result` at `location`.
 
-    A chain that ends with a write changes the store, and its result is the net change.
+    All writes of the chain become one new version of the store. If its last step is a write, its
+    result is the net change.
     """
-    ending = build_chain(TraversalSource(store.graph(config), per_label), chain)
-    if isinstance(ending, ChangeSet):
-        result = with_net_change(store, store.apply(ending)).report
-    else:
-        result = ending.to_frame()
-    return publish_output(location, {"result": result})
+    traversal = build_chain(TraversalSource(store.graph(config), per_label), chain)
+    if chain[-1][0] in WRITE_STEPS:
+        net_change = with_net_change(store, store.apply(traversal)).report
+        return publish_output(location, {"result": net_change})
+    staged = fresh_output(store.snapshot.spark, location).stage({"result": traversal.to_frame()})
+    if traversal.has_written:
+        store.apply(traversal)
+    return staged.publish()

@@ -37,11 +37,11 @@ def stored_graph(spark: SparkSession, folder: str, config: GraphConfig = MAIN) -
 
 
 def focused_source(
-    spark: SparkSession, folder: str, labels: list[str], keys: list[str]
+    spark: SparkSession, folder: str, labels: list[str], keys: list[str], config: GraphConfig = MAIN
 ) -> TraversalSource:
-    """Some edge labels and keys of the main graph, so that many branches need only one scan."""
+    """Some edge labels and keys of one graph, so that many branches need only one scan."""
     read = {Role.EDGE: labels, Role.VERTEX_PROPERTY: keys, Role.EDGE_PROPERTY: keys}
-    return TraversalSource(copy_of_names(stored_graph(spark, folder), read))
+    return TraversalSource(copy_of_names(stored_graph(spark, folder, config), read))
 
 
 def all_graphs(spark: SparkSession, folder: str) -> GraphFamily:

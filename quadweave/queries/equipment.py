@@ -32,8 +32,7 @@ PRESENCE_CHAIN = [
     ["out", "owns"],
     ["out", "hosted_at"],
     ["tally", "walks"],
-    ["add_edge", "relies_on", {"source": "account"}],
-    ["set_property", "weight", {"steps": [["select", "walks"]]}],
+    ["add_edge", "relies_on", {"source": "account", "properties": {"weight": {"named": "walks"}}}],
 ]
 
 

@@ -1,7 +1,6 @@
 -- with: quads, as_stored, projection, equipment
 inside(s, site_id, dst, outermost_id) AS (
-    SELECT s, src_id, dst, dst_id FROM hops
-    WHERE label = 'within' AND s IN (SELECT s FROM members WHERE label = 'site')
+    SELECT s, vertex_id, s, vertex_id FROM members WHERE label = 'site'
     UNION
     SELECT i.s, site_id, h.dst, h.dst_id FROM inside i JOIN hops h ON h.s = i.dst
     WHERE h.label = 'within'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadweave.analytics import neighbourhoods, paths, periods, two_hops
+from quadweave.analytics import neighbourhoods, periods, two_hops
 from quadweave.graphs.base import within
 from quadweave.graphs.extracts import copy_of_names
 from quadweave.graphs.subgraph import table_subgraph
@@ -17,6 +17,7 @@ from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import MAIN, stored_graph, working_store
 from quadweave.traversal import Traversal, TraversalSource
 from quadweave.traversal import predicates as P
+from quadweave.traversal.patterns import match_pattern
 from quadweave.vocabulary import Role
 
 PAGE_SIZE = 100
@@ -214,7 +215,7 @@ def where_not_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_colleague_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """People who follow a colleague and star a package that this colleague maintains."""
-    bindings = paths.match_pattern(TableGraph.read(spark, folder), COLLEAGUE_PATTERN)
+    bindings = match_pattern(TableGraph.read(spark, folder), COLLEAGUE_PATTERN)
     return bindings.where("fan <> maintainer")
 
 

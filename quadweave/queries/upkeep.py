@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadweave.queries.deployment import MAIN, focused_source, working_store
-from quadweave.traversal import Traversal, TraversalSource
+from quadweave.traversal import Named, Traversal, TraversalSource
 from quadweave.traversal import predicates as P
 
 SLOW_LATENCY = 50
@@ -18,13 +18,18 @@ def _hosted(site: Traversal) -> Traversal:
 
 
 def outermost_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """Every site with the places around it that lie within nothing, to roll costs up to them."""
+    """Every site with the places around it that lie within nothing, to roll costs up to them.
+
+    A site that lies within nothing is its own outermost place.
+    """
 
     def parent(site: Traversal) -> Traversal:
         return site.out("within")
 
     sites = focused_source(spark, folder, ["within"], []).labelled("site").as_("site_id")
-    outermost = sites.repeat(parent, until=lambda site: site.not_(parent), once=True)
+    outermost = sites.choose(
+        parent, lambda inner: inner.repeat(parent, until=lambda site: site.not_(parent), once=True)
+    )
     return outermost.as_("outermost_id").select("site_id", "outermost_id").to_frame()
 
 
@@ -50,8 +55,8 @@ def site_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with its first label and its sorted names and regions, for a lookup service."""
     sites = focused_source(spark, folder, [], ["name", "region"]).labelled("site")
     listed = [F.array_join(F.col("properties")[key], ",") for key in ("name", "region")]
-    entries = sites.element_map("name", "region").to_frame().select("id", "label", *listed)
-    return entries.toDF("site_id", "label", "names", "regions")
+    entries = sites.element_map("name", "region", reading="text").to_frame()
+    return entries.select("id", "label", *listed).toDF("site_id", "label", "names", "regions")
 
 
 def hosting_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,17 +67,25 @@ def hosting_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_rotation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's standbys, which rank next after its strongest device, and its weakest device."""
+    """Each site's weakest device, and its standbys, which rank next after its strongest one.
+
+    Only devices with a finite number of cores have a rank, and none has two roles.
+    """
 
     def ranked(site: Traversal) -> Traversal:
-        return _hosted(site).order(("cores", "number"), descending=True)
+        finite = P.inside(float("-inf"), float("inf"))
+        cores = _hosted(site).as_("device_id").values("cores", reading="number").is_(finite)
+        return cores.order().dedup("device_id").order(descending=True)
+
+    def with_duties(site: Traversal) -> Traversal:
+        offered = ranked(site).skip(1).union(
+            lambda others: others.limit(STANDBY_DEVICES).tag("duty", "standby"),
+            lambda others: others.tail(1).tag("duty", "replace"),
+        )
+        return offered.order(Named("duty")).dedup("device_id")
 
     sites = focused_source(spark, folder, ["hosted_at"], ["cores"]).labelled("site").as_("site_id")
-    chosen = sites.union(
-        lambda s: s.local(lambda t: ranked(t).range(1, 1 + STANDBY_DEVICES)).tag("duty", "standby"),
-        lambda s: s.local(lambda t: ranked(t).tail(1)).tag("duty", "replace"),
-    )
-    return chosen.as_("device_id").select("site_id", "duty", "device_id").to_frame()
+    return sites.local(with_duties).select("site_id", "duty", "device_id").to_frame()
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,5 +5,6 @@
 """
 
 from quadweave.traversal.source import Traversal, TraversalSource
+from quadweave.traversal.traversers import Named
 
-__all__ = ["Traversal", "TraversalSource"]
+__all__ = ["Named", "Traversal", "TraversalSource"]

@@ -19,7 +19,11 @@ from quadweave.traversal.traversers import Step
 
 
 class Branches(Filters):
-    """Steps whose arguments are functions from a traversal to a traversal."""
+    """Steps whose arguments are functions from a traversal to a traversal.
+
+    A branch sees what the branches before it have written and aggregated. In `local`, `coalesce`
+    and `optional` it does so itself once per element, however many traversers stand there.
+    """
 
     def _as_typed(self) -> Self:
         it, data_type = self._typed_column()
@@ -39,8 +43,14 @@ class Branches(Filters):
         wanted = ["it", "bulk", "origin", "path", *(f"as_{name}" for name in sorted(marks))]
         kept = [name for name in wanted if all(name in each.rows.columns for each in branches)]
         rows = union_all(*[branch.rows.select(kept) for branch in branches])
-        return self._with(
-            rows, kind=kinds.pop(), marks=marks, descending=(), has_moved=True, has_forked=True
+        return self._following(branches[-1])._with(
+            rows,
+            kind=kinds.pop(),
+            marks=marks,
+            descending=(),
+            has_moved=True,
+            has_forked=True,
+            is_narrow=all(branch.is_narrow for branch in branches),
         )
 
     def _continued(self, results: Self, using: Sequence[str]) -> Self:
@@ -52,17 +62,46 @@ class Branches(Filters):
         rows = rows.withColumn("bulk", F.expr("bulk * times"))
         if {"path", "onward"} <= set(rows.columns):
             rows = rows.withColumn("path", F.concat("path", "onward"))
-        return self._with(
+        return self._following(results)._with(
             rows.drop("at", "times", "onward"),
             kind=results.kind,
             marks={**self.marks, **results.marks},
             has_moved=True,
+            is_narrow=results.is_narrow,
         )
 
     def union(self, *steps: Step) -> Self:
         """Send all traversers through each branch, and take all results."""
         source = self._with(self._forked().rows, has_forked=False)
-        return source._united([step(source) for step in steps])
+        branches = []
+        for step in steps:
+            branches.append(step(source))
+            source = source._following(branches[-1])
+        return source._united(branches)
+
+    def side_effect(self, step: Step) -> Self:
+        """Send all traversers through a branch for what it writes or aggregates, and stay here."""
+        source = self._forked()
+        return source._following(step(source._with(source.rows, has_forked=False)))
+
+    def aggregate(self, name: str, step: Step | None = None) -> Self:
+        """Collect the places, or all that a branch finds from them, under a name, and stay here.
+
+        They are written to an intermediate table, to which a later step with that name adds.
+        `among`, `not_among` and `where` test places against it, and `cap` goes on from it.
+        """
+        if step is not None:
+            return self.side_effect(lambda each: step(each).aggregate(name))
+        places = materialize(self.rows.groupBy("it").agg(F.sum("bulk").alias("bulk")))
+        side = type(self)(self.graph, places, self.kind, self.per_label, has_moved=True)
+        side = side._united([self.sides[name], side]) if name in self.sides else side
+        return self._with(self.rows, sides={**self.sides, name: side})
+
+    def cap(self, name: str) -> Self:
+        """Leave the current traversers, and go on from all that was aggregated under a name."""
+        if self.origins is not None:
+            raise ValueError("cap cannot stand in a sub-traversal")
+        return self._side(name)._following(self)
 
     def local(self, step: Step, using: Sequence[str] = ()) -> Self:
         """Run a sub-traversal per element, so that its limits and counts apply to each."""
@@ -79,6 +118,7 @@ class Branches(Filters):
             branches.append(branch._with(materialize(branch.rows)))
             unserved = anti_join(remaining.rows, branches[-1].rows, "origin")
             remaining = remaining._with(unserved, origins=unserved.select("origin"))
+            remaining = remaining._following(branch)
         return source._continued(starts._united([*branches, steps[-1](remaining)]), using)
 
     def optional(self, step: Step, using: Sequence[str] = ()) -> Self:
@@ -88,8 +128,9 @@ class Branches(Filters):
     def choose(self, condition: Step, then: Step, otherwise: Step | None = None) -> Self:
         """Send traversers for which `condition` yields something one way, and the rest another."""
         source = self._with(materialize(self.rows), has_forked=False)
-        chosen, others = source.where(condition), source.not_(condition)
-        return source._united([then(chosen), otherwise(others) if otherwise else others])
+        chosen = then(source.where(condition))
+        others = source.not_(condition)._following(chosen)
+        return source._united([chosen, otherwise(others) if otherwise else others])
 
     def repeat(
         self,

@@ -1,14 +1,15 @@
 """Traversals written as data, so that they can come from a JSON file.
 
 A chain is a list of steps, and a step is a list of a method name and its arguments. A final
-mapping holds keyword arguments. Two mappings stand for values that JSON lacks:
+mapping holds keyword arguments, except in `match`, whose mappings are clauses; see `patterns`.
+Some mappings stand for values that JSON lacks:
 
     {"steps": [["out", "owns"], ["count"]]}     a sub-traversal, or a whole one if it has a start
     {"test": ["between", 4, 16]}                a predicate
+    {"named": "owner"}                          a remembered place
 
 Names that are Python keywords may be written plainly: `in`, `as`, `is`, `not`, `and`, `or`. A
-chain that asks for paths has them tracked from its start. A `set_property` right after `add_vertex`
-or `add_edge` is for the new element.
+chain that asks for paths has them tracked from its start.
 """
 
 import keyword
@@ -17,7 +18,7 @@ from typing import Any
 
 from quadweave.traversal import predicates
 from quadweave.traversal.source import Traversal, TraversalSource
-from quadweave.writes.changes import ChangeSet
+from quadweave.traversal.traversers import Named
 
 Chain = Sequence[Sequence[Any]]
 
@@ -25,13 +26,17 @@ _PATH_STEPS = {"path", "simple_path", "cyclic_path"}
 
 
 def _is_special(value: Any) -> bool:
-    return isinstance(value, dict) and list(value) in (["steps"], ["test"])
+    return isinstance(value, dict) and list(value) in (["steps"], ["test"], ["named"])
 
 
 def _is_method(owner: type, name: str) -> bool:
     return not name.startswith("_") and callable(getattr(owner, name, None))
 
 
+def _is_start(name: str) -> bool:
+    return _is_method(TraversalSource, name) and not _is_method(Traversal, name)
+
+
 def _split(given: Sequence[Any]) -> tuple[Sequence[Any], dict[str, Any]]:
     """The positional and the keyword arguments of a step."""
     has_keywords = bool(given) and isinstance(given[-1], dict) and not _is_special(given[-1])
@@ -48,35 +53,30 @@ def _step_names(value: Any) -> set[str]:
 
 
 def _completed(chain: Chain) -> Chain:
-    """A whole chain with paths tracked if needed, and with properties folded into their writes."""
-    names, steps = _step_names({"steps": chain}), []
+    """A whole chain with paths tracked if needed."""
+    names = _step_names({"steps": chain})
     if names & _PATH_STEPS and "with_path" not in names:
-        chain = [*chain[:1], ["with_path"], *chain[1:]]
-    for step in chain:
-        if step[0] != "set_property" or not steps or steps[-1][0] not in ("add_vertex", "add_edge"):
-            steps.append(step)
-            continue
-        if len(step) != 3:
-            raise ValueError("a property of a new element takes just a key and a value")
-        positional, named = _split(steps.pop())
-        properties = {**named.get("properties", {}), step[1]: step[2]}
-        steps.append([*positional, {**named, "properties": properties}])
-    return steps
-
-
-def build_chain(source: TraversalSource, chain: Chain) -> Traversal | ChangeSet:
-    """The traversal that a chain describes, or its changes if it ends with a write."""
+        return [*chain[:1], ["with_path"], *chain[1:]]
+    return chain
+
+
+def build_chain(source: TraversalSource, chain: Chain) -> Traversal:
+    """The traversal that a chain describes."""
 
     def argument(value: Any) -> Any:
+        if isinstance(value, list):
+            return [argument(item) for item in value]
         if not _is_special(value):
             return {k: argument(v) for k, v in value.items()} if isinstance(value, dict) else value
+        if "named" in value:
+            return Named(value["named"])
         if "test" in value:
             name, *operands = value["test"]
             if name not in predicates.BY_NAME:
                 raise ValueError(f"unknown test {name!r}")
             return call(predicates.BY_NAME[name], operands)
         steps = value["steps"]
-        if steps and _is_method(TraversalSource, steps[0][0]):
+        if steps and _is_start(steps[0][0]):
             return follow(source, _completed(steps))
         return lambda start: follow(start, steps)
 
@@ -90,10 +90,10 @@ def build_chain(source: TraversalSource, chain: Chain) -> Traversal | ChangeSet:
             can_continue = isinstance(current, (Traversal, TraversalSource))
             if not can_continue or not _is_method(type(current), method):
                 raise ValueError(f"the step {name!r} is unknown or cannot stand here")
-            current = call(getattr(current, method), given)
+            current = call(getattr(current, method), [*given, {}] if name == "match" else given)
         return current
 
     result = follow(source, _completed(chain))
-    if not isinstance(result, (Traversal, ChangeSet)):
-        raise ValueError("a chain must end with a traversal step or a write")
+    if not isinstance(result, Traversal):
+        raise ValueError("a chain must end with a traversal step")
     return result

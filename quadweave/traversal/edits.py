@@ -1,32 +1,41 @@
-"""Steps that end a traversal of a stored graph with a change set to publish."""
+"""Steps that write to a stored graph. Later steps see what they wrote, and nobody else does yet."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.functions import names, pairs
+from quadweave.functions import names, pairs, terms
 from quadweave.graphs import encoding
+from quadweave.graphs.pending import PendingGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import numbered_copies
+from quadweave.plans.joins import semi_join
+from quadweave.plans.ordering import with_place
 from quadweave.plans.scratch import materialize
-from quadweave.traversal import typed
-from quadweave.traversal.traversers import PROPERTY_KIND_OF, PROPERTY_KINDS, Kind, Traversers
+from quadweave.traversal import shapes, typed
+from quadweave.traversal.moves import Moves, edge_struct
+from quadweave.traversal.traversers import PROPERTY_KIND_OF, PROPERTY_KINDS, Kind, Named, single
 from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
 from quadweave.writes import additions, removals, single_values
 from quadweave.writes.calls import CARDINALITIES
-from quadweave.writes.changes import ChangeSet, Outcome, deleting
+from quadweave.writes.changes import ChangeSet, deleting, inserting
 
+Properties = Mapping[str, Any] | None
 
-class Edits(Traversers):
-    """Each traverser makes one write call, and the calls are run as one bulk write.
+WRITE_STEPS = ("new_vertex", "add_vertex", "add_edge", "set_property", "add_property", "drop")
 
-    A value to write is a constant, or a sub-traversal that sees all remembered places. One that
-    finds nothing writes nothing.
+
+class Edits(Moves):
+    """Each traverser makes one write call, and the calls of a step are run as one bulk write.
+
+    They are made in the order of the traversal if it has one. A value to write is a constant, a
+    `Named` place, or a sub-traversal that sees all remembered places. One that finds nothing writes
+    nothing. `QuadStore.apply` publishes all writes of a traversal as a single version.
     """
 
     @property
@@ -35,67 +44,97 @@ class Edits(Traversers):
             raise TypeError("only a stored graph can be changed")
         return self.graph
 
+    @property
+    def has_written(self) -> bool:
+        """Whether there are `changes` to publish."""
+        return isinstance(self.graph, PendingGraph)
+
+    @property
+    def changes(self) -> ChangeSet:
+        """The net effect of all writes so far."""
+        if not self.has_written:
+            raise ValueError("this traversal has no step that writes")
+        return self.graph.changes
+
     def _encoded(self, role: Role, name: str) -> Column:
         if not name or name.startswith("~"):
             raise ValueError(f"{name!r} is not a legal label or key")
-        return self.graph.naming.encode(role, F.lit(name))
+        return self._stored.naming.encode(role, F.lit(name))
 
-    def _with_entries(self, role: Role, properties: Mapping[str, Any]) -> tuple[Self, Column]:
-        """These traversers with the values to write, and the (key, value) entries of those."""
-        if any(value is None for value in properties.values()):
+    def _with_terms(self, **given: Any) -> DataFrame:
+        """The rows with a column of term text per given value."""
+        if any(value is None for value in given.values()):
             raise ValueError("a property needs a value")
-        given = {f"written_{index}": value for index, value in enumerate(properties.values())}
-        steps = {name: value for name, value in given.items() if callable(value)}
-        found = self._with_values(list(self.marks), **steps)
-        constants = {name: F.lit(value) for name, value in given.items() if not callable(value)}
-        found = found._with(found.rows.withColumns(constants))
-        entries = [
-            pairs.entry(self._encoded(role, key), typed.term_of(*found._typed_column(name)))
-            for key, name in zip(properties, given)
-        ]
+        found = {n: v for n, v in given.items() if callable(v) or isinstance(v, Named)}
+        rows = self._with_values(list(self.marks), **found).rows
+        rows = rows.withColumns({n: shapes.constant(v) for n, v in given.items() if n not in found})
+        containers = [name for name in given if not typed.is_typed(rows.schema[name].dataType)]
+        plain = self._with(shapes.with_natural_types(rows, containers))
+        return plain.rows.withColumns({n: typed.term_of(*plain._typed_column(n)) for n in given})
+
+    def _with_attached(self, role: Role, properties: Properties, **more: Any) -> DataFrame:
+        """The rows with the (key, value) entries of `properties` in a column `attached`."""
+        slots = {f"written_{index}": key for index, key in enumerate(properties or {})}
+        entries = [pairs.entry(self._encoded(role, key), F.col(n)) for n, key in slots.items()]
         listed = F.array(*entries).cast(pairs.ENTRIES)
-        return found, F.filter(listed, lambda entry: entry["value"].isNotNull())
-
-    def _write(
-        self, write: Callable[[StoredGraph, DataFrame], Outcome], rows: DataFrame, **fields: Column
-    ) -> ChangeSet:
-        """Run a bulk write on one encoded call per traverser."""
-        graph = self._stored
-        chosen = rows.select("bulk", *[value.alias(name) for name, value in fields.items()])
-        each = numbered_copies(chosen, "bulk", "seq")
-        calls = materialize(each.withColumn("seq", F.monotonically_increasing_id()))
-        calls = calls.withColumn("node", names.fresh_node(uuid.uuid4().hex, "seq"))
-        return write(graph, calls).changes.in_graph(graph.config.graph)
-
-    def add_vertex(
-        self, label: str = DEFAULT_VERTEX_LABEL, properties: Mapping[str, Any] | None = None
-    ) -> ChangeSet:
-        """Give each vertex a further label, or make a vertex with each value as its id.
+        rows = self._with_terms(**more, **{slot: properties[key] for slot, key in slots.items()})
+        attached = F.filter(listed, lambda entry: entry["value"].isNotNull())
+        return rows.withColumn("attached", attached).drop(*slots)
+
+    def _calls(self, rows: DataFrame) -> DataFrame:
+        """A written row per traverser, with the `seq` of its call and a fresh `node`."""
+        if self.descending:
+            rows = numbered_copies(with_place(rows, self._order(), "bulk"), "bulk", "seq")
+            rows = rows.withColumn("seq", F.expr("place - bulk + seq")).drop("place")
+        else:
+            rows = numbered_copies(rows, "bulk", "seq") if self.has_moved else rows
+            rows = rows.withColumn("seq", F.monotonically_increasing_id())
+        node = names.fresh_node(uuid.uuid4().hex, "seq")
+        return materialize(rows.withColumns({"bulk": single(), "node": node}))
+
+    def _fields(self, calls: DataFrame) -> DataFrame:
+        return calls.drop(*self.rows.columns)
+
+    def _after(self, changes: ChangeSet) -> Self:
+        return self._with(self.rows, graph=PendingGraph(self._stored, changes), has_forked=False)
+
+    def new_vertex(self, label: str = DEFAULT_VERTEX_LABEL, properties: Properties = None) -> Self:
+        """To a new vertex for each traverser, with a fresh UUID as its id."""
+        encoded = self._encoded(Role.VERTEX, label).alias("label")
+        calls = self._calls(self._with_attached(Role.VERTEX_PROPERTY, properties))
+        labels = calls.select(F.col("node").alias("vertex"), encoded)
+        values = calls.select("node", F.inline("attached"))
+        changes = inserting(
+            encoding.label_triples(labels),
+            encoding.declarations(labels, "label", Role.VERTEX),
+            encoding.triples(values, "node", "key", "value"),
+            encoding.declarations(values, "key", Role.VERTEX_PROPERTY),
+        )
+        return self._after(changes)._onto_vertices(calls, F.col("node"))
+
+    def add_vertex(self, label: str = DEFAULT_VERTEX_LABEL, properties: Properties = None) -> Self:
+        """Give each vertex a further label, or go to a vertex that is made with each value as id.
 
         Those that did not have the label yet also get `properties`.
         """
         self._require("add_vertex", Kind.VERTEX, Kind.VALUE)
-        found, attached = self._with_entries(Role.VERTEX_PROPERTY, properties or {})
-        if self.kind is Kind.VERTEX:
-            vertex = F.col("it.id")
-        else:
-            vertex = self.graph.naming.encode_vertex(typed.plain(*self._typed_column()))
-        return self._write(
-            additions.add_vertices,
-            found.rows.where(F.isnotnull("it")),
-            vertex=vertex,
-            label=self._encoded(Role.VERTEX, label),
-            attached=attached,
-        )
+        fields = {"vertex": self._vertex_named(), "label": self._encoded(Role.VERTEX, label)}
+        rows = self._with_attached(Role.VERTEX_PROPERTY, properties).where(F.isnotnull("it"))
+        calls = self._calls(rows.withColumns(fields))
+        changes, _ = additions.add_vertices(self._stored, self._fields(calls))
+        return self._after(changes)._onto_vertices(calls, F.col("vertex"))
 
     def add_edge(
         self,
         label: str,
         source: str | None = None,
         target: str | None = None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> ChangeSet:
-        """Add an edge with `properties`. An end that is not a remembered vertex is the current."""
+        properties: Properties = None,
+    ) -> Self:
+        """To a new edge with `properties`. An end that is no remembered vertex is the current one.
+
+        A traverser ends here if one of the two has been dropped.
+        """
 
         def end(name: str | None) -> Column:
             it, kind = (self._mark(name), self.marks[name]) if name else (F.col("it"), self.kind)
@@ -103,52 +142,77 @@ class Edits(Traversers):
                 raise TypeError("both ends of an edge must be vertices")
             return it["id"]
 
-        found, attached = self._with_entries(Role.EDGE_PROPERTY, properties or {})
-        return self._write(
-            additions.add_edges,
-            found.rows,
-            vertex=end(source),
-            label=self._encoded(Role.EDGE, label),
-            target=end(target),
-            attached=attached,
-        )
-
-    def set_property(self, key: str, value: Any, cardinality: str = "set") -> ChangeSet:
-        """Write a value to each element.
-
-        `cardinality` is for vertices. Properties of other elements always have a single value.
-        """
-        self._require("set_property", *PROPERTY_KIND_OF)
-        if cardinality not in CARDINALITIES:
+        graph, multi_edge = self._stored, self._stored.config.multi_edge
+        fields = {"src": end(source), "label": self._encoded(Role.EDGE, label), "dst": end(target)}
+        rows = self._with_attached(Role.EDGE_PROPERTY, properties).withColumns(fields)
+        if self.has_written and graph.has_lost_vertices:
+            rows = graph.among_vertices(rows, "src", "dst")
+        calls = self._calls(rows.dropna(subset=["src", "dst"]))
+        calls = calls if multi_edge else calls.withColumn("node", F.col("dst"))
+        changes = additions.write_edges(graph, self._fields(calls), multi_edge or not properties)
+        edges = calls.withColumn("edge", terms.quoted("src", "label", "node"))
+        return self._after(changes)._moved(edges, edge_struct(), Kind.EDGE)
+
+    def _set(
+        self, key: Any, value: Any, card: str, meta: Properties
+    ) -> tuple[Self, DataFrame, DataFrame]:
+        """The state after the write, the calls of all traversers, and those that took effect."""
+        self._require("writing a property", *([Kind.VERTEX] if meta else PROPERTY_KIND_OF))
+        if card not in CARDINALITIES:
             raise ValueError(f"the cardinality must be one of {', '.join(CARDINALITIES)}")
-        found, entries = self._with_entries(PROPERTY_KIND_OF[self.kind].value, {key: value})
+        role, given = PROPERTY_KIND_OF[self.kind].value, {"value": value}
+        if isinstance(key, str):
+            encoded = self._encoded(role, key)
+        else:
+            name, given = typed.read("key", "text"), {**given, "key": key}
+            refusal = F.raise_error(F.format_string("'%s' is not a legal key", name))
+            legal = F.when(names.is_legal(name), name).when(name.isNotNull(), refusal)
+            encoded = self._stored.naming.encode(role, legal)
+        rows = self._with_attached(Role.META_PROPERTY, meta, **given)
+        calls = self._calls(rows.withColumn("key", encoded))
         write = {
             Kind.VERTEX: additions.write_vertex_properties,
             Kind.EDGE: single_values.write_edge_properties,
             Kind.VERTEX_PROPERTY: single_values.write_meta_properties,
         }[self.kind]
-        return self._write(
-            write,
-            found.rows.select("it", "bulk", F.inline(entries)),
-            op=F.lit("set"),
-            vertex=F.col("it.id"),
-            element=F.col("it.id"),
-            key=F.col("key"),
-            value=F.col("value"),
-            card=F.lit(cardinality),
-            attached=F.array().cast(pairs.ENTRIES),
-        )
+        owner = "it.id AS vertex", "it.id AS element"
+        made = calls.selectExpr("*", *owner, "'set' AS op", f"'{card}' AS card")
+        changes, applied = write(self._stored, self._fields(made.dropna(subset=["key", "value"])))
+        return self._after(changes), calls, applied
 
-    def drop(self) -> ChangeSet:
-        """Remove each vertex, edge or property."""
+    def set_property(
+        self, key: Any, value: Any, cardinality: str = "set", meta: Properties = None
+    ) -> Self:
+        """Write a value to each element, and stay there. The key may be found like a value.
+
+        `cardinality` and `meta` are for vertices. Properties of other elements have one value.
+        """
+        after, calls, _ = self._set(key, value, cardinality, meta)
+        return after._with(calls.select(self.rows.columns))
+
+    def add_property(
+        self, key: Any, value: Any, cardinality: str = "set", meta: Properties = None
+    ) -> Self:
+        """Like `set_property`, but go on to the written property."""
+        after, calls, applied = self._set(key, value, cardinality, meta)
+        fields = [F.col("it.id").alias("owner"), "key", "value"]
+        if self.kind is Kind.VERTEX:
+            node = "node" if cardinality == "list" else "value"
+            fields.insert(0, terms.quoted("it.id", "key", node).alias("id"))
+        written = semi_join(calls, applied, "seq")
+        return after._moved(written, F.struct(*fields), PROPERTY_KIND_OF[self.kind])
+
+    def drop(self) -> Self:
+        """Remove each vertex, edge or property. Traversers stay where it was, to be counted."""
         self._require("drop", Kind.VERTEX, Kind.EDGE, *PROPERTY_KINDS)
-        if self.kind not in PROPERTY_KIND_OF:
-            triples = encoding.triples(self.rows, "it.owner", "it.key", "it.value")
-            return deleting(triples).in_graph(self._stored.config.graph)
-        remove = {
-            Kind.VERTEX: removals.remove_vertices,
-            Kind.EDGE: removals.remove_edges,
-            Kind.VERTEX_PROPERTY: removals.remove_vertex_properties,
-        }[self.kind]
-        ids = materialize(self.rows.selectExpr("it.id AS vertex", "it.id AS element").distinct())
-        return remove(self._stored, ids).changes.in_graph(self._stored.config.graph)
+        graph, rows = self._stored, materialize(self.rows)
+        if self.kind in PROPERTY_KIND_OF:
+            remove = {
+                Kind.VERTEX: removals.remove_vertices,
+                Kind.EDGE: removals.remove_edges,
+                Kind.VERTEX_PROPERTY: removals.remove_vertex_properties,
+            }[self.kind]
+            changes, _ = remove(graph, rows.selectExpr("it.id AS vertex", "it.id AS element"))
+        else:
+            changes = deleting(encoding.triples(rows, "it.owner", "it.key", "it.value"))
+        return self._after(changes)._with(rows)

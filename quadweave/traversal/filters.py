@@ -7,16 +7,20 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType
 
+from quadweave.functions.columns import holds, let
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import anti_join, semi_join
 from quadweave.plans.ordering import top_per_group
-from quadweave.traversal import typed
+from quadweave.plans.scratch import materialize
+from quadweave.traversal import shapes, typed
 from quadweave.traversal.moves import Moves
-from quadweave.traversal.predicates import as_predicate
+from quadweave.traversal.predicates import COMPARISONS, Predicate, as_predicate
 from quadweave.traversal.traversers import (
     PROPERTY_KIND_OF,
     PROPERTY_KINDS,
+    By,
     Kind,
     Step,
     Traversers,
@@ -32,28 +36,40 @@ class Filters(Moves):
 
     def _keep_found(self, found: DataFrame, key: Column | None = None, wanted: bool = True) -> Self:
         filtered = (semi_join if wanted else anti_join)(self._at(key), found.toDF("at"), "at")
-        return self._with(filtered.drop("at"))
+        kept = filtered.drop("at")
+        return self._with(materialize(kept) if self.is_narrow else kept)
 
-    def _owners(self, key: str, condition: Any) -> DataFrame:
+    def _keep_owners(self, key: str, condition: Any, wanted: bool) -> Self:
+        if self.kind is Kind.VALUE:
+            return self._keep(holds(self._field_passes(key, condition)) == wanted)
         owned = self._owned(key)
         if condition is not None:
             owned = owned.where(as_predicate(condition).on_term("value"))
-        return owned.select("at")
+        return self._keep_found(owned.select("at"), wanted=wanted)
+
+    def _field_passes(self, name: str, condition: Any) -> Column:
+        found, data_type = shapes.field(*self._typed_column(), name)
+        if condition is None:
+            return found.isNotNull()
+        passes = as_predicate(condition).on_value
+        if isinstance(data_type, ArrayType):
+            return F.exists(found, lambda item: passes(item, data_type.elementType))
+        return passes(found, data_type)
 
     def has(self, key: str, condition: Any = None) -> Self:
-        """Keep elements with a property of `key`; with a condition, one that satisfies it."""
-        return self._keep_found(self._owners(key, condition))
+        """Keep elements, records or maps with a value of `key` that passes any condition."""
+        return self._keep_owners(key, condition, wanted=True)
 
     def has_not(self, key: str, condition: Any = None) -> Self:
-        """Keep the elements that `has` would drop."""
-        return self._keep_found(self._owners(key, condition), wanted=False)
+        """Keep what `has` would drop."""
+        return self._keep_owners(key, condition, wanted=False)
 
     def has_label(self, *labels: str) -> Self:
         """Keep vertices or edges with one of `labels`."""
         self._require("has_label", Kind.VERTEX, Kind.EDGE)
         if self.kind is Kind.EDGE or self.per_label:
             return self._keep(self.graph.is_named(self.kind.value, F.col("it.label"), *labels))
-        return self._keep_found(self.graph.labelled(*labels))
+        return self._keep_found(self._nearby.labelled(*labels))
 
     def has_id(self, *ids: Any) -> Self:
         """Keep elements with one of `ids`."""
@@ -76,10 +92,7 @@ class Filters(Moves):
     def is_(self, condition: Any) -> Self:
         """Keep values that satisfy a condition."""
         self._require("is_", Kind.VALUE)
-        predicate, (it, data_type) = as_predicate(condition), self._typed_column()
-        if typed.is_typed(data_type):
-            return self._keep(predicate.on_term(typed.term_of(it, data_type)))
-        return self._keep(predicate.test(it))
+        return self._keep(as_predicate(condition).on_value(*self._typed_column()))
 
     def _is_at(self, name: str) -> Column:
         remembered = self._identity(self._mark(name), self.marks[name])
@@ -95,36 +108,63 @@ class Filters(Moves):
         """Keep traversers that stand anywhere but on the place remembered as `name`."""
         return self._keep(~self._is_at(name))
 
-    def _keep_among(self, others: Traversers, wanted: bool) -> Self:
+    def _side(self, name: str) -> Self:
+        if name not in self.sides:
+            raise KeyError(f"nothing has been aggregated under the name {name!r}")
+        return self.sides[name]
+
+    def _keep_among(self, others: Traversers | str, wanted: bool) -> Self:
+        others = self._side(others) if isinstance(others, str) else others
         self._require("comparing with these traversers", others.kind)
         own, theirs = self._typed_column(), others._typed_column()
-        if typed.is_typed(own[1]) or typed.is_typed(theirs[1]):
-            found = others.rows.select(typed.comparable(*theirs))
-            return self._keep_found(found, typed.comparable(*own), wanted)
+        types = {own[1], theirs[1]}
+        has_fractions = any(isinstance(each, FractionalType) for each in types)
+        if any(map(typed.is_typed, types)) or (has_fractions and len(types) > 1):
+            found = others.rows.select(let(typed.as_typed(*theirs), typed.comparable))
+            return self._keep_found(found, let(typed.as_typed(*own), typed.comparable), wanted)
         identity = self._identity(F.col("it"), self.kind)
         both = self.rows.select(identity).union(others.rows.select(identity))
         identity = identity.cast(both.schema[0].dataType)
         return self._keep_found(others.rows.select(identity), identity, wanted)
 
-    def among(self, others: Traversers) -> Self:
-        """Keep traversers on a place that another traversal reaches."""
+    def among(self, others: Traversers | str) -> Self:
+        """Keep traversers on a place that another traversal reaches, or that was aggregated.
+
+        Numbers are compared exactly by their size, whatever their types.
+        """
         return self._keep_among(others, wanted=True)
 
-    def not_among(self, others: Traversers) -> Self:
-        """Keep traversers on a place that another traversal does not reach."""
+    def not_among(self, others: Traversers | str) -> Self:
+        """Keep the traversers that `among` would drop."""
         return self._keep_among(others, wanted=False)
 
     def _keep_yielding(self, steps: Sequence[Step], using: Sequence[str], wanted: bool) -> Self:
         source = self._forked()
         starts = source._starts(using)
-        yielding = union_all(*[step(starts).rows.select("origin") for step in steps])
+        yielding = union_all(*[starts._explored(step).rows.select("origin") for step in steps])
         return source._keep_found(yielding, source._origin(using), wanted)
 
-    def where(self, step: Step, using: Sequence[str] = ()) -> Self:
-        """Keep traversers from which a sub-traversal yields anything.
-
-        It sees only the remembered places that `using` names, and starts with an empty path.
+    def _keep_related(self, predicate: Predicate) -> Self:
+        test, (name,) = predicate.name, predicate.operands
+        if test in ("within", "without"):
+            return self._keep_among(name, wanted=test == "within")
+        if test in ("eq", "neq") and self.kind is not Kind.VALUE:
+            return self._keep(self._is_at(name) == (test == "eq"))
+        if test not in COMPARISONS:
+            raise ValueError(f"{test} cannot compare a place with a remembered one")
+        self._require(test, Kind.VALUE)
+        remembered = self._mark(name), self.rows.schema[f"as_{name}"].dataType
+        return self._keep(typed.compared(COMPARISONS[test], self._typed_column(), remembered))
+
+    def where(self, step: Step | Predicate, using: Sequence[str] = ()) -> Self:
+        """Keep traversers from which a sub-traversal yields anything, or that pass a predicate.
+
+        A sub-traversal sees only the remembered places that `using` names, and starts with an empty
+        path. The operand of a predicate is a name: of an aggregate for `within` and `without`, and
+        of a remembered place for a comparison.
         """
+        if isinstance(step, Predicate):
+            return self._keep_related(step)
         return self._keep_yielding([step], using, wanted=True)
 
     def not_(self, step: Step, using: Sequence[str] = ()) -> Self:
@@ -165,6 +205,9 @@ class Filters(Moves):
         first = top_per_group(self._at(key), ["at"], self._order(), 1)
         return self._with(first.select("it", single(), *self._carried))
 
-    def dedup(self, *names: str) -> Self:
-        """Keep one traverser per place, or per combination of the named remembered places."""
-        return self._first_per(self._places(names, with_current=not names))
+    def dedup(self, *names: str, by: By = None) -> Self:
+        """Keep the first traverser per place, per combination of remembered places, or per `by`."""
+        if by is None:
+            return self._first_per(self._places(names, with_current=not names))
+        first = self.as_("_distinct", by).dedup(*names, "_distinct")
+        return first._with(first.rows.drop("as__distinct"), marks=self.marks)

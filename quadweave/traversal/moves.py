@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quadweave.functions import values
 from quadweave.graphs.base import incidences
 from quadweave.plans.joins import fan_out_join, join, semi_join
 from quadweave.plans.scratch import materialize_all
-from quadweave.traversal import typed
+from quadweave.traversal import shapes, typed
 from quadweave.traversal.traversers import (
     PROPERTY_KIND_OF,
     PROPERTY_KINDS,
@@ -22,6 +20,7 @@ from quadweave.traversal.traversers import (
     Kind,
     Traversers,
     single,
+    with_sortable,
 )
 from quadweave.vocabulary import Role
 
@@ -56,7 +55,8 @@ class Moves(Traversers):
     def _steps(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> DataFrame:
         """(at, other, crossed, times) per edge and side. A label given twice counts twice."""
         self._require("following edges", Kind.VERTEX)
-        edges = self.graph.edges_labelled(*labels).withColumn("crossed", edge_struct())
+        graph = self._nearby if sides == ("out",) else self.graph
+        edges = graph.edges_labelled(*labels).withColumn("crossed", edge_struct())
         times = F.lit(1)
         for label, count in Counter(labels).items():
             if count > 1:
@@ -66,17 +66,21 @@ class Moves(Traversers):
         steps = incidences(edges, sides).select("vertex", "other", crossed, times)
         return steps.toDF("at", "other", "crossed", "times")
 
+    def _leaving(self, sides: tuple[str, ...]) -> Self:
+        """A traversal stays narrow only as long as it seeks the edges that it follows."""
+        return self._with(self.rows, is_narrow=sides == ("out",) and self._nearby is not self.graph)
+
     def _hop(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> Self:
         steps = self._steps(sides, labels).drop("crossed")
         if self._is_crowded:
             steps = steps.groupBy("at", "other").agg(F.sum("times").alias("times"))
         rows = self._spread(steps, may_fan_out=True).withColumn("bulk", F.expr("bulk * times"))
-        return self._onto_vertices(rows, F.col("other"))
+        return self._leaving(sides)._onto_vertices(rows, F.col("other"))
 
     def _onto_edges(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> Self:
         rows = self._spread(self._steps(sides, labels).drop("other"), may_fan_out=True)
         rows = rows.withColumn("bulk", F.expr("bulk * times"))
-        return self._moved(rows, F.col("crossed"), Kind.EDGE)
+        return self._leaving(sides)._moved(rows, F.col("crossed"), Kind.EDGE)
 
     def out(self, *labels: str) -> Self:
         """To the targets of outgoing edges, with any of `labels` if some are given."""
@@ -122,6 +126,21 @@ class Moves(Traversers):
         """To the end that the traverser did not come from; the target if it began on the edge."""
         return self._onto_ends("if(it.side = 'in', it.src, it.dst)")
 
+    def _vertex_named(self) -> Column:
+        if self.kind is Kind.VERTEX:
+            return F.col("it.id")
+        return self.graph.naming.encode_vertex(shapes.plain(*self._typed_column()))
+
+    def to_vertex(self, *ids: Any) -> Self:
+        """To each of the vertices with the given ids, or else to the one that each value names."""
+        if ids:
+            vertex = F.explode(F.array(*[self.graph.naming.encode_vertex(F.lit(i)) for i in ids]))
+        else:
+            self._require("to_vertex", Kind.VALUE)
+            vertex = self._vertex_named()
+        rows = self.graph.among_vertices(self.rows.withColumn("sought", vertex), "sought")
+        return self._with(self.rows, is_narrow=False)._onto_vertices(rows, F.col("sought"))
+
     def properties(self, *keys: str) -> Self:
         """To the properties of vertices or edges, or the meta-properties of vertex properties."""
         own_id = "property AS id, " if self.kind is Kind.VERTEX else ""
@@ -131,8 +150,7 @@ class Moves(Traversers):
 
     def values(self, *keys: str, reading: str | None = None) -> Self:
         """To the property values: each with its own datatype, or those that fit a `reading`."""
-        found = self._owned(*keys).select("at", typed.read("value", reading).alias("found"))
-        rows = self._spread(found.where(F.isnotnull("found")) if reading else found)
+        rows = self._spread(self._owned_values(keys, reading).drop("key"))
         return self._moved(rows, F.col("found"), Kind.VALUE)
 
     def element(self) -> Self:
@@ -159,13 +177,19 @@ class Moves(Traversers):
             return self._mapped(self.graph.naming.decode_vertex("it.id"))
         return self._mapped(F.col("it.id"))
 
+    def term(self) -> Self:
+        """To the text under which the graph holds each element or value, which is never shared."""
+        if self.kind is Kind.VALUE:
+            return self._mapped(typed.term_of(*self._typed_column()))
+        return self._mapped(F.col("it.value" if self.kind in PROPERTY_KINDS else "it.id"))
+
     def label(self) -> Self:
         """To the label of each edge, or the labels of each vertex."""
         self._require("label", Kind.VERTEX, Kind.EDGE)
         decode = self.graph.naming.decode
         if self.kind is Kind.EDGE or self.per_label:
             return self._mapped(decode(self.kind.value, "it.label"))
-        rows = join(self._at(), self.graph.labels.withColumnRenamed("vertex", "at"), "at")
+        rows = join(self._at(), self._nearby.labels.withColumnRenamed("vertex", "at"), "at")
         return self._moved(rows, decode(Role.VERTEX, "label"), Kind.VALUE)
 
     def key(self) -> Self:
@@ -189,45 +213,51 @@ class Moves(Traversers):
         )
         return self._moved(rows, record, Kind.VALUE)
 
-    def _with_property_map(self, keys: tuple[str, ...]) -> DataFrame:
-        owned = semi_join(self._owned(*keys), self._at(), "at")
+    def _with_property_map(
+        self, keys: Sequence[str], reading: str | None, distinct: bool = False
+    ) -> DataFrame:
+        owned = semi_join(self._owned_values(keys, reading), self._at(), "at")
         name = self.graph.naming.decode(PROPERTY_KIND_OF[self.kind].value, "key").alias("name")
-        texts = F.sort_array(F.collect_list(values.value_text("value"))).alias("texts")
-        entries = F.sort_array(F.collect_list(F.struct("name", "texts"))).alias("entries")
-        maps = owned.groupBy("at", name).agg(texts).groupBy("at").agg(entries)
-        as_map = F.coalesce(F.map_from_entries("entries"), F.create_map())
-        return join(self._at(), maps, "at", "left").withColumn("properties", as_map)
-
-    def value_map(self, *keys: str) -> Self:
-        """To a map from each key of an element to the sorted texts of its values."""
+        listed = F.sort_array((F.collect_set if distinct else F.collect_list)("found"))
+        entries = owned.groupBy("at", name).agg(listed.alias("listed"))
+        as_map = F.sort_array(F.collect_list(shapes.entry(F.col("name"), F.col("listed"))))
+        rows = join(self._at(), entries.groupBy("at").agg(as_map.alias("properties")), "at", "left")
+        return rows.withColumn("properties", F.coalesce("properties", F.array()))
+
+    def value_map(self, *keys: str, reading: str | None = None, distinct: bool = False) -> Self:
+        """To a map from each key of an element to its sorted values, with `distinct` each once."""
         source = self._forked()
-        return source._moved(source._with_property_map(keys), F.col("properties"), Kind.VALUE)
+        rows = source._with_property_map(keys, reading, distinct)
+        return source._moved(rows, F.col("properties"), Kind.VALUE)
 
-    def element_map(self, *keys: str) -> Self:
+    def element_map(self, *keys: str, reading: str | None = None) -> Self:
         """To a record of each element's `id`, its `label` and its `value_map` as `properties`."""
         self._require("element_map", Kind.VERTEX, Kind.EDGE)
-        rows = self._with_values(label=lambda element: element.label())._with_property_map(keys)
+        labelled = self._with_values(label=lambda element: element.label())
+        rows = labelled._with_property_map(keys, reading)
         record = F.struct(self._shown(F.col("it"), self.kind).alias("id"), "label", "properties")
         return self._with(self.rows, has_forked=True)._moved(rows, record, Kind.VALUE)
 
     def constant(self, value: Any) -> Self:
         """To a fixed value."""
-        return self._mapped(F.lit(value))
+        return self._mapped(shapes.constant(value))
 
     def _marked(self, name: str, place: Column, kind: Kind) -> Self:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a plain name")
-        return self._with(
-            self.rows.withColumn(f"as_{name}", place), marks={**self.marks, name: kind}
-        )
+        rows = with_sortable(self.rows.withColumn(f"as_{name}", place), f"as_{name}")
+        return self._with(rows, marks={**self.marks, name: kind})
 
-    def as_(self, name: str) -> Self:
-        """Remember the current place under a name."""
-        return self._marked(name, F.col("it"), self.kind)
+    def as_(self, name: str, by: By = None, using: Sequence[str] = ()) -> Self:
+        """Remember the current place under a name, or the value that `by` finds for it."""
+        if by is None:
+            return self._marked(name, F.col("it"), self.kind)
+        marked = self._with_values(using, found=by)._marked(name, F.col("found"), Kind.VALUE)
+        return marked._with(marked.rows.drop("found"))
 
     def tag(self, name: str, value: Any) -> Self:
         """Remember a fixed value under a name, for instance to tell branches apart later."""
-        return self._marked(name, F.lit(value), Kind.VALUE)
+        return self._marked(name, shapes.constant(value), Kind.VALUE)
 
     def tally(self, name: str) -> Self:
         """Merge equal traversers into one, which remembers under a name how many they were."""
@@ -235,47 +265,73 @@ class Moves(Traversers):
         return counted._with(counted.rows.withColumn("bulk", single()))
 
     def select(self, *names: str) -> Self:
-        """Back to one remembered place, or to a record of several."""
-        if len(names) == 1:
-            return self._moved(self.rows, self._mark(names[0]), self.marks[names[0]])
-        return self._mapped(F.struct(*self._shown_marks(names)))
+        """To one remembered place or field, or to a record of several.
 
-    def _shown_marks(self, names: Iterable[str]) -> list[Column]:
-        return [self._shown(self._mark(name), self.marks[name]).alias(name) for name in names]
+        A name that is not remembered is a field of the current record or a key of the current map.
+        A traverser whose map lacks the one key asked for ends here.
+        """
+        if len(names) > 1:
+            return self._mapped(F.struct(*self._selected(names)))
+        (name,) = names
+        if name in self.marks or self.kind is not Kind.VALUE:
+            return self._moved(self.rows, self._mark(name), self.marks[name])
+        found, is_map = self._field(name), shapes.is_map(self._typed_column()[1])
+        rows = self.rows.where(found.isNotNull()) if is_map else self.rows
+        return self._moved(rows, found, Kind.VALUE)
+
+    def _selected(self, names: Iterable[str]) -> list[Column]:
+        def found(name: str) -> Column:
+            if name in self.marks or self.kind is not Kind.VALUE:
+                return self._shown(self._mark(name), self.marks[name])
+            return self._field(name)
 
-    def project(self, **fields: By) -> Self:
+        return [found(name).alias(name) for name in names]
+
+    def project(self, using: Sequence[str] = (), **fields: By) -> Self:
         """To a record with a field per property key or sub-traversal; None is the place itself."""
-        source = self._with_values(**{f"field_{name}": by for name, by in fields.items()})
+        source = self._with_values(using, **{f"field_{name}": by for name, by in fields.items()})
         record = F.struct(*[F.col(f"field_{name}").alias(name) for name in fields])
         forked = self._with(self.rows, has_forked=source.has_forked)
         return forked._moved(source.rows, record, Kind.VALUE)
 
-    def math(self, expression: str) -> Self:
+    def math(self, expression: str, reading: str = "number") -> Self:
         """To the result of a SQL expression over `it`, its fields and the remembered places.
 
-        Values that were read without a reading count as numbers, and as null if they are none.
+        Values that have kept their datatypes are read as `reading`, and are null if they do not fit
+        it. That makes them doubles by default; `exact` keeps all digits of whole numbers.
         """
         self._require("math", Kind.VALUE)
-        data_type = self.rows.schema["it"].dataType
-        fields = data_type.names if isinstance(data_type, StructType) else []
+        it, data_type = self._typed_column()
+        fields = data_type.names if shapes.is_record(data_type) else []
         visible = self.rows.select(
             F.struct("*").alias("_row"),
             "it",
-            *[F.col("it")[name].alias(name) for name in fields],
-            *self._shown_marks(name for name in self.marks if name not in fields),
+            *[it[name].alias(name) for name in fields],
+            *self._selected(name for name in self.marks if name not in fields),
         )
-        numbers = {
-            field.name: typed.number_of(visible[field.name], field.dataType)
-            for field in visible.schema
-            if typed.is_typed(field.dataType)
+        plain = {
+            each.name: shapes.plain(visible[each.name], each.dataType, reading)
+            for each in visible.schema[1:]
         }
-        rows = visible.withColumns(numbers).select("_row.*", F.expr(expression).alias("found"))
+        rows = visible.withColumns(plain).select("_row.*", F.expr(expression).alias("found"))
         return self._moved(rows, F.col("found"), Kind.VALUE)
 
-    def unfold(self) -> Self:
-        """To the items of each array."""
+    def unfold(self, keep_empty: bool = False) -> Self:
+        """To the items of each list, or to a (key, value) record per entry of a map or record.
+
+        In an ordered traversal or a sub-traversal, items keep their order. With `keep_empty`, a
+        value without items gives one null.
+        """
         self._require("unfold", Kind.VALUE)
-        return self._mapped(F.explode("it"))
+        explode = F.posexplode_outer if keep_empty else F.posexplode
+        listed = explode(shapes.items(*self._typed_column())).alias("position", "found")
+        rows, source = self.rows.select("*", listed), self
+        if self.descending or self.origins is not None:
+            key = f"by_{len(self.descending)}"
+            rows = rows.withColumn(key, F.struct(F.xxhash64("it").alias("list"), "position"))
+            ordered = rows.drop("position", "found")
+            source = self._with(ordered, descending=(*self.descending, False))
+        return source._moved(rows, F.col("found"), Kind.VALUE)
 
     def with_path(self) -> Self:
         """Track paths from here on. Traversers with different paths no longer merge."""

@@ -1,6 +1,6 @@
 """Conditions on values.
 
-A stored value is read by the type of the operand: numbers against any valid number, strings
+A stored value is read by the type of each operand: numbers against any valid number, strings
 against the text of any term. Pass `reading` to be stricter; see `values.read_as`. A value that
 cannot be read that way satisfies no condition, not even a negative one.
 """
@@ -8,80 +8,122 @@ cannot be read that way satisfies no condition, not even a negative one.
 from __future__ import annotations
 
 import datetime
+import decimal
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from quadweave.functions import values
 from quadweave.functions.columns import ColumnOrName
+from quadweave.traversal import typed
+
+Test = Callable[[Column], Column]
 
 # Checked in this order, because a bool is an int and a datetime is a date.
 _READINGS = {
     bool: "boolean",
     int: "number",
     float: "number",
+    decimal.Decimal: "number",
     str: "text",
     bytes: "base64Binary",
     datetime.datetime: "dateTime",
     datetime.date: "date",
 }
 
+COMPARISONS = {
+    "eq": operator.eq,
+    "neq": operator.ne,
+    "lt": operator.lt,
+    "lte": operator.le,
+    "gt": operator.gt,
+    "gte": operator.ge,
+}
 BY_NAME: dict[str, Callable[..., Predicate]] = {}
 
 
+def _passes(term: ColumnOrName, reading: str, test: Test) -> Column:
+    value = values.read_as(term, reading)
+    if reading in ("number", "double", "float"):
+        value = F.nanvl(value, F.lit(None))
+    if reading != "number":
+        return test(value)
+    # Integers are compared as they are, since a double would lose their last digits.
+    whole = values.read_as(term, "exact")
+    return F.when(whole.isNotNull(), test(whole)).otherwise(test(value))
+
+
 @dataclass(frozen=True)
 class Predicate:
-    """A test of a typed column, and the way to read a stored value for it."""
+    """A named condition. It has a test for each type of operand, with the reading for that."""
 
-    test: Callable[[Column], Column]
-    reading: str
+    name: str
+    operands: tuple[Any, ...]
+    tests: tuple[tuple[str, Test], ...]
 
     def on_term(self, term: ColumnOrName) -> Column:
         """Whether the value in a column of term text passes."""
-        typed = values.read_as(term, self.reading)
-        if self.reading in ("number", "double", "float"):
-            typed = F.nanvl(typed, F.lit(None))
-        if self.reading == "number":
-            # Longs are compared as they are, since a double would lose their last digits.
-            whole = values.read_as(term, "integral")
-            return F.when(whole.isNotNull(), self.test(whole)).otherwise(self.test(typed))
-        return self.test(typed)
+        first, *others = (_passes(term, *test) for test in self.tests)
+        combine = F.least if self.name == "without" else F.greatest
+        return combine(first, *others) if others else first
+
+    def on_value(self, value: Column, data_type: DataType) -> Column:
+        """Whether a typed or plain value passes."""
+        if typed.is_typed(data_type) or len(self.tests) > 1:
+            return self.on_term(typed.term_of(value, data_type))
+        return self.tests[0][1](value)
 
 
 def _literal(operand: Any) -> Column:
     if isinstance(operand, datetime.datetime):
         in_utc = operand.astimezone(datetime.UTC) if operand.tzinfo else operand
         return F.lit(in_utc.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    return F.lit(operand)
+    is_beyond_long = isinstance(operand, int) and not -(2**63) <= operand < 2**63
+    return F.lit(decimal.Decimal(operand) if is_beyond_long else operand)
+
+
+def _type_of(operand: Any) -> type:
+    for kind in _READINGS:
+        if isinstance(operand, kind):
+            return kind
+    raise TypeError(f"values cannot be compared with {operand!r}")
+
 
+def _define(
+    name: str, test: Callable[..., Column], takes_set: bool = False
+) -> Callable[..., Predicate]:
+    def against(operands: Sequence[Any], reading: str | None) -> tuple[str, Test]:
+        readings = {reading or _READINGS[_type_of(operand)] for operand in operands or [""]}
+        if len(readings) > 1:
+            raise TypeError(f"the operands of {name} must be of one kind")
+        return readings.pop(), lambda value: test(value, *map(_literal, operands))
 
-def _define(name: str, test: Callable[..., Column]) -> Callable[..., Predicate]:
     def make(*operands: Any, reading: str | None = None) -> Predicate:
-        sample = operands[0] if operands else ""
-        reading = reading or next((r for t, r in _READINGS.items() if isinstance(sample, t)), None)
-        if reading is None:
-            raise TypeError(f"{name} cannot compare values with {sample!r}")
-        return Predicate(lambda value: test(value, *map(_literal, operands)), reading)
+        groups = [operands]
+        if takes_set and operands:
+            kinds = dict.fromkeys(map(type, operands))
+            groups = [[each for each in operands if type(each) is kind] for kind in kinds]
+        return Predicate(name, operands, tuple(against(group, reading) for group in groups))
 
     BY_NAME[name] = make
     return make
 
 
-eq = _define("eq", operator.eq)
-neq = _define("neq", operator.ne)
-lt = _define("lt", operator.lt)
-lte = _define("lte", operator.le)
-gt = _define("gt", operator.gt)
-gte = _define("gte", operator.ge)
+eq, neq, lt, lte, gt, gte = (_define(name, test) for name, test in COMPARISONS.items())
 between = _define("between", lambda value, low, high: (value >= low) & (value < high))
 inside = _define("inside", lambda value, low, high: (value > low) & (value < high))
 outside = _define("outside", lambda value, low, high: (value < low) | (value > high))
-within = _define("within", lambda value, *options: value.isin(*options))
-without = _define("without", lambda value, *options: value.isNotNull() & ~value.isin(*options))
+within = _define("within", lambda value, *options: value.isin(*options), takes_set=True)
+without = _define(
+    "without",
+    lambda value, *options: F.when(value.isNotNull(), ~value.isin(*options)),
+    takes_set=True,
+)
 starting_with = _define("starting_with", F.startswith)
 ending_with = _define("ending_with", F.endswith)
 containing = _define("containing", F.contains)

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 from quadweave.plans.frames import numbered_copies
+from quadweave.plans.joins import join
 from quadweave.plans.ordering import top_per_group, with_place
+from quadweave.plans.scratch import materialize
 from quadweave.traversal import typed
-from quadweave.traversal.traversers import By, Kind, Traversers, single
+from quadweave.traversal.moves import Moves
+from quadweave.traversal.traversers import By, Kind, Step, single
 
 # A slice that ends within this many rows is found by keeping the best rows of each task.
 _MAX_TOP_ROWS = 10_000
+_MAX_TOP_ROWS_PER_ELEMENT = 1000
+_STATS = ("count", "sum", "min", "max", "mean")
+
+
+def _sum(value: Column, data_type: DataType) -> Column:
+    if typed.is_typed(data_type):
+        return typed.exact_sum(value, F.col("bulk"))
+    exact = value.cast(typed.EXACT) if isinstance(data_type, IntegralType) else value
+    return F.sum(exact * F.col("bulk"))
 
 
 def _aggregate(name: str, value: Column, data_type: DataType) -> Column:
@@ -27,23 +40,39 @@ def _aggregate(name: str, value: Column, data_type: DataType) -> Column:
     aggregates = {
         "count": lambda: F.sum(F.when(value.isNull(), 0).otherwise(bulk)),
         "count_distinct": lambda: F.count_distinct(value),
-        "sum": lambda: F.sum(number * bulk),
+        "sum": lambda: _sum(value, data_type),
         "mean": lambda: F.sum(number.cast("double") * bulk) / F.sum(F.when(is_number, bulk)),
         "min": lambda: F.min(value),
         "max": lambda: F.coalesce(F.max(F.when(is_number, value)), F.max(value)),
+        "stats": lambda: F.struct(*[_aggregate(n, value, data_type).alias(n) for n in _STATS]),
     }
     if name not in aggregates:
         raise ValueError(f"unknown aggregate {name!r}; expected one of {', '.join(aggregates)}")
     return aggregates[name]()
 
 
-class Reductions(Traversers):
+def _in_order(runs: Column, descending: Sequence[bool]) -> Column:
+    """Sort structs by their fields key_0, key_1 and so on, with nulls last."""
+
+    def compare(left: Column, right: Column) -> Column:
+        signs = []
+        for index, is_down in enumerate(descending):
+            one, other = left[f"key_{index}"], right[f"key_{index}"]
+            is_first = other.isNull() | (one > other if is_down else one < other)
+            signs.append(F.when(~one.eqNullSafe(other), F.when(is_first, -1).otherwise(1)))
+        return F.coalesce(*signs, F.lit(0))
+
+    return F.array_sort(runs, compare) if descending else F.sort_array(runs)
+
+
+class Reductions(Moves):
     """Steps that look at many traversers together."""
 
     def _as_results(self, rows: DataFrame, it: Column) -> Self:
         rows = rows.select(it.alias("it"), single(), *self._scope)
         is_local = self.origins is not None
-        return self._with(rows, kind=Kind.VALUE, marks={}, descending=(), has_moved=is_local)
+        reduced = self._with(rows, kind=Kind.VALUE, marks={}, descending=(), is_narrow=False)
+        return reduced._with(rows, has_moved=is_local)
 
     def _reduced(self, aggregate: Column, if_empty: Column | None = None) -> Self:
         totals = self.rows.groupBy(self._scope).agg(aggregate.alias("total"))
@@ -62,7 +91,7 @@ class Reductions(Traversers):
         return self._reduced(F.sum("bulk"), if_empty=F.lit(0))
 
     def sum(self) -> Self:
-        """To the sum of the numbers, which is a double unless they were read as integers."""
+        """To the sum of the numbers. That of whole numbers is exact, even beyond 64 bits."""
         return self._reduced_values("sum")
 
     def min(self) -> Self:
@@ -77,20 +106,34 @@ class Reductions(Traversers):
         """To the mean of the values."""
         return self._reduced_values("mean")
 
+    def stats(self) -> Self:
+        """To a record of the count, sum, min, max and mean of the values, found in one pass."""
+        self._require("stats", Kind.VALUE)
+        return self._reduced(F.when(F.count("*") > 0, _aggregate("stats", *self._typed_column())))
+
     def fold(self) -> Self:
-        """To a sorted array of the ids or values found for each element of a sub-traversal."""
-        if self.origins is None:
-            raise ValueError("fold would put a whole result in one row; use it in a sub-traversal")
-        counted = F.struct(self._shown(F.col("it"), self.kind).alias("item"), "bulk")
-        runs = F.sort_array(F.collect_list(counted))
+        """To a list of the ids or values, in the order of the traversal or else sorted.
+
+        A list is a single row. So this is for a sub-traversal, or for what a slice has left.
+        """
+        if self.origins is None and not self.is_sliced:
+            raise ValueError("fold would put a whole result in one row; limit it, or use `local`")
+        keys = self._order_keys() if self.descending else []
+        counted = F.struct(
+            *[key.alias(f"key_{index}") for index, (key, _) in enumerate(keys)],
+            self._shown(F.col("it"), self.kind).alias("item"),
+            "bulk",
+        )
+        runs = _in_order(F.collect_list(counted), [descending for _, descending in keys])
         copies = F.transform(runs, lambda run: F.array_repeat(run["item"], run["bulk"].cast("int")))
         return self._reduced(F.flatten(copies), if_empty=F.array())
 
     def group(self, by: By = None, value: By = None, aggregate: str = "count") -> Self:
         """To a (key, value) record per group.
 
-        `by` and `value` are each a property key, a pair of a key and a reading, a sub-traversal or
-        None for the place itself. `aggregate` is count, count_distinct, sum, mean, min or max.
+        `by` and `value` are each a key or field, a pair of that and a reading, a `Named` place, a
+        sub-traversal or None for the place itself. Without a reading, keys of different datatypes
+        are different groups. `aggregate` is count, count_distinct, sum, mean, min, max or stats.
         """
         source = self._with_values(key=by, value=value)
         groups = source.rows.groupBy(*self._scope, "key")
@@ -103,8 +146,21 @@ class Reductions(Traversers):
         counts = source.rows.groupBy(*self._scope, "key").agg(F.sum("bulk").alias("count"))
         return source._as_results(counts, F.struct("key", "count"))
 
+    def summarize(self, by: By = None, **fields: Step) -> Self:
+        """To a record per group: its `key`, and what each sub-traversal makes of its traversers."""
+        source = self._with_values(key=by)
+        grouped = source.rows.withColumn("origin", F.struct(*self._scope, "key")).drop("key")
+        grouped = materialize(grouped)
+        rows = grouped.select("origin").distinct()
+        members = source._with(grouped, origins=rows, has_forked=False)
+        for name, step in fields.items():
+            found = members._explored(step)._one_per_origin().toDF("origin", f"field_{name}")
+            rows = join(rows, found, "origin", "left")
+        record = F.struct("origin.key", *[F.col(f"field_{name}").alias(name) for name in fields])
+        return source._as_results(rows.select(record.alias("record"), "origin.*"), F.col("record"))
+
     def order(self, by: By = None, descending: bool = False) -> Self:
-        """Sort by a property key, a sub-traversal or the place itself. Missing values come last."""
+        """Sort by a key or field, a sub-traversal or the place itself. Missing values come last."""
         return self._unordered().then(by, descending)
 
     def then(self, by: By = None, descending: bool = False) -> Self:
@@ -112,21 +168,34 @@ class Reductions(Traversers):
         source = self._with_values(**{f"by_{len(self.descending)}": by})
         return source._with(source.rows, descending=(*self.descending, descending))
 
+    def _placed(self, reverse: bool = False) -> DataFrame:
+        """The merged rows with the `place` of their last traverser, however large a group is."""
+        placed = with_place(self._merged().rows, [*self._scope, *self._order(reverse)], "bulk")
+        if self.origins is None:
+            return placed
+        before = placed.groupBy("origin").agg(F.expr("min(place - bulk) AS before"))
+        shifted = join(placed, before, "origin").withColumn("place", F.expr("place - before"))
+        return shifted.drop("before")
+
+    def rank(self, name: str) -> Self:
+        """Remember each traverser's position from 1. Those equal in all else share the first."""
+        ranked = self._with(self._placed())._marked(name, F.expr("place - bulk + 1"), Kind.VALUE)
+        return ranked._with(ranked.rows.drop("place"))
+
     def _slice(self, start: int, stop: int | None, reverse: bool = False) -> Self:
         rows, order = self._merged().rows, self._order(reverse)
-        if self.origins is not None:
-            if stop is None:
-                raise ValueError("a slice per element needs an end")
+        if stop is None or stop > (_MAX_TOP_ROWS_PER_ELEMENT if self._scope else _MAX_TOP_ROWS):
+            placed = self._placed(reverse)
+        elif self._scope:
             so_far = Window.partitionBy("origin").orderBy("place")
             placed = top_per_group(rows, ["origin"], order, stop)
             placed = placed.withColumn("place", F.sum("bulk").over(so_far))
-        elif stop is not None and stop <= _MAX_TOP_ROWS:
-            placed = with_place(rows.orderBy(order).limit(stop), order, "bulk")
         else:
-            placed = with_place(rows, order, "bulk")
+            placed = with_place(rows.orderBy(order).limit(stop), order, "bulk")
         first = F.greatest(F.col("place") - F.col("bulk"), F.lit(start))
         inside = placed.withColumn("bulk", F.least("place", F.lit(stop)) - first)
-        return self._with(inside.where("bulk > 0").drop("place"))
+        is_sliced = self.is_sliced or stop is not None
+        return self._with(inside.where("bulk > 0").drop("place"), is_sliced=is_sliced)
 
     def range(self, start: int, stop: int) -> Self:
         """Keep the traversers from position `start`, counted from 0, to just before `stop`."""

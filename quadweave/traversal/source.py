@@ -3,34 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quadweave.analytics.paths import match_pattern
 from quadweave.functions import syntax
 from quadweave.graphs.base import PropertyGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.subgraph import Subgraph
 from quadweave.plans.frames import numbered_copies
-from quadweave.plans.joins import join
-from quadweave.traversal import typed
+from quadweave.plans.joins import fan_out_join, join
+from quadweave.plans.scratch import materialize
+from quadweave.traversal import patterns, shapes
 from quadweave.traversal.branches import Branches
-from quadweave.traversal.edits import Edits
+from quadweave.traversal.edits import Edits, Properties
 from quadweave.traversal.moves import edge_struct
 from quadweave.traversal.reductions import Reductions
-from quadweave.traversal.traversers import PROPERTY_KINDS, Kind, single
-from quadweave.vocabulary import Role
-
-# Up to this many ids become a filter of the scan. More are only joined.
-_MAX_SOUGHT_IDS = 100
+from quadweave.traversal.traversers import PROPERTY_KINDS, Kind, single, with_sortable
+from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
 
 
 class Traversal(Branches, Reductions, Edits):
     """A chain of steps. Each returns a new traversal, so a chain can be continued many ways."""
 
+    def _remembering(self, clauses: Sequence[patterns.Clause]) -> Traversal:
+        """Turn the fields of the column `binding` that are not remembered yet into places."""
+        if self.per_label:
+            raise ValueError("match binds each vertex once; use a source without per_label")
+        marked, (binding, fields) = self, self._typed_column("binding")
+        for name in (name for name in fields.names if name not in self.marks):
+            if name in patterns.value_variables(clauses):
+                marked = marked._marked(name, binding[name], Kind.VALUE)
+            else:
+                vertex = F.when(binding[name].isNotNull(), F.struct(binding[name].alias("id")))
+                marked = marked._marked(name, vertex, Kind.VERTEX)
+        return marked._with(marked.rows.drop("binding"), has_moved=True, is_narrow=False)
+
+    def match(self, *pattern: Any) -> Traversal:
+        """Go on once per binding of some `patterns` clauses, remembering all their variables.
+
+        Variables that are remembered already are bound from the start. If none is, the current
+        place is the first variable.
+        """
+        clauses = [patterns.as_clause(clause) for clause in pattern]
+        names = patterns.variables(clauses)
+        source = self if self.marks.keys() & names else self.as_(names[0])
+        shared = [name for name in names if name in source.marks]
+        bound = [source._identity(source._mark(n), source.marks[n]).alias(n) for n in shared]
+        rows = materialize(source._merged()._at(F.struct(*bound)))
+        found = patterns.match_pattern(self.graph, clauses, rows.select("at.*").distinct())
+        found = found.select(F.struct(*shared).alias("at"), F.struct("*").alias("binding"))
+        if source.has_moved:
+            rows = fan_out_join(rows, materialize(found), "at")
+        else:
+            rows = join(rows, found, "at")
+        return source._with(rows.drop("at"), has_forked=False)._remembering(clauses)
+
     def _columns(self) -> dict[str, Column]:
         naming, role, (it, data_type) = self.graph.naming, self.kind.value, self._typed_column()
         if self.kind is Kind.VERTEX:
@@ -45,27 +75,27 @@ class Traversal(Branches, Reductions, Edits):
             }
         elif self.kind in PROPERTY_KINDS:
             columns = {"prop_key": naming.decode(role, "it.key"), "value": F.col("it.value")}
-        elif isinstance(data_type, StructType) and not typed.is_typed(data_type):
+        elif shapes.is_record(data_type):
             columns = {name: it[name] for name in data_type.names}
         else:
             columns = {"value": it}
         return columns
 
-    def _results(self) -> tuple[DataFrame, list[Column]]:
+    def _results(self, mixed: str = "text") -> tuple[DataFrame, list[Column]]:
         """The rows, and the columns of the result among them."""
         columns = self._columns()
-        slots = {f"result_{index}": name for index, name in enumerate(columns)}
-        rows = self.rows.withColumns({slot: columns[name] for slot, name in slots.items()})
-        named = [F.col(slot).alias(name) for slot, name in slots.items()]
-        return typed.with_natural_types(rows, list(slots)), named
+        result = F.struct(*[column.alias(name) for name, column in columns.items()])
+        rows = shapes.with_natural_types(self.rows.withColumn("result", result), ["result"], mixed)
+        return rows, [F.col("result")[name].alias(name) for name in columns]
 
-    def to_frame(self) -> DataFrame:
+    def to_frame(self, mixed: str = "text") -> DataFrame:
         """One row per traverser, sorted if the traversal is. Records are spread over columns.
 
-        Values that were read without a reading get the type that all of their column have, and
-        else are text. For a schema that does not depend on the data, give a reading.
+        Values that were read without a reading get the type that all of their column, or of their
+        place in lists and maps, have. If there is none they are `mixed`: text, term or variant.
+        For a schema that does not depend on the data, give a reading.
         """
-        rows, columns = self._results()
+        rows, columns = self._results(mixed)
         rows = numbered_copies(rows, "bulk", "copy") if self.has_moved else rows
         rows = rows.orderBy(self._order()) if self.descending else rows
         return rows.select(columns)
@@ -93,7 +123,7 @@ class TraversalSource:
         self.per_label = per_label
 
     def _start(self, rows: DataFrame, it: Column, kind: Kind, repeats: bool = False) -> Traversal:
-        rows = rows.select(it.alias("it"), single())
+        rows = with_sortable(rows.select(it.alias("it"), single()), "it")
         return Traversal(self.graph, rows, kind, self.per_label, has_moved=repeats)
 
     def _on_vertices(self, rows: DataFrame, repeats: bool = False) -> Traversal:
@@ -104,20 +134,22 @@ class TraversalSource:
         if len(items) == 1 and isinstance(items[0], DataFrame):
             return items[0].toDF("item")
         one_row = self.graph.labels.sparkSession.range(1, numPartitions=1)
-        return one_row.select(F.explode(F.lit(list(items))).alias("item"))
+        return one_row.select(F.explode(shapes.constant(list(items))).alias("item"))
 
     def V(self, *ids: Any) -> Traversal:
-        """Start at all vertices, or at those of the given ids or a one-column DataFrame of ids."""
-        vertices = self.graph.labels if self.per_label else self.graph.vertices
+        """Start at all vertices, or at those of the given ids or a one-column DataFrame of ids.
+
+        A clustered store seeks up to about a thousand ids instead of scanning for them. So it does
+        for their properties and outgoing edges, and for later hops as long as those stay as few.
+        """
         if not ids:
-            return self._on_vertices(vertices)
-        encode = self.graph.naming.encode_vertex
+            return self._on_vertices(self.graph.labels if self.per_label else self.graph.vertices)
         listed = self._listed([each if isinstance(each, DataFrame) else str(each) for each in ids])
-        wanted = listed.select(encode("item").alias("vertex"))
-        if len(ids) <= _MAX_SOUGHT_IDS and not isinstance(ids[0], DataFrame):
-            sought = self.graph.labels_of(*[encode(F.lit(str(each))) for each in ids])
-            vertices = sought.select(vertices.columns).distinct()
-        return self._on_vertices(join(vertices, wanted, "vertex"), repeats=True)
+        wanted = listed.select(self.graph.naming.encode_vertex("item").alias("vertex"))
+        nearby = self.graph.around(wanted)
+        found = join(nearby.labels if self.per_label else nearby.vertices, wanted, "vertex")
+        start = self._on_vertices(found, repeats=True)
+        return replace(start, is_narrow=nearby is not self.graph)
 
     def labelled(self, *labels: str) -> Traversal:
         """Start at the vertices with one of `labels`."""
@@ -142,16 +174,16 @@ class TraversalSource:
         """Start at plain values, or at those of a one-column DataFrame."""
         return self._start(self._listed(values), F.col("item"), Kind.VALUE, repeats=True)
 
-    def match(self, *pattern: Sequence[str]) -> Traversal:
-        """Start once per binding of a `match_pattern`, on its first variable, remembering all."""
-        if self.per_label:
-            raise ValueError("match binds each vertex once; use a source without per_label")
-        bindings = match_pattern(self.graph, pattern)
-        places = {name: F.struct(F.col(name).alias("id")) for name in bindings.columns}
-        rows = bindings.select(
-            places[bindings.columns[0]].alias("it"),
-            single(),
-            *[place.alias(f"as_{name}") for name, place in places.items()],
-        )
-        marks = dict.fromkeys(places, Kind.VERTEX)
-        return Traversal(self.graph, rows, Kind.VERTEX, marks=marks, has_moved=True)
+    def new_vertex(
+        self, label: str = DEFAULT_VERTEX_LABEL, properties: Properties = None
+    ) -> Traversal:
+        """Start at one new vertex with a fresh id."""
+        return self.inject(0).new_vertex(label, properties)
+
+    def match(self, *pattern: Any) -> Traversal:
+        """Start once per binding of some `patterns` clauses, on the first variable."""
+        clauses = [patterns.as_clause(clause) for clause in pattern]
+        found = patterns.match_pattern(self.graph, clauses)
+        rows = found.select(F.lit(0).alias("it"), single(), F.struct("*").alias("binding"))
+        start = Traversal(self.graph, rows, Kind.VALUE, self.per_label)
+        return start._remembering(clauses).select(found.columns[0])

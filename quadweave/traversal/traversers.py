@@ -2,7 +2,7 @@
 
 Each row stands for some equal traversers:
 
-    it       where they are: a struct for an element, else a plain or `typed` value
+    it       where they are: a struct for an element, else a plain, `typed` or nested value
     bulk     how many they are, so that walks which meet are continued once
     as_*     places remembered by `as_`
     by_*     sort keys
@@ -15,21 +15,33 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quadweave.functions.containers import has_maps
 from quadweave.graphs.base import PropertyGraph
 from quadweave.plans.joins import join
+from quadweave.plans.ordering import top_per_group
 from quadweave.plans.scratch import materialize
-from quadweave.traversal import typed
+from quadweave.traversal import shapes, typed
 from quadweave.vocabulary import Role
 
+
+@dataclass(frozen=True)
+class Named:
+    """Stands for the place that each traverser remembers under a name."""
+
+    name: str
+
+
 Step = Callable[[Any], Any]
-# A property key, a pair of a key and a reading, a sub-traversal, or None for the place itself.
-By = str | Sequence[str] | Step | None
+# A property key or the name of a field, a pair of that and a reading, a remembered place, a
+# sub-traversal, or None for the place itself.
+By = str | Sequence[str] | Named | Step | None
 
 
 class Kind(Enum):
@@ -56,9 +68,21 @@ def single() -> Column:
     return F.expr("1L AS bulk")
 
 
+def with_sortable(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with any Spark maps in one column turned into arrays of entries."""
+    data_type = rows.schema[name].dataType
+    if not has_maps(data_type):
+        return rows
+    return rows.withColumn(name, shapes.sortable(F.col(name), data_type))
+
+
 @dataclass(frozen=True, eq=False)
 class Traversers:
-    """An immutable state of a traversal."""
+    """An immutable state of a traversal.
+
+    `graph` includes what earlier steps have written, and `sides` has what they have aggregated.
+    A traversal `is_narrow` while it may stand on so few elements that the graph can seek them.
+    """
 
     graph: PropertyGraph
     rows: DataFrame
@@ -69,6 +93,9 @@ class Traversers:
     origins: DataFrame | None = None
     has_moved: bool = False
     has_forked: bool = False
+    is_narrow: bool = False
+    is_sliced: bool = False
+    sides: Mapping[str, Traversers] = field(default_factory=dict)
 
     def _require(self, step: str, *kinds: Kind) -> None:
         if self.kind not in kinds:
@@ -98,6 +125,10 @@ class Traversers:
     def _with(self, rows: DataFrame, **changes: Any) -> Self:
         return replace(self, rows=rows, **changes)
 
+    def _following(self, other: Traversers) -> Self:
+        """These traversers after the writes and aggregates of another branch."""
+        return replace(self, graph=other.graph, sides=other.sides)
+
     def _identity(self, it: Column, kind: Kind) -> Column:
         """What makes two places the same: an element's id, or a property's key and value."""
         if kind in PROPERTY_KIND_OF:
@@ -116,12 +147,12 @@ class Traversers:
         it, kind = F.col("it"), self.kind
         identity = F.concat(F.lit(kind.name), self._identity(it, kind).cast("string"))
         shown = self._shown(it, kind)
-        shown = typed.plain(shown, self.rows.select(shown).schema[0].dataType).cast("string")
+        shown = shapes.plain(shown, self.rows.select(shown).schema[0].dataType).cast("string")
         return F.struct(identity.alias("identity"), shown.alias("shown"))
 
     def _moved(self, rows: DataFrame, it: Column, kind: Kind) -> Self:
         """The traversers of `rows`, which may have further columns, standing on `it`."""
-        rows = rows.select(it.alias("it"), "bulk", *self._carried)
+        rows = with_sortable(rows.select(it.alias("it"), "bulk", *self._carried), "it")
         moved = self._with(rows, kind=kind, has_moved=True)
         if "path" not in self._carried:
             return moved
@@ -140,37 +171,56 @@ class Traversers:
     def _unordered(self) -> Self:
         return self._with(self.rows.drop(*self._sort_keys), descending=())
 
+    def _order_keys(self) -> list[tuple[Column, bool]]:
+        """The sort keys and then all other columns, which leave no ties; true is descending."""
+        named = dict(zip(self._sort_keys, self.descending))
+        named |= {name: False for name in ("it", *self._carried) if name not in named}
+        keys = []
+        for name, descending in named.items():
+            if descending and typed.is_typed(self.rows.schema[name].dataType):
+                keys.append((typed.is_other(F.col(name)), False))
+            if name not in self._scope:
+                keys.append((F.col(name), descending))
+        return keys
+
     def _order(self, reverse: bool = False) -> list[Column]:
-        """The sort keys with nulls last, and then all other columns so that no ties are left."""
-        keys = dict(zip(self._sort_keys, self.descending))
-        comparable = [name for name, data_type in self.rows.dtypes if "map<" not in data_type]
-        keys |= {name: False for name in comparable if name not in (*keys, "bulk")}
-        down, up = (F.desc_nulls_last, F.asc_nulls_last)
+        """The `_order_keys` with nulls last, or the very opposite."""
+        up, down = F.asc_nulls_last, F.desc_nulls_last
         if reverse:
-            down, up = (F.asc_nulls_first, F.desc_nulls_first)
-        order = []
-        for name, descending in keys.items():
-            if descending and typed.is_typed(self.rows.schema[name].dataType):
-                order.append(up(typed.is_other(F.col(name))))
-            order.append(down(name) if descending else up(name))
-        return order
+            up, down = F.desc_nulls_first, F.asc_nulls_first
+        return [down(key) if descending else up(key) for key, descending in self._order_keys()]
 
     def _at(self, key: Column | None = None) -> DataFrame:
         """The rows with a join key `at`, by default the id of their element."""
         return self.rows.withColumn("at", F.col("it.id") if key is None else key)
 
+    @cached_property
+    def _nearby(self) -> PropertyGraph:
+        """Where to read the labels, properties and outgoing edges of the current elements."""
+        return self.graph.around(self.rows.select("it.id")) if self.is_narrow else self.graph
+
     def _owned(self, *keys: str) -> DataFrame:
         """(at, key, value) for the properties with one of `keys` of this kind of element."""
         self._require("reading properties", *PROPERTY_KIND_OF)
+        role = PROPERTY_KIND_OF[self.kind].value
         if self.kind is Kind.VERTEX:
-            properties = self.graph.vertex_properties.withColumnRenamed("vertex", "at")
-        elif self.kind is Kind.EDGE:
-            properties = self.graph.edge_properties.selectExpr("edge AS at", "key", "value")
+            properties = self._nearby.vertex_properties.withColumnRenamed("vertex", "at")
         else:
-            properties = self.graph.meta_properties.selectExpr("property AS at", "key", "value")
-        role = PROPERTY_KIND_OF[self.kind].value
+            properties = self._nearby.annotation_candidates(role).withColumnRenamed("owner", "at")
         return properties.where(self.graph.is_named(role, F.col("key"), *keys))
 
+    def _owned_values(self, keys: Sequence[str], reading: str | None) -> DataFrame:
+        """(at, key, found) for the `_owned` values; with a reading, for those that fit it."""
+        if reading is None and len(keys) == 1:
+            reading = self.graph.value_types.get(keys[0])
+        found = self._owned(*keys).select("at", "key", typed.read("value", reading).alias("found"))
+        return with_sortable(found.where(F.isnotnull("found")), "found") if reading else found
+
+    def _field(self, name: str, reading: str | None = None) -> Column:
+        """A field of the current record, or what the current map has under a key."""
+        found, data_type = shapes.field(*self._typed_column(), name)
+        return found if reading is None else shapes.plain(found, data_type, reading)
+
     def _origin(self, using: Sequence[str] = ()) -> Column:
         return F.struct("it", *map(self._mark, using))
 
@@ -190,24 +240,38 @@ class Traversers:
             has_forked=False,
         )
 
-    def _with_values(self, using: Sequence[str] = (), /, **selectors: By) -> Self:
-        """Add a column per selector: the place itself, a property key or a sub-traversal.
+    def _explored(self, step: Step) -> Self:
+        """The results of a sub-traversal that is only run to find something out."""
+        result = step(self)
+        if result.graph is not self.graph:
+            raise ValueError("a sub-traversal that tests or finds values cannot write")
+        return result
 
-        Of several results the smallest is taken, and none gives null.
-        """
+    def _one_per_origin(self) -> DataFrame:
+        """(origin, value): the first result of an ordered sub-traversal, or else the least."""
+        shown = self._shown(F.col("it"), self.kind)
+        if self.descending:
+            return top_per_group(self.rows, ["origin"], self._order(), 1).select("origin", shown)
+        return self.rows.groupBy("origin").agg(F.min(shown))
+
+    def _with_values(self, using: Sequence[str] = (), /, **selectors: By) -> Self:
+        """Add a column per selector. Of several values the least is taken, and none gives null."""
         source = self._forked() if any(map(callable, selectors.values())) else self
         rows = source.rows
         for name, by in selectors.items():
             if by is None:
                 rows = rows.withColumn(name, self._shown(F.col("it"), self.kind))
-                continue
-            if callable(by):
-                result, key = by(source._starts(using)), source._origin(using)
-                found = result.rows.select("origin", result._shown(F.col("it"), result.kind))
+            elif isinstance(by, Named):
+                rows = rows.withColumn(name, self._shown(self._mark(by.name), self.marks[by.name]))
+            elif callable(by):
+                found = source._starts(using)._explored(by)._one_per_origin().toDF("at", name)
+                rows = join(rows.withColumn("at", source._origin(using)), found, "at", "left")
             else:
-                prop_key, reading = (by, None) if isinstance(by, str) else by
-                found = self._owned(prop_key).select("at", typed.read("value", reading))
-                key = F.col("it.id")
-            smallest = found.toDF("at", name).groupBy("at").agg(F.min(name).alias(name))
-            rows = join(rows.withColumn("at", key), smallest, "at", "left").drop("at")
-        return source._with(rows)
+                key, reading = (by, None) if isinstance(by, str) else by
+                if self.kind is Kind.VALUE:
+                    rows = with_sortable(rows.withColumn(name, self._field(key, reading)), name)
+                    continue
+                owned = self._owned_values([key], reading)
+                least = owned.groupBy("at").agg(F.min("found").alias(name))
+                rows = join(rows.withColumn("at", F.col("it.id")), least, "at", "left")
+        return source._with(rows.drop("at"))

@@ -2,22 +2,27 @@
 
 One key can hold values of any type, so such a value travels as a struct around its term. The struct
 sorts numbers by size, and puts all else after them: truth values and moments in their own order,
-and the rest, ill-typed literals included, by their text.
+and the rest, ill-typed literals included, by their text. A whole number has all its digits beside
+its double, so that sorting, comparing and adding never lose the last ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType
 
 from quadweave.functions import values
-from quadweave.functions.columns import ColumnOrName, column, reusable
-from quadweave.plans.scratch import measure
+from quadweave.functions.columns import ColumnOrName, column, let, reusable
+
+EXACT = DecimalType(38, 0)
 
 _FIELDS = ["_is_other", "_number", "_exact", "_text", "_term"]
-# The first of these that fits all values of a result column becomes its type.
-_NATURAL_READINGS = ("integral", "number", "boolean", "date", "dateTime")
+
+
+def _typed(number: Column, exact: Column, text: Column, term: Column) -> Column:
+    parts = number.isNull(), number, exact.cast(EXACT), text, term
+    return F.when(term.isNotNull(), F.struct(*[part.alias(n) for part, n in zip(parts, _FIELDS)]))
 
 
 @reusable
@@ -28,12 +33,11 @@ def read(term: ColumnOrName, reading: str | None = None) -> Column:
     number = F.nanvl(values.read_as(term, "number"), F.lit(None))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     exact = F.coalesce(
-        values.read_as(term, "integral"),
+        values.read_as(term, "exact"),
         values.read_as(term, "boolean").cast("bigint"),
         F.timestamp_diff("MICROSECOND", epoch, values.read_as(term, "dateTime")),
     )
-    parts = number.isNull(), number, exact, values.value_text(term), column(term)
-    return F.when(F.isnotnull(term), F.struct(*[part.alias(n) for part, n in zip(parts, _FIELDS)]))
+    return _typed(number, exact, values.value_text(term), column(term))
 
 
 def is_typed(data_type: DataType) -> bool:
@@ -41,11 +45,34 @@ def is_typed(data_type: DataType) -> bool:
     return isinstance(data_type, StructType) and data_type.names == _FIELDS
 
 
+def read_as(value: Column, reading: str) -> Column:
+    """A typed value as a plain one; null if it does not fit `reading`."""
+    match reading:
+        case "text":
+            return value["_text"]
+        case "exact":
+            return F.when(~is_other(value), value["_exact"])
+        case "integral":
+            return read_as(value, "exact").try_cast("bigint")
+    return values.read_as(value["_term"], reading)
+
+
+def _whole_type(number: Column) -> Column:
+    return F.when(number.try_cast("bigint").isNull(), "integer").otherwise("long")
+
+
 def term_of(value: Column, data_type: DataType) -> Column:
     """The term of a typed or plain value."""
+    if data_type == EXACT:
+        return values.value_term(_whole_type(value), value.cast("string"))
     return value["_term"] if is_typed(data_type) else values.typed_term(value, data_type)
 
 
+def as_typed(value: Column, data_type: DataType) -> Column:
+    """A typed or plain value as a typed one."""
+    return value if is_typed(data_type) else let(term_of(value, data_type), read)
+
+
 def number_of(value: Column, data_type: DataType) -> Column:
     """A typed value as a double, or null if it is no number. A plain value stays as it is."""
     return value["_number"] if is_typed(data_type) else value
@@ -56,44 +83,61 @@ def is_other(value: Column) -> Column:
     return value["_is_other"]
 
 
-def comparable(value: Column, data_type: DataType) -> Column:
-    """Text that a typed and a plain value share if they are the same number or the same text."""
-    if is_typed(data_type):
-        return F.coalesce(value["_number"].cast("string"), value["_text"])
-    return (value.cast("double") if isinstance(data_type, NumericType) else value).cast("string")
+def _digits(decimal: Column) -> Column:
+    return F.regexp_replace(decimal.try_cast("string"), r"\.?0*\z", "")
 
 
-def plain(value: Column, data_type: DataType, reading: str = "text") -> Column:
-    """A value with every typed one in it, however deep, read as `reading`."""
-    if is_typed(data_type):
-        return value["_text"] if reading == "text" else values.read_as(value["_term"], reading)
-    if _FIELDS[0] not in data_type.simpleString():
-        return value
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: plain(item, data_type.elementType, reading))
-    fields = [plain(value[field.name], field.dataType).alias(field.name) for field in data_type]
-    return F.when(value.isNotNull(), F.struct(*fields))
+def comparable(value: Column) -> Column:
+    """Text that typed values share if they are exactly the same number, or else the same text."""
+    number = value["_number"]
+    whole = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
+    decimal = read_as(value, "decimal")
+    beyond_double = (decimal != number.try_cast("decimal(38,18)")) | (F.abs(number) >= 2.0**53)
+    spellings = [value["_exact"], F.when(beyond_double, _digits(decimal)), whole, number]
+    digits = F.coalesce(*[spelling.cast("string") for spelling in spellings])
+    return F.when(is_other(value), F.concat(F.lit('"'), value["_text"])).otherwise(digits)
 
 
-def _fits(value: Column, data_type: DataType, reading: str) -> Column:
-    if isinstance(data_type, ArrayType):
-        return F.forall(value, lambda item: _fits(item, data_type.elementType, reading))
-    return F.when(value.isNotNull(), plain(value, data_type, reading).isNotNull())
+def compared(
+    test: Callable[[Column, Column], Column],
+    left: tuple[Column, DataType],
+    right: tuple[Column, DataType],
+) -> Column:
+    """Apply a comparison, such as `operator.lt`, to two typed or plain values."""
+    if not is_typed(left[1]) and not is_typed(right[1]):
+        return test(left[0], right[0])
 
+    def sign(both: Column) -> Column:
+        is_same = comparable(both[0]) == comparable(both[1])
+        return F.when(is_same, 0).when(both[0] < both[1], -1).when(both[0] > both[1], 1)
 
-def with_natural_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Make some columns plain. Typed values get the type that they all have, and else are text."""
-    types = {name: rows.schema[name].dataType for name in names}
-    open_names = [n for n in names if is_typed(getattr(types[n], "elementType", types[n]))]
-    tests = {
-        f"{name}_{reading}": F.bool_and(_fits(F.col(name), types[name], reading))
-        for name in open_names
-        for reading in _NATURAL_READINGS
-    }
-    rows, fitting = measure(rows, **tests) if tests else (rows, {})
+    return test(let(F.array(as_typed(*left), as_typed(*right)), sign), F.lit(0))
 
-    def natural(name: str) -> Column:
-        readings = (each for each in _NATURAL_READINGS if fitting.get(f"{name}_{each}"))
-        return plain(F.col(name), types[name], next(readings, "text"))
 
-    return rows.withColumns({name: natural(name) for name in names})
+def exact_sum(value: Column, times: Column) -> Column:
+    """An aggregate: the sum of the numbers among typed values, each taken so many `times`.
+
+    Integers give a long, or an integer beyond 64 bits. With decimals among them it is a decimal.
+    Only floating-point numbers make it a double.
+    """
+    whole, decimal = read_as(value, "exact"), read_as(value, "decimal")
+    fraction = (decimal % 1).cast("decimal(19,18)")
+    sums = F.struct(
+        F.sum(F.coalesce(whole, (decimal - fraction).cast(EXACT)) * times).alias("wholes"),
+        F.sum(fraction * times.cast("decimal(18,0)")).alias("fractions"),
+        F.sum(value["_number"] * times).alias("rounded"),
+        F.bool_or(~is_other(value) & whole.isNull() & decimal.isNull()).alias("has_floats"),
+    )
+
+    def total(found: Column) -> Column:
+        wholes, rounded = F.when(~found["has_floats"], found["wholes"]), found["rounded"]
+        exact = F.when(found["fractions"].isNull(), wholes)
+        mixed = wholes.try_cast("decimal(19,0)") + found["fractions"].cast("decimal(37,18)")
+        _, as_double = values.typed_text(rounded, DoubleType())
+        text = F.coalesce(exact.cast("string"), _digits(mixed), as_double)
+        kind = F.when(exact.isNotNull(), _whole_type(exact)).when(mixed.isNotNull(), "decimal")
+        number = F.coalesce(exact.cast("double"), mixed.cast("double"), rounded)
+        term = values.value_term(kind.otherwise("double"), text)
+        return _typed(F.nanvl(number, F.lit(None)), exact, text, term)
+
+    return let(sums, total)

@@ -295,7 +295,7 @@ WRITES = {
         [
             ["V", "ann", "lib"],
             ["add_edge", "is", {"properties": {"weight": 1.0}}],
-            ["set_property", "years", {"steps": [["values", "age"]]}],
+            ["set_property", "years", {"steps": [["out_v"], ["values", "age"]]}],
         ],
         {"is": 2, "weight": 2, "years": 1},
     ),
