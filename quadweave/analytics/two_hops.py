@@ -1,8 +1,9 @@
 """Measures of what lies two edges from each vertex."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.analytics.neighbourhoods import link_counts, without_loops
@@ -15,6 +16,8 @@ from quadweave.vocabulary import Role
 
 HUB_DEGREE = 1000
 
+_BITMAPS_PER_TASK = 50_000
+
 
 def two_hops(first: DataFrame, second: DataFrame) -> DataFrame:
     """(src, via, dst) for each link of `first` that one of `second` continues; both written."""
@@ -23,13 +26,31 @@ def two_hops(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
+def _described_hubs(name: str) -> list[Column]:
+    """Aggregates of some hubs `via` with their `count`: a digest of their set, and the `widest`."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "via")) for seed in (1, 2)]
+    widest = F.max(F.struct(F.col("count").alias("degree"), "via"))
+    return [F.concat_ws(" ", *digests).alias(name), widest.alias("widest")]
+
+
+def _heads_of_queues(queued: DataFrame, readers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Join each reader with the first `depth` rows of its `queue`, and never with the others."""
+    placed = with_place(queued, ["queue", *order])
+    queues = placed.groupBy("queue").agg(F.min("place").alias("start"), F.count("*").alias("size"))
+    depths = join(readers, queues, "queue").withColumn("depth", F.least("depth", "size"))
+    kept = [name for name in readers.columns if name not in ("queue", "depth")]
+    wanted = numbered_copies(depths, "depth", "step").selectExpr(*kept, "start + step - 1 AS place")
+    return join(wanted, placed, "place").drop("place", "queue")
+
+
 class TwoHopPairs:
     """The pairs that a link of `first` and then one of `second` join, both written tables.
 
     A hub that many link to and that links to many would give the product of both. So `listed` only
     has the pairs through other vertices. Starts that link to the same hubs form a *circle*, and
-    what lies behind its hubs is worked out once per circle. Its widest hub is not even listed for
-    that, but counted or looked up. Results are exact, whatever `hub_degree` is.
+    targets that the same hubs link to form an *audience*. What lies behind hubs is worked out per
+    circle and audience, or from bitmaps if only its size matters. A circle's widest hub is not even
+    listed for that, but counted or looked up. Results are exact, whatever `hub_degree` is.
     """
 
     def __init__(self, first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE):
@@ -39,38 +60,94 @@ class TwoHopPairs:
         if not wide.isEmpty():
             wide = materialize(wide)
             self._gather_circles(join(first.selectExpr("src", "dst AS via"), wide, "via"))
+            behind = join(self._second, wide, "via").groupBy(self._second.drop("via").columns)
+            self._targets = materialize(behind.agg(*_described_hubs("audience")))
             first = materialize(anti_join(first, wide.withColumnRenamed("via", "dst"), "dst"))
         self.listed = two_hops(first.select("src", "dst"), second.select("src", "dst"))
 
     def _gather_circles(self, to_hubs: DataFrame) -> None:
-        """Find each start's circle and widest hub, and what the circle's other hubs link to."""
-        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "via")) for seed in (1, 2)]
-        widest = F.max(F.struct(F.col("count").alias("degree"), "via")).alias("widest")
-        starts = to_hubs.groupBy("src").agg(F.concat_ws(" ", *digests).alias("circle"), widest)
+        """Find each start's circle and widest hub, and each circle's other hubs."""
+        starts = to_hubs.groupBy("src").agg(*_described_hubs("circle"))
         self._starts = materialize(starts.select("src", "circle", "widest.*"))
         members = join(to_hubs.selectExpr("src", "via AS hub"), self._starts, "src")
         others = members.where("hub <> via").selectExpr("circle", "via AS widest", "hub AS via")
-        reached = fan_out_join(materialize(others.distinct()), self._second, "via").drop("via")
+        self._other_hubs = materialize(others.distinct())
+
+    def _links_of_hubs(self, targets: DataFrame) -> DataFrame:
+        hubs = self._other_hubs.select("via").union(self._starts.select("via"))
+        return join(semi_join(self._second.select("via", "dst"), hubs, "via"), targets, "dst")
+
+    @cached_property
+    def _beside(self) -> DataFrame:
+        """Each audience that a circle's other hubs link to, with its `size` and its `via_hub`."""
+        links = self._links_of_hubs(self._targets.select("dst", "audience"))
+        audiences = materialize(links.groupBy("via", "audience").agg(F.count("*").alias("size")))
+        reached = fan_out_join(self._other_hubs, audiences, "via").drop("via")
         counted = reached.groupBy(reached.columns).count().withColumnRenamed("widest", "via")
-        marked = mark_join(counted, self._second, ["via", "dst"], "is_behind_widest")
+        marked = mark_join(counted, audiences, ["via", "audience"], "is_behind_widest")
         via_hub = F.expr("count + int(is_behind_widest)")
-        self._beside = materialize(marked.withColumn("via_hub", via_hub).drop("via", "count"))
+        return materialize(marked.withColumn("via_hub", via_hub).drop("via", "count"))
+
+    @cached_property
+    def _bitmaps(self) -> tuple[DataFrame, DataFrame]:
+        """The `bucket` and `bit` of each target, and per circle and bucket the `bits` of its hubs.
+
+        Targets are numbered hub by hub, so those of one hub fill few buckets. A circle has only
+        the buckets of its other hubs, each with the targets that it has `gained` over its widest.
+        """
+        placed = with_place(self._targets, ["widest", "audience", "dst"])
+        address = F.bitmap_bucket_number("place"), F.bitmap_bit_position("place").cast("int")
+        numbered = materialize(placed.select("dst", *address).toDF("dst", "bucket", "bit"))
+        per_hub = self._links_of_hubs(numbered).groupBy("via", "bucket")
+        per_hub = materialize(per_hub.agg(F.bitmap_construct_agg("bit").alias("bits")))
+        offered = fan_out_join(self._other_hubs, per_hub, "via", _BITMAPS_PER_TASK)
+        of_widest = per_hub.toDF("widest", "bucket", "own")
+        offered = join(offered, of_widest, ["widest", "bucket"], "left")
+        both = offered.withColumn("bits", F.explode(F.array("bits", "own")))
+        united = both.groupBy("circle", "bucket").agg(
+            F.bitmap_or_agg("bits").alias("bits"), F.max(F.bitmap_count("own")).alias("known")
+        )
+        gained = F.bitmap_count("bits") - F.zeroifnull("known")
+        return numbered, materialize(united.withColumn("gained", gained).drop("known"))
+
+    def _with_widest(self, pairs: DataFrame) -> DataFrame:
+        placed = join(pairs, self._starts, "src", "left")
+        return mark_join(placed, self._second, ["via", "dst"], "is_behind_widest")
 
     def mark(self, pairs: DataFrame) -> DataFrame:
         """Add `via_hub`: the number of hubs of `src` that link to `dst`."""
         if self._starts is None:
             return pairs.selectExpr("*", "0L AS via_hub")
-        placed = join(pairs, self._starts, "src", "left")
-        beside = self._beside.select("circle", "dst", "via_hub")
-        placed = join(placed, beside, ["circle", "dst"], "left")
-        marked = mark_join(placed, self._second, ["via", "dst"], "is_behind_widest")
+        audiences = self._targets.select("dst", "audience")
+        placed = join(self._with_widest(pairs), audiences, "dst", "left")
+        beside = self._beside.select("circle", "audience", "via_hub")
+        marked = join(placed, beside, ["circle", "audience"], "left")
         return marked.selectExpr(*pairs.columns, "nvl(via_hub, int(is_behind_widest)) AS via_hub")
 
+    def mark_reached(self, pairs: DataFrame) -> DataFrame:
+        """Add `is_behind_hub`: whether any hub of `src` links to `dst`."""
+        if self._starts is None:
+            return pairs.withColumn("is_behind_hub", F.lit(False))
+        numbered, united = self._bitmaps
+        placed = join(self._with_widest(pairs), numbered, "dst", "left")
+        byte = "int(conv(hex(substr(bits, int(bit DIV 8) + 1, 1)), 16, 10))"
+        is_behind = f"is_behind_widest OR bit_get({byte}, bit % 8) <=> 1 AS is_behind_hub"
+        with_bits = join(placed, united, ["circle", "bucket"], "left")
+        return with_bits.selectExpr(*pairs.columns, is_behind)
+
+    def reach_behind_hubs(self) -> DataFrame:
+        """(src, targets): how many different targets the hubs of `src` link to."""
+        if self._starts is None:
+            return self.listed.limit(0).selectExpr("src", "0L AS targets")
+        gains = self._bitmaps[1].groupBy("circle").agg(F.sum("gained").alias("gained"))
+        with_gains = join(self._starts, gains, "circle", "left")
+        return with_gains.selectExpr("src", "degree + zeroifnull(gained) AS targets")
+
     def behind_hubs(self) -> DataFrame:
         """(src, via_hub, targets), whose sums say how many targets have each `via_hub` above 0."""
         if self._starts is None:
             return self.listed.limit(0).selectExpr("src", "0L AS via_hub", "0L AS targets")
-        moves = "stack(2, via_hub, 1, 1L, -int(is_behind_widest)) AS (via_hub, targets)"
+        moves = "stack(2, via_hub, size, 1L, -size * int(is_behind_widest)) AS (via_hub, targets)"
         per_circle = self._beside.selectExpr("circle", moves).groupBy("circle", "via_hub")
         beside = join(self._starts, per_circle.agg(F.sum("targets").alias("targets")), "circle")
         widest = self._starts.selectExpr("src", "1L AS via_hub", "degree AS targets")
@@ -83,27 +160,26 @@ class TwoHopPairs:
         """
         if self._starts is None:
             return self.listed.limit(0)
+        depth = (count + F.zeroifnull("count")).alias("depth")
+        starts = self._starts.join(spare.groupBy("src").count(), "src", "left")
+        starts = materialize(starts.select("src", "circle", "via", depth))
+        depths = starts.groupBy("circle").agg(F.max("depth").alias("depth"))
+        deepest = join(self._beside, depths, "circle")
         queue = F.concat_ws(" ", "circle", "via_hub")
+        offered = _heads_of_queues(
+            self._targets.drop("widest").withColumnRenamed("audience", "queue"),
+            deepest.select(queue.alias("level"), F.col("audience").alias("queue"), "depth"),
+            order,
+        )
         own_queue = F.concat(F.lit("behind "), "via")
         queued = union_all(
-            semi_join(self._second, self._starts, "via").withColumn("queue", own_queue),
-            self._beside.withColumn("queue", queue),
+            semi_join(self._second, starts, "via").withColumn("queue", own_queue).drop("via"),
+            offered.withColumnRenamed("level", "queue"),
         )
-        placed = with_place(queued, ["queue", *order])
-        queues = placed.groupBy("queue").agg(F.min("place"), F.count("*"))
         levels = self._beside.select("circle", "via_hub").distinct()
-        readers = self._starts.select("src", own_queue.alias("queue")).union(
-            join(self._starts, levels, "circle").select("src", queue)
-        )
-        depths = (
-            join(readers, queues.toDF("queue", "start", "size"), "queue")
-            .join(spare.groupBy("src").count(), "src", "left")
-            .withColumn("depth", F.expr(f"least(size, {count} + coalesce(count, 0))"))
-        )
-        wanted = numbered_copies(depths, "depth", "step").selectExpr(
-            "src", "start + step - 1 AS place"
-        )
-        return join(wanted, placed, "place").select("src", "dst")
+        readers = starts.select("src", own_queue.alias("queue"), "depth")
+        readers = readers.union(join(starts, levels, "circle").select("src", queue, "depth"))
+        return _heads_of_queues(materialize(queued), readers, order).select("src", "dst")
 
 
 def two_hop_reach(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -124,10 +200,10 @@ def two_hop_reach(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
 
     def count_unless(is_excluded: str) -> str:
         """All that is behind hubs, less what is excluded there, plus what is only listed."""
-        change = f"if({is_excluded}, -int(via_hub > 0), int(is_listed AND via_hub = 0))"
+        change = f"if({is_excluded}, -int(is_behind_hub), int(is_listed AND NOT is_behind_hub))"
         return f"coalesce(sum(targets), 0) + sum({change})"
 
-    by_start = union_all(pairs.mark(described), pairs.behind_hubs()).groupBy("src")
+    by_start = union_all(pairs.mark_reached(described), pairs.reach_behind_hubs()).groupBy("src")
     return by_start.agg(
         F.sum("walks").alias("walks"),
         F.expr(count_unless("src = dst")).alias("reached"),

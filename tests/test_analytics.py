@@ -10,7 +10,8 @@ from quadweave import TableGraph
 from quadweave.analytics import communities, learning, paths, reachability, similarity, two_hops
 from quadweave.analytics.neighbourhoods import undirected
 from quadweave.analytics.page_rank import page_rank
-from quadweave.plans.scratch import LoopState
+from quadweave.plans.scratch import LoopState, materialize
+from quadweave.traversal.patterns import match_pattern
 from tests.support import brute_force
 from tests.support.rows import bag, frame, links_frame, vertices_frame
 
@@ -111,14 +112,14 @@ def test_patterns(spark, pattern):
         [*b.values()] for b in bindings if all((b[s], p, b[t]) in edges for s, p, t in conditions)
     ]
     graph = graph_of(spark, frame(spark, edges, "src string, edge_label string, dst string"))
-    assert expected and bag(paths.match_pattern(graph, conditions)) == bag(expected)
+    assert expected and bag(match_pattern(graph, conditions)) == bag(expected)
 
 
 def test_a_pattern_closes_around_a_hub_without_expanding_it(spark):
     spokes = spark.range(100_000).selectExpr("string(id) AS src", "'hub' AS dst")
     links = spokes.union(spokes.select("dst", "src")).union(links_frame(spark, [("1", "2")]))
     graph = graph_of(spark, links.selectExpr("*", "'x' AS edge_label"))
-    triangles = paths.match_pattern(graph, ["axb", "bxc", "cxa"])
+    triangles = match_pattern(graph, ["axb", "bxc", "cxa"])
     assert bag(triangles) == bag([("1", "2", "hub"), ("2", "hub", "1"), ("hub", "1", "2")])
 
 
@@ -163,6 +164,24 @@ def test_three_shared_hubs_are_not_listed_either(spark):
     assert bag(advice) == bag([("v000000", 3, 60_000), ("hub1", 60_000, 3)])
 
 
+def test_many_different_circles_list_no_row_per_target(spark, monkeypatch):
+    generator, written = random.Random(8), []
+    targets = [f"t{n}" for n in range(80_000)]
+    behind = {f"hub{n}": set(generator.sample(targets, 1100)) for n in range(60)}
+    follows = {f"s{n}": generator.sample(sorted(behind), 3) for n in range(600)}
+    links = [(a, b) for table in (behind, follows) for a, others in table.items() for b in others]
+
+    def counting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(two_hops, "materialize", counting)
+    reach = two_hops.two_hop_reach(links_frame(spark, links)).where("src LIKE 's%'")
+    united = {start: set().union(*map(behind.get, hubs)) for start, hubs in follows.items()}
+    assert bag(reach.select("src", "reached")) == bag((s, len(ends)) for s, ends in united.items())
+    assert max(table.count() for table in written) == len(links)
+
+
 def test_link_scores_do_not_depend_on_what_counts_as_a_hub(spark):
     links = links_frame(spark, random_links(60, 330))
     vertices = vertices_frame(spark, [f"v{n}" for n in range(55)])
