@@ -14,7 +14,8 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.functions import syntax
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TableGraph
-from quadweave.jobs import edit, export, load, write_log
+from quadweave.jobs import edit, export, load, refresh, write_log
+from quadweave.jobs.reification import Reification, reify_edges
 from quadweave.operators.promotion import Promotion
 from quadweave.operators.wide import WideColumn
 from quadweave.plans.scratch import scratch_scope
@@ -72,6 +73,7 @@ _OPTIONS = {
     "vertex_label": _required("label of the vertices"),
     "edge_label": _required("label of the edges to follow"),
     "new_label": _required("label of the edges to add"),
+    "plan": _required("JSON with the labels and keys of a `Reification`", type=_json),
     "versions": _required("the old and the new version", type=int, nargs=2),
     "chain": _required("JSON list of traversal steps", type=_json),
     "per_label": {"help": "meet a vertex once under each of its labels", "action": "store_true"},
@@ -99,6 +101,10 @@ class _Run:
         read = self.store.union_graph if self.options.union else self.store.graph
         return read(self.options.graph)
 
+    @property
+    def layouts(self) -> StoreConfig:
+        return StoreConfig(tuple(map(GraphConfig.from_dict, self.options.layouts or ())))
+
     def table(self, name: str) -> DataFrame:
         return read_as_table(self.spark, self.options.input, name)
 
@@ -175,8 +181,13 @@ def project(run, given):
 @_command("store layouts output")
 def project_all(run, given):
     """Publish all graphs as six property-graph tables with the graph on each row."""
-    layouts = StoreConfig(tuple(map(GraphConfig.from_dict, given.layouts or ())))
-    return export.export_element_tables(run.store.graphs(layouts), given.output)
+    return refresh.publish_tables(run.store, run.layouts, given.output)
+
+
+@_command("store versions layouts output")
+def refresh_tables(run, given):
+    """Bring the tables that project-all has published from one version of the store to another."""
+    return refresh.refresh_tables(given.output, *map(run.store.at, given.versions), run.layouts)
 
 
 @_command("input store seed graph output")
@@ -269,6 +280,19 @@ def promote(run, given):
     return edit.promote_values(run.store, given.graph, plan).store.snapshot
 
 
+@_command("store seed graph plan")
+def reify(run, given):
+    """Turn the edges with a label into vertices that take over their properties."""
+    return reify_edges(run.store, given.graph, Reification(**given.plan)).store.snapshot
+
+
+@_command("input vertex_label key output")
+def merge_duplicates(run, given):
+    """Merge the vertices of a folder of graph tables that share a value of a key."""
+    graph = TableGraph.read(run.spark, given.input)
+    return export.merge_duplicates(graph, given.vertex_label, given.key, given.output)[0]
+
+
 @_command("store seed graph")
 def infer(run, given):
     """Insert the triples that follow from the class and property hierarchies."""

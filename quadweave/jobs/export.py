@@ -1,7 +1,8 @@
 """Publishing a store or a graph in other forms. A rerun replaces the output."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.tabular import TABLE_NAMES, TableGraph
 from quadweave.jobs.published import Published
-from quadweave.operators import conversions, scans
+from quadweave.operators import conversions, duplicates, scans
 from quadweave.operators.wide import WideColumn, wide_vertices
 from quadweave.plans.frames import tally
+from quadweave.plans.joins import join
 from quadweave.plans.scratch import materialize
 from quadweave.sources.adjacency import format_adjacency
 from quadweave.sources.nquads import format_statements
@@ -25,7 +27,9 @@ from quadweave.store import QuadStore
 from quadweave.vocabulary import Role
 
 
-def export_element_tables(graph: StoredGraph, location: str) -> Snapshot:
+def export_element_tables(
+    graph: StoredGraph, location: str, notes: Mapping[str, Any] | None = None
+) -> Snapshot:
     """Publish a stored graph, or a family of them, as its six `element_tables`.
 
     Annotations look their owners up in the written tables, so no element is computed twice.
@@ -33,7 +37,7 @@ def export_element_tables(graph: StoredGraph, location: str) -> Snapshot:
     tables = scans.unchecked_tables(for_full_read(graph))
     owners = {name: rows for name, rows in tables.items() if name not in scans.ANNOTATION_TABLES}
     staged = fresh_output(graph.triples.sparkSession, location).stage(owners)
-    return staged.publish(scans.checked_annotations(tables | staged.all_tables()))
+    return staged.publish(scans.checked_annotations(tables | staged.all_tables()), notes=notes)
 
 
 def _export_lines(lines: DataFrame, location: str) -> Snapshot:
@@ -71,6 +75,34 @@ def export_table_graph(graph: TableGraph, location: str) -> TableGraph:
     return TableGraph(*map(output.table, TABLE_NAMES))
 
 
+def merge_duplicates(
+    graph: TableGraph, label: str, key: str, location: str
+) -> tuple[Snapshot, DataFrame]:
+    """Publish the three tables of a graph with its duplicates merged, and the table `survivors`.
+
+    That has the vertex that each `vertex_id` is `merged_into`. The report adds how many vertices
+    became that one, and how many labels, properties and edges it has in the written tables.
+    """
+    found = duplicates.find_duplicates(graph, label, key)
+    merged = duplicates.merged_graph(graph, found)
+    ids = graph.vertices.selectExpr("vertex AS vertex_id", "vertex AS merged_into")
+    tables = dict(zip(TABLE_NAMES, (merged.vertex_rows, merged.edge_rows, merged.property_rows)))
+    tables["survivors"] = duplicates.with_survivors(ids, found, "merged_into")
+    output = publish_output(location, tables)
+
+    written, survivors = TableGraph(*map(output.table, TABLE_NAMES)), output.table("survivors")
+    counted = {
+        "members": survivors.selectExpr("merged_into AS vertex"),
+        "labels": written.labels,
+        "properties": written.vertex_properties,
+        "meta_properties": written.meta_properties.select("property.vertex"),
+        "out_edges": written.edge_rows.selectExpr("src AS vertex"),
+        "in_edges": written.edge_rows.selectExpr("dst AS vertex"),
+    }
+    counts = tally(["vertex"], counted).withColumnRenamed("vertex", "merged_into")
+    return output, join(survivors, counts, "merged_into").select(*ids.columns, *counted)
+
+
 def convert_to_simple(graph: StoredGraph, name: str | None, location: str) -> Published:
     """Publish a multi-edge graph in simple mode, as the graph `name` of a store of its own.
 

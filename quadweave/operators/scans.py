@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.functions import values
+from quadweave.functions import terms, values
 from quadweave.graphs import encoding
 from quadweave.graphs.base import PropertyGraph, incidences
 from quadweave.graphs.extracts import for_full_read
@@ -61,7 +61,7 @@ def scan_edges(graph: PropertyGraph) -> DataFrame:
 
 
 def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:
-    """The six tables of a graph. Resources stand beside ids, as different ones can share an id."""
+    """The six tables of a graph. Terms stand beside ids and names, which several can share."""
     tables = unchecked_tables(graph)
     return tables | checked_annotations(tables)
 
@@ -87,19 +87,23 @@ def unchecked_tables(graph: StoredGraph) -> dict[str, DataFrame]:
         rows = rows.select(*graph.scope, *columns.values()).toDF(*graph.scope, *columns)
         return named_by_graph(rows) if graph.scope else rows
 
+    def named(role: Role, stored: str, shown: str) -> dict[str, Column]:
+        term = F.col(stored) if role is Role.VERTEX else terms.iri(stored)
+        return {shown: naming.decode(role, stored), "name_term": term}
+
     def keyed(role: Role) -> dict[str, Column | str]:
-        return {"prop_key": naming.decode(role, "key"), "value": "value"}
+        return {**named(role, "key", "prop_key"), "value": "value"}
 
     def annotations(role: Role, owner_id: str) -> DataFrame:
         return table(graph.keyed_values(role, owner_id), **{owner_id: owner_id}, **keyed(role))
 
     owner = {"resource": "vertex", "vertex_id": naming.decode_vertex("vertex")}
     return {
-        "vertices": table(graph.labels, **owner, label=naming.decode(Role.VERTEX, "label")),
+        "vertices": table(graph.labels, **owner, **named(Role.VERTEX, "label", "label")),
         "edges": table(
             graph.edges,
             edge_id="edge",
-            label=naming.decode(Role.EDGE, "label"),
+            **named(Role.EDGE, "label", "label"),
             src="src",
             src_id=naming.decode_vertex("src"),
             dst="dst",
@@ -114,7 +118,7 @@ def unchecked_tables(graph: StoredGraph) -> dict[str, DataFrame]:
         ),
         "edge_properties": annotations(Role.EDGE_PROPERTY, "edge_id"),
         "meta_properties": annotations(Role.META_PROPERTY, "property_id"),
-        "variables": table(graph.variables, **keyed(Role.VARIABLE)),
+        "variables": table(graph.variables, holder="holder", **keyed(Role.VARIABLE)),
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadweave.queries import (
     algorithms,
+    compositions,
     equipment,
     loading,
     projections,
@@ -23,6 +24,7 @@ _MODULES = (
     reading,
     writing,
     traversals,
+    compositions,
     equipment,
     upkeep,
     algorithms,

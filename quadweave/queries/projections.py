@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadweave.config import GraphConfig, Namespaces
 from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import StoredGraph
-from quadweave.jobs import edit, export
+from quadweave.jobs import edit, export, refresh
 from quadweave.operators import scans
 from quadweave.operators.wide import WideColumn
 from quadweave.plans.frames import tally, union_all
@@ -13,6 +13,7 @@ from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import (
     CATALOG,
     GRAPHS,
+    LAYOUTS,
     all_graphs,
     all_quads,
     as_term_texts,
@@ -21,7 +22,8 @@ from quadweave.queries.deployment import (
 )
 from quadweave.sources.adjacency import count_adjacency
 from quadweave.sources.quads import named_by_graph
-from quadweave.sources.tables import read_table
+from quadweave.sources.tables import read_table, table_path
+from quadweave.store import QuadStore
 
 EQUIPMENT_LABELS = ("device", "site", "account")
 EQUIPMENT_COLUMNS = (
@@ -76,6 +78,15 @@ def project_all_graphs(spark: SparkSession, folder: str) -> DataFrame:
     return tally(["g"], counted | {name: tables[name] for name in others})
 
 
+def refresh_graph_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the published tables of all graphs up to a later dump, and list what came and went."""
+    empty = QuadStore.open_or_empty(spark, new_location(spark, "store"))
+    earlier, location = empty.adopt(table_path(folder, "quads")), new_location(spark, "tables")
+    refresh.publish_tables(earlier, LAYOUTS, location)
+    later = earlier.adopt(table_path(folder, "quads_later"))
+    return refresh.refresh_tables(location, earlier, later, LAYOUTS).table(refresh.CHANGES)
+
+
 def project_union_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The vertices that all graphs form together, with counts of their elements."""
     graph = StoredGraph(all_quads(spark, folder).drop("g"))

@@ -132,6 +132,12 @@ def upsert_vertices_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return edit.upsert_vertices(working_store(spark, folder), MAIN, source).report
 
 
+def merge_duplicate_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the packages that share a name, and size up the vertex that each vertex became."""
+    graph = TableGraph.read(spark, folder)
+    return export.merge_duplicates(graph, "package", "name", new_location(spark, "graph"))[1]
+
+
 def purge_orphan_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Clear what removals and broken writes have left in the main graph, and list it."""
     return as_term_texts(edit.purge_orphans(working_store(spark, folder), MAIN).report)

@@ -365,3 +365,76 @@ def audit_sample(rows, folder):
     assert bag(rows) <= bag((name(site), name(one)) for site in hosted for one in hosted[site])
     draws = Counter(name(site) for site in hosted for _ in range(min(len(hosted[site]), 2)))
     assert Counter(row.site_id for row in rows) == draws
+
+
+def refresh_graph_tables(rows, folder):
+    def elements(table):
+        graphs = _grouped(records(folder, table), "g")
+        configs = {g: CATALOG if g == CATALOG.graph else MAIN for g in graphs}
+        models = {g: ModelGraph(model.triples_of(graphs[g], g), configs[g]) for g in graphs}
+        return {(g, *element) for g in graphs for element in models[g].elements()}
+
+    old, new = elements("quads"), elements("quads_later")
+    assert bag(rows) == bag((e[0], "insert" if e in new else "delete", *e[1:]) for e in old ^ new)
+
+
+def reify_author_edges(rows, folder):
+    graph = _stored(folder, CATALOG)
+    edges = [t for t in graph.triples if t[1] == LIB + "author" and graph.targets(*t)]
+    credits, expected = Counter(work for work, _, _ in edges), []
+    for work, label, author in edges:
+        old_id = quoted(work, label, author)
+        moved = [(f"<{p}>", o, old_id) for _, p, o in graph.about(old_id, "edgeProperty")]
+        expected += [(work, author, *cells, credits[work]) for cells in moved or [(None,) * 3]]
+    assert bag((*row[:2], *row[3:]) for row in rows) == bag(expected)
+    minted = {row.credit: (row.work, row.author) for row in rows}
+    assert len(minted) == len({row[:3] for row in rows}) == len(edges)
+    assert all(model.UUID.fullmatch(credit.removeprefix("<urn:uuid:")[:-1]) for credit in minted)
+
+
+def store_collection_values(rows, folder):
+    def as_record(item):
+        return (None, *map((item or {}).get, ("prop_key", "value_type", "value_text")))
+
+    found = {}
+    for row in records(folder, "embeddings"):
+        if row["embedding"] is not None:
+            found["embedding", row["vec_id"]] = [(x, None, None, None) for x in row["embedding"]]
+    for row in records(folder, "lookups"):
+        if (keys := row["prop_keys"]) is not None:
+            found["prop_keys", row["request_id"]] = [(None, None, None, key) for key in keys]
+    for row in records(folder, "mutations"):
+        if row["attached"] is not None:
+            found["attached", row["seq"]] = listed = list(map(as_record, row["attached"]))
+            last = {key: text for _, key, _, text in listed if key is not None}
+            found["attached_map", row["seq"]] = [(None, k, None, last[k]) for k in sorted(last)]
+    expected = [
+        (*key, position, len(items), *cells)
+        for key, items in found.items()
+        for position, cells in [*enumerate(items, 1)] or [(0, (None,) * 4)]
+    ]
+    # Compared as text, which has every digit and the sign of a zero.
+    assert Counter(repr(tuple(row)) for row in rows) == Counter(map(repr, expected))
+
+
+def serve_selective_reads(rows, folder):
+    def found(graph, request):
+        vertex, names = graph.vertex(request["element_id"]), request["prop_keys"]
+        keys = {model.encode(n, graph.names.vertex_property) for n in names or () if n is not None}
+        own = (triple for triple in graph.about(vertex) if not names or triple[1] in keys)
+        return len(graph.labels(vertex)), sum(len(graph.values(*triple)) for triple in own)
+
+    graphs = _grouped(records(folder, "quads"), "g")
+    sizes = {g: len(model.triples_of(quads, g)) for g, quads in graphs.items()}
+    tenant = min((g for g in sizes if "/tenant/" in str(g)), key=lambda g: (-sizes[g], g))
+    expected = {("everything", None): sum(sizes.values()), ("whole graph", tenant): sizes[tenant]}
+    for config in (MAIN, CATALOG):
+        graph, of_graph = _stored(folder, config), _grouped(records(folder, "lookups"), "g")
+        ids = _grouped(_grouped(of_graph[config.graph], "element_kind")["vertex"], "element_id")
+        by_demand = sorted(ids, key=lambda name: (-len(ids[name]), name is not None, name))
+        for name, batch in {"all requested ids": by_demand, "popular ids": by_demand[:20]}.items():
+            counts = [found(graph, each) for n in batch if n is not None for each in ids[n]]
+            expected[f"labels of {name}", config.graph] = sum(labels for labels, _ in counts)
+            expected[f"properties of {name}", config.graph] = sum(values for _, values in counts)
+    assert {(row.read, row.g): row.rows for row in rows} == expected
+    assert all(row.share_scanned < 0.5 for row in rows if row.read == "whole graph")

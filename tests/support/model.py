@@ -163,6 +163,21 @@ class ModelGraph:
         types = ((s, objects.get("rdf:type", ())) for s, objects in self._objects.items())
         return [s for s, classes in types if "<graph:Variables>" in classes]
 
+    def elements(self):
+        """(kind, element, name, value) in term texts, for all that a reader sees."""
+        found, owners, holders = set(), {"edge": set(), "meta": set()}, self.holders()
+        for s, p, o in self.triples:
+            first, name = quoted(s, p, o), f"<{p}>"
+            found |= {("vertex", s, label, None) for label in self.labels(s)}
+            found |= {("edge", first, name, end) for end in self.targets(s, p, o)}
+            found |= {("vertex_property", first, name, value) for value in self.values(s, p, o)}
+            owners["edge"] |= {first for _ in self.targets(s, p, o)}
+            owners["meta"] |= {first for _ in self.values(s, p, o)}
+        kinds = [(f"{kind}_property", f"{kind}Property", ids) for kind, ids in owners.items()]
+        for kind, role, ids in [*kinds, ("variable", "variable", holders)]:
+            found |= {(kind, s, f"<{p}>", o) for one in ids for s, p, o in self.about(one, role)}
+        return found
+
     def vertex(self, vertex_id):
         if self.names.vertex_id and UUID.fullmatch(vertex_id):
             return f"<urn:uuid:{vertex_id}>"

@@ -1,5 +1,6 @@
 """Every command of the command line, from its arguments to what it publishes."""
 
+import dataclasses
 import functools
 import json
 import shutil
@@ -7,6 +8,7 @@ import shutil
 import pytest
 
 from quadweave import QuadStore, Snapshot, cli
+from quadweave.jobs.reification import Reification
 from quadweave.queries.deployment import CATALOG, LIB, MAIN, STAGING
 from tests.support.rows import in_background, selected
 
@@ -42,6 +44,15 @@ COMMANDS = {
         "{seeded} {main} --vertex-label device --key model --edge-label hosted_at --new-label has",
         "changes",
     ),
+    "reify": ("{seeded} {main} --plan {plan}", "changes"),
+    "merge-duplicates": (
+        "--input {tables} --vertex-label package --key name --output {out}",
+        "survivors",
+    ),
+    "refresh-tables": (
+        "--store {folder}/two-dumps --versions 2 1 --output {out}",
+        "element_changes",
+    ),
     "infer": ("{seeded} --graph {catalog}", "changes"),
     "adopt": ("--input {tables}/quads_later.parquet --store {out}", "quads"),
     "diff": ("--store {folder}/two-dumps --versions 2 1 --output {out}", "changes"),
@@ -89,7 +100,10 @@ def published(request, spark, odd_dir, tmp_path_factory):
             mapping=compact_json({"vertices": {"embeddings": "vec_id"}}),
             columns=compact_json([{"name": "cores", "reading": "int"}]),
             chain=compact_json([["V"], ["out"], ["label"], ["group_count"]]),
+            plan=compact_json(dataclasses.asdict(Reification("owns", *"abcde"))),
         )
+        if command == "refresh-tables":
+            cli.main(["project-all", "--store", f"{folder}/two-dumps", "--output", out], spark)
         cli.main([command, *arguments.split()], spark)
         return Snapshot.latest(spark, out)
 

@@ -4,14 +4,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from quadweave import GraphConfig, Namespaces, QuadStore, StoreConfig
-from quadweave.jobs import edit, write_log
+from quadweave import GraphConfig, Namespaces, QuadStore, StoreConfig, TableGraph
+from quadweave.jobs import edit, export, refresh, write_log
+from quadweave.operators import scans
 from quadweave.operators.promotion import Promotion
 from quadweave.queries.catalogue import QUERIES
 from quadweave.queries.deployment import MAIN
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping, relational_graph
+from quadweave.writes.changes import deleting, inserting
 from tests.support.model import ModelGraph
-from tests.support.rows import arrow_table, bag, frame, in_background, selected, store_of
+from tests.support.rows import (
+    arrow_table,
+    bag,
+    frame,
+    in_background,
+    selected,
+    store_of,
+    triples_frame,
+)
 from tests.support.scenarios import call, pair
 
 NATIVE = GraphConfig("g", multi_edge=False, namespaces=Namespaces.whole_iris())
@@ -31,6 +41,54 @@ def committed(spark, *calls):
     return frame(spark, [*calls, call(99, "commit", "g")], "mutations")
 
 
+def test_refreshed_tables_equal_a_new_projection_and_a_rerun_does_nothing(spark, tmp_path):
+    role = ("<role>", "rdfs:subPropertyOf", "<graph:edgeProperty>")
+    unchanged = [role, ("<<<w1> <by> <b>>>", "role", '"editor"'), ("<a>", "name", '"Ann"')]
+    earlier = store_of(spark, tmp_path / "store", LIBRARY + unchanged, "g")
+    went = triples_frame(spark, [("<b>", "rdf:type", "<Thing>")])
+    came = triples_frame(spark, [("<name>", "rdfs:subPropertyOf", "<graph:vertexProperty>")])
+    later = earlier.apply((deleting(went) + inserting(came)).in_graph("g"))
+
+    layouts, location = StoreConfig((NATIVE,)), str(tmp_path / "tables")
+    refresh.publish_tables(earlier, layouts, location)
+    tables = refresh.refresh_tables(location, earlier, later, layouts)
+    assert bag(tables.table(refresh.CHANGES).drop("g")) == bag(
+        [
+            ("delete", "vertex", "<b>", "<Thing>", None),
+            ("delete", "edge", "<<<w1> <by> <b>>>", "<by>", "<b>"),
+            ("delete", "edge", "<<<w2> <by> <b>>>", "<by>", "<b>"),
+            ("delete", "edge_property", "<<<w1> <by> <b>>>", "<role>", '"editor"'),
+            ("insert", "vertex_property", '<<<a> <name> "Ann">>', "<name>", '"Ann"'),
+        ]
+    )
+    for name, rows in scans.element_tables(later.graphs(layouts)).items():
+        assert bag(tables.table(name)) == bag(rows)
+    assert refresh.refresh_tables(location, earlier, later, layouts).version == tables.version == 2
+    with pytest.raises(ValueError, match="does not show"):
+        refresh.refresh_tables(location, earlier, earlier, layouts)
+
+
+def test_chains_of_equal_names_merge_into_their_smallest_vertex(spark, tmp_path):
+    vertices = [*((name, "lib") for name in "abcde"), ("c", "old"), ("x", "person")]
+    names = [("a", "Zip"), ("b", "zIP"), ("b", "tar"), ("c", "tar"), ("d", "É"), ("e", "é")]
+    properties = [
+        (number, owner, "name", None, text, False, [pair("source", owner)])
+        for number, (owner, text) in enumerate([*names, ("x", "tar")])
+    ]
+    graph = TableGraph(
+        frame(spark, vertices, "graph_vertices"),
+        frame(spark, [(1, "b", "needs", "c"), *[(2, "x", "likes", "c")] * 2], "graph_edges"),
+        frame(spark, properties, "graph_properties"),
+    )
+    _, report = export.merge_duplicates(graph, "lib", "name", str(tmp_path))
+    assert bag(report) == bag(
+        [
+            *((name, "a", 3, 2, 3, 3, 1, 2) for name in "abc"),
+            *((name, name, 1, 1, 1, 1, int(name == "x"), 0) for name in "dex"),
+        ]
+    )
+
+
 def test_coauthor_edges_are_published_with_their_counts(spark, tmp_path):
     store = store_of(spark, tmp_path, LIBRARY, "g")
     after = edit.link_co_occurring(store, NATIVE, "by", "with", "works").store
@@ -148,7 +206,7 @@ EXPECTED = {
     "strongest_devices": [("north", 82.0, 82 / 150), ("south", None, None)],
     "weigh_account_sites": [("acme", "north", 2)],
     "peers_at_risk": [("d3", 1)],
-    "outermost_sites": [("north", "land")],
+    "outermost_sites": [("north", "land"), ("south", "south")],
     "slow_link_ends": [("d1", 1), ("d2", 3)],
     "relay_devices": [("d1", 2), ("d2", 2)],
     "site_directory": [("north", "site", "a,b", "r"), ("south", "site", None, None)],
@@ -156,7 +214,7 @@ EXPECTED = {
     "device_rotation": [
         ("north", "standby", "d5"),
         ("north", "standby", "d1"),
-        ("north", "replace", "d3"),
+        ("north", "replace", "d4"),
     ],
     "tier_large_devices": [("d2",), ("d4",)],
     "label_unhosted_devices": [("d6",)],
