@@ -11,7 +11,7 @@ from quadweave.functions.columns import holds, reusable
 from quadweave.graphs.base import Naming
 from quadweave.plans.joins import join, semi_join
 from quadweave.sources.tables import SCHEMAS
-from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
+from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, STORAGE_PREDICATES, VARIABLES_CLASS, Role
 
 # The moment of everything that was in the graph before the first call.
 BEFORE = -(2**62)
@@ -194,6 +194,15 @@ def encode_calls(calls: DataFrame, naming: Naming, *carried: str) -> DataFrame:
     return encoded.select("*", "call.*").drop("call")
 
 
+@reusable
+def uses_storage_names() -> Column:
+    """Whether an encoded call treats a triple that holds the graph together as an element."""
+    used = F.array_union(F.array("label", "key"), "attached.key")
+    reserved = F.lit([*STORAGE_PREDICATES, f"<{VARIABLES_CLASS}>"])
+    in_id = F.col("element").rlike(f" <({'|'.join(STORAGE_PREDICATES)})> ") & names_element()
+    return holds(F.arrays_overlap(used, reserved) | in_id)
+
+
 def declared_names(calls: DataFrame) -> DataFrame:
     """Encoded calls once per class or predicate in them: its `role`, and its `name` as a term."""
 
