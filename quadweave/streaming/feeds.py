@@ -1,17 +1,20 @@
 """Reading a folder as a stream, and handling each micro-batch exactly once.
 
-State that must outlive any watermark, such as every call ever seen, is kept in published tables
-and not in the executors. A batch publishes its state, its results and its own number in one step.
+A batch publishes its results and its own number in one step. State that a batch looks up by random
+keys lies in Spark's RocksDB state store, which is checkpointed beside the published tables.
 """
 
+import contextlib
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadweave.plans.scratch import new_location, scratch_scope
+from quadweave.plans.scratch import materialize, new_location, scratch_scope
 from quadweave.sources.snapshots import Snapshot
 from quadweave.sources.tables import SCHEMAS, read_as_table
 
@@ -20,6 +23,18 @@ BatchHandler = Callable[[DataFrame, Snapshot, Notes], None]
 
 FILES_PER_BATCH = 1000
 
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch uploads what it has changed, and not the files that this has led RocksDB to rewrite.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One database per join and partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+_starting = threading.Lock()
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -43,21 +58,48 @@ def backfill_feed(spark: SparkSession, path: str, table: str, batches: int) -> D
     return read_feed(spark, path, table, max(min(math.ceil(files / batches), most_per_batch), 1))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives. State holds 32 bytes for it."""
+    digest = F.unhex(F.sha2(F.to_json(F.array(*stream.columns)), 256))
+    return stream.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+
+
+@contextlib.contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """The settings for a query that starts in this block, where the session has none of its own."""
+    with _starting:
+        lacking = [key for key in _KEYED_STATE if spark.conf.get(key, None) is None]
+        for key in lacking:
+            spark.conf.set(key, _KEYED_STATE[key])
+        try:
+            yield
+        finally:
+            for key in lacking:
+                spark.conf.unset(key)
+
+
 def start_batches(
-    stream: DataFrame, location: str, handle: BatchHandler, interval: str | None = None
+    stream: DataFrame,
+    location: str,
+    handle: BatchHandler,
+    interval: str | None = None,
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Call `handle` with each batch, the latest snapshot of `location` and the notes to publish.
 
     Spark offers a batch again if the job stopped before it recorded it; one that was published is
     then skipped. Without an `interval`, such as "1 minute", the query ends when it has caught up.
+    If the stream `has_state`, every batch is computed exactly once, as that is what commits it.
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(batch.sparkSession, location)
-        if batch_id > snapshot.notes.get("batch", -1):
-            with scratch_scope(batch.sparkSession):
+        with scratch_scope(batch.sparkSession):
+            batch = materialize(batch) if has_state else batch
+            if batch_id > snapshot.notes.get("batch", -1):
                 handle(batch, snapshot, {"batch": batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{location}/_stream").start()
+    with _keyed_state(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{location}/_stream").start()

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadweave.plans.scratch import materialize
+from quadweave.plans.frames import union_all
 from quadweave.sources.nquads import broken_lines, parse_statements
 from quadweave.sources.quads import QUAD
 from quadweave.sources.snapshots import Snapshot
 from quadweave.store import QuadStore
-from quadweave.streaming.feeds import Notes, start_batches
+from quadweave.streaming.feeds import Notes, first_arrivals, start_batches
 
 
 def _summed(deliveries: DataFrame) -> DataFrame:
@@ -18,14 +18,26 @@ def _summed(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _ingest(lines: DataFrame, snapshot: Snapshot, notes: Notes) -> None:
+def _events(lines: DataFrame) -> DataFrame:
     statements = parse_statements(lines, "landed_at")
-    delivered = materialize(
-        _summed(statements.selectExpr(*QUAD, "landed_at AS first_landed_at", "1 AS deliveries"))
-    )
-    appends = {"deliveries": delivered, "broken_lines": broken_lines(lines)}
+    kinds = {
+        "first": first_arrivals(statements.select(QUAD)),
+        "delivery": statements,
+        "broken": broken_lines(lines),
+    }
+    return union_all(*[rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()])
+
+
+def _ingest(events: DataFrame, snapshot: Snapshot, notes: Notes) -> None:
+    statements = events.where("kind = 'delivery'")
+    counted = statements.selectExpr(*QUAD, "landed_at AS first_landed_at", "1 AS deliveries")
+    broken = events.where("kind = 'broken'").drop("kind", "landed_at", *QUAD)
+    appends = {"deliveries": _summed(counted), "broken_lines": broken}
     store = QuadStore.open_or_empty(snapshot.spark, snapshot.location)
-    store.insert(delivered.select(QUAD), appends=appends, notes=notes)
+    is_own = store.version == 0 or snapshot.notes.get("own_edit") == store.last_edit
+    quads = events.where("kind = 'first'") if is_own else appends["deliveries"]
+    notes = {**notes, "own_edit": store.version + 1 if is_own else None}
+    store.insert(quads.select(QUAD), appends=appends, notes=notes, are_new=is_own)
 
 
 def ingest_statements(
@@ -33,9 +45,11 @@ def ingest_statements(
 ) -> StreamingQuery:
     """Add the statements of a stream of dump lines to the store at `location`, each quad once.
 
-    Lines that cannot be read are quarantined in the side table `broken_lines`.
+    Lines that cannot be read are quarantined in the side table `broken_lines`. Keyed state says
+    which quads are new, so the store is never read. Only if another job has edited it as well are
+    statements looked up in the store itself.
     """
-    return start_batches(lines, location, _ingest, interval)
+    return start_batches(_events(lines), location, _ingest, interval, has_state=True)
 
 
 def deliveries(store: QuadStore) -> DataFrame:
