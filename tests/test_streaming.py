@@ -1,10 +1,12 @@
 """Streaming jobs across restarts, with rows that are late, redelivered or out of order."""
 
 import datetime
+import functools
 import itertools
 import os
 import random
 import shutil
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,11 +16,13 @@ from quadweave import GraphConfig, Namespaces, QuadStore, Snapshot
 from quadweave.plans.scratch import materialize
 from quadweave.queries.deployment import MAIN
 from quadweave.queries.streams import stream_mutation_log
+from quadweave.sources import snapshots
 from quadweave.sources.tables import SCHEMAS
 from quadweave.streaming import activity, edges, mutations, statements
 from quadweave.streaming.feeds import read_feed, start_batches
 from quadweave.writes.calls import encode_calls
-from quadweave.writes.changes import inserting
+from quadweave.writes.changes import deleting, inserting
+from tests.support.metering import rows_read
 from tests.support.model import REQUIRED, ModelGraph, triples_of
 from tests.support.rows import arrow_table, bag, frame, records, store_of, triples_frame
 from tests.support.scenarios import call, scenario
@@ -93,18 +97,52 @@ def test_an_edge_appears_once_its_last_part_arrives(deliver, location):
     assert arrive("n:1 rdfs:seeAlso v:a", "v:a rdf:type c") == complete
 
 
-def test_a_waiting_edge_is_only_taken_up_by_what_it_lacks(deliver, location):
+def test_an_edge_waits_for_its_declaration_and_for_both_ends(deliver, location):
     def arrive(*triples):
         rows = [("g", s, "iri", p, o, "iri", None, None) for s, p, o in map(str.split, triples)]
         state = deliver(lambda feed: edges.project_edges(feed, location, NATIVE), "quads", *rows)
-        waits = state.table("waiting_edges").where("label = 'to'").collect()
-        return sorted(row.awaited for row in waits), bag(state.table("edges").drop("edge_id"))
+        return bag(state.table("edges").drop("edge_id"))
 
-    assert arrive("a to b", "a rdf:type c", "b rdf:type d") == (["to"], bag([]))
+    assert arrive("a to b", "a rdf:type c", "b rdf:type d") == bag([])
     declarations = "to rdfs:subPropertyOf graph:edge", "c rdfs:subClassOf graph:Vertex"
-    assert arrive(*declarations) == (["<b>", "to"], bag([]))
+    assert arrive(*declarations) == bag([])
     twice_a_vertex = "d rdfs:subClassOf graph:Vertex", "b rdf:type c"
-    assert arrive(*declarations, *twice_a_vertex) == (["<b>", "to"], bag([("to", "a", "b")]))
+    assert arrive(*declarations, *twice_a_vertex) == bag([("to", "a", "b")])
+
+
+def test_a_batch_with_random_keys_reads_no_history(spark, deliver, location, tmp_path):
+    def edge_rows(numbers):
+        triples = ["e:to rdfs:subPropertyOf graph:edge", "c rdfs:subClassOf graph:Vertex"]
+        for number in numbers:
+            vertex, node = (uuid.uuid5(uuid.NAMESPACE_OID, f"{kind}{number}") for kind in "vn")
+            triples += f"{vertex} e:to {node}", f"{node} rdfs:seeAlso {vertex}"
+            triples.append(f"{vertex} rdf:type c")
+        return [("g", s, "iri", p, o, "iri", None, None) for s, p, o in map(str.split, triples)]
+
+    def start(feed):
+        return edges.project_edges(feed, location, CONFIG)
+
+    deliver(start, "quads", *edge_rows(range(2000)))
+    with rows_read(spark, tmp_path) as read:
+        final = deliver(start, "quads", *edge_rows(range(1995, 2005)))
+    assert final.table("edges").count() == 2005 and 0 < read.total() < 500
+
+
+def test_ingesting_reads_the_store_only_once_another_job_has_edited_it(
+    spark, deliver, location, tmp_path
+):
+    def arrive(numbers):
+        subjects = (uuid.uuid5(uuid.NAMESPACE_OID, str(number)) for number in numbers)
+        lines = [(0, "a", datetime.datetime(2026, 1, 1), f"<{s}> <p> <o> .") for s in subjects]
+        start = functools.partial(statements.ingest_statements, location=location)
+        return QuadStore(deliver(start, "dump_lines", *lines))
+
+    arrive(range(2000))
+    with rows_read(spark, tmp_path) as read:
+        store = arrive(range(1995, 2005))
+    assert store.table("quads").count() == 2005 and 0 < read.total() < 500
+    store.apply(deleting(store.quads()))
+    assert arrive(range(2000, 2010)).quads().count() == 10
 
 
 def test_calls_move_to_the_outcome_of_their_transaction(deliver, location):
@@ -195,28 +233,38 @@ def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, con
         assert bool(batch) <= redone <= len(related) <= len(applied) / 2
 
 
-def test_what_a_late_call_redoes_does_not_grow_over_ten_batches(spark, tmp_path, location):
+def test_what_a_batch_with_a_late_call_reads_does_not_grow_over_ten_batches(
+    spark, tmp_path, location, monkeypatch
+):
     def write(seq, name, text, card):
         fields = {"vertex_id": name, "prop_key": "k", "value_text": text, "card": card}
-        return call(seq, "set_vertex_property", "g", **fields)
+        return call(seq, "set_vertex_property", "g", seq // 1000, **fields)
+
+    def name(batch, number):
+        return str(uuid.uuid5(uuid.NAMESPACE_OID, f"{batch}-{number}"))
 
+    # Pages as small as these are to the batches here what the usual ones are to large batches.
+    monkeypatch.setattr(snapshots, "ROWS_PER_PAGE", 4)
     feed = tmp_path / "feed"
     feed.mkdir()
     for batch in range(10):
-        rows = [write(100 * batch - 80, f"{batch - 1}-0", "late", "single")] if batch else []
-        for number in range(5):
-            seq, name = 100 * batch + number, f"{batch}-{number}"
-            rows.append(call(seq, "add_vertex", "g", vertex_id=name))
-            rows.append(write(seq + 50, name, "x", "set"))
-        rows.append(call(100 * batch + 99, "commit", "g"))
+        rows = [write(1000 * batch - 800, name(batch - 1, 0), "late", "single")] if batch else []
+        for number in range(50):
+            seq = 1000 * batch + number
+            rows.append(call(seq, "add_vertex", "g", batch, vertex_id=name(batch, number)))
+            rows.append(write(seq + 500, name(batch, number), "x", "set"))
+        rows.append(call(1000 * batch + 999, "commit", "g", batch))
         pq.write_table(arrow_table(rows, "mutations"), feed / f"{batch}.parquet")
         os.utime(feed / f"{batch}.parquet", (batch + 1, batch + 1))
 
     log = spark.readStream.schema(SCHEMAS["mutations"]).option("maxFilesPerTrigger", 1)
     store = store_of(spark, location, [], "g")
-    mutations.apply_log_stream(log.parquet(str(feed)), store, CONFIG).awaitTermination()
+    with rows_read(spark, tmp_path) as read:
+        mutations.apply_log_stream(log.parquet(str(feed)), store, CONFIG).awaitTermination()
 
     store = QuadStore.open(spark, location)
-    versions = map(store.snapshot.at, range(store.version - 9, store.version + 1))
-    assert [version.notes["redone_calls"] for version in versions] == [0, *[2] * 9]
-    assert bag(store.graph(CONFIG).values("k").select("value")) == {("x",): 50, ("late",): 9}
+    notes = [store.snapshot.at(store.version - back).notes for back in range(9, -1, -1)]
+    assert [each["redone_calls"] for each in notes] == [0, *[2] * 9]
+    assert [each["recalled_calls"] for each in notes[2:]] == [2] * 8
+    assert bag(store.graph(CONFIG).values("k").select("value")) == {("x",): 500, ("late",): 9}
+    assert 0 < read[9] < 1.1 * read[3]
