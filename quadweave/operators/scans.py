@@ -61,7 +61,11 @@ def scan_edges(graph: PropertyGraph) -> DataFrame:
 
 
 def element_tables(graph: StoredGraph) -> dict[str, DataFrame]:
-    """The six tables of a graph. Terms stand beside ids and names, which several can share."""
+    """The six tables of a graph. Resources stand beside ids, as different ones can share an id.
+
+    The tables of a family of graphs also have each row's graph `g`, the `name_term` of its label or
+    key, and the `holder` of a variable. With those, a refresh finds the triple behind any row.
+    """
     tables = unchecked_tables(graph)
     return tables | checked_annotations(tables)
 
@@ -85,7 +89,7 @@ def unchecked_tables(graph: StoredGraph) -> dict[str, DataFrame]:
 
     def table(rows: DataFrame, **columns: Column | str) -> DataFrame:
         rows = rows.select(*graph.scope, *columns.values()).toDF(*graph.scope, *columns)
-        return named_by_graph(rows) if graph.scope else rows
+        return named_by_graph(rows) if graph.scope else rows.drop("name_term", "holder")
 
     def named(role: Role, stored: str, shown: str) -> dict[str, Column]:
         term = F.col(stored) if role is Role.VERTEX else terms.iri(stored)

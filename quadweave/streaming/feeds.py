@@ -67,10 +67,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 @contextlib.contextmanager
 def _keyed_state(spark: SparkSession) -> Iterator[None]:
     """The settings for a query that starts in this block, where the session has none of its own."""
+    settings, context = dict(_KEYED_STATE), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition has databases of its own, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _starting:
-        lacking = [key for key in _KEYED_STATE if spark.conf.get(key, None) is None]
+        lacking = [key for key in settings if spark.conf.get(key, None) is None]
         for key in lacking:
-            spark.conf.set(key, _KEYED_STATE[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:
@@ -101,5 +105,5 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(once).trigger(**trigger)
-    with _keyed_state(stream.sparkSession):
+    with _keyed_state(stream.sparkSession) if has_state else contextlib.nullcontext():
         return writer.option("checkpointLocation", f"{location}/_stream").start()
