@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from quadweave.plans.joins import anti_join, join
 from quadweave.plans.scratch import GrowingTable, LoopState, materialize
 from quadweave.traversal import typed
 from quadweave.traversal.filters import Filters
-from quadweave.traversal.traversers import Step
+from quadweave.traversal.predicates import as_predicate
+from quadweave.traversal.traversers import By, Step
 
 
 class Branches(Filters):
@@ -132,33 +133,61 @@ class Branches(Filters):
         others = source.not_(condition)._following(chosen)
         return source._united([chosen, otherwise(others) if otherwise else others])
 
+    def switch(self, by: By, *cases: tuple[Any, Step], otherwise: Step | None = None) -> Self:
+        """Send each traverser down the first (condition, branch) that the value of `by` satisfies.
+
+        The value is looked up once for all cases. The rest go `otherwise`, or stay where they are.
+        """
+        valued = self._with_values(found=by)
+        found = valued._typed_column("found")
+        tests = [as_predicate(condition).on_any(*found) for condition, _ in cases]
+        number = F.coalesce(*[F.when(test, n) for n, test in enumerate(tests)], F.lit(len(cases)))
+        sent = materialize(valued.rows.withColumn("found", number).sortWithinPartitions("found"))
+        source, branches = self._with(self.rows, has_forked=False), []
+        for number, step in enumerate([*(step for _, step in cases), otherwise]):
+            chosen = source._with(sent.where(F.col("found") == number).drop("found"))
+            branches.append(step(chosen) if step else chosen)
+            source = source._following(branches[-1])
+        return source._united(branches)
+
     def repeat(
         self,
         step: Step,
         times: int | None = None,
         until: Step | None = None,
-        emit: bool = False,
+        emit: bool | Step = False,
         once: bool = False,
         max_depth: int = 1000,
+        from_start: bool = False,
+        loops: str | None = None,
+        using: Sequence[str] = (),
     ) -> Self:
         """Apply a step again and again, writing the traversers out after each iteration.
 
-        A traverser leaves after `times` iterations or when `until` yields something; with `emit`
-        a copy leaves after every iteration. With `once` a place is visited only once per set of
-        remembered places, which ends the search on graphs with cycles. With neither `times` nor
-        `once` nothing is sure to end it, so then it is an error to be going still at `max_depth`.
+        A traverser leaves after `times` iterations or when `until` yields something. A copy leaves
+        after every iteration if `emit` is true or yields something. Both see the names in `using`,
+        and with `from_start` are also asked before the first iteration. Each traverser remembers
+        how many it has made under the name `loops`.
+
+        With `once` a place is visited only once per set of remembered places, running totals aside,
+        which ends the search on graphs with cycles. With neither `times` nor `once` nothing is sure
+        to end it, so then it is an error to be going still at `max_depth`.
         """
+        current = self._carrying(loops, F.lit(0)) if loops else self
         if times == 0:
-            return self
-        levels, loop, current = GrowingTable(), LoopState(self.rows.sparkSession), self
-        keeps_levels = emit or once or until
-        for depth in itertools.count(1):
-            moved = step(current)
-            visited = levels.read() if once and depth > 1 else None
+            return current
+        levels, loop = GrowingTable(), LoopState(self.rows.sparkSession)
+        keeps_levels, first = emit or once or until, 0 if from_start else 1
+        for depth in itertools.count(first):
+            moved = step(current) if depth else current
+            moved = moved._carrying(loops, F.lit(depth)) if loops else moved
+            if from_start and dict(moved.rows.dtypes) != dict(current.rows.dtypes):
+                raise TypeError("with from_start, a step must keep the kinds of places and names")
+            visited = levels.read() if once and depth > first else None
             moved = moved._unvisited(visited) if once else moved._merged()
             rows = levels.add(moved.rows) if keeps_levels else loop.save(moved.rows)[0]
             current = moved._with(rows, has_forked=False)
-            current = current.not_(until) if until else current
+            current = current.not_(until, using) if until else current
             if depth == times or rows.isEmpty():
                 break
             if depth >= max_depth and times is None and not once:
@@ -166,9 +195,12 @@ class Branches(Filters):
         if not emit and not until:
             return self._united([current])
         met = moved._with(levels.read(), has_forked=False, has_moved=True)
-        return self._united([met] if emit else [met.where(until), current])
+        if callable(emit):
+            left = met.or_(*filter(None, (emit, until)), using=using)
+            return self._united([left, current.not_(emit, using)])
+        return self._united([met] if emit else [met.where(until, using), current])
 
     def _unvisited(self, visited: DataFrame | None) -> Self:
-        visit = self._places(sorted(self.marks), with_current=True)
+        visit = self._places(sorted(self.marks.keys() - self.sacks), with_current=True)
         first = self._first_per(visit)
         return first if visited is None else first._keep_found(visited.select(visit), visit, False)

@@ -7,6 +7,9 @@ Some mappings stand for values that JSON lacks:
     {"steps": [["out", "owns"], ["count"]]}     a sub-traversal, or a whole one if it has a start
     {"test": ["between", 4, 16]}                a predicate
     {"named": "owner"}                          a remembered place
+    {"named": ["owner", "name"]}                a value that is found at a remembered place
+
+The predicates `and`, `or` and `not` take other predicates as their operands.
 
 Names that are Python keywords may be written plainly: `in`, `as`, `is`, `not`, `and`, `or`. A
 chain that asks for paths has them tracked from its start.
@@ -45,6 +48,8 @@ def _split(given: Sequence[Any]) -> tuple[Sequence[Any], dict[str, Any]]:
 
 def _step_names(value: Any) -> set[str]:
     """The names of all steps in an argument, however deep."""
+    if isinstance(value, list):
+        return set().union(*map(_step_names, value))
     if not isinstance(value, dict):
         return set()
     steps = value["steps"] if list(value) == ["steps"] else [[None, *value.values()]]
@@ -69,7 +74,8 @@ def build_chain(source: TraversalSource, chain: Chain) -> Traversal:
         if not _is_special(value):
             return {k: argument(v) for k, v in value.items()} if isinstance(value, dict) else value
         if "named" in value:
-            return Named(value["named"])
+            named = argument(value["named"])
+            return Named(*named) if isinstance(named, list) else Named(named)
         if "test" in value:
             name, *operands = value["test"]
             if name not in predicates.BY_NAME:

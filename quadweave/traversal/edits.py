@@ -27,7 +27,22 @@ from quadweave.writes.changes import ChangeSet, deleting, inserting
 
 Properties = Mapping[str, Any] | None
 
-WRITE_STEPS = ("new_vertex", "add_vertex", "add_edge", "set_property", "add_property", "drop")
+WRITE_STEPS = (
+    *("new_vertex", "add_vertex", "merge_vertex", "add_edge", "merge_edge"),
+    *("set_property", "add_property", "drop"),
+)
+
+
+def minted_vertices(calls: DataFrame, label: Column) -> ChangeSet:
+    """Make a vertex of each call's fresh `node`, with a label and the `attached` values."""
+    labels = calls.select(F.col("node").alias("vertex"), label.alias("label"))
+    values = calls.select("node", F.inline("attached"))
+    return inserting(
+        encoding.label_triples(labels),
+        encoding.declarations(labels, "label", Role.VERTEX),
+        encoding.triples(values, "node", "key", "value"),
+        encoding.declarations(values, "key", Role.VERTEX_PROPERTY),
+    )
 
 
 class Edits(Moves):
@@ -100,17 +115,9 @@ class Edits(Moves):
 
     def new_vertex(self, label: str = DEFAULT_VERTEX_LABEL, properties: Properties = None) -> Self:
         """To a new vertex for each traverser, with a fresh UUID as its id."""
-        encoded = self._encoded(Role.VERTEX, label).alias("label")
+        encoded = self._encoded(Role.VERTEX, label)
         calls = self._calls(self._with_attached(Role.VERTEX_PROPERTY, properties))
-        labels = calls.select(F.col("node").alias("vertex"), encoded)
-        values = calls.select("node", F.inline("attached"))
-        changes = inserting(
-            encoding.label_triples(labels),
-            encoding.declarations(labels, "label", Role.VERTEX),
-            encoding.triples(values, "node", "key", "value"),
-            encoding.declarations(values, "key", Role.VERTEX_PROPERTY),
-        )
-        return self._after(changes)._onto_vertices(calls, F.col("node"))
+        return self._after(minted_vertices(calls, encoded))._onto_vertices(calls, F.col("node"))
 
     def add_vertex(self, label: str = DEFAULT_VERTEX_LABEL, properties: Properties = None) -> Self:
         """Give each vertex a further label, or go to a vertex that is made with each value as id.
@@ -124,6 +131,25 @@ class Edits(Moves):
         changes, _ = additions.add_vertices(self._stored, self._fields(calls))
         return self._after(changes)._onto_vertices(calls, F.col("vertex"))
 
+    def _edge_calls(
+        self, rows: DataFrame, label: str, source: str | None, target: str | None
+    ) -> DataFrame:
+        """The `_calls` with (src, label, node, dst), for the rows whose ends are still vertices."""
+
+        def end(name: str | None) -> Column:
+            it, kind = (self._mark(name), self.marks[name]) if name else (F.col("it"), self.kind)
+            if kind is not Kind.VERTEX:
+                raise TypeError("both ends of an edge must be vertices")
+            return it["id"]
+
+        graph = self._stored
+        fields = {"src": end(source), "label": self._encoded(Role.EDGE, label), "dst": end(target)}
+        rows = rows.withColumns(fields)
+        if self.has_written and graph.has_lost_vertices:
+            rows = graph.among_vertices(rows, "src", "dst")
+        calls = self._calls(rows.dropna(subset=["src", "dst"]))
+        return calls if graph.config.multi_edge else calls.withColumn("node", F.col("dst"))
+
     def add_edge(
         self,
         label: str,
@@ -135,20 +161,9 @@ class Edits(Moves):
 
         A traverser ends here if one of the two has been dropped.
         """
-
-        def end(name: str | None) -> Column:
-            it, kind = (self._mark(name), self.marks[name]) if name else (F.col("it"), self.kind)
-            if kind is not Kind.VERTEX:
-                raise TypeError("both ends of an edge must be vertices")
-            return it["id"]
-
         graph, multi_edge = self._stored, self._stored.config.multi_edge
-        fields = {"src": end(source), "label": self._encoded(Role.EDGE, label), "dst": end(target)}
-        rows = self._with_attached(Role.EDGE_PROPERTY, properties).withColumns(fields)
-        if self.has_written and graph.has_lost_vertices:
-            rows = graph.among_vertices(rows, "src", "dst")
-        calls = self._calls(rows.dropna(subset=["src", "dst"]))
-        calls = calls if multi_edge else calls.withColumn("node", F.col("dst"))
+        rows = self._with_attached(Role.EDGE_PROPERTY, properties)
+        calls = self._edge_calls(rows, label, source, target)
         changes = additions.write_edges(graph, self._fields(calls), multi_edge or not properties)
         edges = calls.withColumn("edge", terms.quoted("src", "label", "node"))
         return self._after(changes)._moved(edges, edge_struct(), Kind.EDGE)

@@ -7,7 +7,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FractionalType
+from pyspark.sql.types import FractionalType
 
 from quadweave.functions.columns import holds, let
 from quadweave.plans.frames import union_all
@@ -22,6 +22,7 @@ from quadweave.traversal.traversers import (
     PROPERTY_KINDS,
     By,
     Kind,
+    Named,
     Step,
     Traversers,
     single,
@@ -51,10 +52,7 @@ class Filters(Moves):
         found, data_type = shapes.field(*self._typed_column(), name)
         if condition is None:
             return found.isNotNull()
-        passes = as_predicate(condition).on_value
-        if isinstance(data_type, ArrayType):
-            return F.exists(found, lambda item: passes(item, data_type.elementType))
-        return passes(found, data_type)
+        return as_predicate(condition).on_any(found, data_type)
 
     def has(self, key: str, condition: Any = None) -> Self:
         """Keep elements, records or maps with a value of `key` that passes any condition."""
@@ -144,27 +142,42 @@ class Filters(Moves):
         yielding = union_all(*[starts._explored(step).rows.select("origin") for step in steps])
         return source._keep_found(yielding, source._origin(using), wanted)
 
-    def _keep_related(self, predicate: Predicate) -> Self:
-        test, (name,) = predicate.name, predicate.operands
-        if test in ("within", "without"):
-            return self._keep_among(name, wanted=test == "within")
-        if test in ("eq", "neq") and self.kind is not Kind.VALUE:
-            return self._keep(self._is_at(name) == (test == "eq"))
-        if test not in COMPARISONS:
-            raise ValueError(f"{test} cannot compare a place with a remembered one")
-        self._require(test, Kind.VALUE)
-        remembered = self._mark(name), self.rows.schema[f"as_{name}"].dataType
-        return self._keep(typed.compared(COMPARISONS[test], self._typed_column(), remembered))
-
-    def where(self, step: Step | Predicate, using: Sequence[str] = ()) -> Self:
+    def _keep_related(self, predicate: Predicate, by: By) -> Self:
+        if predicate.name in ("within", "without") and by is None:
+            return self._keep_among(*predicate.operands, wanted=predicate.name == "within")
+        source = self if by is None else self._with_values(own=by)
+
+        def outcome(comparison: Predicate) -> Column:
+            nonlocal source
+            if (test := comparison.name) not in COMPARISONS:
+                raise ValueError(f"{test} cannot compare a place with a remembered one")
+            (name,) = comparison.operands
+            if by is not None:
+                sides = "own", f"of_{name}"
+                if sides[1] not in source.rows.columns:
+                    source = source._with_values(**{sides[1]: Named(name, by)})
+            elif test in ("eq", "neq") and self.kind is not Kind.VALUE:
+                return self._is_at(name) == (test == "eq")
+            else:
+                self._require(test, Kind.VALUE)
+                sides = "it", f"as_{name}"
+            return typed.compared(COMPARISONS[test], *map(source._typed_column, sides))
+
+        passes = predicate.decide(outcome)
+        return source._with(source.rows.where(passes).select(self.rows.columns))
+
+    def where(self, step: Step | Predicate, using: Sequence[str] = (), by: By = None) -> Self:
         """Keep traversers from which a sub-traversal yields anything, or that pass a predicate.
 
         A sub-traversal sees only the remembered places that `using` names, and starts with an empty
         path. The operand of a predicate is a name: of an aggregate for `within` and `without`, and
-        of a remembered place for a comparison.
+        of a remembered place for a comparison. With `by`, a comparison is between the values that
+        it finds at the two places, and fails if one is missing.
         """
         if isinstance(step, Predicate):
-            return self._keep_related(step)
+            return self._keep_related(step, by)
+        if by is not None:
+            raise ValueError("`by` is for a predicate, not for a sub-traversal")
         return self._keep_yielding([step], using, wanted=True)
 
     def not_(self, step: Step, using: Sequence[str] = ()) -> Self:

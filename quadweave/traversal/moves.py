@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+import operator
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.graphs.base import incidences
+from quadweave.plans.frames import union_all
 from quadweave.plans.joins import fan_out_join, join, semi_join
-from quadweave.plans.scratch import materialize_all
+from quadweave.plans.scratch import materialize, materialize_all
 from quadweave.traversal import shapes, typed
 from quadweave.traversal.traversers import (
     PROPERTY_KIND_OF,
     PROPERTY_KINDS,
     By,
     Kind,
+    Named,
     Traversers,
     single,
     with_sortable,
 )
 from quadweave.vocabulary import Role
 
+_SACK_OPERATIONS = {"sum": operator.add, "product": operator.mul, "min": F.least, "max": F.greatest}
+
 
 def edge_struct() -> Column:
     """`it` for a row of a graph's edges. `side` says which end the traverser came from."""
@@ -246,7 +251,7 @@ class Moves(Traversers):
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a plain name")
         rows = with_sortable(self.rows.withColumn(f"as_{name}", place), f"as_{name}")
-        return self._with(rows, marks={**self.marks, name: kind})
+        return self._with(rows, marks={**self.marks, name: kind}, sacks=self.sacks - {name})
 
     def as_(self, name: str, by: By = None, using: Sequence[str] = ()) -> Self:
         """Remember the current place under a name, or the value that `by` finds for it."""
@@ -264,12 +269,44 @@ class Moves(Traversers):
         counted = self._merged()._marked(name, F.col("bulk"), Kind.VALUE)
         return counted._with(counted.rows.withColumn("bulk", single()))
 
-    def select(self, *names: str) -> Self:
+    def _carrying(self, name: str, total: Column) -> Self:
+        marked = self._marked(name, total, Kind.VALUE)
+        return marked._with(marked.rows, sacks=self.sacks | {name})
+
+    def with_sack(self, name: str, start: int | float = 0) -> Self:
+        """Remember a running total: of exact whole numbers if `start` is one, else of doubles."""
+        kind = typed.EXACT if isinstance(start, int) else "double"
+        return self._carrying(name, F.lit(str(start)).cast(kind))
+
+    def sack(self, name: str, operation: str = "sum", by: By = None) -> Self:
+        """Take the value that `by` finds into a running sum, product, min or max.
+
+        A value that is missing, or is no number of the total's kind, leaves it as it is. Unlike
+        traversers with paths, those with equal totals still merge.
+        """
+        if operation not in _SACK_OPERATIONS:
+            raise ValueError(f"a running total is one of {', '.join(_SACK_OPERATIONS)}")
+        if name not in self.sacks:
+            raise KeyError(f"no running total {name!r} was begun by with_sack")
+        source, total = self._with_values(found=by), self._mark(name)
+        kind, found = self._typed_column(f"as_{name}")[1], source._typed_column("found")
+        number = typed.read_as(typed.as_typed(*found), "exact" if kind == typed.EXACT else "number")
+        number = number if kind == typed.EXACT else F.nanvl(number, F.lit(None))
+        updated = F.coalesce(_SACK_OPERATIONS[operation](total, number), total).cast(kind)
+        carrying = source._carrying(name, updated)
+        return carrying._with(carrying.rows.drop("found"))
+
+    def select(self, *names: str, by: By = None) -> Self:
         """To one remembered place or field, or to a record of several.
 
         A name that is not remembered is a field of the current record or a key of the current map.
-        A traverser whose map lacks the one key asked for ends here.
+        A traverser whose map lacks the one key asked for ends here. With `by`, the names are of
+        remembered places, and what it finds there is taken in their stead, or else null.
         """
+        if by is not None:
+            records = self._projected({name: Named(name, by) for name in names})
+            found = records.rows["record"] if len(names) > 1 else records.rows["record"][names[0]]
+            return self._moved(records.rows, found, Kind.VALUE)
         if len(names) > 1:
             return self._mapped(F.struct(*self._selected(names)))
         (name,) = names
@@ -287,12 +324,16 @@ class Moves(Traversers):
 
         return [found(name).alias(name) for name in names]
 
-    def project(self, using: Sequence[str] = (), **fields: By) -> Self:
-        """To a record with a field per property key or sub-traversal; None is the place itself."""
+    def _projected(self, fields: Mapping[str, By], using: Sequence[str] = ()) -> Self:
         source = self._with_values(using, **{f"field_{name}": by for name, by in fields.items()})
         record = F.struct(*[F.col(f"field_{name}").alias(name) for name in fields])
+        return source._with(source.rows.withColumn("record", record))
+
+    def project(self, using: Sequence[str] = (), **fields: By) -> Self:
+        """To a record with a field per property key or sub-traversal; None is the place itself."""
+        source = self._projected(fields, using)
         forked = self._with(self.rows, has_forked=source.has_forked)
-        return forked._moved(source.rows, record, Kind.VALUE)
+        return forked._moved(source.rows, F.col("record"), Kind.VALUE)
 
     def math(self, expression: str, reading: str = "number") -> Self:
         """To the result of a SQL expression over `it`, its fields and the remembered places.
@@ -342,6 +383,26 @@ class Moves(Traversers):
             raise ValueError("paths are only tracked after with_path()")
         return F.col("path")
 
-    def path(self) -> Self:
-        """To an array of the ids and values that each traverser has visited."""
-        return self._mapped(self._path()["shown"])
+    def _captions(self, kind: Kind, key: str) -> DataFrame:
+        """The `identity` in a path of each element of a kind, and its least value of a key."""
+        owned = self._with(self.rows, kind=kind, is_narrow=False)._owned(key)
+        identity = F.concat(F.lit(kind.name), F.col("at").cast("string")).alias("identity")
+        caption = typed.read_as(F.min(typed.read("value")), "text")
+        return owned.groupBy(identity).agg(caption.alias("caption"))
+
+    def path(self, vertices: str | None = None, edges: str | None = None) -> Self:
+        """To an array of the ids and values that each traverser has visited.
+
+        Given a key for vertices or for edges, those that have it are shown by its least value.
+        """
+        path, keys = self._path(), {Kind.VERTEX: vertices, Kind.EDGE: edges}
+        captions = [self._captions(kind, key) for kind, key in keys.items() if key]
+        if not captions:
+            return self._mapped(path["shown"])
+        rows = materialize(self._merged()._at(F.monotonically_increasing_id()))
+        stops = rows.select("at", F.posexplode(path)).select("at", "pos", "col.*")
+        stops = join(stops, union_all(*captions), "identity", "left")
+        stop = F.struct("pos", F.coalesce("caption", "shown").alias("shown"))
+        found = stops.groupBy("at").agg(F.sort_array(F.collect_list(stop))["shown"].alias("found"))
+        shown = F.coalesce("found", F.array())
+        return self._moved(join(rows, found, "at", "left"), shown, Kind.VALUE)

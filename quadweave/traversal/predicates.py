@@ -2,13 +2,15 @@
 
 A stored value is read by the type of each operand: numbers against any valid number, strings
 against the text of any term. Pass `reading` to be stricter; see `values.read_as`. A value that
-cannot be read that way satisfies no condition, not even a negative one.
+cannot be read that way satisfies no condition, not even a negative one. Conditions are joined with
+`&` and `|`, and turned round with `~`.
 """
 
 from __future__ import annotations
 
 import datetime
 import decimal
+import functools
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from quadweave.functions import values
 from quadweave.functions.columns import ColumnOrName
@@ -78,6 +80,48 @@ class Predicate:
             return self.on_term(typed.term_of(value, data_type))
         return self.tests[0][1](value)
 
+    def on_any(self, value: Column, data_type: DataType) -> Column:
+        """Whether a value passes, or any item of it if it is a list."""
+        if isinstance(data_type, ArrayType):
+            return F.exists(value, lambda item: self.on_value(item, data_type.elementType))
+        return self.on_value(value, data_type)
+
+    def decide(self, outcome: Callable[[Predicate], Column]) -> Column:
+        """Whether this holds, given the outcome of each simple condition in it."""
+        return outcome(self)
+
+    def __and__(self, other: Any) -> Predicate:
+        return all_of(self, other)
+
+    def __or__(self, other: Any) -> Predicate:
+        return any_of(self, other)
+
+    def __invert__(self) -> Predicate:
+        return none_of(self)
+
+
+class _Joined(Predicate):
+    """A condition whose operands are conditions, all of which test the same value."""
+
+    def decide(self, outcome: Callable[[Predicate], Column]) -> Column:
+        outcomes = [each.decide(outcome) for each in self.operands]
+        joined = functools.reduce(operator.and_ if self.name == "and" else operator.or_, outcomes)
+        return ~joined if self.name == "not" else joined
+
+    def on_term(self, term: ColumnOrName) -> Column:
+        return self.decide(lambda each: each.on_term(term))
+
+    def on_value(self, value: Column, data_type: DataType) -> Column:
+        return self.on_term(typed.term_of(value, data_type))
+
+
+def _joining(name: str) -> Callable[..., Predicate]:
+    def make(first: Any, *others: Any) -> Predicate:
+        return _Joined(name, tuple(map(as_predicate, (first, *others))), ())
+
+    BY_NAME[name] = make
+    return make
+
 
 def _literal(operand: Any) -> Column:
     if isinstance(operand, datetime.datetime):
@@ -131,6 +175,7 @@ not_starting_with = _define("not_starting_with", lambda value, text: ~value.star
 not_ending_with = _define("not_ending_with", lambda value, text: ~value.endswith(text))
 not_containing = _define("not_containing", lambda value, text: ~value.contains(text))
 matching = _define("matching", F.rlike)
+all_of, any_of, none_of = map(_joining, ("and", "or", "not"))
 
 
 def as_predicate(condition: Any) -> Predicate:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +12,7 @@ from quadweave.plans.frames import numbered_copies
 from quadweave.plans.joins import join
 from quadweave.plans.ordering import top_per_group, with_place
 from quadweave.plans.scratch import materialize
-from quadweave.traversal import typed
+from quadweave.traversal import shapes, typed
 from quadweave.traversal.moves import Moves
 from quadweave.traversal.traversers import By, Kind, Step, single
 
@@ -51,20 +50,6 @@ def _aggregate(name: str, value: Column, data_type: DataType) -> Column:
     return aggregates[name]()
 
 
-def _in_order(runs: Column, descending: Sequence[bool]) -> Column:
-    """Sort structs by their fields key_0, key_1 and so on, with nulls last."""
-
-    def compare(left: Column, right: Column) -> Column:
-        signs = []
-        for index, is_down in enumerate(descending):
-            one, other = left[f"key_{index}"], right[f"key_{index}"]
-            is_first = other.isNull() | (one > other if is_down else one < other)
-            signs.append(F.when(~one.eqNullSafe(other), F.when(is_first, -1).otherwise(1)))
-        return F.coalesce(*signs, F.lit(0))
-
-    return F.array_sort(runs, compare) if descending else F.sort_array(runs)
-
-
 class Reductions(Moves):
     """Steps that look at many traversers together."""
 
@@ -124,7 +109,7 @@ class Reductions(Moves):
             self._shown(F.col("it"), self.kind).alias("item"),
             "bulk",
         )
-        runs = _in_order(F.collect_list(counted), [descending for _, descending in keys])
+        runs = shapes.in_order(F.collect_list(counted), [descending for _, descending in keys])
         copies = F.transform(runs, lambda run: F.array_repeat(run["item"], run["bulk"].cast("int")))
         return self._reduced(F.flatten(copies), if_empty=F.array())
 

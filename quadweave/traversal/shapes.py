@@ -67,7 +67,8 @@ def sortable(value: Column, data_type: DataType) -> Column:
 def field(value: Column, data_type: DataType, name: str) -> tuple[Column, DataType]:
     """A field of a record, or what a map has under a key, which may be null."""
     if is_map(data_type):
-        found = F.filter(value, lambda each: each["_key"] == name)
+        key_type = data_type.elementType["_key"].dataType
+        found = F.filter(value, lambda each: plain(each["_key"], key_type).cast("string") == name)
         return F.get(found, 0)["_value"], data_type.elementType["_value"].dataType
     if not is_record(data_type) or name not in data_type.names:
         raise KeyError(f"these values have no field {name!r}")
@@ -92,6 +93,20 @@ def items(value: Column, data_type: DataType) -> Column:
     return F.array(*[record(F.lit(name), item) for name, item in fields.items()])
 
 
+def in_order(runs: Column, descending: Sequence[bool]) -> Column:
+    """Sort structs by their fields key_0, key_1 and so on, with nulls last."""
+
+    def compare(left: Column, right: Column) -> Column:
+        signs = []
+        for index, is_down in enumerate(descending):
+            one, other = left[f"key_{index}"], right[f"key_{index}"]
+            is_first = other.isNull() | (one > other if is_down else one < other)
+            signs.append(F.when(~one.eqNullSafe(other), F.when(is_first, -1).otherwise(1)))
+        return F.coalesce(*signs, F.lit(0))
+
+    return F.array_sort(runs, compare) if descending else F.sort_array(runs)
+
+
 def _typed_paths(data_type: DataType, path: Path = ()) -> Iterator[Path]:
     if typed.is_typed(data_type):
         yield path
@@ -121,8 +136,15 @@ def _converted(
 
 
 def plain(value: Column, data_type: DataType, reading: str = "text") -> Column:
-    """A value with real maps, and with every typed value in it, however deep, read as `reading`."""
-    return _converted(value, data_type, lambda found, _: typed.read_as(found, reading))
+    """A value with real maps, and with every typed value in it, however deep, read as `reading`.
+
+    Typed keys of maps become term texts, since any other reading could make two of them equal.
+    """
+
+    def read(found: Column, path: Path) -> Column:
+        return typed.read_as(found, "term" if _ENTRY[0] in path else reading)
+
+    return _converted(value, data_type, read)
 
 
 def _found_at(value: Column, path: Path, pick: Callable[[Column], Column], extreme) -> Column:
@@ -146,14 +168,14 @@ def _fits(value: Column, reading: str, is_key: bool) -> Column:
 
 def _surveys(path: Path) -> dict[str, Column]:
     """Aggregates that say which readings fit the typed values at a path from a whole row."""
-    is_key = path[-1] == "key"
+    is_key = path[-1] == "key" or _ENTRY[0] in path
 
     def least(pick: Callable[[Column], Column]) -> Column:
         return F.min(_found_at(F.col(path[0]), path[1:], pick, F.array_min))
 
     def datatype(value: Column) -> Column:
         term = typed.read_as(value, "term")
-        return F.coalesce(terms.datatype(term), terms.kind(term))
+        return F.coalesce(terms.language(term), terms.datatype(term), terms.kind(term))
 
     found = {r: least(lambda value, r=r: _fits(value, r, is_key)) for r in _NATURAL_READINGS}
     if is_key:
@@ -186,7 +208,7 @@ def with_natural_types(rows: DataFrame, names: Sequence[str], mixed: str = "text
 
     def natural(value: Column, path: Path) -> Column:
         fitting = (r for r in ("term", *_NATURAL_READINGS) if seen.get(f"{r}_{paths.index(path)}"))
-        reading = next(fitting, mixed)
+        reading = next(fitting, "text" if mixed == "variant" and _ENTRY[0] in path else mixed)
         return _as_variant(value) if reading == "variant" else typed.read_as(value, reading)
 
     return rows.withColumns({n: _converted(F.col(n), types[n], natural, (n,)) for n in names})

@@ -18,14 +18,16 @@ from quadweave.plans.joins import fan_out_join, join
 from quadweave.plans.scratch import materialize
 from quadweave.traversal import patterns, shapes
 from quadweave.traversal.branches import Branches
-from quadweave.traversal.edits import Edits, Properties
+from quadweave.traversal.edits import Properties
+from quadweave.traversal.lists import Lists
+from quadweave.traversal.merges import Merges
 from quadweave.traversal.moves import edge_struct
 from quadweave.traversal.reductions import Reductions
 from quadweave.traversal.traversers import PROPERTY_KINDS, Kind, single, with_sortable
 from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
 
 
-class Traversal(Branches, Reductions, Edits):
+class Traversal(Branches, Reductions, Lists, Merges):
     """A chain of steps. Each returns a new traversal, so a chain can be continued many ways."""
 
     def _remembering(self, clauses: Sequence[patterns.Clause]) -> Traversal:

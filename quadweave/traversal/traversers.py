@@ -33,9 +33,10 @@ from quadweave.vocabulary import Role
 
 @dataclass(frozen=True)
 class Named:
-    """Stands for the place that each traverser remembers under a name."""
+    """Stands for the place that a traverser remembers under a name, or what `by` finds there."""
 
     name: str
+    by: By = None
 
 
 Step = Callable[[Any], Any]
@@ -82,6 +83,7 @@ class Traversers:
 
     `graph` includes what earlier steps have written, and `sides` has what they have aggregated.
     A traversal `is_narrow` while it may stand on so few elements that the graph can seek them.
+    `sacks` are the remembered names that hold running totals and not places.
     """
 
     graph: PropertyGraph
@@ -96,6 +98,7 @@ class Traversers:
     is_narrow: bool = False
     is_sliced: bool = False
     sides: Mapping[str, Traversers] = field(default_factory=dict)
+    sacks: frozenset[str] = frozenset()
 
     def _require(self, step: str, *kinds: Kind) -> None:
         if self.kind not in kinds:
@@ -127,7 +130,7 @@ class Traversers:
 
     def _following(self, other: Traversers) -> Self:
         """These traversers after the writes and aggregates of another branch."""
-        return replace(self, graph=other.graph, sides=other.sides)
+        return replace(self, graph=other.graph, sides=other.sides, sacks=self.sacks | other.sacks)
 
     def _identity(self, it: Column, kind: Kind) -> Column:
         """What makes two places the same: an element's id, or a property's key and value."""
@@ -254,13 +257,23 @@ class Traversers:
             return top_per_group(self.rows, ["origin"], self._order(), 1).select("origin", shown)
         return self.rows.groupBy("origin").agg(F.min(shown))
 
+    def _with_value_at(self, place: Named, name: str) -> DataFrame:
+        """The rows with what is found at a remembered place, which is looked up once per place."""
+        here = f"{name}_here"
+        rows = self.rows.withColumns({here: F.col("it"), "it": self._mark(place.name)})
+        there = self._with(rows, kind=self.marks[place.name], has_moved=True, is_narrow=False)
+        return there._with_values(**{name: place.by}).rows.withColumn("it", F.col(here)).drop(here)
+
     def _with_values(self, using: Sequence[str] = (), /, **selectors: By) -> Self:
         """Add a column per selector. Of several values the least is taken, and none gives null."""
-        source = self._forked() if any(map(callable, selectors.values())) else self
+        steps = (by.by if isinstance(by, Named) else by for by in selectors.values())
+        source = self._forked() if any(map(callable, steps)) else self
         rows = source.rows
         for name, by in selectors.items():
             if by is None:
                 rows = rows.withColumn(name, self._shown(F.col("it"), self.kind))
+            elif isinstance(by, Named) and by.by is not None:
+                rows = source._with(rows)._with_value_at(by, name)
             elif isinstance(by, Named):
                 rows = rows.withColumn(name, self._shown(self._mark(by.name), self.marks[by.name]))
             elif callable(by):

@@ -114,30 +114,62 @@ def compared(
     return test(let(F.array(as_typed(*left), as_typed(*right)), sign), F.lit(0))
 
 
+def _addends(value: Column) -> dict[str, Column]:
+    """The parts of a typed value that are summed apart, and whether it is a floating-point one."""
+    whole, decimal = read_as(value, "exact"), read_as(value, "decimal")
+    fraction = (decimal % 1).cast("decimal(19,18)")
+    return {
+        "wholes": F.coalesce(whole, (decimal - fraction).cast(EXACT)),
+        "fractions": fraction,
+        "rounded": value["_number"],
+        "has_floats": ~is_other(value) & whole.isNull() & decimal.isNull(),
+    }
+
+
+def _total(sums: Column) -> Column:
+    """The typed value that a struct of summed `_addends` stands for."""
+    wholes, rounded = F.when(~sums["has_floats"], sums["wholes"]), sums["rounded"]
+    exact = F.when(sums["fractions"].isNull(), wholes)
+    mixed = wholes.try_cast("decimal(19,0)") + sums["fractions"].cast("decimal(37,18)")
+    _, as_double = values.typed_text(rounded, DoubleType())
+    text = F.coalesce(exact.cast("string"), _digits(mixed), as_double)
+    kind = F.when(exact.isNotNull(), _whole_type(exact)).when(mixed.isNotNull(), "decimal")
+    number = F.coalesce(exact.cast("double"), mixed.cast("double"), rounded)
+    term = values.value_term(kind.otherwise("double"), text)
+    return _typed(F.nanvl(number, F.lit(None)), exact, text, term)
+
+
 def exact_sum(value: Column, times: Column) -> Column:
     """An aggregate: the sum of the numbers among typed values, each taken so many `times`.
 
     Integers give a long, or an integer beyond 64 bits. With decimals among them it is a decimal.
     Only floating-point numbers make it a double.
     """
-    whole, decimal = read_as(value, "exact"), read_as(value, "decimal")
-    fraction = (decimal % 1).cast("decimal(19,18)")
+    parts = _addends(value)
     sums = F.struct(
-        F.sum(F.coalesce(whole, (decimal - fraction).cast(EXACT)) * times).alias("wholes"),
-        F.sum(fraction * times.cast("decimal(18,0)")).alias("fractions"),
-        F.sum(value["_number"] * times).alias("rounded"),
-        F.bool_or(~is_other(value) & whole.isNull() & decimal.isNull()).alias("has_floats"),
+        F.sum(parts["wholes"] * times).alias("wholes"),
+        F.sum(parts["fractions"] * times.cast("decimal(18,0)")).alias("fractions"),
+        F.sum(parts["rounded"] * times).alias("rounded"),
+        F.bool_or(parts["has_floats"]).alias("has_floats"),
     )
+    return let(sums, _total)
+
+
+def exact_total(listed: Column) -> Column:
+    """What `exact_sum` gives for the typed values of one list."""
+
+    def split(value: Column) -> Column:
+        return F.struct(*[part.alias(name) for name, part in _addends(value).items()])
+
+    def added(parts: Column, kind: DataType | str) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            return F.coalesce(total + part, total, part).cast(kind)
+
+        return F.aggregate(parts, F.lit(None).cast(kind), add)
+
+    def sums(parts: Column) -> Column:
+        kinds = {"wholes": EXACT, "fractions": "decimal(37,18)", "rounded": "double"}
+        totals = [added(parts[name], kind).alias(name) for name, kind in kinds.items()]
+        return F.struct(*totals, F.array_max(parts["has_floats"]).alias("has_floats"))
 
-    def total(found: Column) -> Column:
-        wholes, rounded = F.when(~found["has_floats"], found["wholes"]), found["rounded"]
-        exact = F.when(found["fractions"].isNull(), wholes)
-        mixed = wholes.try_cast("decimal(19,0)") + found["fractions"].cast("decimal(37,18)")
-        _, as_double = values.typed_text(rounded, DoubleType())
-        text = F.coalesce(exact.cast("string"), _digits(mixed), as_double)
-        kind = F.when(exact.isNotNull(), _whole_type(exact)).when(mixed.isNotNull(), "decimal")
-        number = F.coalesce(exact.cast("double"), mixed.cast("double"), rounded)
-        term = values.value_term(kind.otherwise("double"), text)
-        return _typed(F.nanvl(number, F.lit(None)), exact, text, term)
-
-    return let(sums, total)
+    return let(let(F.transform(listed, split), sums), _total)
