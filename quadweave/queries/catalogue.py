@@ -10,6 +10,7 @@ from quadweave.queries import (
     compositions,
     equipment,
     loading,
+    organisation,
     projections,
     reading,
     streams,
@@ -25,6 +26,7 @@ _MODULES = (
     writing,
     traversals,
     compositions,
+    organisation,
     equipment,
     upkeep,
     algorithms,

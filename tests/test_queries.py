@@ -22,6 +22,7 @@ ON_GIVEN_ODD_TABLES = """
     materialize_inferred_triples outage_impact_paths ego_networks load_relational_graph
     load_nquads_dump load_adjacency_json validate_mutations validate_graph_tables
     rank_property_maps match_license_conflicts store_collection_values merge_duplicate_vertices
+    skill_overlaps license_portfolios escalation_routes outranked_managers merge_region_vertices
 """.split()
 CASES = [
     *((name, "sf0.01" if name in LEARNED else "sf0.001") for name in QUERIES),
