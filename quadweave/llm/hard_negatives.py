@@ -11,7 +11,9 @@ whose distances miss all its annuli, and the leaves are scored in whole numbers.
 enough results, its annulus narrows to what could still beat them.
 
 Anchors are broadcast in blocks of a bounded size. Each task builds trees over its own candidates, a
-shard at a time, and sends on only its best rows per window.
+shard at a time, and sends on only its best rows per window. For the positives there is a tree per
+class of labels, and an anchor walks only its own. That saves work even in so many dimensions that
+distances rule nothing out.
 """
 
 import functools
@@ -43,6 +45,7 @@ from quadweave.plans.scratch import GrowingTable, LoopState, materialize, releas
 
 _FOUND = "anchor bigint, anchor_id bigint, window bigint, vec_id bigint, score bigint"
 _ANCHORS_PER_WALK = 1024
+_LABEL_CLASSES = 16
 # Distances are rounded. Annuli are widened by this share of the vectors' lengths to allow for it.
 _SLACK = 1e-5
 
@@ -63,6 +66,10 @@ class Labelled(NamedTuple):
     labels: np.ndarray
     vectors: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Labelled":
+        """Some of the rows."""
+        return Labelled(*(column[rows] for column in self))
+
 
 class WindowSearch:
     """The best rows of each window so far, best first, and a count of the pairs that it scored."""
@@ -78,6 +85,15 @@ class WindowSearch:
 
     def search(self, anchors: Labelled, shard: Labelled, leaf_points: int = LEAF_POINTS) -> None:
         """Take in the rows of one shard."""
+        classes = _LABEL_CLASSES if self._windows.same_label else 1
+        asked, offered = anchors.labels % classes, shard.labels % classes
+        for number in np.intersect1d(asked, offered):
+            walkers = np.flatnonzero(asked == number)
+            self._walk(anchors, walkers, shard.take(offered == number), leaf_points)
+
+    def _walk(
+        self, anchors: Labelled, walkers: np.ndarray, shard: Labelled, leaf_points: int
+    ) -> None:
         points, queries = shard.vectors.astype(float), anchors.vectors.astype(float)
         squares = (points**2).sum(axis=1)
         spans = ((queries**2).sum(axis=1) + squares.max())[:, None]
@@ -96,17 +112,20 @@ class WindowSearch:
             return (meets & (lows <= highs)).any(axis=1)
 
         tree, queries = build_tree(on_sphere, leaf_points), np.pad(queries, ((0, 0), (0, 1)))
-        for first in range(0, len(queries), _ANCHORS_PER_WALK):
-            walking = np.arange(first, min(first + _ANCHORS_PER_WALK, len(queries)))
+        for first in range(0, len(walkers), _ANCHORS_PER_WALK):
+            walking = walkers[first : first + _ANCHORS_PER_WALK]
             for asking, members in leaves_to_search(tree, queries, walking, may_hold):
-                self._score(asking, anchors, Labelled(*(column[members] for column in shard)))
+                self._score(asking, anchors, shard.take(members))
 
     def _score(self, asking: np.ndarray, anchors: Labelled, leaf: Labelled) -> None:
-        scores = as_longs(anchors.vectors[asking] @ leaf.vectors.T)
+        scores = anchors.vectors[asking] @ leaf.vectors.T
+        scores = as_longs(scores) if scores.dtype == object else scores
         self.scored += scores.size
         lows, highs = self.scores[asking, :, -1], self._windows.highs[asking]
-        rows, members = np.nonzero(scores >= lows.min(axis=1, keepdims=True))
-        ids, scores = leaf.ids[members, None], scores[rows, members, None]
+        # Scores that are doubles are exact, so a bound that is rounded to one still loses none.
+        floors = lows.min(axis=1, keepdims=True).astype(scores.dtype)
+        rows, members = np.divmod(np.flatnonzero(scores >= floors), len(leaf.ids))
+        ids, scores = leaf.ids[members, None], as_longs(scores[rows, members, None])
 
         is_alike = anchors.labels[asking[rows]] == leaf.labels[members]
         counts = (is_alike == self._windows.same_label) & (anchors.ids[asking[rows]] != ids[:, 0])

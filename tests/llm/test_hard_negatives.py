@@ -129,3 +129,18 @@ def test_ranges_rule_out_most_subtrees_in_few_dimensions_and_lose_nothing():
         fitting = np.flatnonzero((scores <= high) & (shard.labels != shard.labels[anchor]))
         best = fitting[np.argsort(-scores[fitting], kind="stable")[:5]]
         assert search.ids[anchor, window].tolist() == best.tolist()
+
+
+@pytest.mark.parametrize("labels", [10, 300])
+def test_positives_cost_a_share_of_the_pairs_even_in_many_dimensions(labels):
+    generator = np.random.default_rng(labels)
+    vectors = np.floor(32 * generator.normal(size=(6000, 64)))
+    shard = Labelled(np.arange(6000), np.arange(6000) % labels, vectors)
+    ends = (np.full((50, 1), end) for end in (-(2**63), 2**63 - 1))
+    search = WindowSearch(Windows(*ends, 5, same_label=True))
+    search.search(shard.take(np.arange(50)), shard, leaf_points=64)
+    assert search.scored <= 0.1 * 50 * 6000
+    for anchor in range(50):
+        alike = np.flatnonzero((shard.labels == shard.labels[anchor]) & (shard.ids != anchor))
+        best = alike[np.argsort(-vectors[alike] @ vectors[anchor], kind="stable")[:5]]
+        assert search.ids[anchor, 0].tolist() == best.tolist()
