@@ -47,7 +47,7 @@ def _candidates(index: SuffixIndex, level: int, min_repeats: int) -> tuple[np.nd
     size = 1 << level
 
     def next_in_window(blocks: np.ndarray, bounds: np.ndarray, least: np.ndarray):
-        found = index.next_occurrences(bounds, least)
+        found = index.next_occurrences(bounds, least, level)
         is_inside = (found >= 0) & (found < blocks + 2 * size)
         return blocks[is_inside], found[is_inside], is_inside
 
@@ -125,8 +125,8 @@ def collapse_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) ->
     0, by start and then period. Runs may overlap and lie inside each other. A word is dropped if
     any run has it after its first period, and the others keep the white space before them.
 
-    A null text has no words and stays null. A task needs about 8 * log2(n) bytes for each of the n
-    words of its longest text.
+    A null text has no words and stays null. A task needs about 60 bytes for each of the n words of
+    its longest text to find the runs, and up to 4 * log2(n) more if long passages repeat in it.
     """
     if min_repeats < 3:
         raise ValueError("a run must hold its period at least 3 times")

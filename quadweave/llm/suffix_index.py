@@ -4,55 +4,80 @@ import numpy as np
 
 from quadweave.llm.arrays import run_offsets
 
+# So many questions go through all levels while their arrays are still in the processor's cache.
+_QUESTIONS_AT_ONCE = 1 << 13
+
+
+class _Level:
+    """One bit of every number. Each 32 of them share a long with the count of the ones before."""
+
+    def __init__(self, is_one: np.ndarray):
+        padded = np.append(is_one, np.zeros(32 - len(is_one) % 32, bool))
+        bits = np.packbits(padded, bitorder="little").view("<u4")
+        counts = np.bitwise_count(bits).astype(np.int64)
+        self._cells = (np.cumsum(counts) - counts) << 32 | bits
+        self._zeros = len(is_one) - int(counts.sum())
+
+    def ones_before(self, positions: np.ndarray) -> np.ndarray:
+        cells = self._cells.take(positions >> 5)
+        earlier = cells.astype(np.int32) & ~(-1 << (positions & 31))
+        return (cells >> 32).astype(np.int32) + np.bitwise_count(earlier)
+
+    def down(self, bounds: np.ndarray, ones: np.ndarray, to_ones: np.ndarray) -> np.ndarray:
+        """Where the zeros or the ones of each range lie on the next level."""
+        among_zeros = bounds - ones
+        return among_zeros + to_ones * (self._zeros + ones - among_zeros)
+
 
 class WaveletTree:
     """Numbers below 2 ** 31, searchable by position and value together.
 
     It has the layout of a wavelet matrix (Claude et al. 2015). Each level splits the numbers by one
-    bit, zeros first, and keeps for each position how many ones stand before it.
+    bit, zeros first, and takes two bits per number.
     """
 
     def __init__(self, values: np.ndarray):
-        self.beyond = 1 << int(values.max(initial=0)).bit_length()
         self._levels = []
-        for bit in reversed(range(self.beyond.bit_length() - 1)):
+        for bit in reversed(range(int(values.max(initial=0)).bit_length())):
             is_one = (values & (1 << bit)) != 0
-            ones_before = np.zeros(len(values) + 1, np.int32)
-            np.cumsum(is_one, out=ones_before[1:])
-            self._levels.append((bit, ones_before))
+            self._levels.append((bit, _Level(is_one)))
             values = np.concatenate([values.compress(~is_one), values.compress(is_one)])
 
-    @staticmethod
-    def _down(bounds: np.ndarray, ones: np.ndarray, to_ones: np.ndarray, ones_before: np.ndarray):
-        all_zeros = len(ones_before) - 1 - ones_before[-1]
-        among_zeros = bounds - ones
-        return among_zeros + to_ones * (all_zeros + ones - among_zeros)
-
-    def count_below(self, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """How many numbers lie below each limit, at positions from bounds[0] up to bounds[1]."""
-        sizes, counts = bounds[1] - bounds[0], np.zeros(len(limits), np.int32)
-        for bit, ones_before in self._levels:
-            ones, to_ones = ones_before.take(bounds), limits >> bit & 1
+    def _count_below(self, depth: int, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many numbers in each range of a node at some depth lie below a limit."""
+        counts = np.zeros(len(limits), np.int32)
+        for bit, level in self._levels[depth:]:
+            ones, to_ones = level.ones_before(bounds), limits >> bit & 1
             counts += to_ones * (bounds[1] - bounds[0] - ones[1] + ones[0])
-            bounds = self._down(bounds, ones, to_ones, ones_before)
-        return np.where(limits < self.beyond, counts, sizes)
+            bounds = level.down(bounds, ones, to_ones)
+        return counts
 
-    def select(self, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The number in each range that has `ranks` smaller ones."""
+    def _select(self, depth: int, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The low bits of the number in each range of a node that has `ranks` smaller ones."""
         values = np.zeros(len(ranks), np.int32)
-        for bit, ones_before in self._levels:
-            ones = ones_before.take(bounds)
+        for bit, level in self._levels[depth:]:
+            ones = level.ones_before(bounds)
             zeros = bounds[1] - bounds[0] - ones[1] + ones[0]
             to_ones = (ranks >= zeros).astype(np.int32)
             ranks, values = ranks - to_ones * zeros, values | to_ones << bit
-            bounds = self._down(bounds, ones, to_ones, ones_before)
+            bounds = level.down(bounds, ones, to_ones)
         return values
 
-    def successors(self, bounds: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """The smallest number from `least` up in each range, or -1."""
-        ranks, found = self.count_below(bounds, least), np.full(len(least), -1, np.int32)
+    def successors(self, bounds: np.ndarray, least: np.ndarray, free_bits: int = 31) -> np.ndarray:
+        """The smallest number from `least` up, at positions from bounds[0] up to bounds[1], or -1.
+
+        It may differ from `least` only in its lowest `free_bits`. All such numbers lie under one
+        node, and a question whose range is empty there costs nothing more.
+        """
+        found, depth = np.full(len(least), -1, np.int32), max(len(self._levels) - free_bits, 0)
+        for bit, level in self._levels[:depth]:
+            bounds = level.down(bounds, level.ones_before(bounds), least >> bit & 1)
+        asking = np.flatnonzero((bounds[0] < bounds[1]) & (least >> len(self._levels) == 0))
+        bounds, least = bounds[:, asking], least[asking]
+        ranks = self._count_below(depth, bounds, least)
         has_one = ranks < bounds[1] - bounds[0]
-        found[has_one] = self.select(bounds.compress(has_one, axis=1), ranks[has_one])
+        low_bits = self._select(depth, bounds[:, has_one], ranks[has_one])
+        found[asking[has_one]] = least[has_one] >> free_bits << free_bits | low_bits
         return found
 
 
@@ -95,9 +120,13 @@ class SuffixIndex:
         counts = np.bincount(names)[begins].astype(np.int32)
         return starts[counts >= least], np.array([begins, begins + counts])[:, counts >= least]
 
-    def next_occurrences(self, bounds: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """Where each block next starts, from position `least` on, or -1."""
-        return self._tree.successors(bounds, least)
+    def next_occurrences(self, bounds: np.ndarray, least: np.ndarray, level: int) -> np.ndarray:
+        """Where each block next starts from `least` to the next multiple of 2 ** level, or -1."""
+        found = np.empty(len(least), np.int32)
+        for first in range(0, len(least), _QUESTIONS_AT_ONCE):
+            some = slice(first, first + _QUESTIONS_AT_ONCE)
+            found[some] = self._tree.successors(bounds[:, some], least[some], level)
+        return found
 
     def agreement(self, left: np.ndarray, right: np.ndarray, backwards: bool = False) -> np.ndarray:
         """How many symbols agree from two different positions on, or before them."""

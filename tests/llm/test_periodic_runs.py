@@ -1,6 +1,7 @@
 """Periodic runs against their definition, and the index that finds them against plain search."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,30 @@ def test_range_successors(values, data):
     assert WaveletTree(np.array(values, np.int32)).successors(bounds, least).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [31, 32, 33, 256, 300])
+def test_successors_inside_aligned_windows(size):
+    generator = np.random.default_rng(size)
+    values = generator.permutation(size).astype(np.int32)
+    bounds = np.sort(generator.integers(0, size + 1, (2, 400), np.int32), axis=0)
+    least = generator.integers(0, 2 * size, 400, np.int32)
+    for bits in range(11):
+        expected = [
+            min((v for v in values[begin:end] if v >= x and v >> bits == x >> bits), default=-1)
+            for begin, end, x in zip(*bounds, least)
+        ]
+        assert WaveletTree(values).successors(bounds, least, bits).tolist() == expected
+
+
+def test_a_wavelet_tree_takes_two_bits_per_number_and_level():
+    values = np.arange(1 << 18, dtype=np.int32)
+    tracemalloc.start()
+    tree = WaveletTree(values)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1.1 * len(values) * 18 / 4
+    assert tree.successors(np.array([[9], [99]]), np.array([5])).tolist() == [9]
+
+
 @pytest.mark.parametrize("thresholds", [(6, 4), (1, 3), (20, 7)])
 def test_nested_loops_give_exactly_the_runs_of_the_definition(thresholds):
     generator = random.Random(13)
