@@ -27,6 +27,9 @@ from quadweave.plans.scratch import materialize, measure, releasing_shuffles
 
 # Sums of decimals, unlike those of doubles, do not depend on the order in which tasks finish.
 _EXACT_WEIGHT = "decimal(38,18)"
+# Weights are summed in bands of so many powers of two, so that any double fits such a decimal.
+_BAND_BITS = 8
+_LEAST_WEIGHT, _GREATEST_WEIGHT = 1e-100, 1e100
 
 
 class Mix(NamedTuple):
@@ -52,7 +55,8 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     """(origin, knots, areas, weight): two or more weights, and the integral up to each."""
 
     def usable(weight: Column) -> Column:
-        return F.when((weight > 0) & (weight < math.inf), weight).otherwise(0.0)
+        bounded = F.least(F.greatest(weight, F.lit(_LEAST_WEIGHT)), F.lit(_GREATEST_WEIGHT))
+        return F.when((weight > 0) & (weight < math.inf), bounded).otherwise(0.0)
 
     def add_area(areas: Column, step: Column) -> Column:
         return F.array_append(areas, areas[step - 1] + (knots[step - 1] + knots[step]) / 2)
@@ -69,14 +73,16 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 
 def _words_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> float:
     """Reshare what lies above the sources' limits among the others, until none is above."""
-    level = 0.0
+    band = F.floor(F.log2("weight") / _BAND_BITS) * _BAND_BITS
+    banded, level = sources.where("weight > 0").withColumn("unit", F.pow(2.0, band)), 0.0
     while True:
         is_full = F.col("weight") * level >= F.col("source_size") * max_epochs
-        full_size, open_weight = sources.agg(
-            F.sum(F.when(is_full, F.col("source_size")).otherwise(0)),
-            F.sum(F.when(~is_full, F.col("weight").cast(_EXACT_WEIGHT))),
-        ).first()
-        raised = (budget - full_size * max_epochs) / float(open_weight) if open_weight else level
+        units = (F.col("weight") / F.col("unit")).cast(_EXACT_WEIGHT)
+        sums = F.sum(F.when(is_full, F.col("source_size"))), F.sum(F.when(~is_full, units))
+        bands = banded.groupBy("unit").agg(*map(F.zeroifnull, sums)).collect()
+        full_size = sum(size for _, size, _ in bands)
+        open_weight = math.fsum(unit * float(weight) for unit, _, weight in bands)
+        raised = (budget - full_size * max_epochs) / open_weight if open_weight else level
         if raised <= level:
             return level
         level = raised
@@ -137,7 +143,8 @@ def mix_sources(
     Null is a source like any other. A null or empty text has size 0 and is never taken. Repeated
     rows are separate documents, and copies that are due together go by source. A source without a
     schedule gets nothing, and of several schedules the greatest holds. A weight that is null,
-    negative or not finite counts as 0. An empty table gives an empty mix.
+    negative or not finite counts as 0, and any other is held between 1e-100 and 1e100; within those
+    only the ratios of weights matter. An empty table gives an empty mix.
     """
     if not (0 <= corpus_epochs < math.inf and 0 <= max_epochs < math.inf):
         raise ValueError("corpus_epochs and max_epochs must be finite and not negative")
@@ -170,6 +177,31 @@ def mix_sources(
     return Mix(described, documents, order.drop("serial"))
 
 
+def shares_by_phase(mix: Mix, phases: int = 10) -> DataFrame:
+    """(phase, source, words, share): what a mix really feeds in each of some equal spans of words.
+
+    This is for checking a curriculum before it is trained on. Phases count from 0, a copy that
+    crosses their borders is split, and a source has no row for a phase in which it gives nothing.
+    """
+    if phases < 1:
+        raise ValueError("there must be at least one phase")
+    total = mix.order.agg(F.sum("words")).first()[0] or 1
+
+    def phase_of(position: str) -> str:
+        return f"CAST({position} AS DECIMAL(19)) * {phases} DIV {total}"
+
+    def start_of(phase: str) -> str:
+        return f"(CAST({phase} AS DECIMAL(19)) * {total} + {phases - 1}) DIV {phases}"
+
+    touched = f"explode(sequence({phase_of('position')}, {phase_of('position + words - 1')}))"
+    end = F.least(F.expr("position + words"), F.expr(start_of("phase + 1")))
+    inside = end - F.greatest("position", F.expr(start_of("phase")))
+    spans = mix.order.withColumn("phase", F.expr(touched))
+    fed = spans.groupBy("phase", "source").agg(F.sum(inside).alias("words")).where("words > 0")
+    length = F.expr(start_of("phase + 1")) - F.expr(start_of("phase"))
+    return fed.withColumn("share", F.col("words") / length)
+
+
 def texts_in_order(docs: DataFrame, mix: Mix) -> DataFrame:
     """(position, doc_id, source, epoch, text) for every copy in a mix of `docs`, range-sorted."""
     texts = docs.select(*row_key(), text()).dropDuplicates(ROW_KEY)

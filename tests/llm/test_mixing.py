@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quadweave.llm.mixing import mix_sources, texts_in_order
+from quadweave.llm.mixing import mix_sources, shares_by_phase, texts_in_order
 from quadweave.llm.queries import source_mixture
 from tests.llm.corpora import docs_frame, odd_rows, prose, spaced_words
 from tests.support.rows import bag, records
@@ -93,6 +93,23 @@ def test_texts_come_in_order_with_the_planned_words(spark, rows, mix):
     assert sum(row.text not in whole for row in texts) <= len(SCHEDULES)
 
 
+@pytest.mark.parametrize("phases", [1, 37])
+def test_shares_by_phase_count_every_word_where_it_falls(mix, phases):
+    order = mix.order.orderBy("position").collect()
+    words = [row.source for row in order for _ in range(row.words)]
+    fed = Counter((at * phases // len(words), source) for at, source in enumerate(words))
+    lengths = Counter(phase for phase, _ in fed.elements())
+    expected = ((*key, count, count / lengths[key[0]]) for key, count in fed.items())
+    assert bag(shares_by_phase(mix, phases)) == bag(expected)
+
+
+def test_weights_of_any_magnitude_share_by_their_ratios(spark):
+    rows = [(n, "word " * 10, source) for n, source in enumerate("xyz")]
+    schedules = [("x", [1e308, 1e308]), ("y", [0.0, 6e-30]), ("z", [1e-30])]
+    documents = mixed(spark, rows, schedules, 1, 2).documents.select("source", "target", "taken")
+    assert bag(documents) == bag([("x", 20.0, 20), ("y", 7.5, 7), ("z", 2.5, 2)])
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_order_of_rows(spark, rows, mix):
     again = mixed(spark, rows[::-1], list(SCHEDULES.items()), 1.2, 2.5)
     assert bag(again.order) == bag(mix.order) and bag(again.documents) == bag(mix.documents)
