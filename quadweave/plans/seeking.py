@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadweave.plans.joins import near, semi_join
+
 MAX_SOUGHT_KEYS = 1024
 
 _MAX_KEY_BYTES = 2048
@@ -17,6 +19,11 @@ _MAX_KEY_BYTES = 2048
 _VALUES_PER_LIST = 10
 
 
+def is_seekable(name: str) -> Column:
+    """Whether a text is short enough to be among `few_keys`."""
+    return F.octet_length(name) <= _MAX_KEY_BYTES
+
+
 def few_keys(keys: DataFrame, share: float = 1.0) -> list[str] | None:
     """The distinct texts of a one-column frame, or None if they are too long or too many.
 
@@ -24,7 +31,7 @@ def few_keys(keys: DataFrame, share: float = 1.0) -> list[str] | None:
     """
     most = int(MAX_SOUGHT_KEYS * share)
     distinct = keys.toDF("key").dropna().distinct()
-    short = distinct.select(F.when(F.octet_length("key") <= _MAX_KEY_BYTES, F.col("key")))
+    short = distinct.select(F.when(is_seekable("key"), F.col("key")))
     found = [row[0] for row in short.take(most + 1)]
     return None if len(found) > most or None in found else sorted(found)
 
@@ -40,6 +47,11 @@ def _any_of(tests: list[str]) -> str:
     return f"({_any_of(tests[: len(tests) // 2])} OR {_any_of(tests[len(tests) // 2 :])})"
 
 
+def _in_short_lists(name: str, constants: list[str]) -> list[str]:
+    starts = range(0, len(constants), _VALUES_PER_LIST)
+    return [f"{name} IN ({', '.join(constants[at : at + _VALUES_PER_LIST])})" for at in starts]
+
+
 def has_first_word(name: str, texts: Iterable[str]) -> Column:
     """Whether a column starts with the same word as one of `texts`, by one lookup in a hash set."""
     words = [_constant(text.partition(" ")[0]) for text in texts]
@@ -49,11 +61,7 @@ def has_first_word(name: str, texts: Iterable[str]) -> Column:
 def is_sought(name: str, texts: Iterable[str], first_words: Iterable[str] = ()) -> Column:
     """A filter for the scan that keeps the `texts`, and all texts with one of the `first_words`."""
     texts, first_words = sorted(set(texts)), sorted(set(first_words))
-    constants = [_constant(text) for text in texts]
-    tests = [
-        f"{name} IN ({', '.join(constants[at : at + _VALUES_PER_LIST])})"
-        for at in range(0, len(constants), _VALUES_PER_LIST)
-    ]
+    tests = _in_short_lists(name, [_constant(text) for text in texts])
     tests += [f"{name} >= {_constant(w)} AND {name} < {_constant(w + '!')}" for w in first_words]
     if not tests:
         return F.lit(False)
@@ -61,6 +69,18 @@ def is_sought(name: str, texts: Iterable[str], first_words: Iterable[str] = ())
     return has_first_word(name, texts + first_words) & F.expr(_any_of(tests))
 
 
+def with_numbers_of(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """The rows of a table whose integer `name` occurs in a batch.
+
+    A few numbers are sought, however far apart they are. More are joined with the ranges they span.
+    """
+    found = batch.select(name).dropna().distinct().take(MAX_SOUGHT_KEYS + 1)
+    if len(found) > MAX_SOUGHT_KEYS:
+        return semi_join(near(table, batch, name), batch, name)
+    tests = _in_short_lists(name, [f"{row[0]}L" for row in sorted(found)])
+    return table.where(_any_of(tests) if tests else "false")
+
+
 class ReadCost(NamedTuple):
     """The rows that a read gave, and the rows and files that its scans went through for them."""
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quadweave import GraphConfig, Namespaces, QuadStore, Snapshot
+from quadweave.plans import seeking
 from quadweave.plans.scratch import materialize
 from quadweave.queries.deployment import MAIN
 from quadweave.queries.streams import stream_mutation_log
@@ -200,6 +201,35 @@ def test_late_calls_take_their_place(spark, deliver, location):
         arrive(write(15, 1, "set"))
 
 
+@pytest.mark.parametrize("most_sought", [0, 100], ids=["joined", "sought"])
+def test_open_transactions_cost_later_batches_nothing(
+    spark, deliver, location, tmp_path, monkeypatch, most_sought
+):
+    def arrive(*rows):
+        def start(feed):
+            return mutations.apply_log_stream(feed, QuadStore.open(spark, location), CONFIG)
+
+        return QuadStore(deliver(start, "mutations", *rows))
+
+    def add(seq, tx_id):
+        return call(seq, "add_vertex", "g", tx_id, vertex_id=f"v{seq}")
+
+    monkeypatch.setattr(seeking, "MAX_SOUGHT_KEYS", most_sought)
+    store_of(spark, location, [], "g")
+    arrive(add(1, -7), *[add(seq, 8) for seq in range(10, 2010)])
+    with rows_read(spark, tmp_path) as read:
+        store = arrive(add(1, -7), add(3000, -7), call(3001, "commit", "g", 9))
+    assert 0 < read.total() < 100
+    waiting = mutations.open_transactions(store).drop("waiting_since")
+    assert bag(waiting) == bag([(-7, 2, 1), (8, 2000, 10)])
+
+    committed = arrive(call(3002, "commit", "g", -7))
+    assert bag(committed.table("applied_calls").select("seq")) == bag([(1,), (3000,)])
+    again = arrive(call(3002, "commit", "g", -7), add(1, -7))
+    assert again.last_edit == committed.version and again.graph(CONFIG).vertices.count() == 2
+    assert bag(mutations.open_transactions(again).select("tx_id")) == bag([(8,)])
+
+
 @pytest.mark.parametrize("config, batches", [(CONFIG, 3), (NATIVE, 2)], ids=["multi", "simple"])
 def test_late_calls_redo_only_what_they_can_affect(spark, deliver, location, config, batches):
     def find_nodes(calls):
