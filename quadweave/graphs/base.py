@@ -74,6 +74,14 @@ class PropertyGraph:
         """
         return self
 
+    def towards(self, ends: DataFrame) -> "PropertyGraph":
+        """Like `around`, for what leads to a few vertices or values.
+
+        The view has all edges that end at one of them, and all vertex properties with one as their
+        value. Anything else may be missing.
+        """
+        return self
+
     def annotation_candidates(self, role: Role) -> DataFrame:
         """(owner, key, value) of the edge or meta-properties, and maybe of some hidden ones."""
         if role is Role.EDGE_PROPERTY:

@@ -37,7 +37,8 @@ class PendingGraph(StoredGraph):
         ends_vertex = (F.col("change") == "delete") & F.col("p").isin(RDF_TYPE, SUB_CLASS_OF)
         self._rows, seen = measure(latest.sortWithinPartitions("p"), ends=F.count_if(ends_vertex))
         self.has_lost_vertices: bool = seen["ends"] > 0
-        super().__init__(self._merged, published.config, False, published.seek and self._seek)
+        seek = published.seek and self._seek
+        super().__init__(self._merged, published.config, False, seek, published.seeks_objects)
 
     def _merged(self) -> DataFrame:
         triples = self._published.triples

@@ -63,7 +63,8 @@ class StoredGraph(PropertyGraph):
     Vertices are term texts, and the id of an edge or vertex property is its first triple, quoted.
     Both have a further column `node`, the object of that triple. Pass `has_repeats=False` for
     triples that are known to be distinct, which saves a shuffle per element kind. `seek` may
-    give the distinct triples that are `Sought`, without reading all others.
+    give the distinct triples that are `Sought`, without reading all others. It is asked for objects
+    only if it `seeks_objects`.
     """
 
     def __init__(
@@ -72,6 +73,7 @@ class StoredGraph(PropertyGraph):
         config: GraphConfig = GraphConfig(),
         has_repeats: bool = True,
         seek: Callable[[Sought], DataFrame] | None = None,
+        seeks_objects: bool = False,
     ):
         self._triples = triples
         self.config = config
@@ -79,6 +81,7 @@ class StoredGraph(PropertyGraph):
         self.has_repeats = has_repeats
         self.value_types = config.value_types
         self.seek = seek
+        self.seeks_objects = seeks_objects
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -170,6 +173,10 @@ class StoredGraph(PropertyGraph):
         heads = self.seek and few_keys(elements.select(terms.head(elements[0])))
         return self if heads is None else _Surroundings(self, heads)
 
+    def towards(self, ends: DataFrame) -> StoredGraph:
+        texts = few_keys(ends.select(terms.stored_text(ends[0]))) if self.seeks_objects else None
+        return self if texts is None else _Approaches(self, texts)
+
     @cached_property
     def edge_starts(self) -> DataFrame:
         """(src, label, node) for every triple with an edge predicate, complete edge or not."""
@@ -286,6 +293,43 @@ class _Surroundings(StoredGraph):
         return self._whole.around(candidates.select("dst")).among_vertices(candidates, "dst")
 
 
+class _Approaches(StoredGraph):
+    """The triples of a few objects. The nodes and vertices they come from are sought in turn."""
+
+    def __init__(self, whole: StoredGraph, texts: Sequence[str]):
+        super().__init__(whole.seek(Sought(objects=texts)), whole.config, has_repeats=False)
+        self._whole = whole
+
+    def with_role(self, role: Role) -> DataFrame:
+        return self._whole.having_role(self.triples, role)
+
+    def among_vertices(self, rows: DataFrame, *columns: str) -> DataFrame:
+        kept = written = materialize(rows)
+        for name in columns:
+            kept = self._whole.around(written.select(name)).among_vertices(kept, name)
+        return kept
+
+    def _firsts(self, role: Role, seconds: DataFrame) -> DataFrame:
+        """The triples with a role that lead to the `node` of one of some second triples."""
+        nodes = seconds.selectExpr("node AS o")
+        return semi_join(self._whole.towards(nodes).with_role(role), nodes, "o")
+
+    @cached_property
+    def edge_starts(self) -> DataFrame:
+        is_multi, role = self.config.multi_edge, Role.EDGE
+        starts = self._firsts(role, self.edge_targets) if is_multi else self.with_role(role)
+        return self._pick(starts, src="s", label="p", node="o")
+
+    @cached_property
+    def vertex_properties(self) -> DataFrame:
+        role = Role.VERTEX_PROPERTY
+        candidates = self.with_role(role).unionByName(self._firsts(role, self.list_values))
+        starts = self.among_vertices(candidates.distinct(), "s")
+        # A resource that is sought as a value may be a list node, which stands for its entries.
+        nodes = self._whole.around(starts.where(~terms.is_literal("o")).select("o"))
+        return self.over(nodes.triples).as_properties(starts)
+
+
 class _NamingPerGraph:
     """Encodes and decodes each row by the namespaces of its own graph."""
 

@@ -4,6 +4,7 @@ A request has a `request_id` and, as far as the lookup needs them, an `element_i
 (out, in or both), the filters `edge_labels` and `prop_keys`, and `value_type` and `value_text`. A
 null or empty filter lets everything pass. Ids that are malformed or unknown give no row.
 The labels and properties of up to about a thousand vertices are sought in a clustered store.
+With an object index, so are their edges and the holders of as many values.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,9 @@ from quadweave.graphs.base import Naming, PropertyGraph, incidences
 from quadweave.graphs.extracts import NarrowedGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.operators.scans import describe_edges, with_label
+from quadweave.plans.frames import union_all
 from quadweave.plans.joins import join, request_join, semi_join
+from quadweave.plans.scratch import materialize
 from quadweave.vocabulary import Role
 
 Lookup = Callable[[StoredGraph, DataFrame], DataFrame]
@@ -95,14 +98,25 @@ def edges_by_id(graph: StoredGraph, requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_edges(graph: PropertyGraph, asked: DataFrame) -> tuple[DataFrame, PropertyGraph]:
+    """Each (vertex, side) with its edge candidates, and a graph with the labels of their ends."""
+    keys, arriving = ["vertex", "side"], graph.towards(asked.select("vertex"))
+    if arriving is graph:
+        return request_join(asked, incidences(graph.edge_candidates), keys), graph
+    views = {"out": graph.around(asked.select("vertex")), "in": arriving}
+    ends = union_all(*[incidences(view.edge_candidates, [side]) for side, view in views.items()])
+    found = materialize(request_join(asked, ends, keys))
+    return found, graph.around(found.select(F.explode(F.array("vertex", "other"))))
+
+
 def _requested_incidences(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     """The edges of the requested vertices, with the `times` that the label filter lists them."""
     asked = _of_vertices(graph, requests, _sides(), _wanted(graph.naming, Role.EDGE, "edge_labels"))
     listed = F.size("wanted") - F.size(F.array_remove("wanted", F.col("label")))
-    found = request_join(asked, incidences(graph.edge_candidates), ["vertex", "side"])
-    found = graph.among_vertices(found, "vertex")
+    found, nearby = _with_edges(graph, asked)
+    found = nearby.among_vertices(found, "vertex")
     passing = found.withColumn("times", F.when(F.isnull("wanted"), 1).otherwise(listed))
-    return with_label(graph, passing.where(F.col("times") > 0), "other", "other_label")
+    return with_label(nearby, passing.where(F.col("times") > 0), "other", "other_label")
 
 
 def incident_edges(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
@@ -196,7 +210,8 @@ def vertices_by_value(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     )
     keys = F.array_distinct(F.transform("wanted", lambda key: terms.iri(key)))
     asked = sought.withColumn("slot", F.explode(F.coalesce(keys, F.array(any_key))))
-    offered = semi_join(graph.vertex_properties, sought, "value").select(
+    holding = graph.towards(sought.select("value"))
+    offered = semi_join(holding.vertex_properties, sought, "value").select(
         "vertex", "value", F.explode(F.array(terms.iri("key"), any_key)).alias("slot")
     )
     found = request_join(asked, offered, ["value", "slot"])
@@ -207,3 +222,18 @@ def vertices_by_value(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
         graph.naming.decode_vertex("vertex").alias("vertex_id"),
         F.col("count").alias("matches"),
     )
+
+
+def referrers_by_value(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
+    """(request_id, label, vertices, edges): the edges that end at what `vertices_by_value` finds.
+
+    `vertices` is how many of those have such an edge. Edges are counted per vertex first, so a hub
+    costs a request no more than any other vertex.
+    """
+    holders = vertices_by_value(graph, requests).selectExpr("request_id", "resource AS dst")
+    holders = materialize(holders)
+    arriving = semi_join(graph.towards(holders.select("dst")).edges, holders, "dst")
+    label = graph.naming.decode(Role.EDGE, "label").alias("label")
+    degrees = arriving.groupBy("dst", label).count()
+    per_label = join(holders, degrees, "dst").groupBy("request_id", "label")
+    return per_label.agg(F.count("*").alias("vertices"), F.sum("count").alias("edges"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadweave.config import GraphConfig
 from quadweave.graphs.extracts import copy_of_names
 from quadweave.operators import lookups, maintenance, profiling, scans, surroundings
+from quadweave.plans.scratch import new_location
 from quadweave.queries.deployment import (
     CATALOG,
     MAIN,
@@ -16,6 +17,7 @@ from quadweave.queries.deployment import (
 )
 from quadweave.sources.quads import is_graph, named_by_graph
 from quadweave.sources.tables import read_table
+from quadweave.store import QuadStore
 from quadweave.vocabulary import Role
 
 
@@ -111,6 +113,14 @@ def vertices_by_value(spark: SparkSession, folder: str) -> DataFrame:
     return _answer(spark, folder, lookups.vertices_by_value, "value")
 
 
+def referrers_by_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the main graph by object, and count what points at the holders of each sought value."""
+    quads = all_quads(spark, folder).where(is_graph(MAIN.graph)).distinct()
+    store = QuadStore.create(new_location(spark, "store"), quads, object_index=True)
+    requests = _requests(spark, folder, "value").where(is_graph(MAIN.graph))
+    return lookups.referrers_by_value(store.graph(MAIN), requests)
+
+
 def outage_impact_paths(spark: SparkSession, folder: str) -> DataFrame:
     """From each requested vertex, every path over a link to a peer and on to that peer's owner."""
     hops = surroundings.Hop("links_to", ("out", "in")), surroundings.Hop("owns", ("in",))

@@ -69,13 +69,15 @@ def _bare(head: str) -> str:
 
 
 class Sought(NamedTuple):
-    """The triples whose subject has one of a few `terms.head`s, or else that use some `names`.
+    """Some triples, given in one of three ways. Each gives a filter that reaches the scan.
 
-    A name is the term text of a class or predicate. Both kinds of filter reach the scan.
+    `heads` are the `terms.head`s of their subjects, `names` the term texts of classes or predicates
+    that they use, and `objects` the `terms.stored_text`s of their objects.
     """
 
     heads: Sequence[str] = ()
     names: Sequence[str] = ()
+    objects: Sequence[str] = ()
 
     def _named(self, classes: Iterable[str]) -> Column:
         predicates = [_bare(name) for name in self.names]
@@ -83,11 +85,15 @@ class Sought(NamedTuple):
 
     def among_triples(self) -> Column:
         """The filter for triples in term text."""
+        if self.objects:
+            return terms.stored_text("o").isin(list(self.objects))
         iris, others = filter(_is_whole_iri, self.heads), filterfalse(_is_whole_iri, self.heads)
         return self._named(self.names) if self.names else is_sought("s", iris, others)
 
     def in_table(self, table: DataFrame) -> DataFrame:
         """These quads of a quads table, in which an IRI and a blank node can have the same text."""
+        if self.objects:
+            return from_columns(table.where(is_sought("o", self.objects)))
         if self.names:
             found = from_columns(table.where(self._named(map(_bare, self.names))))
             return found.where(self.among_triples())

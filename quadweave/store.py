@@ -7,6 +7,9 @@ does not name are not touched. `compact` folds the changes back into the table.
 A table that the store writes is clustered. Graphs are dealt out to a few folders, the *shelves*,
 and each is cut into ranges of graph, predicate and subject. A read of one graph opens one shelf,
 and a read of some predicates or a few subjects skips the files and pages of all others.
+
+A store may also keep an *object index*: the same table once more, sorted by graph and object. It
+does for incoming edges and for searches by value what the table does for subjects.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import difference, is_broadcastable
 from quadweave.plans.joins import join, mark_join, missing_from, semi_join, touched_ranges
+from quadweave.plans.scratch import materialize
+from quadweave.plans.seeking import is_seekable
 from quadweave.sources.quads import QUAD, TRIPLE, Sought, from_columns, is_graph, to_columns
 from quadweave.sources.snapshots import Layout, Snapshot, TableFiles, Tables, fresh_output
 from quadweave.sources.tables import SCHEMAS
@@ -33,11 +38,13 @@ from quadweave.writes.changes import ChangeSet, HasChanges
 
 _QUADS = "quads"
 _CHANGES = "changes"
+_BY_OBJECT = "quads_by_object"
 _KEYED_QUAD = ["graph", *TRIPLE]
 _SHELVES = 32
 _LAYOUTS = {
     _QUADS: Layout("s", within=("g", "p"), split_by=("o",), folders_by=("shelf",)),
     _CHANGES: Layout("s", within=("g", "p")),
+    _BY_OBJECT: Layout("o", within=("g",), split_by=("p", "s"), folders_by=("shelf",)),
 }
 
 
@@ -78,15 +85,22 @@ class QuadStore:
         return cls(replace(snapshot, tables={_QUADS: files}, notes={"repeats": bool(paths)}))
 
     @classmethod
-    def create(cls, location: str, quads: DataFrame, reports: Tables | None = None) -> QuadStore:
+    def create(
+        cls,
+        location: str,
+        quads: DataFrame,
+        reports: Tables | None = None,
+        object_index: bool = False,
+    ) -> QuadStore:
         """Publish distinct `quads` as the whole content of the store at `location`."""
-        return cls(fresh_output(quads.sparkSession, location))._rewrite(quads, reports)
+        empty = cls(fresh_output(quads.sparkSession, location))
+        return empty._rewrite(quads, reports, notes={"object_index": object_index})
 
     def adopt(self, dump: str) -> QuadStore:
         """Publish the quads table at `dump` as the next version. Like a seed, it is not copied."""
         path = Folder(self.snapshot.spark, dump).location
         adopted = self._starting_from(self.snapshot, [path]).snapshot
-        tables = {**self.snapshot.without(_CHANGES).tables, **adopted.tables}
+        tables = {**self.snapshot.without(_CHANGES, _BY_OBJECT).tables, **adopted.tables}
         notes = {**adopted.notes, **dict.fromkeys(("last_edit", "last_adoption"), self.version + 1)}
         return QuadStore(replace(self.snapshot, tables=tables).publish(notes=notes))
 
@@ -114,6 +128,11 @@ class QuadStore:
         """Whether the store has written its quads table itself, which it has not for a seed."""
         return "shelf" in StructType.fromJson(self.snapshot.tables[_QUADS].schema).names
 
+    @property
+    def has_object_index(self) -> bool:
+        """Whether objects can be sought. An adopted dump has no index until it is compacted."""
+        return _BY_OBJECT in self.snapshot.tables
+
     def table(self, name: str) -> DataFrame:
         """A side table, or under the name `quads` the quads table without later changes."""
         rows = self.snapshot.table(name)
@@ -131,12 +150,13 @@ class QuadStore:
         """The triples of one graph as (s, p, o)."""
         return self.quads_of(graph).drop("g")
 
-    def _shelf(self, graph: str | None) -> DataFrame:
-        table, is_on_shelf = self.snapshot.table(_QUADS), F.col("shelf") == _shelf_of(F.lit(graph))
+    def _shelf(self, graph: str | None, name: str = _QUADS) -> DataFrame:
+        table, is_on_shelf = self.snapshot.table(name), F.col("shelf") == _shelf_of(F.lit(graph))
         return table.where(is_on_shelf) if self.is_clustered else table
 
     def _seek(self, graph: str | None, sought: Sought) -> DataFrame:
-        written = sought.in_table(self._shelf(graph).where(is_graph(graph)))
+        shelf = self._shelf(graph, _BY_OBJECT if sought.objects else _QUADS)
+        written = sought.in_table(shelf.where(is_graph(graph)))
         if _CHANGES in self.snapshot.tables:
             changes = self._latest_change_per_quad().where(is_graph(graph))
             written = _merged(written, changes.where(sought.among_triples()))
@@ -160,7 +180,8 @@ class QuadStore:
     def graph(self, config: GraphConfig) -> StoredGraph:
         """One graph as a property graph."""
         seek = functools.partial(self._seek, config.graph) if self.is_clustered else None
-        return StoredGraph(lambda: self.triples(config.graph), config, self.has_repeats, seek)
+        triples = functools.partial(self.triples, config.graph)
+        return StoredGraph(triples, config, self.has_repeats, seek, self.has_object_index)
 
     def union_graph(self, config: GraphConfig = GraphConfig()) -> StoredGraph:
         """The triples of all graphs together as one property graph."""
@@ -207,12 +228,20 @@ class QuadStore:
             is_near = touched_ranges(to_columns(quads), "g", "s", per="p")
             nearby = self._read(self.table(_QUADS), is_near)
             quads = missing_from(_keyed(quads), _keyed(nearby), _KEYED_QUAD)
-        appends = {_QUADS: _as_table(quads), **(appends or {})}
-        return _published(self.snapshot, reports, appends, notes)
+        added = {_QUADS: _as_table(quads)}
+        if self.has_object_index:
+            rows = materialize(added[_QUADS])
+            added = {_QUADS: rows, **_index_of(rows)}
+        return _published(self.snapshot, reports, {**added, **(appends or {})}, notes)
+
+    def compact(self, object_index: bool | None = None) -> QuadStore:
+        """Publish the same quads as one clustered table without repeats, the fastest to read.
 
-    def compact(self) -> QuadStore:
-        """Publish the same quads as one clustered table without repeats, the fastest to read."""
-        return self._rewrite(self.quads().distinct() if self.has_repeats else self.quads())
+        `object_index` says whether the store keeps one from now on. By default nothing changes.
+        """
+        quads = self.quads().distinct() if self.has_repeats else self.quads()
+        notes = {} if object_index is None else {"object_index": object_index}
+        return self._rewrite(quads, notes=notes)
 
     def changes_since(self, other: QuadStore) -> DataFrame:
         """The net change (g, change, s, p, o) from any other version, earlier or later, to this.
@@ -253,8 +282,11 @@ class QuadStore:
         notes: Mapping[str, Any] | None = None,
     ) -> QuadStore:
         tables = {_QUADS: _as_table(quads), **(reports or {})}
-        notes = {"repeats": False, **(notes or {})}
-        return _published(self.snapshot.without(_CHANGES), tables, appends, notes)
+        notes = {**self.snapshot.notes, "repeats": False, **(notes or {})}
+        emptied = self.snapshot.without(_CHANGES, _BY_OBJECT).laying_out(_LAYOUTS)
+        staged = emptied.stage(tables, appends)
+        index = _index_of(staged.table(_QUADS)) if notes.get("object_index") else None
+        return _published(staged, index, None, notes)
 
 
 def _published(
@@ -271,6 +303,11 @@ def _as_table(quads: DataFrame) -> DataFrame:
     return to_columns(quads).withColumn("shelf", _shelf_of(F.col("g")))
 
 
+def _index_of(table: DataFrame) -> Tables:
+    """Long texts and vectors are left out, since a search for one scans the table anyway."""
+    return {_BY_OBJECT: table.where(is_seekable("o"))}
+
+
 def _merged(written: DataFrame, changes: DataFrame) -> DataFrame:
     """What one change per quad makes of the `written` quads."""
     untouched = join(_keyed(written), _keyed(changes), _KEYED_QUAD, "left_anti").select(QUAD)

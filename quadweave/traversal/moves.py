@@ -10,7 +10,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.graphs.base import incidences
+from quadweave.graphs.base import PropertyGraph, incidences
 from quadweave.plans.frames import union_all
 from quadweave.plans.joins import fan_out_join, join, semi_join
 from quadweave.plans.scratch import materialize, materialize_all
@@ -57,23 +57,32 @@ class Moves(Traversers):
             rows, fields = join(rows, self.graph.labels, "vertex"), [*fields, "label"]
         return self._moved(rows, F.struct(*fields), Kind.VERTEX)
 
+    def _views(self, sides: tuple[str, ...]) -> dict[tuple[str, ...], PropertyGraph]:
+        """Where to read the edges on some sides. If one side needs a scan, that serves both."""
+        needs_scan = "in" in sides and self._leading_here is self.graph
+        if needs_scan or ("out" in sides and self._nearby is self.graph):
+            return {sides: self.graph}
+        return {(side,): self._nearby if side == "out" else self._leading_here for side in sides}
+
     def _steps(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> DataFrame:
         """(at, other, crossed, times) per edge and side. A label given twice counts twice."""
         self._require("following edges", Kind.VERTEX)
-        graph = self._nearby if sides == ("out",) else self.graph
-        edges = graph.edges_labelled(*labels).withColumn("crossed", edge_struct())
+        ends = [
+            incidences(view.edges_labelled(*labels).withColumn("crossed", edge_struct()), served)
+            for served, view in self._views(sides).items()
+        ]
         times = F.lit(1)
         for label, count in Counter(labels).items():
             if count > 1:
                 is_label = self.graph.is_named(Role.EDGE, F.col("label"), label)
                 times = F.when(is_label, count).otherwise(times)
         crossed = F.col("crossed").withField("side", F.col("side"))
-        steps = incidences(edges, sides).select("vertex", "other", crossed, times)
+        steps = union_all(*ends).select("vertex", "other", crossed, times)
         return steps.toDF("at", "other", "crossed", "times")
 
     def _leaving(self, sides: tuple[str, ...]) -> Self:
         """A traversal stays narrow only as long as it seeks the edges that it follows."""
-        return self._with(self.rows, is_narrow=sides == ("out",) and self._nearby is not self.graph)
+        return self._with(self.rows, is_narrow=self.graph not in self._views(sides).values())
 
     def _hop(self, sides: tuple[str, ...], labels: tuple[str, ...]) -> Self:
         steps = self._steps(sides, labels).drop("crossed")

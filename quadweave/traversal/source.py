@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.functions import syntax
+from quadweave.functions.values import typed_term
 from quadweave.graphs.base import PropertyGraph
 from quadweave.graphs.stored import StoredGraph
 from quadweave.graphs.subgraph import Subgraph
 from quadweave.plans.frames import numbered_copies
-from quadweave.plans.joins import fan_out_join, join
+from quadweave.plans.joins import fan_out_join, join, semi_join
 from quadweave.plans.scratch import materialize
 from quadweave.traversal import patterns, shapes
 from quadweave.traversal.branches import Branches
@@ -132,17 +133,21 @@ class TraversalSource:
         it = F.expr("struct(vertex AS id, label)" if self.per_label else "struct(vertex AS id)")
         return self._start(rows, it, Kind.VERTEX, repeats)
 
+    @property
+    def _one_row(self) -> DataFrame:
+        return self.graph.labels.sparkSession.range(1, numPartitions=1)
+
     def _listed(self, items: Sequence[Any]) -> DataFrame:
         if len(items) == 1 and isinstance(items[0], DataFrame):
             return items[0].toDF("item")
-        one_row = self.graph.labels.sparkSession.range(1, numPartitions=1)
-        return one_row.select(F.explode(shapes.constant(list(items))).alias("item"))
+        return self._one_row.select(F.explode(shapes.constant(list(items))).alias("item"))
 
     def V(self, *ids: Any) -> Traversal:
         """Start at all vertices, or at those of the given ids or a one-column DataFrame of ids.
 
         A clustered store seeks up to about a thousand ids instead of scanning for them. So it does
         for their properties and outgoing edges, and for later hops as long as those stay as few.
+        With an object index it also seeks incoming edges.
         """
         if not ids:
             return self._on_vertices(self.graph.labels if self.per_label else self.graph.vertices)
@@ -153,6 +158,28 @@ class TraversalSource:
         start = self._on_vertices(found, repeats=True)
         return replace(start, is_narrow=nearby is not self.graph)
 
+    def having(self, key: str, *values: Any) -> Traversal:
+        """Start at the vertices with one of `values`, or of a one-column DataFrame, under a key.
+
+        Unlike `has` this compares terms, so the int 8 does not find the long 8. In return, a store
+        with an object index seeks the values, and later steps go on seeking as they do after `V`.
+        """
+        if not values:
+            raise ValueError("having needs a value; for any value, use has")
+        is_frame = isinstance(values[0], DataFrame)
+        given = values[0] if is_frame else self._one_row.select(*map(shapes.constant, values))
+        given = given.toDF(*[f"value_{index}" for index in range(len(values))])
+        literals = F.array(*[typed_term(each.name, each.dataType) for each in given.schema])
+        wanted = given.select(F.explode(literals).alias("value"))
+        holding = self.graph.towards(wanted)
+        found = semi_join(holding.properties(key), wanted, "value").select("vertex").distinct()
+        is_narrow = holding is not self.graph
+        found = materialize(found) if is_narrow else found
+        if self.per_label:
+            nearby = self.graph.around(found) if is_narrow else self.graph
+            found = join(nearby.labels, found, "vertex")
+        return replace(self._on_vertices(found), is_narrow=is_narrow)
+
     def labelled(self, *labels: str) -> Traversal:
         """Start at the vertices with one of `labels`."""
         if self.per_label:

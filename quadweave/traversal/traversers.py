@@ -202,6 +202,11 @@ class Traversers:
         """Where to read the labels, properties and outgoing edges of the current elements."""
         return self.graph.around(self.rows.select("it.id")) if self.is_narrow else self.graph
 
+    @cached_property
+    def _leading_here(self) -> PropertyGraph:
+        """Where to read the incoming edges of the current vertices."""
+        return self.graph.towards(self.rows.select("it.id")) if self.is_narrow else self.graph
+
     def _owned(self, *keys: str) -> DataFrame:
         """(at, key, value) for the properties with one of `keys` of this kind of element."""
         self._require("reading properties", *PROPERTY_KIND_OF)
