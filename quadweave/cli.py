@@ -17,6 +17,7 @@ from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import edit, export, load, refresh, write_log
 from quadweave.jobs.reification import Reification, reify_edges
 from quadweave.operators.promotion import Promotion
+from quadweave.operators.scans import element_counts
 from quadweave.operators.wide import WideColumn
 from quadweave.plans.scratch import scratch_scope
 from quadweave.queries.catalogue import QUERIES
@@ -25,8 +26,8 @@ from quadweave.sources.relational import RelationalMapping
 from quadweave.sources.snapshots import Snapshot, publish_output
 from quadweave.sources.tables import read_as_table, read_lines, read_table
 from quadweave.store import QuadStore, read_store
-from quadweave.streaming import activity, edges, mutations, statements
-from quadweave.streaming.feeds import FILES_PER_BATCH, read_feed
+from quadweave.streaming import activity, edges, elements, mutations, statements
+from quadweave.streaming.feeds import FILES_PER_BATCH, await_together, read_feed
 
 
 def _json(argument: str) -> Any:
@@ -77,6 +78,10 @@ _OPTIONS = {
     "versions": _required("the old and the new version", type=int, nargs=2),
     "chain": _required("JSON list of traversal steps", type=_json),
     "per_label": {"help": "meet a vertex once under each of its labels", "action": "store_true"},
+    "object_index": {
+        "help": "whether the store keeps a copy sorted by object from now on",
+        "action": argparse.BooleanOptionalAction,
+    },
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "files_per_batch": {"help": "most files in a batch", "type": int, "default": FILES_PER_BATCH},
     "query": _required("name of a ready-made query", choices=sorted(QUERIES), metavar="NAME"),
@@ -318,10 +323,10 @@ def traverse(run, given):
     return edit.run_chain(run.store, given.graph, given.chain, given.output, given.per_label)
 
 
-@_command("store seed")
+@_command("store seed object_index")
 def compact(run, given):
     """Fold all published changes into one quads table."""
-    return run.store.compact().snapshot
+    return run.store.compact(given.object_index).snapshot
 
 
 @_command("input store seed graph interval files_per_batch")
@@ -347,6 +352,15 @@ def stream_edges(run, given):
     return run.finish(query, given.output)
 
 
+@_command("input graph output interval files_per_batch")
+def stream_graph(run, given):
+    """Keep all elements of a graph current from a folder in which quads land, and count them."""
+    feed = run.feed("quads")
+    await_together(elements.project_graph(feed, given.output, given.graph, given.interval))
+    graph = elements.StreamedGraph(run.spark, given.output, given.graph)
+    return publish_output(given.output, {"counts": element_counts(graph)})
+
+
 @_command("input output interval files_per_batch")
 def stream_activity(run, given):
     """Keep hourly call counts current from a folder in which write log files land."""

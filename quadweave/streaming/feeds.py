@@ -7,7 +7,7 @@ keys lies in Spark's RocksDB state store, which is checkpointed beside the publi
 import contextlib
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,32 @@ def _keyed_state(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def _trigger(interval: str | None) -> dict[str, Any]:
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
+def start_appending(
+    stream: DataFrame, location: str, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each row of a stream with keyed state exactly once to the Parquet folder `name`.
+
+    Spark lists the finished files in a log inside that folder, and reads no others from it.
+    """
+    writer = stream.writeStream.format("parquet").trigger(**_trigger(interval))
+    with _keyed_state(stream.sparkSession):
+        return writer.start(f"{location}/{name}", checkpointLocation=f"{location}/_streams/{name}")
+
+
+def await_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of some queries that feed each other ends or fails, and stop them all."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_batches(
     stream: DataFrame,
     location: str,
@@ -103,7 +129,6 @@ def start_batches(
             if batch_id > snapshot.notes.get("batch", -1):
                 handle(batch, snapshot, {"batch": batch_id})
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(once).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(once).trigger(**_trigger(interval))
     with _keyed_state(stream.sparkSession) if has_state else contextlib.nullcontext():
         return writer.option("checkpointLocation", f"{location}/_stream").start()

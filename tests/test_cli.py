@@ -61,6 +61,7 @@ COMMANDS = {
     "stream-log": ("--input {folder}/mutations {seeded} {main}", "changes"),
     "stream-nquads": ("--input {folder}/dump_lines --store {out}", "quads"),
     "stream-edges": ("--input {folder}/quads {main} --output {out}", "edges"),
+    "stream-graph": ("--input {folder}/quads {main} --output {out}", "counts"),
     "stream-activity": ("--input {folder}/mutations --output {out}", "activity"),
     "run-query": ("--query vertex_degrees --input {tables} --output {out}", "result"),
 }
@@ -115,6 +116,13 @@ def test_command(published, command):
     assert published[command].result().table(COMMANDS[command][1]).count()
 
 
+def test_compact_turns_the_object_index_on_and_off(spark, odd_dir, tmp_path):
+    command = ["compact", "--store", str(tmp_path), "--seed", f"{odd_dir}/quads.parquet"]
+    for flags, is_indexed in (["--object-index"], True), ([], True), (["--no-object-index"], False):
+        cli.main(command + flags, spark)
+        assert QuadStore.open(spark, str(tmp_path)).has_object_index == is_indexed
+
+
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
