@@ -19,12 +19,13 @@ from quadweave.llm.arrays import owners_of, segment_sums, to_lists
 from quadweave.llm.documents import texts_of
 from quadweave.llm.suffix_index import SuffixIndex
 from quadweave.llm.tasks import Batches, map_batches
-from quadweave.llm.texts import Words, as_bytes, text_slices
+from quadweave.llm.texts import Characters, Words, as_bytes, text_slices
 
 _SCHEMA = (
     "doc_id bigint, n_words bigint, n_dropped bigint, "
     "runs array<struct<start: bigint, length: bigint, period: bigint>>, text binary"
 )
+_UNITS = {"word": Words, "character": Characters}
 
 
 def _symbols(words: Words) -> np.ndarray:
@@ -90,9 +91,9 @@ def _without(words: Words, is_dropped: np.ndarray, texts: list[bytes]) -> list[b
     return texts
 
 
-def _collapse(batch: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.RecordBatch:
+def _collapse(batch: pa.RecordBatch, min_words: int, min_repeats: int, unit: str) -> pa.RecordBatch:
     texts = as_bytes(batch["text"])
-    words = Words(texts)
+    words = _UNITS[unit](texts)
     begins, periods, ends = runs_of(_symbols(words), min_words, min_repeats)
     opened, closed = (
         np.bincount(at, minlength=len(words.starts) + 1) for at in (begins + periods, ends)
@@ -116,7 +117,9 @@ def _collapse(batch: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.Rec
     )
 
 
-def collapse_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
+def collapse_runs(
+    docs: DataFrame, min_words: int = 6, min_repeats: int = 4, unit: str = "word"
+) -> DataFrame:
     """(doc_id, n_words, n_dropped, runs, text): each text's runs, and the text without repeats.
 
     Words are split at ASCII white space and compared as they are. A run is a stretch of at least
@@ -125,15 +128,20 @@ def collapse_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) ->
     0, by start and then period. Runs may overlap and lie inside each other. A word is dropped if
     any run has it after its first period, and the others keep the white space before them.
 
+    With the `unit` "character", every character counts as a word, white space included. That finds
+    loops inside words, and in scripts that are written without spaces.
+
     A null text has no words and stays null. A task needs about 60 bytes for each of the n words of
     its longest text to find the runs, and up to 4 * log2(n) more if long passages repeat in it.
     """
     if min_repeats < 3:
         raise ValueError("a run must hold its period at least 3 times")
+    if unit not in _UNITS:
+        raise ValueError(f"unit must be one of {', '.join(_UNITS)}")
 
     def collapse(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield _collapse(batch, min_words, min_repeats)
+            yield _collapse(batch, min_words, min_repeats, unit)
 
     collapsed = map_batches(texts_of(docs), collapse, _SCHEMA)
     return collapsed.withColumn("text", collapsed["text"].cast("string"))

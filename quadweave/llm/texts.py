@@ -70,6 +70,20 @@ class Words:
         return [self.data[begin:end] for begin, end in bounds]
 
 
+class Characters(Words):
+    """Like `Words`, but each character of UTF-8 counts as one, white space included."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        self.data = b" ".join([b"", *texts, b" " * 8])
+        self.text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
+        is_first = (np.frombuffer(self.data, np.uint8, self.text_starts[-1]) >> 6) != 0b10
+        is_first[self.text_starts[:-1]] = True
+        edges = np.flatnonzero(is_first)
+        separators = np.searchsorted(edges, self.text_starts[:-1] - 1)
+        self.starts, self.ends = np.delete(edges[:-1], separators), np.delete(edges[1:], separators)
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -126,6 +126,22 @@ def test_odd_rows(spark):
     assert collapse_runs(docs_frame(spark, [])).collect() == []
 
 
+def test_runs_of_characters_of_any_width(spark):
+    generator = random.Random(7)
+    alphabets = ["ab ", "é哈\U0001f642", "哈咍\n"]
+    rows = [(n, "".join(alphabets[n % 3][x] for x in loops(generator, n % 4))) for n in range(60)]
+    rows += [(70, "   "), (71, "   "), (72, "好" + "哈" * 9)]
+    rows += odd_rows(long_words=500) + rows[:7]
+
+    def expected(doc_id, text):
+        runs = plain_runs(list(map(ord, text or "")))
+        return doc_id, len(text or ""), runs, text and "".join(kept_words(text, runs))
+
+    found = bag(collapse_runs(docs_frame(spark, rows), unit="character").drop("n_dropped"))
+    assert found == bag(expected(*row) for row in rows)
+    assert (72, 10, ((1, 9, 1),), "好哈") in found
+
+
 def test_the_summary_names_the_first_of_the_most_repetitive_runs(spark):
     texts = ["a b " * 5 + "c " * 6 + "d e " * 6, "no loop"]
     found = run_summaries(docs_frame(spark, list(enumerate(texts))))
