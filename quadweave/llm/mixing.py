@@ -202,11 +202,27 @@ def shares_by_phase(mix: Mix, phases: int = 10) -> DataFrame:
     return fed.withColumn("share", F.col("words") / length)
 
 
-def texts_in_order(docs: DataFrame, mix: Mix) -> DataFrame:
-    """(position, doc_id, source, epoch, text) for every copy in a mix of `docs`, range-sorted."""
-    texts = docs.select(*row_key(), text()).dropDuplicates(ROW_KEY)
-    words = F.split("text", r"(?<=\s)(?=\S)")
+def _words_between(begin: Column, end: Column) -> Column:
+    """Some words of `text`, each with the white space after it. A whole text is not taken apart."""
     leading_space = F.col("text").rlike(r"\A\s").cast("int")
-    taken = F.array_join(F.slice(words, 1, F.col("words").cast("int") + leading_space), "")
-    copies = join(mix.order, texts, ROW_KEY).withColumn("text", taken)
-    return copies.select("position", "doc_id", "source", "epoch", "text").orderBy("position")
+    first = F.when(begin > 0, begin.cast("int") + leading_space).otherwise(0)
+    pieces = F.split("text", r"(?<=\s)(?=\S)")
+    part = F.array_join(F.slice(pieces, first + 1, end.cast("int") + leading_space - first), "")
+    is_whole = (begin == 0) & (end == F.regexp_count("text", F.lit(r"\S+")))
+    return F.when(is_whole, F.col("text")).otherwise(part)
+
+
+def texts_in_order(docs: DataFrame, mix: Mix, start: int = 0, stop: int | None = None) -> DataFrame:
+    """(position, doc_id, source, epoch, text) for every copy in a mix of `docs`, range-sorted.
+
+    To resume training, or to feed one phase, give the positions to `start` at and to `stop` before.
+    Copies that cross them are cut at the word. A span without words gives no rows.
+    """
+    begin = F.greatest("position", F.lit(start))
+    end = F.least(F.expr("position + words"), F.lit(stop))
+    due = mix.order.where(begin < end)
+    texts = docs.select(*row_key(), text()).dropDuplicates(ROW_KEY)
+    taken = _words_between(begin - F.col("position"), end - F.col("position")).alias("text")
+    copies = join(due, texts, ROW_KEY)
+    placed = copies.select(begin.alias("position"), "doc_id", "source", "epoch", taken)
+    return placed.orderBy("position")

@@ -93,6 +93,17 @@ def test_texts_come_in_order_with_the_planned_words(spark, rows, mix):
     assert sum(row.text not in whole for row in texts) <= len(SCHEDULES)
 
 
+def test_spans_of_a_mix_join_up_to_the_whole_and_keep_its_white_space(spark):
+    rows = [(1, " a\tb  c\n", "x"), (2, "d e f g", "x"), (3, None, "x")]
+    docs, mix = docs_frame(spark, rows, SCHEMA), mixed(spark, rows, [("x", [1.0])], 2, 2)
+    whole = texts_in_order(docs, mix).collect()
+    cuts = [0, 1, 2, 9, 14, None]
+    spans = [texts_in_order(docs, mix, *ends).collect() for ends in itertools.pairwise(cuts)]
+    assert [span[0].position for span in spans[:-1]] == cuts[:-2]
+    assert [sum(len(spaced_words(row.text)) for row in span) for span in spans] == [1, 1, 7, 5, 0]
+    assert "".join(row.text for span in spans for row in span) == "".join(r.text for r in whole)
+
+
 @pytest.mark.parametrize("phases", [1, 37])
 def test_shares_by_phase_count_every_word_where_it_falls(mix, phases):
     order = mix.order.orderBy("position").collect()
