@@ -48,6 +48,7 @@ _ANCHORS_PER_WALK = 1024
 _LABEL_CLASSES = 16
 # Distances are rounded. Annuli are widened by this share of the vectors' lengths to allow for it.
 _SLACK = 1e-5
+_EXACT_IN_FLOATS = 2**24
 
 
 class Windows(NamedTuple):
@@ -122,7 +123,7 @@ class WindowSearch:
         scores = as_longs(scores) if scores.dtype == object else scores
         self.scored += scores.size
         lows, highs = self.scores[asking, :, -1], self._windows.highs[asking]
-        # Scores that are doubles are exact, so a bound that is rounded to one still loses none.
+        # Scores are exact in their type, so a bound that is rounded to that type loses none.
         floors = lows.min(axis=1, keepdims=True).astype(scores.dtype)
         rows, members = np.divmod(np.flatnonzero(scores >= floors), len(leaf.ids))
         ids, scores = leaf.ids[members, None], as_longs(scores[rows, members, None])
@@ -146,11 +147,20 @@ class WindowSearch:
             column[touched] = values[best]
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as 32-bit floats, which multiply faster, if all inner products stay exact.
+
+    No partial sum of one exceeds the squared length of the longest vector.
+    """
+    is_short = vectors.dtype != object and (vectors**2).sum(axis=1).max() <= _EXACT_IN_FLOATS
+    return vectors.astype(np.float32) if is_short else vectors
+
+
 def _labelled(anchors: pa.Table, shard: pa.RecordBatch) -> tuple[Labelled, Labelled]:
     """Both with vectors of one length and type, and with the same numbers for their labels."""
     rows = pa.concat_batches([*anchors.cast(shard.schema).to_batches(), shard.sort_by("vec_id")])
     labels = rows["label"].dictionary_encode().indices.to_numpy()
-    columns = rows["vec_id"].to_numpy(), labels, as_matrix(rows["vector"])
+    columns = rows["vec_id"].to_numpy(), labels, _narrowed(as_matrix(rows["vector"]))
     return tuple(map(Labelled._make, zip(*(np.split(each, [len(anchors)]) for each in columns))))
 
 

@@ -88,6 +88,13 @@ def test_scores_are_exact_beyond_doubles_and_negative_ones_get_no_window(spark):
     assert mined(spark, rows[:1], rows) == bag(expected)
 
 
+@pytest.mark.parametrize("length", [4090.0, 4097.0, 30_000.0])
+def test_scores_one_apart_are_told_apart_around_the_limit_of_floats(spark, length):
+    rows = [(n, "ab"[n % 2], [length, float(n % 30 + 1)]) for n in range(60)]
+    expected = bag(brute_force(rows[:2], rows))
+    assert len(expected) == 50 and mined(spark, rows[:2], rows) == expected
+
+
 def test_empty_tables(spark):
     rows = random_rows(20, 2, 5)
     assert not mined(spark, [], rows) and not mined(spark, rows, [])
