@@ -11,7 +11,7 @@ from quadweave.analytics.neighbourhoods import undirected
 from quadweave.graphs.base import PropertyGraph, incidences, within
 from quadweave.operators.scans import with_label
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import anti_join, fan_out_join, join, semi_join
+from quadweave.plans.joins import anti_join, fan_out_join, semi_join
 from quadweave.plans.scratch import materialize, materialize_all
 
 
@@ -78,6 +78,8 @@ def ego_networks(graph: PropertyGraph, requests: DataFrame) -> DataFrame:
     def by_ends(rows: DataFrame, *ends: str) -> DataFrame:
         return rows.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
 
-    found = join(by_ends(pairs, "a", "b"), by_ends(edges, "src", "dst"), ["low", "high"])
+    # Two hubs may have many parallel edges, and lie in the networks of many centres.
+    sides = by_ends(materialize(pairs), "a", "b"), by_ends(edges, "src", "dst")
+    found = fan_out_join(*sides, ["low", "high"])
     lonely = anti_join(centres, incidences(edges), "vertex")
     return union_all(found, lonely).selectExpr("vertex AS centre", *edges.columns)
