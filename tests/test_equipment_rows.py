@@ -12,6 +12,7 @@ from tests.support.rows import bag, in_background, selected, triples_frame
 from tests.support.scenarios import call, pair
 
 BIG, LONGEST = 2**53, 2**63 - 1
+JULY_2024 = 1_719_792_000
 
 
 def device(model=None, cores=None, memory=None, active=None):
@@ -31,9 +32,9 @@ EQUIPMENT = [
     ("d4", "device", device(cores="many")),
     ("old", "device", device(memory=BIG) + device(memory=LONGEST)),
     ("old", "retired", []),
-    ("annex", "within", "north", []),
-    *((name, "hosted_at", "annex", []) for name in ("d1", "d2", "d3", "d4")),
-    *(("acme", "owns", name, []) for name in ("d1", "d1", "d3")),
+    ("annex", "within", "north", [pair("since", str(JULY_2024 - 1), "long")]),
+    *((d, "hosted_at", "annex", [pair("since", "5", "int")]) for d in ("d1", "d2", "d3", "d4")),
+    *(("acme", "owns", d, [pair("since", str(JULY_2024), "long")]) for d in ("d1", "d1", "d3")),
 ]
 WORKS = [
     *((name, LIB + "Author", []) for name in ("ann", "bob", "cy")),
@@ -67,6 +68,11 @@ def equipped(model, cores, memory, active):
     return [other("model", f'"{model}"'), *sizes, flag(active)]
 
 
+def wide(label, name, **cells):
+    columns = "name model region cores memory load active installed tags".split()
+    return label, vertex(name), name, *map(cells.get, columns)
+
+
 MAPS = {
     (1, 3, vertex("acme")): [other(None, None)],
     (2, 2, vertex("d1")): equipped("m", 32, LONGEST, True),
@@ -92,6 +98,26 @@ EXPECTED = {
     "enclosing_sites": [("annex", "north")],
     "devices_to_answer_for": [("acme", 2), ("annex", 2)],
     "link_accounts_to_sites": [("acme", "annex")],
+    "expire_old_edges": [("within", 1, 0, 3), ("hosted_at", 4, 4, 0), ("owns", 3, 3, 0)],
+    "materialize_coauthor_edges": [(f"<<<ann> <{LIB}coauthor> <bob>>>", 1)],
+    "export_wide_tables": [
+        wide("account", "acme"),
+        wide("site", "north"),
+        wide("site", "annex", region="a"),
+        wide("device", "d1", model="m", cores=32, memory=LONGEST, active=True),
+        wide("device", "d2", model="m", cores=32, memory=LONGEST, active=True),
+        wide("device", "d3", model="n", cores=4, memory=BIG + 1, active=False),
+        wide("device", "d4"),
+        wide("device", "old", memory=BIG),
+    ],
+    "property_schema_profile": [
+        ("device", "model", "xsd:string", 3, 3, 0, 1, 0.6),
+        ("device", "cores", "xsd:int", 4, 4, 0, 1, 0.8),
+        ("device", "memory", "xsd:long", 4, 5, 0, 2, 0.8),
+        ("device", "active", "xsd:boolean", 3, 3, 0, 1, 0.6),
+        ("retired", "memory", "xsd:long", 1, 2, 0, 2, 1.0),
+        ("site", "region", "xsd:string", 1, 2, 0, 2, 0.5),
+    ],
 }
 
 

@@ -205,6 +205,31 @@ EXPECTED = {
     "edge_properties": [(6, quoted(OWNS), "share", text) for text in ('"1"', '"2"')],
     "meta_properties": [(8, "d 1", "tag", '"x"', "since", '"2020"')],
     "vertices_by_value": [(9, DEVICE, "d 1", 2)],
+    "referrers_by_value": [(9, "owns", 1, 2)],
+    "compact_store": [(graph, 2 * len(held), len(held)) for graph, held in GRAPHS.items()],
+    "element_triples": [
+        *((quoted(edge), "out", *spelled(edge)) for edge in (OWNS, PARALLEL, HOSTED, LOOP)),
+        *((quoted(edge), "in", edge[2], "<rdfs:seeAlso>", DEVICE) for edge in (OWNS, PARALLEL)),
+        *((quoted(edge), "in", edge[2], "<rdfs:seeAlso>", NORTH) for edge in (HOSTED, LOOP)),
+        *((quoted(own), "key", *spelled(own)) for own in PROPERTIES),
+        *((quoted(entry), "value", entry[2], "<rdf:value>", '"x"') for entry in (TAG, EQUAL_TAG)),
+    ],
+    "project_store_graph": [
+        ("vertex", "acme", None, "account", None),
+        *(("vertex", "d 1", None, name, None) for name in DEVICE_LABELS),
+        *[("vertex", "north", None, "site", None)] * 2,
+        ("vertex", UUID.lower(), None, "device", None),
+        *(("edge", quoted(edge), "acme", "owns", "d 1") for edge in (OWNS, PARALLEL)),
+        ("edge", quoted(HOSTED), "d 1", "hosted_at", "north"),
+        ("edge", quoted(LOOP), "north", "links_to", "north"),
+        *(("vertex_property", quoted(p), "acme", "region", p[2]) for p in (REGION, TAGGED_REGION)),
+        *(("vertex_property", quoted(p), "d 1", "cores", p[2]) for p in (CORES, OVERFLOW)),
+        *(("vertex_property", quoted(p), "d 1", "tag", '"x"') for p in (TAG, EQUAL_TAG)),
+        *(("edge_property", None, quoted(OWNS), "share", text) for text in ('"1"', '"2"')),
+        ("meta_property", None, quoted(TAG), "since", '"2020"'),
+        ("variable", None, None, "owner", '"ops"'),
+        *(("variable", None, None, "tier", text) for text in ('"1"', '"2"')),
+    ],
     "audit_hidden_edges": [(quoted(edge), "owns", reason) for reason, edge in HIDDEN.items()],
     "two_hop_group_count": [("a", None, 4, 1)],
     "concept_rollup": [("<c1>", 2, 2, 1), ("<c2>", 1, 1, 1), ("<c3>", 1, 1, 1)],
