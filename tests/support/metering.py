@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's scans read, from an event log that is kept for a while."""
+"""Counting the rows that Spark reads and shuffles, from an event log that is kept for a while."""
 
 import contextlib
 import json
@@ -8,8 +8,8 @@ from pathlib import Path
 
 
 @contextlib.contextmanager
-def rows_read(spark, folder):
-    """Gives a counter that, after the block, has the rows read by the number of the micro-batch."""
+def _events(spark, folder):
+    """Gives a list that, after the block, has the events of its jobs."""
     jvm, context, logs = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(dir=folder))
     settings = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -19,21 +19,42 @@ def rows_read(spark, folder):
         settings.set("spark.eventLog.rolling.enabled", "false"),
         context.hadoopConfiguration(),
     )
-    read, batch_of = Counter(), {}
+    events = []
     context.listenerBus().waitUntilEmpty(120_000)
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield read
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty(120_000)
         context.removeSparkListener(listener)
         listener.stop()
     with (logs / "metered").open() as lines:
-        for event in (json.loads(line) for line in lines if line.startswith('{"Event":"Spark')):
-            if event["Event"] == "SparkListenerJobStart":
-                batch = int(event["Properties"].get("streaming.sql.batchId", -1))
-                batch_of |= dict.fromkeys(event["Stage IDs"], batch)
-            elif "Task Metrics" in event:
-                rows = event["Task Metrics"]["Input Metrics"]["Records Read"]
-                read[batch_of.get(event["Stage ID"])] += rows
+        events += [json.loads(line) for line in lines if line.startswith('{"Event":"Spark')]
+
+
+@contextlib.contextmanager
+def rows_read(spark, folder):
+    """Gives a counter that, after the block, has the rows read by the number of the micro-batch."""
+    read, batch_of = Counter(), {}
+    with _events(spark, folder) as events:
+        yield read
+    for event in events:
+        if event["Event"] == "SparkListenerJobStart":
+            batch = int(event["Properties"].get("streaming.sql.batchId", -1))
+            batch_of |= dict.fromkeys(event["Stage IDs"], batch)
+        elif "Task Metrics" in event:
+            rows = event["Task Metrics"]["Input Metrics"]["Records Read"]
+            read[batch_of.get(event["Stage ID"])] += rows
+
+
+@contextlib.contextmanager
+def task_totals(spark, folder):
+    """Gives a counter that, after the block, has the rows `shuffled` and the `largest_read`."""
+    totals = Counter()
+    with _events(spark, folder) as events:
+        yield totals
+    for metrics in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+        totals["largest_read"] = max(totals["largest_read"], received)
