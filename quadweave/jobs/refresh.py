@@ -6,7 +6,7 @@ its end, its node, its owner. Only those triples are projected again, in three l
 edges, vertex properties and variables, and then annotations.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from quadweave.graphs.stored import GraphFamily
 from quadweave.jobs.export import export_element_tables
 from quadweave.operators import scans
 from quadweave.plans.frames import difference, union_all
-from quadweave.plans.joins import anti_join, semi_join
+from quadweave.plans.joins import join, omit, pick, screened, semi_join
 from quadweave.plans.scratch import materialize, materialize_all
 from quadweave.sources.quads import TRIPLE, keyed_by_graph, named_by_graph
 from quadweave.sources.snapshots import Snapshot
@@ -44,6 +44,14 @@ _KINDS = {
     "edge_properties": ("edge_property", "edge_id", "value"),
     "meta_properties": ("meta_property", "property_id", "value"),
 }
+_ROLES = {
+    "vertices": Role.VERTEX,
+    "edges": Role.EDGE,
+    "vertex_properties": Role.VERTEX_PROPERTY,
+    "variables": Role.VARIABLE,
+    "edge_properties": Role.EDGE_PROPERTY,
+    "meta_properties": Role.META_PROPERTY,
+}
 _FIRST_TRIPLE = ["graph", "triple"]
 
 
@@ -62,26 +70,31 @@ def _sides(rows: DataFrame) -> list[DataFrame]:
 
 
 class _Part(GraphFamily):
-    """The elements of `whole` whose first triple is among some, given which vertices there are."""
+    """The elements of `whole` whose first triple is among some, given which vertices there are.
+
+    Triples in other roles than `roles` are not looked at.
+    """
 
-    def __init__(self, whole: GraphFamily, triples: DataFrame, vertices: DataFrame):
+    def __init__(
+        self, whole: GraphFamily, triples: DataFrame, vertices: DataFrame, roles: Collection[Role]
+    ):
         super().__init__(named_by_graph(triples), whole.layouts, has_repeats=False)
-        self._whole = whole
+        self._whole, self._roles = whole, roles
         self.vertices = keyed_by_graph(vertices).selectExpr("graph", "resource AS vertex")
         self.variable_holders = whole.variable_holders
 
     def with_role(self, role: Role) -> DataFrame:
-        return self._whole.having_role(self.triples, role)
+        return self._whole.having_role(self.triples.where(F.lit(role in self._roles)), role)
 
     def among_vertices(self, rows: DataFrame, *columns: str) -> DataFrame:
-        rows = materialize(rows)
+        kept = rows = materialize(rows)
         for name in columns:
-            met = semi_join(self.vertices.withColumnRenamed("vertex", name), rows, ["graph", name])
-            rows = semi_join(rows, met, ["graph", name])
-        return rows
+            vertices, keys = self.vertices.withColumnRenamed("vertex", name), ["graph", name]
+            kept = semi_join(kept, pick(vertices, rows, keys), keys)
+        return kept
 
     def _on_own_nodes(self, seconds: DataFrame) -> DataFrame:
-        return semi_join(seconds, self.triples.withColumnRenamed("o", "node"), ["graph", "node"])
+        return pick(seconds, self.triples.withColumnRenamed("o", "node"), ["graph", "node"])
 
     @cached_property
     def edge_targets(self) -> DataFrame:
@@ -105,21 +118,26 @@ class _Refresh:
     def _having(self, column: str, wanted: DataFrame) -> DataFrame:
         """The later triples that have one of the `wanted` (graph, term) in a column."""
         triples = self._later.triples.withColumn("predicate", terms.iri("p"))
-        found = semi_join(triples, wanted.toDF("graph", column), ["graph", column])
+        found = pick(triples, wanted.toDF("graph", column), ["graph", column])
         return found.select("graph", *TRIPLE)
 
-    def _project_again(self, names: Iterable[str], *suspects: DataFrame) -> None:
+    def _project_again(self, names: Collection[str], *suspects: DataFrame) -> None:
         """Stage some tables with what the changed triples and unchanged `suspects` give now."""
         inserted = self._changed.where("change = 'insert'").drop("change")
         present = materialize(union_all(inserted, *suspects).distinct())
-        doubted = union_all(present, self._changed).select("graph", terms.quoted().alias("triple"))
-        now = scans.unchecked_tables(_Part(self._later, present, self.tables.table("vertices")))
-        owners = {table: self.tables.table(table) for table, _ in scans.ANNOTATION_TABLES.values()}
+        deleted = self._changed.where("change = 'delete'")
+        doubted = union_all(present, deleted).select("graph", terms.quoted().alias("triple"))
+        roles = [_ROLES[name] for name in names]
+        part = _Part(self._later, present, self.tables.table("vertices"), roles)
+        now, owners = scans.unchecked_tables(part), {}
+        for table, owner_id in scans.ANNOTATION_TABLES.values():
+            subjects = present.withColumnRenamed("s", owner_id)
+            owners[table] = screened(self.tables.table(table), subjects, owner_id)
         now, compared = now | scans.checked_annotations(now | owners), {}
         for name in names:
             held = keyed_by_graph(self.tables.table(name)).withColumn("triple", _first_triple(name))
-            before = named_by_graph(semi_join(held, doubted, _FIRST_TRIPLE)).drop("triple")
-            compared[name] = difference(before, now[name])
+            held = join(screened(held, doubted, _FIRST_TRIPLE), doubted, _FIRST_TRIPLE, "left_semi")
+            compared[name] = difference(named_by_graph(held).drop("triple"), now[name])
         found = dict(zip(compared, materialize_all(*compared.values())))
         self.differences |= found
         self._stage(found)
@@ -133,7 +151,8 @@ class _Refresh:
                 appended[name] = came
                 continue
             held, gone = keyed_by_graph(self.tables.table(name)), keyed_by_graph(went)
-            rewritten[name] = named_by_graph(anti_join(held, gone, gone.columns)).unionByName(came)
+            kept = omit(held, gone, gone.columns, by=["graph", _KINDS[name][1]])
+            rewritten[name] = named_by_graph(kept).unionByName(came)
         self.tables = self.tables.stage(rewritten, appended)
 
     def run(self) -> None:
@@ -146,7 +165,7 @@ class _Refresh:
 
         def relabelled(vertices: DataFrame) -> DataFrame:
             keys, changed = ["graph", "resource"], keyed_by_graph(self.differences["vertices"])
-            return semi_join(keyed_by_graph(vertices), changed, keys).select(keys)
+            return pick(keyed_by_graph(vertices), changed, keys).select(keys)
 
         flipped = difference(*map(relabelled, (earlier_vertices, self.tables.table("vertices"))))
         flipped = materialize(flipped.drop("change"))

@@ -11,7 +11,7 @@ from quadweave.graphs.base import PropertyGraph, incidences
 from quadweave.graphs.extracts import for_full_read
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import anti_join, join, semi_join
+from quadweave.plans.joins import anti_join, join
 from quadweave.plans.scratch import materialize, releasing_shuffles
 from quadweave.sources.quads import keyed_by_graph, named_by_graph
 from quadweave.vocabulary import Role
@@ -77,10 +77,11 @@ def checked_annotations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]
     for name, (owners, owner_id) in ANNOTATION_TABLES.items():
         rows, known = tables[name], tables[owners]
         if "g" in rows.columns:
-            kept = semi_join(keyed_by_graph(rows), keyed_by_graph(known), ["graph", owner_id])
+            keys = ["graph", owner_id]
+            kept = join(keyed_by_graph(rows), keyed_by_graph(known), keys, "left_semi")
             checked[name] = named_by_graph(kept)
         else:
-            checked[name] = semi_join(rows, known, owner_id)
+            checked[name] = join(rows, known, owner_id, "left_semi")
     return checked
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadweave.plans.frames import shuffle_partitions
+from quadweave.plans.frames import is_broadcastable, shuffle_partitions
 from quadweave.plans.scratch import materialize_all
 
 Keys = str | Sequence[str]
@@ -19,6 +19,8 @@ _CELLS_PER_TASK = 4
 _MAX_REQUESTS_PER_KEY = 256
 _RANGE_BITS = 16
 _MAX_RANGES = 32
+# A screen has at most this many 64-bit words, however many keys it is made of.
+_SCREEN_WORDS = 2**20
 # A bound of a text is cut to this, so that it is short and the same in any encoding.
 _PLAIN_START = "^[ -~]{0,128}"
 
@@ -76,6 +78,49 @@ def mark_join(left: DataFrame, right: DataFrame, on: Keys, mark: str) -> DataFra
     return join(left, found, on, "left").withColumn(mark, F.isnotnull(mark))
 
 
+def _screen(batch: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """A Bloom filter of keys as a table of words, and the join condition for passing it."""
+    hashed = _fingerprint(keys, seed=1)
+    word = f"pmod({hashed}, {_SCREEN_WORDS})"
+    places = [f"int(shiftright({hashed}, {shift}) & 63)" for shift in (32, 48)]
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tests = [f"{word} = _word", *[f"getbit(_bits, {place}) = 1" for place in places]]
+    return F.broadcast(words), F.expr(" AND ".join(tests))
+
+
+def screened(large: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """The rows of `large` whose key occurs in `batch`, and some others, found without a shuffle.
+
+    Spark moves this down to the scan, even below a `distinct`. The batch is read once more, so it
+    should come from a written table. One that Spark can broadcast itself needs no screen.
+    """
+    if is_broadcastable(batch):
+        return large
+    return large.join(*_screen(batch, _listed(on)), "left_semi")
+
+
+def pick(large: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """A `semi_join` that shuffles only the `screened` rows of a table far larger than the batch."""
+    return semi_join(screened(large, batch, on), batch, on)
+
+
+def omit(
+    large: DataFrame, batch: DataFrame, on: Keys, by: Keys = (), within: Column | None = None
+) -> DataFrame:
+    """The rows that `pick` leaves, of which only those that pass the screen are shuffled.
+
+    The screen may be made `by` some of the keys. `within` is a filter that all matches are known to
+    pass, which spares the second scan of the table its other files.
+    """
+    if is_broadcastable(batch):
+        return join(large, batch, on, "left_anti")
+    words, passes = _screen(batch, _listed(by or on))
+    passes = passes if within is None else passes & within
+    doubtful = large.join(words, passes, "left_semi")
+    return large.join(words, passes, "left_anti").union(join(doubtful, batch, on, "left_anti"))
+
+
 def missing_from(batch: DataFrame, large: DataFrame, on: Keys) -> DataFrame:
     """An anti-join for a `batch` that may be far smaller than the table it is checked against.
 
@@ -153,7 +198,7 @@ def fan_out_join(
         *keys, height.alias("_height"), F.ceil(cells / height).alias("_width")
     )
 
-    def pick(frame: DataFrame, extent: str) -> Column:
+    def one_of(frame: DataFrame, extent: str) -> Column:
         return F.pmod(F.xxhash64(*frame.columns), F.col(extent))
 
     def every(extent: str) -> Column:
@@ -165,8 +210,8 @@ def fan_out_join(
         )
         return in_cells.repartition(tasks, *keys, "_row", "_column")
 
-    salted_left = salted(left, pick(left, "_height"), every("_width"))
-    salted_right = salted(right, every("_height"), pick(right, "_width"))
+    salted_left = salted(left, one_of(left, "_height"), every("_width"))
+    salted_right = salted(right, every("_height"), one_of(right, "_width"))
     return salted_left.join(salted_right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 

@@ -1,14 +1,37 @@
 """How many rows the large jobs shuffle, and how many of them meet in one task."""
 
-from quadweave import GraphConfig
-from quadweave.jobs import load
+import pytest
+
+from quadweave import GraphConfig, QuadStore
+from quadweave.config import StoreConfig
+from quadweave.jobs import load, refresh
 from quadweave.operators import scans
+from quadweave.plans import joins
+from quadweave.sources.quads import into_graph, to_columns
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping
+from quadweave.vocabulary import RDF_TYPE, Role
 from quadweave.writes.changes import deleting
 from tests.support.metering import task_totals
-from tests.support.rows import bag
+from tests.support.rows import bag, frame, triples_frame
 
 GRAPH = GraphConfig("urn:graph")
+STOPS = 5000
+
+
+@pytest.fixture
+def without_broadcasts(settings):
+    """As if every batch were too large for Spark to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def dump_of_stops(spark, path, stops=STOPS):
+    """A quads table of vertices that each have a type and an undeclared triple."""
+    ids = spark.range(stops).selectExpr("concat('<urn:stop:', id, '>') AS s")
+    both = f"stack(2, '{RDF_TYPE}', '<urn:Stop>', 'urn:next', '<urn:stop:0>') AS (p, o)"
+    declared = triples_frame(spark, [("<urn:Stop>", Role.VERTEX.declared_by, Role.VERTEX.term)])
+    triples = ids.selectExpr("s", both).union(declared)
+    to_columns(into_graph(triples, GRAPH.graph)).write.parquet(str(path))
+    return str(path)
 
 
 def test_edge_properties_are_loaded_and_counted_without_being_shuffled(spark, tmp_path):
@@ -30,3 +53,24 @@ def test_edge_properties_are_loaded_and_counted_without_being_shuffled(spark, tm
     last_stop = store.triples(GRAPH.graph).where("endswith(s, 'stop-9>')")
     store = store.apply(deleting(last_stop.where("p = 'rdf:type'")).in_graph(GRAPH.graph))
     assert bag(scans.element_counts(store.graph(GRAPH))) == counts(9, 450)
+
+
+def test_screens_lose_no_match_and_keep_copies_and_null_keys(spark, without_broadcasts):
+    rows = [(None, 0), ("7", 7), *[(str(n), n) for n in range(300)]]
+    large = frame(spark, rows, "k string, n int")
+    batch = frame(spark, [(None,), ("7",), ("7",), ("250",), ("other",)], "k string")
+    assert bag(joins.pick(large, batch, "k")) == bag([("7", 7), ("7", 7), ("250", 250)])
+    assert bag(joins.omit(large, batch, "k")) == bag(row for row in rows if row[1] not in (7, 250))
+
+
+def test_a_refresh_shuffles_the_store_only_to_compare_versions(spark, tmp_path, without_broadcasts):
+    empty, location = QuadStore.open_or_empty(spark, f"{tmp_path}/store"), f"{tmp_path}/tables"
+    earlier = empty.adopt(dump_of_stops(spark, tmp_path / "earlier"))
+    later = earlier.adopt(dump_of_stops(spark, tmp_path / "later", STOPS - 1))
+    refresh.publish_tables(earlier, StoreConfig(), location)
+    with task_totals(spark, tmp_path) as totals:
+        tables = refresh.refresh_tables(location, earlier, later, StoreConfig())
+    gone = (GRAPH.graph, "delete", "vertex", f"<urn:stop:{STOPS - 1}>", "<urn:Stop>", None)
+    assert bag(tables.table(refresh.CHANGES)) == bag([gone])
+    assert tables.table("vertices").count() == STOPS - 1
+    assert totals["shuffled"] < 5 * STOPS
