@@ -1,12 +1,13 @@
 """How many rows the large jobs shuffle, and how many of them meet in one task."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadweave import GraphConfig, QuadStore
 from quadweave.config import StoreConfig
 from quadweave.jobs import load, refresh
 from quadweave.operators import scans
-from quadweave.plans import joins
+from quadweave.plans import joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping
 from quadweave.vocabulary import RDF_TYPE, Role
@@ -74,3 +75,39 @@ def test_a_refresh_shuffles_the_store_only_to_compare_versions(spark, tmp_path,
     assert bag(tables.table(refresh.CHANGES)) == bag([gone])
     assert tables.table("vertices").count() == STOPS - 1
     assert totals["shuffled"] < 5 * STOPS
+
+
+def test_chained_scans_of_a_long_log_shuffle_each_row_once(spark, tmp_path, without_broadcasts):
+    rows = spark.range(3000).selectExpr("id % 1000 AS k", "id AS t")
+    with task_totals(spark, tmp_path) as totals:
+        for name in "abc":
+            rows = ordering.greatest_before(rows, ["k"], "t", {name: F.col("t")}, bits=30)
+        found = bag(rows)
+    assert found == bag((t % 1000, t, *[t - 1000 if t >= 1000 else None] * 3) for t in range(3000))
+    assert totals["shuffled"] <= 3 * 2 * 3000
+
+
+def test_crowded_groups_are_sliced_even_if_their_key_is_null(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_BITS", 4)
+    rows = [([None, 1, 1, 2 + t % 50][t % 4], t, t * 37 % 101) for t in range(-400, 400)]
+
+    def expected(key, moment):
+        return max((v for k, t, v in rows if k == key and t < moment), default=None)
+
+    events = frame(spark, rows, "k int, t bigint, v int")
+    result = ordering.greatest_before(events, ["k"], "t", {"best": F.col("v")}, bits=10)
+    assert bag(result.select("k", "t", "v", "best")) == bag((*r, expected(*r[:2])) for r in rows)
+
+
+def ends_deleted(spark):
+    """Changes that span the whole range of subjects."""
+    ends = [(f"<urn:stop:{n}>", "urn:next", "<urn:stop:0>") for n in (0, 999)]
+    return deleting(triples_frame(spark, ends))
+
+
+def test_a_changed_store_is_read_without_shuffling_the_rest(spark, tmp_path, without_broadcasts):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    store = store.apply(ends_deleted(spark).in_graph(GRAPH.graph))
+    with task_totals(spark, tmp_path) as totals:
+        assert store.quads().count() == 2 * STOPS - 1
+    assert totals["shuffled"] < 100
