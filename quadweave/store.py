@@ -28,7 +28,7 @@ from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
 from quadweave.plans.frames import difference, in_ranges, is_broadcastable
-from quadweave.plans.joins import join, mark_join, missing_from, omit, semi_join, touched_ranges
+from quadweave.plans.joins import join, mark_join, missing_from, omit, pick, touched_ranges
 from quadweave.plans.scratch import materialize
 from quadweave.plans.seeking import is_seekable
 from quadweave.sources.quads import QUAD, TRIPLE, Sought, from_columns, is_graph, to_columns
@@ -257,7 +257,7 @@ class QuadStore:
         if not self._extends(other):
             return difference(other.quads(), self.quads()).select("g", "change", *TRIPLE)
         recent = _keyed(self._latest_change_per_quad().where(F.col("version") > other.version))
-        held = semi_join(_keyed(other.quads()), recent, _KEYED_QUAD)
+        held = pick(_keyed(other.quads()), recent, _KEYED_QUAD)
         marked = mark_join(recent, held, _KEYED_QUAD, "was_held")
         net = marked.where((F.col("change") == "delete") == F.col("was_held"))
         return net.select("g", "change", *TRIPLE)

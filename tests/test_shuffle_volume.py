@@ -111,3 +111,12 @@ def test_a_changed_store_is_read_without_shuffling_the_rest(spark, tmp_path, wit
     with task_totals(spark, tmp_path) as totals:
         assert store.quads().count() == 2 * STOPS - 1
     assert totals["shuffled"] < 100
+
+
+def test_a_net_change_shuffles_only_the_changed_quads(spark, tmp_path, without_broadcasts):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    later = store.apply(ends_deleted(spark).in_graph(GRAPH.graph))
+    with task_totals(spark, tmp_path) as totals:
+        found = bag(later.changes_since(store).select("change", "s"))
+    assert found == bag([("delete", "<urn:stop:0>"), ("delete", "<urn:stop:999>")])
+    assert totals["shuffled"] < 100
