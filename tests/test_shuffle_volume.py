@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadweave import GraphConfig, QuadStore
 from quadweave.config import StoreConfig
+from quadweave.graphs.extracts import copy_around
 from quadweave.jobs import load, refresh
 from quadweave.operators import scans
 from quadweave.plans import joins, ordering
@@ -120,3 +121,12 @@ def test_a_net_change_shuffles_only_the_changed_quads(spark, tmp_path, without_b
         found = bag(later.changes_since(store).select("change", "s"))
     assert found == bag([("delete", "<urn:stop:0>"), ("delete", "<urn:stop:999>")])
     assert totals["shuffled"] < 100
+
+
+def test_a_working_copy_shuffles_only_what_is_named(spark, tmp_path, without_broadcasts):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    named = frame(spark, [("<urn:stop:7>",)], "term string")
+    with task_totals(spark, tmp_path) as totals:
+        copy = copy_around(store.graph(GRAPH), named)
+    assert bag(copy.triples.select("s")) == bag([("<urn:stop:7>",)] * 2 + [("<urn:Stop>",)])
+    assert totals["shuffled"] < 100
