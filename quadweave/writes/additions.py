@@ -7,7 +7,7 @@ from quadweave.functions import terms
 from quadweave.graphs import encoding
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import union_all
-from quadweave.plans.joins import join, mark_join, semi_join
+from quadweave.plans.joins import join, mark_join, pick, semi_join
 from quadweave.plans.ordering import measure_order
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import TRIPLE
@@ -33,7 +33,7 @@ def mark_added(additions: DataFrame, types: DataFrame) -> DataFrame:
 
 def _write_values(graph: StoredGraph, writes: DataFrame) -> Outcome:
     writes, bits = measure_order(steps.mark_clearing(graph, writes), "seq")
-    at_risk = materialize(semi_join(graph.triples, writes.where("clears"), ["s", "p"]))
+    at_risk = materialize(pick(graph.triples, writes.where("clears"), ["s", "p"]))
     emptyings = steps.emptyings(graph, writes, at_risk, bits)
     marked = union_all(steps.mark_cleared(writes, at_risk), emptyings)
     fates = materialize(steps.mark_removed(marked, emptyings))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadweave import GraphConfig, QuadStore
 from quadweave.config import StoreConfig
 from quadweave.graphs.extracts import copy_around
-from quadweave.jobs import load, refresh
+from quadweave.jobs import load, refresh, write_log
 from quadweave.operators import scans
 from quadweave.plans import joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
@@ -130,3 +130,15 @@ def test_a_working_copy_shuffles_only_what_is_named(spark, tmp_path, without_bro
         copy = copy_around(store.graph(GRAPH), named)
     assert bag(copy.triples.select("s")) == bag([("<urn:stop:7>",)] * 2 + [("<urn:Stop>",)])
     assert totals["shuffled"] < 100
+
+
+def test_a_property_write_shuffles_no_unrelated_triples(spark, tmp_path, without_broadcasts):
+    unrelated = spark.range(STOPS).selectExpr("concat('_:n', id) AS s", "'urn:p' AS p", "s AS o")
+    store = QuadStore.create(f"{tmp_path}/store", into_graph(unrelated, GRAPH.graph))
+    vertex = frame(spark, [(1, "a")], "seq bigint, vertex_id string")
+    store, _ = write_log.write(store, GRAPH, "add_vertex", vertex)
+    value = vertex.selectExpr("*", "'name' AS prop_key", "'x' AS value_text")
+    with task_totals(spark, tmp_path) as totals:
+        store, _ = write_log.write(store, GRAPH, "set_vertex_property", value)
+    assert bag(store.graph(GRAPH).vertex_properties.select("value")) == bag([('"x"',)])
+    assert totals["shuffled"] < STOPS / 10
