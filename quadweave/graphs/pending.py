@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadweave.graphs.stored import StoredGraph
 from quadweave.plans.frames import is_broadcastable, union_all
-from quadweave.plans.joins import join, touched_ranges
+from quadweave.plans.joins import join, omit, touched_ranges
 from quadweave.plans.scratch import measure
 from quadweave.sources.quads import TRIPLE, Sought
 from quadweave.vocabulary import RDF_TYPE, SUB_CLASS_OF
@@ -45,8 +45,8 @@ class PendingGraph(StoredGraph):
         if is_broadcastable(self._rows):
             return _overlaid(triples, self._rows)
         is_near = touched_ranges(self._rows, "s", per="p")
-        apart = triples.where(~is_near.eqNullSafe(True))
-        return apart.union(_overlaid(triples.where(is_near), self._rows))
+        untouched = omit(triples, self._rows, TRIPLE, ["s", "p"], is_near)
+        return untouched.unionByName(self._rows.where("change = 'insert'").select(TRIPLE))
 
     def _seek(self, sought: Sought) -> DataFrame:
         return _overlaid(self._published.seek(sought), self._rows.where(sought.among_triples()))

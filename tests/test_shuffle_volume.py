@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadweave import GraphConfig, QuadStore
 from quadweave.config import StoreConfig
 from quadweave.graphs.extracts import copy_around
+from quadweave.graphs.pending import PendingGraph
 from quadweave.jobs import load, refresh, write_log
 from quadweave.operators import scans
 from quadweave.plans import joins, ordering
@@ -142,3 +143,11 @@ def test_a_property_write_shuffles_no_unrelated_triples(spark, tmp_path, without
         store, _ = write_log.write(store, GRAPH, "set_vertex_property", value)
     assert bag(store.graph(GRAPH).vertex_properties.select("value")) == bag([('"x"',)])
     assert totals["shuffled"] < STOPS / 10
+
+
+def test_a_pending_graph_is_read_without_shuffling_the_rest(spark, tmp_path, without_broadcasts):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    graph = PendingGraph(store.compact().graph(GRAPH), ends_deleted(spark))
+    with task_totals(spark, tmp_path) as totals:
+        assert graph.triples.count() == 2 * STOPS - 1
+    assert totals["shuffled"] < 100
