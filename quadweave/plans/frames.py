@@ -30,6 +30,7 @@ def union_all(*frames: DataFrame) -> DataFrame:
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row that only one frame has, with a `change` that is delete or insert."""
     sides = union_all(before.withColumn("side", F.lit(1)), after.withColumn("side", F.lit(2)))
+    sides = in_buckets(sides, *before.columns)
     unshared = sides.groupBy(before.columns).agg(F.bit_or("side").alias("sides")).where("sides < 3")
     return unshared.selectExpr(*before.columns, "if(sides = 1, 'delete', 'insert') AS change")
 
@@ -84,6 +85,16 @@ def in_ranges(frame: DataFrame, *order: Column | str) -> DataFrame:
     return frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
 
 
+def in_buckets(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a large frame out by `keys` that seldom repeat, ahead of an aggregation by them.
+
+    Spark would first build a hash table of each whole input split, which removes next to nothing,
+    and then one of each of a fixed number of partitions. Here a task gets a bounded share.
+    """
+    tasks = _tasks_by_size(frame)
+    return frame.repartition(tasks, *keys) if tasks else frame
+
+
 def is_broadcastable(frame: DataFrame) -> bool:
     """Whether Spark finds a frame small enough to join it without shuffling the other side."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

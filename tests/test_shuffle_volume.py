@@ -9,7 +9,7 @@ from quadweave.graphs.extracts import copy_around
 from quadweave.graphs.pending import PendingGraph
 from quadweave.jobs import load, refresh, write_log
 from quadweave.operators import scans
-from quadweave.plans import joins, ordering
+from quadweave.plans import frames, joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping
 from quadweave.vocabulary import RDF_TYPE, Role
@@ -27,6 +27,13 @@ def without_broadcasts(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def small_tasks(settings, monkeypatch):
+    """As if the store were far too large for the session's number of partitions."""
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(frames, "STORED_BYTES_PER_TASK", 2000)
+
+
 def dump_of_stops(spark, path, stops=STOPS):
     """A quads table of vertices that each have a type and an undeclared triple."""
     ids = spark.range(stops).selectExpr("concat('<urn:stop:', id, '>') AS s")
@@ -151,3 +158,13 @@ def test_a_pending_graph_is_read_without_shuffling_the_rest(spark, tmp_path, wit
     with task_totals(spark, tmp_path) as totals:
         assert graph.triples.count() == 2 * STOPS - 1
     assert totals["shuffled"] < 100
+
+
+def test_versions_are_compared_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    empty = QuadStore.open_or_empty(spark, f"{tmp_path}/store")
+    earlier = empty.adopt(dump_of_stops(spark, tmp_path / "earlier"))
+    later = earlier.adopt(dump_of_stops(spark, tmp_path / "later", STOPS + 1))
+    with task_totals(spark, tmp_path) as totals:
+        found = bag(later.changes_since(earlier).select("change", "s"))
+    assert found == bag([("insert", f"<urn:stop:{STOPS}>")] * 2)
+    assert totals["largest_read"] < STOPS / 2
