@@ -33,7 +33,7 @@ def _by_predicate(triples: DataFrame) -> DataFrame:
 
 def copy_all(graph: StoredGraph) -> StoredGraph:
     """A working copy of the whole graph."""
-    return graph.over(materialize(_by_predicate(graph.triples)))
+    return graph.over(materialize(_by_predicate(graph.all_triples())))
 
 
 def for_full_read(graph: StoredGraph) -> StoredGraph:

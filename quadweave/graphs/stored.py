@@ -23,6 +23,7 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.functions import terms, values
 from quadweave.functions.columns import ColumnOrName, reusable
 from quadweave.graphs.base import PropertyGraph
+from quadweave.plans.frames import distinct_rows
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize
 from quadweave.plans.seeking import few_keys
@@ -83,11 +84,18 @@ class StoredGraph(PropertyGraph):
         self.seek = seek
         self.seeks_objects = seeks_objects
 
+    @cached_property
+    def _stored_rows(self) -> DataFrame:
+        return self._triples() if callable(self._triples) else self._triples
+
     @cached_property
     def triples(self) -> DataFrame:
         """Each triple once. Spark moves filters below that, so only what is read gets shuffled."""
-        triples = self._triples() if callable(self._triples) else self._triples
-        return triples.distinct() if self.has_repeats else triples
+        return self._stored_rows.distinct() if self.has_repeats else self._stored_rows
+
+    def all_triples(self) -> DataFrame:
+        """`triples` for those who read them all, in as many tasks as that takes."""
+        return distinct_rows(self._stored_rows) if self.has_repeats else self.triples
 
     def using(self, names: DataFrame) -> DataFrame:
         """The triples whose class or predicate is in a one-column frame of term texts."""

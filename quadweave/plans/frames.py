@@ -95,6 +95,11 @@ def in_buckets(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks else frame
 
 
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """`distinct` for a whole table with few repeats, computed `in_buckets`."""
+    return in_buckets(frame, *frame.columns).distinct()
+
+
 def is_broadcastable(frame: DataFrame) -> bool:
     """Whether Spark finds a frame small enough to join it without shuffling the other side."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

@@ -27,7 +27,7 @@ from quadweave.config import GraphConfig, StoreConfig
 from quadweave.files import Folder
 from quadweave.functions import terms
 from quadweave.graphs.stored import GraphFamily, StoredGraph
-from quadweave.plans.frames import difference, in_ranges, is_broadcastable
+from quadweave.plans.frames import difference, distinct_rows, in_ranges, is_broadcastable
 from quadweave.plans.joins import join, mark_join, missing_from, omit, pick, touched_ranges
 from quadweave.plans.scratch import materialize
 from quadweave.plans.seeking import is_seekable
@@ -146,6 +146,10 @@ class QuadStore:
         """All quads as (g, s, p, o)."""
         return self._read(self.table(_QUADS), F.lit(True))
 
+    def distinct_quads(self) -> DataFrame:
+        """Each quad once."""
+        return distinct_rows(self.quads()) if self.has_repeats else self.quads()
+
     def quads_of(self, graph: str | None) -> DataFrame:
         """The quads of one graph."""
         return self._read(self._shelf(graph), is_graph(graph))
@@ -244,9 +248,8 @@ class QuadStore:
 
         `object_index` says whether the store keeps one from now on. By default nothing changes.
         """
-        quads = self.quads().distinct() if self.has_repeats else self.quads()
         notes = {} if object_index is None else {"object_index": object_index}
-        return self._rewrite(quads, notes=notes)
+        return self._rewrite(self.distinct_quads(), notes=notes)
 
     def changes_since(self, other: QuadStore) -> DataFrame:
         """The net change (g, change, s, p, o) from any other version, earlier or later, to this.

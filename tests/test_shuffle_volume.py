@@ -168,3 +168,11 @@ def test_versions_are_compared_in_tasks_of_bounded_size(spark, tmp_path, small_t
         found = bag(later.changes_since(earlier).select("change", "s"))
     assert found == bag([("insert", f"<urn:stop:{STOPS}>")] * 2)
     assert totals["largest_read"] < STOPS / 2
+
+
+def test_a_store_is_compacted_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    with task_totals(spark, tmp_path) as totals:
+        compacted = store.compact()
+    assert bag(compacted.quads()) == bag(store.quads())
+    assert totals["largest_read"] < STOPS / 2
