@@ -176,3 +176,13 @@ def test_a_store_is_compacted_in_tasks_of_bounded_size(spark, tmp_path, small_ta
         compacted = store.compact()
     assert bag(compacted.quads()) == bag(store.quads())
     assert totals["largest_read"] < STOPS / 2
+
+
+def test_a_dump_is_merged_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    store = QuadStore.open(spark, f"{tmp_path}/store", dump_of_stops(spark, tmp_path / "seed"))
+    texts = [f"<urn:stop:{n}> <urn:next> <urn:stop:0> <{GRAPH.graph}> ." for n in (1, STOPS)]
+    lines = frame(spark, [(n, "f", None, text) for n, text in enumerate(texts)], "dump_lines")
+    with task_totals(spark, tmp_path) as totals:
+        report = bag(load.merge_statements(store, lines).report)
+    assert report == bag([(GRAPH.graph, 2 * STOPS + 1, 1, 1, 2 * STOPS + 2)])
+    assert totals["largest_read"] < STOPS / 2
