@@ -75,6 +75,12 @@ def export_table_graph(graph: TableGraph, location: str) -> TableGraph:
     return TableGraph(*map(output.table, TABLE_NAMES))
 
 
+def _unbroadcast(graph: TableGraph) -> TableGraph:
+    """Vertex ids compress so well that Spark would send millions through the driver per join."""
+    vertex_rows = graph.vertex_rows.hint("merge")
+    return TableGraph(vertex_rows, graph.edge_rows, graph.property_rows, graph.has_edge_copies)
+
+
 def merge_duplicates(
     graph: TableGraph, label: str, key: str, location: str
 ) -> tuple[Snapshot, DataFrame]:
@@ -83,6 +89,7 @@ def merge_duplicates(
     That has the vertex that each `vertex_id` is `merged_into`. The report adds how many vertices
     became that one, and how many labels, properties and edges it has in the written tables.
     """
+    graph = _unbroadcast(graph)
     found = duplicates.find_duplicates(graph, label, key)
     merged = duplicates.merged_graph(graph, found)
     ids = graph.vertices.selectExpr("vertex AS vertex_id", "vertex AS merged_into")
@@ -90,7 +97,8 @@ def merge_duplicates(
     tables["survivors"] = duplicates.with_survivors(ids, found, "merged_into")
     output = publish_output(location, tables)
 
-    written, survivors = TableGraph(*map(output.table, TABLE_NAMES)), output.table("survivors")
+    written = _unbroadcast(TableGraph(*map(output.table, TABLE_NAMES)))
+    survivors = output.table("survivors").hint("merge")
     counted = {
         "members": survivors.selectExpr("merged_into AS vertex"),
         "labels": written.labels,

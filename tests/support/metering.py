@@ -50,11 +50,12 @@ def rows_read(spark, folder):
 
 @contextlib.contextmanager
 def task_totals(spark, folder):
-    """Gives a counter that, after the block, has the rows `shuffled` and the `largest_read`."""
+    """Gives a counter with the rows `shuffled`, the `largest_read` and the bytes `to_driver`."""
     totals = Counter()
     with _events(spark, folder) as events:
         yield totals
     for metrics in (event["Task Metrics"] for event in events if "Task Metrics" in event):
         totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        totals["to_driver"] += metrics["Result Size"]
         received = metrics["Shuffle Read Metrics"]["Total Records Read"]
         totals["largest_read"] = max(totals["largest_read"], received)

@@ -7,7 +7,8 @@ from quadweave import GraphConfig, QuadStore
 from quadweave.config import StoreConfig
 from quadweave.graphs.extracts import copy_around
 from quadweave.graphs.pending import PendingGraph
-from quadweave.jobs import load, refresh, write_log
+from quadweave.graphs.tabular import TableGraph
+from quadweave.jobs import export, load, refresh, write_log
 from quadweave.operators import scans
 from quadweave.plans import frames, joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
@@ -186,3 +187,17 @@ def test_a_dump_is_merged_in_tasks_of_bounded_size(spark, tmp_path, small_tasks)
         report = bag(load.merge_statements(store, lines).report)
     assert report == bag([(GRAPH.graph, 2 * STOPS + 1, 1, 1, 2 * STOPS + 2)])
     assert totals["largest_read"] < STOPS / 2
+
+
+def test_merging_duplicates_sends_no_vertex_ids_to_the_driver(spark, tmp_path):
+    ids = spark.range(50_000).selectExpr("sha2(string(id), 256)", "'t'")
+    ids = ids.toDF("vertex_id", "vertex_label")
+    twins = [row.vertex_id for row in ids.take(2)]
+    names = [(n, vertex, "name", "string", "x", False, None) for n, vertex in enumerate(twins)]
+    edges = frame(spark, [(1, twins[0], "to", twins[1], None, None, None)], "graph_edges")
+    graph = TableGraph(ids, edges, frame(spark, names, "graph_properties"))
+    with task_totals(spark, tmp_path) as totals:
+        _, report = export.merge_duplicates(graph, "t", "name", f"{tmp_path}/merged")
+        merged = bag(report.where("members > 1").select("vertex_id", "merged_into", "out_edges"))
+    assert merged == bag((vertex, min(twins), 1) for vertex in twins)
+    assert totals["to_driver"] < 50_000 * 64
