@@ -13,6 +13,7 @@ from quadweave.operators import scans
 from quadweave.plans import frames, joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping
+from quadweave.sources.tables import SCHEMAS
 from quadweave.vocabulary import RDF_TYPE, Role
 from quadweave.writes.changes import deleting
 from tests.support.metering import task_totals
@@ -201,3 +202,21 @@ def test_merging_duplicates_sends_no_vertex_ids_to_the_driver(spark, tmp_path):
         merged = bag(report.where("members > 1").select("vertex_id", "merged_into", "out_edges"))
     assert merged == bag((vertex, min(twins), 1) for vertex in twins)
     assert totals["to_driver"] < 50_000 * 64
+
+
+def test_a_load_checks_the_ends_of_edges_without_shuffling_them(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    vertices = spark.range(1000).selectExpr("md5(string(id)) AS vertex_id", "'a' AS vertex_label")
+    ends = "md5(string(id % 1001)) AS src", "if(id = 7, null, md5(string(id % 999))) AS dst"
+    edges = spark.range(20_020).selectExpr("id AS edge_id", "'to' AS edge_label", *ends)
+    edges.coalesce(1).write.parquet(f"{tmp_path}/edges")
+    edges = spark.read.parquet(f"{tmp_path}/edges")
+    properties = frame(spark, [], SCHEMAS["graph_properties"])
+    graph = TableGraph(vertices, edges, properties, has_edge_copies=False)
+    with task_totals(spark, tmp_path) as totals:
+        store = load.load_tables(graph, f"{tmp_path}/store", GRAPH)
+    problems = store.table("quarantine").select(F.explode("problems"))
+    assert bag(problems) == {("dangling_source",): 20, ("dangling_target",): 1}
+    assert store.graph(GRAPH).edges.count() == 19_999
+    # Clustering the store takes three rows for each edge.
+    assert totals["shuffled"] < 5 * 20_020
