@@ -12,6 +12,8 @@ from quadweave.graphs.stored import StoredGraph
 from quadweave.operators import scans
 from quadweave.plans.scratch import materialize
 from quadweave.sources.quads import into_graph, to_columns
+from quadweave.sources.snapshots import Snapshot
+from quadweave.streaming.edges import project_edges
 from quadweave.streaming.elements import Salts, StreamedGraph, project_graph
 from quadweave.streaming.feeds import await_together, read_feed
 from tests.support.metering import rows_read
@@ -100,3 +102,21 @@ def test_running_stages_feed_each_other_and_stop_together(spark, land, location)
         queries[2].stop()
         await_together(queries)
     assert not any(query.isActive for query in queries)
+
+
+def state_entries(query):
+    """How many entries a finished query has written to its keyed state."""
+    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+    return sum(each.numRowsUpdated for each in operators)
+
+
+def test_edges_that_wait_for_one_declaration_share_their_state(spark, land, location):
+    simple = [(f"<v:{n % 2}>", NEXT, f"<v:{n}>") for n in range(3000)]
+    types = [(f"<v:{n}>", "rdf:type", VERTEX) for n in (0, 1, 255, 256, 2999)]
+    waiting = project_edges(land(simple + types), location, SIMPLE)
+    waiting.awaitTermination()
+    assert 0 < state_entries(waiting) < 100
+
+    declarations = [triple for triple in TRIPLES if triple[1].startswith("rdfs:sub")]
+    project_edges(land(declarations), location, SIMPLE).awaitTermination()
+    assert Snapshot.latest(spark, location).table("edges").count() == 5
