@@ -4,8 +4,9 @@ The projection is cut into four streaming queries. Each appends to a folder that
 as a stream, so that no step is computed twice:
 
     roles        triples once their class or predicate is declared, and the second triples
-    owned        edge, property and variable triples once their subject can own them
-    completed    edges once their target is a vertex, and list entries once they have a value
+    owned        edge, property and variable triples once their subject can own them, and the
+                 second triples of edges once their object is a vertex
+    completed    edges once they have such a target, and list entries once they have a value
     annotations  edge and meta-properties once their owner is visible
 
 A row waits for what it needs in the keyed state of a stream-stream join without a watermark, so a
@@ -27,6 +28,7 @@ from quadweave.plans.joins import join
 from quadweave.sources.quads import TRIPLE, from_columns, is_graph
 from quadweave.streaming.edges import HUB_SALTS, LABEL_SALTS
 from quadweave.streaming.feeds import FILES_PER_BATCH, first_arrivals, start_appending
+from quadweave.streaming.waiting import once_declared, once_known
 from quadweave.vocabulary import (
     RDF_TYPE,
     RDF_VALUE,
@@ -60,52 +62,48 @@ def _has_role(*roles: Role | str) -> Column:
 
 def _key(term: Column | str, capacity: Column | str) -> Column:
     """A term in some capacity, such as being a vertex. A plain text is a constant capacity."""
-    return F.concat_ws(" ", term, F.lit(capacity)).alias("key")
-
-
-def _once_known(rows: DataFrame, known: DataFrame, salts: Column | int) -> DataFrame:
-    """Hold each row back until its `key` has arrived in `known`, which may add columns."""
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
-    return salted.join(copies, ["key", "salt"]).drop("key", "salt")
+    return F.concat_ws(" ", term, F.lit(capacity))
 
 
 def _roles(triples: DataFrame, salts: Salts) -> DataFrame:
     p, is_type = F.col("p"), F.col("p") == RDF_TYPE
     names = F.array(_key(terms.iri("p"), SUB_PROPERTY_OF), F.when(is_type, _key("o", SUB_CLASS_OF)))
-    named = triples.withColumn("key", F.explode(F.array_compact(names)))
+    named = triples.withColumn("name", F.explode(F.array_compact(names)))
     declarations = StoredGraph(triples, has_repeats=False).declarations
-    known = declarations.select(_key("s", p), F.col("o").alias("role")).dropDuplicates()
+    known = declarations.select(_key("s", p), "o").toDF("key", "role").dropDuplicates()
+    declared = once_declared(named, "name", known, salts.label).drop("name")
 
     holds_variables = is_type & (F.col("o") == f"<{VARIABLES_CLASS}>")
     fixed_role = F.when(p.isin(SEE_ALSO, RDF_VALUE), p).when(holds_variables, VARIABLES_CLASS)
     fixed = triples.withColumn("role", fixed_role).where(F.isnotnull("role"))
-    return first_arrivals(_once_known(named, known, salts.label).unionByName(fixed))
+    return first_arrivals(declared.unionByName(fixed))
 
 
-def _owned(roles: DataFrame, salts: Salts) -> DataFrame:
+def _owned(roles: DataFrame, multi_edge: bool, salts: Salts) -> DataFrame:
+    """The second triple of an edge waits here for its object, so vertices are kept in one state."""
+    is_second = _has_role(SEE_ALSO) & F.lit(multi_edge)
+    waiting = roles.where(_has_role(Role.EDGE, Role.VERTEX_PROPERTY, Role.VARIABLE) | is_second)
     needed = F.when(_has_role(Role.VARIABLE), VARIABLES_CLASS).otherwise(Role.VERTEX.term)
-    waiting = roles.where(_has_role(Role.EDGE, Role.VERTEX_PROPERTY, Role.VARIABLE))
+    key = _key(F.when(is_second, F.col("o")).otherwise(F.col("s")), needed)
     owners = roles.where(_has_role(Role.VERTEX, VARIABLES_CLASS)).select(_key("s", F.col("role")))
-    return _once_known(waiting.select("*", _key("s", needed)), owners.distinct(), salts.vertex)
+    return once_known(waiting, key, owners.toDF("key").distinct(), salts.vertex)
 
 
 def _completed(roles: DataFrame, owned: DataFrame, multi_edge: bool, salts: Salts) -> DataFrame:
     is_edge = _has_role(Role.EDGE)
     may_have_node = _has_role(Role.VERTEX_PROPERTY) | (is_edge & F.lit(multi_edge))
     second = _key("o", F.when(is_edge, SEE_ALSO).otherwise(RDF_VALUE))
-    firsts = owned.where(may_have_node & ~terms.is_literal("o")).select("*", second)
-    seconds = roles.where(_has_role(SEE_ALSO, RDF_VALUE))
-    seconds = seconds.select(_key("s", F.col("role")), F.col("o").alias("target"))
+    firsts = owned.where(may_have_node & ~terms.is_literal("o"))
+    seconds = owned.where(_has_role(SEE_ALSO)).union(roles.where(_has_role(RDF_VALUE)))
+    seconds = seconds.select(_key("s", F.col("role")), "o").toDF("key", "target")
     # A minted node belongs to one element, while any other resource may be the value of many.
     node_salts = F.when(terms.is_uuid("key"), salts.element).otherwise(salts.vertex)
-    aimed = _once_known(firsts, seconds, node_salts)
-    if not multi_edge:
-        aimed = aimed.unionByName(owned.where(is_edge).withColumn("target", F.col("o")))
-    # List entries pass by their own vertex. Routing them apart would run the join above twice.
-    end = _key(F.when(is_edge, F.col("target")).otherwise(F.col("s")), Role.VERTEX.term)
-    vertices = roles.where(_has_role(Role.VERTEX)).select(_key("s", Role.VERTEX.term))
-    return _once_known(aimed.select("*", end), vertices.distinct(), salts.vertex)
+    aimed = once_known(firsts, second, seconds, node_salts)
+    if multi_edge:
+        return aimed
+    vertices = roles.where(_has_role(Role.VERTEX)).selectExpr("s AS key").distinct()
+    edges = once_known(owned.where(is_edge), F.col("o"), vertices, salts.vertex)
+    return aimed.unionByName(edges.withColumn("target", F.col("o")))
 
 
 def _annotations(
@@ -117,8 +115,8 @@ def _annotations(
     edges = owners(completed, Role.EDGE, Role.EDGE_PROPERTY)
     known = edges.union(owners(owned, Role.VERTEX_PROPERTY, Role.META_PROPERTY))
     waiting = roles.where(_has_role(Role.EDGE_PROPERTY, Role.META_PROPERTY))
-    keyed = waiting.select("*", _key("s", F.col("role")))
-    return _once_known(keyed, first_arrivals(known), salts.element)
+    key = _key("s", F.col("role"))
+    return once_known(waiting, key, first_arrivals(known.toDF("key")), salts.element)
 
 
 def project_graph(
@@ -147,7 +145,7 @@ def project_graph(
 
     queries = []
     roles = run("roles", _roles(from_columns(quads.where(is_graph(config.graph))).drop("g"), salts))
-    owned = run("owned", _owned(roles, salts))
+    owned = run("owned", _owned(roles, config.multi_edge, salts))
     completed = run("completed", _completed(roles, owned, config.multi_edge, salts))
     run("annotations", _annotations(roles, owned, completed, salts))
     return queries

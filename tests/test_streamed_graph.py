@@ -120,3 +120,14 @@ def test_edges_that_wait_for_one_declaration_share_their_state(spark, land, loca
     declarations = [triple for triple in TRIPLES if triple[1].startswith("rdfs:sub")]
     project_edges(land(declarations), location, SIMPLE).awaitTermination()
     assert Snapshot.latest(spark, location).table("edges").count() == 5
+
+
+def test_vertices_are_kept_in_the_state_of_one_stage_only(spark, land, location):
+    declarations = [triple for triple in TRIPLES if triple[1].startswith("rdfs:sub")]
+    types = [(f"<v:{n}>", "rdf:type", VERTEX) for n in range(1000)]
+    edges = [("<v:0>", NEXT, "<n:0>"), ("<n:0>", "rdfs:seeAlso", "<v:1>")]
+    edges += [("<v:0>", NEXT, "<n:1>"), ("<n:1>", "rdfs:seeAlso", "<v:unknown>")]
+    feed = land(declarations + types + edges)
+    roles, _, completed, _ = project_graph(feed, location, MULTI, salts=Salts(5, 3, 2))
+    assert bag(StreamedGraph(spark, location, MULTI).edges.select("dst")) == {("<v:1>",): 1}
+    assert state_entries(roles) < 1200 and state_entries(completed) < 20
