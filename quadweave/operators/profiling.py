@@ -1,16 +1,19 @@
 """Sizing up a store: which predicates, keys and hubs it has."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadweave.functions import terms
 from quadweave.graphs.base import PropertyGraph
 from quadweave.graphs.stored import GraphFamily
-from quadweave.plans.frames import union_all
+from quadweave.plans.frames import distinct_rows, union_all
 from quadweave.plans.joins import join, semi_join
-from quadweave.plans.scratch import measure
+from quadweave.plans.scratch import materialize, measure
+from quadweave.store import QuadStore
 from quadweave.vocabulary import PREDICATE_ROLES, SUB_PROPERTY_OF, Role
 
 _BUCKETS_PER_HUB = 32
@@ -57,6 +60,72 @@ def property_schema(graph: PropertyGraph) -> DataFrame:
     return sized.withColumn("coverage", F.col("vertices") / F.col("count")).drop("count")
 
 
+def predicate_counts(store: QuadStore) -> DataFrame:
+    """Per predicate: its exact numbers of `triples`, distinct `subjects` and distinct `objects`.
+
+    A store writes the subjects of a predicate in ranges, so they are counted where they lie. They
+    are shuffled only for predicates whose ranges overlap, as those of several graphs or writes do.
+    """
+    quads = store.quads()
+    ranged = materialize(_subjects_by_range(store))
+    overlapping = ranged.where("overlapping")
+    parts = [
+        ranged.selectExpr("p", "triples", "if(overlapping, 0, subjects) AS subjects"),
+        _distinct_terms(quads, "o").toDF("p", "objects"),
+    ]
+    if not overlapping.isEmpty():
+        parts.append(_distinct_terms(semi_join(quads, overlapping, "p"), "s").toDF("p", "subjects"))
+    totals = [F.sum(name).alias(name) for name in ("triples", "subjects", "objects")]
+    return union_all(*parts).groupBy("p").agg(*totals).fillna(0)
+
+
+def _subjects_by_range(store: QuadStore) -> DataFrame:
+    """Per predicate: its `triples`, and its `subjects` unless their ranges are `overlapping`.
+
+    Each batch of a file gives one range. A subject that ends one and starts the next counts once.
+    """
+
+    def ranges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        figures = [("s", "min"), ("s", "max"), ("s", "count_distinct"), ([], "count_all")]
+        for batch in batches:
+            found = pa.table(batch).group_by(["split", "p"], use_threads=False).aggregate(figures)
+            columns = found.select(["p", "s_min", "s_max", "s_count_distinct", "count_all"])
+            yield from columns.to_batches()
+
+    # Spark cannot tell which file a row is from once it has been joined with changes.
+    origin = [F.lit(0)] if store.has_changes else [F.input_file_name(), F.input_file_block_start()]
+    subjects = store.quads().select(F.xxhash64(*origin).alias("split"), "p", "s")
+    ranges = subjects.mapInArrow(
+        ranges_of, "p string, s_min string, s_max string, s_count_distinct long, count_all long"
+    )
+    before = F.lag("s_max").over(Window.partitionBy("p").orderBy("s_min", "s_max"))
+    shared = F.count_if(F.col("s_min") == F.col("before"))
+    return (
+        ranges.withColumn("before", before)
+        .groupBy("p")
+        .agg(
+            F.sum("count_all").alias("triples"),
+            (F.sum("s_count_distinct") - shared).alias("subjects"),
+            (F.count_if(F.col("s_min") < F.col("before")) > 0).alias("overlapping"),
+        )
+    )
+
+
+def _distinct_terms(quads: DataFrame, name: str) -> DataFrame:
+    """Per predicate: the number of distinct terms in the column `name`.
+
+    Repeats are first dropped batch by batch, which thins out a hub in bounded memory.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(["p", name], use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    pairs = quads.select("p", name).mapInArrow(thinned, f"p string, {name} string")
+    return distinct_rows(pairs).groupBy("p").agg(F.count(name))
+
+
 def predicate_statistics(quads: DataFrame, precision: int = 15) -> DataFrame:
     """Per predicate: its exact number of rows and estimates of its distinct subjects and objects.
 
