@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadweave.config import GraphConfig
-from quadweave.functions import names, terms
+from quadweave.functions import names, pairs, terms
 from quadweave.functions.columns import ColumnOrName, column
-from quadweave.graphs.tabular import TableGraph, keys_of_edges, properties_of_edges
+from quadweave.graphs.tabular import (
+    TableGraph,
+    entries_of_edges,
+    keys_of_edges,
+    properties_of_edges,
+)
 from quadweave.plans.frames import in_ranges, union_all
 from quadweave.plans.scratch import materialize_all
 from quadweave.vocabulary import RDF_TYPE, RDF_VALUE, SEE_ALSO, VARIABLES_CLASS, Role
 
+_STORED_BYTES_PER_NODE = 48
+
 
 def triples(rows: DataFrame, s: ColumnOrName, p: ColumnOrName, o: ColumnOrName) -> DataFrame:
     """One (s, p, o) triple per row. A `graph` column is kept."""
@@ -76,16 +83,22 @@ def graph_triples(
     """
     edge_keys = edge_properties if edge_keys is None else edge_keys
     return union_all(
-        label_triples(labels),
+        _vertex_triples(labels, vertex_properties, meta_properties),
         edge_triples(edges, multi_edge),
-        property_triples(vertex_properties),
         triples(edge_properties, "edge", "key", "value"),
-        triples(meta_properties, "property", "key", "value"),
-        declarations(labels, "label", Role.VERTEX),
         declarations(edges, "label", Role.EDGE),
-        declarations(vertex_properties, "key", Role.VERTEX_PROPERTY),
         declarations(edge_keys, "key", Role.EDGE_PROPERTY),
-        declarations(meta_properties, "key", Role.META_PROPERTY),
+    )
+
+
+def _vertex_triples(labels: DataFrame, properties: DataFrame, meta: DataFrame) -> DataFrame:
+    return union_all(
+        label_triples(labels),
+        property_triples(properties),
+        triples(meta, "property", "key", "value"),
+        declarations(labels, "label", Role.VERTEX),
+        declarations(properties, "key", Role.VERTEX_PROPERTY),
+        declarations(meta, "key", Role.META_PROPERTY),
     )
 
 
@@ -100,8 +113,7 @@ def encode_for_loading(
 ) -> tuple[DataFrame, DataFrame | None]:
     """`encode_graph` in two parts, of which the second, if any, is cut into ranges of subjects.
 
-    That has the properties of multi-edges. Each repeats the long id of its edge, so the edges are
-    cut into ranges first and only then spelled out.
+    That has the triples of multi-edges and of their properties.
 
     Nodes are hashed from the ids of their rows, so no join is needed to give an annotation its
     subject. In simple mode parallel edges become one, and for each key the last edge wins.
@@ -112,40 +124,64 @@ def encode_for_loading(
         naming.encode(Role.VERTEX, "label").alias("label"),
     )
     edges, properties, meta = materialize_all(
-        _encode_edges(graph.edges, config),
+        graph.edges if config.multi_edge else _encode_edges(graph.edges, config),
         _encode_properties(graph.vertex_properties, config),
         _encode_meta_properties(graph.meta_properties, config),
+        compression="zstd" if config.multi_edge else None,
     )
     edge_keys = keys_of_edges(edges).withColumn("key", naming.encode(Role.EDGE_PROPERTY, "key"))
     if not config.multi_edge:
-        annotations = _encode_edge_properties(edges, config)
+        annotations = _simple_edge_properties(edges, config)
         edges = edges.select("src", "label", "node").distinct()
         return graph_triples(False, labels, edges, properties, annotations, meta, edge_keys), None
-    owners = in_ranges(edges.drop("edge", "dst"), terms.quoted("src", "label", "node"))
-    annotations = _encode_edge_properties(owners, config)
-    others = graph_triples(True, labels, edges, properties, annotations.limit(0), meta, edge_keys)
-    return others, triples(annotations, "edge", "key", "value")
+    edge_labels = edges.select("label").distinct()
+    others = union_all(
+        _vertex_triples(labels, properties, meta),
+        declarations(edge_labels, naming.encode(Role.EDGE, "label"), Role.EDGE),
+        declarations(edge_keys, "key", Role.EDGE_PROPERTY),
+    )
+    return others, _multi_edge_triples(edges, config)
 
 
-def _encode_edges(edges: DataFrame, config: GraphConfig) -> DataFrame:
+def _multi_edge_triples(edges: DataFrame, config: GraphConfig) -> DataFrame:
+    """The triples of a written table of edges and of their properties, in ranges of subjects.
+
+    Each repeats a long node that does not compress, so the plain rows are cut into ranges first and
+    only then spelled out. An edge's id starts with its source, so one cut serves both its first
+    triple and its properties.
+    """
+    parts = _edge_terms(config)
+    edge_id = terms.quoted(parts["src"], parts["label"], parts["node"])
+    minted = edges.count() * _STORED_BYTES_PER_NODE
+    by_id = in_ranges(edges, edge_id, added_bytes=minted).withColumns(parts)
+    by_node = in_ranges(edges.drop("cells"), parts["node"], added_bytes=minted).withColumns(parts)
+
+    listed = entries_of_edges(by_id, config.namespaces)
+    entries = F.concat(F.array(pairs.entry(F.col("label"), F.col("node"))), "entries")
+    owners = listed.withColumn("id", terms.quoted("src", "label", "node"))
+    rows = owners.select("src", "id", F.posexplode(entries).alias("position", "entry"))
+    subject = F.when(F.col("position") == 0, F.col("src")).otherwise(F.col("id"))
+    outgoing = triples(rows, subject, "entry.key", "entry.value").dropna(subset="o")
+    return outgoing.union(triples(by_node, "node", F.lit(SEE_ALSO), "dst"))
+
+
+def _edge_terms(config: GraphConfig) -> dict[str, Column]:
+    """The stored `src`, `label`, `dst` and `node` of a table graph's edge."""
     naming = config.namespaces
-    encoded = edges.withColumns(
-        {
-            "src": naming.encode_vertex("src"),
-            "label": naming.encode(Role.EDGE, "label"),
-            "dst": naming.encode_vertex("dst"),
-        }
-    )
-    fresh = names.fresh_node(f"edge of {config.graph}", "edge", "src", "label", "dst")
-    return encoded.withColumn("node", fresh if config.multi_edge else F.col("dst"))
+    src, dst = naming.encode_vertex("src"), naming.encode_vertex("dst")
+    label = naming.encode(Role.EDGE, "label")
+    fresh = names.fresh_node(f"edge of {config.graph}", "edge", src, label, dst)
+    return {"src": src, "label": label, "dst": dst, "node": fresh if config.multi_edge else dst}
+
+
+def _encode_edges(edges: DataFrame, config: GraphConfig) -> DataFrame:
+    return edges.withColumns(_edge_terms(config))
 
 
-def _encode_edge_properties(edges: DataFrame, config: GraphConfig) -> DataFrame:
+def _simple_edge_properties(edges: DataFrame, config: GraphConfig) -> DataFrame:
     owners = edges.withColumnRenamed("edge", "written_at")
     owners = owners.withColumn("edge", terms.quoted("src", "label", "node"))
     properties = properties_of_edges(owners, config.namespaces)
-    if config.multi_edge:
-        return properties
     return properties.groupBy("edge", "key").agg(F.max_by("value", "written_at").alias("value"))
 
 

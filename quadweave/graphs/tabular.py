@@ -23,7 +23,7 @@ from quadweave.functions import names, pairs, values
 from quadweave.functions.columns import ColumnOrName, column, holds
 from quadweave.graphs.base import Naming, PropertyGraph
 from quadweave.plans.frames import distinct_rows, union_all
-from quadweave.plans.joins import anti_join, flag, mark_join, omit
+from quadweave.plans.joins import anti_join, distinct_by_suspects, flag, mark_join, omit
 from quadweave.plans.scratch import materialize
 from quadweave.sources.tables import read_table
 from quadweave.vocabulary import DEFAULT_VERTEX_LABEL, Role
@@ -95,6 +95,9 @@ class TableGraph(PropertyGraph):
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
+    def _without_edge_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     @cached_property
     def _label_rows(self) -> DataFrame:
         rows = self.vertex_rows.select(
@@ -126,7 +129,7 @@ class TableGraph(PropertyGraph):
         """The edges, with their property columns in a struct `cells`."""
         cells = [name for name in self.edge_rows.columns if name not in _EDGE_COLUMNS]
         rows = self._legal_edge_rows
-        rows = self._without_copies(rows) if self.has_edge_copies else rows
+        rows = self._without_edge_copies(rows) if self.has_edge_copies else rows
         return self.among_vertices(rows, "src", "dst").select(
             F.col("edge_id").alias("edge"),
             "src",
@@ -242,6 +245,9 @@ class CheckedTableGraph(TableGraph):
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         return distinct_rows(rows)
 
+    def _without_edge_copies(self, rows: DataFrame) -> DataFrame:
+        return distinct_by_suspects(rows, "edge_id")
+
     def among_vertices(self, rows: DataFrame, *columns: str) -> DataFrame:
         for name in columns:
             rows = omit(rows.where(F.isnotnull(name)), self._unknown.toDF(name), name)
@@ -273,8 +279,8 @@ def _cell_fields(edges: DataFrame) -> tuple[list[StructField], bool]:
     return typed, len(typed) < len(fields)
 
 
-def properties_of_edges(edges: DataFrame, naming: Naming = TableGraph.naming) -> DataFrame:
-    """Turn the `cells` of edges into one (key, value) row each, keeping their other columns."""
+def entries_of_edges(edges: DataFrame, naming: Naming) -> DataFrame:
+    """Turn the `cells` of edges into a list of `entries`, in which an empty cell has no value."""
     typed, has_pair_list = _cell_fields(edges)
     cells, encode = F.col("cells"), functools.partial(naming.encode, Role.EDGE_PROPERTY)
     entries = [
@@ -286,8 +292,13 @@ def properties_of_edges(edges: DataFrame, naming: Naming = TableGraph.naming) ->
         further = pairs.entries(cells[_EDGE_PAIR_LIST], encode)
         listed = listed.withColumn("entries", F.concat("entries", further))
         listed = listed.withColumn("entries", pairs.last_per_key("entries"))
-    rows = listed.select("*", F.inline_outer("entries"))
-    return rows.drop("cells", "entries").dropna(subset="value")
+    return listed.drop("cells")
+
+
+def properties_of_edges(edges: DataFrame, naming: Naming = TableGraph.naming) -> DataFrame:
+    """Turn the `cells` of edges into one (key, value) row each, keeping their other columns."""
+    rows = entries_of_edges(edges, naming).select("*", F.inline_outer("entries"))
+    return rows.drop("entries").dropna(subset="value")
 
 
 def keys_of_edges(edges: DataFrame) -> DataFrame:

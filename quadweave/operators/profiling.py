@@ -14,9 +14,10 @@ from quadweave.plans.frames import distinct_rows, union_all
 from quadweave.plans.joins import join, semi_join
 from quadweave.plans.scratch import materialize, measure
 from quadweave.store import QuadStore
-from quadweave.vocabulary import PREDICATE_ROLES, SUB_PROPERTY_OF, Role
+from quadweave.vocabulary import PREDICATE_ROLES, SUB_PROPERTY_OF, UUID_PREFIX, Role
 
 _BUCKETS_PER_HUB = 32
+_LOWER_CASE_UUID = rf"\A<{UUID_PREFIX}[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}>\z"
 
 
 def predicate_census(graphs: GraphFamily) -> DataFrame:
@@ -114,7 +115,8 @@ def _subjects_by_range(store: QuadStore) -> DataFrame:
 def _distinct_terms(quads: DataFrame, name: str) -> DataFrame:
     """Per predicate: the number of distinct terms in the column `name`.
 
-    Repeats are first dropped batch by batch, which thins out a hub in bounded memory.
+    Repeats are first dropped batch by batch, which thins out a hub in bounded memory. A UUID in
+    lower case, as every minted node is, is then shuffled as its 16 bytes.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,11 @@ def _distinct_terms(quads: DataFrame, name: str) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     pairs = quads.select("p", name).mapInArrow(thinned, f"p string, {name} string")
-    return distinct_rows(pairs).groupBy("p").agg(F.count(name))
+    is_packed = terms.is_uuid(name) & F.col(name).rlike(_LOWER_CASE_UUID)
+    digits = F.replace(terms.uuid_of(name), F.lit("-"))
+    packed = pairs.dropna(subset=name).withColumn("is_packed", is_packed)
+    term = F.when(F.col("is_packed"), F.unhex(digits)).otherwise(F.col(name).cast("binary"))
+    return distinct_rows(packed.withColumn(name, term)).groupBy("p").agg(F.count(name))
 
 
 def predicate_statistics(quads: DataFrame, precision: int = 15) -> DataFrame:

@@ -70,18 +70,22 @@ def _planned_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _tasks_by_size(frame: DataFrame) -> int | None:
+def _tasks_by_size(frame: DataFrame, added_bytes: int = 0) -> int | None:
     """The tasks for the tables that a frame reads, or None if they are small or of unknown size."""
     leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
     sizes = (int(str(table.stats().sizeInBytes())) for table in tables.values())
-    workload = sum(size for size in sizes if size < _UNKNOWN_SIZE) / STORED_BYTES_PER_TASK
+    stored = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    workload = (stored + added_bytes) / STORED_BYTES_PER_TASK
     return tasks_for(frame.sparkSession, workload) if workload > 1 else None
 
 
-def in_ranges(frame: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut a frame into ranges of `order`: the more it reads, the more, so each sorts in memory."""
-    tasks = _tasks_by_size(frame)
+def in_ranges(frame: DataFrame, *order: Column | str, added_bytes: int = 0) -> DataFrame:
+    """Cut a frame into ranges of `order`: the more it reads, the more, so each sorts in memory.
+
+    `added_bytes` is the stored size of what the rows gain between the cut and the sort.
+    """
+    tasks = _tasks_by_size(frame, added_bytes)
     return frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
 
 

@@ -84,8 +84,8 @@ def new_step(spark: SparkSession) -> str:
     return f"{_scope.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
 
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _write(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -95,15 +95,15 @@ def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame,
     return frame.observe(observation, *named), observation
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `frame` once, and return it as a scan of the written table."""
-    return _write(frame, new_step(frame.sparkSession))
+    return _write(frame, new_step(frame.sparkSession), compression)
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+def materialize_all(*frames: DataFrame, compression: str | None = None) -> list[DataFrame]:
     """`materialize` several independent frames at the same time."""
-    written = concurrently(lambda _, frame: materialize(frame), dict(enumerate(frames)))
-    return list(written.values())
+    numbered = dict(enumerate(frames))
+    return list(concurrently(lambda _, frame: materialize(frame, compression), numbered).values())
 
 
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -50,12 +50,18 @@ def rows_read(spark, folder):
 
 @contextlib.contextmanager
 def task_totals(spark, folder):
-    """Gives a counter with the rows `shuffled`, the `largest_read` and the bytes `to_driver`."""
+    """Gives a counter with the rows `shuffled`, the `largest_read` and the bytes `to_driver`.
+
+    Its `bytes_moved` are those that were shuffled, spilled or written.
+    """
     totals = Counter()
     with _events(spark, folder) as events:
         yield totals
     for metrics in (event["Task Metrics"] for event in events if "Task Metrics" in event):
         totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        totals["bytes_moved"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        totals["bytes_moved"] += metrics["Disk Bytes Spilled"]
+        totals["bytes_moved"] += metrics["Output Metrics"]["Bytes Written"]
         totals["to_driver"] += metrics["Result Size"]
         received = metrics["Shuffle Read Metrics"]["Total Records Read"]
         totals["largest_read"] = max(totals["largest_read"], received)

@@ -9,12 +9,12 @@ from quadweave.graphs.extracts import copy_around
 from quadweave.graphs.pending import PendingGraph
 from quadweave.graphs.tabular import TableGraph
 from quadweave.jobs import export, load, refresh, write_log
-from quadweave.operators import scans
+from quadweave.operators import profiling, scans
 from quadweave.plans import frames, joins, ordering
 from quadweave.sources.quads import into_graph, to_columns
 from quadweave.sources.relational import EdgeRule, End, RelationalMapping
 from quadweave.sources.tables import SCHEMAS
-from quadweave.vocabulary import RDF_TYPE, Role
+from quadweave.vocabulary import RDF_TYPE, SEE_ALSO, Role
 from quadweave.writes.changes import deleting
 from tests.support.metering import task_totals
 from tests.support.rows import bag, frame, triples_frame
@@ -220,3 +220,41 @@ def test_a_load_checks_the_ends_of_edges_without_shuffling_them(spark, tmp_path,
     assert store.graph(GRAPH).edges.count() == 19_999
     # Clustering the store takes three rows for each edge.
     assert totals["shuffled"] < 5 * 20_020
+
+
+def test_a_load_moves_few_bytes_for_each_edge(spark, tmp_path):
+    vertices = spark.range(100).selectExpr("string(id) AS vertex_id", "'a' AS vertex_label")
+    ends = "string(id % 100) AS src", "'to' AS edge_label", "string(id % 97) AS dst"
+    edges = spark.range(50_500).selectExpr("id % 50000 AS id")
+    edges = edges.selectExpr("id AS edge_id", *ends, "id % 10 / 4 AS weight")
+    edges.coalesce(1).write.parquet(f"{tmp_path}/edges")
+    properties = frame(spark, [], SCHEMAS["graph_properties"])
+    graph = TableGraph(vertices, spark.read.parquet(f"{tmp_path}/edges"), properties)
+    with task_totals(spark, tmp_path) as totals:
+        store = load.load_tables(graph, f"{tmp_path}/store", GRAPH)
+        counts = {p: figures for p, *figures in profiling.predicate_counts(store).collect()}
+    assert counts["graph:edgeLabel:to"] == [50_000, 100, 50_000]
+    assert counts[SEE_ALSO] == [50_000, 50_000, 97]
+    assert counts["graph:edgeProperty:weight"] == [50_000, 50_000, 10]
+    assert totals["bytes_moved"] < 250 * 50_000
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize("cell", ["-0.0D", "-0.0F", "array(-0.0D)"])
+def test_dropping_copies_by_their_key_gives_the_distinct_rows(spark, settings, limit, cell):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rows = [(1, "a"), (None, "a")] * 2 + [(2, "a"), (2, "b"), (3, None), (None, "b")]
+    table = frame(spark, rows, "k int, text string").selectExpr("*", f"{cell} AS cell")
+    found, expected = joins.distinct_by_suspects(table, "k"), table.distinct()
+    assert found.dtypes == expected.dtypes
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_packed_uuids_are_counted_apart_from_terms_that_look_alike(spark, tmp_path):
+    # Made up for the test: the 16 bytes of this UUID spell the last of the terms.
+    digits = "3c75726e-3a61-6263-6465-666768696a3e"
+    spellings = digits, digits.upper(), digits.replace("-", ""), f"{digits}0"
+    objects = [*(f"<urn:uuid:{text}>" for text in spellings), "<urn:abcdefghij>"]
+    triples = triples_frame(spark, [(s, "urn:p", o) for s in ("_:a", "_:b") for o in objects])
+    store = QuadStore.create(f"{tmp_path}/store", into_graph(triples, GRAPH.graph))
+    assert bag(profiling.predicate_counts(store)) == bag([("urn:p", 10, 2, 5)])
